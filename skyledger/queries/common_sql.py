@@ -8,7 +8,7 @@ RUN_TS = "TIMESTAMP '2026-04-01 00:00:00'"
 
 def without_nan(table: str, *names: str) -> str:
     """A query for the table with NaN made null in the named columns."""
-    replaced = ", ".join(f"nullif({name}, 'NaN'::DOUBLE) AS {name}" for name in names)
+    replaced = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in names)
     return f"SELECT * REPLACE ({replaced}) FROM {table}"
 
 
@@ -36,7 +36,7 @@ def distance_km(a: str, b: str) -> str:
         + cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(radians({a}.lon - {b}.lon) / 2), 2)))))"""
 
 
-ON_GLOBE = "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"
+ON_GLOBE = "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND NOT isnan(lat + lon)"
 
 _HOURLY_DOUBLES = ["lat", "lon", "temp_c", "rel_humidity_pct", "wind_speed_ms", "precip_mm"]
 _DAILY_DOUBLES = ["temp_max", "temp_min", "temp_mean", "precip_total", "wind_speed_avg"]
