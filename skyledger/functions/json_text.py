@@ -15,8 +15,8 @@ from skyledger.functions.values import as_column, first_match
 from skyledger.schemas import LONG, columns
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_TAG = "s"
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_STRING_OR_FLAT_ARRAY = rf'(")({_REST_OF_STRING})|(\[)(?:[^"\[\]]++|"{_REST_OF_STRING})*+(\])'
 
 
 def _seal(text: Column) -> Column:
@@ -47,13 +47,21 @@ def parse_object(text: Column | str, schema: StructType) -> Column:
     return F.transform(F.array(parsed), unsealed)[0]
 
 
-def tag_strings(text: Column | str) -> Column:
-    """Mark every string in valid JSON, so that ``"1"`` and ``1`` still differ once both are read as text."""
-    return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_TAG}$1"')
+def is_object(text: Column | str) -> Column:
+    """Whether the text is exactly one JSON object."""
+    return parse_object(text, columns(_unused=LONG)).isNotNull()
 
 
-def object_fields(tagged: Column) -> Column:
-    """The fields of an object from ``tag_strings``, as an array of ``name``, ``json_type`` and ``text``.
+def outline(text: Column | str) -> Column:
+    """Valid JSON with its innermost arrays emptied and a space put at the start of every string.
+
+    The arrays are most of a payload. The space keeps ``"1"`` and ``1`` apart once both are read as text.
+    """
+    return F.regexp_replace(text, _STRING_OR_FLAT_ARRAY, "$1 $2$3$4")
+
+
+def object_fields(outlined: Column) -> Column:
+    """The fields of an object from ``outline``, as an array of ``name``, ``json_type`` and ``text``.
 
     Of a repeated key the last counts. The ``text`` of a nested object can be passed in again.
     """
@@ -64,7 +72,7 @@ def object_fields(tagged: Column) -> Column:
             "null": lead.isNull(),
             "object": lead == "{",
             "array": lead == "[",
-            "string": lead == _STRING_TAG,
+            "string": lead == " ",
             "boolean": lead.isin("t", "f"),
         }
         return F.struct(
@@ -77,5 +85,5 @@ def object_fields(tagged: Column) -> Column:
         keys = backwards["key"]
         return F.filter(backwards, lambda entry, index: F.array_position(keys, entry["key"]) == index + 1)
 
-    entries = F.map_entries(F.from_json(tagged, "map<string, string>", _STRICT))
+    entries = F.map_entries(F.from_json(outlined, "map<string, string>", _STRICT))
     return F.transform(F.transform(F.array(F.reverse(entries)), last_of_each_key)[0], describe)

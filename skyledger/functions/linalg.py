@@ -1,39 +1,48 @@
-"""Tiny linear systems solved within a row, for models that are fitted once per location."""
+"""Tiny linear systems solved within a row, for models that are fitted once per location.
+
+A vector is an array column. A symmetric or lower triangular matrix is an array of its rows up to the diagonal.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.values import total
 
-Triangle = list[list[Column]]
+def lower_triangle(names: Sequence[str], entry: Callable[[str, str], Column]) -> Column:
+    """The matrix of ``entry(a, b)`` over the named columns."""
+    return F.array(*[F.array(*[entry(a, b) for b in names[: row + 1]]) for row, a in enumerate(names)])
+
+
+def _dot(a: str, b: str) -> str:
+    """SQL for a dot product over the length of the shorter vector."""
+    return f"aggregate(zip_with({a}, {b}, (p, q) -> nvl(p * q, 0)), 0D, (so_far, product) -> so_far + product)"
+
+
+def _times(lower: str, vector: str) -> str:
+    return f"transform({lower}, line -> {_dot('line', vector)})"
+
+
+def _transposed_times(lower: str, vector: str) -> str:
+    return f"transform({lower}, (unused, at) -> {_dot(f'transform({lower}, line -> get(line, at))', vector)})"
 
 
-def cholesky(symmetric: Triangle) -> Triangle:
-    """The lower factor of a positive definite matrix, both given as rows up to the diagonal."""
-    factor: Triangle = []
-    for row in symmetric:
-        left = solve_lower(factor, row[:-1])
-        factor.append([*left, F.sqrt(row[-1] - total(entry * entry for entry in left))])
-    return factor
+def _whitening(covariance: str) -> str:
+    """Each new row regresses one more variable on those before it, and scales what is left to variance 1."""
+    new_row = f"""transform(array_append({_transposed_times("done", "loadings")}, -1D),
+        weight -> try_divide(-weight, sqrt(element_at(next, -1) - {_dot("loadings", "loadings")})))"""
+    return f"""aggregate({covariance}, CAST(array() AS array<array<double>>), (done, next) ->
+        concat(done, transform(array({_times("done", "next")}), loadings -> {new_row})))"""
 
 
-def solve_lower(factor: Triangle, target: Sequence[Column]) -> list[Column]:
-    """Solve ``factor @ solution = target``."""
-    solution: list[Column] = []
-    for row, wanted in zip(factor, target):
-        known = total(entry * value for entry, value in zip(row, solution))
-        solution.append(F.try_divide(wanted - known, row[-1]))
-    return solution
+def whitening(covariance: str) -> Column:
+    """The inverse Cholesky factor: the matrix that makes such variables uncorrelated with variance 1."""
+    return F.expr(_whitening(covariance))
 
 
-def solve_symmetric(symmetric: Triangle, target: Sequence[Column]) -> list[Column]:
-    """Solve ``symmetric @ solution = target`` for a positive definite matrix."""
-    factor = cholesky(symmetric)
-    # Read from its last row and column backwards, the transposed factor is lower triangular too.
-    backwards = range(len(factor) - 1, -1, -1)
-    flipped = [[factor[row][column] for row in backwards if row >= column] for column in backwards]
-    return solve_lower(flipped, solve_lower(factor, target)[::-1])[::-1]
+def solve_symmetric(matrix: str, target: str) -> Column:
+    """Solve ``matrix @ solution = target`` for a positive definite matrix."""
+    solution = _transposed_times("inverse", _times("inverse", target))
+    return F.expr(f"transform(array({_whitening(matrix)}), inverse -> {solution})[0]")

@@ -56,7 +56,8 @@ def fit(locations: DataFrame, groups: int = 6, seed: int = 1) -> DataFrame:
         return small_frame(spark, [], MODEL.schema)
     factor = [1 / deviation if deviation > _CONSTANT_BELOW else 0.0 for deviation in deviations]
     vectors = locations.select(array_to_vector(F.array(*_scaled(shift, factor))).alias("features"))
-    centres = KMeans(k=groups, maxIter=300, tol=1e-3, seed=seed).fit(vectors).clusterCenters()
+    # Unlike the default solver, this one copes with fewer distinct climates than groups.
+    centres = KMeans(k=groups, maxIter=300, tol=1e-3, seed=seed, solver="row").fit(vectors).clusterCenters()
     # Numbered from cold to warm, so that a group keeps its meaning when the model is fitted again.
     rows = [(group, centre, shift, factor) for group, centre in enumerate(sorted(np.array(centres).tolist()))]
     return small_frame(spark, rows, MODEL.schema).coalesce(1)

@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.linalg import solve_symmetric
-from skyledger.functions.values import total
+from skyledger.functions.linalg import lower_triangle, solve_symmetric
+from skyledger.functions.values import total, with_pinned_column
 from skyledger.operators.daily import DATE_KEY
 from skyledger.operators.ranking import newest_value
 
@@ -17,33 +17,43 @@ YEAR_ZERO = date(2024, 1, 1)
 DAYS_PER_YEAR = 365.25
 
 
-def _terms() -> dict[str, Column]:
-    """What each coefficient multiplies on a row's ``obs_date``."""
-    years = F.datediff("obs_date", F.lit(YEAR_ZERO)) / DAYS_PER_YEAR
+def _terms(day: Column) -> dict[str, Column]:
+    """What each coefficient multiplies on a date."""
+    years = F.datediff(day, F.lit(YEAR_ZERO)) / DAYS_PER_YEAR
     return {"trend_per_year": years, "cos_coef": F.cos(years * math.tau), "sin_coef": F.sin(years * math.tau)}
 
 
-def curve_temp() -> Column:
-    """The curve's temperature, for rows that have an ``obs_date`` and a location's coefficients."""
-    return F.col("base_temp") + total(F.col(name) * term for name, term in _terms().items())
+def curve_temp(day: Column) -> Column:
+    """The curve's temperature on a date, for rows that have a location's coefficients."""
+    return F.col("base_temp") + total(F.col(name) * term for name, term in _terms(day).items())
 
 
 def fit(daily: DataFrame, min_days: int = 365) -> DataFrame:
     """The least-squares coefficients and the ``rmse`` of each location with enough daily means."""
-    values = newest_value(daily, DATE_KEY, "temp_mean")
-    names = list(_terms())
-    covariances = [[F.covar_pop(a, b) for b in names[: row + 1]] for row, a in enumerate(names)]
-    slopes = solve_symmetric(covariances, [F.covar_pop(name, "temp_mean") for name in names])
-    curves = (
-        values.withColumns(_terms())
+    terms = _terms(F.col("obs_date"))
+    names = list(terms)
+    moments = (
+        newest_value(daily, DATE_KEY, "temp_mean")
+        .withColumns(terms)
         .groupBy("location_name")
         .agg(
             F.count("*").alias("days"),
-            (F.avg("temp_mean") - total(slope * F.avg(name) for name, slope in zip(names, slopes))).alias("base_temp"),
-            *[slope.alias(name) for name, slope in zip(names, slopes)],
+            F.struct(*[F.avg(name).alias(name) for name in [*names, "temp_mean"]]).alias("means"),
+            lower_triangle(names, F.covar_pop).alias("covariance"),
+            F.array(*[F.covar_pop(name, "temp_mean") for name in names]).alias("with_temp"),
+            # At most one value per calendar date.
+            F.collect_list(F.struct("obs_date", "temp_mean")).alias("values"),
         )
         .where(F.col("days") >= min_days)
     )
+    base = F.col("means.temp_mean") - total(F.col(name) * F.col("means")[name] for name in names)
     # Taken from the residuals themselves: derived from the variances, a close fit would lose its digits.
-    rmse = F.sqrt(F.avg((F.col("temp_mean") - curve_temp()) ** 2))
-    return values.join(curves, "location_name").groupBy(*curves.columns).agg(rmse.alias("rmse"))
+    squares = F.aggregate(
+        "values", F.lit(0.0), lambda so_far, day: so_far + (day["temp_mean"] - curve_temp(day["obs_date"])) ** 2
+    )
+    return (
+        with_pinned_column(moments, "slopes", solve_symmetric("covariance", "with_temp"))
+        .withColumns({name: F.col("slopes")[index] for index, name in enumerate(names)})
+        .withColumn("base_temp", base)
+        .select("location_name", "days", "base_temp", *names, F.sqrt(squares / F.col("days")).alias("rmse"))
+    )

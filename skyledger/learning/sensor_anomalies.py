@@ -4,8 +4,11 @@ Weather moves smoothly and its measures move together, while a fault hits one me
 each reading is reduced to its *jump*: how far it lies outside the range of the readings an hour before and
 after. The model is each location's covariance of the four jumps, and how often its temperature repeats.
 
-An hour's ``score`` is the larger of two surprises, both in standard deviations: the Mahalanobis length of
-its jumps, and the improbability of the run of equal temperatures that it lies in.
+An hour's ``score``, in standard deviations, is that of its most surprising ``symptom``:
+
+- ``jump``: the Mahalanobis length of its four jumps,
+- ``stuck``: the improbability of the run of equal temperatures that it lies in,
+- ``impossible``: a fixed score for a value that no weather can have, however small the jump to it.
 """
 
 from __future__ import annotations
@@ -14,23 +17,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from skyledger.functions.linalg import cholesky, solve_lower
-from skyledger.functions.values import clamp, is_finite, total
+from skyledger.functions.linalg import lower_triangle, whitening
+from skyledger.functions.values import clamp, first_match, is_finite, total
 from skyledger.operators.hourly import HOUR_KEY, current_hours
-from skyledger.operators.series import HOUR_MICROS, in_overlapping_blocks
+from skyledger.operators.series import HOUR_MICROS, in_overlapping_blocks, is_impossible
 from skyledger.schemas import LONG, MEASURES, REAL, TEXT, columns
 from skyledger.session import checkpoint
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
-# ``covariance`` holds the matrix's rows up to the diagonal, in the order of MEASURES.
+# ``whitening`` turns the jumps, in the order of MEASURES, into independent values with variance 1.
 MODEL = Table(
     "sensor_behaviour",
-    columns(location_name=TEXT, hours=LONG, covariance=ArrayType(ArrayType(REAL)), repeat_share=REAL),
+    columns(location_name=TEXT, hours=LONG, whitening=ArrayType(ArrayType(REAL)), repeat_share=REAL),
 )
 
+# Wind and rain vary in proportion to their size, so their jumps are taken on a logarithmic scale.
+PROPORTIONAL = ["wind_speed_ms", "precip_mm"]
 # A jump of this size is no surprise anywhere. Showers do come out of the blue, so rain gets most room.
-NOISE_FLOOR = {"temp_c": 0.3, "rel_humidity_pct": 2.0, "wind_speed_ms": 0.4, "precip_mm": 3.0}
+NOISE_FLOOR = {"temp_c": 0.3, "rel_humidity_pct": 2.0, "wind_speed_ms": 0.15, "precip_mm": 0.9}
+IMPOSSIBLE_SCORE = 10.0
 
 # Faults are in the training data too; there a jump counts as at most this many times its floor.
 _LARGEST_JUMP = 8
@@ -40,74 +46,84 @@ _PRIOR_HOURS = 24
 _RUN_MARGIN_HOURS = 12
 
 
+def _jump(name: str) -> Column:
+    scaled = F.asinh if name in PROPORTIONAL else F.col
+    rise, fall = scaled(name) - scaled(f"{name}_before"), scaled(name) - scaled(f"{name}_after")
+    outside = is_finite(rise * fall) & (rise * fall > 0)
+    return F.when(outside, F.signum(rise) * F.least(F.abs(rise), F.abs(fall))).otherwise(0.0).alias(f"{name}_jump")
+
+
 def features(hourly: DataFrame) -> DataFrame:
     """The hours after corrections, each with its ``<measure>_jump`` columns and its ``run_length``."""
     block = ["location_name", "block"]
     in_order = Window.partitionBy(*block).orderBy("micros")
-
-    def hours_away(name: str, hours: int) -> Column:
-        return F.max(name).over(in_order.rangeBetween(hours * HOUR_MICROS, hours * HOUR_MICROS))
-
-    def jump(name: str) -> Column:
-        rise, fall = F.col(name) - F.col(f"{name}_before"), F.col(name) - F.col(f"{name}_after")
-        outside = is_finite(rise * fall) & (rise * fall > 0)
-        return F.when(outside, F.signum(rise) * F.least(F.abs(rise), F.abs(fall))).otherwise(0.0)
-
+    neighbours = {
+        f"{name}_{side}": F.max(name).over(in_order.rangeBetween(offset, offset))
+        for side, offset in {"before": -HOUR_MICROS, "after": HOUR_MICROS}.items()
+        for name in MEASURES
+    }
     readings = current_hours(hourly.select(*HOUR_KEY, *MEASURES, "load_ts_utc"))
     return (
         in_overlapping_blocks(readings, _RUN_MARGIN_HOURS)
-        .withColumns({f"{name}_before": hours_away(name, -1) for name in MEASURES})
-        .withColumns({f"{name}_after": hours_away(name, 1) for name in MEASURES})
+        .withColumns(neighbours)
         .withColumn("repeats", F.col("temp_c") == F.col("temp_c_before"))
         .withColumn("run", F.count_if(~F.col("repeats").eqNullSafe(True)).over(in_order))
         .withColumn("run_length", F.count("*").over(Window.partitionBy(*block, "run")))
         .where("at_home")
-        .select(*HOUR_KEY, *MEASURES, "repeats", "run_length", *[jump(name).alias(f"{name}_jump") for name in MEASURES])
+        .select(*HOUR_KEY, *MEASURES, "repeats", "run_length", *map(_jump, MEASURES))
     )
 
 
 def fit(hours: DataFrame) -> DataFrame:
     """Each location's usual behaviour, from rows of ``features``."""
-    jumps = [clamp(F.col(f"{name}_jump"), _LARGEST_JUMP * NOISE_FLOOR[name]) for name in MEASURES]
-    covariance = [F.array(*[F.avg(a * b) for b in jumps[: row + 1]]) for row, a in enumerate(jumps)]
+    jumps = {name: clamp(F.col(f"{name}_jump"), _LARGEST_JUMP * floor) for name, floor in NOISE_FLOOR.items()}
+
+    def covariance(a: str, b: str) -> Column:
+        return F.avg(jumps[a] * jumps[b]) + (NOISE_FLOOR[a] ** 2 if a == b else 0.0)
+
     repeats = F.count_if("repeats") + _PRIOR_HOURS * _PRIOR_REPEAT_SHARE
-    return hours.groupBy("location_name").agg(
-        F.count("*").alias("hours"),
-        F.array(*covariance).alias("covariance"),
-        (repeats / (F.count("repeats") + _PRIOR_HOURS)).alias("repeat_share"),
+    return (
+        hours.groupBy("location_name")
+        .agg(
+            F.count("*").alias("hours"),
+            lower_triangle(MEASURES, covariance).alias("covariance"),
+            (repeats / (F.count("repeats") + _PRIOR_HOURS)).alias("repeat_share"),
+        )
+        .withColumn("whitening", whitening("covariance"))
+        .drop("covariance")
     )
 
 
+def _surprise(row: int, name: str) -> Column:
+    """The square of that part of a measure's jump which the measures before it do not explain."""
+    whitened = " + ".join(f"whitening[{row}][{at}] * {other}_jump" for at, other in enumerate(MEASURES[: row + 1]))
+    return F.expr(f"pow(nvl({whitened}, {name}_jump / {NOISE_FLOOR[name]}D), 2)")
+
+
 def predict(hours: DataFrame, model: DataFrame) -> DataFrame:
-    """Each row of ``features`` with its ``score``, the ``suspect`` measure and the ``symptom``: jump or stuck."""
-
-    def covariance(row: int, column: int) -> Column:
-        floor = NOISE_FLOOR[MEASURES[row]] ** 2 if row == column else 0.0
-        return F.expr(f"nvl(covariance[{row}][{column}], 0) + {floor}D")
-
-    size = len(MEASURES)
-    factor = cholesky([[covariance(row, column) for column in range(row + 1)] for row in range(size)])
-    whitened = solve_lower(factor, [F.col(f"{name}_jump") for name in MEASURES])
-    jump_sizes = [
-        F.struct((F.col(f"{name}_jump") ** 2 / covariance(row, row)).alias("size"), F.lit(name).alias("name"))
-        for row, name in enumerate(MEASURES)
-    ]
+    """Each row of ``features`` with its ``score``, its ``symptom`` and the ``suspect`` measure.
+
+    A location that the model does not know is judged by the noise floors alone.
+    """
+    surprises = {f"{name}_surprise": _surprise(row, name) for row, name in enumerate(MEASURES)}
+    impossible = first_match({name: is_impossible(name) for name in MEASURES})
+    scores = {
+        "jump": F.sqrt(total(map(F.col, surprises))),
+        "stuck": F.expr(f"sqrt(2 * (1 - run_length) * ln(nvl(repeat_share, {_PRIOR_REPEAT_SHARE})))"),
+        "impossible": F.when(impossible.isNotNull(), IMPOSSIBLE_SCORE),
+    }
+    suspect = (
+        F.when(F.col("symptom") == "stuck", "temp_c")
+        .when(F.col("symptom") == "impossible", impossible)
+        .otherwise(first_match({name: F.col(f"{name}_surprise") == F.greatest(*surprises) for name in MEASURES}))
+    )
     return (
         hours.join(model, "location_name", "left")
-        .withColumns(
-            {
-                "jump_score": F.sqrt(total(value**2 for value in whitened)),
-                "stuck_score": F.expr(f"sqrt(-2 * (run_length - 1) * ln(nvl(repeat_share, {_PRIOR_REPEAT_SHARE})))"),
-                "largest_jump": F.greatest(*jump_sizes)["name"],
-            }
-        )
-        .selectExpr(
-            *HOUR_KEY,
-            *MEASURES,
-            "greatest(jump_score, stuck_score) AS score",
-            "IF(stuck_score > jump_score, 'temp_c', largest_jump) AS suspect",
-            "IF(stuck_score > jump_score, 'stuck', 'jump') AS symptom",
-        )
+        .withColumns(surprises)
+        .withColumns(scores)
+        .withColumn("score", F.greatest(*scores))
+        .withColumn("symptom", first_match({symptom: F.col(symptom) == F.col("score") for symptom in scores}))
+        .select(*HOUR_KEY, *MEASURES, "score", "symptom", suspect.alias("suspect"))
     )
 
 

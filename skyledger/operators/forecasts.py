@@ -15,7 +15,7 @@ from skyledger import schemas
 from skyledger.functions.times import DAY, date_of, interval, periods_of, steps_between
 from skyledger.functions.values import all_present, first_match, nan_to_null, rows_having
 from skyledger.operators.joins import values_as_of
-from skyledger.operators.ranking import greatest_row, newest_value
+from skyledger.operators.ranking import greatest_row, newest_value, order_statistics
 from skyledger.schemas import POINT
 
 TARGET_KEY = [*POINT, "forecast_ts_utc"]
@@ -62,7 +62,8 @@ def actuals(hourly: DataFrame) -> DataFrame:
 def with_actual(forecasts: DataFrame, observed: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``temp_c`` from ``actuals``, taken at each forecast's point and target time."""
     at_target = observed.selectExpr(*POINT, "obs_ts_utc AS forecast_ts_utc", "temp_c")
-    return forecasts.join(at_target, TARGET_KEY, how)
+    # Observations compress so well that their file size alone would tempt Spark to broadcast millions of rows.
+    return forecasts.join(at_target.hint("merge"), TARGET_KEY, how)
 
 
 def screen_forecasts(forecasts: DataFrame) -> DataFrame:
@@ -110,15 +111,9 @@ def day_ahead_consensus(forecasts: DataFrame, notice: timedelta = DAY) -> DataFr
     """The models' mean, median and spread, from what had been issued and loaded ``notice`` ahead."""
     deadline = F.col("forecast_ts_utc") - interval(notice)
     known = forecasts.where((F.col("issued_ts_utc") <= deadline) & (F.col("load_ts_utc") <= deadline))
-    return (
-        model_votes(known.withColumn("model_name", _plain_model_name()))
-        .groupBy(*TARGET_KEY)
-        .agg(
-            F.count("*").alias("models"),
-            F.avg("pred_temp_c").alias("mean_temp"),
-            F.median("pred_temp_c").alias("median_temp"),
-            (F.max("pred_temp_c") - F.min("pred_temp_c")).alias("spread"),
-        )
+    votes = model_votes(known.withColumn("model_name", _plain_model_name()))
+    return order_statistics(votes, TARGET_KEY, "pred_temp_c").selectExpr(
+        *TARGET_KEY, "size AS models", "mean AS mean_temp", "median AS median_temp", "highest - lowest AS spread"
     )
 
 
@@ -146,7 +141,7 @@ def skill_vs_persistence(forecasts: DataFrame, hourly: DataFrame, oldest_baselin
     baselines = values_as_of(named, carried, POINT, "issued_ts_utc", "baseline", oldest_baseline)
     return (
         with_actual(named, observed)
-        .join(baselines, [*POINT, "issued_ts_utc"])
+        .join(baselines.hint("merge"), [*POINT, "issued_ts_utc"])
         .groupBy("model_name", lead_day())
         .agg(
             F.count("*").alias("pairs"),

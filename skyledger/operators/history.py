@@ -66,9 +66,8 @@ def unambiguous_rows(final: DataFrame) -> DataFrame:
 
 def ambiguous_rows(final: DataFrame, unambiguous: DataFrame) -> DataFrame:
     """The rows whose key ``unambiguous_rows`` left out, with the ``reason``."""
-    incomplete = final.where(~all_present(*KEY)).withColumn("reason", F.lit("null_key"))
-    conflicting = final.where(all_present(*KEY)).join(unambiguous, KEY, "left_anti")
-    return incomplete.unionByName(conflicting.withColumn("reason", F.lit("conflict")))
+    reason = first_match({"conflict": all_present(*KEY)}, "null_key")
+    return final.join(unambiguous, KEY, "left_anti").withColumn("reason", reason)
 
 
 def resolve_collisions(records: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skyledger import schemas
-from skyledger.functions.json_text import object_fields, parse_object, tag_strings
+from skyledger.functions.json_text import is_object, object_fields, outline, parse_object
 from skyledger.functions.times import SECOND, date_of, interval, moment
 from skyledger.functions.values import first_match, rows_having, with_pinned_column
 from skyledger.schemas import LONG, MEASURES, POINT, REAL, TEXT, columns
@@ -45,7 +45,7 @@ _PAYLOAD = columns(
     utc_offset_seconds=LONG,
 )
 # Any JSON value can be read as text, so this shows the arrays' shapes whatever they hold.
-_OUTLINE = columns(hourly=columns(**dict.fromkeys(_ARRAY_KEYS, ArrayType(TEXT))))
+_UNTYPED = columns(hourly=columns(**dict.fromkeys(_ARRAY_KEYS, ArrayType(TEXT))))
 _TIME_LIST = r"\A(?:(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d)?+(?:,|\z))++\z"
 
 
@@ -74,18 +74,18 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
 
 def with_verdict(parsed: DataFrame) -> DataFrame:
     """Add ``verdict``: 'ok', or the first thing wrong with the payload. Only unsound ones are read again."""
-    outline = F.when(F.col("payload").isNull(), parse_object("response_json", _OUTLINE)["hourly"])
-    lengths = _array_lengths(F.col("outline"))
+    untyped = F.when(F.col("payload").isNull(), parse_object("response_json", _UNTYPED)["hourly"])
+    lengths = _array_lengths(F.col("untyped"))
     verdicts = {
         "ok": F.col("payload").isNotNull(),
-        "no_hourly": F.col("outline").isNull(),
+        "no_hourly": F.col("untyped").isNull(),
         "missing_array": F.exists(lengths, lambda length: length.isNull()),
         "unequal_arrays": F.size(lengths) > 1,
         "empty_arrays": lengths[0] == 0,
-        "bad_time": ~_all_real_times(F.col("outline.time")),
+        "bad_time": ~_all_real_times(F.col("untyped.time")),
     }
-    outlined = with_pinned_column(parsed, "outline", outline)
-    return outlined.withColumn("verdict", first_match(verdicts, "bad_value")).drop("outline")
+    reread = with_pinned_column(parsed, "untyped", untyped)
+    return reread.withColumn("verdict", first_match(verdicts, "bad_value")).drop("untyped")
 
 
 def unsound_payloads(parsed: DataFrame) -> DataFrame:
@@ -94,6 +94,12 @@ def unsound_payloads(parsed: DataFrame) -> DataFrame:
     return unsound.select(*schemas.RAW.names, F.col("verdict").alias("reason"))
 
 
+def screen_payloads(raw: DataFrame) -> DataFrame:
+    """Parse raw rows and add the ``reason`` why one gives no location's hours: its verdict, or 'no_name'."""
+    reason = F.expr("CASE WHEN verdict != 'ok' THEN verdict WHEN location_name IS NULL THEN 'no_name' END")
+    return with_verdict(parse_payloads(raw)).withColumn("reason", reason)
+
+
 def without_sound_texts(parsed: DataFrame) -> DataFrame:
     """Blank the text of sound payloads, which halves the size of rows that are about to be cached."""
     return parsed.withColumn("response_json", F.when(F.col("payload").isNull(), F.col("response_json")))
@@ -206,12 +212,12 @@ def _field_paths(text: str) -> Column:
         )
         return F.concat(F.array(entry(field["name"], field)), children)
 
-    return F.array_distinct(F.flatten(F.transform(object_fields(tag_strings(text)), with_children)))
+    return F.array_distinct(F.flatten(F.transform(object_fields(outline(text)), with_children)))
 
 
 def schema_drift(raw: DataFrame) -> DataFrame:
     """For each ingest date, how many of its JSON objects have each field and type, and since when."""
-    objects = raw.where(parse_object("response_json", columns(error=TEXT)).isNotNull())
+    objects = with_pinned_column(raw, "is_object", is_object("response_json")).where("is_object")
     # One extra null entry per object counts the day's objects in the same pass.
     fields = F.concat(_field_paths("response_json"), F.array(F.lit(None)))
     counts = (

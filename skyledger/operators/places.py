@@ -16,6 +16,7 @@ from skyledger.functions.values import rows_having
 from skyledger.operators import proximity
 from skyledger.operators.daily import DATE_KEY
 from skyledger.operators.marts import DAY_KEY
+from skyledger.operators.ranking import order_statistics
 from skyledger.schemas import POINT
 from skyledger.session import materialize
 
@@ -66,20 +67,14 @@ def neighbour_check(hourly: DataFrame, radius_km: float = 30.0, min_neighbours:
         .groupBy(date_of("obs_ts_utc").alias("event_date"), *POINT)
         .agg(F.avg("temp_c").alias("temp_mean"))
     )
-    around = (
-        _links(days, radius_km)
-        .where("lat != near_lat OR lon != near_lon")
-        .join(_as_neighbour(days), ["near_lat", "near_lon"])
-        .groupBy(*DAY_KEY)
-        .agg(
-            F.count("*").alias("neighbours"),
-            F.when(F.count("*") >= min_neighbours, F.median("temp_mean")).alias("neighbour_median"),
-        )
-    )
-    return (
-        days.join(around, DAY_KEY, "left")
-        .fillna({"neighbours": 0})
-        .withColumn("deviation", F.col("temp_mean") - F.col("neighbour_median"))
+    others = _links(days, radius_km).where("lat != near_lat OR lon != near_lon")
+    around = order_statistics(others.join(_as_neighbour(days), ["near_lat", "near_lon"]), DAY_KEY, "temp_mean")
+    median = F.when(F.col("size") >= min_neighbours, F.col("median"))
+    return days.join(around, DAY_KEY, "left").select(
+        *days.columns,
+        F.coalesce("size", F.lit(0)).alias("neighbours"),
+        median.alias("neighbour_median"),
+        (F.col("temp_mean") - median).alias("deviation"),
     )
 
 

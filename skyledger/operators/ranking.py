@@ -38,3 +38,28 @@ def newest_values(frame: DataFrame, keys: Sequence[str], values: Sequence[str])
         for name in values
     ]
     return rows_having(frame, *keys).groupBy(*keys).agg(*newest)
+
+
+def order_statistics(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``size``, ``mean``, ``median``, ``lowest`` and ``highest`` of each group's non-null values.
+
+    Spark's ``median`` holds each group in memory. This sorts instead, which can spill and is faster.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(value)
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size = F.count("*").over(group)
+    median = F.when(size % 2 == 1, F.col(value)).otherwise((F.col(value) + F.lead(value).over(in_order)) / 2)
+    return (
+        frame.where(F.col(value).isNotNull())
+        .select(
+            *keys,
+            size.alias("size"),
+            F.avg(value).over(group).alias("mean"),
+            median.alias("median"),
+            F.min(value).over(group).alias("lowest"),
+            F.max(value).over(group).alias("highest"),
+            F.row_number().over(in_order).alias("place"),
+        )
+        .where("place = (size + 1) div 2")
+        .drop("place")
+    )

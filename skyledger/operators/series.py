@@ -28,6 +28,11 @@ POSSIBLE_RANGES = {
 HOUR_MICROS = HOUR // MICROSECOND
 
 
+def is_impossible(measure: str) -> Column:
+    """Whether the measure lies outside its possible range."""
+    return ~F.col(measure).between(*POSSIBLE_RANGES[measure])
+
+
 def _with_hour_number(hourly: DataFrame) -> DataFrame:
     return hourly.withColumn("hour", step_number("obs_ts_utc", HOUR))
 
@@ -113,7 +118,7 @@ def quality_flags(hourly: DataFrame, spike_c: float = 10.05, stuck_hours: int =
 
     spike = F.expr(f"(rise > {spike_c}D AND fall > {spike_c}D) OR (rise < -{spike_c}D AND fall < -{spike_c}D)")
     rules = [
-        *[(name, "out_of_range", ~F.col(name).between(*limits)) for name, limits in POSSIBLE_RANGES.items()],
+        *[(name, "out_of_range", is_impossible(name)) for name in MEASURES],
         ("temp_c", "spike", spike),
         ("temp_c", "stuck", F.col("has_temp") & (F.col("run_length") >= stuck_hours)),
     ]

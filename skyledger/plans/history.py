@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.times import as_utc
 from skyledger.operators import history
 from skyledger.operators.records import restamp
-from skyledger.plans.quarantine import quarantine, run_id
+from skyledger.plans.quarantine import quarantining, run_id
 from skyledger.session import cached
 from skyledger.sources.tables import DEFAULT_PARTITION, HISTORY, REJECTED_VERSIONS
 from skyledger.sources.warehouse import Warehouse
@@ -27,9 +27,9 @@ def snapshot_final(
     Rows with an incomplete key, or that disagree with another row of their key, are quarantined and leave
     that key's history untouched. Keys that have vanished stay open.
     """
-    with cached(history.unambiguous_rows(final)) as source, warehouse.transaction():
-        quarantine(warehouse, REJECTED_VERSIONS, history.ambiguous_rows(final, source), run_id(run_ts))
-        _apply(warehouse, source, run_ts, checked, close_vanished=False)
+    with cached(history.unambiguous_rows(final)) as source:
+        with quarantining(warehouse, REJECTED_VERSIONS, history.ambiguous_rows(final, source), run_id(run_ts)):
+            _apply(warehouse, source, run_ts, checked, close_vanished=False)
 
 
 def snapshot_changes(

@@ -19,7 +19,7 @@ from skyledger.functions.values import first_match
 from skyledger.operators import marts
 from skyledger.operators.records import stage
 from skyledger.session import cached
-from skyledger.sources.tables import DAILY_SUMMARY, Table
+from skyledger.sources.tables import DAILY_SUMMARY, Table, partition_name
 from skyledger.sources.warehouse import Warehouse
 
 SUMMARY_TOTALS = Table(
@@ -46,7 +46,7 @@ def refresh_summary(warehouse: Warehouse, records: DataFrame, before: datetime |
         newest_load = F.max(load_time).alias("load_ts_utc")
         with cached(marts.record_totals(stage(records), keys, newest_load)) as arrived:
             months = arrived.groupBy(DAILY_SUMMARY.partition).agg(F.max(load_time).cast("string")).collect()
-            touched = [month for month, _ in months]
+            touched = [partition_name(month) for month, _ in months]
             totals = warehouse.upsert(SUMMARY_TOTALS, arrived.drop("load_ts_utc"), _add_arrivals, touched)
         warehouse.replace(DAILY_SUMMARY, _summary_with_actions(totals), touched)
 

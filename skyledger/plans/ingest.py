@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators.ingest import merge_raw, screen_responses, winning_responses
 from skyledger.operators.raw import collapse_reruns, rerun_savings
-from skyledger.plans.quarantine import quarantine
+from skyledger.plans.quarantine import quarantining
 from skyledger.session import cached
 from skyledger.sources.tables import RAW, RAW_STAGE, REJECTED_RESPONSES
 from skyledger.sources.warehouse import Warehouse
@@ -17,11 +16,10 @@ from skyledger.sources.warehouse import Warehouse
 def ingest_responses(warehouse: Warehouse, landed: DataFrame, load_id: str) -> None:
     """Stage the usable responses and upsert them into the days of the raw table that they belong to.
 
-    Raises ``EmptyLoadError`` if none is usable. The rejects are kept even then, to show what went wrong.
+    Raises ``EmptyLoadError`` if none is usable. On any failure both tables keep their old rows.
     """
     with cached(screen_responses(landed)) as screened:
-        quarantine(warehouse, REJECTED_RESPONSES, screened.where(F.col("reason").isNotNull()), load_id)
-        with warehouse.transaction():
+        with quarantining(warehouse, REJECTED_RESPONSES, screened.where("reason IS NOT NULL"), load_id):
             staged = winning_responses(screened).select(schemas.RAW.names)
             warehouse.upsert(RAW, warehouse.replace(RAW_STAGE, staged, allow_empty=False), merge_raw)
 

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from skyledger.operators import marts, records, validation
-from skyledger.plans.quarantine import quarantine, run_id
-from skyledger.session import cached
+from skyledger.plans.quarantine import quarantining, run_id
+from skyledger.session import cached, side_by_side
 from skyledger.sources.tables import (
     DAILY,
     DAILY_SUMMARY,
@@ -36,12 +36,13 @@ def rebuild_final(warehouse: Warehouse, run_ts: datetime, *, quarantine_unplaced
 
     Records without a time or coordinates fail the not-null tests later, unless they are quarantined here.
     """
-    with warehouse.transaction():
-        rows = records.final_records(warehouse.read(HOURLY), warehouse.read(FORECAST), run_ts)
-        if quarantine_unplaced:
-            quarantine(warehouse, REJECTED_RECORDS, records.unplaced(rows), run_id(run_ts))
-            rows = records.placed(rows)
-        warehouse.replace(FINAL, rows)
+    rows = records.final_records(warehouse.read(HOURLY), warehouse.read(FORECAST), run_ts)
+    # Both sources are stored in order of time, so the largest table of all is written without a shuffle.
+    if quarantine_unplaced:
+        with quarantining(warehouse, REJECTED_RECORDS, records.unplaced(rows), run_id(run_ts)):
+            warehouse.replace(FINAL, records.placed(rows), clustered=True)
+    else:
+        warehouse.replace(FINAL, rows, clustered=True)
 
 
 def rebuild_marts(warehouse: Warehouse, final: DataFrame) -> None:
@@ -49,8 +50,9 @@ def rebuild_marts(warehouse: Warehouse, final: DataFrame) -> None:
     staged = records.stage(final)
     staged.createOrReplaceTempView(STAGING_VIEW)
     with cached(marts.record_totals(staged)) as totals, warehouse.transaction():
-        for table, build in MARTS:
-            warehouse.replace(table, build(totals))
+        with side_by_side(warehouse.spark) as start:
+            for table, build in MARTS:
+                start(warehouse.replace, table, build(totals))
 
 
 def load_report(warehouse: Warehouse) -> DataFrame:

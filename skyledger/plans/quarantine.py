@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import as_utc
+from skyledger.session import side_by_side
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -18,6 +21,17 @@ def run_id(run_ts: datetime) -> str:
 
 
 def quarantine(warehouse: Warehouse, table: Table, rejected: DataFrame, load_id: str) -> None:
-    """Keep rows and their ``reason`` under a load's label. Repeating the load replaces only its own rows."""
+    """Keep rows and their ``reason`` under a load's label. Repeating the load replaces only its own rows.
+
+    They are committed on their own, so they are there to explain a load that goes on to fail.
+    """
     rows = rejected.withColumn("load_id", F.lit(load_id)).select(table.schema.names)
-    warehouse.replace(table, rows, [load_id])
+    warehouse.reopen().replace(table, rows, [load_id])
+
+
+@contextmanager
+def quarantining(warehouse: Warehouse, table: Table, rejected: DataFrame, load_id: str) -> Iterator[None]:
+    """A transaction during which ``rejected`` is quarantined. It commits only once those rows are safe."""
+    with warehouse.transaction(), side_by_side(warehouse.spark) as start:
+        start(quarantine, warehouse, table, rejected, load_id)
+        yield

@@ -1,9 +1,11 @@
-"""Creating and listing the tables."""
+"""Creating and listing the tables, and opening them to SQL."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from skyledger.operators.records import stage
+from skyledger.plans.marts import STAGING_VIEW
 from skyledger.schemas import INT, TEXT, columns
 from skyledger.session import small_frame
 from skyledger.sources.tables import DAILY, FINAL, FORECAST, HOURLY, RAW, RAW_STAGE
@@ -24,8 +26,15 @@ def create_tables(warehouse: Warehouse) -> None:
 def list_columns(warehouse: Warehouse) -> DataFrame:
     """One row for each column of each stored table."""
     rows = [
-        (table, field.name, position, field.dataType.simpleString())
-        for table, schema in warehouse.schemas().items()
-        for position, field in enumerate(schema, start=1)
+        (table.name, field.name, position, field.dataType.simpleString())
+        for table in warehouse.tables()
+        for position, field in enumerate(table.schema, start=1)
     ]
     return small_frame(warehouse.spark, rows, _LISTING)
+
+
+def publish_views(warehouse: Warehouse) -> None:
+    """Let the session's SQL see each table as it is now, under its own name, and the staging view."""
+    for table in warehouse.tables():
+        warehouse.read(table).createOrReplaceTempView(table.name)
+    stage(warehouse.read(FINAL)).createOrReplaceTempView(STAGING_VIEW)

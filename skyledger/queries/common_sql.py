@@ -6,9 +6,14 @@ The statements favour being obviously right over being fast. They expect one vie
 RUN_TS = "TIMESTAMP '2026-04-01 00:00:00'"
 
 
+def real(name: str) -> str:
+    """A double with NaN made null. DuckDB may fold ``isnan`` away, as Parquet statistics leave NaN out."""
+    return f"if({name}::VARCHAR LIKE '%nan', NULL, {name})"
+
+
 def without_nan(table: str, *names: str) -> str:
     """A query for the table with NaN made null in the named columns."""
-    replaced = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in names)
+    replaced = ", ".join(f"{real(name)} AS {name}" for name in names)
     return f"SELECT * REPLACE ({replaced}) FROM {table}"
 
 
@@ -36,7 +41,7 @@ def distance_km(a: str, b: str) -> str:
         + cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(radians({a}.lon - {b}.lon) / 2), 2)))))"""
 
 
-ON_GLOBE = "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND NOT isnan(lat + lon)"
+ON_GLOBE = f"{real('lat')} BETWEEN -90 AND 90 AND {real('lon')} BETWEEN -180 AND 180"
 
 _HOURLY_DOUBLES = ["lat", "lon", "temp_c", "rel_humidity_pct", "wind_speed_ms", "precip_mm"]
 _DAILY_DOUBLES = ["temp_max", "temp_min", "temp_mean", "precip_total", "wind_speed_avg"]

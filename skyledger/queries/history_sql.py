@@ -1,9 +1,9 @@
 """The results of ``history`` as DuckDB SQL."""
 
-from skyledger.queries.common_sql import PLACED, RECORDS, RUN_TS, greatest_per, present, without_nan
+from skyledger.queries.common_sql import PLACED, RECORDS, RUN_TS, greatest_per, present, real, without_nan
 
 _KEY = "event_ts_utc, lat, lon, record_type"
-_COMPLETE = present("event_ts_utc", "lat", "lon")
+_COMPLETE = present("event_ts_utc", real("lat"), real("lon"))
 _KEY_TEXT = "event_ts_utc || '-' || lat || '-' || lon || '-' || record_type"
 _VERSIONS = f"""versions AS MATERIALIZED (
     SELECT *, coalesce(valid_to, 'infinity') AS valid_until, row_number() OVER () AS id
@@ -20,7 +20,8 @@ def _valid_at(moment: str) -> str:
 
 def _history_after_run(checked: str, closes: str) -> str:
     """The history once a relation ``source`` has been applied. ``closes`` limits which versions may close."""
-    equal = _same("h", "s", f"{_KEY}, {checked}")
+    values = [f"{real('h.' + name)} IS NOT DISTINCT FROM s.{name}" for name in checked.split(", ")]
+    equal = " AND ".join([_same("h", "s", _KEY), *values])
     return f"""
     SELECT * REPLACE (
         CASE WHEN valid_to IS NULL AND {closes} AND NOT EXISTS (FROM source s WHERE {equal})

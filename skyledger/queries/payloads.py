@@ -13,6 +13,7 @@ from skyledger.operators import payloads, raw
 from skyledger.plans import ingest, transform
 from skyledger.plans.quarantine import run_id
 from skyledger.queries.common import RUN_TS, trial_warehouse
+from skyledger.session import spread
 from skyledger.sources.inputs import input_path, read_input, read_inputs
 from skyledger.sources.landing import read_landed
 from skyledger.sources.tables import DAILY, FORECAST, HOURLY, RAW
@@ -20,6 +21,10 @@ from skyledger.sources.tables import DAILY, FORECAST, HOURLY, RAW
 log = logging.getLogger(__name__)
 
 
+def _raw_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_input(spark, data_dir, "raw_payloads"))
+
+
 def ingest_landed_payloads(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Upsert the landed responses into the raw table, and return it with what became of each row."""
     warehouse = trial_warehouse(spark, data_dir, RAW)
@@ -64,7 +69,7 @@ def flatten_all_payloads(spark: SparkSession, data_dir: str, run_ts: datetime =
 
 def convert_to_utc_and_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of all sound payloads, converted to UTC, Celsius, metres per second and millimetres."""
-    return payloads.utc_metric_hours(payloads.parse_payloads(read_input(spark, data_dir, "raw_payloads")))
+    return payloads.utc_metric_hours(payloads.parse_payloads(_raw_for_parsing(spark, data_dir)))
 
 
 def payload_hours_as_forecasts(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
@@ -76,12 +81,12 @@ def payload_hours_as_forecasts(spark: SparkSession, data_dir: str, run_ts: datet
 
 def payload_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours whose temperature the provider changed between fetches, and by how much."""
-    return payloads.temperature_revisions(payloads.parse_payloads(read_input(spark, data_dir, "raw_payloads")))
+    return payloads.temperature_revisions(payloads.parse_payloads(_raw_for_parsing(spark, data_dir)))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON fields and types the provider sent on each day."""
-    return payloads.schema_drift(read_input(spark, data_dir, "raw_payloads"))
+    return payloads.schema_drift(_raw_for_parsing(spark, data_dir))
 
 
 def raw_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

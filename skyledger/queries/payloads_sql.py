@@ -1,6 +1,6 @@
 """The results of ``payloads`` as DuckDB SQL."""
 
-from skyledger.queries.common_sql import DAY_FIGURES, RUN_TS, greatest_per, present, without_nan
+from skyledger.queries.common_sql import DAY_FIGURES, RUN_TS, greatest_per, present, real, without_nan
 
 
 def unpacked(source: str) -> str:
@@ -41,6 +41,7 @@ def unpacked(source: str) -> str:
 
 
 _DECIMAL = r"' *[+-]?(\d+\.?\d*|\.\d+) *'"
+_HAS_POINT = present(real("lat"), real("lon"))
 _MEASURES = "temp_c, rel_humidity_pct, wind_speed_ms, precip_mm"
 
 MERGED_RAW = f"""
@@ -87,7 +88,7 @@ TRANSFORM_NEWEST_PAYLOAD = f"""
 TRANSFORM_EACH_LOCATION = f"""
     WITH {newest_per_location("raw_payloads")}, {unpacked("newest")}
     SELECT location_name, obs_ts_utc::DATE AS obs_date, {DAY_FIGURES}, {RUN_TS} AS load_ts_utc
-    FROM hours WHERE NOT isnan(lat) AND NOT isnan(lon) GROUP BY location_name, obs_date"""
+    FROM hours WHERE {_HAS_POINT} GROUP BY location_name, obs_date"""
 
 CHECK_PAYLOADS = f"""
     WITH {unpacked("raw_payloads")}
@@ -119,7 +120,7 @@ PAYLOAD_HOURS_AS_FORECASTS = f"""
         max(if((units ->> 'temperature_2m') = '°F', (temp_c - 32) / 1.8, temp_c)) AS pred_temp_c,
         'provider' AS model_name, NULL::VARCHAR AS model_version, {RUN_TS} AS load_ts_utc
     FROM hours
-    WHERE NOT isnan(lat) AND NOT isnan(lon) AND temp_c IS NOT NULL AND forecast_ts_utc > ingest_ts_utc
+    WHERE {_HAS_POINT} AND temp_c IS NOT NULL AND forecast_ts_utc > ingest_ts_utc
     GROUP BY forecast_ts_utc, issued_ts_utc, lat, lon"""
 
 PAYLOAD_REVISIONS = f"""

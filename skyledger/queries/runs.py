@@ -23,7 +23,6 @@ from skyledger.sources.tables import (
     RAW,
     TEMP_TRENDS,
 )
-from skyledger.sources.warehouse import Warehouse
 
 
 def setup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str, run_ts: datetime = RUN
     stopped = trial_warehouse(spark, data_dir, RAW, FORECAST, HISTORY)
     run_daily(stopped, landed, run_ts, last_step="hourly")
 
-    resumed = Warehouse(spark, stopped.folder.root)
+    resumed = stopped.reopen()
     run_daily(resumed, landed, run_ts)
     written = [RAW, HOURLY, DAILY, FINAL, DAILY_SUMMARY, TEMP_TRENDS, LOCATION_SUMMARY]
     return row_counts({table.name: resumed.read(table) for table in written})

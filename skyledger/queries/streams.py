@@ -2,75 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.queries.common import trial_warehouse
-from skyledger.sources.inputs import read_input
 from skyledger.sources.tables import FORECAST, HOURLY, RAW, TEMP_TRENDS, Table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import forecasts, observations, payloads
+from skyledger.streaming.catalog import Job
 from skyledger.streaming.replay import replay
 
 
-def _replayed(
-    spark: SparkSession,
-    data_dir: str,
-    job: Callable[..., DataStreamWriter],
-    *inputs: str,
-    starting_with: Sequence[Table] = (),
-) -> Warehouse:
-    warehouse = trial_warehouse(spark, data_dir, *starting_with)
-    replay(job, warehouse, {name: read_input(spark, data_dir, name) for name in inputs})
+def _replayed(spark: SparkSession, data_dir: str, job: Job, *starting_tables: Table) -> Warehouse:
+    warehouse = trial_warehouse(spark, data_dir, *starting_tables)
+    replay(job, warehouse, data_dir)
     return warehouse
 
 
 def stream_ingest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the landed responses have been streamed into it."""
-    return _replayed(spark, data_dir, payloads.merge_responses, "landed_payloads", starting_with=[RAW]).read(RAW)
+    return _replayed(spark, data_dir, payloads.merge_responses, RAW).read(RAW)
 
 
 def stream_hourly_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest values of every location and hour, from a stream of raw payloads."""
-    warehouse = _replayed(spark, data_dir, payloads.unpack_payloads, "raw_payloads")
+    warehouse = _replayed(spark, data_dir, payloads.unpack_payloads)
     return warehouse.read(HOURLY).withColumnRenamed("load_ts_utc", "ingest_ts_utc")
 
 
 def stream_ingest_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for locations whose payloads stayed away for more than 26 hours."""
-    return _replayed(spark, data_dir, payloads.alert_silences, "raw_payloads").read(payloads.SILENCES)
+    return _replayed(spark, data_dir, payloads.alert_silences).read(payloads.SILENCES)
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table, kept current from a stream of hourly rows and their late corrections."""
-    return _replayed(spark, data_dir, observations.roll_up_days, "hourly_obs").read(observations.LIVE_DAILY)
+    return _replayed(spark, data_dir, observations.roll_up_days).read(observations.LIVE_DAILY)
 
 
 def stream_temp_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trends mart, kept current from a stream of observations and a stream of forecasts."""
-    return _replayed(spark, data_dir, observations.update_trends, "hourly_obs", "forecasts").read(TEMP_TRENDS)
+    return _replayed(spark, data_dir, observations.update_trends).read(TEMP_TRENDS)
 
 
 def stream_sliding_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's mean, lowest and highest temperature over sliding 24-hour windows."""
-    warehouse = _replayed(spark, data_dir, observations.publish_sliding_kpis, "hourly_obs")
-    return warehouse.read(observations.SLIDING_KPIS)
+    return _replayed(spark, data_dir, observations.publish_sliding_kpis).read(observations.SLIDING_KPIS)
 
 
 def stream_observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type-2 history of observed temperatures, from the stream of loads."""
-    warehouse = _replayed(spark, data_dir, observations.track_observations, "hourly_obs")
-    return warehouse.read(observations.OBSERVATION_HISTORY)
+    return _replayed(spark, data_dir, observations.track_observations).read(observations.OBSERVATION_HISTORY)
 
 
 def stream_forecast_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast table, filled with the valid delivered forecasts, one row per issue."""
-    return _replayed(spark, data_dir, forecasts.take_in_forecasts, "forecasts").read(FORECAST)
+    return _replayed(spark, data_dir, forecasts.take_in_forecasts).read(FORECAST)
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of short-range forecasts, scored as soon as forecast and observation are both there."""
-    warehouse = _replayed(spark, data_dir, forecasts.score_forecasts, "forecasts", "hourly_obs")
-    return warehouse.read(forecasts.FORECAST_ERRORS)
+    return _replayed(spark, data_dir, forecasts.score_forecasts).read(forecasts.FORECAST_ERRORS)

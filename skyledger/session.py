@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,9 +32,9 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. Any other session gives the same results."""
+    """The running session as it is, or else a new one with the recommended settings."""
     builder = SparkSession.builder.appName("skyledger").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return SparkSession.getActiveSession() or (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -75,14 +77,38 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``frame`` for the length of a block. Lineage stays, so lost blocks are computed again."""
+    """Cache ``frame`` for the length of a block. Lineage stays, so lost blocks are computed again.
+
+    The cache is filled at once, so that joins with it are planned from its true size.
+    """
     frame.persist()
     try:
+        frame.count()
         yield frame
     finally:
         frame.unpersist()
 
 
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Give a block ``start(action, *arguments)`` for independent Spark actions; its end waits for them all."""
+    started = []
+    with ThreadPoolExecutor() as pool:
+
+        def start(action: Callable, *arguments: object) -> None:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+
+        yield start
+    for future in started:
+        future.result()
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has too few splits, ahead of heavy work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few local rows. Going through Arrow spares it from starting Python workers."""
     records = [dict(zip(schema.names, row)) for row in rows]

@@ -1,0 +1,77 @@
+"""The numbered JSON files that say which folders make up each table of a warehouse."""
+
+from __future__ import annotations
+
+import json
+import threading
+import uuid
+from dataclasses import asdict, dataclass, field
+from typing import Any
+
+from skyledger.errors import ConcurrentWriteError
+from skyledger.sources.folders import Folder
+
+# HDFS refuses to rename onto an existing file but a local disk does not, so threads take turns.
+_PUBLISHING = threading.Lock()
+
+
+@dataclass(frozen=True)
+class TableFiles:
+    """Where a table's rows lie.
+
+    ``folders`` has each written partition, with None for one that was emptied. All other partitions come
+    from the ``adopted`` path, if there is one. ``latest`` names the partitions of the last write.
+    """
+
+    schema: dict
+    partition_by: str
+    folders: dict[str, str | None] = field(default_factory=dict)
+    adopted: str | None = None
+    latest: list[str] = field(default_factory=list)
+
+
+@dataclass(frozen=True)
+class State:
+    """Tables and progress marks by name: all those of a warehouse, or those that a transaction has changed."""
+
+    tables: dict[str, TableFiles] = field(default_factory=dict)
+    marks: dict[str, Any] = field(default_factory=dict)
+
+    def updated(self, changes: State) -> State:
+        """This state with the changed entries in place of its own."""
+        return State(self.tables | changes.tables, self.marks | changes.marks)
+
+
+class Commits:
+    """Each file holds a whole state, so only the last one is ever read."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
+        self._last_read = (0, State())
+
+    def latest(self) -> tuple[int, State]:
+        """The number of the last commit and the state that it left."""
+        number = self._folder.count("_commits")
+        if number != self._last_read[0]:
+            stored = json.loads(self._folder.read_text(_file_name(number)))
+            tables = {name: TableFiles(**files) for name, files in stored["tables"].items()}
+            self._last_read = (number, State(tables, stored["marks"]))
+        return self._last_read
+
+    def commit(self, base: State, changes: State) -> None:
+        """Publish changes made to ``base``, unless another job has changed the same entries since."""
+        with _PUBLISHING:
+            while True:
+                number, latest = self.latest()
+                clashes = [name for name in changes.tables if latest.tables.get(name) != base.tables.get(name)]
+                clashes += [name for name in changes.marks if latest.marks.get(name) != base.marks.get(name)]
+                if clashes:
+                    raise ConcurrentWriteError(f"Another job changed {', '.join(clashes)} first; run this one again.")
+                draft = f"_drafts/{uuid.uuid4().hex}.json"
+                self._folder.write_text(draft, json.dumps(asdict(latest.updated(changes))))
+                if self._folder.publish(draft, _file_name(number + 1)):
+                    return
+
+
+def _file_name(number: int) -> str:
+    return f"_commits/{number:08d}.json"

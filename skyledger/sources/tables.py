@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +13,14 @@ from pyspark.sql.types import StructType
 from skyledger import schemas
 from skyledger.schemas import TEXT, columns
 
-# The partition of rows for which the partition expression is null.
-DEFAULT_PARTITION = "none"
+# Spark's name for the partition of rows whose partition expression is null.
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+UNPARTITIONED = "'all'"
 
-UNPARTITIONED = "NULL"
-BY_LOAD = "load_id"
+
+def partition_name(value: date | str | None) -> str:
+    """The name of the partition for a value of the partition expression."""
+    return DEFAULT_PARTITION if value is None else str(value)
 
 
 @dataclass(frozen=True)
@@ -28,17 +33,17 @@ class Table:
 
     @property
     def partition(self) -> Column:
-        """The name of the partition in which a row belongs."""
-        return F.expr(f"coalesce(CAST({self.partition_by} AS STRING), '{DEFAULT_PARTITION}')")
+        """A row's value of the partition expression."""
+        return F.expr(self.partition_by)
 
-    @property
-    def gathers_partitions(self) -> bool:
-        """Whether one write spans several partitions, whose rows are gathered to avoid small files."""
-        return self.partition_by not in (UNPARTITIONED, BY_LOAD)
+    def in_partitions(self, names: Collection[str]) -> Column:
+        """Whether a row belongs in one of the named partitions. Never null."""
+        named = self.partition.isin(sorted(set(names) - {DEFAULT_PARTITION}))
+        return F.when(self.partition.isNull(), DEFAULT_PARTITION in names).otherwise(named)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in. Their number is bounded by the calendar."""
-        return sorted(name for (name,) in rows.select(self.partition).distinct().collect())
+        return sorted(partition_name(value) for (value,) in rows.select(self.partition).distinct().collect())
 
 
 def by_day(time: str) -> str:
@@ -57,7 +62,7 @@ def by_month(time: str) -> str:
 
 
 def _quarantine(name: str, schema: StructType) -> Table:
-    return Table(name, columns(schema, reason=TEXT, load_id=TEXT), BY_LOAD)
+    return Table(name, columns(schema, reason=TEXT, load_id=TEXT), "load_id")
 
 
 RAW = Table("raw", schemas.RAW, by_day("ingest_ts_utc"))
@@ -65,8 +70,7 @@ RAW_STAGE = Table("raw_stage", schemas.RAW)
 HOURLY = Table("hourly", schemas.HOURLY, by_week("obs_ts_utc"))
 DAILY = Table("daily", schemas.DAILY, by_month("obs_date"))
 FORECAST = Table("forecast", schemas.FORECAST, by_week("issued_ts_utc"))
-# Always rebuilt as a whole, so it is written as it is read, without a shuffle.
-FINAL = Table("final", schemas.FINAL)
+FINAL = Table("final", schemas.FINAL, by_week("event_ts_utc"))
 
 DAILY_SUMMARY = Table("daily_summary", schemas.DAILY_SUMMARY, by_month("event_date"))
 TEMP_TRENDS = Table("temp_trends", schemas.TEMP_TRENDS, by_month("event_date"))

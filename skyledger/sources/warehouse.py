@@ -12,9 +12,7 @@ failed job leaves every table as it was and a running reader keeps the rows it s
 
 from __future__ import annotations
 
-import copy
-import json
-import threading
+import dataclasses
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
@@ -26,98 +24,97 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.errors import ConcurrentWriteError, EmptyLoadError, LoadError
+from skyledger.errors import EmptyLoadError, LoadError
 from skyledger.schemas import TEXT, columns
 from skyledger.session import small_frame
+from skyledger.sources.commits import Commits, State, TableFiles
 from skyledger.sources.folders import Folder
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import UNPARTITIONED, Table
 
-# HDFS refuses to rename onto an existing file but a local disk does not, so threads take turns.
-_PUBLISHING = threading.Lock()
+# Each task writes a file per partition. Beyond this many, a shuffle is cheaper than all those small files.
+_FEW_PARTITIONS = 12
 
 
 class Warehouse:
-    """The tables below one root folder. Jobs that run side by side each open their own instance."""
+    """The tables below one root folder. Jobs that run at the same time each open their own instance."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._last_read: tuple[int, dict] = (0, {"tables": {}, "marks": {}})
-        self._pending: dict | None = None
+        self._commits = Commits(self.folder)
+        self._base: State | None = None
+        self._changes = State()
+
+    def reopen(self) -> Warehouse:
+        """Another instance on the same folder, outside any transaction of this one."""
+        return Warehouse(self.spark, self.folder.root)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Commit all writes and marks of the block together, or none. A nested block joins the outer."""
-        if self._pending is not None:
+        if self._base is not None:
             yield
             return
-        before = self._committed()[1]
-        self._pending = copy.deepcopy(before)
+        self._base = self._state()
         try:
             yield
-            if self._pending != before:
-                self._commit(before, self._pending)
+            if self._changes != State():
+                self._commits.commit(self._base, self._changes)
         finally:
-            self._pending = None
+            self._base, self._changes = None, State()
 
     def version(self) -> int:
         """The number of commits so far."""
-        return self._committed()[0]
+        return self._commits.latest()[0]
 
-    def schemas(self) -> dict[str, StructType]:
-        """The schema of every existing table, by name."""
-        return {name: StructType.fromJson(entry["schema"]) for name, entry in self._state()["tables"].items()}
+    def tables(self) -> list[Table]:
+        """The tables that exist, as they were declared when they were created."""
+        stored = sorted(self._state().tables.items())
+        return [Table(name, StructType.fromJson(files.schema), files.partition_by) for name, files in stored]
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created, adopted or written."""
-        return table.name in self._state()["tables"]
+        return table.name in self._state().tables
 
     def partitions(self, table: Table) -> list[str]:
         """The partitions that have been written for the table."""
-        return sorted(self._state()["tables"].get(table.name, {}).get("partitions", {}))
+        return sorted(name for name, folder in self._files(table).folders.items() if folder)
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A note of progress that a job committed together with its rows."""
-        return self._state()["marks"].get(name, default)
+        return self._state().marks.get(name, default)
 
     def set_mark(self, name: str, value: Any) -> None:
         """Note a job's progress as any JSON value."""
         with self.transaction():
-            self._pending["marks"][name] = value
+            self._changes.marks[name] = value
 
     def create(self, table: Table) -> None:
         """Create the table, or empty it if it exists."""
-        with self.transaction():
-            self._pending["tables"][table.name] = {"schema": table.schema.jsonValue(), "partitions": {}}
+        self._set_files(table, _no_files(table))
 
     def adopt(self, table: Table, path: str) -> None:
         """Let the table start as existing Parquet data, which is neither copied nor ever changed."""
-        with self.transaction():
-            self.create(table)
-            self._pending["tables"][table.name]["adopted"] = Folder(self.spark, path).root
+        self._set_files(table, dataclasses.replace(_no_files(table), adopted=Folder(self.spark, path).root))
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. A table that does not exist yet is empty."""
-        entry = self._state()["tables"].get(table.name, {})
-        written = entry.get("partitions", {})
-        wanted = written if partitions is None else partitions
-        rows = self._scan(table.schema, [written[name] for name in wanted if written.get(name)])
-        if "adopted" not in entry:
-            return rows
-        adopted = self.spark.read.schema(table.schema).parquet(entry["adopted"])
+        files = self._files(table)
+        folders = [at for name, at in files.folders.items() if at and (partitions is None or name in partitions)]
+        if not files.adopted:
+            return self._scan(table.schema, folders)
+        adopted = self.spark.read.schema(table.schema).parquet(files.adopted)
         if partitions is not None:
-            adopted = adopted.where(table.partition.isin(sorted(set(partitions) - set(written))))
-        elif written:
-            adopted = adopted.where(~table.partition.isin(list(written)))
-        return rows.unionByName(adopted)
+            adopted = adopted.where(table.in_partitions(set(partitions) - set(files.folders)))
+        elif files.folders:
+            adopted = adopted.where(~table.in_partitions(files.folders))
+        return adopted.union(self._scan(table.schema, folders)) if folders else adopted
 
     def read_with_actions(self, table: Table) -> DataFrame:
         """The table's rows with the ``action`` that its latest upsert gave them; 'kept' outside its reach."""
-        latest = self._state()["tables"].get(table.name, {}).get("latest", [])
-        rows = self.read(Table(table.name, columns(table.schema, action=TEXT), table.partition_by))
-        return rows.withColumn(
-            "action", F.when(table.partition.isin(latest), F.col("action")).otherwise("kept")
-        )
+        rows = self.read(dataclasses.replace(table, schema=columns(table.schema, action=TEXT)))
+        rewritten = table.in_partitions(self._files(table).latest)
+        return rows.withColumn("action", F.when(rewritten, F.col("action")).otherwise("kept"))
 
     def replace(
         self,
@@ -126,27 +123,27 @@ class Warehouse:
         partitions: Collection[str] | None = None,
         *,
         allow_empty: bool = True,
+        clustered: bool = False,
     ) -> DataFrame:
         """Replace the table, or only the given partitions, and return ``rows`` as read back from disk.
 
         Columns beyond the table's own are written along for the caller's report; ``read`` leaves them out.
+        ``clustered`` says that each task's rows span few partitions anyway, which saves a shuffle.
         """
-        written = self._write(table, rows)
-        if not written and not allow_empty:
-            raise EmptyLoadError(f"No rows for table {table.name}; it keeps its old rows.")
-        if partitions is not None and (strays := sorted(set(written) - set(partitions))):
-            raise LoadError(f"Rows for table {table.name} fall outside the replaced partitions: {strays}.")
+        schema = _written_schema(table, rows)
+        few = table.partition_by == UNPARTITIONED or (partitions is not None and len(partitions) <= _FEW_PARTITIONS)
         with self.transaction():
-            if partitions is None or not self.exists(table):
-                self.create(table)
-            entry = self._pending["tables"][table.name]
-            emptied = dict.fromkeys(partitions or ())
-            merged = entry["partitions"] | emptied | written
-            # An emptied partition needs an entry only to hide adopted rows.
-            entry["partitions"] = {name: at for name, at in merged.items() if at or "adopted" in entry}
-            entry["latest"] = list(written)
-        extras = {field.name: field.dataType for field in rows.schema if field.name not in table.schema.names}
-        return self._scan(columns(table.schema, **extras), written.values())
+            files = _no_files(table) if partitions is None else self._files(table)
+            if files.partition_by != table.partition_by:
+                raise LoadError(f"Table {table.name} is partitioned by {files.partition_by}; replace it as a whole.")
+            written = self._write(table, rows, gather=not (few or clustered))
+            if not written and not allow_empty:
+                raise EmptyLoadError(f"No rows for table {table.name}; it keeps its old rows.")
+            if partitions is not None and (strays := sorted(set(written) - set(partitions))):
+                raise LoadError(f"Rows for table {table.name} fall outside the replaced partitions: {strays}.")
+            folders = files.folders | dict.fromkeys(partitions or ()) | written
+            self._set_files(table, dataclasses.replace(files, folders=folders, latest=list(written)))
+        return self._scan(schema, written.values())
 
     def upsert(
         self,
@@ -165,24 +162,28 @@ class Warehouse:
             return self.replace(table, merge(self.read(table, partitions), incoming), partitions)
 
     def unused_folders(self) -> list[str]:
-        """Folders that no table uses, for a retention job to remove while no job is running."""
-        in_use = {at for entry in self._state()["tables"].values() for at in entry["partitions"].values()}
-        return [
-            self.folder.path(at)
-            for table in self.folder.names(".")
-            if not table.startswith("_")
-            for write in self.folder.names(table)
-            for at in self._partitions_in(f"{table}/{write}").values()
-            if at not in in_use
-        ]
-
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        given = dict(rows.dtypes)
-        wrong = [field.name for field in table.schema if given.get(field.name) != field.dataType.simpleString()]
-        if wrong:
-            raise LoadError(f"Columns of table {table.name} are missing or of another type: {wrong}.")
+        """Folders that no table uses any more, for a retention job to remove while nothing else is running."""
+        in_use = {at for files in self._state().tables.values() for at in files.folders.values()}
+        unused = []
+        for table in self._state().tables:
+            for write in self.folder.names(table):
+                folders = set(self._partitions_in(f"{table}/{write}").values())
+                unused += sorted(folders - in_use) if folders & in_use else [f"{table}/{write}"]
+        return [self.folder.path(name) for name in unused]
+
+    def _state(self) -> State:
+        return self._commits.latest()[1] if self._base is None else self._base.updated(self._changes)
+
+    def _files(self, table: Table) -> TableFiles:
+        return self._state().tables.get(table.name) or _no_files(table)
+
+    def _set_files(self, table: Table, files: TableFiles) -> None:
+        with self.transaction():
+            self._changes.tables[table.name] = files
+
+    def _write(self, table: Table, rows: DataFrame, gather: bool) -> dict[str, str]:
         rows = rows.withColumn("part", table.partition)
-        if table.gathers_partitions:
+        if gather:
             rows = rows.hint("rebalance", "part")
         write = f"{table.name}/{uuid.uuid4().hex}"
         try:
@@ -200,37 +201,15 @@ class Warehouse:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*map(self.folder.path, folders))
 
-    def _state(self) -> dict:
-        return self._committed()[1] if self._pending is None else self._pending
-
-    def _committed(self) -> tuple[int, dict]:
-        number = self.folder.count("_commits")
-        if number != self._last_read[0]:
-            self._last_read = number, json.loads(self.folder.read_text(_commit_file(number)))
-        return self._last_read
-
-    def _commit(self, before: dict, after: dict) -> None:
-        with _PUBLISHING:
-            while True:
-                number, latest = self._committed()
-                draft = f"_drafts/{uuid.uuid4().hex}.json"
-                self.folder.write_text(draft, json.dumps(_apply_changes(before, after, latest)))
-                if self.folder.publish(draft, _commit_file(number + 1)):
-                    return
-
-
-def _commit_file(number: int) -> str:
-    return f"_commits/{number:08d}.json"
-
-
-def _apply_changes(before: dict, after: dict, latest: dict) -> dict:
-    """Put a transaction's changes on top of whatever other jobs have committed since it began."""
-    state = copy.deepcopy(latest)
-    for section, entries in after.items():
-        for name, entry in entries.items():
-            if entry == before[section].get(name):
-                continue
-            if latest[section].get(name) != before[section].get(name):
-                raise ConcurrentWriteError(f"Another job changed {name} first; run this one again.")
-            state[section][name] = entry
-    return state
+
+def _no_files(table: Table) -> TableFiles:
+    return TableFiles(table.schema.jsonValue(), table.partition_by)
+
+
+def _written_schema(table: Table, rows: DataFrame) -> StructType:
+    """The table's columns followed by any others of ``rows``, which must have the former with their types."""
+    given = dict(rows.dtypes)
+    if wrong := [field.name for field in table.schema if given.get(field.name) != field.dataType.simpleString()]:
+        raise LoadError(f"Columns of table {table.name} are missing or of another type: {wrong}.")
+    extras = {field.name: field.dataType for field in rows.schema if field.name not in table.schema.names}
+    return columns(table.schema, **extras)

@@ -10,15 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.times import DAY
 from skyledger.functions.values import rows_having
-from skyledger.operators.forecasts import (
-    ISSUE_KEY,
-    TARGET_KEY,
-    issued_ahead,
-    merge_deliveries,
-    screen_forecasts,
-)
+from skyledger.operators.forecasts import ISSUE_KEY, issued_ahead, merge_deliveries, screen_forecasts, with_actual
 from skyledger.operators.ranking import greatest_row
-from skyledger.plans.quarantine import quarantine
+from skyledger.plans.quarantine import quarantining
 from skyledger.schemas import POINT, REAL, TEXT, TIME, columns
 from skyledger.sources.tables import FORECAST, REJECTED_FORECASTS, Table, by_week
 from skyledger.sources.warehouse import Warehouse
@@ -39,8 +33,8 @@ def take_in_forecasts(forecasts: DataFrame, warehouse: Warehouse) -> DataStreamW
     """Validate delivered forecasts and keep one row per issue in the forecast table."""
 
     def apply(store: Warehouse, screened: DataFrame, load_id: str) -> None:
-        quarantine(store, REJECTED_FORECASTS, screened.where(F.col("reason").isNotNull()), load_id)
-        store.upsert(FORECAST, screened.where(F.col("reason").isNull()).drop("reason"), merge_deliveries)
+        with quarantining(store, REJECTED_FORECASTS, screened.where("reason IS NOT NULL"), load_id):
+            store.upsert(FORECAST, screened.where("reason IS NULL").drop("reason"), merge_deliveries)
 
     return once_per_batch(screen_forecasts(forecasts), warehouse, "take_in_forecasts", apply)
 
@@ -76,5 +70,5 @@ def score_forecasts(
 def _errors(values: DataFrame) -> DataFrame:
     is_actual = F.col("model_name").isNull()
     predicted = values.where(~is_actual).selectExpr(*ISSUE_KEY, "value AS pred_temp_c")
-    observed = values.where(is_actual).selectExpr(*TARGET_KEY, "value AS temp_c")
-    return predicted.join(observed, TARGET_KEY).withColumn("forecast_error", F.expr("pred_temp_c - temp_c"))
+    observed = values.where(is_actual).selectExpr(*POINT, "forecast_ts_utc AS obs_ts_utc", "value AS temp_c")
+    return with_actual(predicted, observed).withColumn("forecast_error", F.expr("pred_temp_c - temp_c"))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger import schemas
 from skyledger.operators import daily, dashboards, history, marts, records
-from skyledger.plans.quarantine import quarantine
+from skyledger.plans.quarantine import quarantining
 from skyledger.schemas import INT, LONG, POINT, REAL, TIME, columns
 from skyledger.session import cached
 from skyledger.sources.tables import REJECTED_RECORDS, TEMP_TRENDS, Table, by_week
@@ -107,20 +107,23 @@ def update_trends(hourly: DataFrame, forecasts: DataFrame, warehouse: Warehouse)
     are computed again from their daily totals, from the earliest month that the batch touches onwards.
     """
 
-    def added(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return marts.add_totals(stored.unionByName(arrived).groupBy(*marts.DAY_KEY))
-
     def apply(store: Warehouse, batch: DataFrame, load_id: str) -> None:
-        quarantine(store, REJECTED_RECORDS, records.unplaced(batch), load_id)
-        with cached(marts.record_totals(records.stage(records.placed(batch)))) as arrived:
-            touched = TREND_TOTALS.partitions_of(arrived)
-            if not touched:
-                return
-            store.upsert(TREND_TOTALS, arrived, added, touched)
-            months = [month for month in store.partitions(TREND_TOTALS) if month >= touched[0]]
-            points = arrived.select(POINT).distinct()
-            fresh = marts.temp_trends(store.read(TREND_TOTALS).join(points, POINT, "left_semi"))
-            others = store.read(TEMP_TRENDS, months).join(points, POINT, "left_anti")
-            store.replace(TEMP_TRENDS, others.unionByName(fresh.where(TEMP_TRENDS.partition.isin(months))), months)
+        with quarantining(store, REJECTED_RECORDS, records.unplaced(batch), load_id):
+            with cached(marts.record_totals(records.stage(records.placed(batch)))) as arrived:
+                _add_to_trends(store, arrived)
 
     return once_per_batch(records.stack_records(hourly, forecasts), warehouse, "update_trends", apply)
+
+
+def _add_to_trends(warehouse: Warehouse, arrived: DataFrame) -> None:
+    touched = TREND_TOTALS.partitions_of(arrived)
+    if not touched:
+        return
+    totals = warehouse.read(TREND_TOTALS, touched).unionByName(arrived)
+    warehouse.replace(TREND_TOTALS, marts.add_totals(totals.groupBy(*marts.DAY_KEY)), touched)
+
+    months = [month for month in warehouse.partitions(TREND_TOTALS) if month >= touched[0]]
+    points = arrived.select(POINT)
+    fresh = marts.temp_trends(warehouse.read(TREND_TOTALS).join(points, POINT, "left_semi"))
+    others = warehouse.read(TEMP_TRENDS, months).join(points, POINT, "left_anti")
+    warehouse.replace(TEMP_TRENDS, others.unionByName(fresh.where(TEMP_TRENDS.in_partitions(months))), months)

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.functions.values import first_match
 from skyledger.operators import ingest, payloads, raw
 from skyledger.operators.hourly import current_hours
 from skyledger.operators.joins import join_null_safe
-from skyledger.plans.quarantine import quarantine
+from skyledger.plans.quarantine import quarantining
 from skyledger.schemas import LONG, TEXT, TIME, columns
-from skyledger.session import cached
+from skyledger.session import cached, spread
 from skyledger.sources.tables import HOURLY, RAW, REJECTED_PAYLOADS, REJECTED_RESPONSES, Table, by_month
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.sink import once_per_batch
@@ -36,15 +35,16 @@ def merge_responses(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         both = stored.unionByName(arrived.select(stored.columns))
         return both.groupBy(*ingest.RESPONSE_KEY).agg(F.max("file_id").alias("file_id"))
 
-    def apply(store: Warehouse, screened: DataFrame, load_id: str) -> None:
-        quarantine(store, REJECTED_RESPONSES, screened.where(F.col("reason").isNotNull()), load_id)
-        with cached(ingest.winning_responses(screened)) as arrived:
-            days = RAW.partitions_of(arrived)
-            files = store.upsert(RAW_FILES, arrived, highest_file, days)
-            winners = join_null_safe(arrived, files, RAW_FILES.schema.names, "left_semi")
-            store.upsert(RAW, winners, ingest.merge_raw, days)
+    def apply(store: Warehouse, batch: DataFrame, load_id: str) -> None:
+        with cached(ingest.screen_responses(batch)) as screened:
+            with quarantining(store, REJECTED_RESPONSES, screened.where("reason IS NOT NULL"), load_id):
+                arrived = ingest.winning_responses(screened)
+                days = RAW.partitions_of(arrived)
+                files = store.upsert(RAW_FILES, arrived, highest_file, days)
+                winners = join_null_safe(arrived, files, RAW_FILES.schema.names, "left_semi")
+                store.upsert(RAW, winners, ingest.merge_raw, days)
 
-    return once_per_batch(ingest.screen_responses(landed), warehouse, "merge_responses", apply)
+    return once_per_batch(landed, warehouse, "merge_responses", apply)
 
 
 def unpack_payloads(raw_rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -53,13 +53,12 @@ def unpack_payloads(raw_rows: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     def newest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         return current_hours(stored.unionByName(delivered))
 
-    def apply(store: Warehouse, checked: DataFrame, load_id: str) -> None:
-        quarantine(store, REJECTED_PAYLOADS, checked.where(F.col("reason").isNotNull()), load_id)
-        store.upsert(HOURLY, payloads.hourly_rows(checked.where(F.col("reason").isNull())), newest)
+    def apply(store: Warehouse, batch: DataFrame, load_id: str) -> None:
+        with cached(payloads.screen_payloads(spread(batch))) as screened:
+            with quarantining(store, REJECTED_PAYLOADS, screened.where("reason IS NOT NULL"), load_id):
+                store.upsert(HOURLY, payloads.hourly_rows(screened.where("reason IS NULL")), newest)
 
-    reason = F.coalesce(F.nullif("verdict", F.lit("ok")), first_match({"no_name": F.col("location_name").isNull()}))
-    checked = payloads.with_verdict(payloads.parse_payloads(raw_rows)).withColumn("reason", reason)
-    return once_per_batch(checked, warehouse, "unpack_payloads", apply)
+    return once_per_batch(raw_rows, warehouse, "unpack_payloads", apply)
 
 
 def alert_silences(

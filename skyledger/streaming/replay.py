@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.times import SECOND, step_number
-from skyledger.session import new_shared_path
+from skyledger.session import new_shared_path, side_by_side
 from skyledger.sources.folders import Folder
-from skyledger.sources.inputs import stream_input
+from skyledger.sources.inputs import read_input
 from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.catalog import JOB_INPUTS, Job, on_inbox
 
 # The column that tells when a row of each input table arrived.
 ARRIVAL_TIMES = {
@@ -23,32 +21,31 @@ ARRIVAL_TIMES = {
 }
 
 
-def replay(
-    job: Callable[..., DataStreamWriter], warehouse: Warehouse, inputs: Mapping[str, DataFrame], deliveries: int = 3
-) -> None:
-    """Deliver the input tables, by name, to ``job(*streams, warehouse)`` in their order of arrival.
+def replay(job: Job, warehouse: Warehouse, data_dir: str, deliveries: int = 3) -> None:
+    """Deliver the job's input tables from ``data_dir`` in several parts, in the order in which they arrived.
 
     After each delivery the job starts from its checkpoint, works off what is new and stops, as it does
     when it is run on a schedule.
     """
     spark = warehouse.spark
     folder = Folder(spark, new_shared_path(spark, "replay"))
-    for name, rows in inputs.items():
-        numbered = _with_delivery(rows, ARRIVAL_TIMES[name], deliveries)
-        numbered.write.partitionBy("delivery").parquet(folder.path(f"waiting/{name}"))
-        folder.make(f"inbox/{name}")
+    with side_by_side(spark) as start:
+        for name in JOB_INPUTS[job]:
+            rows = read_input(spark, data_dir, name)
+            start(_write_deliveries, rows, ARRIVAL_TIMES[name], deliveries, folder.path(f"waiting/{name}"))
+            folder.make(f"inbox/{name}")
 
-    writer = job(*[stream_input(spark, folder.path(f"inbox/{name}"), name) for name in inputs], warehouse)
+    writer = on_inbox(job, warehouse, folder.path("inbox"))
     for number in range(deliveries):
-        for name in inputs:
+        for name in JOB_INPUTS[job]:
             if f"delivery={number}" in folder.names(f"waiting/{name}"):
                 folder.publish(f"waiting/{name}/delivery={number}", f"inbox/{name}/{number}")
         writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
+def _write_deliveries(rows: DataFrame, arrival: str, deliveries: int, path: str) -> None:
     """Cut the span of arrival times into equal parts. Rows without an arrival time come last."""
     second = step_number(arrival, SECOND)
     first, last = rows.select(step_number(F.min(arrival), SECOND), step_number(F.max(arrival), SECOND)).first()
     part = F.floor((second - first) * deliveries / (last - first + 1)) if first else F.lit(None)
-    return rows.withColumn("delivery", F.coalesce(part, F.lit(deliveries - 1)))
+    rows.withColumn("delivery", F.coalesce(part, F.lit(deliveries - 1))).write.partitionBy("delivery").parquet(path)

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.session import cached
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -20,15 +19,17 @@ def once_per_batch(
     done, the restart delivers it again, and it is recognised and skipped. The stream's checkpoint lies in
     the warehouse, since neither makes sense without the other.
     """
-    own = Warehouse(warehouse.spark, warehouse.folder.root)
+    own = warehouse.reopen()
     last_batch = f"{job}.last_batch"
 
     def handle(batch: DataFrame, number: int) -> None:
-        with cached(batch), own.transaction():
-            # Counting first also lets a stateful stream store its state for a batch that is skipped.
-            if batch.count() and number > own.mark(last_batch, -1):
+        with own.transaction():
+            if number > own.mark(last_batch, -1):
                 apply(own, batch, f"{job}-{number}")
                 own.set_mark(last_batch, number)
+            else:
+                # A stateful stream stores its state only if the batch is computed.
+                batch.count()
 
     return (
         stream.writeStream.outputMode("update")
