@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.errors import LoadError, ValidationError
 from skyledger.plans.daily_run import STEPS, run_daily
-from skyledger.plans.setup import create_tables, list_columns, publish_views
+from skyledger.plans.setup import adopt_table, create_tables, list_columns, publish_views
 from skyledger.queries.catalog import QUERIES
 from skyledger.session import build_session
 from skyledger.sources.landing import LANDING_FORMATS, read_landed
@@ -45,7 +45,7 @@ def setup(options: Namespace) -> None:
 
 def adopt(options: Namespace) -> None:
     """Let a table start as existing Parquet data, without copying it."""
-    _warehouse(options).adopt(_ADOPTABLE[options.table], options.path)
+    adopt_table(_warehouse(options), _ADOPTABLE[options.table], options.path)
 
 
 def run(options: Namespace) -> None:

@@ -36,7 +36,7 @@ def is_json(text: Column | str) -> Column:
 def parse_object(text: Column | str, schema: StructType) -> Column:
     """The text as a struct, or null unless it is exactly one JSON object.
 
-    A field whose value has another type than the declared one is null; the other fields are kept.
+    A declared field whose value cannot be read as its type is null; the other fields are kept.
     """
     text = as_column(text)
     parsed = F.from_json(_sealed(text), ArrayType(columns(schema, _seal=LONG)), _STRICT)
@@ -83,7 +83,8 @@ def object_fields(outlined: Column) -> Column:
 
     def last_of_each_key(backwards: Column) -> Column:
         keys = backwards["key"]
-        return F.filter(backwards, lambda entry, index: F.array_position(keys, entry["key"]) == index + 1)
+        firsts = F.filter(backwards, lambda entry, index: F.array_position(keys, entry["key"]) == index + 1)
+        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), firsts).otherwise(backwards)
 
     entries = F.map_entries(F.from_json(outlined, "map<string, string>", _STRICT))
     return F.transform(F.transform(F.array(F.reverse(entries)), last_of_each_key)[0], describe)

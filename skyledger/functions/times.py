@@ -18,7 +18,7 @@ SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# Midnight on a Monday before any supported time, so that counting steps from it rounds downwards.
+# Midnight on a Monday before any supported time, so that no step number is negative.
 _ORIGIN = datetime(1, 1, 1)
 
 

@@ -7,8 +7,9 @@ location and the mean of its neighbours. Each series is cut into *segments* with
 2. looks for the most significant step in each segment's differences, and
 3. cuts there, unless a neighbour shows a stronger step at about that time, of which this may be the echo.
 
-Passes repeat until one cuts nothing. Regions are grid cells with a margin, summed once and with the own
-value taken out again, so the work grows with the rows and not with the pairs of neighbours.
+Passes repeat, in the regions where a step was seen, until one cuts nothing. Regions are grid cells with a
+margin, summed once and with the own value taken out again, so the work grows with the rows and not with the
+pairs of neighbours.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import grid_cell, on_globe, surrounding_cells, with_position
 from skyledger.functions.values import is_finite
 from skyledger.operators.daily import DATE_KEY
+from skyledger.operators.joins import join_null_safe
 from skyledger.operators.ranking import newest_value
 from skyledger.schemas import DATE, REAL, TEXT, columns
 from skyledger.session import materialize, small_frame
@@ -57,11 +59,14 @@ def fit(series: DataFrame, sites: DataFrame, test: ShiftTest = ShiftTest()) -> D
     # Until levels are known, a warm neighbour joining would look like a step, so the first pass only sets them.
     differences = _differences(series, regions, segments, test)
     segments = materialize(differences.groupBy("location_name", "start_date").agg(F.avg("gap").alias("level")))
+    unsettled = regions
     while True:
-        steps = materialize(_best_steps(_differences(series, regions, segments, test), test))
+        steps = materialize(_best_steps(_differences(series, unsettled, segments, test), test))
+        untested = join_null_safe(segments, steps, ["location_name", "start_date"], "left_anti")
         if steps.where("significant").isEmpty():
-            return steps.select(MODEL.schema.names)
-        segments = materialize(_cut(steps, regions, test))
+            return untested.union(steps.select(MODEL.schema.names))
+        segments = materialize(untested.union(_cut(steps, regions, test)))
+        unsettled = materialize(_around(steps.where("significant"), regions))
 
 
 def predict(series: DataFrame, segments: DataFrame) -> DataFrame:
@@ -83,6 +88,14 @@ def train(warehouse: Warehouse, daily: DataFrame, sites: DataFrame) -> DataFrame
     return predict(series, warehouse.replace(MODEL, fit(series, sites)))
 
 
+def _around(locations: DataFrame, regions: DataFrame) -> DataFrame:
+    """``regions`` cut down to those whose mean one of the locations enters."""
+    members = regions.select("location_name", "region", F.explode("reach").alias("entered"))
+    touched = members.join(locations, "location_name", "left_semi").select("entered").distinct()
+    reach = F.collect_list("entered").alias("reach")
+    return members.join(touched, "entered").groupBy("location_name", "region").agg(reach)
+
+
 def _with_segment(series: DataFrame, segments: DataFrame) -> DataFrame:
     listed = segments.groupBy("location_name").agg(
         F.sort_array(F.collect_list(F.struct("start_date", "level"))).alias("segments")

@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import moment
+from skyledger.functions.times import HOUR, moment, step_number
 from skyledger.learning import correction
 from skyledger.learning.quality import report_quality
 from skyledger.operators.forecasts import issue_values, issued_ahead, lead_day
 from skyledger.schemas import INT, REAL, TEXT, columns
-from skyledger.session import cached, checkpoint
+from skyledger.session import cached, checkpoint, materialize
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -21,11 +21,19 @@ BANDS = Table("interval_bands", columns(model_name=TEXT, lead_day=INT, below=REA
 
 _BAND_KEY = ["model_name", "lead_day"]
 _FEWEST_EXAMPLES = 100
+_MEASURED_SHARE = 0.35
 
 
-def fit(examples: DataFrame, offsets: DataFrame, coverage: float = 0.8) -> DataFrame:
-    """The quantiles of the remaining error per model and day of lead, and overall in a row with null keys."""
-    remaining = correction.predict(examples, offsets).select(
+def fit(examples: DataFrame, coverage: float = 0.8) -> DataFrame:
+    """The quantiles of the remaining error per model and day of lead, and overall in a row with null keys.
+
+    Offsets flatter the examples that they were fitted on. So the errors are measured on the latest examples,
+    corrected by offsets from the earlier ones alone, just as future forecasts will be.
+    """
+    target = step_number("forecast_ts_utc", HOUR)
+    is_late = target >= examples.select(F.percentile_approx(target, 1 - _MEASURED_SHARE, 100)).first()[0]
+    early_offsets = materialize(correction.fit(examples.where(~is_late)))
+    remaining = correction.predict(examples.where(is_late), early_offsets).select(
         "model_name", lead_day(), (F.col("temp_c") - F.col("corrected_temp_c")).alias("error")
     )
     ends = F.percentile_approx("error", [(1 - coverage) / 2, (1 + coverage) / 2], 1000)
@@ -58,7 +66,7 @@ def train(warehouse: Warehouse, forecasts: DataFrame, hourly: DataFrame, cutoff:
     issues = issue_values(issued_ahead(forecasts))
     with cached(correction.examples_before(issues, hourly, cutoff)) as examples, warehouse.transaction():
         offsets = warehouse.replace(OFFSETS, correction.fit(examples))
-        bands = warehouse.replace(BANDS, fit(examples, offsets))
+        bands = warehouse.replace(BANDS, fit(examples))
     later = issues.where(F.col("issued_ts_utc") >= moment(cutoff)).select(correction.ISSUE_COLUMNS)
     scored = checkpoint(predict(later, offsets, bands))
     report_quality(

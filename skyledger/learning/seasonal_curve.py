@@ -12,6 +12,16 @@ from skyledger.functions.linalg import lower_triangle, solve_symmetric
 from skyledger.functions.values import total, with_pinned_column
 from skyledger.operators.daily import DATE_KEY
 from skyledger.operators.ranking import newest_value
+from skyledger.schemas import LONG, REAL, TEXT, columns
+from skyledger.sources.tables import Table
+from skyledger.sources.warehouse import Warehouse
+
+MODEL = Table(
+    "seasonal_curves",
+    columns(
+        location_name=TEXT, days=LONG, base_temp=REAL, trend_per_year=REAL, cos_coef=REAL, sin_coef=REAL, rmse=REAL
+    ),
+)
 
 YEAR_ZERO = date(2024, 1, 1)
 DAYS_PER_YEAR = 365.25
@@ -57,3 +67,8 @@ def fit(daily: DataFrame, min_days: int = 365) -> DataFrame:
         .withColumn("base_temp", base)
         .select("location_name", "days", "base_temp", *names, F.sqrt(squares / F.col("days")).alias("rmse"))
     )
+
+
+def train(warehouse: Warehouse, daily: DataFrame) -> DataFrame:
+    """Fit, store and return the curves."""
+    return warehouse.replace(MODEL, fit(daily))

@@ -13,6 +13,7 @@ from skyledger import schemas
 from skyledger.functions.times import date_of, moment
 from skyledger.functions.values import first_match, nan_to_null, rows_having
 from skyledger.operators.hourly import HOUR_KEY, current_hours
+from skyledger.operators.joins import lookup
 from skyledger.schemas import POINT
 
 DATE_KEY = ["location_name", "obs_date"]
@@ -67,7 +68,7 @@ def merge_days(stored: DataFrame, days: DataFrame) -> DataFrame:
     """Let each of ``days`` replace all stored rows of its location and date, and say so in ``action``."""
     stored_keys = stored.select(*DATE_KEY, F.lit("updated").alias("action")).distinct()
     fresh = days.join(stored_keys, DATE_KEY, "left").fillna({"action": "inserted"})
-    kept = nan_to_null(stored).join(days, DATE_KEY, "left_anti")
+    kept = lookup(nan_to_null(stored), days, DATE_KEY, "left_anti")
     return fresh.unionByName(kept.withColumn("action", F.lit("kept")))
 
 

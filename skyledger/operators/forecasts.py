@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.times import DAY, date_of, interval, periods_of, steps_between
 from skyledger.functions.values import all_present, first_match, nan_to_null, rows_having
-from skyledger.operators.joins import values_as_of
+from skyledger.operators.joins import lookup, values_as_of
 from skyledger.operators.ranking import greatest_row, newest_value, order_statistics
 from skyledger.schemas import POINT
 
@@ -63,7 +63,7 @@ def with_actual(forecasts: DataFrame, observed: DataFrame, how: str = "inner") -
     """Add ``temp_c`` from ``actuals``, taken at each forecast's point and target time."""
     at_target = observed.selectExpr(*POINT, "obs_ts_utc AS forecast_ts_utc", "temp_c")
     # Observations compress so well that their file size alone would tempt Spark to broadcast millions of rows.
-    return forecasts.join(at_target.hint("merge"), TARGET_KEY, how)
+    return lookup(forecasts, at_target.hint("merge"), TARGET_KEY, how)
 
 
 def screen_forecasts(forecasts: DataFrame) -> DataFrame:
@@ -90,7 +90,10 @@ def replace_issues(stored: DataFrame, issues: DataFrame) -> DataFrame:
 
 
 def latest_forecasts(forecasts: DataFrame) -> DataFrame:
-    """Each model's newest issue for each point and target, and how far it moved from the one before."""
+    """Each model's newest issue for each point and target, and how far it moved from the one before.
+
+    Repeats are settled first, so a window holds one row per issue time within the model's reach.
+    """
     newest_first = Window.partitionBy(*VOTE_KEY).orderBy(F.desc("issued_ts_utc"))
     all_issues = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
@@ -140,8 +143,7 @@ def skill_vs_persistence(forecasts: DataFrame, hourly: DataFrame, oldest_baselin
     carried = observed.withColumnsRenamed({"obs_ts_utc": "issued_ts_utc", "temp_c": "baseline"})
     baselines = values_as_of(named, carried, POINT, "issued_ts_utc", "baseline", oldest_baseline)
     return (
-        with_actual(named, observed)
-        .join(baselines.hint("merge"), [*POINT, "issued_ts_utc"])
+        lookup(with_actual(named, observed), baselines.hint("merge"), [*POINT, "issued_ts_utc"])
         .groupBy("model_name", lead_day())
         .agg(
             F.count("*").alias("pairs"),

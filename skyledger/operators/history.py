@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.times import MICROSECOND, date_of, moment, step_number
 from skyledger.functions.values import all_present, first_match, nan_to_null, rows_having
-from skyledger.operators.joins import join_null_safe
+from skyledger.operators.joins import join_null_safe, lookup
 from skyledger.operators.ranking import greatest_row
 from skyledger.operators.records import OBSERVED
 from skyledger.schemas import POINT
@@ -67,7 +67,7 @@ def unambiguous_rows(final: DataFrame) -> DataFrame:
 def ambiguous_rows(final: DataFrame, unambiguous: DataFrame) -> DataFrame:
     """The rows whose key ``unambiguous_rows`` left out, with the ``reason``."""
     reason = first_match({"conflict": all_present(*KEY)}, "null_key")
-    return final.join(unambiguous, KEY, "left_anti").withColumn("reason", reason)
+    return lookup(final, unambiguous, KEY, "left_anti").withColumn("reason", reason)
 
 
 def resolve_collisions(records: DataFrame) -> DataFrame:
@@ -98,8 +98,8 @@ def apply_snapshot(
 
     values = F.struct(*map(compared, checked))
     outdated = F.coalesce(F.col("seen") != values, F.lit(close_vanished))
-    reviewed = (
-        current.join(source.select(*KEY, values.alias("seen")), KEY, "left")
+    continued = (
+        lookup(current, source.select(*KEY, values.alias("seen")), KEY, "left")
         .withColumn("valid_to", F.when(outdated, now))
         .drop("seen")
     )
@@ -112,7 +112,7 @@ def apply_snapshot(
             "valid_from": now,
         }
     )
-    return history.where(~is_open).unionByName(reviewed).unionByName(opened, allowMissingColumns=True)
+    return history.where(~is_open).unionByName(continued).unionByName(opened, allowMissingColumns=True)
 
 
 def _valid_at(at: datetime) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.values import first_match, nan_to_null, rows_having
+from skyledger.operators.joins import lookup
 from skyledger.operators.ranking import greatest_row
 
 HOUR_KEY = ["location_name", "obs_ts_utc"]
@@ -36,7 +37,7 @@ def newer_hours(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     }
     return (
         current_hours(delivered)
-        .join(stored_loads, HOUR_KEY, "left")
+        .join(stored_loads.hint("merge"), HOUR_KEY, "left")
         .select(*schemas.HOURLY.names, first_match(actions).alias("action"))
         .where(F.col("action").isNotNull())
     )
@@ -45,5 +46,5 @@ def newer_hours(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 def apply_hours(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Put the rows from ``newer_hours`` in place of all stored rows with their keys."""
     replaced = changes.where(F.col("action") == "updated")
-    kept = nan_to_null(stored).join(replaced, HOUR_KEY, "left_anti")
+    kept = lookup(nan_to_null(stored), replaced, HOUR_KEY, "left_anti")
     return changes.unionByName(kept.withColumn("action", F.lit("kept")))

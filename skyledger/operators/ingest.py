@@ -9,6 +9,7 @@ from skyledger import schemas
 from skyledger.functions.json_text import is_json
 from skyledger.functions.times import SECOND, floor_time
 from skyledger.functions.values import first_match, with_pinned_column
+from skyledger.operators.joins import join_null_safe
 from skyledger.operators.ranking import greatest_row
 
 RAW_KEY = ["location_name", "ingest_ts_utc"]
@@ -49,6 +50,13 @@ def winning_responses(screened: DataFrame) -> DataFrame:
     return greatest_row(accepted, RESPONSE_KEY, ["file_id"]).withColumns({"ingest_id": unset, "api_url": unset})
 
 
+def not_yet_beaten(responses: DataFrame, merged_files: DataFrame) -> DataFrame:
+    """The winning responses whose ``file_id`` is higher than the one already merged for their key, if any."""
+    merged = merged_files.withColumnRenamed("file_id", "merged_id")
+    compared = join_null_safe(responses, merged, RESPONSE_KEY, "left")
+    return compared.where("merged_id IS NULL OR file_id > merged_id").drop("merged_id")
+
+
 def merge_raw(raw: DataFrame, stage: DataFrame) -> DataFrame:
     """Upsert a stage with unique keys into raw rows, and say in ``action`` what became of each row.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import interval, step_number
+from skyledger.functions.values import all_present
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -18,6 +19,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def lookup(rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which any share may have one key, to a side with at most one row per key.
+
+    Spark splits a busy key over several tasks only if both sides come straight from a shuffle. A side that
+    was just made unique is already partitioned by its keys and would skip that shuffle in a plain join.
+    A null-safe join hashes the keys differently, so it does not. Null keys still match nothing.
+    """
+    return join_null_safe(rows, unique.where(all_present(*keys)), keys, how)
+
+
 def values_as_of(
     moments: DataFrame, series: DataFrame, keys: Sequence[str], time: str, value: str, tolerance: timedelta
 ) -> DataFrame:

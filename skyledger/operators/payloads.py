@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skyledger import schemas
-from skyledger.functions.json_text import is_object, object_fields, outline, parse_object
+from skyledger.functions.json_text import is_json, is_object, object_fields, outline, parse_object
 from skyledger.functions.times import SECOND, date_of, interval, moment
 from skyledger.functions.values import first_match, rows_having, with_pinned_column
 from skyledger.schemas import LONG, MEASURES, POINT, REAL, TEXT, columns
+from skyledger.session import checkpoint
 
 # The payload's key for each measure column.
 MEASURE_KEYS = {
@@ -74,7 +75,8 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
 
 def with_verdict(parsed: DataFrame) -> DataFrame:
     """Add ``verdict``: 'ok', or the first thing wrong with the payload. Only unsound ones are read again."""
-    untyped = F.when(F.col("payload").isNull(), parse_object("response_json", _UNTYPED)["hourly"])
+    unsound_json = F.col("payload").isNull() & is_json("response_json")
+    untyped = F.when(unsound_json, parse_object("response_json", _UNTYPED)["hourly"])
     lengths = _array_lengths(F.col("untyped"))
     verdicts = {
         "ok": F.col("payload").isNotNull(),
@@ -220,13 +222,16 @@ def schema_drift(raw: DataFrame) -> DataFrame:
     objects = with_pinned_column(raw, "is_object", is_object("response_json")).where("is_object")
     # One extra null entry per object counts the day's objects in the same pass.
     fields = F.concat(_field_paths("response_json"), F.array(F.lit(None)))
-    counts = (
+    counts = checkpoint(
         objects.select(date_of("ingest_ts_utc").alias("ingest_date"), F.inline_outer(fields))
         .groupBy("ingest_date", "field_path", "json_type")
         .agg(F.count("*").alias("payloads"))
     )
+    # At most one row per calendar date, so it is safe to broadcast.
+    days = F.broadcast(counts.where("field_path IS NULL").selectExpr("ingest_date", "payloads AS objects"))
     return (
-        counts.withColumn("share", F.col("payloads") / F.max("payloads").over(Window.partitionBy("ingest_date")))
-        .where(F.col("field_path").isNotNull())
+        counts.where("field_path IS NOT NULL")
+        .join(days, "ingest_date")
+        .selectExpr(*counts.columns, "payloads / objects AS share")
         .withColumn("first_seen", F.min("ingest_date").over(Window.partitionBy("field_path", "json_type")))
     )

@@ -69,7 +69,7 @@ def nearest_profiles(profiles: DataFrame, count: int = 5, bucket_rows: int = 200
 def _with_nearest_pivots(members: DataFrame, count: int, bucket_rows: int) -> DataFrame:
     """Add each member's nearest ``pivots``. Ties are drawn by lot, which spreads equal profiles evenly."""
     wanted = F.greatest(F.ceil(F.col("count") * 3 * _BUCKETS_JOINED / bucket_rows), F.lit(count + 1))
-    pivots = (
+    pivots = materialize(
         top_rows(members, ["bucket"], [F.xxhash64("bucket", "location_name")], _MOST_PIVOTS)
         .where(F.col("place") <= wanted)
         .groupBy("bucket")

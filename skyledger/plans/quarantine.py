@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import as_utc
 from skyledger.session import side_by_side
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import QUARANTINES, Table
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -35,3 +36,12 @@ def quarantining(warehouse: Warehouse, table: Table, rejected: DataFrame, load_i
     with warehouse.transaction(), side_by_side(warehouse.spark) as start:
         start(quarantine, warehouse, table, rejected, load_id)
         yield
+
+
+def quarantine_summary(warehouse: Warehouse) -> DataFrame:
+    """How many rows each load has set aside, by quarantine table and reason."""
+    counts = [
+        warehouse.read(table).groupBy(F.lit(table.name).alias("table_name"), "load_id", "reason").count()
+        for table in QUARANTINES
+    ]
+    return reduce(DataFrame.union, counts).withColumnRenamed("count", "row_count")

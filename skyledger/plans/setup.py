@@ -8,7 +8,7 @@ from skyledger.operators.records import stage
 from skyledger.plans.marts import STAGING_VIEW
 from skyledger.schemas import INT, TEXT, columns
 from skyledger.session import small_frame
-from skyledger.sources.tables import DAILY, FINAL, FORECAST, HOURLY, RAW, RAW_STAGE
+from skyledger.sources.tables import DAILY, FINAL, FORECAST, HOURLY, RAW, RAW_STAGE, Table
 from skyledger.sources.warehouse import Warehouse
 
 _LISTING = columns(table_name=TEXT, column_name=TEXT, column_position=INT, data_type=TEXT)
@@ -23,6 +23,12 @@ def create_tables(warehouse: Warehouse) -> None:
             warehouse.create(RAW_STAGE)
 
 
+def adopt_table(warehouse: Warehouse, table: Table, path: str) -> None:
+    """Let a table start as existing Parquet data, after checking that the files have its columns."""
+    table.check_columns(warehouse.spark.read.parquet(path))
+    warehouse.adopt(table, path)
+
+
 def list_columns(warehouse: Warehouse) -> DataFrame:
     """One row for each column of each stored table."""
     rows = [

@@ -54,6 +54,11 @@ def daily_summary_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return trial_warehouse(spark, data_dir).replace(DAILY_SUMMARY, marts.daily_summary(daily_totals(spark, data_dir)))
 
 
+def daily_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean actual and forecast temperature per date and point and their difference, without writing a mart."""
+    return marts.daily_means(daily_totals(spark, data_dir))
+
+
 def temp_trends_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the mart of daily means, forecast error and seven-row moving average."""
     return trial_warehouse(spark, data_dir).replace(TEMP_TRENDS, marts.temp_trends(daily_totals(spark, data_dir)))

@@ -47,6 +47,8 @@ DAILY_SUMMARY_MART = f"WITH {RECORDS} SELECT event_date, lat, lon, {_SUMMARY} FR
 
 TEMP_TRENDS_MART = f"WITH {RECORDS} {trends_of('records')}"
 
+DAILY_FORECAST_ERROR = f"SELECT * EXCLUDE (moving_avg_7d_actual) FROM ({TEMP_TRENDS_MART})"
+
 LOCATION_SUMMARY_MART = f"""
     WITH {RECORDS}
     SELECT lat, lon, obs_count + forecast_count AS total_records, avg_actual_temp AS overall_actual_temp,

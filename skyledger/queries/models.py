@@ -61,7 +61,7 @@ def learn_climate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_seasonal_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's yearly temperature cycle and linear trend."""
-    return seasonal_curve.fit(read_input(spark, data_dir, "daily_archive"))
+    return seasonal_curve.train(trial_warehouse(spark, data_dir), read_input(spark, data_dir, "daily_archive"))
 
 
 def learn_sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

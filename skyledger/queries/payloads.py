@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.errors import EmptyLoadError, UnsoundPayloadError
 from skyledger.functions.times import DAY
 from skyledger.operators import payloads, raw
+from skyledger.operators.ingest import screen_responses, winning_responses
 from skyledger.plans import ingest, transform
 from skyledger.plans.quarantine import run_id
 from skyledger.queries.common import RUN_TS, trial_warehouse
@@ -25,6 +26,12 @@ def _raw_for_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "raw_payloads"))
 
 
+def stage_landed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of ingest: the rows that it would stage, each with the landed file that it comes from."""
+    staged = winning_responses(screen_responses(read_landed(spark, input_path(data_dir, "landed_payloads"))))
+    return staged.select("file_id", "ingest_ts_utc", "location_name", "lat", "lon", "response_json")
+
+
 def ingest_landed_payloads(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Upsert the landed responses into the raw table, and return it with what became of each row."""
     warehouse = trial_warehouse(spark, data_dir, RAW)
@@ -32,6 +39,11 @@ def ingest_landed_payloads(spark: SparkSession, data_dir: str, run_ts: datetime
     return warehouse.read_with_actions(RAW)
 
 
+def newest_raw_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw row that the next transform would take for each location."""
+    return raw.newest_payload_per_location(read_input(spark, data_dir, "raw_payloads")).select(RAW.schema.names)
+
+
 def transform_newest_payload(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Load the hourly and daily tables from the one newest payload, and return the hourly rows.
 

@@ -40,7 +40,7 @@ def unpacked(source: str) -> str:
         FROM described)"""
 
 
-_DECIMAL = r"' *[+-]?(\d+\.?\d*|\.\d+) *'"
+DECIMAL = r"' *[+-]?(\d+\.?\d*|\.\d+) *'"
 _HAS_POINT = present(real("lat"), real("lon"))
 _MEASURES = "temp_c, rel_humidity_pct, wind_speed_ms, precip_mm"
 
@@ -51,7 +51,7 @@ MERGED_RAW = f"""
             response_text AS response_json
         FROM landed_payloads
         WHERE json_valid(response_text)
-            AND regexp_full_match(lat_text, {_DECIMAL}) AND regexp_full_match(lon_text, {_DECIMAL})),
+            AND regexp_full_match(lat_text, {DECIMAL}) AND regexp_full_match(lon_text, {DECIMAL})),
     staged AS (
         FROM accepted
         QUALIFY location_name IS NULL OR file_id = max(file_id) OVER (PARTITION BY location_name, ingest_ts_utc)),
@@ -77,6 +77,11 @@ NEWEST_HOURS = f"""{unpacked("raw_payloads")},
         {greatest_per("location_name, obs_ts_utc", "ingest_ts_utc", "temp_c", "wind_speed_ms", "precip_mm",
                       "rel_humidity_pct", "lat", "lon")})"""
 
+STAGE_LANDED_PAYLOADS = f"""
+    WITH {MERGED_RAW} SELECT file_id, ingest_ts_utc, location_name, lat, lon, response_json FROM staged"""
+
+NEWEST_RAW_PER_LOCATION = f"WITH {newest_per_location('raw_payloads')} FROM newest"
+
 INGEST_LANDED_PAYLOADS = f"WITH {MERGED_RAW} FROM merged"
 
 TRANSFORM_NEWEST_PAYLOAD = f"""

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators.validation import row_counts
 from skyledger.plans import setup
 from skyledger.plans.daily_run import run_daily
-from skyledger.queries.common import RUN_TS, trial_warehouse
+from skyledger.plans.quarantine import quarantine_summary
+from skyledger.queries.common import RUN_TS, STARTING_INPUTS, trial_warehouse
 from skyledger.sources.inputs import input_path
 from skyledger.sources.landing import read_landed
 from skyledger.sources.tables import (
@@ -23,29 +24,45 @@ from skyledger.sources.tables import (
     RAW,
     TEMP_TRENDS,
 )
+from skyledger.sources.warehouse import Warehouse
 
 
 def setup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a warehouse that already holds the inputs, which empties its tables, and list their columns."""
-    warehouse = trial_warehouse(spark, data_dir, RAW, HOURLY, DAILY, FORECAST)
+    """Check the inputs against the declared schemas, create the tables afresh over them, and list their columns."""
+    warehouse = trial_warehouse(spark, data_dir)
+    for table in (RAW, HOURLY, DAILY, FORECAST):
+        setup.adopt_table(warehouse, table, input_path(data_dir, STARTING_INPUTS[table.name]))
     setup.create_tables(warehouse)
     return setup.list_columns(warehouse)
 
 
-def daily_run(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
-    """Run the whole daily job on the landed responses and return the trends mart that it wrote."""
+def _after_daily_run(spark: SparkSession, data_dir: str, run_ts: datetime) -> Warehouse:
     warehouse = trial_warehouse(spark, data_dir, RAW, FORECAST, HISTORY)
     run_daily(warehouse, read_landed(spark, input_path(data_dir, "landed_payloads")), run_ts)
-    return warehouse.read(TEMP_TRENDS)
+    return warehouse
+
+
+def daily_run(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Run the whole daily job on the landed responses and return the trends mart that it wrote."""
+    return _after_daily_run(spark, data_dir, run_ts).read(TEMP_TRENDS)
+
+
+def daily_run_rejects(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Run the whole daily job and count the rows that it set aside, by quarantine table and reason."""
+    return quarantine_summary(_after_daily_run(spark, data_dir, run_ts)).drop("load_id")
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
-    """Stop the daily job after the hourly table, resume it from what is on disk, and count each table's rows."""
+    """Stop the daily job after the hourly table, resume it from what is on disk, and count each table's rows.
+
+    The finished run is then started once more, which finds nothing left to do.
+    """
     landed = read_landed(spark, input_path(data_dir, "landed_payloads"))
     stopped = trial_warehouse(spark, data_dir, RAW, FORECAST, HISTORY)
     run_daily(stopped, landed, run_ts, last_step="hourly")
 
     resumed = stopped.reopen()
     run_daily(resumed, landed, run_ts)
+    run_daily(resumed, landed, run_ts)
     written = [RAW, HOURLY, DAILY, FINAL, DAILY_SUMMARY, TEMP_TRENDS, LOCATION_SUMMARY]
     return row_counts({table.name: resumed.read(table) for table in written})

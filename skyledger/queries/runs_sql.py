@@ -2,7 +2,7 @@
 
 from skyledger.queries.common_sql import FCST, PLACED, RUN_TS, STACKED, present, trends_of, without_nan
 from skyledger.queries.marts_sql import BUILD_FINAL_TABLE
-from skyledger.queries.payloads_sql import MERGED_RAW, newest_per_location, unpacked
+from skyledger.queries.payloads_sql import DECIMAL, MERGED_RAW, newest_per_location, unpacked
 
 _RUN = f"""{MERGED_RAW}, {newest_per_location("merged")}, {unpacked("newest")},
     obs AS (SELECT *, {RUN_TS} AS load_ts_utc FROM ({without_nan("hours", "lat", "lon")})),
@@ -21,6 +21,20 @@ DAILY_RUN_RESTART = f"""
     UNION ALL SELECT 'temp_trends', count(DISTINCT (event_date, lat, lon)) FROM placed
     UNION ALL SELECT 'location_summary', count(DISTINCT (lat, lon)) FROM placed"""
 
+DAILY_RUN_REJECTS = f"""
+    WITH {_RUN},
+    rejects AS (
+        SELECT 'rejected_responses' AS table_name, CASE WHEN coalesce(response_text, '') = '' THEN 'no_body'
+            WHEN NOT json_valid(response_text) THEN 'bad_json'
+            WHEN regexp_full_match(lat_text, {DECIMAL}) THEN 'bad_lon' ELSE 'bad_lat' END AS reason
+        FROM landed_payloads ANTI JOIN accepted USING (file_id)
+        UNION ALL SELECT 'rejected_payloads', verdict FROM checked WHERE verdict != 'ok'
+        UNION ALL SELECT 'rejected_records', if(event_ts_utc IS NULL, 'no_time', 'no_coordinates')
+            FROM records WHERE NOT ({present("event_ts_utc", "lat", "lon")})
+        UNION ALL SELECT 'rejected_versions', 'conflict' FROM placed
+            QUALIFY count(DISTINCT (temp_c, pred_temp_c)) OVER (PARTITION BY event_ts_utc, lat, lon, record_type) > 1)
+    SELECT *, count(*) AS row_count FROM rejects GROUP BY table_name, reason"""
+
 _SHAPED_LIKE = {
     "raw": "FROM raw_payloads",
     "raw_stage": "FROM raw_payloads",

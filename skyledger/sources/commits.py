@@ -19,8 +19,8 @@ _PUBLISHING = threading.Lock()
 class TableFiles:
     """Where a table's rows lie.
 
-    ``folders`` has each written partition, with None for one that was emptied. All other partitions come
-    from the ``adopted`` path, if there is one. ``latest`` names the partitions of the last write.
+    ``folders`` has each written partition. All others come from the ``adopted`` path, if there is one, except
+    those that were emptied and have None for a folder. ``latest`` names the partitions of the last write.
     """
 
     schema: dict

@@ -16,7 +16,10 @@ LANDING_FORMATS = {
 
 
 def read_landed(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read files that hold one record per response: the fetch's settings together with the body."""
+    """Read files that hold one record per response: the fetch's settings together with the body.
+
+    CSV reads empty text as null. Ingest rejects an empty body or coordinate just as it does a null one.
+    """
     return spark.read.load(path, file_format, schemas.LANDED, **LANDING_FORMATS[file_format])
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.errors import LoadError
 from skyledger.schemas import TEXT, columns
 
 # Spark's name for the partition of rows whose partition expression is null.
@@ -36,6 +37,12 @@ class Table:
         """A row's value of the partition expression."""
         return F.expr(self.partition_by)
 
+    def check_columns(self, rows: DataFrame) -> None:
+        """Raise ``LoadError`` unless ``rows`` has all of the table's columns, with their types."""
+        given = dict(rows.dtypes)
+        if wrong := [field.name for field in self.schema if given.get(field.name) != field.dataType.simpleString()]:
+            raise LoadError(f"Columns of table {self.name} are missing or of another type: {wrong}.")
+
     def in_partitions(self, names: Collection[str]) -> Column:
         """Whether a row belongs in one of the named partitions. Never null."""
         named = self.partition.isin(sorted(set(names) - {DEFAULT_PARTITION}))
@@ -84,3 +91,4 @@ REJECTED_PAYLOADS = _quarantine("rejected_payloads", schemas.RAW)
 REJECTED_FORECASTS = _quarantine("rejected_forecasts", schemas.FORECAST)
 REJECTED_RECORDS = _quarantine("rejected_records", schemas.FINAL)
 REJECTED_VERSIONS = _quarantine("rejected_versions", schemas.FINAL)
+QUARANTINES = [REJECTED_RESPONSES, REJECTED_PAYLOADS, REJECTED_FORECASTS, REJECTED_RECORDS, REJECTED_VERSIONS]

@@ -130,7 +130,7 @@ class Warehouse:
         Columns beyond the table's own are written along for the caller's report; ``read`` leaves them out.
         ``clustered`` says that each task's rows span few partitions anyway, which saves a shuffle.
         """
-        schema = _written_schema(table, rows)
+        table.check_columns(rows)
         few = table.partition_by == UNPARTITIONED or (partitions is not None and len(partitions) <= _FEW_PARTITIONS)
         with self.transaction():
             files = _no_files(table) if partitions is None else self._files(table)
@@ -142,8 +142,11 @@ class Warehouse:
             if partitions is not None and (strays := sorted(set(written) - set(partitions))):
                 raise LoadError(f"Rows for table {table.name} fall outside the replaced partitions: {strays}.")
             folders = files.folders | dict.fromkeys(partitions or ()) | written
+            if not files.adopted:
+                folders = {name: at for name, at in folders.items() if at}
             self._set_files(table, dataclasses.replace(files, folders=folders, latest=list(written)))
-        return self._scan(schema, written.values())
+        extras = {field.name: field.dataType for field in rows.schema if field.name not in table.schema.names}
+        return self._scan(columns(table.schema, **extras), written.values())
 
     def upsert(
         self,
@@ -204,12 +207,3 @@ class Warehouse:
 
 def _no_files(table: Table) -> TableFiles:
     return TableFiles(table.schema.jsonValue(), table.partition_by)
-
-
-def _written_schema(table: Table, rows: DataFrame) -> StructType:
-    """The table's columns followed by any others of ``rows``, which must have the former with their types."""
-    given = dict(rows.dtypes)
-    if wrong := [field.name for field in table.schema if given.get(field.name) != field.dataType.simpleString()]:
-        raise LoadError(f"Columns of table {table.name} are missing or of another type: {wrong}.")
-    extras = {field.name: field.dataType for field in rows.schema if field.name not in table.schema.names}
-    return columns(table.schema, **extras)

@@ -94,7 +94,8 @@ def publish_sliding_kpis(hourly: DataFrame, warehouse: Warehouse) -> DataStreamW
         return stored.join(windows, [*POINT, "window_start"], "left_anti").unionByName(windows)
 
     def apply(store: Warehouse, windows: DataFrame, _: str) -> None:
-        store.upsert(SLIDING_KPIS, windows, changed)
+        with cached(windows):
+            store.upsert(SLIDING_KPIS, windows, changed)
 
     kpis = dashboards.sliding_kpis(records.placed(records.observation_records(hourly)))
     return once_per_batch(kpis, warehouse, "publish_sliding_kpis", apply)

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.operators import ingest, payloads, raw
 from skyledger.operators.hourly import current_hours
-from skyledger.operators.joins import join_null_safe
 from skyledger.plans.quarantine import quarantining
 from skyledger.schemas import LONG, TEXT, TIME, columns
 from skyledger.session import cached, spread
@@ -40,9 +39,8 @@ def merge_responses(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter
             with quarantining(store, REJECTED_RESPONSES, screened.where("reason IS NOT NULL"), load_id):
                 arrived = ingest.winning_responses(screened)
                 days = RAW.partitions_of(arrived)
-                files = store.upsert(RAW_FILES, arrived, highest_file, days)
-                winners = join_null_safe(arrived, files, RAW_FILES.schema.names, "left_semi")
-                store.upsert(RAW, winners, ingest.merge_raw, days)
+                store.upsert(RAW, ingest.not_yet_beaten(arrived, store.read(RAW_FILES, days)), ingest.merge_raw, days)
+                store.upsert(RAW_FILES, arrived, highest_file, days)
 
     return once_per_batch(landed, warehouse, "merge_responses", apply)
 

@@ -2,6 +2,7 @@
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -36,3 +37,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             same = pc.fill_null(pc.equal(ours, theirs), True).to_numpy()
         wrong = np.flatnonzero(~same | (ours.is_null().to_numpy() != theirs.is_null().to_numpy()))[:3]
         assert not len(wrong), f"{name}: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
+
+
+def input_frame(data_dir: str, name: str) -> pd.DataFrame:
+    return pd.read_parquet(input_path(data_dir, name))

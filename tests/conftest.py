@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from skyledger import Warehouse, build_session
+from tests.odd_data import odd_tables, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +39,13 @@ def data_dir(data_root):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def odd_rows():
+    return odd_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(odd_rows, tmp_path_factory):
+    return write_folder(odd_rows, tmp_path_factory.mktemp("odd"))
