@@ -5,23 +5,26 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from skyledger.errors import LoadError, ValidationError
+from skyledger.learning.catalog import TRAINERS
+from skyledger.plans.catalog import MAINTENANCE_JOBS
 from skyledger.plans.daily_run import STEPS, run_daily
 from skyledger.plans.setup import adopt_table, create_tables, list_columns, publish_views
 from skyledger.queries.catalog import QUERIES
 from skyledger.session import build_session
-from skyledger.sources.landing import LANDING_FORMATS, read_landed
-from skyledger.sources.tables import DAILY, FORECAST, HISTORY, HOURLY, RAW
+from skyledger.sources.landing import LANDING_FORMATS, attach_bodies, read_landed
+from skyledger.sources.provider import fetch_responses
+from skyledger.sources.tables import DAILY, FORECAST, HISTORY, HOURLY, RAW, SITES
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.catalog import JOBS, on_inbox
 
 log = logging.getLogger(__name__)
 
-_ADOPTABLE = {table.name: table for table in (RAW, HOURLY, DAILY, FORECAST, HISTORY)}
+_ADOPTABLE = {table.name: table for table in (SITES, RAW, HOURLY, DAILY, FORECAST, HISTORY)}
 
 
 def _warehouse(options: Namespace) -> Warehouse:
@@ -48,16 +51,34 @@ def adopt(options: Namespace) -> None:
     adopt_table(_warehouse(options), _ADOPTABLE[options.table], options.path)
 
 
+def fetch(options: Namespace) -> None:
+    """Ask the provider for the weather at every site, and land the responses in a new folder."""
+    fetch_responses(_warehouse(options).read(SITES), options.url, options.connections).write.parquet(options.landed)
+
+
 def run(options: Namespace) -> None:
     """Run the daily job, or resume the run with the same run time."""
     warehouse = _warehouse(options)
     landed = read_landed(warehouse.spark, options.landed, options.format)
+    if options.bodies:
+        landed = attach_bodies(landed.drop("response_text"), options.bodies)
     steps = run_daily(
         warehouse, landed, options.run_time, single_location=options.single_location, last_step=options.last_step
     )
     print("Steps run:", ", ".join(steps) or "none")
 
 
+def maintain(options: Namespace) -> None:
+    """Run a job that tidies or extends the stored tables."""
+    MAINTENANCE_JOBS[options.job](_warehouse(options), options.run_time)
+
+
+def train(options: Namespace) -> None:
+    """Fit a model on the stored tables, store it there, and deliver the rows that it scored."""
+    cutoff = options.run_time - timedelta(days=options.held_out_days)
+    _deliver(TRAINERS[options.model](_warehouse(options), cutoff, options.run_time), options)
+
+
 def stream(options: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive below <inbox>/<input table>."""
     writer = on_inbox(JOBS[options.job], _warehouse(options), options.inbox)
@@ -97,6 +118,8 @@ def _parser() -> ArgumentParser:
     shown = ArgumentParser(add_help=False)
     shown.add_argument("--output", help="write all rows as Parquet to this new folder")
     shown.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
+    timed = ArgumentParser(add_help=False)
+    timed.add_argument("--run-time", required=True, type=datetime.fromisoformat, help="in UTC; identifies the run")
 
     command(setup, stored)
 
@@ -104,13 +127,24 @@ def _parser() -> ArgumentParser:
     adopting.add_argument("table", choices=_ADOPTABLE)
     adopting.add_argument("path", help="a Parquet file or folder")
 
-    running = command(run, stored)
+    fetching = command(fetch, stored)
+    fetching.add_argument("landed", help="the folder to write")
+    fetching.add_argument("--url", required=True, help="the request, with {lat}, {lon} and {tz} to be filled in")
+    fetching.add_argument("--connections", type=int, default=8, help="how many requests may run at a time")
+
+    running = command(run, stored, timed)
     running.add_argument("landed", help="the file or folder of this run's responses")
-    running.add_argument("--run-time", required=True, type=datetime.fromisoformat, help="in UTC; identifies the run")
     running.add_argument("--format", choices=LANDING_FORMATS, default="parquet")
+    running.add_argument("--bodies", help="a folder with one <file_id>.json per response, if they are kept apart")
     running.add_argument("--single-location", action="store_true", help="unpack only the newest payload overall")
     running.add_argument("--last-step", choices=STEPS, default=STEPS[-1], help="stop after this step")
 
+    command(maintain, stored, timed).add_argument("job", choices=MAINTENANCE_JOBS)
+
+    training = command(train, stored, timed, shown)
+    training.add_argument("model", choices=TRAINERS)
+    training.add_argument("--held-out-days", type=int, default=14, help="the last days, on which the model is judged")
+
     streaming = command(stream, stored)
     streaming.add_argument("job", choices=JOBS)
     streaming.add_argument("inbox")

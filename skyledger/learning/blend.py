@@ -11,7 +11,7 @@ from skyledger.functions.times import HOUR, interval, moment
 from skyledger.functions.values import clamp
 from skyledger.learning import correction
 from skyledger.learning.quality import report_quality
-from skyledger.operators.forecasts import ISSUE_KEY, TARGET_KEY, lead, lead_day, model_votes
+from skyledger.operators.forecasts import TARGET_KEY, complete, lead, lead_day, model_votes
 from skyledger.schemas import INT, REAL, TEXT, columns
 from skyledger.session import cached, checkpoint
 from skyledger.sources.tables import Table
@@ -20,14 +20,20 @@ from skyledger.sources.warehouse import Warehouse
 OFFSETS = Table("blend_offsets", correction.MODEL.schema)
 WEIGHTS = Table("blend_weights", columns(model_name=TEXT, lead_day=INT, weight=REAL))
 
+NOTICE = 6 * HOUR
+
 # Until a model has shown otherwise, it is taken to be about 2 degrees off.
 _PRIOR_VARIANCE = 4.0
 _PRIOR_ROWS = 20
 
 
-def votes(forecasts: DataFrame, notice: timedelta = 6 * HOUR) -> DataFrame:
+def _in_time(forecasts: DataFrame, notice: timedelta) -> DataFrame:
+    return complete(forecasts).where(lead() >= interval(notice))
+
+
+def votes(forecasts: DataFrame, notice: timedelta = NOTICE) -> DataFrame:
     """Each model's last value per point and target, among those issued at least ``notice`` ahead."""
-    return model_votes(forecasts.where(lead() >= interval(notice))).select(*ISSUE_KEY, "pred_temp_c")
+    return model_votes(_in_time(forecasts, notice)).select(correction.ISSUE_COLUMNS)
 
 
 def fit(examples: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -55,11 +61,11 @@ def predict(cast_votes: DataFrame, offsets: DataFrame, weights: DataFrame) -> Da
 
 def train(warehouse: Warehouse, forecasts: DataFrame, hourly: DataFrame, cutoff: datetime) -> DataFrame:
     """Fit on targets before ``cutoff``, and return the blend for all later targets."""
-    cast_votes = votes(forecasts)
-    with cached(correction.examples_before(cast_votes, hourly, cutoff)) as examples, warehouse.transaction():
+    past = model_votes(correction.examples_before(_in_time(forecasts, NOTICE), hourly, cutoff))
+    with cached(past.select(*correction.ISSUE_COLUMNS, "temp_c")) as examples, warehouse.transaction():
         offsets = warehouse.replace(OFFSETS, correction.fit(examples))
         weights = warehouse.replace(WEIGHTS, fit(examples, offsets))
-    blended = checkpoint(predict(cast_votes.where(F.col("forecast_ts_utc") >= moment(cutoff)), offsets, weights))
+    blended = checkpoint(predict(votes(forecasts.where(F.col("forecast_ts_utc") >= moment(cutoff))), offsets, weights))
     report_quality(
         warehouse,
         "blend",

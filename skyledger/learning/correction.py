@@ -38,6 +38,12 @@ def with_later_actual(forecasts: DataFrame, hourly: DataFrame, cutoff: datetime)
     return with_actual(forecasts, actuals(hourly.where(F.col("obs_ts_utc") >= moment(cutoff))), "left")
 
 
+def issues_from(forecasts: DataFrame, hourly: DataFrame, cutoff: datetime) -> DataFrame:
+    """The held-out rows: one for each forecast issued from ``cutoff`` on, with its actual if it has one."""
+    later = issued_ahead(forecasts).where(F.col("issued_ts_utc") >= moment(cutoff))
+    return issue_values(with_later_actual(later, hourly, cutoff)).select(*ISSUE_COLUMNS, "temp_c")
+
+
 def fit(examples: DataFrame) -> DataFrame:
     """How much warmer than forecast it tends to be, per model and per model and point."""
     return _OFFSETS.fit(examples, clamp(F.col("temp_c") - F.col("pred_temp_c"), LARGEST_ERROR_C))
@@ -51,10 +57,9 @@ def predict(forecasts: DataFrame, model: DataFrame) -> DataFrame:
 
 def train(warehouse: Warehouse, forecasts: DataFrame, hourly: DataFrame, cutoff: datetime) -> DataFrame:
     """Fit on targets before ``cutoff``, and return the forecasts issued since then with their correction."""
-    issues = issue_values(issued_ahead(forecasts))
-    model = warehouse.replace(MODEL, fit(examples_before(issues, hourly, cutoff)))
-    later = predict(issues.where(F.col("issued_ts_utc") >= moment(cutoff)), model)
-    scored = checkpoint(with_later_actual(later, hourly, cutoff).select(*ISSUE_COLUMNS, "corrected_temp_c", "temp_c"))
+    model = warehouse.replace(MODEL, fit(issue_values(examples_before(issued_ahead(forecasts), hourly, cutoff))))
+    corrected = predict(issues_from(forecasts, hourly, cutoff), model)
+    scored = checkpoint(corrected.select(*ISSUE_COLUMNS, "corrected_temp_c", "temp_c"))
     report_quality(
         warehouse,
         "correction",

@@ -63,17 +63,16 @@ def predict(forecasts: DataFrame, offsets: DataFrame, bands: DataFrame) -> DataF
 
 def train(warehouse: Warehouse, forecasts: DataFrame, hourly: DataFrame, cutoff: datetime) -> DataFrame:
     """Fit on targets before ``cutoff``, and return the forecasts issued since then with their 80% band."""
-    issues = issue_values(issued_ahead(forecasts))
-    with cached(correction.examples_before(issues, hourly, cutoff)) as examples, warehouse.transaction():
+    past = issue_values(correction.examples_before(issued_ahead(forecasts), hourly, cutoff))
+    with cached(past.select(*correction.ISSUE_COLUMNS, "temp_c")) as examples, warehouse.transaction():
         offsets = warehouse.replace(OFFSETS, correction.fit(examples))
         bands = warehouse.replace(BANDS, fit(examples))
-    later = issues.where(F.col("issued_ts_utc") >= moment(cutoff)).select(correction.ISSUE_COLUMNS)
-    scored = checkpoint(predict(later, offsets, bands))
+    scored = checkpoint(predict(correction.issues_from(forecasts, hourly, cutoff), offsets, bands))
     report_quality(
         warehouse,
         "intervals",
-        correction.with_later_actual(scored, hourly, cutoff).where(F.col("temp_c").isNotNull()),
+        scored.where(F.col("temp_c").isNotNull()),
         coverage="avg(INT(temp_c BETWEEN low_temp_c AND high_temp_c))",
         mean_width="avg(high_temp_c - low_temp_c)",
     )
-    return scored
+    return scored.drop("temp_c")

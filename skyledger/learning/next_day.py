@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import DAY, date_of, interval, moment
 from skyledger.functions.values import clamp, is_finite, total
 from skyledger.learning.quality import report_quality
-from skyledger.operators.forecasts import actuals
+from skyledger.operators.forecasts import last_observed, observed_temps
+from skyledger.operators.skew import by_key, grouping
 from skyledger.plans.transform import add_forecasts
 from skyledger.schemas import POINT, REAL, TEXT, columns
 from skyledger.session import checkpoint, small_frame
@@ -41,13 +42,17 @@ _LARGEST_DEPARTURE_C = 10.0
 
 def cases(hourly: DataFrame) -> DataFrame:
     """One case per actual: the time a day later, what was known by the midnight between, and the outcome."""
+    return by_key(observed_temps(hourly), POINT, lambda temps: _cases_of(last_observed(temps)))
+
+
+def _cases_of(actuals: DataFrame) -> DataFrame:
+    point = grouping(actuals, *POINT)
     temp = F.when(is_finite("temp_c"), F.col("temp_c"))
     time_of_day = F.col("obs_ts_utc") - F.col("date").cast("timestamp_ntz")
-    same_time = Window.partitionBy(*POINT, time_of_day).orderBy(F.unix_date("date"))
+    same_time = Window.partitionBy(*point, time_of_day).orderBy(F.unix_date("date"))
     recent = same_time.rangeBetween(1 - _USUAL_DAYS, 0)
     hours = (
-        actuals(hourly)
-        .withColumn("date", date_of("obs_ts_utc"))
+        actuals.withColumn("date", date_of("obs_ts_utc"))
         .withColumns(
             {
                 "days": F.count(temp).over(recent),
@@ -59,7 +64,7 @@ def cases(hourly: DataFrame) -> DataFrame:
         .withColumn("usual", F.expr("nvl(IF(days > 3, (summed - extremes) / (days - 2), summed / days), 0)"))
         .withColumn("departure", clamp(F.col("temp_c") - F.col("usual"), _LARGEST_DEPARTURE_C))
     )
-    day = Window.partitionBy(*POINT, "date")
+    day = Window.partitionBy(*point, "date")
     lateness = F.exp(F.hour("obs_ts_utc") / 1.5)
     return hours.select(
         (F.col("obs_ts_utc") + interval(DAY)).alias("forecast_ts_utc"),

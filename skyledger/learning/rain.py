@@ -12,6 +12,7 @@ from skyledger.learning.group_means import GroupMeans
 from skyledger.learning.quality import report_quality
 from skyledger.operators.daily import DATE_KEY
 from skyledger.operators.ranking import newest_value
+from skyledger.operators.skew import per_location
 from skyledger.schemas import REAL, TEXT, columns
 from skyledger.session import checkpoint
 from skyledger.sources.tables import Table
@@ -22,6 +23,7 @@ MODEL = Table("rain_chances", columns(wet_before=BooleanType(), location_name=TE
 _CHANCES = GroupMeans(broad=["wet_before"], narrow=["location_name"], prior_rows=30, default=0.5)
 
 
+@per_location
 def examples(daily: DataFrame, wet_mm: float = 1.0) -> DataFrame:
     """Whether each date was ``wet``, for the dates where that is also known of the day before."""
     day_before = Window.partitionBy("location_name").orderBy(F.unix_date("obs_date")).rangeBetween(-1, -1)

@@ -12,6 +12,7 @@ from skyledger.functions.linalg import lower_triangle, solve_symmetric
 from skyledger.functions.values import total, with_pinned_column
 from skyledger.operators.daily import DATE_KEY
 from skyledger.operators.ranking import newest_value
+from skyledger.operators.skew import per_location
 from skyledger.schemas import LONG, REAL, TEXT, columns
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
@@ -38,6 +39,7 @@ def curve_temp(day: Column) -> Column:
     return F.col("base_temp") + total(F.col(name) * term for name, term in _terms(day).items())
 
 
+@per_location
 def fit(daily: DataFrame, min_days: int = 365) -> DataFrame:
     """The least-squares coefficients and the ``rmse`` of each location with enough daily means."""
     terms = _terms(F.col("obs_date"))

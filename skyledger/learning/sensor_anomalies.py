@@ -21,6 +21,7 @@ from skyledger.functions.linalg import lower_triangle, whitening
 from skyledger.functions.values import clamp, first_match, is_finite, total
 from skyledger.operators.hourly import HOUR_KEY, current_hours
 from skyledger.operators.series import HOUR_MICROS, in_overlapping_blocks, is_impossible
+from skyledger.operators.skew import per_location
 from skyledger.schemas import LONG, MEASURES, REAL, TEXT, columns
 from skyledger.session import checkpoint
 from skyledger.sources.tables import Table
@@ -53,6 +54,7 @@ def _jump(name: str) -> Column:
     return F.when(outside, F.signum(rise) * F.least(F.abs(rise), F.abs(fall))).otherwise(0.0).alias(f"{name}_jump")
 
 
+@per_location
 def features(hourly: DataFrame) -> DataFrame:
     """The hours after corrections, each with its ``<measure>_jump`` columns and its ``run_length``."""
     block = ["location_name", "block"]
@@ -94,9 +96,15 @@ def fit(hours: DataFrame) -> DataFrame:
     )
 
 
+def _as_plain_columns(model: DataFrame) -> DataFrame:
+    """The model with a column for each number, which is far cheaper to use in every hour than nested arrays."""
+    weights = [f"whitening[{row}][{at}] AS weight_{row}_{at}" for row in range(len(MEASURES)) for at in range(row + 1)]
+    return model.selectExpr("location_name", "ln(repeat_share) AS log_repeat_share", *weights)
+
+
 def _surprise(row: int, name: str) -> Column:
     """The square of that part of a measure's jump which the measures before it do not explain."""
-    whitened = " + ".join(f"whitening[{row}][{at}] * {other}_jump" for at, other in enumerate(MEASURES[: row + 1]))
+    whitened = " + ".join(f"weight_{row}_{at} * {other}_jump" for at, other in enumerate(MEASURES[: row + 1]))
     return F.expr(f"pow(nvl({whitened}, {name}_jump / {NOISE_FLOOR[name]}D), 2)")
 
 
@@ -109,7 +117,7 @@ def predict(hours: DataFrame, model: DataFrame) -> DataFrame:
     impossible = first_match({name: is_impossible(name) for name in MEASURES})
     scores = {
         "jump": F.sqrt(total(map(F.col, surprises))),
-        "stuck": F.expr(f"sqrt(2 * (1 - run_length) * ln(nvl(repeat_share, {_PRIOR_REPEAT_SHARE})))"),
+        "stuck": F.expr(f"sqrt(2 * (1 - run_length) * nvl(log_repeat_share, ln({_PRIOR_REPEAT_SHARE})))"),
         "impossible": F.when(impossible.isNotNull(), IMPOSSIBLE_SCORE),
     }
     suspect = (
@@ -118,7 +126,7 @@ def predict(hours: DataFrame, model: DataFrame) -> DataFrame:
         .otherwise(first_match({name: F.col(f"{name}_surprise") == F.greatest(*surprises) for name in MEASURES}))
     )
     return (
-        hours.join(model, "location_name", "left")
+        hours.join(_as_plain_columns(model), "location_name", "left")
         .withColumns(surprises)
         .withColumns(scores)
         .withColumn("score", F.greatest(*scores))

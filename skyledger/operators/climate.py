@@ -16,7 +16,8 @@ from skyledger.functions.times import date_of
 from skyledger.functions.values import rows_having
 from skyledger.operators.daily import DATE_KEY
 from skyledger.operators.hourly import HOUR_KEY
-from skyledger.operators.ranking import newest_value, newest_values, top_rows
+from skyledger.operators.ranking import newest_value
+from skyledger.operators.skew import per_location
 
 _NEGLIGIBLE_WEIGHT = 1e-100
 
@@ -30,12 +31,13 @@ def observed_daily_means(hourly: DataFrame) -> DataFrame:
     )
 
 
-def anomalies(daily: DataFrame, hourly: DataFrame, normals_before: date, min_days: int = 20) -> DataFrame:
-    """Recent daily means against each location's normal for the calendar month."""
+@per_location
+def monthly_normals(daily: DataFrame, min_days: int = 20) -> DataFrame:
+    """The mean and deviation of each location's daily means per calendar ``month``; null from too few days."""
     varies = F.min("temp_mean") < F.max("temp_mean")
     enough = F.count("*") >= min_days
-    normals = (
-        newest_value(daily.where(F.col("obs_date") < normals_before), DATE_KEY, "temp_mean")
+    return (
+        newest_value(daily, DATE_KEY, "temp_mean")
         .groupBy("location_name", F.month("obs_date").alias("month"))
         .agg(
             F.count("*").alias("normal_days"),
@@ -43,6 +45,11 @@ def anomalies(daily: DataFrame, hourly: DataFrame, normals_before: date, min_day
             F.when(enough & varies, F.stddev_samp("temp_mean")).alias("deviation"),
         )
     )
+
+
+def anomalies(daily: DataFrame, hourly: DataFrame, normals_before: date, min_days: int = 20) -> DataFrame:
+    """Recent daily means against each location's normal for the calendar month."""
+    normals = monthly_normals(daily.where(F.col("obs_date") < normals_before), min_days)
     return (
         observed_daily_means(hourly)
         .withColumn("month", F.month("obs_date"))
@@ -58,6 +65,7 @@ def anomalies(daily: DataFrame, hourly: DataFrame, normals_before: date, min_day
     )
 
 
+@per_location
 def warm_spells(daily: DataFrame, percentile: int = 90, min_days: int = 3) -> DataFrame:
     """Runs of consecutive dates whose highest temperature exceeds the location's own percentile."""
     location = Window.partitionBy("location_name")
@@ -84,6 +92,7 @@ def warm_spells(daily: DataFrame, percentile: int = 90, min_days: int = 3) -> Da
     )
 
 
+@per_location
 def degree_days(daily: DataFrame, base_c: float = 18.0) -> DataFrame:
     """Heating and cooling degree days per location and month, for the year so far and a year earlier."""
     excess = F.col("temp_mean") - base_c
@@ -108,23 +117,7 @@ def degree_days(daily: DataFrame, base_c: float = 18.0) -> DataFrame:
     )
 
 
-def daily_extremes(daily: DataFrame, places: int = 5) -> DataFrame:
-    """The hottest, coldest and wettest locations of each date."""
-    readings = newest_values(daily, DATE_KEY, ["temp_max", "temp_min", "precip_total"]).selectExpr(
-        *DATE_KEY,
-        "temp_max AS hottest",
-        "temp_min AS coldest",
-        "IF(precip_total > 0, precip_total, NULL) AS wettest",
-    )
-    ranked = (
-        readings.unpivot(DATE_KEY, None, "category", "reading")
-        .where(F.col("reading").isNotNull())
-        .withColumn("mildness", F.expr("IF(category = 'coldest', reading, -reading)"))
-    )
-    top = top_rows(ranked, ["obs_date", "category"], ["mildness", "location_name"], places)
-    return top.select("obs_date", "category", "place", "location_name", "reading")
-
-
+@per_location
 def smoothed_temps(daily: DataFrame, daily_decay: float = 0.75) -> DataFrame:
     """Exponential smoothing in which the past loses weight by ``daily_decay`` per day, also during gaps.
 

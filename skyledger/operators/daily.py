@@ -14,6 +14,7 @@ from skyledger.functions.times import date_of, moment
 from skyledger.functions.values import first_match, nan_to_null, rows_having
 from skyledger.operators.hourly import HOUR_KEY, current_hours
 from skyledger.operators.joins import lookup
+from skyledger.operators.skew import per_location
 from skyledger.schemas import POINT
 
 DATE_KEY = ["location_name", "obs_date"]
@@ -54,14 +55,15 @@ def current_readings(hourly: DataFrame) -> DataFrame:
     return current_hours(hourly.select(READING_COLUMNS))
 
 
-def days_of(readings: DataFrame) -> DataFrame:
-    """The figures and number of readings per location and date, whatever the coordinates."""
-    return _summarise(readings, "location_name", _obs_date())
+@per_location
+def day_figures(hourly: DataFrame) -> DataFrame:
+    """The figures and number of readings per location and date after corrections, whatever the coordinates."""
+    return _summarise(current_readings(hourly), "location_name", _obs_date())
 
 
 def corrected_days(hourly: DataFrame, run_ts: datetime) -> DataFrame:
     """Rows of the daily table, one per location and date, from the hours after corrections."""
-    return _as_daily_rows(days_of(current_readings(hourly)), run_ts)
+    return _as_daily_rows(day_figures(hourly), run_ts)
 
 
 def merge_days(stored: DataFrame, days: DataFrame) -> DataFrame:
@@ -83,6 +85,7 @@ def _is_zone(name: Column) -> Column:
     return F.array_contains(F.split(F.lit(_iana_zones()), ","), name) & usable
 
 
+@per_location
 def local_days(hourly: DataFrame, sites: DataFrame) -> DataFrame:
     """Daily figures by each site's own calendar day; by the UTC day where its zone is not known."""
     zones = sites.where(_is_zone(F.col("tz_name"))).select("location_name", "tz_name")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.geo import on_globe
 from skyledger.functions.values import all_present, is_finite, nan_to_null, rows_having
 from skyledger.operators import marts
 from skyledger.operators.joins import join_null_safe
@@ -148,3 +150,25 @@ def preview_sample(hourly: DataFrame, size: int = 50, seed: int = 0) -> DataFram
         .select(*POINT, (F.col("rows") / F.least("rows", F.lit(size))).alias("weight"))
     )
     return top_rows(draws, POINT, ["waited"], size).join(weights, POINT).select(*row, "weight")
+
+
+def temperature_map(totals: DataFrame, tile_degrees: Sequence[int] = (1, 5, 30)) -> DataFrame:
+    """Each date's mean temperature in square tiles of several sizes, named by their south-west corner.
+
+    A one-degree cell takes the mean of its points' daily means, and a tile weighs its cells by area. So neither
+    a busy point nor a dense cluster of points outweighs the rest of a tile.
+    """
+    cells = (
+        marts.with_means(totals)
+        .where(on_globe() & all_present("event_date", "avg_actual_temp"))
+        .withColumns({"south": F.least(F.floor("lat"), F.lit(89)), "west": (F.floor("lon") + 180) % 360 - 180})
+        .groupBy("event_date", "south", "west")
+        .agg(F.count("*").alias("points"), F.avg("avg_actual_temp").alias("mean"))
+        .withColumn("area", F.cos(F.radians(F.col("south") + 0.5)))
+    )
+    corner = [F.expr(f"{side} - pmod({side}, tile_degrees) AS {side}") for side in ("south", "west")]
+    return (
+        cells.withColumn("tile_degrees", F.explode(F.lit(list(tile_degrees))))
+        .groupBy("event_date", "tile_degrees", *corner)
+        .agg(F.sum("points").alias("points"), F.expr("sum(mean * area) / sum(area) AS avg_temp"))
+    )

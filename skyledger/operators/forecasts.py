@@ -1,21 +1,23 @@
-"""Taking in forecasts, combining them and scoring them against what was observed.
+"""Taking in forecasts, combining them and pairing them with what was observed.
 
 The *actual* of a point and time is its non-null observed temperature that was loaded last. There is one
-per key, so repeated observations never multiply forecasts, and Spark can split a busy key of the join.
+per key, so repeated observations never multiply forecasts.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.times import DAY, date_of, interval, periods_of, steps_between
 from skyledger.functions.values import all_present, first_match, nan_to_null, rows_having
-from skyledger.operators.joins import lookup, values_as_of
-from skyledger.operators.ranking import greatest_row, newest_value, order_statistics
+from skyledger.operators.joins import lookup
+from skyledger.operators.ordered import GroupOrder
+from skyledger.operators.ranking import greatest_row, order_statistics
+from skyledger.operators.skew import by_key
 from skyledger.schemas import POINT
 
 TARGET_KEY = [*POINT, "forecast_ts_utc"]
@@ -37,30 +39,48 @@ def _plain_model_name() -> Column:
     return F.lower(F.trim("model_name"))
 
 
+def complete(forecasts: DataFrame) -> DataFrame:
+    """The forecasts with a point, a model, both times and a value, NaN made null."""
+    return rows_having(forecasts, *ISSUE_KEY, "pred_temp_c")
+
+
 def issued_ahead(forecasts: DataFrame, at_most: timedelta | None = None) -> DataFrame:
-    """The forecasts with a point and a value that were issued before their target."""
-    ahead = rows_having(forecasts, *POINT, "pred_temp_c").where("issued_ts_utc < forecast_ts_utc")
+    """The complete forecasts that were issued before their target."""
+    ahead = complete(forecasts).where("issued_ts_utc < forecast_ts_utc")
     return ahead.where(lead() <= interval(at_most)) if at_most else ahead
 
 
 def issue_values(forecasts: DataFrame) -> DataFrame:
-    """One value per point, model, target and issue: the one loaded last."""
-    return newest_value(forecasts, ISSUE_KEY, "pred_temp_c")
+    """Of complete forecasts, one per point, model, target and issue: the one loaded last."""
+    return greatest_row(forecasts, ISSUE_KEY, ["load_ts_utc", "pred_temp_c"])
 
 
 def model_votes(forecasts: DataFrame) -> DataFrame:
-    """Each model's last word on each point and target."""
-    complete = rows_having(forecasts, *ISSUE_KEY, "pred_temp_c")
-    return greatest_row(complete, VOTE_KEY, ["issued_ts_utc", "load_ts_utc", "pred_temp_c"])
+    """Of complete forecasts, each model's last word on each point and target."""
+    return greatest_row(forecasts, VOTE_KEY, ["issued_ts_utc", "load_ts_utc", "pred_temp_c"])
+
+
+def observed_temps(hourly: DataFrame) -> DataFrame:
+    """The loaded temperatures that have a point and a time."""
+    needed = [*POINT, "obs_ts_utc", "temp_c"]
+    return rows_having(hourly.select(*needed, "load_ts_utc"), *needed)
+
+
+def last_observed(temps: DataFrame) -> DataFrame:
+    """Of rows from ``observed_temps``, one per point and time: the one loaded last."""
+    return greatest_row(temps, [*POINT, "obs_ts_utc"], ["load_ts_utc", "temp_c"])
 
 
 def actuals(hourly: DataFrame) -> DataFrame:
     """The actual ``temp_c`` of each point and ``obs_ts_utc``."""
-    return newest_value(hourly, [*POINT, "obs_ts_utc"], "temp_c")
+    return last_observed(observed_temps(hourly)).drop("load_ts_utc")
 
 
 def with_actual(forecasts: DataFrame, observed: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``temp_c`` from ``actuals``, taken at each forecast's point and target time."""
+    """Add ``temp_c`` from ``actuals``, taken at each forecast's point and target time.
+
+    The join brings each target's forecasts together, so settling their repeats afterwards needs no shuffle.
+    """
     at_target = observed.selectExpr(*POINT, "obs_ts_utc AS forecast_ts_utc", "temp_c")
     # Observations compress so well that their file size alone would tempt Spark to broadcast millions of rows.
     return lookup(forecasts, at_target.hint("merge"), TARGET_KEY, how)
@@ -79,97 +99,40 @@ def screen_forecasts(forecasts: DataFrame) -> DataFrame:
     return cleaned.withColumn("reason", first_match(reasons))
 
 
-def merge_deliveries(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """One row per issue among both sides: the one loaded last. The order of arrival plays no part."""
-    return greatest_row(stored.unionByName(delivered), ISSUE_KEY, ["load_ts_utc", "pred_temp_c", "model_version"])
+def last_deliveries(delivered: DataFrame) -> DataFrame:
+    """One row per issue: the one loaded last. The order of arrival plays no part."""
+    return greatest_row(delivered, ISSUE_KEY, ["load_ts_utc", "pred_temp_c", "model_version"])
 
 
 def replace_issues(stored: DataFrame, issues: DataFrame) -> DataFrame:
     """Add ``issues`` in place of any stored rows with their keys; all other stored rows stay."""
-    return stored.join(issues, ISSUE_KEY, "left_anti").unionByName(issues.select(schemas.FORECAST.names))
+    return lookup(stored, issues, ISSUE_KEY, "left_anti").unionByName(issues.select(schemas.FORECAST.names))
 
 
 def latest_forecasts(forecasts: DataFrame) -> DataFrame:
-    """Each model's newest issue for each point and target, and how far it moved from the one before.
-
-    Repeats are settled first, so a window holds one row per issue time within the model's reach.
-    """
-    newest_first = Window.partitionBy(*VOTE_KEY).orderBy(F.desc("issued_ts_utc"))
-    all_issues = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        issue_values(forecasts)
-        .withColumns(
-            {
-                "change_c": F.col("pred_temp_c") - F.lead("pred_temp_c").over(newest_first),
-                "issues": F.count("*").over(all_issues),
-                "superseded_at": F.lag("issued_ts_utc").over(newest_first),
-            }
+    """Each model's newest issue for each point and target, and how far it moved from the one before."""
+    order = GroupOrder(VOTE_KEY, ["issued_ts_utc"])
+
+    def latest(issues: DataFrame) -> DataFrame:
+        return order.groups(order.with_previous(issues, "before", F.col("pred_temp_c"))).agg(
+            F.max("issued_ts_utc").alias("issued_ts_utc"),
+            F.max_by("pred_temp_c", "issued_ts_utc").alias("pred_temp_c"),
+            F.max_by(F.col("pred_temp_c") - F.col("before"), "issued_ts_utc").alias("change_c"),
+            F.count("*").alias("issues"),
         )
-        .where(F.col("superseded_at").isNull())
-        .drop("superseded_at")
-    )
+
+    return order.scan(complete(forecasts), issue_values, latest)
 
 
 def day_ahead_consensus(forecasts: DataFrame, notice: timedelta = DAY) -> DataFrame:
     """The models' mean, median and spread, from what had been issued and loaded ``notice`` ahead."""
     deadline = F.col("forecast_ts_utc") - interval(notice)
-    known = forecasts.where((F.col("issued_ts_utc") <= deadline) & (F.col("load_ts_utc") <= deadline))
-    votes = model_votes(known.withColumn("model_name", _plain_model_name()))
-    return order_statistics(votes, TARGET_KEY, "pred_temp_c").selectExpr(
-        *TARGET_KEY, "size AS models", "mean AS mean_temp", "median AS median_temp", "highest - lowest AS spread"
+    known = complete(forecasts.withColumn("model_name", _plain_model_name())).where(
+        (F.col("issued_ts_utc") <= deadline) & (F.col("load_ts_utc") <= deadline)
     )
-
-
-def accuracy_by_lead(forecasts: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Bias, mean absolute error and root mean squared error per model version and day of lead."""
-    error = F.col("pred_temp_c") - F.col("temp_c")
-    return (
-        with_actual(issued_ahead(forecasts), actuals(hourly), "left")
-        .groupBy("model_name", "model_version", lead_day())
-        .agg(
-            F.count("*").alias("forecast_count"),
-            F.count("temp_c").alias("matched"),
-            F.avg(error).alias("bias"),
-            F.avg(F.abs(error)).alias("mae"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
-        )
-    )
-
-
-def skill_vs_persistence(forecasts: DataFrame, hourly: DataFrame, oldest_baseline: timedelta = DAY) -> DataFrame:
-    """Each model's error against that of repeating the last actual before the issue. Above 0 is better."""
-    observed = actuals(hourly)
-    named = issued_ahead(forecasts).where(F.col("model_name").isNotNull())
-    carried = observed.withColumnsRenamed({"obs_ts_utc": "issued_ts_utc", "temp_c": "baseline"})
-    baselines = values_as_of(named, carried, POINT, "issued_ts_utc", "baseline", oldest_baseline)
-    return (
-        lookup(with_actual(named, observed), baselines.hint("merge"), [*POINT, "issued_ts_utc"])
-        .groupBy("model_name", lead_day())
-        .agg(
-            F.count("*").alias("pairs"),
-            F.expr("avg(abs(pred_temp_c - temp_c)) AS model_mae"),
-            F.expr("avg(abs(baseline - temp_c)) AS baseline_mae"),
-        )
-        .withColumn("skill", 1 - F.try_divide("model_mae", "baseline_mae"))
-    )
-
-
-def best_model_per_point(
-    forecasts: DataFrame, hourly: DataFrame, horizon: timedelta = 2 * DAY, min_pairs: int = 24
-) -> DataFrame:
-    """The model with the lowest mean absolute error up to ``horizon``; by name among those equally good."""
-    point = Window.partitionBy(*POINT)
-    named = issued_ahead(forecasts, horizon).where(F.col("model_name").isNotNull())
-    as_good_as_best = F.col("mae") <= F.col("lowest") + 1e-9
-    return (
-        with_actual(named, actuals(hourly))
-        .groupBy(*POINT, "model_name")
-        .agg(F.expr("avg(abs(pred_temp_c - temp_c)) AS mae"), F.count("*").alias("pairs"))
-        .where(F.col("pairs") >= min_pairs)
-        .withColumns({"candidates": F.count("*").over(point), "lowest": F.min("mae").over(point)})
-        .withColumn("winner", F.min(F.when(as_good_as_best, F.col("model_name"))).over(point))
-        .where("model_name = winner")
-        .drop("lowest", "winner")
+    votes = by_key(known, TARGET_KEY, lambda rows: order_statistics(model_votes(rows), TARGET_KEY, "pred_temp_c"))
+    return votes.selectExpr(
+        *TARGET_KEY, "size AS models", "mean AS mean_temp", "median AS median_temp", "highest - lowest AS spread"
     )
 
 

@@ -8,21 +8,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.times import MICROSECOND, date_of, moment, step_number
 from skyledger.functions.values import all_present, first_match, nan_to_null, rows_having
 from skyledger.operators.joins import join_null_safe, lookup
+from skyledger.operators.ordered import GroupOrder
 from skyledger.operators.ranking import greatest_row
 from skyledger.operators.records import OBSERVED
+from skyledger.operators.skew import by_key, grouping
 from skyledger.schemas import POINT
 
 KEY = ["event_ts_utc", *POINT, "record_type"]
 VALUES = ["temp_c", "pred_temp_c"]
 # Each rebuild restamps the load time, so checking it gives every surviving row a new version per run.
 VALUES_AND_LOAD_TIME = [*VALUES, "load_ts_utc"]
+OBSERVATION_KEY = [*POINT, "obs_ts_utc"]
 
 _NEVER = 2**63 - 1
 
@@ -39,11 +42,14 @@ def key_collisions(records: DataFrame) -> DataFrame:
         "conflict": F.col("variants") > 1,
         "copies": F.col("row_count") > 1,
     }
+
+    def counts(rows: DataFrame) -> DataFrame:
+        key = grouping(rows, *KEY)
+        variants = rows.groupBy(*key, "temperature").count()
+        return variants.groupBy(*key).agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
+
     return (
-        records.groupBy(*KEY, F.coalesce(*VALUES))
-        .count()
-        .groupBy(*KEY)
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
+        by_key(records.select(*KEY, F.coalesce(*VALUES).alias("temperature")), KEY, counts)
         .withColumn("problem", first_match(problems))
         .where(F.col("problem").isNotNull())
         .select(*KEY, snapshot_key().alias("snapshot_key"), "row_count", "variants", "problem")
@@ -155,51 +161,39 @@ def restated_days(history: DataFrame, before: datetime, after: datetime) -> Data
     )
 
 
-def _distinct_periods(history: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Each key's distinct periods, as numbers from ``start`` to ``end``, with the ``copies`` of each.
-
-    Periods begin and end at run times, so a key has few of them however many rows it has.
-    """
+def _distinct_periods(versions: DataFrame, order: GroupOrder, *aggregates: Column) -> DataFrame:
+    """Each key's distinct periods, as numbers from ``start`` to ``end``, with the ``copies`` of each."""
     return (
-        nan_to_null(history)
-        .groupBy(*keys, "valid_from", "valid_to")
+        order.groups(versions, "valid_from", "valid_to")
         .agg(F.count("*").alias("copies"), *aggregates)
-        .withColumns(
-            {
-                "start": step_number("valid_from", MICROSECOND),
-                "end": F.coalesce(step_number("valid_to", MICROSECOND), F.lit(_NEVER)),
-            }
-        )
+        .withColumn("start", step_number("valid_from", MICROSECOND))
+        .withColumn("end", F.coalesce(step_number("valid_to", MICROSECOND), F.lit(_NEVER)))
+        .withColumn("covers", F.col("end") > F.col("start"))
     )
 
 
 def audit(history: DataFrame) -> DataFrame:
     """The keys that are incomplete, are not open exactly once, or have empty, overlapping or broken periods."""
-    start, end, reach = F.col("start"), F.col("end"), F.col("reach")
-    covers = end > start
-    in_order = Window.partitionBy(*KEY).orderBy(covers.desc(), start, end)
-    periods = _distinct_periods(history, KEY).withColumns(
-        {
-            "reach": F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-            "next_start": F.lead(F.when(covers, start)).over(in_order),
-        }
-    )
+    order = GroupOrder(KEY, ["covers", "start", "end"])
+    start, end, covers, reach = map(F.col, ["start", "end", "covers", "reach"])
+    overlaps = (F.col("copies") > 1) | (start < reach) | (F.col("next_start") < end)
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
-    overlaps = (F.col("copies") > 1) | (start < reach) | (F.col("next_start") < end)
-    return (
-        periods.groupBy(*KEY)
-        .agg(
+    def findings(periods: DataFrame) -> DataFrame:
+        periods = order.with_earlier_max(periods, "reach", F.when(covers, end))
+        periods = order.with_next(periods, "next_start", start)
+        return order.groups(periods).agg(
             F.sum("copies").alias("versions"),
             rows_where(F.col("valid_to").isNull()).alias("open_versions"),
             rows_where(~covers).alias("empty_periods"),
             rows_where(covers & overlaps).alias("overlapping"),
             F.count_if(covers & (start > reach)).alias("holes"),
         )
-        .where(~all_present(*KEY) | F.expr("open_versions != 1 OR empty_periods + overlapping + holes > 0"))
-    )
+
+    keys = order.scan(nan_to_null(history), lambda versions: _distinct_periods(versions, order), findings)
+    return keys.where(~all_present(*KEY) | F.expr("open_versions != 1 OR empty_periods + overlapping + holes > 0"))
 
 
 def compact(history: DataFrame) -> DataFrame:
@@ -208,46 +202,42 @@ def compact(history: DataFrame) -> DataFrame:
     A joined version keeps the label and load time of its earliest part; ``versions`` counts its parts.
     """
     same = [*KEY, *VALUES]
+    order = GroupOrder(same, ["start", "end"])
     origin = F.min(F.struct("valid_from", "load_ts_utc", "updated_at", "scd_id")).alias("origin")
-    in_order = Window.partitionBy(*same).orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        _distinct_periods(history, same, origin)
-        .where(F.col("end") > F.col("start"))
-        .withColumn("after_break", F.col("start") > reach)
-        .withColumn("stretch", F.count_if("after_break").over(in_order))
-        .groupBy(*same, "stretch")
-        .agg(
-            F.min("origin").alias("origin"),
-            F.max_by("valid_to", "end").alias("valid_to"),
-            F.sum("copies").alias("versions"),
+    after_break = F.when(F.col("start") > F.col("reach"), 1).otherwise(0)
+
+    def stretches(periods: DataFrame) -> DataFrame:
+        periods = order.with_earlier_max(periods.where("covers"), "reach", F.col("end"))
+        periods = order.with_earlier_sum(periods, "earlier_breaks", after_break)
+        return (
+            order.groups(periods, (F.col("earlier_breaks") + after_break).alias("stretch"))
+            .agg(
+                F.min("origin").alias("origin"),
+                F.max_by("valid_to", "end").alias("valid_to"),
+                F.sum("copies").alias("versions"),
+            )
+            .select(*same, "origin.*", "valid_to", "versions")
         )
-        .select(*same, "origin.*", "valid_to", "versions")
-    )
+
+    return order.scan(nan_to_null(history), lambda versions: _distinct_periods(versions, order, origin), stretches)
 
 
-def observation_loads(hourly: DataFrame) -> DataFrame:
+def observation_loads(observations: DataFrame) -> DataFrame:
     """One temperature per point, time and load: the highest, or null if the load had none."""
-    return (
-        rows_having(hourly, *POINT, "obs_ts_utc")
-        .groupBy(*POINT, "obs_ts_utc", "load_ts_utc")
-        .agg(F.max("temp_c").alias("temp_c"))
-    )
+    load = grouping(observations, *OBSERVATION_KEY, "load_ts_utc")
+    return observations.groupBy(load).agg(F.max("temp_c").alias("temp_c"))
 
 
-def observation_versions(loads: DataFrame) -> DataFrame:
-    """Type-2 history from ``observation_loads``: a load opens a version if it changes the temperature."""
-    in_order = Window.partitionBy("obs_ts_utc", *POINT).orderBy("load_ts_utc")
-    opens = (F.row_number().over(in_order) == 1) | ~F.lag("temp_c").over(in_order).eqNullSafe(F.col("temp_c"))
-    return (
-        loads.withColumn("opens", opens)
-        .where("opens")
-        .select(
-            *POINT,
-            "obs_ts_utc",
-            F.row_number().over(in_order).alias("version"),
-            "temp_c",
-            F.col("load_ts_utc").alias("valid_from"),
-            F.lead("load_ts_utc").over(in_order).alias("valid_to"),
+def observation_versions(hourly: DataFrame) -> DataFrame:
+    """Type-2 history of each point and time: a load opens a version if it changes the temperature."""
+    order = GroupOrder(OBSERVATION_KEY, ["load_ts_utc"])
+    reading = F.struct("temp_c")
+
+    def versions(loads: DataFrame) -> DataFrame:
+        changes = order.with_previous(loads, "before", reading).where(~reading.eqNullSafe(F.col("before")))
+        numbered = order.with_earlier_sum(changes, "earlier", F.lit(1))
+        return order.with_next(numbered, "valid_to", F.col("load_ts_utc")).selectExpr(
+            *OBSERVATION_KEY, "INT(earlier + 1) AS version", "temp_c", "load_ts_utc AS valid_from", "valid_to"
         )
-    )
+
+    return order.scan(rows_having(hourly, *OBSERVATION_KEY), observation_loads, versions)

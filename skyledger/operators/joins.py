@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import interval, step_number
 from skyledger.functions.values import all_present
+from skyledger.operators.skew import BusyKeys, busy_keys
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,51 +18,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, of which any share may have one key, to a side with at most one row per key.
-
-    Spark splits a busy key over several tasks only if both sides come straight from a shuffle. A side that
-    was just made unique is already partitioned by its keys and would skip that shuffle in a plain join.
-    A null-safe join hashes the keys differently, so it does not. Null keys still match nothing.
-    """
-    return join_null_safe(rows, unique.where(all_present(*keys)), keys, how)
-
-
-def values_as_of(
-    moments: DataFrame, series: DataFrame, keys: Sequence[str], time: str, value: str, tolerance: timedelta
+def lookup(
+    rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "inner", busy: BusyKeys | None = None
 ) -> DataFrame:
-    """For each distinct key and time in ``moments``, the series' latest value at or before that time.
+    """Join ``rows``, of which any share may have one key, to a side with at most one row per key.
 
-    ``series`` has one non-null value per key and time. Moments without a value at most ``tolerance`` old
-    are left out. Both sides are merged in time order within blocks as long as the tolerance, each block
-    opened by the last value of the one before, so a busy key is spread over many tasks.
+    Rows with a busy key stay where they are and their few partners are broadcast to them. ``busy`` may name
+    those keys, where that is cheaper than finding them in ``rows``. Null keys match nothing.
     """
-    block = step_number(time, tolerance).alias("block")
-    known = series.select(*keys, block, time, value)
-    carried = (
-        known.groupBy(*keys, "block")
-        .agg(F.max(time).alias(time), F.max_by(value, time).alias(value))
-        .withColumn("block", F.col("block") + 1)
-    )
-    asked = moments.select(*keys, time).distinct().select(*keys, block, time)
-    merged = (
-        known.unionByName(carried)
-        .withColumn("known_at", F.col(time))
-        .unionByName(asked, allowMissingColumns=True)
-    )
-    so_far = (
-        Window.partitionBy(*keys, "block")
-        .orderBy(time, F.asc_nulls_last("known_at"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return (
-        merged.select(
-            *keys,
-            time,
-            F.col("known_at").isNull().alias("asked"),
-            (F.col(time) - F.max("known_at").over(so_far)).alias("age"),
-            F.last(value, ignorenulls=True).over(so_far).alias(value),
-        )
-        .where(F.col("asked") & (F.col("age") <= interval(tolerance)))
-        .select(*keys, time, value)
-    )
+    keys = list(keys)
+    if busy is None:
+        busy = busy_keys(rows, keys)
+    if not busy:
+        return rows.join(unique, keys, how)
+    if not busy.are_few:
+        # Adaptive execution splits a busy key only if both sides come straight from a shuffle. A side that was just
+        # made unique would skip its shuffle in a plain join, but a null-safe join hashes the keys differently.
+        return join_null_safe(rows, unique.where(all_present(*keys)), keys, how)
+    ordinary, crowded = busy.split(rows)
+    _, partners = busy.split(unique)
+    return ordinary.join(unique, keys, how).unionByName(crowded.join(F.broadcast(partners), keys, how))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.values import is_finite
 from skyledger.operators.climate import observed_daily_means
 from skyledger.session import materialize
 
@@ -22,10 +23,14 @@ _ROUNDING = 1e-13
 
 
 def temp_index(hourly: DataFrame, tolerance_c: float = 1e-4) -> DataFrame:
-    """Each date's plain mean and its effect, which averages 0 over dates that locations connect."""
+    """Each date's plain mean and its effect, which averages 0 over dates that locations connect.
+
+    Infinite temperatures are left out, since a single one would leave no date with a finite effect.
+    """
     spark = hourly.sparkSession
     level = F.avg("temp_mean").over(Window.partitionBy("location_name"))
-    cells = materialize(observed_daily_means(hourly).withColumn("departure", F.col("temp_mean") - level))
+    means = observed_daily_means(hourly.where(is_finite("temp_c")))
+    cells = materialize(means.withColumn("departure", F.col("temp_mean") - level))
     dates = (
         cells.groupBy("obs_date")
         .agg(
@@ -78,8 +83,6 @@ def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, residual_limit: float
 ) -> np.ndarray:
     """Starting from zero gives the shortest solution: the one that is centred on each connected set."""
-    if not np.isfinite(target).all():
-        raise ValueError("The temperature index needs finite temperatures.")
     solution, residual = np.zeros(len(target)), target
     steps: list[tuple[np.ndarray, np.ndarray]] = []
     while np.linalg.norm(residual) > residual_limit and len(steps) < len(target):

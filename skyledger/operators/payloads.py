@@ -16,6 +16,9 @@ from skyledger import schemas
 from skyledger.functions.json_text import is_json, is_object, object_fields, outline, parse_object
 from skyledger.functions.times import SECOND, date_of, interval, moment
 from skyledger.functions.values import first_match, rows_having, with_pinned_column
+from skyledger.operators.hourly import HOUR_KEY
+from skyledger.operators.ordered import GroupOrder
+from skyledger.operators.skew import busy_keys
 from skyledger.schemas import LONG, MEASURES, POINT, REAL, TEXT, columns
 from skyledger.session import checkpoint
 
@@ -178,27 +181,25 @@ def provider_forecasts(parsed: DataFrame, run_ts: datetime) -> DataFrame:
     )
 
 
-def temperature_revisions(parsed: DataFrame) -> DataFrame:
+def temperature_revisions(raw: DataFrame) -> DataFrame:
     """The hours of each location whose temperature changed from one delivery to another."""
-    hour = ["location_name", "obs_ts_utc"]
-    # One value per ingest second, however many payloads a busy location sends in it.
-    delivered = (
-        rows_having(payload_hours(parsed), "location_name", "temp_c")
-        .groupBy(*hour, "ingest_ts_utc")
-        .agg(F.max("temp_c").alias("temp_c"))
-        .withColumn("before", F.lag("temp_c").over(Window.partitionBy(*hour).orderBy("ingest_ts_utc")))
-    )
-    return (
-        delivered.groupBy(*hour)
-        .agg(
+    order = GroupOrder(HOUR_KEY, ["ingest_ts_utc"])
+
+    def deliveries(hours: DataFrame) -> DataFrame:
+        return order.groups(hours, "ingest_ts_utc").agg(F.max("temp_c").alias("temp_c"))
+
+    def courses(delivered: DataFrame) -> DataFrame:
+        return order.groups(order.with_previous(delivered, "before", F.col("temp_c"))).agg(
             F.count("*").alias("deliveries"),
             F.count_if(F.col("temp_c") != F.col("before")).alias("changes"),
             F.min_by("temp_c", "ingest_ts_utc").alias("first_temp"),
             F.max_by("temp_c", "ingest_ts_utc").alias("last_temp"),
             F.max(F.abs(F.col("temp_c") - F.col("before"))).alias("largest_change"),
         )
-        .where(F.col("changes") > 0)
-    )
+
+    hours = rows_having(payload_hours(parse_payloads(raw)), "location_name", "temp_c")
+    # Only a location with very many payloads can have a busy hour, and that shows without parsing any.
+    return order.scan(hours, deliveries, courses, busy_keys(raw, ["location_name"])).where(F.col("changes") > 0)
 
 
 def _field_paths(text: str) -> Column:

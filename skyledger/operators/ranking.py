@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import rows_having
+from skyledger.operators.skew import grouping
 
 
 def top_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -16,7 +17,7 @@ def top_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     Spark applies a constant limit on a row number before the shuffle as well as after it. However large
     a group is, each map task therefore sends on at most ``count`` of its rows.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(grouping(frame, *keys)).orderBy(*order))
     return frame.withColumn("place", place).where(F.col("place") <= count)
 
 
@@ -45,7 +46,7 @@ def order_statistics(frame: DataFrame, keys: Sequence[str], value: str) -> DataF
 
     Spark's ``median`` holds each group in memory. This sorts instead, which can spill and is faster.
     """
-    in_order = Window.partitionBy(*keys).orderBy(value)
+    in_order = Window.partitionBy(grouping(frame, *keys)).orderBy(value)
     group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     size = F.count("*").over(group)
     median = F.when(size % 2 == 1, F.col(value)).otherwise((F.col(value) + F.lead(value).over(in_order)) / 2)

@@ -15,6 +15,7 @@ from skyledger.functions.times import HOUR, MICROSECOND, interval, step_number,
 from skyledger.functions.values import first_match, rows_having
 from skyledger.operators.hourly import HOUR_KEY
 from skyledger.operators.ranking import newest_value, newest_values
+from skyledger.operators.skew import per_location
 from skyledger.schemas import MEASURES
 
 # The lowest and highest value that each measure can really have.
@@ -37,6 +38,7 @@ def _with_hour_number(hourly: DataFrame) -> DataFrame:
     return hourly.withColumn("hour", step_number("obs_ts_utc", HOUR))
 
 
+@per_location
 def gaps(hourly: DataFrame) -> DataFrame:
     """The runs of hours without a temperature between two hours that have one."""
     covered = _with_hour_number(rows_having(hourly, *HOUR_KEY, "temp_c")).select("location_name", "hour")
@@ -54,6 +56,7 @@ def gaps(hourly: DataFrame) -> DataFrame:
     )
 
 
+@per_location
 def fill_gaps(hourly: DataFrame, longest_gap: int = 6) -> DataFrame:
     """Temperatures on a complete hourly grid; gaps of up to ``longest_gap`` hours are interpolated."""
     in_order = Window.partitionBy("location_name").orderBy("hour")
@@ -92,6 +95,7 @@ def in_overlapping_blocks(readings: DataFrame, margin_hours: int, block_hours: i
     )
 
 
+@per_location
 def quality_flags(hourly: DataFrame, spike_c: float = 10.05, stuck_hours: int = 6) -> DataFrame:
     """One row for each reading and each flag that it earns.
 
@@ -130,6 +134,7 @@ def quality_flags(hourly: DataFrame, spike_c: float = 10.05, stuck_hours: int =
     )
 
 
+@per_location
 def rain_events(hourly: DataFrame, longest_pause: timedelta = 6 * HOUR) -> DataFrame:
     """Each location's wet times, grouped into events that pause for at most ``longest_pause``."""
 

@@ -16,9 +16,9 @@ from skyledger.sources.tables import QUARANTINES, Table
 from skyledger.sources.warehouse import Warehouse
 
 
-def run_id(run_ts: datetime) -> str:
-    """A label for the load at ``run_ts`` that is safe in a path."""
-    return as_utc(run_ts).strftime("run-%Y%m%dT%H%M%S")
+def run_id(run_ts: datetime, job: str = "run") -> str:
+    """A label for a job's load at ``run_ts`` that is safe in a path."""
+    return f"{job}-{as_utc(run_ts):%Y%m%dT%H%M%S}"
 
 
 def quarantine(warehouse: Warehouse, table: Table, rejected: DataFrame, load_id: str) -> None:

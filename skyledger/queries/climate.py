@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import climate, network_index, similarity
+from skyledger.operators import climate, extremes, network_index, similarity
 from skyledger.sources.inputs import read_input, read_inputs
 
 
@@ -27,7 +27,7 @@ def degree_days(spark: SparkSession, data_dir: str, base_c: float = 18.0) -> Dat
 
 def daily_extremes_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five hottest, coldest and wettest locations of each day."""
-    return climate.daily_extremes(read_input(spark, data_dir, "daily_archive"))
+    return extremes.daily_top(read_input(spark, data_dir, "daily_archive"))
 
 
 def smoothed_daily_temps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +43,13 @@ def network_temp_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_climate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each location, the five others with the most similar yearly course of temperature."""
     return similarity.nearest_profiles(similarity.monthly_profiles(read_input(spark, data_dir, "daily_archive")))
+
+
+def broken_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that broke a location's own heat, cold or rain record for the calendar month."""
+    return extremes.broken_records(read_input(spark, data_dir, "daily_archive"))
+
+
+def yearly_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frost days, summer days, the longest dry spell and other standard indices per location and year."""
+    return extremes.yearly_indices(read_input(spark, data_dir, "daily_archive"))

@@ -11,7 +11,7 @@ from skyledger.operators import records
 from skyledger.operators.marts import record_totals
 from skyledger.session import new_shared_path
 from skyledger.sources.inputs import input_path, read_input, read_inputs
-from skyledger.sources.tables import DAILY, FORECAST, HISTORY, HOURLY, RAW, Table
+from skyledger.sources.tables import DAILY, FORECAST, HISTORY, HOURLY, RAW, SITES, Table
 from skyledger.sources.warehouse import Warehouse
 
 # The default run time. It is fixed, so that running a query twice gives the same rows.
@@ -19,6 +19,7 @@ RUN_TS = datetime(2026, 4, 1)
 
 # The input that holds the starting rows of each stored table.
 STARTING_INPUTS: Mapping[str, str] = {
+    SITES.name: "sites",
     RAW.name: "raw_payloads",
     HOURLY.name: "hourly_obs",
     DAILY.name: "daily_archive",

@@ -57,3 +57,8 @@ def approx_temp_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_dashboard_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted sample of 50 observations per point."""
     return dashboards.preview_sample(read_input(spark, data_dir, "hourly_obs"))
+
+
+def dashboard_temperature_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean temperatures in map tiles of 1, 5 and 30 degrees."""
+    return dashboards.temperature_map(marts.record_totals(staged_observations(spark, data_dir)))

@@ -1,6 +1,6 @@
 """The results of ``dashboards`` as DuckDB SQL."""
 
-from skyledger.queries.common_sql import KPIS, OBS, RECORDS, RUN_TS, trends_of, without_nan
+from skyledger.queries.common_sql import KPIS, OBS, ON_GLOBE, RECORDS, RUN_TS, present, trends_of, without_nan
 
 _IN_RANGE = "BETWEEN DATE '2026-03-01' AND DATE '2026-03-28'"
 
@@ -46,3 +46,18 @@ TEMP_DISTRIBUTION = f"""
     SELECT *, readings / sum(readings) OVER series AS share,
         sum(readings) OVER (series ORDER BY bin_low) / sum(readings) OVER series AS cumulative_share
     FROM bins WINDOW series AS (PARTITION BY lat, lon, record_type)"""
+
+DASHBOARD_TEMPERATURE_MAP = f"""
+    WITH {OBS},
+    days AS (
+        SELECT obs_ts_utc::DATE AS event_date, lat, lon, avg(temp_c) AS mean
+        FROM obs WHERE {present("obs_ts_utc", "temp_c")} AND {ON_GLOBE} GROUP BY ALL),
+    cells AS (
+        SELECT event_date, if(lat = 90, 89, floor(lat)) AS y, if(lon = 180, -180, floor(lon)) AS x,
+            count(*) AS n, avg(mean) AS mean
+        FROM days GROUP BY ALL)
+    SELECT event_date, tile_degrees, (floor(y / tile_degrees) * tile_degrees)::BIGINT AS south,
+        (floor(x / tile_degrees) * tile_degrees)::BIGINT AS west, sum(n)::BIGINT AS points,
+        sum(mean * area) / sum(area) AS avg_temp
+    FROM (SELECT *, sin(radians(y + 1)) - sin(radians(y)) AS area, unnest([1, 5, 30]) AS tile_degrees FROM cells)
+    GROUP BY ALL"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import forecasts
+from skyledger.operators import forecasts, verification
 from skyledger.sources.inputs import read_input, read_inputs
 
 
@@ -20,19 +20,34 @@ def day_ahead_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias and error of each model version by days of lead time."""
-    return forecasts.accuracy_by_lead(*read_inputs(spark, data_dir, "forecasts", "hourly_obs"))
+    return verification.accuracy_by_lead(*read_inputs(spark, data_dir, "forecasts", "hourly_obs"))
 
 
 def forecast_skill_vs_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model beats carrying forward the last temperature observed before its issue."""
-    return forecasts.skill_vs_persistence(*read_inputs(spark, data_dir, "forecasts", "hourly_obs"))
+    return verification.skill_vs_persistence(*read_inputs(spark, data_dir, "forecasts", "hourly_obs"))
 
 
 def best_model_per_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model with the lowest short-range error at each point."""
-    return forecasts.best_model_per_point(*read_inputs(spark, data_dir, "forecasts", "hourly_obs"))
+    return verification.best_model_per_point(*read_inputs(spark, data_dir, "forecasts", "hourly_obs"))
 
 
 def approx_forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many points and point-hours each model covers per day, week and month."""
     return forecasts.coverage(read_input(spark, data_dir, "forecasts"))
+
+
+def frost_forecast_scores(spark: SparkSession, data_dir: str, below_c: float = 0.0) -> DataFrame:
+    """Each model's hits, misses and false alarms in warning of frost, by days of lead time."""
+    return verification.frost_scores(*read_inputs(spark, data_dir, "forecasts", "hourly_obs"), below_c)
+
+
+def consensus_error_by_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the day-ahead consensus is further off when its models disagree."""
+    return verification.error_by_spread(*read_inputs(spark, data_dir, "forecasts", "hourly_obs"))
+
+
+def nearest_site_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's error against the nearest site's observations, which also scores gridded forecasts."""
+    return verification.accuracy_at_nearest_site(*read_inputs(spark, data_dir, "forecasts", "hourly_obs", "sites"))

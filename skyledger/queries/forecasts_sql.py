@@ -1,6 +1,7 @@
 """The results of ``forecasts`` as DuckDB SQL."""
 
 from skyledger.queries.common_sql import ACTUALS, FCST, OBS, greatest_per, newest, present
+from skyledger.queries.places_sql import FORECAST_NEAREST_SITE
 
 ISSUES = f"issues AS ({newest('fcst', 'pred_temp_c', 'lat', 'lon', 'model_name', 'forecast_ts_utc', 'issued_ts_utc')})"
 
@@ -57,3 +58,27 @@ BEST_MODEL_PER_POINT = f"""
         SELECT *, count(*) OVER (PARTITION BY lat, lon) AS candidates FROM scores
         QUALIFY mae <= min(mae) OVER (PARTITION BY lat, lon) + 1e-9)
     FROM best QUALIFY model_name = min(model_name) OVER (PARTITION BY lat, lon)"""
+
+FROST_FORECAST_SCORES = f"""
+    WITH {_PAIRS}
+    SELECT model_name, lead_day, count(*) AS pairs, count(*) FILTER (pred_temp_c < 0 AND temp_c < 0) AS hits,
+        count(*) FILTER (pred_temp_c >= 0 AND temp_c < 0) AS misses,
+        count(*) FILTER (pred_temp_c < 0 AND temp_c >= 0) AS false_alarms,
+        avg((pred_temp_c < 0)::INT) FILTER (temp_c < 0) AS hit_rate,
+        avg((temp_c >= 0)::INT) FILTER (pred_temp_c < 0) AS false_alarm_ratio,
+        avg((greatest(pred_temp_c, temp_c) < 0)::INT) FILTER (least(pred_temp_c, temp_c) < 0) AS threat_score
+    FROM pairs WHERE {present("model_name", "temp_c")} GROUP BY model_name, lead_day"""
+
+CONSENSUS_ERROR_BY_SPREAD = f"""
+    WITH {OBS}, {ACTUALS}
+    SELECT models, floor(spread)::BIGINT AS spread_from, count(*) AS targets, avg(abs(mean_temp - temp_c)) AS mae
+    FROM ({DAY_AHEAD_CONSENSUS}) c JOIN actuals a ON a.lat = c.lat AND a.lon = c.lon AND obs_ts_utc = forecast_ts_utc
+    WHERE models > 1 GROUP BY ALL"""
+
+NEAREST_SITE_ACCURACY = f"""
+    WITH {OBS}, {FCST}, at_sites AS ({newest("obs", "temp_c", "location_name", "obs_ts_utc")})
+    SELECT model_name, 5 * floor(distance_km / 5)::BIGINT AS distance_from_km, count(*) AS pairs,
+        avg(pred_temp_c - temp_c) AS bias, avg(abs(pred_temp_c - temp_c)) AS mae
+    FROM fcst JOIN ({FORECAST_NEAREST_SITE}) n USING (lat, lon)
+    JOIN at_sites s ON s.location_name = n.location_name AND obs_ts_utc = forecast_ts_utc
+    WHERE {present("model_name", "pred_temp_c")} AND issued_ts_utc < forecast_ts_utc GROUP BY ALL"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.errors import EmptyLoadError
 from skyledger.functions.values import nan_to_null
-from skyledger.operators import clipping, daily, series
+from skyledger.operators import clipping, comfort, daily, series, stations
 from skyledger.plans import transform
 from skyledger.plans.quarantine import run_id
 from skyledger.queries.common import RUN_TS, trial_warehouse
@@ -76,3 +76,23 @@ def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def clipped_point_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each point's temperatures that sensor spikes cannot distort."""
     return clipping.clipped_summary(read_input(spark, data_dir, "hourly_obs"))
+
+
+def felt_temperature_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How hot, cold and muggy each day felt at each location, allowing for humidity and wind."""
+    return comfort.comfort_days(read_input(spark, data_dir, "hourly_obs"))
+
+
+def location_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which point each location reported from and when, to explain series that the marts split."""
+    return stations.positions(read_input(spark, data_dir, "hourly_obs"))
+
+
+def clock_offset_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each location's times seem to be from UTC, to find local times that were stored unconverted."""
+    return stations.clock_offsets(read_input(spark, data_dir, "hourly_obs"))
+
+
+def observation_load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each date's observations arrived, and how complete the date was after each day."""
+    return stations.load_delays(read_input(spark, data_dir, "hourly_obs"))

@@ -1,6 +1,17 @@
 """The results of ``observations`` as DuckDB SQL."""
 
-from skyledger.queries.common_sql import ARCHIVE, CURRENT_HOURS, DAY_FIGURES, OBS, RUN_TS, newest, present
+from skyledger.queries.common_sql import (
+    ARCHIVE,
+    CURRENT_HOURS,
+    DAY_FIGURES,
+    OBS,
+    ON_GLOBE,
+    RUN_TS,
+    distance_km,
+    greatest_per,
+    newest,
+    present,
+)
 from skyledger.queries.payloads_sql import NEWEST_HOURS
 
 _HOUR_TEMPS = f"""{OBS},
@@ -117,3 +128,51 @@ RAIN_EVENTS = f"""
     SELECT location_name, min(obs_ts_utc) AS start_ts, max(obs_ts_utc) AS end_ts, count(*) AS wet_readings,
         sum(precip_mm) AS total_mm, max(precip_mm) AS peak_mm
     FROM numbered GROUP BY location_name, number"""
+
+FELT_TEMPERATURE_DAYS = f"""
+    WITH {OBS}, {CURRENT_HOURS},
+    felt AS (
+        SELECT *, 17.27 * temp_c / (237.7 + temp_c) AS warmth,
+            temp_c + 0.33 * 6.105 * exp(warmth) * rel_humidity_pct / 100 - 0.7 * wind_speed_ms - 4 AS felt,
+            warmth + ln(nullif(rel_humidity_pct, 0) / 100) AS moisture
+        FROM current_hours
+        WHERE temp_c BETWEEN -90 AND 60 AND rel_humidity_pct BETWEEN 0 AND 100 AND wind_speed_ms >= 0)
+    SELECT location_name, obs_ts_utc::DATE AS obs_date, count(*) AS readings, min(felt) AS felt_min,
+        max(felt) AS felt_max, max(237.7 * moisture / (17.27 - moisture)) AS dew_point_max,
+        count(*) FILTER (felt >= 32) AS hot_readings, count(*) FILTER (felt <= -13) AS cold_readings
+    FROM felt GROUP BY ALL"""
+
+LOCATION_POSITIONS = f"""
+    WITH counted AS (
+        SELECT location_name, obs_ts_utc::DATE AS obs_date, lat, lon, count(*) AS n
+        FROM hourly_obs WHERE {present("location_name", "obs_ts_utc")} AND {ON_GLOBE} GROUP BY ALL),
+    days AS (FROM counted {greatest_per("location_name, obs_date", "n", "lat", "lon")}),
+    numbered AS (
+        SELECT *, row_number() OVER (PARTITION BY location_name ORDER BY obs_date)
+            - row_number() OVER (PARTITION BY location_name, lat, lon ORDER BY obs_date) AS stay
+        FROM days),
+    stays AS (
+        SELECT location_name, lat, lon, min(obs_date) AS first_date, max(obs_date) AS last_date, count(*) AS days
+        FROM numbered GROUP BY location_name, lat, lon, stay)
+    SELECT s.*, if(b.lat IS NULL, NULL, {distance_km("s", "b")}) AS moved_km
+    FROM stays s ASOF LEFT JOIN stays b ON b.location_name = s.location_name AND s.first_date > b.first_date"""
+
+CLOCK_OFFSET_CHECK = f"""
+    WITH {OBS},
+    hours AS (
+        SELECT location_name, lat, lon, radians(15 * hour(obs_ts_utc) + lon - 225) AS from_peak, avg(temp_c) AS mean
+        FROM obs WHERE {present("location_name", "obs_ts_utc")} AND {ON_GLOBE} AND temp_c BETWEEN -90 AND 60
+        GROUP BY ALL),
+    waves AS (
+        SELECT location_name, lat, lon, regr_slope(mean, sin(from_peak)) AS s, regr_slope(mean, cos(from_peak)) AS c
+        FROM hours GROUP BY ALL HAVING count(*) = 24)
+    SELECT location_name, lat, lon, 2 * sqrt(s * s + c * c) AS daily_swing,
+        if(daily_swing >= 0.1, degrees(atan2(s, c)) / 15, NULL) AS offset_hours
+    FROM waves"""
+
+OBSERVATION_LOAD_DELAYS = f"""
+    WITH arrivals AS (
+        SELECT obs_ts_utc::DATE AS obs_date, (min(load_ts_utc)::DATE - obs_ts_utc::DATE)::INT AS days_late
+        FROM hourly_obs WHERE {present("location_name", "obs_ts_utc")} GROUP BY location_name, obs_ts_utc),
+    ranked AS (SELECT *, cume_dist() OVER (PARTITION BY obs_date ORDER BY days_late) AS share FROM arrivals)
+    SELECT obs_date, days_late, count(*) AS observations, max(share) AS complete_share FROM ranked GROUP BY ALL"""

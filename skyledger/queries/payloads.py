@@ -93,7 +93,7 @@ def payload_hours_as_forecasts(spark: SparkSession, data_dir: str, run_ts: datet
 
 def payload_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours whose temperature the provider changed between fetches, and by how much."""
-    return payloads.temperature_revisions(payloads.parse_payloads(_raw_for_parsing(spark, data_dir)))
+    return payloads.temperature_revisions(_raw_for_parsing(spark, data_dir))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One busy location may hold a third of a table, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Weather rows take only a few bytes each in Parquet, so splits of the usual size would make very long tasks.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
+    # One daily run generates more classes than the default cache holds, and a stream's session should share them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

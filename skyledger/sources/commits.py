@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from skyledger.errors import ConcurrentWriteError
@@ -19,16 +20,25 @@ _PUBLISHING = threading.Lock()
 class TableFiles:
     """Where a table's rows lie.
 
-    ``folders`` has each written partition. All others come from the ``adopted`` path, if there is one, except
-    those that were emptied and have None for a folder. ``latest`` names the partitions of the last write.
+    ``folders`` lists the folders of each partition that has been written or emptied. All other partitions come
+    from the ``adopted`` path, if there is one. ``latest`` names the partitions of the last write.
     """
 
     schema: dict
     partition_by: str
-    folders: dict[str, str | None] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     adopted: str | None = None
     latest: list[str] = field(default_factory=list)
 
+    def emptied(self, partitions: Collection[str]) -> TableFiles:
+        """The table without any rows in these partitions."""
+        return replace(self, folders=self.folders | {name: [] for name in partitions})
+
+    def extended(self, written: Mapping[str, str]) -> TableFiles:
+        """The table with the folder that a write has added to each partition."""
+        grown = {name: [*self.folders.get(name, []), folder] for name, folder in written.items()}
+        return replace(self, folders=self.folders | grown, latest=list(written))
+
 
 @dataclass(frozen=True)
 class State:

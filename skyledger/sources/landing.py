@@ -24,11 +24,11 @@ def read_landed(spark: SparkSession, path: str, file_format: str = "parquet") ->
 
 
 def attach_bodies(fetches: DataFrame, folder: str) -> DataFrame:
-    """Landed rows from a log of fetches and a folder with one ``<file_id>.json`` per response.
+    """Landed rows from a log of fetches and one ``<file_id>.json`` per response, anywhere below ``folder``.
 
     Each file is read whole. A fetch without a file gets a null body, which ingest then rejects.
     """
-    files = fetches.sparkSession.read.text(folder, wholetext=True, pathGlobFilter="*.json")
+    files = fetches.sparkSession.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
     bodies = files.select(
         F.regexp_extract("_metadata.file_name", r"^(\d+)\.json$", 1).try_cast("long").alias("file_id"),
         F.col("value").alias("response_text"),

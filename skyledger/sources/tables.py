@@ -72,6 +72,7 @@ def _quarantine(name: str, schema: StructType) -> Table:
     return Table(name, columns(schema, reason=TEXT, load_id=TEXT), "load_id")
 
 
+SITES = Table("sites", schemas.SITES)
 RAW = Table("raw", schemas.RAW, by_day("ingest_ts_utc"))
 RAW_STAGE = Table("raw_stage", schemas.RAW)
 HOURLY = Table("hourly", schemas.HOURLY, by_week("obs_ts_utc"))

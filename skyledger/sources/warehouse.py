@@ -78,7 +78,11 @@ class Warehouse:
 
     def partitions(self, table: Table) -> list[str]:
         """The partitions that have been written for the table."""
-        return sorted(name for name, folder in self._files(table).folders.items() if folder)
+        return sorted(self.write_counts(table))
+
+    def write_counts(self, table: Table) -> dict[str, int]:
+        """For each written partition, how many writes its rows are spread over."""
+        return {name: len(folders) for name, folders in self._files(table).folders.items() if folders}
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A note of progress that a job committed together with its rows."""
@@ -100,7 +104,8 @@ class Warehouse:
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. A table that does not exist yet is empty."""
         files = self._files(table)
-        folders = [at for name, at in files.folders.items() if at and (partitions is None or name in partitions)]
+        wanted = [name for name in files.folders if partitions is None or name in partitions]
+        folders = [folder for name in wanted for folder in files.folders[name]]
         if not files.adopted:
             return self._scan(table.schema, folders)
         adopted = self.spark.read.schema(table.schema).parquet(files.adopted)
@@ -130,24 +135,23 @@ class Warehouse:
         Columns beyond the table's own are written along for the caller's report; ``read`` leaves them out.
         ``clustered`` says that each task's rows span few partitions anyway, which saves a shuffle.
         """
-        table.check_columns(rows)
-        few = table.partition_by == UNPARTITIONED or (partitions is not None and len(partitions) <= _FEW_PARTITIONS)
         with self.transaction():
-            files = _no_files(table) if partitions is None else self._files(table)
-            if files.partition_by != table.partition_by:
-                raise LoadError(f"Table {table.name} is partitioned by {files.partition_by}; replace it as a whole.")
-            written = self._write(table, rows, gather=not (few or clustered))
+            written = self._write(table, rows, partitions, clustered)
             if not written and not allow_empty:
                 raise EmptyLoadError(f"No rows for table {table.name}; it keeps its old rows.")
-            if partitions is not None and (strays := sorted(set(written) - set(partitions))):
-                raise LoadError(f"Rows for table {table.name} fall outside the replaced partitions: {strays}.")
-            folders = files.folders | dict.fromkeys(partitions or ()) | written
-            if not files.adopted:
-                folders = {name: at for name, at in folders.items() if at}
-            self._set_files(table, dataclasses.replace(files, folders=folders, latest=list(written)))
+            files = _no_files(table) if partitions is None else self._files(table).emptied(partitions)
+            self._set_files(table, files.extended(written))
         extras = {field.name: field.dataType for field in rows.schema if field.name not in table.schema.names}
         return self._scan(columns(table.schema, **extras), written.values())
 
+    def append(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Add rows to the given partitions, without reading or rewriting what is there."""
+        with self.transaction():
+            if self._files(table).adopted:
+                raise LoadError(f"Table {table.name} still reads adopted files; replace it before appending to it.")
+            written = self._write(table, rows, partitions, clustered=False)
+            self._set_files(table, self._files(table).extended(written))
+
     def upsert(
         self,
         table: Table,
@@ -166,9 +170,9 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Folders that no table uses any more, for a retention job to remove while nothing else is running."""
-        in_use = {at for files in self._state().tables.values() for at in files.folders.values()}
         unused = []
-        for table in self._state().tables:
+        for table, files in self._state().tables.items():
+            in_use = {folder for folders in files.folders.values() for folder in folders}
             for write in self.folder.names(table):
                 folders = set(self._partitions_in(f"{table}/{write}").values())
                 unused += sorted(folders - in_use) if folders & in_use else [f"{table}/{write}"]
@@ -184,16 +188,26 @@ class Warehouse:
         with self.transaction():
             self._changes.tables[table.name] = files
 
-    def _write(self, table: Table, rows: DataFrame, gather: bool) -> dict[str, str]:
+    def _write(
+        self, table: Table, rows: DataFrame, partitions: Collection[str] | None, clustered: bool
+    ) -> dict[str, str]:
+        """Write rows where no reader sees them yet, and return the folder of each of their partitions."""
+        table.check_columns(rows)
+        if partitions is not None and (stored_by := self._files(table).partition_by) != table.partition_by:
+            raise LoadError(f"Table {table.name} is partitioned by {stored_by}; replace it as a whole.")
         rows = rows.withColumn("part", table.partition)
-        if gather:
+        few = table.partition_by == UNPARTITIONED or (partitions is not None and len(partitions) <= _FEW_PARTITIONS)
+        if not (few or clustered):
             rows = rows.hint("rebalance", "part")
         write = f"{table.name}/{uuid.uuid4().hex}"
         try:
             rows.write.partitionBy("part").parquet(self.folder.path(write))
         except (PySparkException, Py4JJavaError) as error:
             raise LoadError(f"Writing table {table.name} failed; it keeps its old rows.") from error
-        return self._partitions_in(write)
+        written = self._partitions_in(write)
+        if partitions is not None and (strays := sorted(set(written) - set(partitions))):
+            raise LoadError(f"Rows for table {table.name} fall outside the given partitions: {strays}.")
+        return written
 
     def _partitions_in(self, write: str) -> dict[str, str]:
         names = [name for name in self.folder.names(write) if name.startswith("part=")]

@@ -9,23 +9,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.times import DAY
-from skyledger.functions.values import rows_having
-from skyledger.operators.forecasts import ISSUE_KEY, issued_ahead, merge_deliveries, screen_forecasts, with_actual
+from skyledger.operators.forecasts import (
+    ISSUE_KEY,
+    issue_values,
+    issued_ahead,
+    last_deliveries,
+    last_observed,
+    observed_temps,
+    screen_forecasts,
+    with_actual,
+)
 from skyledger.operators.ranking import greatest_row
 from skyledger.plans.quarantine import quarantining
 from skyledger.schemas import POINT, REAL, TEXT, TIME, columns
 from skyledger.sources.tables import FORECAST, REJECTED_FORECASTS, Table, by_week
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.sink import once_per_batch
+from skyledger.streaming.touched import TouchedDays
 
 _ISSUE = columns(lat=REAL, lon=REAL, forecast_ts_utc=TIME, model_name=TEXT, issued_ts_utc=TIME)
 
-# The current value of every forecast issue, and of every actual: a row without model and issue time.
-SCORING_VALUES = Table("scoring_values", columns(_ISSUE, value=REAL, load_ts_utc=TIME), by_week("forecast_ts_utc"))
+# The values delivered for forecast issues, and the observed ones as rows without model and issue time.
+SCORING_LOG = Table("scoring_log", columns(_ISSUE, value=REAL, load_ts_utc=TIME), by_week("forecast_ts_utc"))
 FORECAST_ERRORS = Table(
-    "forecast_errors",
-    columns(_ISSUE, pred_temp_c=REAL, temp_c=REAL, forecast_error=REAL),
-    SCORING_VALUES.partition_by,
+    "forecast_errors", columns(_ISSUE, pred_temp_c=REAL, temp_c=REAL, forecast_error=REAL), SCORING_LOG.partition_by
 )
 
 
@@ -34,7 +41,8 @@ def take_in_forecasts(forecasts: DataFrame, warehouse: Warehouse) -> DataStreamW
 
     def apply(store: Warehouse, screened: DataFrame, load_id: str) -> None:
         with quarantining(store, REJECTED_FORECASTS, screened.where("reason IS NOT NULL"), load_id):
-            store.upsert(FORECAST, screened.where("reason IS NULL").drop("reason"), merge_deliveries)
+            accepted = screened.where("reason IS NULL").drop("reason")
+            TouchedDays(store, FORECAST, accepted, POINT, "issued_ts_utc").merge(last_deliveries)
 
     return once_per_batch(screen_forecasts(forecasts), warehouse, "take_in_forecasts", apply)
 
@@ -44,31 +52,26 @@ def score_forecasts(
 ) -> DataStreamWriter:
     """Keep the error of every forecast up to ``horizon`` whose actual is known.
 
-    A stream-to-stream join cannot take back a pair that a correction has replaced. So the current values of
-    both sides are stored, and the weeks that a batch touches are paired again from those.
+    A stream-to-stream join cannot take back a pair that a correction has replaced. So both sides are logged,
+    and the days that a batch touches are paired again from the log.
     """
 
-    def current(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return greatest_row(stored.unionByName(arrived), ISSUE_KEY, ["load_ts_utc", "value"])
+    def last_loaded(logged: DataFrame) -> DataFrame:
+        return greatest_row(logged, ISSUE_KEY, ["load_ts_utc", "value"])
 
     def apply(store: Warehouse, batch: DataFrame, _: str) -> None:
-        weeks = SCORING_VALUES.partitions_of(batch)
-        store.replace(FORECAST_ERRORS, _errors(store.upsert(SCORING_VALUES, batch, current, weeks)), weeks)
-
-    predicted = (
-        issued_ahead(forecasts, horizon)
-        .where(F.col("model_name").isNotNull())
-        .selectExpr(*ISSUE_KEY, "pred_temp_c AS value", "load_ts_utc")
-    )
-    observed = rows_having(hourly, *POINT, "obs_ts_utc", "temp_c").selectExpr(
-        *POINT, "obs_ts_utc AS forecast_ts_utc", "temp_c AS value", "load_ts_utc"
-    )
+        days = TouchedDays(store, SCORING_LOG, batch, POINT, "forecast_ts_utc")
+        days.rewrite(FORECAST_ERRORS, _errors(days.log(last_loaded)))
+
+    predicted = issued_ahead(forecasts, horizon).selectExpr(*ISSUE_KEY, "pred_temp_c AS value", "load_ts_utc")
+    observed = observed_temps(hourly).withColumnsRenamed({"obs_ts_utc": "forecast_ts_utc", "temp_c": "value"})
     both = predicted.unionByName(observed, allowMissingColumns=True)
     return once_per_batch(both, warehouse, "score_forecasts", apply)
 
 
-def _errors(values: DataFrame) -> DataFrame:
-    is_actual = F.col("model_name").isNull()
-    predicted = values.where(~is_actual).selectExpr(*ISSUE_KEY, "value AS pred_temp_c")
-    observed = values.where(is_actual).selectExpr(*POINT, "forecast_ts_utc AS obs_ts_utc", "value AS temp_c")
-    return with_actual(predicted, observed).withColumn("forecast_error", F.expr("pred_temp_c - temp_c"))
+def _errors(logged: DataFrame) -> DataFrame:
+    is_observed = F.col("model_name").isNull()
+    predicted = logged.where(~is_observed).withColumnRenamed("value", "pred_temp_c")
+    observed = logged.where(is_observed).withColumnsRenamed({"forecast_ts_utc": "obs_ts_utc", "value": "temp_c"})
+    pairs = issue_values(with_actual(predicted, last_observed(observed)))
+    return pairs.withColumn("forecast_error", F.expr("pred_temp_c - temp_c")).select(FORECAST_ERRORS.schema.names)

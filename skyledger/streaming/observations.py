@@ -6,26 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger import schemas
+from skyledger.functions.values import rows_having
 from skyledger.operators import daily, dashboards, history, marts, records
+from skyledger.operators.hourly import HOUR_KEY
 from skyledger.plans.quarantine import quarantining
 from skyledger.schemas import INT, LONG, POINT, REAL, TIME, columns
 from skyledger.session import cached
 from skyledger.sources.tables import REJECTED_RECORDS, TEMP_TRENDS, Table, by_week
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.sink import once_per_batch
+from skyledger.streaming.touched import TouchedDays
 
 _OBSERVATION = columns(lat=REAL, lon=REAL, obs_ts_utc=TIME)
 
-CURRENT_READINGS = Table(
-    "current_readings",
+READING_LOG = Table(
+    "reading_log",
     columns(**{name: schemas.HOURLY[name].dataType for name in daily.READING_COLUMNS}),
     by_week("obs_ts_utc"),
 )
 LIVE_DAILY = Table("live_daily", columns(schemas.DAILY_WEATHER, readings=LONG), by_week("obs_date"))
 
-OBSERVATION_LOADS = Table(
-    "observation_loads", columns(_OBSERVATION, load_ts_utc=TIME, temp_c=REAL), by_week("obs_ts_utc")
-)
+LOAD_LOG = Table("load_log", columns(_OBSERVATION, load_ts_utc=TIME, temp_c=REAL), by_week("obs_ts_utc"))
 OBSERVATION_HISTORY = Table(
     "observation_history",
     columns(_OBSERVATION, version=INT, temp_c=REAL, valid_from=TIME, valid_to=TIME),
@@ -53,35 +54,30 @@ TREND_TOTALS = Table("trend_totals", schemas.DAILY_TOTALS, TEMP_TRENDS.partition
 def roll_up_days(hourly: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep a daily table current as hours and their corrections arrive.
 
-    A correction may take back a day's extreme, which no running total could undo. So the current reading
-    of every hour is stored, and the weeks that a batch touches are rolled up again from those.
+    A correction may take back a day's extreme, which no running total could undo. So the readings are
+    logged, and the days that a batch touches are rolled up again from the log.
     """
 
-    def corrected(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return daily.current_readings(stored.unionByName(arrived))
-
     def apply(store: Warehouse, batch: DataFrame, _: str) -> None:
-        weeks = CURRENT_READINGS.partitions_of(batch)
-        store.replace(LIVE_DAILY, daily.days_of(store.upsert(CURRENT_READINGS, batch, corrected, weeks)), weeks)
+        days = TouchedDays(store, READING_LOG, batch, ["location_name"], "obs_ts_utc")
+        days.rewrite(LIVE_DAILY, daily.day_figures(days.log(daily.current_readings)), "obs_date")
 
-    return once_per_batch(hourly.select(daily.READING_COLUMNS), warehouse, "roll_up_days", apply)
+    readings = rows_having(hourly.select(READING_LOG.schema.names), *HOUR_KEY)
+    return once_per_batch(readings, warehouse, "roll_up_days", apply)
 
 
 def track_observations(hourly: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the type-2 history of observed temperatures.
 
-    Loads that changed nothing are stored too: they open a version if another load turns up before them.
+    Loads that changed nothing stay in the log: they open a version if another load turns up before them.
     """
 
-    def all_loads(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return history.observation_loads(stored.unionByName(arrived))
-
     def apply(store: Warehouse, batch: DataFrame, _: str) -> None:
-        weeks = OBSERVATION_LOADS.partitions_of(batch)
-        loads = store.upsert(OBSERVATION_LOADS, batch, all_loads, weeks)
-        store.replace(OBSERVATION_HISTORY, history.observation_versions(loads), weeks)
+        days = TouchedDays(store, LOAD_LOG, batch, POINT, "obs_ts_utc")
+        days.rewrite(OBSERVATION_HISTORY, history.observation_versions(days.log(history.observation_loads)))
 
-    return once_per_batch(hourly.select(OBSERVATION_LOADS.schema.names), warehouse, "track_observations", apply)
+    loads = rows_having(hourly.select(LOAD_LOG.schema.names), *history.OBSERVATION_KEY)
+    return once_per_batch(loads, warehouse, "track_observations", apply)
 
 
 def publish_sliding_kpis(hourly: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -16,6 +16,7 @@ from skyledger.session import cached, spread
 from skyledger.sources.tables import HOURLY, RAW, REJECTED_PAYLOADS, REJECTED_RESPONSES, Table, by_month
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.sink import once_per_batch
+from skyledger.streaming.touched import TouchedDays
 
 # Which landed file each raw key was last taken from, so that an earlier file arriving late cannot win.
 RAW_FILES = Table(
@@ -48,13 +49,11 @@ def merge_responses(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 def unpack_payloads(raw_rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the hourly table at the newest delivered values. Its load time is the payload's ingest time."""
 
-    def newest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        return current_hours(stored.unionByName(delivered))
-
     def apply(store: Warehouse, batch: DataFrame, load_id: str) -> None:
         with cached(payloads.screen_payloads(spread(batch))) as screened:
             with quarantining(store, REJECTED_PAYLOADS, screened.where("reason IS NOT NULL"), load_id):
-                store.upsert(HOURLY, payloads.hourly_rows(screened.where("reason IS NULL")), newest)
+                hours = payloads.hourly_rows(screened.where("reason IS NULL"))
+                TouchedDays(store, HOURLY, hours, ["location_name"], "obs_ts_utc").merge(current_hours)
 
     return once_per_batch(raw_rows, warehouse, "unpack_payloads", apply)
 

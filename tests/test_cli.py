@@ -1,9 +1,15 @@
 """The command line."""
 
+import pytest
+
 from skyledger.cli import main
+from skyledger.learning.catalog import TRAINERS
+from skyledger.plans.catalog import MAINTENANCE_JOBS
 from skyledger.queries.catalog import QUERIES
+from skyledger.queries.common import trial_warehouse
+from skyledger.sources.tables import DAILY, FORECAST, HISTORY, HOURLY, RAW, SITES
 from tests.odd_data import write_input
-from tests.rows import forecast, landed, values
+from tests.rows import forecast, landed, payload, site, values
 
 
 def test_set_up_stream_run_and_query_a_warehouse(spark, tmp_path, capsys):
@@ -31,3 +37,26 @@ def test_ready_made_queries_are_listed_and_shown(spark, odd_dir, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
     assert main(["query", "dashboard_summary_kpis", odd_dir]) == 0
     assert "obs_count" in capsys.readouterr().out
+
+
+def test_fetched_responses_and_bodies_kept_apart_can_be_run(warehouse, tmp_path):
+    root, run_until_hourly = warehouse.folder.root, ["--last-step", "hourly", "--run-time"]
+    write_input("sites", [site("Alder", 1.0)], tmp_path / "sites.parquet")
+    write_input("landed_payloads", [landed(1, location_name="Birch", response_text=None)], tmp_path / "log.parquet")
+    (tmp_path / "1.json").write_text(payload([7]))
+
+    assert main(["adopt", root, "sites", str(tmp_path / "sites.parquet")]) == 0
+    assert main(["fetch", root, str(tmp_path / "landed"), "--url", tmp_path.as_uri() + "/{lat}.json"]) == 0
+    assert main(["run", root, str(tmp_path / "landed"), *run_until_hourly, "2026-04-01"]) == 0
+    assert main(["run", root, f"{tmp_path}/log.parquet", f"--bodies={tmp_path}", *run_until_hourly, "2026-04-02"]) == 0
+    assert values(warehouse.read(HOURLY), "location_name", "temp_c") == [("Alder", 7), ("Birch", 7)]
+
+
+@pytest.mark.parametrize(
+    ("command", "name"), [("maintain", job) for job in MAINTENANCE_JOBS] + [("train", model) for model in TRAINERS]
+)
+def test_maintenance_and_training_write_to_the_warehouse(spark, odd_dir, command, name):
+    warehouse = trial_warehouse(spark, odd_dir, SITES, RAW, HOURLY, DAILY, FORECAST, HISTORY)
+    version = warehouse.version()
+    assert main([command, warehouse.folder.root, name, "--run-time", "2026-04-01"]) == 0
+    assert warehouse.version() > version

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.learning import correction
-from skyledger.operators import daily, forecasts, history, hourly, ingest, raw
+from skyledger.operators import daily, history, hourly, ingest, raw, skew, verification
 from skyledger.queries.catalog import QUERIES
 from skyledger.session import cached, materialize
 from tests import rows
@@ -14,6 +14,7 @@ from tests.rows import RUN, at, day, frame
 
 # Thresholds so low that a few thousand rows count as too many to broadcast or to leave to one task.
 AS_IF_HUGE = {
+    skew.BUSY_KEY_ROWS: "1000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000",
@@ -52,11 +53,18 @@ def test_a_payload_is_parsed_once(spark, data_dir, capsys, name):
         ("dashboard_range_series", 1),
         ("snapshot_as_of", 1),
         ("calendar_trends", 2),
-        ("day_ahead_consensus", 2),
-        ("hourly_fill_gaps", 2),
-        ("hourly_quality_flags", 2),
-        ("smoothed_daily_temps", 2),
-        ("warm_spells", 2),
+        ("day_ahead_consensus", 1),
+        ("degree_days", 1),
+        ("hourly_fill_gaps", 1),
+        ("hourly_quality_flags", 1),
+        ("latest_forecasts", 1),
+        ("local_day_rollup", 1),
+        ("rain_events", 1),
+        ("smoothed_daily_temps", 1),
+        ("snapshot_audit", 1),
+        ("snapshot_key_collisions", 1),
+        ("warm_spells", 1),
+        ("yearly_climate_indices", 1),
     ],
 )
 def test_windows_share_their_shuffle_and_stay_in_the_jvm(spark, data_dir, capsys, name, shuffles):
@@ -71,19 +79,20 @@ def test_corrections_are_settled_before_the_shuffle_too(spark, capsys):
 
 
 @pytest.fixture
-def crowded(spark):
-    """Makes a table in which one row has been repeated thousands of times, spread over several tasks."""
-    for name, value in AS_IF_HUGE.items():
-        spark.conf.set(name, value)
+def crowded(spark, settings, monkeypatch):
+    """Makes a table in which one row has been repeated thousands of times, spread over several tasks.
+
+    It is treated as if it had too many busy keys to list, which leaves it to Spark to split them.
+    """
+    settings(AS_IF_HUGE)
+    monkeypatch.setattr(skew, "_MOST_LISTED", 0)
 
     def repeated(row):
         one = frame(spark, [row])
         copies = spark.range(40_000, numPartitions=4).select(one.select(F.struct("*")).scalar().alias("row"))
         return materialize(copies.select("row.*"))
 
-    yield repeated
-    for name in AS_IF_HUGE:
-        spark.conf.unset(name)
+    return repeated
 
 
 def assert_splits_the_busy_key(result, capsys):
@@ -92,7 +101,7 @@ def assert_splits_the_busy_key(result, capsys):
 
 
 def test_a_busy_target_is_split_when_forecasts_meet_actuals(spark, crowded, capsys):
-    assert_splits_the_busy_key(forecasts.accuracy_by_lead(crowded(rows.forecast()), crowded(rows.obs())), capsys)
+    assert_splits_the_busy_key(verification.accuracy_by_lead(crowded(rows.forecast()), crowded(rows.obs())), capsys)
 
 
 def test_a_busy_point_is_split_when_forecasts_are_corrected(spark, crowded, capsys):

@@ -5,23 +5,40 @@ import importlib.util
 
 import pytest
 
+from skyledger.operators.skew import BUSY_KEY_ROWS
 from skyledger.queries.catalog import QUERIES
 from skyledger.session import side_by_side
 from tests.compare import assert_same_rows, run_sql
 
+WITH_A_ROUTE_FOR_BUSY_KEYS = [
+    *["daily_archive_upsert", "hourly_upsert_from_raw", "local_day_rollup", "payload_revisions"],
+    *["felt_temperature_days", "hourly_fill_gaps", "hourly_gaps", "hourly_quality_flags", "rain_events"],
+    *["degree_days", "smoothed_daily_temps", "temp_anomaly_vs_normal", "warm_spells", "yearly_climate_indices"],
+    *["day_ahead_consensus", "forecast_accuracy_by_lead", "forecast_skill_vs_persistence", "latest_forecasts"],
+    *["nearest_site_accuracy", "snapshot_audit", "snapshot_compact", "snapshot_key_collisions"],
+    *["snapshot_final_table", "snapshot_value_changes", "stream_forecast_errors", "stream_observation_history"],
+]
+
 
 def statement_of(name: str) -> str | None:
     module = f"{QUERIES[name].__module__}_sql"
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
+def assert_matches_its_sql(spark, name, folder):
+    expected = run_sql(statement_of(name), folder)
+    assert len(expected) > 0
+    assert_same_rows(QUERIES[name](spark, folder).toArrow(), expected)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
 def test_query_matches_its_sql(spark, data_dir, odd_dir, name):
-    def check(folder):
-        expected = run_sql(statement_of(name), folder)
-        assert len(expected) > 0
-        assert_same_rows(QUERIES[name](spark, folder).toArrow(), expected)
-
     with side_by_side(spark) as start:
-        start(check, data_dir)
-        start(check, odd_dir)
+        start(assert_matches_its_sql, spark, name, data_dir)
+        start(assert_matches_its_sql, spark, name, odd_dir)
+
+
+@pytest.mark.parametrize("name", WITH_A_ROUTE_FOR_BUSY_KEYS)
+def test_query_matches_its_sql_when_many_keys_count_as_busy(spark, odd_dir, settings, name):
+    settings({BUSY_KEY_ROWS: "4"})
+    assert_matches_its_sql(spark, name, odd_dir)

@@ -18,11 +18,11 @@ from skyledger.sources.tables import (
     REJECTED_RESPONSES,
     TEMP_TRENDS,
 )
-from skyledger.streaming import forecasts, observations, payloads
+from skyledger.streaming import forecasts, observations, payloads, touched
 from skyledger.streaming.catalog import JOB_INPUTS, JOBS, on_inbox
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_data import write_input
-from tests.rows import at, forecast, landed, obs, raw, values
+from tests.rows import at, forecast, frame, landed, obs, raw, values
 
 RESULTS = {
     "merge_responses": (RAW, streams_sql.STREAM_INGEST_MERGE),
@@ -105,3 +105,19 @@ def test_unusable_payloads_and_forecasts_are_set_aside_with_a_reason(warehouse,
     assert values(warehouse.read(REJECTED_PAYLOADS), "reason") == ["no_hourly", "no_name"]
     reasons = ["issued_after_target", "no_coordinates", "no_model", "no_time", "no_value"]
     assert values(warehouse.read(REJECTED_FORECASTS), "reason") == reasons
+
+
+def test_a_log_is_compacted_after_many_batches_and_still_lets_a_correction_win(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(touched, "MOST_APPENDS", 2)
+    for loaded, temp in [(5, 30.0), (9, 20.0), (7, 40.0), (8, 50.0)]:
+        deliver(observations.roll_up_days, hourly_obs=[obs(at(), temp, load_ts_utc=at(loaded)), obs(at(1), 10.0)])
+    assert values(warehouse.read(observations.READING_LOG), "temp_c") == [10, 10, 20, 50]
+    assert values(warehouse.read(observations.LIVE_DAILY), "temp_max", "readings") == [(20, 2)]
+
+
+def test_a_batch_meets_only_the_stored_rows_of_its_own_places_and_dates(spark, warehouse):
+    stored = [obs(at(0), 1.0), obs(at(-24), 2.0), obs(at(0), 3.0, location_name="Birch"), obs(at(days=9), 4.0)]
+    warehouse.replace(HOURLY, frame(spark, [*stored, obs(at(0), 5.0, location_name=None)]))
+    days = touched.TouchedDays(warehouse, HOURLY, frame(spark, [obs(at(5), 6.0)]), ["location_name"], "obs_ts_utc")
+    days.merge(lambda met: met.withColumn("temp_c", -met.temp_c))
+    assert values(warehouse.read(HOURLY), "temp_c") == [-6, -1, 2, 3, 4, 5]

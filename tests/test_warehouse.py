@@ -104,3 +104,15 @@ def test_setup_again_empties_the_main_tables_but_not_the_stage(spark, warehouse)
     create_tables(warehouse)
     assert (warehouse.read(RAW).count(), warehouse.read(RAW_STAGE).count()) == (0, 1)
     assert values(list_columns(warehouse)) == listing
+
+
+def test_appending_adds_rows_and_leaves_the_stored_files_alone(spark, warehouse, three_weeks, tmp_path):
+    before = set(warehouse.replace(HOURLY, three_weeks).inputFiles())
+    warehouse.append(HOURLY, frame(spark, [obs(at(), 4.0)]), [WEEK_ONE])
+    assert before < set(warehouse.read(HOURLY).inputFiles())
+    assert (temps(warehouse, [WEEK_ONE]), warehouse.write_counts(HOURLY)[WEEK_ONE]) == ([1, 4], 2)
+    assert warehouse.unused_folders() == []
+
+    warehouse.adopt(HOURLY, str(tmp_path / "outside"))
+    with pytest.raises(LoadError, match="adopted"):
+        warehouse.append(HOURLY, three_weeks, [WEEK_ONE])
