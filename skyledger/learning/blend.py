@@ -13,7 +13,7 @@ from skyledger.learning import correction
 from skyledger.learning.quality import report_quality
 from skyledger.operators.forecasts import TARGET_KEY, complete, lead, lead_day, model_votes
 from skyledger.schemas import INT, REAL, TEXT, columns
-from skyledger.session import cached, checkpoint
+from skyledger.session import cached, materialize
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -65,7 +65,7 @@ def train(warehouse: Warehouse, forecasts: DataFrame, hourly: DataFrame, cutoff:
     with cached(past.select(*correction.ISSUE_COLUMNS, "temp_c")) as examples, warehouse.transaction():
         offsets = warehouse.replace(OFFSETS, correction.fit(examples))
         weights = warehouse.replace(WEIGHTS, fit(examples, offsets))
-    blended = checkpoint(predict(votes(forecasts.where(F.col("forecast_ts_utc") >= moment(cutoff))), offsets, weights))
+    blended = materialize(predict(votes(forecasts.where(F.col("forecast_ts_utc") >= moment(cutoff))), offsets, weights))
     report_quality(
         warehouse,
         "blend",

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from skyledger.functions.values import rows_having, total
+from skyledger.functions.values import is_finite, rows_having, total
+from skyledger.operators.skew import per_location
 from skyledger.schemas import INT, REAL, columns
-from skyledger.session import checkpoint, small_frame
+from skyledger.session import materialize, small_frame
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -26,6 +27,7 @@ MODEL = Table(
 _CONSTANT_BELOW = 1e-9
 
 
+@per_location
 def climates(daily: DataFrame, min_days: int = 180) -> DataFrame:
     """The features of each location that has values on enough dates."""
     return (
@@ -48,7 +50,7 @@ def _scaled(shift: list[float], factor: list[float]) -> list[Column]:
 
 def fit(locations: DataFrame, groups: int = 6, seed: int = 1) -> DataFrame:
     """The scaling and the centres of at most ``groups`` groups; no rows without locations."""
-    spark = locations.sparkSession
+    spark, locations = locations.sparkSession, locations.where(is_finite(total(map(F.col, FEATURES))))
     shift, deviations = locations.select(
         F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))
     ).first()
@@ -78,5 +80,5 @@ def predict(locations: DataFrame, model: DataFrame) -> DataFrame:
 
 def train(warehouse: Warehouse, daily: DataFrame) -> DataFrame:
     """Fit and store the groups, and return each location's features and group."""
-    locations = checkpoint(climates(daily))
+    locations = materialize(climates(daily))
     return predict(locations, warehouse.replace(MODEL, fit(locations)))

@@ -13,7 +13,7 @@ from skyledger.learning.group_means import GroupMeans
 from skyledger.learning.quality import report_quality
 from skyledger.operators.forecasts import actuals, issue_values, issued_ahead, with_actual
 from skyledger.schemas import POINT, REAL, TEXT, columns
-from skyledger.session import checkpoint
+from skyledger.session import materialize
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -59,7 +59,7 @@ def train(warehouse: Warehouse, forecasts: DataFrame, hourly: DataFrame, cutoff:
     """Fit on targets before ``cutoff``, and return the forecasts issued since then with their correction."""
     model = warehouse.replace(MODEL, fit(issue_values(examples_before(issued_ahead(forecasts), hourly, cutoff))))
     corrected = predict(issues_from(forecasts, hourly, cutoff), model)
-    scored = checkpoint(corrected.select(*ISSUE_COLUMNS, "corrected_temp_c", "temp_c"))
+    scored = materialize(corrected.select(*ISSUE_COLUMNS, "corrected_temp_c", "temp_c"))
     report_quality(
         warehouse,
         "correction",

@@ -40,7 +40,7 @@ class ShiftTest:
     region_km: float = 100.0
     min_neighbours: int = 2
     min_days: int = 20
-    min_shift_c: float = 0.8
+    min_shift_c: float = 0.5
     min_score: float = 8.0
 
 
@@ -92,7 +92,7 @@ def _around(locations: DataFrame, regions: DataFrame) -> DataFrame:
     """``regions`` cut down to those whose mean one of the locations enters."""
     members = regions.select("location_name", "region", F.explode("reach").alias("entered"))
     touched = members.join(locations, "location_name", "left_semi").select("entered").distinct()
-    reach = F.collect_list("entered").alias("reach")
+    reach = F.sort_array(F.collect_list("entered")).alias("reach")
     return members.join(touched, "entered").groupBy("location_name", "region").agg(reach)
 
 
@@ -109,10 +109,13 @@ def _differences(series: DataFrame, regions: DataFrame, segments: DataFrame, tes
     levelled = _with_segment(series.join(regions, "location_name"), segments).withColumn(
         "weather", F.expr("temp_mean - nvl(level, 0)")
     )
+    # Close locations enter the same regions, so they are added up before they are handed to each of those.
     regional = (
-        levelled.select(F.explode("reach").alias("region"), "obs_date", "weather")
+        levelled.groupBy("reach", "obs_date")
+        .agg(F.sum("weather").alias("summed"), F.count("*").alias("locations"))
+        .withColumn("region", F.explode("reach"))
         .groupBy("region", "obs_date")
-        .agg(F.sum("weather").alias("summed"), (F.count("*") - 1).alias("neighbours"))
+        .agg(F.sum("summed").alias("summed"), (F.sum("locations") - 1).alias("neighbours"))
         .where(F.col("neighbours") >= test.min_neighbours)
     )
     return levelled.join(regional, ["region", "obs_date"]).selectExpr(

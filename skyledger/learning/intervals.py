@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import HOUR, moment, step_number
+from skyledger.functions.times import HOUR, step_number
 from skyledger.learning import correction
 from skyledger.learning.quality import report_quality
 from skyledger.operators.forecasts import issue_values, issued_ahead, lead_day
 from skyledger.schemas import INT, REAL, TEXT, columns
-from skyledger.session import cached, checkpoint, materialize
+from skyledger.session import cached, materialize
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -67,7 +67,7 @@ def train(warehouse: Warehouse, forecasts: DataFrame, hourly: DataFrame, cutoff:
     with cached(past.select(*correction.ISSUE_COLUMNS, "temp_c")) as examples, warehouse.transaction():
         offsets = warehouse.replace(OFFSETS, correction.fit(examples))
         bands = warehouse.replace(BANDS, fit(examples))
-    scored = checkpoint(predict(correction.issues_from(forecasts, hourly, cutoff), offsets, bands))
+    scored = materialize(predict(correction.issues_from(forecasts, hourly, cutoff), offsets, bands))
     report_quality(
         warehouse,
         "intervals",

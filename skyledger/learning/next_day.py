@@ -19,7 +19,7 @@ from skyledger.operators.forecasts import last_observed, observed_temps
 from skyledger.operators.skew import by_key, grouping
 from skyledger.plans.transform import add_forecasts
 from skyledger.schemas import POINT, REAL, TEXT, columns
-from skyledger.session import checkpoint, small_frame
+from skyledger.session import materialize, small_frame
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -100,7 +100,7 @@ def predict(new_cases: DataFrame, model: DataFrame) -> DataFrame:
 def train(warehouse: Warehouse, hourly: DataFrame, cutoff: datetime, run_ts: datetime) -> DataFrame:
     """Fit on actuals before ``cutoff``, then issue and store forecasts for each midnight before ``run_ts``."""
     issued = F.col("issued_ts_utc")
-    all_cases = checkpoint(cases(hourly.where(F.col("obs_ts_utc") < moment(run_ts))))
+    all_cases = materialize(cases(hourly.where(F.col("obs_ts_utc") < moment(run_ts))))
     with warehouse.transaction():
         model = warehouse.replace(MODEL, fit(all_cases.where(F.col("forecast_ts_utc") < moment(cutoff))))
         predicted = predict(all_cases.where((issued >= moment(cutoff)) & (issued < moment(run_ts))), model)

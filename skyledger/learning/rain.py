@@ -14,7 +14,7 @@ from skyledger.operators.daily import DATE_KEY
 from skyledger.operators.ranking import newest_value
 from skyledger.operators.skew import per_location
 from skyledger.schemas import REAL, TEXT, columns
-from skyledger.session import checkpoint
+from skyledger.session import materialize
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -47,7 +47,7 @@ def predict(days: DataFrame, model: DataFrame) -> DataFrame:
 
 def train(warehouse: Warehouse, daily: DataFrame, cutoff: date) -> DataFrame:
     """Fit on the dates before ``cutoff``, and return the later ones with their chance and what happened."""
-    days = checkpoint(examples(daily))
+    days = materialize(examples(daily))
     known = days.where(F.col("obs_date") < cutoff)
     scored = predict(days.where(F.col("obs_date") >= cutoff), warehouse.replace(MODEL, fit(known)))
     report_quality(

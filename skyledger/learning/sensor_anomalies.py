@@ -23,7 +23,7 @@ from skyledger.operators.hourly import HOUR_KEY, current_hours
 from skyledger.operators.series import HOUR_MICROS, in_overlapping_blocks, is_impossible
 from skyledger.operators.skew import per_location
 from skyledger.schemas import LONG, MEASURES, REAL, TEXT, columns
-from skyledger.session import checkpoint
+from skyledger.session import materialize
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -137,7 +137,7 @@ def predict(hours: DataFrame, model: DataFrame) -> DataFrame:
 
 def train(warehouse: Warehouse, hourly: DataFrame, min_score: float = 5.0) -> DataFrame:
     """Fit and store the model, and return every suspicious hour, ranked within its location by ``place``."""
-    hours = checkpoint(features(hourly))
+    hours = materialize(features(hourly))
     suspicious = predict(hours, warehouse.replace(MODEL, fit(hours))).where(F.col("score") >= min_score)
     worst_first = Window.partitionBy("location_name").orderBy(F.desc("score"), "obs_ts_utc")
     return suspicious.withColumn("place", F.row_number().over(worst_first))

@@ -14,6 +14,7 @@ from skyledger.operators import marts
 from skyledger.operators.joins import join_null_safe
 from skyledger.operators.ranking import top_rows
 from skyledger.operators.records import in_date_range
+from skyledger.operators.skew import by_key, grouping
 from skyledger.schemas import POINT
 
 
@@ -135,21 +136,23 @@ def preview_sample(hourly: DataFrame, size: int = 50, seed: int = 0) -> DataFram
     waiting times, the step from the k-th to the next is again exponential, with rate ``n - k``.
     """
     row = [*POINT, "obs_ts_utc", "temp_c"]
-    distinct = rows_having(hourly.select(row), *row).groupBy(*row).agg(F.count("*").alias("copies"))
 
     def add_step(waited: Column, drawn: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(*row, drawn, F.lit(seed)), 11) + 1) / 2.0**53
         return waited - F.log(uniform) / (F.col("copies") - drawn)
 
-    draws = distinct.withColumn(
-        "copy", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1))
-    ).select(*row, F.aggregate(F.sequence(F.lit(0), "copy"), F.lit(0.0), add_step).alias("waited"))
-    weights = (
-        distinct.groupBy(*POINT)
-        .agg(F.sum("copies").alias("rows"))
-        .select(*POINT, (F.col("rows") / F.least("rows", F.lit(size))).alias("weight"))
-    )
-    return top_rows(draws, POINT, ["waited"], size).join(weights, POINT).select(*row, "weight")
+    def draw(rows: DataFrame) -> DataFrame:
+        draws = (
+            rows.groupBy(grouping(rows, *row))
+            .agg(F.count("*").alias("copies"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1)))
+            .withColumn("waited", F.aggregate(F.sequence(F.lit(0), "copy"), F.lit(0.0), add_step))
+        )
+        return top_rows(draws, POINT, ["waited"], size)
+
+    observations = rows_having(hourly.select(row), *row)
+    weights = observations.groupBy(*POINT).agg((F.count("*") / F.least(F.count("*"), F.lit(size))).alias("weight"))
+    return by_key(observations, POINT, draw).join(weights, POINT).select(*row, "weight")
 
 
 def temperature_map(totals: DataFrame, tile_degrees: Sequence[int] = (1, 5, 30)) -> DataFrame:

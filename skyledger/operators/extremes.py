@@ -28,12 +28,11 @@ def _settled_days(daily: DataFrame) -> DataFrame:
 
 def _readings(daily: DataFrame) -> DataFrame:
     """A ``reading`` per location, date and ``category``. The lower its ``mildness``, the more extreme it is."""
-    categories = _settled_days(daily).selectExpr(
-        *DATE_KEY, "temp_max AS hottest", "temp_min AS coldest", "IF(precip_total > 0, precip_total, NULL) AS wettest"
-    )
+    categories = "stack(3, 'hottest', temp_max, 'coldest', temp_min, 'wettest', precip_total) AS (category, reading)"
     return (
-        categories.unpivot(DATE_KEY, None, "category", "reading")
-        .where(F.col("reading").isNotNull())
+        _settled_days(daily)
+        .selectExpr(*DATE_KEY, categories)
+        .where("IF(category = 'wettest', reading > 0, reading IS NOT NULL)")
         .withColumn("mildness", F.expr("IF(category = 'coldest', reading, -reading)"))
     )
 
@@ -44,6 +43,7 @@ def daily_top(daily: DataFrame, places: int = 5) -> DataFrame:
     return top.select("obs_date", "category", "place", "location_name", "reading")
 
 
+@per_location
 def broken_records(daily: DataFrame, min_days: int = 28) -> DataFrame:
     """The dates that were hotter, colder or wetter than any before them at that location in that calendar month.
 

@@ -70,6 +70,17 @@ class GroupOrder:
 
         return self._with_window(rows, name, value, earlier_sum, F.sum(value), add)
 
+    def with_size(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of rows in the whole group."""
+
+        def whole_sum(of: Column, window: WindowSpec) -> Column:
+            return F.sum(of).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+        def overall(own: Column, carried: Column) -> Column:
+            return F.coalesce(carried, own)
+
+        return self._with_window(rows, name, F.lit(1), whole_sum, F.count("*"), overall)
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Slices are stored because Spark would draw other boundaries each time it computed them."""
         slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -20,7 +20,7 @@ from skyledger.operators.hourly import HOUR_KEY
 from skyledger.operators.ordered import GroupOrder
 from skyledger.operators.skew import busy_keys
 from skyledger.schemas import LONG, MEASURES, POINT, REAL, TEXT, columns
-from skyledger.session import checkpoint
+from skyledger.session import materialize
 
 # The payload's key for each measure column.
 MEASURE_KEYS = {
@@ -223,7 +223,7 @@ def schema_drift(raw: DataFrame) -> DataFrame:
     objects = with_pinned_column(raw, "is_object", is_object("response_json")).where("is_object")
     # One extra null entry per object counts the day's objects in the same pass.
     fields = F.concat(_field_paths("response_json"), F.array(F.lit(None)))
-    counts = checkpoint(
+    counts = materialize(
         objects.select(date_of("ingest_ts_utc").alias("ingest_date"), F.inline_outer(fields))
         .groupBy("ingest_date", "field_path", "json_type")
         .agg(F.count("*").alias("payloads"))

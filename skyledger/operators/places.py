@@ -1,13 +1,14 @@
 """Weather questions about neighbouring points and sites.
 
 Rows are reduced to distinct points before any distance is taken, so a busy point costs no more than another.
+A crowd of distinct points is searched from a few stand-ins, so its points are never paired with each other.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import on_globe
@@ -15,8 +16,10 @@ from skyledger.functions.times import date_of
 from skyledger.functions.values import rows_having
 from skyledger.operators import proximity
 from skyledger.operators.daily import DATE_KEY
+from skyledger.operators.joins import lookup
 from skyledger.operators.marts import DAY_KEY
-from skyledger.operators.ranking import order_statistics
+from skyledger.operators.ordered import GroupOrder
+from skyledger.operators.skew import busy_keys
 from skyledger.schemas import POINT
 from skyledger.session import materialize
 
@@ -41,15 +44,14 @@ def merge_points(records: DataFrame, link_km: float = 1.0) -> DataFrame:
         F.count("*").alias("place_points"),
         F.sum("records").alias("place_records"),
     )
-    return points.join(places, "chain").selectExpr(
+    return lookup(points, places, ["chain"]).selectExpr(
         *POINT, "least.lat AS place_lat", "least.lon AS place_lon", "place_points", "place_records"
     )
 
 
-def _links(points: DataFrame, radius_km: float) -> DataFrame:
-    """Each distinct point with each point in reach, itself included, as ``near_lat`` and ``near_lon``."""
-    points = points.select(POINT).distinct()
-    pairs = proximity.within(points, points, radius_km)
+def _links(rows: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
+    """Each distinct point of ``rows`` with each one of ``others`` in reach, as ``near_lat`` and ``near_lon``."""
+    pairs = proximity.within(rows.select(POINT).distinct(), others.select(POINT).distinct(), radius_km)
     return pairs.selectExpr(*POINT, "near.lat AS near_lat", "near.lon AS near_lon")
 
 
@@ -60,30 +62,55 @@ def _as_neighbour(rows: DataFrame) -> DataFrame:
 def neighbour_check(hourly: DataFrame, radius_km: float = 30.0, min_neighbours: int = 3) -> DataFrame:
     """Each point's daily mean temperature against the median of the other points in reach.
 
-    Neighbours are found once, not once per date.
+    Neighbours are found once, not once per date. Points with one stand-in share its middle values, and each
+    then takes its own mean out: the values from its own upwards move down by one place.
     """
     days = materialize(
         rows_having(hourly.where(on_globe()), "obs_ts_utc", "temp_c")
         .groupBy(date_of("obs_ts_utc").alias("event_date"), *POINT)
         .agg(F.avg("temp_c").alias("temp_mean"))
     )
-    others = _links(days, radius_km).where("lat != near_lat OR lon != near_lon")
-    around = order_statistics(others.join(_as_neighbour(days), ["near_lat", "near_lon"]), DAY_KEY, "temp_mean")
-    median = F.when(F.col("size") >= min_neighbours, F.col("median"))
-    return days.join(around, DAY_KEY, "left").select(
-        *days.columns,
-        F.coalesce("size", F.lit(0)).alias("neighbours"),
+    at_stand_ins = proximity.with_stand_in(days, radius_km).select(
+        "event_date", "stand_in.*", F.struct(*POINT).alias("own"), "temp_mean"
+    )
+    around = _middle_means(materialize(_links(at_stand_ins, days, radius_km)), days)
+
+    def of_others(place: int) -> Column:
+        return F.expr(f"IF(middle_{place} < temp_mean, middle_{place}, middle_{place + 1})")
+
+    neighbours = F.col("size") - 1
+    middle = F.when(neighbours % 2 == 1, of_others(0)).otherwise((of_others(0) + of_others(1)) / 2)
+    median = F.when(neighbours >= min_neighbours, middle)
+    return lookup(at_stand_ins, around, DAY_KEY).select(
+        "event_date",
+        "own.*",
+        "temp_mean",
+        neighbours.alias("neighbours"),
         median.alias("neighbour_median"),
         (F.col("temp_mean") - median).alias("deviation"),
     )
 
 
+def _middle_means(links: DataFrame, days: DataFrame) -> DataFrame:
+    """How many daily means each point has in reach on each date, and the three from place ``size div 2`` on."""
+    order = GroupOrder(DAY_KEY, ["temp_mean", "near_lat", "near_lon"])
+    from_middle = F.expr("lower + 1 - size div 2")
+
+    def middle_three(means: DataFrame) -> DataFrame:
+        ranked = order.with_size(order.with_earlier_sum(means, "lower", F.lit(1)), "size")
+        middles = [F.max(F.when(from_middle == at, F.col("temp_mean"))).alias(f"middle_{at}") for at in range(3)]
+        return order.groups(ranked, "size").agg(*middles)
+
+    in_reach = links.join(_as_neighbour(days), ["near_lat", "near_lon"])
+    return order.scan(in_reach, lambda distinct: distinct, middle_three, busy_keys(links, POINT))
+
+
 def fill_from_neighbours(sites: DataFrame, hourly: DataFrame, radius_km: float = 10.0) -> DataFrame:
     """Every site's mean temperature on every observed date, spread outwards from the sites that reported.
 
     ``fill_round`` counts the steps from a reporting site: 0 for its own value, null if none is connected.
     """
-    sites = sites.where(on_globe()).select("location_name", *POINT)
+    sites = proximity.with_stand_in(sites.where(on_globe()), radius_km).select("location_name", "stand_in.*")
     reported = materialize(
         rows_having(hourly, "obs_ts_utc")
         .groupBy("location_name", date_of("obs_ts_utc").alias("obs_date"))
@@ -92,7 +119,7 @@ def fill_from_neighbours(sites: DataFrame, hourly: DataFrame, radius_km: float =
     calendar = reported.select(F.collect_set("obs_date")).scalar()
     site_days = sites.withColumn("obs_date", F.explode(calendar)).join(reported, DATE_KEY, "left")
 
-    # Sites that share a point have the same neighbours, so they are handled as one, weighted by number.
+    # Sites that share a stand-in have the same neighbours, so they are handled as one, weighted by number.
     point_days = materialize(
         site_days.groupBy(*_POINT_DATE).agg(
             F.avg("reported").alias("value"),
@@ -100,7 +127,7 @@ def fill_from_neighbours(sites: DataFrame, hourly: DataFrame, radius_km: float =
             F.count_if(F.col("reported").isNull()).alias("empty_sites"),
         )
     )
-    estimates = _spread(point_days, _links(sites, radius_km))
+    estimates = _spread(point_days, _links(sites, sites, radius_km))
     return site_days.join(estimates, _POINT_DATE, "left").selectExpr(
         *DATE_KEY, "coalesce(reported, value) AS temp_mean", "IF(reported IS NULL, step, 0) AS fill_round"
     )

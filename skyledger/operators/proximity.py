@@ -19,6 +19,7 @@ from skyledger.functions.geo import (
 )
 from skyledger.operators.graph import connected_components
 from skyledger.schemas import POINT
+from skyledger.session import materialize
 
 # A cell with more targets than this is split into slices that are joined in different tasks.
 SLICE_ROWS = 256
@@ -92,6 +93,56 @@ def nearest_site(points: DataFrame, sites: DataFrame, radius_km: float, tie_km:
     )
 
 
+def _clumps(members: DataFrame) -> DataFrame:
+    """Each ``clump`` of positions with its ``size``, the coordinates of one member and the box around them all."""
+    return (
+        members.groupBy("clump")
+        .agg(
+            F.count("*").alias("size"),
+            F.min(F.struct(*POINT)).alias("anchor"),
+            *[F.min(axis).alias(f"{axis}_low") for axis in AXES],
+            *[F.max(axis).alias(f"{axis}_high") for axis in AXES],
+        )
+        .select("*", "anchor.*")
+        .drop("anchor")
+    )
+
+
+def with_stand_in(rows: DataFrame, radius_km: float) -> DataFrame:
+    """Add ``stand_in``: the coordinates of a point that has the very same points of ``rows`` in reach.
+
+    Searching from stand-ins only is exact and spares a crowd from pairing each of its points with every other.
+    The points of a small crowded cube differ only in which points they reach on its *rim*, about a radius away.
+    Those that agree on that share a stand-in. Points outside crowds stand for themselves.
+    """
+    members = with_position(rows.select(POINT).distinct()).withColumn("clump", grid_cell(radius_km / 4))
+    diagonal = " + ".join(f"pow({axis}_high - {axis}_low, 2)" for axis in AXES)
+    crowds = materialize(
+        _clumps(members)
+        .where(F.col("size") > SLICE_ROWS)
+        .selectExpr("clump", *POINT, f"ceil(size / {SLICE_ROWS}) AS slices", f"sqrt({diagonal}) AS width_km")
+    )
+    if crowds.isEmpty():
+        return rows.withColumn("stand_in", F.struct(*POINT))
+
+    rim = (
+        within(members.select(POINT), crowds, 1.5 * radius_km)
+        .where(F.abs(F.col("distance_km") - radius_km) <= F.col("near.width_km") * 1.01)
+        .selectExpr("near.clump", "explode(sequence(0, near.slices - 1)) AS slice", "struct(lat, lon) AS on_rim")
+    )
+    reached = F.when(F.col("on_rim").isNotNull() & (distance_km("on_rim") <= radius_km), F.xxhash64("on_rim"))
+    views = materialize(
+        members.join(crowds.select("clump", "slices"), "clump")
+        .withColumn("slice", F.pmod(F.xxhash64(*POINT), "slices"))
+        .join(rim, ["clump", "slice"], "left")
+        .groupBy("clump", *POINT)
+        .agg(F.xxhash64("clump", F.count(reached), F.bit_xor(reached)).alias("view"))
+    )
+    stand_ins = materialize(views.groupBy("view").agg(F.min(F.struct(*POINT)).alias("stand_in")))
+    in_crowds = views.join(stand_ins, "view").select(*POINT, "stand_in")
+    return rows.join(in_crowds, POINT, "left").withColumn("stand_in", F.coalesce("stand_in", F.struct(*POINT)))
+
+
 def chain_points(points: DataFrame, link_km: float) -> DataFrame:
     """Add a ``chain`` number that distinct points share if steps of at most ``link_km`` connect them.
 
@@ -103,19 +154,9 @@ def chain_points(points: DataFrame, link_km: float) -> DataFrame:
     if side_km < SMALLEST_CELL_KM:
         raise ValueError(f"link_km must be at least {2 * SMALLEST_CELL_KM}.")
     members = with_position(points).withColumn("clump", grid_cell(side_km))
-    clumps = (
-        members.groupBy("clump")
-        .agg(
-            F.min(F.struct(*POINT)).alias("anchor"),
-            *[F.min(axis).alias(f"{axis}_low") for axis in AXES],
-            *[F.max(axis).alias(f"{axis}_high") for axis in AXES],
-        )
-        .select("*", "anchor.*")
-        .drop("anchor")
-    )
     gap_to_box = " + ".join(f"pow(greatest(near.{a}_low - {a}, {a} - near.{a}_high, 0), 2)" for a in AXES)
     candidates = (
-        with_position(within(members.select(*POINT, "clump"), clumps, 2 * link_km))
+        with_position(within(members.select(*POINT, "clump"), _clumps(members), 2 * link_km))
         .where(f"clump < near.clump AND sqrt({gap_to_box}) <= {link_km * 1.000001}D")
         .selectExpr(*POINT, "clump AS a", "near.clump AS b")
     )

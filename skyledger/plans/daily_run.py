@@ -17,11 +17,20 @@ from skyledger.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 STEPS = ["ingest", "hourly", "daily", "final", "validate", "marts", "not_null", "history"]
+# The mark that holds the label of the latest run and its finished steps.
+PROGRESS = "daily_run.progress"
 
 
 def finished_steps(warehouse: Warehouse, run_ts: datetime) -> list[str]:
-    """The steps that the run at ``run_ts`` has completed so far."""
-    return warehouse.mark(run_id(run_ts), [])
+    """The steps that the run at ``run_ts`` no longer has to do.
+
+    Once a later run has begun, that is all of them: carrying on would stamp its rows with an earlier time.
+    """
+    latest_run, steps = warehouse.mark(PROGRESS) or ("", [])
+    if latest_run > run_id(run_ts):
+        log.warning("%s has been overtaken by %s, so it has nothing left to do", run_id(run_ts), latest_run)
+        return STEPS
+    return steps if latest_run == run_id(run_ts) else []
 
 
 def run_daily(
@@ -55,5 +64,5 @@ def run_daily(
         log.info("%s: starting step %s", run_id(run_ts), step)
         with warehouse.transaction():
             actions[step]()
-            warehouse.set_mark(run_id(run_ts), [*finished_steps(warehouse, run_ts), step])
+            warehouse.set_mark(PROGRESS, [run_id(run_ts), STEPS[: STEPS.index(step) + 1]])
     return to_do

@@ -6,8 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from skyledger.functions.values import all_present
 from skyledger.operators import marts, records, validation
 from skyledger.plans.quarantine import quarantining, run_id
+from skyledger.schemas import POINT
 from skyledger.session import cached, side_by_side
 from skyledger.sources.tables import (
     DAILY,
@@ -62,5 +64,7 @@ def load_report(warehouse: Warehouse) -> DataFrame:
 
 def not_null_report(warehouse: Warehouse) -> DataFrame:
     """Run the not-null tests on the staging view and the stored marts."""
+    # The view's date is null only if its time is. Asking for stored nulls lets Parquet skip the files without any.
+    incomplete = warehouse.read(FINAL).where(~all_present("event_ts_utc", *POINT, "record_type"))
     stored_marts = {table.name: warehouse.read(table) for table, _ in MARTS}
-    return validation.not_null_report({STAGING_VIEW: records.stage(warehouse.read(FINAL)), **stored_marts})
+    return validation.not_null_report({STAGING_VIEW: records.stage(incomplete), **stored_marts})

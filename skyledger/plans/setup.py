@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from skyledger.operators.records import stage
+from skyledger.plans.daily_run import PROGRESS
 from skyledger.plans.marts import STAGING_VIEW
 from skyledger.schemas import INT, TEXT, columns
 from skyledger.session import small_frame
@@ -15,8 +16,12 @@ _LISTING = columns(table_name=TEXT, column_name=TEXT, column_position=INT, data_
 
 
 def create_tables(warehouse: Warehouse) -> None:
-    """Create or empty the five main tables, and create the staging twin of raw unless it exists."""
+    """Create or empty the five main tables, and create the staging twin of raw unless it exists.
+
+    The progress of the daily job is forgotten along with its rows, so any run can be done afresh.
+    """
     with warehouse.transaction():
+        warehouse.set_mark(PROGRESS, None)
         for table in (RAW, HOURLY, DAILY, FORECAST, FINAL):
             warehouse.create(table)
         if not warehouse.exists(RAW_STAGE):

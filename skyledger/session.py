@@ -23,6 +23,8 @@ SETTINGS = {
     # Weather rows take only a few bytes each in Parquet, so splits of the usual size would make very long tasks.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
+    # A task that writes no more partitions than this need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # One daily run generates more classes than the default cache holds, and a stream's session should share them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -30,7 +32,6 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.checkpoint.compress": "true",
     # Recording the Python call site of every column expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -64,17 +65,11 @@ def new_shared_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` into the shared folder and cut its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
 def materialize(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` as a table in the shared folder and read it back.
+    """Cut the lineage of ``frame`` by writing it as a table in the shared folder and reading it back.
 
-    Loops use this rather than ``checkpoint``: the planner then sees each step's true size, whereas a
-    checkpoint inherits an estimate that every further join multiplies.
+    Unlike ``DataFrame.checkpoint``, this compresses well, lets readers skip columns and shows the planner the
+    true size. A checkpoint inherits an estimate, which every further join of a loop multiplies.
     """
     path = new_shared_path(frame.sparkSession, "step")
     frame.write.parquet(path)

@@ -60,8 +60,10 @@ class Commits:
         self._last_read = (0, State())
 
     def latest(self) -> tuple[int, State]:
-        """The number of the last commit and the state that it left."""
-        number = self._folder.count("_commits")
+        """The number of the last commit and the state that it left. Only the first call lists the folder."""
+        number = self._last_read[0] or self._folder.count("_commits")
+        while self._folder.exists(_file_name(number + 1)):
+            number += 1
         if number != self._last_read[0]:
             stored = json.loads(self._folder.read_text(_file_name(number)))
             tables = {name: TableFiles(**files) for name, files in stored["tables"].items()}

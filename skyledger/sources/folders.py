@@ -26,6 +26,10 @@ class Folder:
         """The number of entries in a subfolder."""
         return len(self._listing(name))
 
+    def exists(self, name: str) -> bool:
+        """Whether there is such an entry."""
+        return self._system.exists(self._entry(name))
+
     def make(self, name: str) -> None:
         """Create a subfolder."""
         self._system.mkdirs(self._entry(name))
@@ -50,9 +54,9 @@ class Folder:
         """Give a finished entry its final name in one step. False if that name is taken."""
         target = self._entry(name)
         self._system.mkdirs(target.getParent())
-        if not self._system.exists(target) and self._system.rename(self._entry(draft), target):
+        if not self.exists(name) and self._system.rename(self._entry(draft), target):
             return True
-        if not self._system.exists(target):
+        if not self.exists(name):
             raise OSError(f"Could not rename {self.path(draft)} to {self.path(name)}.")
         return False
 
@@ -60,5 +64,4 @@ class Folder:
         return self._hadoop_path(self.path(name))
 
     def _listing(self, name: str):
-        entry = self._entry(name)
-        return self._system.listStatus(entry) if self._system.exists(entry) else []
+        return self._system.listStatus(self._entry(name)) if self.exists(name) else []

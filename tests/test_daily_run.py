@@ -6,6 +6,7 @@ from skyledger import LoadError, ValidationError, Warehouse
 from skyledger.operators import daily
 from skyledger.plans import marts
 from skyledger.plans.daily_run import STEPS, finished_steps, run_daily
+from skyledger.plans.setup import create_tables
 from skyledger.sources.tables import DAILY, FORECAST, HISTORY, HOURLY, RAW, TEMP_TRENDS
 from tests.rows import RUN, at, forecast, frame, landed, payload, values
 
@@ -58,3 +59,14 @@ def test_a_failed_check_stops_the_later_steps(spark, warehouse, monkeypatch):
     assert finished_steps(warehouse, RUN) == STEPS[:4]
     assert values(warehouse.read(HOURLY), "location_name") == ["Elm"]
     assert not warehouse.exists(TEMP_TRENDS)
+
+
+def test_an_overtaken_run_is_not_resumed_until_the_tables_are_set_up_again(spark, warehouse, caplog):
+    responses = frame(spark, [landed(1)])
+    for run_ts in (RUN, at(days=32)):
+        run_daily(warehouse, responses, run_ts, last_step="ingest")
+    assert run_daily(warehouse, responses, RUN) == []
+    assert "overtaken by run-20260402T000000" in caplog.text
+
+    create_tables(warehouse)
+    assert run_daily(warehouse, responses, RUN, last_step="ingest") == ["ingest"]

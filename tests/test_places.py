@@ -8,6 +8,7 @@ import pytest
 
 from skyledger.operators import places, proximity
 from skyledger.operators.graph import connected_components
+from skyledger.operators.skew import BUSY_KEY_ROWS
 from skyledger.queries.places import fill_days_from_neighbours
 from skyledger.schemas import POINT, REAL, columns
 from skyledger.session import small_frame
@@ -43,6 +44,35 @@ def test_every_pair_in_reach_is_found_once_also_in_a_sliced_cell(spark):
     assert values(found, *POINT, "near.lat", "near.lon") == sorted(expected)
 
 
+def crowded_town(seed):
+    """A crowd of points a kilometre across, and a few others of which some reach only a part of it."""
+    random = np.random.default_rng(seed)
+    crowd = random.uniform(0, 0.01, (proximity.SLICE_ROWS * 3, 2)) + 0.001
+    outside = [(0.006, 0.006 + km / 111.2) for km in (9.9, 10.2, 17, 29.8, 30.1, 70)]
+    return [*map(tuple, crowd.tolist()), *outside, (0.096, 0.006), (0.276, 0.006)]
+
+
+def test_a_crowd_gets_a_few_stand_ins_that_reach_exactly_the_same_points(spark):
+    points = crowded_town(5)
+    found = proximity.with_stand_in(point_frame(spark, points + points[:9]), 30)
+    pairs = np.array(values(found, *POINT, "stand_in.lat", "stand_in.lon"))
+    assert len(pairs) == len(points) + 9
+    assert 10 < len(np.unique(pairs[:, 2:], axis=0)) < 20
+    assert ((distances(pairs[:, :2], points) <= 30) == (distances(pairs[:, 2:], points) <= 30)).all()
+
+
+@pytest.mark.parametrize("busy_rows", ["100", "1000000"])
+def test_the_neighbours_median_is_exact_in_a_crowd(spark, settings, busy_rows):
+    settings({BUSY_KEY_ROWS: busy_rows})
+    points = sorted(crowded_town(6))
+    temps = np.random.default_rng(6).normal(10, 3, len(points)).round(2)
+    others = (distances(points, points) <= 30) & ~np.eye(len(points), dtype=bool)
+    hours = [obs(temp_c=temp, lat=lat, lon=lon) for (lat, lon), temp in zip(points, temps.tolist())]
+    found = values(places.neighbour_check(frame(spark, hours)), *POINT, "neighbours", "neighbour_median")
+    medians = [np.median(temps[near]) if near.sum() >= 3 else None for near in others]
+    assert found == [(*point, near.sum(), median) for point, near, median in zip(points, others, medians)]
+
+
 def test_the_nearest_site_is_found_at_every_density(spark):
     locations = scattered(2, 0.5)
     sites = [site(f"site {number:03}", *point) for number, point in enumerate(locations + locations[:20])]
@@ -101,7 +131,16 @@ def line_dir(tmp_path):
     return write_folder({"sites": [*sites, site("far"), site("lost", None)], "hourly_obs": hours}, tmp_path)
 
 
-@pytest.mark.parametrize("folder", ["line_dir", "odd_dir", "data_dir"])
+@pytest.fixture
+def town_dir(tmp_path):
+    """A crowd of sites and some further out. One date has reports in the crowd, the other only outside it."""
+    sites = [site(str(number), *point) for number, point in enumerate(crowded_town(7))]
+    inside = [obs(temp_c=float(number), location_name=str(number)) for number in range(0, 700, 50)]
+    outside = [obs(at(days=1), float(back), location_name=str(len(sites) - back)) for back in (2, 6)]
+    return write_folder({"sites": sites, "hourly_obs": inside + outside}, tmp_path)
+
+
+@pytest.mark.parametrize("folder", ["line_dir", "town_dir", "odd_dir", "data_dir"])
 def test_filling_from_neighbours_agrees_with_doing_it_site_by_site(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     expected, found = filled_by_hand(data_dir), fill_days_from_neighbours(spark, data_dir).collect()

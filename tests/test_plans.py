@@ -53,6 +53,7 @@ def test_a_payload_is_parsed_once(spark, data_dir, capsys, name):
         ("dashboard_range_series", 1),
         ("snapshot_as_of", 1),
         ("calendar_trends", 2),
+        ("broken_records", 1),
         ("day_ahead_consensus", 1),
         ("degree_days", 1),
         ("hourly_fill_gaps", 1),

@@ -28,7 +28,8 @@ def test_local_times_stored_as_utc_show_as_an_offset(spark):
 
     hours = cycle("In UTC", 6, 8) + cycle("Local", 15, 8) + cycle("Flat", 0, 0) + cycle("Part", 6, 8)[1:]
     found = stations.clock_offsets(frame(spark, [*hours, hours[0] | {"temp_c": 999.0}]))
-    assert dict(values(found, "location_name", "offset_hours")) == pytest.approx({"In UTC": 0, "Local": 9, "Flat": None})
+    offsets = dict(values(found, "location_name", "offset_hours"))
+    assert offsets == pytest.approx({"In UTC": 0, "Local": 9, "Flat": None})
 
 
 def test_a_correction_does_not_make_an_observation_late(spark):

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from skyledger.session import cached, checkpoint, materialize, shared_folder, side_by_side
+from skyledger.session import cached, materialize, shared_folder, side_by_side
 
 
 def session_on(master, settings):
@@ -26,9 +26,8 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
 
 
 def test_cut_lineage_rests_on_files_in_the_shared_folder(spark):
-    rows = spark.range(10)
-    assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(rows).inputFiles())
-    assert b"ReliableCheckpointRDD" in checkpoint(rows).rdd.toDebugString()
+    files = materialize(spark.range(10)).inputFiles()
+    assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
 def test_a_cache_is_released_also_after_an_error(spark):

@@ -27,7 +27,8 @@ def lopsided(spark, settings):
 
 def largest_task(rows) -> int:
     """The most rows with key 0 that any one task holds."""
-    return max(values(rows.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count(), "count"))
+    tasks = rows.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task")
+    return max(values(tasks.count(), "count"))
 
 
 def test_busy_keys_are_found_also_if_null_and_no_row_is_lost(lopsided):
@@ -46,7 +47,8 @@ def test_if_there_are_too_many_to_list_every_key_counts_as_busy(lopsided, settin
 
 def test_both_zeros_are_one_key(spark):
     zeros = small_frame(spark, [(0.0,), (-0.0,)] * 9, columns(key=REAL))
-    assert values(skew.by_key(zeros, ["key"], lambda rows: rows.groupBy(skew.grouping(rows, "key")).count())) == [(0, 18)]
+    counts = skew.by_key(zeros, ["key"], lambda rows: rows.groupBy(skew.grouping(rows, "key")).count())
+    assert values(counts) == [(0, 18)]
 
 
 @pytest.mark.parametrize("busy_rows", ["1", "1000", "1000000"])
