@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 
 from skyledger.errors import LoadError, ValidationError
 from skyledger.learning.catalog import TRAINERS
+from skyledger.operators.validation import row_counts
 from skyledger.plans.catalog import MAINTENANCE_JOBS
-from skyledger.plans.daily_run import STEPS, run_daily
+from skyledger.plans.daily_run import PROGRESS, STEPS, run_daily
+from skyledger.plans.quarantine import quarantine_summary
 from skyledger.plans.setup import adopt_table, create_tables, list_columns, publish_views
 from skyledger.queries.catalog import QUERIES
 from skyledger.session import build_session
@@ -86,6 +88,22 @@ def stream(options: Namespace) -> None:
     writer.trigger(**trigger).start().awaitTermination()
 
 
+def status(options: Namespace) -> None:
+    """Show how far the latest daily run got, the size of each table, and what has been quarantined."""
+    warehouse = _warehouse(options)
+    latest_run, steps = warehouse.mark(PROGRESS) or ("none", [])
+    print(f"Latest run: {latest_run}; finished steps: {', '.join(steps) or 'none'}")
+    if tables := {table.name: warehouse.read(table) for table in warehouse.tables()}:
+        row_counts(tables).show(len(tables), truncate=False)
+        quarantine_summary(warehouse).orderBy("load_id", ascending=False).show(truncate=False)
+
+
+def unused(options: Namespace) -> None:
+    """List the folders that no table uses any more. They may be removed while no job is running."""
+    for folder in _warehouse(options).unused_folders():
+        print(folder)
+
+
 def sql(options: Namespace) -> None:
     """Query the stored tables and the staging view with Spark SQL."""
     warehouse = _warehouse(options)
@@ -150,6 +168,8 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("inbox")
     streaming.add_argument("--every", help="keep running, with batches this far apart, such as '5 minutes'")
 
+    command(status, stored)
+    command(unused, stored)
     command(sql, stored, shown).add_argument("statement")
 
     querying = command(query, shown)

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from skyledger.functions.values import as_column, first_match
+from skyledger.functions.values import as_column, first_match, let
 from skyledger.schemas import LONG, columns
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -44,7 +44,7 @@ def parse_object(text: Column | str, schema: StructType) -> Column:
     def unsealed(pair: Column) -> Column:
         return F.when(F.get(pair, 1)["_seal"] == F.xxhash64(text), F.get(pair, 0).dropFields("_seal"))
 
-    return F.transform(F.array(parsed), unsealed)[0]
+    return let(parsed, unsealed)
 
 
 def is_object(text: Column | str) -> Column:
@@ -87,4 +87,4 @@ def object_fields(outlined: Column) -> Column:
         return F.when(F.size(F.array_distinct(keys)) < F.size(keys), firsts).otherwise(backwards)
 
     entries = F.map_entries(F.from_json(outlined, "map<string, string>", _STRICT))
-    return F.transform(F.transform(F.array(F.reverse(entries)), last_of_each_key)[0], describe)
+    return F.transform(let(F.reverse(entries), last_of_each_key), describe)

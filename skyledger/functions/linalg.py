@@ -10,39 +10,49 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.values import array_sum, as_column, let
+
 
 def lower_triangle(names: Sequence[str], entry: Callable[[str, str], Column]) -> Column:
     """The matrix of ``entry(a, b)`` over the named columns."""
     return F.array(*[F.array(*[entry(a, b) for b in names[: row + 1]]) for row, a in enumerate(names)])
 
 
-def _dot(a: str, b: str) -> str:
-    """SQL for a dot product over the length of the shorter vector."""
-    return f"aggregate(zip_with({a}, {b}, (p, q) -> nvl(p * q, 0)), 0D, (so_far, product) -> so_far + product)"
+def euclidean_distance(a: Column, b: Column) -> Column:
+    """The distance between two vectors of one length."""
+    return F.sqrt(array_sum(F.zip_with(a, b, lambda p, q: (p - q) * (p - q))))
+
+
+def _dot(a: Column, b: Column) -> Column:
+    """The dot product, in which missing entries count as 0."""
+    return array_sum(F.zip_with(a, b, lambda p, q: F.coalesce(p * q, F.lit(0.0))))
+
+
+def _times(lower: Column, vector: Column) -> Column:
+    return F.transform(lower, lambda row: _dot(row, vector))
 
 
-def _times(lower: str, vector: str) -> str:
-    return f"transform({lower}, line -> {_dot('line', vector)})"
+def _transposed_times(lower: Column, vector: Column) -> Column:
+    return F.transform(lower, lambda _, index: _dot(F.transform(lower, lambda row: F.get(row, index)), vector))
 
 
-def _transposed_times(lower: str, vector: str) -> str:
-    return f"transform({lower}, (unused, at) -> {_dot(f'transform({lower}, line -> get(line, at))', vector)})"
+def whitening(covariance: Column | str) -> Column:
+    """The inverse Cholesky factor: the matrix that makes such variables uncorrelated with variance 1.
 
+    Each of its rows regresses one more variable on those before it, and scales what is left to variance 1.
+    """
 
-def _whitening(covariance: str) -> str:
-    """Each new row regresses one more variable on those before it, and scales what is left to variance 1."""
-    new_row = f"""transform(array_append({_transposed_times("done", "loadings")}, -1D),
-        weight -> try_divide(-weight, sqrt(element_at(next, -1) - {_dot("loadings", "loadings")})))"""
-    return f"""aggregate({covariance}, CAST(array() AS array<array<double>>), (done, next) ->
-        concat(done, transform(array({_times("done", "next")}), loadings -> {new_row})))"""
+    def add_row(done: Column, covariances: Column) -> Column:
+        def new_row(loadings: Column) -> Column:
+            unexplained = F.sqrt(F.element_at(covariances, -1) - _dot(loadings, loadings))
+            weights = F.array_append(_transposed_times(done, loadings), -1.0)
+            return F.transform(weights, lambda weight: F.try_divide(-weight, unexplained))
 
+        return F.concat(done, F.array(let(_times(done, covariances), new_row)))
 
-def whitening(covariance: str) -> Column:
-    """The inverse Cholesky factor: the matrix that makes such variables uncorrelated with variance 1."""
-    return F.expr(_whitening(covariance))
+    return F.aggregate(covariance, F.array().cast("array<array<double>>"), add_row)
 
 
-def solve_symmetric(matrix: str, target: str) -> Column:
+def solve_symmetric(matrix: Column | str, target: Column | str) -> Column:
     """Solve ``matrix @ solution = target`` for a positive definite matrix."""
-    solution = _transposed_times("inverse", _times("inverse", target))
-    return F.expr(f"transform(array({_whitening(matrix)}), inverse -> {solution})[0]")
+    return let(whitening(matrix), lambda inverse: _transposed_times(inverse, _times(inverse, as_column(target))))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +43,16 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms) if terms else F.lit(0.0)
 
 
+def array_sum(numbers: Column) -> Column:
+    """The sum of an array, as a double; 0 if it is empty."""
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed only once, also where the body uses it for each element of an array."""
+    return F.transform(F.array(value), body)[0]
+
+
 def clamp(value: Column, limit: Column | float) -> Column:
     """Pull ``value`` into the range from ``-limit`` to ``limit``; null stays null."""
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)

@@ -7,12 +7,13 @@ within one row. Points with more distinct values than fit in a row take one Spar
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.values import is_finite, with_pinned_column
+from skyledger.functions.values import array_sum, is_finite, let, with_pinned_column
 from skyledger.schemas import POINT
 from skyledger.session import materialize
 
@@ -34,26 +35,36 @@ def clipped_summary(hourly: DataFrame, sigmas: float = 3.0, row_limit: int = 20_
     )
 
 
-def _moments(histogram: str) -> str:
-    """SQL for a histogram's count, mean and sum of squared deviations, by Welford's stable update."""
-    return f"""aggregate({histogram}, named_struct('n', 0L, 'mean', 0D, 'squares', 0D), (m, bar) ->
-        named_struct(
-            'n', m.n + bar.copies,
-            'mean', m.mean + (bar.temp_c - m.mean) * (bar.copies / (m.n + bar.copies)),
-            'squares', m.squares + pow(bar.temp_c - m.mean, 2) * bar.copies * m.n / (m.n + bar.copies)))"""
-
-
-def _clip_histogram(sigmas: float) -> Column:
-    """The sorted ``histogram`` after clipping. Each pass removes a bar, so there are enough bars to loop on."""
-    one_pass = f"""transform(array({_moments("state.bars")}), m -> filter(state.bars, bar ->
-        abs(bar.temp_c - m.mean) <= {sigmas}D * sqrt(m.squares / m.n) + {_SLACK}D))"""
-    return F.expr(
-        f"""aggregate(histogram, named_struct('bars', histogram, 'passes', 0, 'settled', false), (state, turn) ->
-            IF(state.settled, state, transform({one_pass}, bars -> named_struct(
-                'bars', bars,
-                'passes', state.passes + INT(size(bars) < size(state.bars)),
-                'settled', size(bars) = size(state.bars)))[0]))"""
-    )
+def _mean(bars: Column, of: Callable[[Column], Column] = lambda temp: temp) -> Column:
+    """The mean of a histogram's temperatures, or of a function of them."""
+    return array_sum(F.transform(bars, lambda bar: of(bar["temp_c"]) * bar["copies"])) / array_sum(bars["copies"])
+
+
+def _one_pass(bars: Column, sigmas: float) -> Column:
+    """The bars of a histogram that are near enough to its mean."""
+
+    def around(mean: Column) -> Column:
+        reach = sigmas * F.sqrt(_mean(bars, lambda temp: (temp - mean) ** 2)) + _SLACK
+        return let(reach, lambda limit: F.filter(bars, lambda bar: F.abs(bar["temp_c"] - mean) <= limit))
+
+    return let(_mean(bars), around)
+
+
+def _clip_histogram(histogram: Column, sigmas: float) -> Column:
+    """The ``bars`` that are left after clipping, and the number of ``passes`` that removed any."""
+
+    def state(bars: Column, passes: Column, settled: Column) -> Column:
+        return F.named_struct(F.lit("bars"), bars, F.lit("passes"), passes, F.lit("settled"), settled)
+
+    def take_turn(before: Column, _: Column) -> Column:
+        def after(bars: Column) -> Column:
+            removed_any = F.size(bars) < F.size(before["bars"])
+            return state(bars, before["passes"] + removed_any.cast("int"), ~removed_any)
+
+        return F.when(before["settled"], before).otherwise(let(_one_pass(before["bars"], sigmas), after))
+
+    # Each pass but the last removes a bar, so one turn per bar is enough.
+    return F.aggregate(histogram, state(histogram, F.lit(0), F.lit(False)), take_turn)
 
 
 def _clip_in_rows(histograms: DataFrame, sigmas: float) -> DataFrame:
@@ -61,15 +72,16 @@ def _clip_in_rows(histograms: DataFrame, sigmas: float) -> DataFrame:
         F.sum("copies").alias("readings"),
         F.sort_array(F.collect_list(F.struct("temp_c", "copies"))).alias("histogram"),
     )
-    clipped = with_pinned_column(points, "clipped", _clip_histogram(sigmas))
-    return with_pinned_column(clipped, "moments", F.expr(_moments("clipped.bars"))).selectExpr(
+    clipped = with_pinned_column(points, "clipped", _clip_histogram(F.col("histogram"), sigmas))
+    bars = F.col("clipped.bars")
+    return clipped.select(
         *POINT,
         "readings",
         "clipped.passes",
-        "moments.n AS kept",
-        "moments.mean AS avg_temp",
-        "array_min(clipped.bars.temp_c) AS min_temp",
-        "array_max(clipped.bars.temp_c) AS max_temp",
+        array_sum(bars["copies"]).cast("long").alias("kept"),
+        _mean(bars).alias("avg_temp"),
+        F.array_min(bars["temp_c"]).alias("min_temp"),
+        F.array_max(bars["temp_c"]).alias("max_temp"),
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from skyledger.functions.times import SECOND, floor_time
 from skyledger.functions.values import first_match, with_pinned_column
 from skyledger.operators.joins import join_null_safe
 from skyledger.operators.ranking import greatest_row
+from skyledger.session import materialize
 
 RAW_KEY = ["location_name", "ingest_ts_utc"]
 # Nameless responses match nothing, not even each other, so their file id is part of their key.
@@ -61,16 +64,15 @@ def merge_raw(raw: DataFrame, stage: DataFrame) -> DataFrame:
     """Upsert a stage with unique keys into raw rows, and say in ``action`` what became of each row.
 
     A match takes the staged JSON and coordinates and keeps its other columns. Repeated raw rows stay.
+    Matches are found from the key columns alone. While they are few enough for Spark to broadcast, the
+    texts of the kept and inserted rows are not shuffled.
     """
-    updates = stage.select(*RAW_KEY, F.struct(*_REPLACED_COLUMNS).alias("staged"))
-    matched = F.col("staged").isNotNull()
-    stored = raw.join(updates, RAW_KEY, "left").withColumns(
-        {
-            **{name: F.when(matched, F.col("staged")[name]).otherwise(F.col(name)) for name in _REPLACED_COLUMNS},
-            "action": F.when(matched, "updated").otherwise("kept"),
-        }
-    )
-    inserted = stage.join(raw.select(RAW_KEY).distinct(), RAW_KEY, "left_anti")
-    return stored.select(*schemas.RAW.names, "action").union(
-        inserted.select(*schemas.RAW.names, F.lit("inserted"))
-    )
+    matches = materialize(stage.select(RAW_KEY).join(raw.select(RAW_KEY).distinct(), RAW_KEY))
+    updates = stage.join(matches, RAW_KEY, "left_semi").select(*RAW_KEY, *_REPLACED_COLUMNS)
+    parts = {
+        "kept": raw.join(matches, RAW_KEY, "left_anti"),
+        "updated": raw.join(matches, RAW_KEY, "left_semi").drop(*_REPLACED_COLUMNS).join(updates, RAW_KEY),
+        "inserted": stage.join(matches, RAW_KEY, "left_anti"),
+    }
+    labelled = [rows.select(*schemas.RAW.names, F.lit(action).alias("action")) for action, rows in parts.items()]
+    return reduce(DataFrame.union, labelled)

@@ -19,6 +19,8 @@ from skyledger.operators.records import FORECAST, OBSERVED
 from skyledger.schemas import POINT
 
 DAY_KEY = ["event_date", *POINT]
+# How many of a point's rows the moving average of the trends mart spans.
+TREND_ROWS = 7
 
 _SUMMED = ["temp_sum", "temp_count", "pred_sum", "pred_count", "obs_count", "forecast_count"]
 _SUMMARY_MEASURES = [name for name in schemas.DAILY_SUMMARY.names if name not in DAY_KEY]
@@ -75,7 +77,7 @@ def temp_trends(totals: DataFrame) -> DataFrame:
 
     The window spans rows, not days, so missing dates widen it; ``calendar_trends`` does not do that.
     """
-    last_seven = Window.partitionBy(*POINT).orderBy(F.asc_nulls_last("event_date")).rowsBetween(-6, 0)
+    last_seven = Window.partitionBy(*POINT).orderBy(F.asc_nulls_last("event_date")).rowsBetween(1 - TREND_ROWS, 0)
     return daily_means(totals).withColumn("moving_avg_7d_actual", F.avg("avg_actual_temp").over(last_seven))
 
 

@@ -12,6 +12,7 @@ from skyledger.functions.values import first_match
 from skyledger.operators.ingest import RAW_KEY
 from skyledger.operators.ranking import greatest_row
 from skyledger.schemas import POINT
+from skyledger.session import materialize
 
 _TIE_BREAK = ["response_json", "lat", "lon"]
 
@@ -31,9 +32,10 @@ def newest_payload(raw: DataFrame) -> DataFrame:
 def newest_payload_per_location(raw: DataFrame) -> DataFrame:
     """The raw row that was ingested last for each named location.
 
-    The latest times come from the two key columns alone, so only the texts ingested then are compared.
+    The latest times come from the two key columns alone, so only the texts ingested then are compared. They
+    are stored, because Spark would otherwise take them to be about as large as the texts and shuffle those.
     """
-    latest = raw.groupBy("location_name").agg(F.max("ingest_ts_utc").alias("ingest_ts_utc"))
+    latest = materialize(raw.groupBy("location_name").agg(F.max("ingest_ts_utc").alias("ingest_ts_utc")))
     return greatest_row(raw.join(latest, RAW_KEY, "left_semi"), ["location_name"], _TIE_BREAK)
 
 
@@ -118,17 +120,22 @@ def ingest_spans(raw: DataFrame) -> DataFrame:
 
 
 def merge_spans(spans: DataFrame, patience: timedelta) -> DataFrame:
-    """Join the spans of a location that lie in one date and are too close for a silence between them."""
-    slot = step_number("first_seen", min(patience, DAY))
-    return (
-        spans.groupBy("location_name", date_of("first_seen").alias("date"), slot.alias("slot"))
-        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-        .drop("date", "slot")
-    )
+    """Join the spans of a location that are too close for a silence between them."""
+
+    def joined(parts: DataFrame, part: Column) -> DataFrame:
+        ends = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+        return parts.withColumn("part", part).groupBy("location_name", "part").agg(*ends).drop("part")
+
+    # Spans that begin within one slot as long as the patience always join, so only slots need ordering.
+    slots = joined(spans, step_number("first_seen", patience))
+    in_order = Window.partitionBy("location_name").orderBy("first_seen")
+    quiet_since = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_silence = F.col("first_seen") - quiet_since > interval(patience)
+    return joined(slots.withColumn("after_silence", after_silence), F.count_if("after_silence").over(in_order))
 
 
 def silences(spans: DataFrame, patience: timedelta) -> DataFrame:
-    """The times when a location sent nothing for longer than ``patience``.
+    """The times when a location sent nothing for longer than ``patience``, from its merged spans.
 
     A silence that is still going on has no ``resumed_at`` and is measured up to anyone's latest ingest.
     """

@@ -11,9 +11,10 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.linalg import euclidean_distance
 from skyledger.functions.values import is_finite, rows_having
 from skyledger.operators.ranking import top_rows
 from skyledger.session import materialize
@@ -75,13 +76,15 @@ def _with_nearest_pivots(members: DataFrame, count: int, bucket_rows: int) -> Da
         .groupBy("bucket")
         .agg(F.collect_list(F.struct("location_name", "profile")).alias("choices"))
     )
-    ranked = F.expr(
-        """sort_array(transform(choices, pivot -> named_struct(
-            'distance', sqrt(aggregate(zip_with(profile, pivot.profile, (a, b) -> a - b), 0D, (s, d) -> s + d * d)),
-            'draw', xxhash64(location_name, pivot.location_name),
-            'similar_name', pivot.location_name)))"""
-    )
-    nearest = F.slice(ranked, 1, max(count + 1, _BUCKETS_JOINED))
+
+    def measured(pivot: Column) -> Column:
+        return F.struct(
+            euclidean_distance(F.col("profile"), pivot["profile"]).alias("distance"),
+            F.xxhash64("location_name", pivot["location_name"]).alias("draw"),
+            pivot["location_name"].alias("similar_name"),
+        )
+
+    nearest = F.slice(F.sort_array(F.transform("choices", measured)), 1, max(count + 1, _BUCKETS_JOINED))
     return members.join(pivots, "bucket").select("location_name", "profile", "bucket", nearest.alias("pivots"))
 
 

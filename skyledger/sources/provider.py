@@ -26,8 +26,9 @@ def fetch_responses(
 ) -> DataFrame:
     """One landed row per site with coordinates. Write the result before using it, or each use fetches again.
 
-    ``url_template`` may name ``{lat}``, ``{lon}`` and ``{tz}``. At most ``connections`` requests run at a time.
-    A site whose attempts all fail gets a null body, which ingest quarantines, so it does not hold up the others.
+    ``url_template`` may name ``{lat}``, ``{lon}`` and ``{tz}``; each request is stored with its row, so it should
+    hold no secret. At most ``connections`` requests run at a time. A site whose attempts all fail gets a null
+    body, which ingest quarantines, so it does not hold up the others.
     """
     if not 0 < connections <= MOST_CONNECTIONS:
         raise ValueError(f"connections must be from 1 to {MOST_CONNECTIONS}.")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger import schemas
 from skyledger.functions.values import rows_having
 from skyledger.operators import daily, dashboards, history, marts, records
 from skyledger.operators.hourly import HOUR_KEY
+from skyledger.operators.ranking import top_rows
 from skyledger.plans.quarantine import quarantining
 from skyledger.schemas import INT, LONG, POINT, REAL, TIME, columns
 from skyledger.session import cached
@@ -119,8 +121,15 @@ def _add_to_trends(warehouse: Warehouse, arrived: DataFrame) -> None:
     totals = warehouse.read(TREND_TOTALS, touched).unionByName(arrived)
     warehouse.replace(TREND_TOTALS, marts.add_totals(totals.groupBy(*marts.DAY_KEY)), touched)
 
-    months = [month for month in warehouse.partitions(TREND_TOTALS) if month >= touched[0]]
-    points = arrived.select(POINT)
-    fresh = marts.temp_trends(warehouse.read(TREND_TOTALS).join(points, POINT, "left_semi"))
+    points = arrived.select(POINT).distinct()
+
+    def totals_in(partitions: list[str]) -> DataFrame:
+        return warehouse.read(TREND_TOTALS, partitions).join(points, POINT, "left_semi")
+
+    all_months = warehouse.partitions(TREND_TOTALS)
+    first = all_months.index(touched[0])
+    earlier, months = all_months[:first], all_months[first:]
+    lead_in = top_rows(totals_in(earlier), POINT, [F.desc("event_date")], marts.TREND_ROWS - 1).drop("place")
+    fresh = marts.temp_trends(lead_in.unionByName(totals_in(months)))
     others = warehouse.read(TEMP_TRENDS, months).join(points, POINT, "left_anti")
     warehouse.replace(TEMP_TRENDS, others.unionByName(fresh.where(TEMP_TRENDS.in_partitions(months))), months)

@@ -12,8 +12,8 @@ from skyledger.operators import ingest, payloads, raw
 from skyledger.operators.hourly import current_hours
 from skyledger.plans.quarantine import quarantining
 from skyledger.schemas import LONG, TEXT, TIME, columns
-from skyledger.session import cached, spread
-from skyledger.sources.tables import HOURLY, RAW, REJECTED_PAYLOADS, REJECTED_RESPONSES, Table, by_month
+from skyledger.session import cached, materialize, spread
+from skyledger.sources.tables import HOURLY, RAW, REJECTED_PAYLOADS, REJECTED_RESPONSES, Table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.sink import once_per_batch
 from skyledger.streaming.touched import TouchedDays
@@ -22,9 +22,7 @@ from skyledger.streaming.touched import TouchedDays
 RAW_FILES = Table(
     "raw_files", columns(location_name=TEXT, ingest_ts_utc=TIME, nameless_id=LONG, file_id=LONG), RAW.partition_by
 )
-INGEST_SPANS = Table(
-    "ingest_spans", columns(location_name=TEXT, first_seen=TIME, last_seen=TIME), by_month("first_seen")
-)
+INGEST_SPANS = Table("ingest_spans", columns(location_name=TEXT, first_seen=TIME, last_seen=TIME))
 SILENCES = Table("silences", columns(location_name=TEXT, last_seen=TIME, resumed_at=TIME, silent_seconds=LONG))
 
 
@@ -38,7 +36,7 @@ def merge_responses(landed: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     def apply(store: Warehouse, batch: DataFrame, load_id: str) -> None:
         with cached(ingest.screen_responses(batch)) as screened:
             with quarantining(store, REJECTED_RESPONSES, screened.where("reason IS NOT NULL"), load_id):
-                arrived = ingest.winning_responses(screened)
+                arrived = materialize(ingest.winning_responses(screened))
                 days = RAW.partitions_of(arrived)
                 store.upsert(RAW, ingest.not_yet_beaten(arrived, store.read(RAW_FILES, days)), ingest.merge_raw, days)
                 store.upsert(RAW_FILES, arrived, highest_file, days)
@@ -64,14 +62,11 @@ def alert_silences(
     """Keep a table of the times when a location's payloads stayed away for longer than ``patience``.
 
     Any payload moves the clock on for all locations, and a late one may split or withdraw a silence. So
-    the alerts are derived afresh from a summary with about one row per location and day.
+    the alerts are derived afresh from the spans between the silences: a single row for a steady location.
     """
 
-    def merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return raw.merge_spans(stored.unionByName(arrived), patience)
-
-    def apply(store: Warehouse, spans: DataFrame, _: str) -> None:
-        store.upsert(INGEST_SPANS, spans, merged)
-        store.replace(SILENCES, raw.silences(store.read(INGEST_SPANS), patience))
+    def apply(store: Warehouse, arrived: DataFrame, _: str) -> None:
+        spans = store.replace(INGEST_SPANS, raw.merge_spans(store.read(INGEST_SPANS).unionByName(arrived), patience))
+        store.replace(SILENCES, raw.silences(spans, patience))
 
     return once_per_batch(raw.ingest_spans(raw_rows), warehouse, "alert_silences", apply)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def once_per_batch(
     stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[Warehouse, DataFrame, str], None]
@@ -25,9 +28,11 @@ def once_per_batch(
     def handle(batch: DataFrame, number: int) -> None:
         with own.transaction():
             if number > own.mark(last_batch, -1):
+                log.info("%s: applying batch %d", job, number)
                 apply(own, batch, f"{job}-{number}")
                 own.set_mark(last_batch, number)
             else:
+                log.info("%s: batch %d has been applied before", job, number)
                 # A stateful stream stores its state only if the batch is computed.
                 batch.count()
 

@@ -26,6 +26,11 @@ def test_set_up_stream_run_and_query_a_warehouse(spark, tmp_path, capsys):
     assert main(["sql", warehouse, "SELECT forecast_error FROM temp_trends", "--output", result]) == 0
     assert values(spark.read.parquet(result), "forecast_error") == [2]
 
+    assert main(["status", warehouse]) == 0
+    assert "run-20260401T000000; finished steps: ingest" in capsys.readouterr().out
+    assert main(["setup", warehouse]) == main(["unused", warehouse]) == 0
+    assert f"{warehouse}/hourly/" in capsys.readouterr().out
+
 
 def test_a_failed_load_ends_with_status_1(spark, tmp_path):
     write_input("landed_payloads", [landed(1, response_text="")], tmp_path / "landed.parquet")

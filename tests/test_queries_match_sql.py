@@ -2,22 +2,22 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from skyledger.operators.skew import BUSY_KEY_ROWS
 from skyledger.queries.catalog import QUERIES
-from skyledger.session import side_by_side
 from tests.compare import assert_same_rows, run_sql
 
-WITH_A_ROUTE_FOR_BUSY_KEYS = [
-    *["daily_archive_upsert", "hourly_upsert_from_raw", "local_day_rollup", "payload_revisions"],
-    *["felt_temperature_days", "hourly_fill_gaps", "hourly_gaps", "hourly_quality_flags", "rain_events"],
-    *["degree_days", "smoothed_daily_temps", "temp_anomaly_vs_normal", "warm_spells", "yearly_climate_indices"],
-    *["day_ahead_consensus", "forecast_accuracy_by_lead", "forecast_skill_vs_persistence", "latest_forecasts"],
-    *["nearest_site_accuracy", "snapshot_audit", "snapshot_compact", "snapshot_key_collisions"],
-    *["snapshot_final_table", "snapshot_value_changes", "stream_forecast_errors", "stream_observation_history"],
-]
+WITH_A_ROUTE_FOR_BUSY_KEYS = """
+    broken_records daily_archive_upsert day_ahead_consensus degree_days felt_temperature_days
+    forecast_accuracy_by_lead forecast_skill_vs_persistence hourly_fill_gaps hourly_gaps hourly_quality_flags
+    hourly_upsert_from_raw latest_forecasts local_day_rollup merge_nearby_points nearest_site_accuracy
+    neighbour_temp_check payload_revisions rain_events smoothed_daily_temps snapshot_audit snapshot_compact
+    snapshot_final_table snapshot_key_collisions snapshot_value_changes stream_daily_rollup stream_forecast_errors
+    stream_observation_history temp_anomaly_vs_normal warm_spells yearly_climate_indices
+""".split()
 
 
 def statement_of(name: str) -> str | None:
@@ -25,20 +25,29 @@ def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-def assert_matches_its_sql(spark, name, folder):
-    expected = run_sql(statement_of(name), folder)
-    assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, folder).toArrow(), expected)
+CASES = [(name, data) for name in QUERIES if statement_of(name) for data in ("sample", "odd")]
+CASES += [(name, "odd_with_busy_keys") for name in WITH_A_ROUTE_FOR_BUSY_KEYS]
+
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, odd_dir):
+    """The future rows of the query and of its SQL, for each selected case. Small jobs run best a few at a time."""
+    easily_busy = spark.newSession()
+    easily_busy.conf.set(BUSY_KEY_ROWS, "3")
+    setups = {"sample": (spark, data_dir), "odd": (spark, odd_dir), "odd_with_busy_keys": (easily_busy, odd_dir)}
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_sql(spark, data_dir, odd_dir, name):
-    with side_by_side(spark) as start:
-        start(assert_matches_its_sql, spark, name, data_dir)
-        start(assert_matches_its_sql, spark, name, odd_dir)
+    def run(name, data):
+        session, folder = setups[data]
+        return QUERIES[name](session, folder).toArrow(), run_sql(statement_of(name), folder)
 
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", WITH_A_ROUTE_FOR_BUSY_KEYS)
-def test_query_matches_its_sql_when_many_keys_count_as_busy(spark, odd_dir, settings, name):
-    settings({BUSY_KEY_ROWS: "4"})
-    assert_matches_its_sql(spark, name, odd_dir)
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(results, case):
+    found, expected = results.pop(case).result()
+    assert len(expected) > 0
+    assert_same_rows(found, expected)

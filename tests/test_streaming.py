@@ -89,6 +89,7 @@ def test_a_silence_opens_closes_and_is_withdrawn_by_a_late_payload(warehouse, de
     assert alerts_after(raw(), raw(location_name="Birch", ingest_ts_utc=at(27))) == [("Alder", at(), None, 27 * 3600)]
     assert alerts_after(raw(ingest_ts_utc=at(30))) == [("Alder", at(), at(30), 30 * 3600)]
     assert alerts_after(raw(ingest_ts_utc=at(26))) == []
+    assert values(warehouse.read(payloads.INGEST_SPANS)) == [("Alder", at(), at(30)), ("Birch", at(27), at(27))]
 
 
 def test_a_late_record_moves_the_trend_of_later_months_and_leaves_other_points(warehouse, deliver):
