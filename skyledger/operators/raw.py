@@ -14,7 +14,7 @@ from skyledger.operators.ranking import greatest_row
 from skyledger.schemas import POINT
 from skyledger.session import materialize
 
-_TIE_BREAK = ["response_json", "lat", "lon"]
+_TIE_BREAK = ["response_json", "lat", "lon", "ingest_id", "api_url"]
 
 
 def _text_digest() -> Column:

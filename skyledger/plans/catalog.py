@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.operators.records import stack_records
 from skyledger.plans import history, incremental, ingest, transform
-from skyledger.plans.quarantine import run_id
+from skyledger.plans.quarantine import clear_quarantines, run_id
 from skyledger.sources.tables import FORECAST, HOURLY
 from skyledger.sources.warehouse import Warehouse
 
@@ -28,4 +28,5 @@ MAINTENANCE_JOBS: dict[str, Callable[[Warehouse, datetime], object]] = {
     "refresh_summary": lambda warehouse, _: incremental.refresh_summary(warehouse, _records(warehouse)),
     "snapshot_changes": lambda warehouse, run_ts: history.snapshot_changes(warehouse, _records(warehouse), run_ts),
     "compact_history": lambda warehouse, _: history.compact_history(warehouse),
+    "clear_quarantines": lambda warehouse, _: clear_quarantines(warehouse),
 }

@@ -45,3 +45,10 @@ def quarantine_summary(warehouse: Warehouse) -> DataFrame:
         for table in QUARANTINES
     ]
     return reduce(DataFrame.union, counts).withColumnRenamed("count", "row_count")
+
+
+def clear_quarantines(warehouse: Warehouse) -> None:
+    """Empty the quarantine tables, once their rows have been dealt with."""
+    with warehouse.transaction():
+        for table in QUARANTINES:
+            warehouse.create(table)

@@ -61,7 +61,8 @@ SMOOTHED_DAILY_TEMPS = f"""
     smoothed AS (
         SELECT *, temp_mean AS smoothed_temp FROM numbered WHERE number = 1
         UNION ALL
-        SELECT n.*, n.temp_mean + pow(0.75, n.obs_date - s.obs_date) * (s.smoothed_temp - n.temp_mean)
+        SELECT n.*, pow(0.75, n.obs_date - s.obs_date) * s.smoothed_temp
+            + (1 - pow(0.75, n.obs_date - s.obs_date)) * n.temp_mean
         FROM smoothed s JOIN numbered n ON n.location_name = s.location_name AND n.number = s.number + 1)
     SELECT * EXCLUDE (number) FROM smoothed"""
 

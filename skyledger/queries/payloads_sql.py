@@ -67,7 +67,7 @@ MERGED_RAW = f"""
 def newest_per_location(source: str) -> str:
     """The relation ``newest``: each named location's latest raw row."""
     return f"""newest AS (FROM {source} WHERE location_name IS NOT NULL
-        {greatest_per("location_name", "ingest_ts_utc", "response_json", "lat", "lon")})"""
+        {greatest_per("location_name", "ingest_ts_utc", "response_json", "lat", "lon", "ingest_id", "api_url")})"""
 
 
 NEWEST_HOURS = f"""{unpacked("raw_payloads")},

@@ -32,7 +32,9 @@ class TableFiles:
 
     def emptied(self, partitions: Collection[str]) -> TableFiles:
         """The table without any rows in these partitions."""
-        return replace(self, folders=self.folders | {name: [] for name in partitions})
+        others = {name: folders for name, folders in self.folders.items() if name not in partitions}
+        hiding_adopted_rows = {name: [] for name in partitions if self.adopted}
+        return replace(self, folders=others | hiding_adopted_rows)
 
     def extended(self, written: Mapping[str, str]) -> TableFiles:
         """The table with the folder that a write has added to each partition."""
