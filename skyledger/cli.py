@@ -23,6 +23,7 @@ from skyledger.sources.provider import fetch_responses
 from skyledger.sources.tables import DAILY, FORECAST, HISTORY, HOURLY, RAW, SITES
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.catalog import JOBS, on_inbox
+from skyledger.streaming.replay import replay
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +84,10 @@ def train(options: Namespace) -> None:
 
 def stream(options: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive below <inbox>/<input table>."""
-    writer = on_inbox(JOBS[options.job], _warehouse(options), options.inbox)
+    job, warehouse = JOBS[options.job], _warehouse(options)
+    if options.replay:
+        replay(job, warehouse, options.replay, options.inbox)
+    writer = on_inbox(job, warehouse, options.inbox)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
 
@@ -166,6 +170,7 @@ def _parser() -> ArgumentParser:
     streaming = command(stream, stored)
     streaming.add_argument("job", choices=JOBS)
     streaming.add_argument("inbox")
+    streaming.add_argument("--replay", metavar="DATA_DIR", help="first deliver this folder's past rows to the inbox")
     streaming.add_argument("--every", help="keep running, with batches this far apart, such as '5 minutes'")
 
     command(status, stored)

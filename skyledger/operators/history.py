@@ -56,24 +56,12 @@ def key_collisions(records: DataFrame) -> DataFrame:
     )
 
 
-def unambiguous_rows(final: DataFrame) -> DataFrame:
-    """One row for each complete key whose rows are all equal."""
-    agreed = " AND ".join(
-        f"min({name}) <=> max({name}) AND count({name}) IN (0, count(*))" for name in VALUES_AND_LOAD_TIME
-    )
-    return (
-        final.where(all_present(*KEY))
-        .groupBy(*KEY)
-        .agg(F.expr(agreed).alias("agreed"), *[F.max(name).alias(name) for name in VALUES_AND_LOAD_TIME])
-        .where("agreed")
-        .select(schemas.FINAL.names)
-    )
-
-
-def ambiguous_rows(final: DataFrame, unambiguous: DataFrame) -> DataFrame:
-    """The rows whose key ``unambiguous_rows`` left out, with the ``reason``."""
-    reason = first_match({"conflict": all_present(*KEY)}, "null_key")
-    return lookup(final, unambiguous, KEY, "left_anti").withColumn("reason", reason)
+def screen_rows(final: DataFrame) -> DataFrame:
+    """The distinct rows, each with the ``reason`` why it cannot stand for its key, null if it can."""
+    order = GroupOrder(KEY, VALUES_AND_LOAD_TIME)
+    reasons = {"null_key": ~all_present(*KEY), "conflict": F.col("variants") > 1}
+    distinct = order.scan(final, lambda rows: rows.distinct(), lambda rows: order.with_size(rows, "variants"))
+    return distinct.select(*schemas.FINAL.names, first_match(reasons).alias("reason"))
 
 
 def resolve_collisions(records: DataFrame) -> DataFrame:

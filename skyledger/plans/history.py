@@ -24,12 +24,12 @@ def snapshot_final(
 ) -> None:
     """Record the final table in the history, which a first run creates.
 
-    Rows with an incomplete key, or that disagree with another row of their key, are quarantined and leave
-    that key's history untouched. Keys that have vanished stay open.
+    Equal rows count once. Those with an incomplete key, or that disagree with another row of their key, are
+    quarantined and leave that key's history untouched. Keys that have vanished stay open.
     """
-    with cached(history.unambiguous_rows(final)) as source:
-        with quarantining(warehouse, REJECTED_VERSIONS, history.ambiguous_rows(final, source), run_id(run_ts)):
-            _apply(warehouse, source, run_ts, checked, close_vanished=False)
+    with cached(history.screen_rows(final)) as screened:
+        with quarantining(warehouse, REJECTED_VERSIONS, screened.where("reason IS NOT NULL"), run_id(run_ts)):
+            _apply(warehouse, screened.where("reason IS NULL").drop("reason"), run_ts, checked, close_vanished=False)
 
 
 def snapshot_changes(

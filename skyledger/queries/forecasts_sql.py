@@ -82,3 +82,10 @@ NEAREST_SITE_ACCURACY = f"""
     FROM fcst JOIN ({FORECAST_NEAREST_SITE}) n USING (lat, lon)
     JOIN at_sites s ON s.location_name = n.location_name AND obs_ts_utc = forecast_ts_utc
     WHERE {present("model_name", "pred_temp_c")} AND issued_ts_utc < forecast_ts_utc GROUP BY ALL"""
+
+# What ``approx_forecast_coverage`` estimates.
+EXACT_COVERAGE = f"""
+    WITH {FCST}, rows AS (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM fcst)
+    SELECT model_name, grain, date_trunc(grain, forecast_ts_utc)::DATE AS period_start, count(*) AS forecast_count,
+        count(DISTINCT (lat, lon)) AS points, count(DISTINCT (lat, lon, forecast_ts_utc)) AS targets
+    FROM rows WHERE {present("lat", "lon", "model_name", "forecast_ts_utc")} GROUP BY ALL ORDER BY ALL"""

@@ -31,8 +31,9 @@ DAILY_RUN_REJECTS = f"""
         UNION ALL SELECT 'rejected_payloads', verdict FROM checked WHERE verdict != 'ok'
         UNION ALL SELECT 'rejected_records', if(event_ts_utc IS NULL, 'no_time', 'no_coordinates')
             FROM records WHERE NOT ({present("event_ts_utc", "lat", "lon")})
-        UNION ALL SELECT 'rejected_versions', 'conflict' FROM placed
-            QUALIFY count(DISTINCT (temp_c, pred_temp_c)) OVER (PARTITION BY event_ts_utc, lat, lon, record_type) > 1)
+        UNION ALL SELECT 'rejected_versions', 'conflict'
+            FROM (SELECT DISTINCT event_ts_utc, lat, lon, record_type, temp_c, pred_temp_c FROM placed)
+            QUALIFY count(*) OVER (PARTITION BY event_ts_utc, lat, lon, record_type) > 1)
     SELECT *, count(*) AS row_count FROM rejects GROUP BY table_name, reason"""
 
 _SHAPED_LIKE = {

@@ -22,7 +22,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Weather rows take only a few bytes each in Parquet, so splits of the usual size would make very long tasks.
     "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.files.openCostInBytes": "1m",
     # A task that writes no more partitions than this need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # One daily run generates more classes than the default cache holds, and a stream's session should share them.

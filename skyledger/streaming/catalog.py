@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.sources.folders import Folder
 from skyledger.sources.inputs import stream_input
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import forecasts, observations, payloads
@@ -30,4 +31,6 @@ JOBS: dict[str, Job] = {job.__name__: job for job in JOB_INPUTS}
 
 def on_inbox(job: Job, warehouse: Warehouse, inbox: str) -> DataStreamWriter:
     """The job, reading each of its inputs from the Parquet files that arrive below ``<inbox>/<input name>``."""
+    for name in JOB_INPUTS[job]:
+        Folder(warehouse.spark, inbox).make(name)
     return job(*[stream_input(warehouse.spark, f"{inbox}/{name}", name) for name in JOB_INPUTS[job]], warehouse)

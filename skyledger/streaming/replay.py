@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import SECOND, step_number
-from skyledger.session import new_shared_path, side_by_side
+from skyledger.session import side_by_side
 from skyledger.sources.folders import Folder
 from skyledger.sources.inputs import read_input
 from skyledger.sources.warehouse import Warehouse
@@ -21,25 +23,24 @@ ARRIVAL_TIMES = {
 }
 
 
-def replay(job: Job, warehouse: Warehouse, data_dir: str, deliveries: int = 3) -> None:
-    """Deliver the job's input tables from ``data_dir`` in several parts, in the order in which they arrived.
+def replay(job: Job, warehouse: Warehouse, data_dir: str, inbox: str, deliveries: int = 3) -> None:
+    """Deliver the job's input tables from ``data_dir`` to its inbox in several parts, in their order of arrival.
 
     After each delivery the job starts from its checkpoint, works off what is new and stops, as it does
-    when it is run on a schedule.
+    when it is run on a schedule. It can then carry on with whatever else arrives in the inbox.
     """
     spark = warehouse.spark
-    folder = Folder(spark, new_shared_path(spark, "replay"))
+    folder, label = Folder(spark, inbox), f"replay-{uuid.uuid4().hex}"
     with side_by_side(spark) as start:
         for name in JOB_INPUTS[job]:
             rows = read_input(spark, data_dir, name)
-            start(_write_deliveries, rows, ARRIVAL_TIMES[name], deliveries, folder.path(f"waiting/{name}"))
-            folder.make(f"inbox/{name}")
+            start(_write_deliveries, rows, ARRIVAL_TIMES[name], deliveries, folder.path(f"{label}/{name}"))
 
-    writer = on_inbox(job, warehouse, folder.path("inbox"))
+    writer = on_inbox(job, warehouse, inbox)
     for number in range(deliveries):
         for name in JOB_INPUTS[job]:
-            if f"delivery={number}" in folder.names(f"waiting/{name}"):
-                folder.publish(f"waiting/{name}/delivery={number}", f"inbox/{name}/{number}")
+            if folder.exists(waiting := f"{label}/{name}/delivery={number}"):
+                folder.publish(waiting, f"{name}/{label}-{number}")
         writer.trigger(availableNow=True).start().awaitTermination()
 
 

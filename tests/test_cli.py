@@ -8,7 +8,7 @@ from skyledger.plans.catalog import MAINTENANCE_JOBS
 from skyledger.queries.catalog import QUERIES
 from skyledger.queries.common import trial_warehouse
 from skyledger.sources.tables import DAILY, FORECAST, HISTORY, HOURLY, RAW, SITES
-from tests.odd_data import write_input
+from tests.odd_data import write_folder, write_input
 from tests.rows import forecast, landed, payload, site, values
 
 
@@ -32,6 +32,14 @@ def test_set_up_stream_run_and_query_a_warehouse(spark, tmp_path, capsys):
     assert f"{warehouse}/hourly/" in capsys.readouterr().out
 
 
+def test_a_stream_carries_on_from_a_replay_of_the_past(warehouse, tmp_path):
+    command = ["stream", warehouse.folder.root, "take_in_forecasts", str(tmp_path / "inbox")]
+    assert main([*command, "--replay", write_folder({"forecasts": [forecast()]}, tmp_path / "past")]) == 0
+    write_input("forecasts", [forecast(model_name="mist")], tmp_path / "inbox" / "forecasts" / "new.parquet")
+    assert main(command) == 0
+    assert values(warehouse.read(FORECAST), "model_name") == ["gale", "mist"]
+
+
 def test_a_failed_load_ends_with_status_1(spark, tmp_path):
     write_input("landed_payloads", [landed(1, response_text="")], tmp_path / "landed.parquet")
     assert main(["run", str(tmp_path / "warehouse"), str(tmp_path / "landed.parquet"), "--run-time", "2026-04-01"]) == 1

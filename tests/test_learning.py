@@ -21,8 +21,8 @@ from skyledger.learning import (
 )
 from skyledger.learning.quality import stored_quality
 from skyledger.queries import models
-from skyledger.queries.common_sql import ACTUALS, ARCHIVE, FCST, OBS, greatest_per, newest, present
-from skyledger.queries.forecasts_sql import ISSUES
+from skyledger.queries.common_sql import ACTUALS, ARCHIVE, OBS, newest
+from skyledger.queries.models_sql import LATER_ISSUES, LATER_VOTES, NEXT_DAY_CASES, RAIN_DAYS
 from skyledger.sources.inputs import read_input, read_inputs
 from skyledger.sources.tables import FORECAST
 from tests.compare import assert_same_rows, input_frame, run_sql
@@ -31,21 +31,6 @@ from tests.rows import NAN, RUN, archived, at, day, forecast, frame, obs, site,
 CUTOFF = models.FORECAST_CUTOFF
 STRANGERS = [forecast(lat=-60.0, model_name="tesselmean"), forecast(model_name="unheard of")]
 
-LATER_ISSUES = f"""WITH {FCST}, {ISSUES} SELECT {", ".join(correction.ISSUE_COLUMNS)} FROM issues
-    WHERE issued_ts_utc < forecast_ts_utc AND issued_ts_utc >= '{CUTOFF}'"""
-LATER_VOTES = f"""WITH {FCST}, votes AS (
-        FROM fcst WHERE {present("lat", "lon", "model_name", "pred_temp_c")}
-            AND issued_ts_utc <= forecast_ts_utc - INTERVAL 6 HOUR AND forecast_ts_utc >= '{CUTOFF}'
-        {greatest_per("lat, lon, forecast_ts_utc, model_name", "issued_ts_utc", "load_ts_utc", "pred_temp_c")})
-    SELECT lat, lon, forecast_ts_utc, count(*) AS models, avg(pred_temp_c) AS plain_mean FROM votes GROUP BY ALL"""
-NEXT_DAY_CASES = f"""WITH {OBS}, {ACTUALS}
-    SELECT obs_ts_utc + INTERVAL 1 DAY AS forecast_ts_utc, obs_ts_utc::DATE + INTERVAL 1 DAY AS issued_ts_utc,
-        lat, lon, 'inhouse' AS model_name, temp_c AS baseline_temp_c
-    FROM actuals WHERE obs_ts_utc::DATE BETWEEN '2026-03-23' AND '2026-03-30'"""
-RAIN_DAYS = f"""WITH {ARCHIVE}, amounts AS ({newest("archive", "precip_total", "location_name", "obs_date")})
-    SELECT location_name, obs_date, precip_total >= 1 AS wet FROM amounts a
-    WHERE obs_date >= '2025-10-01' AND (location_name, obs_date - 1) IN (SELECT location_name, obs_date FROM amounts)"""
-
 
 def with_actuals(scored, data_dir):
     actuals = run_sql(f"WITH {OBS}, {ACTUALS} SELECT * RENAME (obs_ts_utc AS forecast_ts_utc) FROM actuals", data_dir)

@@ -127,7 +127,12 @@ def test_a_busy_date_is_split_in_the_daily_upsert(spark, crowded, capsys):
         assert_splits_the_busy_key(daily.merge_days(crowded(rows.archived(day(5))), days), capsys)
 
 
-def test_a_busy_key_is_split_in_the_snapshot_and_its_quarantine(spark, crowded, capsys):
-    with cached(history.unambiguous_rows(frame(spark, [rows.final(temp_c=1.0)]))) as source:
+def test_a_busy_key_is_reduced_before_the_snapshot_and_split_within_it(spark, crowded, capsys):
+    with cached(history.screen_rows(crowded(rows.final(temp_c=1.0)).union(crowded(rows.final(None))))) as screened:
+        assert rows.values(screened, "reason") == [None, "null_key"]
+        source = screened.where("reason IS NULL").drop("reason")
         assert_splits_the_busy_key(history.apply_snapshot(crowded(rows.version(at())), source, RUN), capsys)
-        assert_splits_the_busy_key(history.ambiguous_rows(crowded(rows.final(None)), source), capsys)
+
+
+def test_the_snapshot_screens_its_rows_in_one_shuffle(spark, capsys):
+    assert count("Exchange", plan_of(history.screen_rows(frame(spark, [rows.final(), rows.final()])), capsys)) == 1

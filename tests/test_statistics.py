@@ -9,9 +9,10 @@ import pytest
 
 from skyledger.operators import climate, clipping, dashboards, network_index, similarity
 from skyledger.queries.climate import network_temp_index, similar_climate_locations
-from skyledger.queries.common_sql import FCST, OBS, RECORDS
+from skyledger.queries.common_sql import OBS, RECORDS
 from skyledger.queries.dashboards import approx_temp_quantiles, sampled_dashboard_preview
 from skyledger.queries.forecasts import approx_forecast_coverage
+from skyledger.queries.forecasts_sql import EXACT_COVERAGE
 from skyledger.queries.observations import clipped_point_summary
 from skyledger.schemas import POINT
 from tests.compare import input_frame, run_sql
@@ -101,14 +102,7 @@ def test_quantiles_are_real_values_within_one_percent_in_rank(spark, folder):
 
 
 def test_coverage_estimates_are_within_four_percent(spark, folder):
-    exact = run_sql(
-        f"""WITH {FCST}, rows AS (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM fcst)
-        SELECT model_name, grain, date_trunc(grain, forecast_ts_utc)::DATE AS period_start, count(*) AS forecasts,
-            count(DISTINCT (lat, lon)) AS points, count(DISTINCT (lat, lon, forecast_ts_utc)) AS targets
-        FROM rows WHERE lat + lon IS NOT NULL AND model_name IS NOT NULL AND forecast_ts_utc IS NOT NULL
-        GROUP BY ALL ORDER BY ALL""",
-        folder,
-    )
+    exact = run_sql(EXACT_COVERAGE, folder)
     for found, row in zip(values(approx_forecast_coverage(spark, folder)), exact.to_pylist(), strict=True):
         expected = tuple(row.values())
         assert found[:4] == expected[:4]
