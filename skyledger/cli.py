@@ -7,13 +7,14 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from skyledger.errors import LoadError, ValidationError
 from skyledger.learning.catalog import TRAINERS
 from skyledger.operators.validation import row_counts
 from skyledger.plans.catalog import MAINTENANCE_JOBS
-from skyledger.plans.daily_run import PROGRESS, STEPS, run_daily
+from skyledger.plans.daily_run import HOUR_SOURCES, PROGRESS, STEPS, run_daily
 from skyledger.plans.quarantine import quarantine_summary
 from skyledger.plans.setup import adopt_table, create_tables, list_columns, publish_views
 from skyledger.queries.catalog import QUERIES
@@ -65,9 +66,8 @@ def run(options: Namespace) -> None:
     landed = read_landed(warehouse.spark, options.landed, options.format)
     if options.bodies:
         landed = attach_bodies(landed.drop("response_text"), options.bodies)
-    steps = run_daily(
-        warehouse, landed, options.run_time, single_location=options.single_location, last_step=options.last_step
-    )
+    choices = {"hours": options.hours, "changes_only": options.changes_only, "last_step": options.last_step}
+    steps = run_daily(warehouse, landed, options.run_time, **choices)
     print("Steps run:", ", ".join(steps) or "none")
 
 
@@ -158,7 +158,8 @@ def _parser() -> ArgumentParser:
     running.add_argument("landed", help="the file or folder of this run's responses")
     running.add_argument("--format", choices=LANDING_FORMATS, default="parquet")
     running.add_argument("--bodies", help="a folder with one <file_id>.json per response, if they are kept apart")
-    running.add_argument("--single-location", action="store_true", help="unpack only the newest payload overall")
+    running.add_argument("--hours", choices=HOUR_SOURCES, default=HOUR_SOURCES[0], help="which payloads to unpack")
+    running.add_argument("--changes-only", action="store_true", help="open a version only if a temperature changed")
     running.add_argument("--last-step", choices=STEPS, default=STEPS[-1], help="stop after this step")
 
     command(maintain, stored, timed).add_argument("job", choices=MAINTENANCE_JOBS)
@@ -186,13 +187,13 @@ def _parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status: 1 if a load or a check failed."""
+    """Run one command and return its exit status: 1 if an input is missing or a load or a check failed."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
     try:
         options.action(options)
-    except (LoadError, ValidationError) as error:
+    except (AnalysisException, LoadError, ValidationError) as error:
         log.error("%s", error, exc_info=error.__cause__)
         return 1
     return 0

@@ -48,11 +48,6 @@ def restamp(records: DataFrame, run_ts: datetime) -> DataFrame:
     return records.withColumn("load_ts_utc", moment(run_ts)).select(schemas.FINAL.names)
 
 
-def final_records(hourly: DataFrame, forecasts: DataFrame, run_ts: datetime) -> DataFrame:
-    """The rows of the final table. Nothing is filtered or merged."""
-    return restamp(stack_records(hourly, forecasts), run_ts)
-
-
 def placed(records: DataFrame) -> DataFrame:
     """The records that have a time and both coordinates."""
     return records.where(all_present(*_PLACE))

@@ -5,28 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-
-from skyledger.operators.records import stack_records
 from skyledger.plans import history, incremental, ingest, transform
+from skyledger.plans.marts import stored_records
 from skyledger.plans.quarantine import clear_quarantines, run_id
-from skyledger.sources.tables import FORECAST, HOURLY
 from skyledger.sources.warehouse import Warehouse
 
-
-def _records(warehouse: Warehouse) -> DataFrame:
-    return stack_records(warehouse.read(HOURLY), warehouse.read(FORECAST))
-
-
 MAINTENANCE_JOBS: dict[str, Callable[[Warehouse, datetime], object]] = {
-    "check_raw": lambda warehouse, run_ts: transform.check_raw(warehouse, run_id(run_ts, "check")),
-    "drop_reruns": lambda warehouse, _: ingest.drop_reruns(warehouse),
-    "backfill_hourly": lambda warehouse, run_ts: transform.backfill_hourly(warehouse, run_id(run_ts, "backfill")),
-    "deduplicate_hourly": lambda warehouse, _: transform.deduplicate_hourly(warehouse),
+    "check_raw": lambda store, run_ts: transform.check_raw(store, run_id(run_ts, "check")),
+    "drop_reruns": lambda store, _: ingest.drop_reruns(store),
+    "backfill_hourly": lambda store, run_ts: transform.backfill_hourly(store, run_id(run_ts, "backfill")),
+    "deduplicate_hourly": lambda store, _: transform.deduplicate_hourly(store),
     "extend_daily": transform.extend_daily,
     "add_provider_forecasts": transform.add_provider_forecasts,
-    "refresh_summary": lambda warehouse, _: incremental.refresh_summary(warehouse, _records(warehouse)),
-    "snapshot_changes": lambda warehouse, run_ts: history.snapshot_changes(warehouse, _records(warehouse), run_ts),
-    "compact_history": lambda warehouse, _: history.compact_history(warehouse),
-    "clear_quarantines": lambda warehouse, _: clear_quarantines(warehouse),
+    "refresh_summary": lambda store, _: incremental.refresh_summary(store, stored_records(store)),
+    "snapshot_changes": lambda store, run_ts: history.snapshot_changes(store, stored_records(store), run_ts),
+    "compact_history": lambda store, _: history.compact_history(store),
+    "clear_quarantines": lambda store, _: clear_quarantines(store),
 }

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame
 from skyledger.operators.validation import enforce
 from skyledger.plans import history, ingest, marts, transform
 from skyledger.plans.quarantine import run_id
-from skyledger.sources.tables import FINAL
+from skyledger.sources.tables import FINAL, HOURLY, RAW_STAGE
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 STEPS = ["ingest", "hourly", "daily", "final", "validate", "marts", "not_null", "history"]
+# Where a run takes its hours from. The newest payload of each location, or the newest overall, replaces the hourly
+# and daily tables. The run's own staged payloads are upserted, which keeps the past and reads no older payload.
+HOUR_SOURCES = ["each_location", "newest_payload", "staged"]
 # The mark that holds the label of the latest run and its finished steps.
 PROGRESS = "daily_run.progress"
 
@@ -38,25 +41,27 @@ def run_daily(
     landed: DataFrame,
     run_ts: datetime,
     *,
-    single_location: bool = False,
+    hours: str = HOUR_SOURCES[0],
+    changes_only: bool = False,
     last_step: str = STEPS[-1],
 ) -> list[str]:
     """Run the steps up to ``last_step`` that are still to do for ``run_ts``, and return their names.
 
     Each step commits its tables together with the note that it has finished. A failed step therefore
     leaves nothing half done and stops the later ones, and calling again carries on from there.
-    With ``single_location``, only the newest payload overall is unpacked, not that of each location.
+    ``hours`` is one of ``HOUR_SOURCES``. With ``changes_only``, a new load time alone opens no new version.
     """
-    unpack = transform.unpack_newest_payload if single_location else transform.unpack_each_location
+    if hours not in HOUR_SOURCES:
+        raise ValueError(f"hours must be one of {HOUR_SOURCES}.")
     actions: dict[str, Callable[[], object]] = {
         "ingest": lambda: ingest.ingest_responses(warehouse, landed, run_id(run_ts)),
-        "hourly": lambda: unpack(warehouse, run_ts),
-        "daily": lambda: transform.refresh_daily(warehouse, run_ts),
+        "hourly": lambda: _load_hours(warehouse, run_ts, hours),
+        "daily": lambda: _load_days(warehouse, run_ts, hours),
         "final": lambda: marts.rebuild_final(warehouse, run_ts, quarantine_unplaced=True),
         "validate": lambda: enforce(marts.load_report(warehouse)),
         "marts": lambda: marts.rebuild_marts(warehouse, warehouse.read(FINAL)),
         "not_null": lambda: enforce(marts.not_null_report(warehouse)),
-        "history": lambda: history.snapshot_final(warehouse, warehouse.read(FINAL), run_ts),
+        "history": lambda: _record_history(warehouse, run_ts, changes_only),
     }
     done = finished_steps(warehouse, run_ts)
     to_do = [step for step in STEPS[: STEPS.index(last_step) + 1] if step not in done]
@@ -66,3 +71,26 @@ def run_daily(
             actions[step]()
             warehouse.set_mark(PROGRESS, [run_id(run_ts), STEPS[: STEPS.index(step) + 1]])
     return to_do
+
+
+def _load_hours(warehouse: Warehouse, run_ts: datetime, source: str) -> None:
+    if source == "each_location":
+        transform.unpack_each_location(warehouse, run_ts)
+    elif source == "newest_payload":
+        transform.unpack_newest_payload(warehouse, run_ts)
+    else:
+        transform.backfill_hourly(warehouse, run_id(run_ts), RAW_STAGE)
+
+
+def _load_days(warehouse: Warehouse, run_ts: datetime, source: str) -> None:
+    if source == "staged":
+        transform.extend_daily(warehouse, run_ts, warehouse.last_written(HOURLY))
+    else:
+        transform.refresh_daily(warehouse, run_ts)
+
+
+def _record_history(warehouse: Warehouse, run_ts: datetime, changes_only: bool) -> None:
+    if changes_only:
+        history.snapshot_changes(warehouse, marts.stored_records(warehouse), run_ts)
+    else:
+        history.snapshot_final(warehouse, warehouse.read(FINAL), run_ts)

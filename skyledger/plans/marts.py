@@ -33,12 +33,17 @@ MARTS = [
 ]
 
 
+def stored_records(warehouse: Warehouse) -> DataFrame:
+    """The hourly and forecast tables as records that keep their own load and issue times."""
+    return records.stack_records(warehouse.read(HOURLY), warehouse.read(FORECAST))
+
+
 def rebuild_final(warehouse: Warehouse, run_ts: datetime, *, quarantine_unplaced: bool = False) -> None:
     """Replace the final table by the stacked hourly and forecast tables, even if that leaves it empty.
 
     Records without a time or coordinates fail the not-null tests later, unless they are quarantined here.
     """
-    rows = records.final_records(warehouse.read(HOURLY), warehouse.read(FORECAST), run_ts)
+    rows = records.restamp(stored_records(warehouse), run_ts)
     # Both sources are stored in order of time, so the largest table of all is written without a shuffle.
     if quarantine_unplaced:
         with quarantining(warehouse, REJECTED_RECORDS, records.unplaced(rows), run_id(run_ts)):

@@ -80,6 +80,10 @@ class Warehouse:
         """The partitions that have been written for the table."""
         return sorted(self.write_counts(table))
 
+    def last_written(self, table: Table) -> list[str]:
+        """The partitions that the table's latest write had rows for."""
+        return sorted(self._files(table).latest)
+
     def write_counts(self, table: Table) -> dict[str, int]:
         """For each written partition, how many writes its rows are spread over."""
         return {name: len(folders) for name, folders in self._files(table).folders.items() if folders}
@@ -118,7 +122,7 @@ class Warehouse:
     def read_with_actions(self, table: Table) -> DataFrame:
         """The table's rows with the ``action`` that its latest upsert gave them; 'kept' outside its reach."""
         rows = self.read(dataclasses.replace(table, schema=columns(table.schema, action=TEXT)))
-        rewritten = table.in_partitions(self._files(table).latest)
+        rewritten = table.in_partitions(self.last_written(table))
         return rows.withColumn("action", F.when(rewritten, F.col("action")).otherwise("kept"))
 
     def replace(

@@ -40,9 +40,10 @@ def test_a_stream_carries_on_from_a_replay_of_the_past(warehouse, tmp_path):
     assert values(warehouse.read(FORECAST), "model_name") == ["gale", "mist"]
 
 
-def test_a_failed_load_ends_with_status_1(spark, tmp_path):
-    write_input("landed_payloads", [landed(1, response_text="")], tmp_path / "landed.parquet")
-    assert main(["run", str(tmp_path / "warehouse"), str(tmp_path / "landed.parquet"), "--run-time", "2026-04-01"]) == 1
+@pytest.mark.parametrize("responses", ["unusable.parquet", "missing.parquet"])
+def test_a_failed_load_ends_with_status_1(spark, tmp_path, responses):
+    write_input("landed_payloads", [landed(1, response_text="")], tmp_path / "unusable.parquet")
+    assert main(["run", str(tmp_path / "warehouse"), str(tmp_path / responses), "--run-time", "2026-04-01"]) == 1
 
 
 def test_ready_made_queries_are_listed_and_shown(spark, odd_dir, capsys):

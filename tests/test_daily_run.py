@@ -52,10 +52,26 @@ def test_the_next_day_replaces_the_hours_and_versions_them(spark, warehouse):
     assert values(warehouse.read(HISTORY), "temp_c", "valid_to") == [(10, tomorrow), (15, None), (20, None)]
 
 
+def test_a_run_can_keep_the_past_and_version_only_real_changes(spark, warehouse):
+    tomorrow, long_ago = at(days=32), at(days=-60)
+    first = [landed(1), landed(2, fetched_ts_utc=long_ago, response_text=payload([1], long_ago))]
+    second = [landed(3, fetched_ts_utc=at(24), response_text=payload([10, 30, 50]))]
+    for responses, run_ts in [(first, RUN), (second, tomorrow)]:
+        run_daily(warehouse, frame(spark, responses), run_ts, hours="staged", changes_only=True)
+    assert values(warehouse.read(DAILY), "temp_mean", "load_ts_utc") == [(1, RUN), (30, tomorrow)]
+    assert values(warehouse.read(HISTORY), "temp_c", "valid_from", "valid_to") == [
+        (1, RUN, None),
+        (10, RUN, None),
+        (20, RUN, tomorrow),
+        (30, tomorrow, None),
+        (50, tomorrow, None),
+    ]
+
+
 def test_a_failed_check_stops_the_later_steps(spark, warehouse, monkeypatch):
     monkeypatch.setattr(marts, "rebuild_final", lambda *_, **__: None)
     with pytest.raises(ValidationError, match="final_rows"):
-        run_daily(warehouse, frame(spark, RESPONSES), RUN, single_location=True)
+        run_daily(warehouse, frame(spark, RESPONSES), RUN, hours="newest_payload")
     assert finished_steps(warehouse, RUN) == STEPS[:4]
     assert values(warehouse.read(HOURLY), "location_name") == ["Elm"]
     assert not warehouse.exists(TEMP_TRENDS)
