@@ -50,8 +50,10 @@ def _within_own_radius(points: DataFrame, targets: DataFrame, radii: Sequence[fl
     homes = _in_cells(targets, radii).select(*cell, F.struct(*targets.columns).alias("near"))
     slices = homes.groupBy(*cell).agg(F.ceil(F.count("*") / SLICE_ROWS).alias("slices"))
     sliced = homes.join(slices, cell).selectExpr(*cell, "near", "pmod(xxhash64(near.lat, near.lon), slices) AS slice")
+    # Points take few bytes for the work that they cause, so Spark would otherwise leave them to very few tasks.
+    cores = points.sparkSession.sparkContext.defaultParallelism
     probes = (
-        with_position(points)
+        with_position(points.repartition(cores, F.xxhash64(*POINT)))
         .select(*points.columns, F.explode(surrounding_cells(_CELL_SIDE)).alias("cell"))
         .join(slices, cell)
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
@@ -71,7 +73,7 @@ def nearest_site(points: DataFrame, sites: DataFrame, radius_km: float, tie_km:
     crowded sites thus search a few metres, and only lonely ones search the whole radius.
     """
     sites = sites.groupBy(*POINT).agg(F.min("location_name").alias("location_name"))
-    short_radii = [radius_km / 512, radius_km / 64, radius_km / 8]
+    short_radii = [radius_km / 4**step for step in range(6, 0, -1)]
     witnesses = _in_cells(sites, short_radii).groupBy("radius_km", "cell").agg(F.min(F.struct(*POINT)).alias("near"))
     bounds = (
         _in_cells(points.select(POINT), short_radii)
@@ -80,12 +82,13 @@ def nearest_site(points: DataFrame, sites: DataFrame, radius_km: float, tie_km:
         .agg(F.min(F.when(F.col("near").isNotNull(), distance_km("near") + tie_km)).alias("bound_km"))
     )
     enough = [F.when(F.col("bound_km") <= radius, radius) for radius in short_radii]
-    searches = bounds.select(*POINT, F.coalesce(*enough, F.lit(float(radius_km))).alias("radius_km"))
+    searches = bounds.withColumn("radius_km", F.coalesce(*enough, F.lit(float(radius_km))))
 
     point = Window.partitionBy(*POINT)
     tied = F.col("distance_km") <= F.col("least_km") + tie_km
     return (
         _within_own_radius(searches, sites, [*short_radii, radius_km])
+        .where("bound_km IS NULL OR distance_km <= bound_km")
         .select(*POINT, "near.location_name", "distance_km", F.min("distance_km").over(point).alias("least_km"))
         .withColumn("winner", F.min(F.when(tied, F.col("location_name"))).over(point))
         .where("location_name = winner")
