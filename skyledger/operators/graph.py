@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import materialize
+from skyledger.session import materialize, release, step_scope
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,20 +15,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the lowest hash among itself and its neighbours. Each pass removes a fixed share of the nodes on
     average, so even a long chain needs only a logarithmic number of passes over ever fewer edges.
     """
-    edges = materialize(edges.where("a != b").select("a", "b").distinct())
-    merges = []
-    while not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(merges))
-        merges.append(leaders)
-        edges = materialize(_contract(edges, leaders))
-
-    components = edges.selectExpr("a AS node", "b AS component").limit(0)
-    for leaders in reversed(merges):
-        later = components.withColumnRenamed("node", "leader")
-        components = leaders.join(later, "leader", "left").selectExpr(
-            "node", "coalesce(component, leader) AS component"
-        )
-    return components
+    with step_scope(edges.sparkSession) as keep:
+        edges = materialize(edges.where("a != b").select("a", "b").distinct())
+        merges = []
+        while not edges.isEmpty():
+            merges.append(materialize(_leaders(edges, seed=len(merges))))
+            edges, spent = materialize(_contract(edges, merges[-1])), edges
+            release(spent)
+
+        components = edges.selectExpr("a AS node", "b AS component").limit(0)
+        for leaders in reversed(merges):
+            later = components.withColumnRenamed("node", "leader")
+            components = leaders.join(later, "leader", "left").selectExpr(
+                "node", "coalesce(component, leader) AS component"
+            )
+        return keep(components)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

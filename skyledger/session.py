@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.sources.folders import Folder
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -37,6 +42,11 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_DROP_USED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The step tables of the innermost open scope, by path.
+_OWNED_STEPS: ContextVar[dict[str, DataFrame | None]] = ContextVar("owned_steps")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session as it is, or else a new one with the recommended settings."""
@@ -70,10 +80,59 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     Unlike ``DataFrame.checkpoint``, this compresses well, lets readers skip columns and shows the planner the
     true size. A checkpoint inherits an estimate, which every further join of a loop multiplies.
+    The table lasts as long as the ``step_scope`` around the call, or for good if there is none.
     """
     path = new_shared_path(frame.sparkSession, "step")
+    owned = _OWNED_STEPS.get({})
+    owned[path] = None
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    owned[path] = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return owned[path]
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove step tables of the innermost scope ahead of its end. Any other DataFrame is left alone."""
+    owned = _OWNED_STEPS.get({})
+    for path, table in list(owned.items()):
+        if any(table is step for step in steps):
+            Folder(owned.pop(path).sparkSession, path).remove()
+
+
+@contextmanager
+def step_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Own the step tables that a block writes, and remove them at its end.
+
+    The block gets ``keep(frame)``, which writes a result that outlives it. Within the block, shuffle files go as
+    soon as the action that wrote them has ended.
+    """
+    outer, owned = _OWNED_STEPS.get({}), {}
+
+    def keep(frame: DataFrame) -> DataFrame:
+        kept = materialize(frame)
+        path = next(path for path, table in list(owned.items()) if table is kept)
+        outer[path] = owned.pop(path)
+        return kept
+
+    setting = spark.conf.get(_DROP_USED_SHUFFLES)
+    spark.conf.set(_DROP_USED_SHUFFLES, "true")
+    token = _OWNED_STEPS.set(owned)
+    try:
+        yield keep
+    finally:
+        _OWNED_STEPS.reset(token)
+        spark.conf.set(_DROP_USED_SHUFFLES, setting)
+        for path in owned:
+            Folder(spark, path).remove()
+
+
+def share_code(spark: SparkSession) -> None:
+    """Let Python workers look for this package where this process found it.
+
+    That is enough on one machine or a shared mount. Elsewhere, install it on the executors or pass ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    paths = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
 
 
 @contextmanager
@@ -97,7 +156,7 @@ def side_by_side(spark: SparkSession) -> Iterator[Callable[..., None]]:
     with ThreadPoolExecutor() as pool:
 
         def start(action: Callable, *arguments: object) -> None:
-            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+            started.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments))
 
         yield start
     for future in started:

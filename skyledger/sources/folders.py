@@ -60,6 +60,10 @@ class Folder:
             raise OSError(f"Could not rename {self.path(draft)} to {self.path(name)}.")
         return False
 
+    def remove(self) -> None:
+        """Remove the folder with all that it holds. Only for a folder that this run named and made itself."""
+        self._system.delete(self._hadoop_path(self.root), True)
+
     def _entry(self, name: str):
         return self._hadoop_path(self.path(name))
 
