@@ -27,28 +27,29 @@ def mix(values: np.ndarray) -> np.ndarray:
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive segments of these lengths start, and then where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
+    lengths.cumsum(out=offsets[1:])
     return offsets
 
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The ranges with these starts and lengths, one after the other."""
     offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+    return np.arange(offsets[-1]) + (starts - offsets[:-1]).repeat(lengths)
 
 
 def opens_run(values: np.ndarray) -> np.ndarray:
     """Whether each value is the first of a run of equal ones."""
-    opens = np.ones(len(values), bool)
+    opens = np.empty(len(values), bool)
+    opens[:1] = True
     np.not_equal(values[1:], values[:-1], out=opens[1:])
     return opens
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of each run of equal values."""
-    starts = np.flatnonzero(opens_run(values))
-    ends = np.full(len(starts), len(values))
-    ends[:-1] = starts[1:]
+    (starts,) = opens_run(values).nonzero()
+    ends = np.empty_like(starts)
+    ends[:-1], ends[-1:] = starts[1:], len(values)
     return starts, ends - starts
 
 

@@ -6,22 +6,25 @@ the order of the falling suffixes, and these the order of the rising ones. The v
 recursion on a text that has one symbol for each stretch from a valley to the next.
 
 Each suffix passes through a disk-backed priority queue as a tuple of its position and the length of the prefix that it
-shares with its neighbour, so those lengths are induced along with the order. Tuples are popped a block at a time.
+shares with its neighbour, so those lengths are induced along with the order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable
 
 import numpy as np
 
-from skyledger.llm.arrays import ranges, runs
+from skyledger.llm.arrays import opens_run, ranges, runs
 from skyledger.llm.spill import RankQueue, Spill
 
 # Blocks of suffix positions, each with the length of the prefix that it shares with the suffix ahead of it.
 Suffixes = Iterable[tuple[np.ndarray, np.ndarray]]
 
+# Tuples are popped in blocks of up to _BLOCK, or singly where fewer than _FEW are ready, as in a run of one symbol.
 _BLOCK = 2**14
+_FEW = 48
 _COMMON_BITS = 16
 MAX_LIMIT = 2**_COMMON_BITS - 1
 
@@ -91,9 +94,9 @@ class _Pass:
         np.cumsum(counts[::direction], out=self.back[::direction])
         np.subtract(self.back, counts, out=self.front)
         self.queue = RankQueue(int(counts.sum()), text.spill)
-        # The popped tuples whose common prefix is shorter than all later ones, numbered from 2. The entry numbered 1
-        # gives nothing in common to the first suffix of a symbol.
-        self.low_numbers, self.low_values = np.array([1]), np.array([-1], np.int32)
+        # A stack of the popped tuples, numbered from 2, whose common prefix is shorter than all later ones. The entry
+        # numbered 1 gives the first suffix of each symbol nothing in common with the one ahead of it.
+        self.low_numbers, self.low_values, self.lows = np.ones(limit + 3, np.int64), np.full(limit + 3, -1), 1
         self.popped, self.previous = 2, len(text.symbols)
 
     def run(self, seeds: Suffixes) -> Suffixes:
@@ -104,61 +107,91 @@ class _Pass:
             self.back[symbols] -= lengths
             self.queue.push(ranks, (positions << _COMMON_BITS | common)[order])
         if self.upward:
-            last = self.text.symbols[-1:]
-            self.queue.push(self.front[last], np.array([len(self.text.symbols) - 1 << _COMMON_BITS]))
+            last = self.text.symbols[-1]
+            self.queue.push_one(int(self.front[last]), len(self.text.symbols) - 1 << _COMMON_BITS)
             self.front[last] += 1
-        for tuples in self.queue.drain(_BLOCK):
-            positions, common = tuples >> _COMMON_BITS, (tuples & MAX_LIMIT).astype(np.int32)
-            if self.limit:
-                self._close_seams(positions, common)
-            self._induce(positions, common)
-            if self.limit:
-                self._note_lows(common)
-            yield positions, common
-
-    def _induce(self, positions: np.ndarray, common: np.ndarray) -> None:
-        """Push the suffix that starts just ahead of each popped one, if it is of this pass's kind."""
-        sources = np.flatnonzero((self.text.rises.take(positions - 1) != self.upward) & (positions > 0))
+        ready = 0
+        while self.queue:
+            ready = self.queue.ready(min(8 * max(ready, _FEW), _BLOCK))
+            tuples = self.queue.pop(ready if ready >= _FEW else _FEW)
+            (self._induce_together if ready >= _FEW else self._induce_singly)(tuples)
+            self.popped += len(tuples)
+            yield tuples >> _COMMON_BITS, tuples & MAX_LIMIT
+
+    def _induce_singly(self, tuples: np.ndarray) -> None:
+        """Push the suffix that starts just ahead of each popped one, if it is of this pass's kind.
+
+        It shares one symbol more with its neighbour than their sources share, and that is the least common prefix
+        popped between them. A tuple that claims nothing in common had no known neighbour, and is compared directly.
+        """
+        arrays = (self.text.symbols, self.text.rises, self.front, self.last_source, self.low_numbers, self.low_values)
+        symbols, rises, front, last_source, low_numbers, low_values = map(memoryview, arrays)
+        limit, upward, lows, previous, push = self.limit, self.upward, self.lows, self.previous, self.queue.push_one
+        for number, item in enumerate(memoryview(tuples), self.popped):
+            position, common = item >> _COMMON_BITS, item & MAX_LIMIT
+            if limit:
+                if not common:
+                    most = min(limit, len(symbols) - max(previous, position))
+                    while common < most and symbols[previous + common] == symbols[position + common]:
+                        common += 1
+                    tuples[number - self.popped] = item | common
+                lows = bisect_left(low_values, common, 0, lows) + 1
+                low_numbers[lows - 1], low_values[lows - 1], previous = number, common, position
+            if position and rises[position - 1] != upward:
+                symbol = symbols[position - 1]
+                if limit:
+                    common = min(low_values[bisect_right(low_numbers, last_source[symbol], 0, lows)] + 1, limit)
+                    last_source[symbol] = number
+                push(front[symbol], position - 1 << _COMMON_BITS | common)
+                front[symbol] += 1
+        self.lows, self.previous = lows, previous
+
+    def _induce_together(self, tuples: np.ndarray) -> None:
+        """``_induce_singly`` in array operations, for tuples of which none induces another."""
+        positions = tuples >> _COMMON_BITS
+        common = self._with_seams_closed(tuples, positions) if self.limit else None
+        (sources,) = ((self.text.rises.take(positions - 1) != self.upward) & (positions > 0)).nonzero()
         if len(sources):
             order, symbols, starts, lengths = self._by_symbol(positions[sources] - 1)
             sources = sources[order]
-            tuples = positions[sources] - 1 << _COMMON_BITS
+            induced = positions[sources] - 1 << _COMMON_BITS
             if self.limit:
-                tuples |= np.minimum(self._between_sources(common, sources, symbols, starts) + 1, self.limit)
+                induced |= np.minimum(self._between_sources(common, sources, symbols, starts) + 1, self.limit)
                 self.last_source[symbols] = self.popped + sources[starts + lengths - 1]
-            self.queue.push(ranges(self.front[symbols], lengths), tuples)
+            self.queue.push(ranges(self.front[symbols], lengths), induced)
             self.front[symbols] += lengths
+        if self.limit:
+            self._note_lows(common)
+
+    def _with_seams_closed(self, tuples: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        (seams,) = (tuples & MAX_LIMIT == 0).nonzero()
+        ahead = np.where(seams > 0, positions[seams - 1], self.previous)
+        tuples[seams] |= self.text.extend(ahead, positions[seams], 0, self.limit)
+        self.previous = int(positions[-1])
+        return (tuples & MAX_LIMIT).astype(np.int32)
 
     def _between_sources(
         self, common: np.ndarray, sources: np.ndarray, symbols: np.ndarray, starts: np.ndarray
     ) -> np.ndarray:
-        """What each source shares with the last one that fed the same symbol: the least common prefix since then."""
         least = np.empty(len(sources), np.int32)
         least[1:] = np.minimum.reduceat(np.concatenate([common, common[:1]]), sources + 1)[:-1]
-        earlier = np.searchsorted(self.low_numbers, self.last_source[symbols], "right")
-        before_block = np.concatenate([self.low_values, [self.limit]])[earlier]
+        self.low_values[self.lows] = self.limit
+        before_block = self.low_values[self.low_numbers[: self.lows].searchsorted(self.last_source[symbols], "right")]
         least[starts] = np.minimum(before_block, np.minimum.accumulate(common)[sources[starts]])
         return least
 
-    def _close_seams(self, positions: np.ndarray, common: np.ndarray) -> None:
-        """Compare directly where a tuple claims nothing in common: its neighbour was unknown when it was pushed."""
-        seams = np.flatnonzero(common == 0)
-        ahead = np.where(seams > 0, positions[seams - 1], self.previous)
-        common[seams] = self.text.extend(ahead, positions[seams], 0, self.limit)
-        self.previous = positions[-1]
-
     def _note_lows(self, common: np.ndarray) -> None:
         from_here = np.minimum.accumulate(common[::-1])
-        lows = len(common) - 1 - runs(from_here)[0][::-1]
-        staying = np.searchsorted(self.low_values, from_here[-1])
-        self.low_numbers = np.concatenate([self.low_numbers[:staying], self.popped + lows])
-        self.low_values = np.concatenate([self.low_values[:staying], common[lows]])
-        self.popped += len(common)
+        (places,) = opens_run(from_here)[::-1].nonzero()
+        staying = int(self.low_values[: self.lows].searchsorted(from_here[-1]))
+        self.lows = staying + len(places)
+        self.low_numbers[staying : self.lows] = self.popped + places
+        self.low_values[staying : self.lows] = common[places]
 
     def _by_symbol(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The stable order of suffixes by first symbol, and each such symbol with its start and length in that order."""
+        """The stable order of suffixes by first symbol, and each such symbol with its start and length there."""
         symbols = self.text.symbols.take(positions)
-        order = np.argsort(symbols, kind="stable")
+        order = symbols.argsort(kind="stable")
         symbols = symbols[order]
         starts, lengths = runs(symbols)
         return order, symbols[starts].astype(np.int64), starts, lengths
@@ -168,11 +201,11 @@ def _induce_all(text: _Text, valleys: Suffixes, limit: int) -> Suffixes:
     """All suffixes in descending order, from the valleys in descending order."""
 
     def falling() -> Suffixes:
-        for positions, common in _Pass(text, True, limit).run(valleys):
+        for positions, common in _gathered(_Pass(text, True, limit).run(valleys)):
             falls = ~text.rises.take(positions)
             yield positions[falls], common[falls]
 
-    yield from _Pass(text, False, limit).run(falling())
+    yield from _gathered(_Pass(text, False, limit).run(falling()))
 
 
 def _name_stretches(text: _Text) -> tuple[np.ndarray, int]:
@@ -212,7 +245,20 @@ def _as_valleys(text: _Text, reduced: Suffixes, limit: int) -> Suffixes:
         previous = positions[-1]
 
 
-def _turned(suffixes: Suffixes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _gathered(suffixes: Suffixes) -> Suffixes:
+    """The same suffixes in blocks that are worth an array operation."""
+    blocks, size = [], 0
+    for block in suffixes:
+        blocks.append(block)
+        size += len(block[0])
+        if size >= _BLOCK:
+            yield tuple(map(np.concatenate, zip(*blocks)))
+            blocks, size = [], 0
+    if blocks:
+        yield tuple(map(np.concatenate, zip(*blocks)))
+
+
+def _turned(suffixes: Suffixes) -> Suffixes:
     """The same suffixes, each with what it shares with the one after it instead of the one ahead of it."""
     held = np.empty(0, np.int64)
     for positions, common in suffixes:

@@ -6,19 +6,20 @@ have the same anchor and travel together as a *piece*. Each shard's pieces are j
 are sorted by ``induced_sort``; a window is repeated if its suffix shares ``length`` bytes with another window's.
 
 Only what can matter travels: a piece whose anchor occurs nowhere else stays behind, and identical pieces travel as
-one with their number of copies.
+one with their number of copies. An anchor goes to the shard of the place where it first occurs, so the overlapping
+pieces of a passage mostly go to the same shard, as one *excerpt*.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import gram_hashes, offsets_of, opens_run, ranges, runs
@@ -30,14 +31,18 @@ from skyledger.llm.words import text_bytes
 from skyledger.session import materialize, release, share_code, shared_folder, step_scope
 
 _PIECES = (
-    "document struct<doc_id: long, text_hash: long>, start long, size long, anchor long, digest binary, periodic boolean"
+    "document struct<doc_id: long, text_hash: long>, start long, size long, "
+    "anchor long, digest binary, periodic boolean"
 )
-_MATCHES = "digest binary, first long, end long"
+_MATCH_COLUMNS = ["digest", "first", "end"]
 _SCAN_BYTES = 2**15
 
+# Anchors that first occur in one stretch of this many bytes share a shard, unless their own pieces exceed it.
+_NEIGHBOURHOOD_BYTES = 2**16
+
 
 def remove_repeats(
-    docs: DataFrame, length: int = 400, shard_bytes: int = 2**22, crowd_bytes: int = 2**26, memory_items: int = 2**22
+    docs: DataFrame, length: int = 400, shard_bytes: int = 2**23, crowd_bytes: int = 2**26, memory_items: int = 2**22
 ) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts anywhere else, in any document.
 
@@ -72,12 +77,15 @@ def repeated_spans(docs: DataFrame, length: int, shard_bytes: int, crowd_bytes:
                 F.count("*").alias("copies"), F.min(F.struct("document", "start")).alias("place")
             )
         )
-        dealt, total_bytes = _split_crowds(_with_bytes(distinct, texts), distinct, length, crowd_bytes)
+        loads = distinct.groupBy("anchor").agg(F.sum("size").alias("load"), F.min("place").alias("origin"))
+        routed = distinct.join(loads, "anchor").select("digest", "size", "copies", "place.*", _route(crowd_bytes))
+        excerpts = materialize(_excerpts(routed))
+        dealt, total_bytes = _split_crowds(_with_bytes(excerpts, texts), excerpts, length, crowd_bytes)
         search = partial(_search_shard, length=length, folder=shared_folder(spark), memory_items=memory_items)
-        shards = dealt.repartition(bucket_count(spark, total_bytes, shard_bytes), "anchor")
-        matches = materialize(shards.mapInArrow(search, _MATCHES))
+        shards = dealt.repartition(bucket_count(spark, total_bytes, shard_bytes), "route")
+        matches = materialize(shards.mapInArrow(search, "digest binary, first long, end long"))
         covered = pieces.join(matches, "digest").selectExpr("document", "start + first AS start", "start + end AS end")
-        return keep(_merged(covered))
+        return keep(_runs(covered, "document").agg(*_bounds()).drop("run"))
 
 
 def _as_bytes(docs: DataFrame) -> DataFrame:
@@ -145,56 +153,63 @@ def _contested(pieces: DataFrame) -> DataFrame:
     return contested
 
 
-def _with_bytes(distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """Cut each distinct piece out of one document that has it."""
-    wanted = distinct.groupBy("place.document").agg(
-        F.collect_list(F.struct("anchor", "digest", "copies", "place.start", "size")).alias("wanted")
-    )
-    found = texts.join(broadcast_if_few(wanted, distinct.count()), "document")
-    cut = found.withColumn("piece", F.arrow_udf(_slices, "array<binary>")("bytes", "wanted.start", "wanted.size"))
-    return cut.select(F.inline(F.arrays_zip("wanted", "piece"))).select(
-        "wanted.anchor", "wanted.digest", "wanted.copies", F.lit(0).alias("shift"), "piece"
-    )
+def _route(crowd_bytes: int) -> Column:
+    """The key that deals an anchor's pieces to a shard; null if they are too many for one."""
+    neighbourhood = F.xxhash64("origin.document", F.expr(f"origin.start DIV {_NEIGHBOURHOOD_BYTES}"))
+    route = F.when(F.col("load") <= _NEIGHBOURHOOD_BYTES, neighbourhood).otherwise(F.col("anchor"))
+    return F.when(F.col("load") <= crowd_bytes, route).alias("route")
+
+
+def _excerpts(routed: DataFrame) -> DataFrame:
+    """Join the overlapping pieces of a document that take the same route."""
+    pieces = F.collect_list(F.struct("digest", "copies", "start", "size", F.lit(0).alias("shift"))).alias("pieces")
+    return _runs(routed.withColumn("end", F.expr("start + size")), "document", "route").agg(*_bounds(), pieces)
 
 
-def _slices(texts: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
-    rows = zip(texts.to_pylist(), starts.to_pylist(), sizes.to_pylist())
-    pieces = [[content[start : start + size] for start, size in zip(*places)] for content, *places in rows]
-    return pa.array(pieces, pa.list_(pa.binary()))
+def _with_bytes(excerpts: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``route``, ``start``, ``pieces`` and ``bytes`` of each excerpt."""
+    wanted = excerpts.groupBy("document").agg(F.expr("collect_list(struct(route, start, end, pieces)) AS wanted"))
+    found = texts.join(broadcast_if_few(wanted, excerpts.agg(F.sum(F.size("pieces"))).first()[0] or 0), "document")
+    cut = found.withColumn("bytes", F.arrow_udf(_slices, "array<binary>")("bytes", "wanted.start", "wanted.end"))
+    apart = cut.select(F.inline(F.arrays_zip("wanted", "bytes")))
+    return apart.select("wanted.route", "wanted.start", "wanted.pieces", "bytes")
 
 
-def _split_crowds(pieces: DataFrame, distinct: DataFrame, length: int, crowd_bytes: int) -> tuple[DataFrame, int]:
-    """Cut the pieces of a crowded anchor into single windows, each anchored by its own hash; also count all bytes.
+def _slices(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    rows = zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist())
+    excerpts = [[content[start:end] for start, end in zip(*bounds)] for content, *bounds in rows]
+    return pa.array(excerpts, pa.list_(pa.binary()))
 
-    A much-quoted phrase is such an anchor. Equal windows still meet, but the crowd spreads over all shards. Where
-    one window occurs in many of these pieces, it brings its total of copies along and need not meet the others.
+
+def _split_crowds(filled: DataFrame, excerpts: DataFrame, length: int, crowd_bytes: int) -> tuple[DataFrame, int]:
+    """Cut the excerpts without a route into single windows, each routed by its own hash; also count all bytes.
+
+    A much-quoted phrase is such a crowded anchor. Equal windows still meet, but the crowd spreads over all shards.
+    A window that is itself a crowd takes its total of copies along instead, and need not meet its equals.
     """
-    loads = distinct.groupBy("anchor").agg(
-        (F.sum("size") > crowd_bytes).alias("crowded"),
-        F.sum("size").alias("whole"),
-        F.sum((F.col("size") - length + 1) * length).alias("split"),
-    )
-    crowded, total = loads.selectExpr("any(crowded)", "coalesce(sum(IF(crowded, split, whole)), 0)").first()
+    as_windows = f"aggregate(pieces, 0L, (total, piece) -> total + (piece.size - {length - 1}) * {length})"
+    totals = excerpts.selectExpr("any(route IS NULL)", f"sum(IF(route IS NULL, {as_windows}, end - start))")
+    crowded, total_bytes = totals.first()
     if not crowded:
-        return pieces, total
-    pieces, crowds = materialize(pieces), broadcast_if_few(materialize(loads.where("crowded").select("anchor")))
+        return filled, total_bytes or 0
+    filled = materialize(filled)
+    pieces = filled.where("route IS NULL").selectExpr("start AS offset", "bytes", "inline(pieces)")
+    pieces = pieces.selectExpr("digest", "copies", "substring(bytes, int(start - offset + 1), int(size)) AS bytes")
     windows = (
-        pieces.join(crowds, "anchor", "left_semi")
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("piece") - length)))
-        .withColumn("piece", F.substring("piece", F.col("shift") + 1, length))
-        .withColumn("window", F.unhex(F.md5("piece")))
+        pieces.distinct()
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)))
+        .withColumn("bytes", F.substring("bytes", F.col("shift") + 1, length))
+        .withColumn("window", F.unhex(F.md5("bytes")))
     )
-    counted = windows.select("window", "digest", "shift", "copies").distinct().groupBy("window")
-    totals = counted.agg(F.sum("copies").alias("total"), F.count("*").alias("places"))
-    common = materialize(totals.where(F.col("places") * length > crowd_bytes))
+    counted = windows.groupBy("window").agg(F.sum("copies").alias("total"), F.count("*").alias("places"))
+    common = materialize(counted.where(F.col("places") * length > crowd_bytes))
     windows = windows.join(broadcast_if_few(common), "window", "left").selectExpr(
-        "IF(total IS NULL, xxhash64(window), xxhash64(digest, shift)) AS anchor",
-        "digest",
-        "coalesce(total, copies) AS copies",
-        "shift",
-        "piece",
+        "IF(total IS NULL, xxhash64(window), xxhash64(digest, shift)) AS route",
+        "0L AS start",
+        f"array(struct(digest, coalesce(total, copies) AS copies, 0L AS start, {length}L AS size, shift)) AS pieces",
+        "bytes",
     )
-    return pieces.join(crowds, "anchor", "left_anti").unionByName(windows), total
+    return filled.where("route IS NOT NULL").unionByName(windows), total_bytes
 
 
 def _search_shard(
@@ -202,43 +217,41 @@ def _search_shard(
 ) -> Iterator[pa.RecordBatch]:
     """The runs of repeated bytes in each piece of a shard."""
     with Spill(folder, memory_items) as spill:
-        stored, described = [], []
-        for batch in batches:
-            data, offsets = text_bytes(batch["piece"])
-            stored.append(spill.write(data) if stored else data)
-            described.append(batch.drop_columns("piece").append_column("size", pa.array(np.diff(offsets))))
-        if not described:
-            return
-        pieces = pa.concat_batches(described)
-        offsets = offsets_of(pieces["size"].to_numpy())
-        shard, filled = spill.array(offsets[-1], np.uint8), 0
-        for data in stored:
-            data = spill.take(data, np.uint8) if isinstance(data, str) else data
-            shard[filled : filled + len(data)] = data
-            filled += len(data)
-
-        repeated = _repeated_windows(shard, _window_copies(pieces, offsets, length, spill), length, spill)
-        bounds = np.unique(np.concatenate([offsets[::4096], offsets[-1:]]))
-        for first, end in pairwise(bounds):
-            positions = first + np.flatnonzero(repeated[first:end])
-            row = np.searchsorted(offsets, positions, "right") - 1
-            starts, counts = runs(positions - np.arange(len(positions)) + row)
-            row = row[starts]
-            within = positions[starts] - offsets[row] + pieces["shift"].to_numpy()[row]
-            yield pa.record_batch(
-                {"digest": pieces["digest"].take(row), "first": within, "end": within + counts + length - 1}
-            )
-
-
-def _window_copies(pieces: pa.RecordBatch, offsets: np.ndarray, length: int, spill: Spill) -> np.ndarray:
-    """For each byte of a shard, how many windows of the corpus it starts: 0, 1, or 2 for more.
-
-    A piece that was cut from a repeated row arrives once for each repeat, which is harmless: it has copies anyway.
-    """
-    copies = spill.array(offsets[-1], np.uint8)
-    for (start, end), count in zip(pairwise(offsets), np.minimum(pieces["copies"].to_numpy(), 2)):
-        copies[start : end - length + 1] = count
-    return copies
+        shard, described = _assemble(batches, spill)
+        # An excerpt of a repeated row arrives once for each repeat, which is harmless: its pieces have copies anyway.
+        copies = spill.array(len(shard), np.uint8)
+        for pieces in described:
+            for start, size, count in zip(*(pieces[name].to_pylist() for name in ("start", "size", "copies"))):
+                copies[start : start + size - length + 1] = min(count, 2)
+
+        repeated = _repeated_windows(shard, copies, length, spill)
+        for pieces in described:
+            windows = pieces["size"].to_numpy() - length + 1
+            rows, within = np.repeat(np.arange(len(pieces)), windows), ranges(0, windows)
+            (hits,) = repeated[pieces["start"].to_numpy()[rows] + within].nonzero()
+            starts, counts = runs(hits - np.arange(len(hits)) + rows[hits])
+            rows = rows[hits[starts]]
+            first = within[hits[starts]] + pieces["shift"].to_numpy()[rows]
+            yield pa.record_batch([pieces["digest"].take(rows), first, first + counts + length - 1], _MATCH_COLUMNS)
+
+
+def _assemble(batches: Iterator[pa.RecordBatch], spill: Spill) -> tuple[np.ndarray, list[pa.RecordBatch]]:
+    """All excerpts of a shard as one string, and their pieces, each with its ``start`` in that string."""
+    stored, described, size = [], [], 0
+    for batch in batches:
+        data, offsets = text_bytes(batch["bytes"])
+        moved = (size + offsets[:-1] - batch["start"].to_numpy())[pc.list_parent_indices(batch["pieces"])]
+        pieces = pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
+        pieces = pieces.drop_columns("start").append_column("start", pc.add(pieces["start"], moved))
+        # Taking rows copies them, so that they do not hold on to the bytes of the batch.
+        described += map(pieces.take, np.array_split(np.arange(len(pieces)), 1 + len(pieces) // 4096))
+        stored.append((size, spill.write(data) if size > 8 * spill.memory_items else data))
+        size += len(data)
+    shard = spill.array(size, np.uint8)
+    for start, data in stored:
+        data = spill.take(data, np.uint8) if isinstance(data, str) else data
+        shard[start : start + len(data)] = data
+    return shard, described
 
 
 def _repeated_windows(shard: np.ndarray, copies: np.ndarray, length: int, spill: Spill) -> np.ndarray:
@@ -256,12 +269,16 @@ def _repeated_windows(shard: np.ndarray, copies: np.ndarray, length: int, spill:
     return repeated
 
 
-def _merged(covered: DataFrame) -> DataFrame:
-    """Join the spans of each document that touch or overlap."""
-    in_order = Window.partitionBy("document").orderBy("start", "end")
+def _runs(spans: DataFrame, *keys: str) -> GroupedData:
+    """Group the spans with equal keys into runs that touch or overlap."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = covered.withColumn("gap", F.col("start") > reach).withColumn("run", F.count_if("gap").over(in_order))
-    return numbered.groupBy("document", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+    numbered = spans.withColumn("gap", F.col("start") > reach).withColumn("run", F.count_if("gap").over(in_order))
+    return numbered.groupBy(*keys, "run")
+
+
+def _bounds() -> list[Column]:
+    return [F.min("start").alias("start"), F.max("end").alias("end")]
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -13,6 +13,9 @@ from pyarrow import fs
 
 from skyledger.llm.arrays import runs
 
+# What a small array costs beyond its values, in 8-byte items.
+_ARRAY_OVERHEAD = 16
+
 
 class Spill:
     """One task attempt's own subfolder of a shared folder. It is made on first use and removed on leaving the block.
@@ -73,51 +76,61 @@ class RankQueue:
 
     def __init__(self, size: int, spill: Spill) -> None:
         self._size, self._spill = size, spill
-        self._first_rank = 0
+        self._first_rank = self._place = 0
         self._page = np.full(min(size, spill.memory_items), -1)
+        self._slots = memoryview(self._page)
         self._waiting, self._waiting_items = [], 0
         self._files = defaultdict(list)
 
+    def __len__(self) -> int:
+        return self._size - self._first_rank - self._place
+
     def push(self, ranks: np.ndarray, values: np.ndarray) -> None:
         """Add values whose ranks have not been popped."""
         places = ranks - self._first_rank
-        later = places >= len(self._page)
-        if later.any():
-            self._waiting.append(np.stack([ranks[later], values[later]]))
-            self._waiting_items += self._waiting[-1].size
+        if self._first_rank + len(self._page) < self._size:
+            later = places >= len(self._page)
+            self._waiting.append(np.array([ranks[later], values[later]]))
+            self._waiting_items += self._waiting[-1].size + _ARRAY_OVERHEAD
             if self._waiting_items >= self._spill.memory_items:
                 self._write_waiting()
             places, values = places[~later], values[~later]
         self._page[places] = values
 
-    def drain(self, most: int) -> Iterator[np.ndarray]:
-        """Pop all values by rank, in blocks. A block ends ahead of a rank that has yet to be pushed."""
-        for page, first_rank in enumerate(range(0, self._size, self._spill.memory_items)):
-            self._turn_to(page, first_rank)
-            place, end = 0, min(len(self._page), self._size - first_rank)
-            while place < end:
-                block = self._page[place : min(place + most, end)]
-                gap = (block < 0).argmax()
-                block = block[:gap] if block[gap] < 0 else block
-                if not len(block):
-                    raise LookupError(f"Nothing was pushed for rank {first_rank + place}.")
-                place += len(block)
-                yield block
-
-    def _turn_to(self, page: int, first_rank: int) -> None:
-        if page:
+    def push_one(self, rank: int, value: int) -> None:
+        """Add a single value."""
+        if rank - self._first_rank < len(self._slots):
+            self._slots[rank - self._first_rank] = value
+        else:
+            self.push(np.array([rank]), np.array([value]))
+
+    def ready(self, most: int) -> int:
+        """How many of the next ``most`` ranks can be popped now: those ahead of the first that has yet to be pushed."""
+        gaps = self._ahead(most) < 0
+        first = gaps.argmax()
+        return int(first) if gaps[first] else len(gaps)
+
+    def pop(self, most: int) -> np.ndarray:
+        """Up to ``most`` of the next values, as a view in which those pushed afterwards still appear."""
+        values = self._ahead(most)
+        self._place += len(values)
+        return values
+
+    def _ahead(self, most: int) -> np.ndarray:
+        if self._place == len(self._page):
             self._write_waiting()
-            self._first_rank = first_rank
+            self._first_rank, self._place = self._first_rank + len(self._page), 0
             self._page.fill(-1)
-        for path in self._files.pop(page, []):
-            ranks, values = self._spill.take(path, np.int64).reshape(2, -1)
-            self._page[ranks - first_rank] = values
+            for path in self._files.pop(self._first_rank // len(self._page), []):
+                ranks, values = self._spill.take(path, np.int64).reshape(2, -1)
+                self._page[ranks - self._first_rank] = values
+        return self._page[self._place : self._place + min(most, len(self))]
 
     def _write_waiting(self) -> None:
         if self._waiting:
             items = np.concatenate(self._waiting, axis=1)
             pages = items[0] // self._spill.memory_items
-            order = np.argsort(pages.astype(np.min_scalar_type(pages.max())), kind="stable")
+            order = np.argsort(pages.astype(np.min_scalar_type(pages.max(initial=0))), kind="stable")
             for start, length in zip(*runs(pages[order])):
                 path = self._spill.write(items.take(order[start : start + length], axis=1))
                 self._files[pages[order[start]]].append(path)
