@@ -1,51 +1,59 @@
-"""A naive Bayes classifier that gives each document a probability for each domain, in DataFrame functions only.
+"""A classifier that gives each document a probability for each domain, with no Python on the executors.
 
-A document's features are its distinct words and runs of symbols, and a few coarse measures of its shape. Only the
-features that tell domains apart are kept, which bounds the model.
+A document's features are its distinct words and a few coarse measures of its shape. Those that tell the domains apart
+best are kept, which bounds the model, and weighted by multinomial logistic regression.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.llm.documents import document_key, valid_text
-from skyledger.session import materialize, step_scope
+from skyledger.session import materialize, small_frame, step_scope
 
 MAX_DOMAINS = 64
 
-# The chi-square statistic, for each degree of freedom, from which a feature counts as telling.
+# How far a feature's G statistic must exceed the number of domains for it to count as telling.
 _TELLING = 15
 
-# A feature's rate in a domain is smoothed with this many documents at its overall rate.
-_PRIOR_DOCUMENTS = 2
-
 
 @dataclass(frozen=True)
 class DomainModel:
-    """The domains, their log priors, and ``weights``: the ``evidence`` of each ``feature`` for each domain."""
+    """The domains, and in their order the intercepts and each feature's weights."""
 
     domains: list[str]
-    log_priors: list[float]
-    weights: DataFrame
+    intercepts: list[float]
+    weights: dict[str, list[float]]
 
 
 def train(labelled: DataFrame, max_rows: int = 10_000, max_features: int = 2000) -> DomainModel:
     """Learn from the ``text`` and non-null ``domain`` of a sample of about ``max_rows`` rows at most, taken by hash.
 
-    Keeps at most ``max_features`` features. With no labelled row the model has no domains.
+    Keeps at most ``max_features`` features. Repeated rows count once. With no labelled row the model has no domains.
     """
     rows = labelled.select("domain", valid_text().alias("text"), F.xxhash64(document_key()).alias("hash")).dropna()
-    with step_scope(labelled.sparkSession) as keep:
-        sample = materialize(rows.where(F.pmod("hash", F.lit(max(rows.count(), 1))) < max_rows))
+    with step_scope(labelled.sparkSession):
+        chosen = rows.where(F.pmod("hash", F.lit(max(rows.count(), 1))) < max_rows).distinct()
+        sample = materialize(_with_features(chosen).select("domain", "features"))
         sizes = dict(sorted(sample.groupBy("domain").count().limit(MAX_DOMAINS + 1).collect()))
         if len(sizes) > MAX_DOMAINS:
             raise ValueError(f"There may be {MAX_DOMAINS} domains at most.")
-        weights = keep(_evidence(_with_features(sample), sizes, max_features))
-    return DomainModel(list(sizes), [math.log(size / sum(sizes.values())) for size in sizes.values()], weights)
+        if len(sizes) < 2:
+            return DomainModel(list(sizes), [0.0] * len(sizes), {})
+        vocabulary = _telling_features(sample, sizes, max_features) or [""]
+        vectors = CountVectorizerModel.from_vocabulary(vocabulary, "features", "vector").transform(sample)
+        examples = vectors.select("vector", (F.array_position(F.lit(list(sizes)), F.col("domain")) - 1).alias("label"))
+        penalty = 0.3 / sum(sizes.values())
+        learner = LogisticRegression(family="multinomial", regParam=penalty, standardization=False, maxIter=40)
+        fitted = learner.setFeaturesCol("vector").fit(examples.coalesce(4))
+    weights = dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T.tolist()))
+    return DomainModel(list(sizes), fitted.interceptVector.toArray().tolist(), weights)
 
 
 def posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
@@ -53,51 +61,57 @@ def posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
 
     The posterior has a probability for each of the model's domains. A null text is an empty one, with no tokens.
     """
+    schema = StructType.fromDDL("feature string, weights array<double>")
+    weights = F.broadcast(small_frame(docs.sparkSession, model.weights.items(), schema))
     rows = _with_features(docs.select(document_key().alias("document"), valid_text().alias("text")))
-    features = rows.select("document.*", "n_tokens", F.posexplode("features").alias("position", "feature"))
-    known = features.join(F.broadcast(model.weights), "feature", "left").where("position = 0 OR evidence IS NOT NULL")
+    features = rows.select("document.*", "n_tokens", F.posexplode_outer("features").alias("position", "feature"))
+    known = features.join(weights, "feature", "left").where("position = 0 OR weights IS NOT NULL")
+
     copies = F.count_if(F.col("position") == 0)
-    logits = [prior + F.zeroifnull(F.sum(F.col("evidence")[i])) / copies for i, prior in enumerate(model.log_priors)]
-    summed = known.groupBy("doc_id", "text_hash", "n_tokens").agg(copies.alias("rows"), _doubles(logits).alias("logits"))
-    odds = summed.withColumn("odds", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits"))))
-    posterior = F.transform("odds", lambda value: value / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
-    return odds.select(F.struct("doc_id", "text_hash").alias("document"), "rows", "n_tokens", posterior.alias("posterior"))
+    logits = [base + F.zeroifnull(F.sum(F.col("weights")[i])) / copies for i, base in enumerate(model.intercepts)]
+    summed = known.groupBy("doc_id", "text_hash", "n_tokens").agg(
+        copies.alias("rows"), F.array(*logits).cast("array<double>").alias("logits")
+    )
+    odds = summed.withColumn("odds", F.expr("transform(logits, logit -> exp(logit - array_max(logits)))"))
+    return odds.selectExpr(
+        "struct(doc_id, text_hash) AS document",
+        "rows",
+        "n_tokens",
+        "transform(odds, value -> value / aggregate(odds, 0D, (a, b) -> a + b)) AS posterior",
+    )
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
     """Add the number of words as ``n_tokens``, and the ``features``. Those of shape hold a space, unlike any word."""
-    words = rows.withColumn("words", F.array_remove(F.split(F.lower("text"), r"[\s.,]+"), ""))
+    # Splitting at a single character needs no regular expression. Replacing line breaks first costs less than one.
+    spaced = F.replace(F.replace(F.lower("text"), F.lit("\n"), F.lit(" ")), F.lit("\t"), F.lit(" "))
+    bare = F.replace(F.replace(spaced, F.lit(".")), F.lit(","))
+    words = rows.withColumn("words", F.array_remove(F.split(bare, " "), ""))
     words = words.withColumns({"n_tokens": F.size("words").cast("long"), "kinds": F.array_distinct("words")})
-    count, characters = F.greatest("n_tokens", F.lit(1)), F.greatest(F.octet_length("text"), F.lit(1))
+    count, size = F.greatest("n_tokens", F.lit(1)), F.greatest(F.octet_length("text"), F.lit(1))
     measures = {
         "words": F.log2(count),
-        "word length": characters / count,
-        "line length": F.log2(count / (1 + _removed("\n"))),
+        "word length": size / count,
         "variety": 10 * F.size("kinds") / count,
-        "symbols": F.log2(1 + 100 * _removed(r"[\p{Punct}&&[^.,]]+") / characters),
-        "digits": F.log2(1 + 100 * _removed("[0-9]+") / characters),
+        "line length": F.log2(count / (1 + _bytes_lost(F.replace("text", F.lit("\n"))))),
+        "symbols": F.log2(1 + 100 * _bytes_lost(F.regexp_replace("text", "[!-+/-@{-~]+", "")) / size),
     }
     shape = [F.concat(F.lit(f"{name} "), F.floor(value)) for name, value in measures.items()]
     return words.withColumn("features", F.concat(F.array(*shape), "kinds")).drop("words", "kinds")
 
 
-def _removed(pattern: str) -> Column:
-    return F.octet_length("text") - F.octet_length(F.regexp_replace("text", pattern, ""))
+def _bytes_lost(shortened: Column) -> Column:
+    return F.octet_length("text") - F.octet_length(shortened)
 
 
-def _evidence(sample: DataFrame, sizes: dict[str, int], max_features: int) -> DataFrame:
-    """The most telling features, each with the log of its smoothed rate among the documents of each domain."""
-    total = max(sum(sizes.values()), 1)
-    counts = [F.count_if(F.col("domain") == domain) for domain in sizes]
-    features = sample.select("domain", F.explode("features").alias("feature")).groupBy("feature")
-    counted = features.agg(_doubles(counts).alias("counts"), (F.count("*") / total).alias("rate"))
-    seen = [(F.col("counts")[i], size) for i, size in enumerate(sizes.values())]
-    rate = F.col("rate")
-    statistic = sum((2 * count * F.log(F.greatest(count, F.lit(1)) / (size * rate)) for count, size in seen), F.lit(0.0))
-    evidence = [F.log((count + _PRIOR_DOCUMENTS * rate) / (size + _PRIOR_DOCUMENTS)) for count, size in seen]
-    telling = counted.withColumn("statistic", statistic).where(F.col("statistic") > _TELLING + len(sizes))
-    return telling.orderBy(F.desc("statistic"), "feature").limit(max_features).select("feature", _doubles(evidence).alias("evidence"))
+def _telling_features(sample: DataFrame, sizes: dict[str, int], most: int) -> list[str]:
+    """The features whose documents are spread over the domains least like the sample as a whole."""
+    total = sum(sizes.values())
 
+    def term(domain: str) -> Column:
+        seen = F.count_if(F.col("domain") == domain)
+        return 2 * seen * F.log(F.greatest(seen, F.lit(1)) / (F.count("*") * sizes[domain] / total))
 
-def _doubles(values: list[Column]) -> Column:
-    return F.array(*values).cast("array<double>")
+    features = sample.select("domain", F.explode("features").alias("feature")).groupBy("feature")
+    telling = features.agg(sum(map(term, sizes)).alias("statistic")).where(F.col("statistic") > _TELLING + len(sizes))
+    return [row.feature for row in telling.orderBy(F.desc("statistic"), "feature").limit(most).collect()]

@@ -68,8 +68,8 @@ def fit_rates(
     weights: list[float],
     total_tokens: float | None,
     max_rate: float,
-    tolerance: float = 1e-4,
-    max_steps: int = 500,
+    tolerance: float = 1e-3,
+    max_steps: int = 200,
 ) -> DataFrame:
     """Add a ``rate`` to a stored table with ``rows``, ``n_tokens`` and a ``posterior`` in the order of ``weights``.
 

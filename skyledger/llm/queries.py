@@ -15,7 +15,7 @@ from skyledger.session import materialize, new_shared_path
 from skyledger.sources.inputs import input_path
 
 # The wanted shares of tokens for the domains of ``quality_model``.
-QUALITY_TARGETS = {"clean": 0.94, "low_quality": 0.05, "toxic": 0.01}
+QUALITY_TARGETS = {"clean": 0.9, "low_quality": 0.06, "toxic": 0.04}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
