@@ -16,9 +16,11 @@ class Rule(NamedTuple):
     pattern: str
 
 
-_GRANTED = "(?:licen[cs]ed|released|distributed|published|provided|available|offered|covered|governed|subject)"
+_GRANTED = "(?:licen[cs]ed|released|distributed|published|provided|available|offered|modify it|to you)(?: to you)?"
+_BOUND = "(?:governed by|covered by|subject to)"
 _TERMS = "(?:the terms (?:and conditions )?of )?(?:the |an? )?"
-_UNDER = f"(?:(?:{_GRANTED}|modify it|to you)(?: to you)? (?:under|by|to)|licen[cs]e(?: identifier)?) {_TERMS}"
+_UNDER = f"(?:{_GRANTED} under|{_BOUND}|licen[cs]e(?: identifier)?) {_TERMS}"
+_DENIED = "(?:not|never|no longer) (?:be )?"
 _LICENCE = "(?: licen[cs]e)?"
 _BY_FOUNDATION = "(?: as published by the free software foundation)?(?: either)?"
 
@@ -86,26 +88,22 @@ _PHRASES = {
     "no-copying": "unauthori[sz]ed (?:copying|reproduction|distribution) (?:[a-z]+ ){0,10}prohibited",
 }
 
-GRANT_LEAD = f"(?:(?:not|never|no longer) (?:be )?)?{_UNDER}"
+_OTHER_GRANT = "licen[cs]ed under"
 
 # Every known sentence by identifier. The first that fits a phrase wins.
 SENTENCES = {
-    "denial": f"(?:not|never|no longer) (?:be )?{_UNDER}.*",
+    "denial": f"{_DENIED}.*",
     **_PHRASES,
     **{f"grant:{licence}": _UNDER + name for licence, (_, name) in _GRANTS.items()},
-    "grant:other": "licen[cs]ed under",
+    "grant:other": _OTHER_GRANT,
 }
 
 # Finds any phrase that ``SENTENCES`` can name; the grants share their lead, which keeps the search short.
-ANY_SENTENCE = "|".join(
-    [*_PHRASES.values(), f"{GRANT_LEAD}(?:{'|'.join(name for _, name in _GRANTS.values())})", "(?:not )?licen[cs]ed under"]
-)
-
-# Every known sentence holds one of these words, so other sentences need not be normalised.
-KEYWORDS = (
-    "licen[cs]e|copyright|reserv|réserv|vorbehalten|version|domain|permi|software|prohibited"
-    "|released|distributed|published|provided|available|offered|covered|governed|subject|under"
-)
+_ANY_NAME = "|".join(name for _, name in _GRANTS.values())
+ANY_SENTENCE = f"(?:{_DENIED})?(?:{'|'.join(_PHRASES.values())}|{_UNDER}(?:{_ANY_NAME})|{_OTHER_GRANT})"
+
+# Every known sentence holds one of these, so other sentences need not be normalised.
+KEYWORDS = "licen|copyright|serv|vorbehalten|version|domain|permi|software|prohibited|under|governed|covered|subject"
 
 # In order of precedence. A rule uses up the sentences that it matches, so that no later rule sees them.
 RULES = [

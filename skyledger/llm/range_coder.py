@@ -26,9 +26,7 @@ _MARK = b"TKR1"
 _HEADER = struct.Struct("<IIII")
 _WORD = 2**32
 _WEIGHT_BITS = 8
-
-# A context's confidence, from 0 to 3, after a miss and after a hit. A miss at 0 replaces its id.
-_NEXT_CONFIDENCE = np.array([0, 0, 1, 2, 1, 2, 3, 3])
+_STEPS_PER_WEIGHING = 8
 
 
 class CorruptBlockError(ValueError):
@@ -36,34 +34,42 @@ class CorruptBlockError(ValueError):
 
 
 class _Model:
-    """Predicts the next id of every lane, and learns from what came."""
+    """Predicts the next id of every lane, and learns from what came.
+
+    A context's entry is its guess times four plus its confidence, which a hit raises up to 3 and a miss lowers.
+    A miss at 0 replaces the guess.
+    """
 
     def __init__(self, vocabulary: int, lanes: int) -> None:
         self.bits = min(vocabulary.bit_length() + 4, 32 - _WEIGHT_BITS)
-        self.order1 = np.zeros(vocabulary, np.int32)
-        self.order2 = np.zeros(2**18, np.int32)
-        self.outcomes = np.tile([4, 1, 1], (32, 1))
+        self.order1, self.order2 = np.zeros(vocabulary, np.int32), np.zeros(2**17, np.int32)
         self.last = self.last_two = np.zeros(lanes, np.int64)
+        self.outcomes = np.tile([4, 1, 1], (32, 1))
         self.counts = np.zeros(vocabulary, np.int64)
-        self.steps = 0
+        self.steps, self.new_ids, self.new_outcomes = 0, [], []
         self._rescale()
+        self._weigh()
 
     def predict(self, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Split each lane's span into the size of one order-0 frequency unit and the shares of its two guesses."""
-        first, second = self.order1.take(self.last).astype(np.int64), self.order2.take(self.last_two).astype(np.int64)
-        self.guess1, self.sure1, self.guess2, self.sure2 = first >> 2, first & 3, second >> 2, second & 3
-        self.state = (self.guess1 == self.guess2) * np.uint8(16) + (self.sure2 << 2) + self.sure1
-        weights = 1 + self.outcomes * (2**_WEIGHT_BITS - 3) // self.outcomes.sum(axis=1, keepdims=True)
-        grain = spans >> _WEIGHT_BITS
-        share0, share1, share2 = (grain * column.take(self.state) for column in weights.T.astype(np.uint64, "C"))
-        return share0 >> self.bits, share1, share2
+        first, second = self.order1.take(self.last), self.order2.take(self.last_two)
+        self.guess1, self.guess2 = first >> 2, second >> 2
+        self.sure1, self.sure2 = first.astype(np.int8) & 3, second.astype(np.int8) & 3
+        self.state = (self.guess1 == self.guess2).view(np.int8) * 16 + self.sure2 * 4 + self.sure1
+        grain, state = spans >> _WEIGHT_BITS, self.state.astype(np.int64)
+        share1, share2 = grain * self.weight1.take(state), grain * self.weight2.take(state)
+        return (spans - share1 - share2) >> self.bits, share1, share2
 
     def interval(
         self, ids: np.ndarray, unit: np.ndarray, share1: np.ndarray, share2: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each id's part of its lane's span under the mixed distribution."""
-        start = unit * self.below.take(ids) + share1 * (ids > self.guess1) + share2 * (ids > self.guess2)
-        size = unit * self.frequency.take(ids) + share1 * (ids == self.guess1) + share2 * (ids == self.guess2)
+        index = ids.astype(np.int64)
+        start = unit * self.below.take(index) + share1 * (ids > self.guess1) + share2 * (ids > self.guess2)
+        size = unit * self.frequency.take(index)
+        for guess, share in ((self.guess1, share1), (self.guess2, share2)):
+            (hits,) = (ids == guess).nonzero()
+            size[hits] += share[hits]
         return start, size
 
     def find(self, points: np.ndarray, unit: np.ndarray, share1: np.ndarray, share2: np.ndarray) -> np.ndarray:
@@ -73,35 +79,47 @@ class _Model:
             (np.minimum(self.guess1, self.guess2), lower_share),
             (np.maximum(self.guess1, self.guess2), share1 + share2 - lower_share),
         ):
-            start = unit * self.below.take(guess)
-            points = points - np.minimum(np.maximum(points, start) - start, share)
+            end = unit * self.below.take(guess) + share
+            points = np.minimum(points, np.maximum(points, end) - share)
         if self.id_at is None:
-            self.id_at = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.frequency.view(np.int64))
-        return self.id_at.take((points // unit).view(np.int64), mode="clip").astype(np.int64)
+            every_id = np.arange(len(self.counts), dtype=np.min_scalar_type(len(self.counts)))
+            self.id_at = every_id.repeat(self.frequency.view(np.int64))
+        return self.id_at.take((points // unit).view(np.int64), mode="clip").astype(np.int32)
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in each lane's id."""
-        hit1, hit2 = ids == self.guess1, ids == self.guess2
-        best = np.maximum(hit1, hit2 * np.uint8(2))
-        self.outcomes += np.bincount(3 * self.state + best, minlength=self.outcomes.size).reshape(-1, 3)
+        hit1, hit2 = (ids == self.guess1).view(np.int8), (ids == self.guess2).view(np.int8)
         for table, context, guess, sure, hit in (
             (self.order1, self.last, self.guess1, self.sure1, hit1),
             (self.order2, self.last_two, self.guess2, self.sure2, hit2),
         ):
-            table[context] = np.where(sure == 0, ids, guess) << 2 | _NEXT_CONFIDENCE.take(hit * np.uint8(4) + sure)
-        self.last_two = (self.last * 40503 + ids) & (len(self.order2) - 1)
-        self.last = ids
-        np.add.at(self.counts, ids, 1)
+            moved = sure + hit + hit - 1
+            confidence = moved + (moved < 0).view(np.int8) - (moved > 3).view(np.int8)
+            table[context] = (guess + (ids - guess) * (sure == 0)) * 4 + confidence
+        index = ids.astype(np.int64)
+        self.last, self.last_two = index, (self.last * 40503 + index) & (len(self.order2) - 1)
+        self.new_ids.append(ids)
+        self.new_outcomes.append(3 * self.state + np.maximum(hit1, hit2 + hit2))
         self.steps += 1
         if self.steps.bit_count() == 1:
             self._rescale()
+        if self.steps % _STEPS_PER_WEIGHING == 1:
+            self._weigh()
 
     def _rescale(self) -> None:
         """Turn the counts into order-0 frequencies; done whenever the number of steps has doubled."""
+        self.counts += np.bincount(np.array(self.new_ids, np.int32).ravel(), minlength=len(self.counts))
         counts = 64 * self.counts + 1
         frequency = 1 + counts * (2**self.bits - len(counts)) // counts.sum()
         self.frequency, self.below = frequency.view(np.uint64), offsets_of(frequency).view(np.uint64)
-        self.id_at = None
+        self.new_ids, self.id_at = [], None
+
+    def _weigh(self) -> None:
+        """Weigh each order by how often it was the highest one to be right in each state."""
+        self.outcomes += np.bincount(np.array(self.new_outcomes, np.int8).ravel(), minlength=96).reshape(32, 3)
+        weights = 1 + self.outcomes * (2**_WEIGHT_BITS - 3) // self.outcomes.sum(axis=1, keepdims=True)
+        _, self.weight1, self.weight2 = weights.T.astype(np.uint64, "C")
+        self.new_outcomes = []
 
 
 def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
@@ -114,23 +132,24 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
 
     model = _Model(vocabulary, lanes)
     low, spans = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    carry = np.zeros(lanes, bool)
-    # A lane gives one word a step at most, and two at its end. A word keeps its carry in bit 32 for now.
-    words = np.zeros((grid.shape[1] + 2, lanes), np.uint64)
-    given = np.ones(words.shape, bool)
-    for step, column in enumerate(grid.T.astype(np.int64, "C")):
+    # A lane gives one word a step at most, and two at its end. A word may overflow its 32 bits for now.
+    words = np.zeros((lanes, grid.shape[1] + 2), np.uint64)
+    flat, cursor = words.reshape(-1), np.arange(lanes) * words.shape[1]
+    for column in grid.T.copy():
         start, spans = model.interval(column, *model.predict(spans))
         model.learn(column)
         low += start
-        carry |= low < start
-        given[step] = narrow = spans < _WORD
-        words[step] = low >> 32 | carry * np.uint64(_WORD)
-        shift = narrow * np.uint64(32)
-        low, spans, carry = low << shift, spans << shift, carry & ~narrow
-    words[-2], words[-1] = low >> 32 | carry * np.uint64(_WORD), low & (_WORD - 1)
+        flat[cursor[(low < start).nonzero()] - 1] += 1
+        (narrow,) = (spans < _WORD).nonzero()
+        place, settled = cursor[narrow], low[narrow]
+        flat[place], cursor[narrow], low[narrow] = settled >> 32, place + 1, settled << 32
+        spans[narrow] <<= 32
+    flat[cursor], flat[cursor + 1] = low >> 32, low & (_WORD - 1)
+    lengths = cursor % words.shape[1] + 2
+    given = words[np.arange(words.shape[1]) < lengths[:, None]]
 
     header = _HEADER.pack(len(ids), vocabulary, lanes, zlib.crc32(ids.astype("<u4")))
-    body = header + given.sum(axis=0).astype("<u2").tobytes() + _settle_carries(words.T[given.T]).tobytes()
+    body = header + lengths.astype("<u2").tobytes() + _settle_carries(given).tobytes()
     return _MARK + struct.pack("<I", zlib.crc32(body)) + body
 
 
@@ -141,20 +160,22 @@ def decode_block(block: bytes) -> np.ndarray:
         raise CorruptBlockError("The bytes of a token block do not match its checksum.")
     count, vocabulary, lanes, checksum = _HEADER.unpack_from(body)
     cursor = offsets_of(np.frombuffer(body, "<u2", lanes, _HEADER.size).astype(np.int64))[:-1] + 2
-    words = np.frombuffer(body, "<u4", offset=_HEADER.size + 2 * lanes).astype(np.uint64)
+    words = np.frombuffer(body, "<u4", offset=_HEADER.size + 2 * lanes)
 
     model = _Model(vocabulary, lanes)
-    points, spans = words[cursor - 2] << 32 | words[cursor - 1], np.full(lanes, 2**64 - 1, np.uint64)
+    points = words[cursor - 2].astype(np.uint64) << 32 | words[cursor - 1]
+    spans = np.full(lanes, 2**64 - 1, np.uint64)
     grid = np.empty((-(-count // lanes), lanes), "<u4")
     for row in grid:
         shares = model.predict(spans)
         row[:] = column = model.find(points, *shares)
         start, spans = model.interval(column, *shares)
         model.learn(column)
-        narrow = spans < _WORD
-        shift = narrow * np.uint64(32)
-        points, spans = (points - start) << shift | words.take(cursor, mode="clip") * narrow, spans << shift
-        cursor += narrow
+        points -= start
+        (narrow,) = (spans < _WORD).nonzero()
+        place = cursor[narrow]
+        points[narrow], cursor[narrow] = points[narrow] << 32 | words.take(place, mode="clip"), place + 1
+        spans[narrow] <<= 32
 
     ids = grid.T.ravel()[:count]
     if zlib.crc32(ids) != checksum:

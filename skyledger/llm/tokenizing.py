@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 
@@ -13,10 +15,13 @@ from tokenizers import Tokenizer
 from skyledger.llm.arrays import offsets_of, ranges
 from skyledger.llm.words import split_words, text_bytes
 
-# Words in awkward company: a tokenizer that encodes them the same alone is taken to treat every word on its own.
-_PROBE = "It's  a\ttest:\n\nOne, 2 three...\r\n\x0bΟΔΟΣ ́e x\x0cy"
+# Marks that often close a word, and the Latin, Greek and Cyrillic letters.
+_CLOSING_MARKS = "!#$%&)*,.:;?"
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x391, 0x482)])))
+
+# Words in awkward company: a tokenizer that encodes them the same one by one is taken to do so with all words.
+_PROBE = f"It's  a\ttest:\n\nOne, 2 three...\r\n\x0bΟΔΟΣ \u0301e x\x0cy{_CLOSING_MARKS} Straße; ÉTÉ?! <|endoftext|>."
 
-_TEXTS_PER_CALL = 4096
 _REMEMBERED_WORDS = 2**21
 _REMEMBERED_IDS = 2**24
 
@@ -29,55 +34,75 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None)) and np.array_equal(
-            self._tokenize([_PROBE])[0], self._tokenize(_PROBE.split())[0]
-        )
-        self.vocabulary = max(self._tokenizer.get_vocab().values()) + 1
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.vocabulary = max(tokenizer.get_vocab().values()) + 1
+        self._model, self._mark_ids = tokenizer.model, lru_cache(4096)(self._text_ids)
+        marks_word_ends = getattr(self._model, "end_of_word_suffix", None)
+        self.by_word = bool(marks_word_ends) and None not in (tokenizer.normalizer, tokenizer.pre_tokenizer)
+        if self.by_word:
+            self._spelling = self._letter_spellings()
+            self._letters = frozenset(map(chr, self._spelling))
+            self.by_word = self._text_ids(_PROBE) == [*chain.from_iterable(map(self._word_ids, _PROBE.split()))]
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and each text's offsets among them."""
-        if not self._by_word:
-            return self._tokenize(texts.to_pylist())
+        if not self.by_word:
+            return _flattened(map(self._text_ids, texts.to_pylist()))
         if len(self._hashes) > _REMEMBERED_WORDS or len(self._ids) > _REMEMBERED_IDS:
             self._forget()
         words = split_words(texts)
-        codes, hashes = pd.factorize(words.hashes, sort=True)
+        codes, hashes = pd.factorize(words.hashes, sort=True, size_hint=len(words.hashes) // 4)
+        entry = self._hashes.searchsorted(hashes)
+        new = self._hashes[entry] != hashes
         example = np.empty(len(hashes), np.int64)
         example[codes] = np.arange(len(codes))
-        new = self._hashes[np.searchsorted(self._hashes, hashes)] != hashes
         data = text_bytes(texts)[0].tobytes()
         places = zip(words.starts[example[new]].tolist(), words.lengths[example[new]].tolist())
-        self._remember(hashes[new], [data[start : start + length].decode() for start, length in places])
-
-        entry = np.searchsorted(self._hashes, hashes)
-        starts, counts = self._starts[entry][codes], self._counts[entry][codes]
-        return self._ids[ranges(starts, counts)], offsets_of(counts)[words.offsets]
-
-    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.empty(0, np.int32)], []
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL]
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
-            counts.extend(map(len, lists))
-        return np.concatenate(ids), offsets_of(np.array(counts, np.int64))
-
-    def _remember(self, hashes: np.ndarray, words: list[str]) -> None:
-        ids, offsets = self._tokenize(words)
-        places = np.searchsorted(self._hashes, hashes)
+        self._remember(entry[new], hashes[new], (data[start : start + length].decode() for start, length in places))
+
+        spans = self._spans[entry + offsets_of(new)[:-1]].take(codes)
+        counts = spans & 2**32 - 1
+        return self._ids.take(ranges(spans >> 32, counts)), offsets_of(counts)[words.offsets]
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word_ids(self, word: str) -> list[int]:
+        """Plain letters go straight to the tokenizer's model, as the steps ahead of it cost three times as much."""
+        stem = word.rstrip(_CLOSING_MARKS)
+        if not self._letters.issuperset(stem):
+            return self._text_ids(word)
+        tokens = self._model.tokenize(stem.translate(self._spelling))
+        return [token.id for token in tokens] + self._mark_ids(word[len(stem) :])
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """What the tokenizer hands its model for each letter that does not split a word."""
+        normalize, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        pieces = {ord(letter): split(normalize(f"a{letter}a")) for letter in _LETTERS}
+        return {letter: found[0][0][1:-1] for letter, found in pieces.items() if len(found) == 1}
+
+    def _remember(self, places: np.ndarray, hashes: np.ndarray, words: Iterable[str]) -> None:
+        """A word's span holds where its ids start above bit 32, and their number below."""
+        ids, offsets = _flattened(map(self._word_ids, words))
         self._hashes = np.insert(self._hashes, places, hashes)
-        self._starts = np.insert(self._starts, places, len(self._ids) + offsets[:-1])
-        self._counts = np.insert(self._counts, places, np.diff(offsets))
+        self._spans = np.insert(self._spans, places, len(self._ids) + offsets[:-1] << 32 | np.diff(offsets))
         self._ids = np.concatenate([self._ids, ids])
 
     def _forget(self) -> None:
         """Leave only an entry above all hashes, so that every search ends at an entry."""
         self._hashes = np.array([2**64 - 1], np.uint64)
-        self._starts, self._counts, self._ids = np.zeros(1, np.int32), np.zeros(1, np.int32), np.empty(0, np.int32)
+        self._spans, self._ids = np.zeros(1, np.int64), np.empty(0, np.int32)
+
+
+def _flattened(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, offsets = array("i"), [0]
+    for some in lists:
+        ids.fromlist(some)
+        offsets.append(len(ids))
+    return np.array(ids, np.int32), np.array(offsets)
 
 
 @lru_cache(maxsize=1)
