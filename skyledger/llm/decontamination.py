@@ -162,18 +162,24 @@ class _Items:
         return self.common_weights[self.common.get_indexer(hashes)]
 
     def candidates(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
-        """The text, item, first word and exact similarity of each item-sized window with a close fingerprint."""
+        """The text, item, first word and exact similarity of each item-sized window with a close fingerprint.
+
+        Weightless shingles lie between the texts, so that a window may hang over a text's ends but sees no other text.
+        """
         hashes, offsets = shingles(words, self.size)
-        weights = self.weights(hashes)
+        gap = max(self.indexes) // 4
+        weights, hashes = (np.insert(values, offsets.repeat(gap), 0) for values in (self.weights(hashes), hashes))
+        firsts = offsets + gap * np.arange(1, len(offsets) + 1)
         fingerprints = window_simhashes(hashes, weights, list(self.indexes))
         for probes, (width, (index, numbers, shifts)) in zip(fingerprints, self.indexes.items()):
             starts, entries = index.search(probes)
-            # A window that spans texts counts for the one at its middle, and is cut back to that text.
-            rows = np.searchsorted(offsets, starts + width // 2, "right") - 1
-            for row, number, start in np.unique([rows, numbers[entries], starts - shifts[entries]], axis=1).T.tolist():
-                distinct, counts = self.bags[number]
-                window = slice(max(start, offsets[row]), min(start + counts.sum(), offsets[row + 1]))
-                yield row, number, window.start - offsets[row], self._similarity(number, hashes[window], weights[window])
+            rows = np.searchsorted(firsts[1:-1], starts + width // 2, "right")
+            alone = (starts >= firsts[rows] - gap) & (starts + width <= firsts[rows + 1])
+            found = np.array([rows, numbers[entries], starts - shifts[entries]])[:, alone]
+            for row, number, start in np.unique(found, axis=1).T.tolist():
+                window = slice(*np.clip([start, start + self.bags[number][1].sum()], firsts[row], firsts[row + 1] - gap))
+                similarity = self._similarity(number, hashes[window], weights[window])
+                yield row, number, window.start - firsts[row], similarity
 
     def _similarity(self, number: int, window: np.ndarray, weights: np.ndarray) -> float:
         distinct, counts = self.bags[number]

@@ -43,15 +43,14 @@ def fingerprint(text: Column, k: int = 8, picks: int = PICKS, tuples: int = 128)
     return F.arrow_udf(sketch, "string")(text.cast("binary"))
 
 
-def likeness(a: Column, b: Column, picks: int = PICKS, tuples: int = 128) -> Column:
+def likeness(a: Column, b: Column, picks: int = PICKS) -> Column:
     """From 0 to 1, about the share of k-mers that two texts have in common and in order.
 
     A tuple agrees only if all its picks do, so this is that root of the share of equal tuples.
     """
-    a, b = a.cast("binary"), b.cast("binary")
-    starts = F.sequence(F.lit(1), F.lit(_DIGITS * tuples), F.lit(_DIGITS))
-    equal = F.filter(starts, lambda start: F.substring(a, start, _DIGITS) == F.substring(b, start, _DIGITS))
-    return F.pow(F.size(equal) / tuples, 1 / picks)
+    tuples = [F.regexp_extract_all(side, F.lit("." * _DIGITS), 0) for side in (a, b)]
+    equal = F.zip_with(*tuples, lambda ours, theirs: ours == theirs)
+    return F.pow(F.size(F.array_remove(equal, False)) * _DIGITS / F.length(a), 1 / picks)
 
 
 def signature(content: bytes, k: int, picks: int, tuples: int) -> bytes:
