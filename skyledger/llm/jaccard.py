@@ -30,9 +30,10 @@ from skyledger.llm.documents import broadcast_if_few, text
 from skyledger.llm.parcels import bucket_count, bucket_of, pack, sum_entries, unpack
 from skyledger.llm.words import shingles, slabs, split_words
 from skyledger.operators.graph import connected_components
-from skyledger.session import materialize, release, share_code, step_scope
+from skyledger.operators.joins import splittable_lookup
+from skyledger.session import materialize, share_code, step_scope
 
-_SHINGLES_PER_BUCKET = 2**21
+_ENTRIES_PER_TASK = 2**21
 _SHARED = 0
 
 # Leaders are tried again while the full join would pair the average prefix entry with more partners than this.
@@ -120,22 +121,24 @@ def _classified(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     set_size = F.arrow_udf(lambda batch: pa.array(np.diff(shingle_sets(batch, words)[1])), "long")
     with step_scope(docs.sparkSession) as keep:
         rows = keep(texts.select("doc_id", "digest", set_size("text").alias("size")))
-        nodes = materialize(_possible_partners(texts, rows, rule))
-        labels = nodes.select("digest", "node").join(_connect(nodes, rule), "node")
+        documents, total = rows.selectExpr("count(*)", "nvl(sum(size), 0)").first()
+        files = bucket_count(docs.sparkSession, documents, _ENTRIES_PER_TASK)
+        wanted = materialize(_possible_partners(texts, rows, rule, total).repartition(files))
+        labels = _PrefixJoin(texts, wanted, rule).labels()
 
         rank = F.struct(F.col("doc_id").isNull(), F.struct("doc_id", "digest").alias("first"))
         of_text = rows.where("size > 0").groupBy("digest").agg(F.min(rank).alias("rank"), F.count("*").alias("rows"))
         of_class = of_text.join(labels, "digest").groupBy("label").agg(F.min("rank").alias("class_rank"))
         ranked = of_text.join(labels.join(of_class, "label"), "digest", "left").where("rows > 1 OR class_rank < rank")
-        firsts = keep(ranked.select("digest", F.coalesce("class_rank.first", "rank.first").alias("first")))
+        firsts = keep(ranked.selectExpr("digest", "nvl(class_rank, rank).first AS first").repartition(files))
     joined = rows.join(broadcast_if_few(firsts), "digest", "left")
     return joined.withColumn("first", F.coalesce("first", F.struct("doc_id", "digest")))
 
 
-def _possible_partners(texts: DataFrame, rows: DataFrame, rule: _Rule) -> DataFrame:
-    """One numbered ``node`` for each distinct text whose prefix is not made up of its own private shingles."""
+def _possible_partners(texts: DataFrame, rows: DataFrame, rule: _Rule, total_shingles: int) -> DataFrame:
+    """The ``digest`` and ``size`` of each distinct text whose prefix is not made up of its own private shingles."""
     owner = F.xxhash64("digest").bitwiseOR(1).alias("owner")
-    buckets = bucket_count(texts.sparkSession, rows.agg(F.sum("size")).first()[0] or 0, _SHINGLES_PER_BUCKET)
+    buckets = bucket_count(texts.sparkSession, total_shingles, _ENTRIES_PER_TASK)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,9 +160,7 @@ def _possible_partners(texts: DataFrame, rows: DataFrame, rule: _Rule) -> DataFr
     wanted = owners.join(sum_entries(counted), "owner", "left").where(
         (F.size("texts") > 1) | (F.coalesce("private", F.lit(0)) < rule.prefix_length(F.col("texts")[0]["size"]))
     )
-    wanted = broadcast_if_few(materialize(wanted.select(F.inline("texts"))))
-    distinct = texts.drop("doc_id").join(wanted, "digest").dropDuplicates(["digest"])
-    return distinct.withColumn("node", F.monotonically_increasing_id())
+    return wanted.select(F.inline("texts"))
 
 
 def _sole_owners(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,38 +172,117 @@ def _sole_owners(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np
     return distinct, owner_of
 
 
-def _connect(nodes: DataFrame, rule: _Rule) -> DataFrame:
-    """A ``label`` for each ``node`` that may have links, equal exactly where links connect the nodes."""
-    members = materialize(_with_prefixes(nodes, rule))
-    open_pairs = float("inf")
-    for attempt in count():
-        members = _merged(members, _verified(_leader_pairs(members, rule, attempt), nodes, rule))
-        contests = materialize(_contests(members, rule))
-        pairs, entries = contests.selectExpr("sum(IF(early, texts * (rivals - texts), 0))", "sum(texts)").first()
-        if not pairs or pairs <= _FEW_PARTNERS * entries or pairs > open_pairs / 2:
-            break
-        open_pairs = pairs
-        release(contests)
-    if pairs:
-        members = _merged(members, _verified(_remaining_pairs(members, contests, rule), nodes, rule))
-    return members.select("node", "label")
-
-
-def _with_prefixes(nodes: DataFrame, rule: _Rule) -> DataFrame:
-    """For each node its ``size``, its number of ``shared`` shingles, those in its ``prefix``, its group and label."""
-
-    def as_lists(texts: pa.Array) -> pa.Array:
-        hashes, offsets = shingle_sets(texts, rule.words)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), hashes)
-
-    sets = F.arrow_udf(as_lists, "array<long>")("text")
-    entries = nodes.select("node", "size", F.explode_outer(sets).alias("shingle"))
-    frequencies = materialize(entries.groupBy("shingle").count().where("count > 1"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles")
-    ordered = entries.join(frequencies, "shingle").groupBy("node", "size").agg(by_rarity, F.count("*").alias("shared"))
-    length = rule.prefix_length(F.col("size")) - (F.col("size") - F.col("shared"))
-    members = ordered.where(length > 0).withColumn("prefix", F.slice("shingles", 1, length.cast("int")))
-    return members.drop("shingles").withColumns({"group": F.xxhash64("size", "shared", "prefix"), "label": F.col("node")})
+class _PrefixJoin:
+    """The join among the wanted texts, each of which is a numbered ``node``.
+
+    A *member* is a node with its ``size``, its number of ``shared`` shingles, those of them in its ``prefix``, its
+    ``group``, and a ``label`` that it has in common only with nodes that links are known to connect it with.
+    """
+
+    def __init__(self, texts: DataFrame, wanted: DataFrame, rule: _Rule) -> None:
+        found, total_shingles = wanted.selectExpr("count(*)", "nvl(sum(size), 0)").first()
+        self.rule, self.files = rule, bucket_count(texts.sparkSession, total_shingles, _ENTRIES_PER_TASK)
+        distinct = texts.drop("doc_id").join(broadcast_if_few(wanted, found), "digest").dropDuplicates(["digest"])
+        self.nodes = materialize(distinct.repartition(self.files).withColumn("node", F.monotonically_increasing_id()))
+
+    def labels(self) -> DataFrame:
+        """A ``label`` for each ``digest`` that may have links, equal exactly where links connect the texts."""
+        members = self.stored(self.members())
+        # A member takes the label of a leader that it links to. Any link that this passes over is found again later.
+        links = self.verified(self.leader_pairs(members, F.col("size") - F.col("shared")))
+        members = self.stored(_relabelled(members, links.groupBy("a").agg(F.min("b"))))
+        pairs_before = float("inf")
+        for attempt in count():
+            contests = self.stored(self.contests(members))
+            pairs, entries = contests.selectExpr("sum(IF(early, texts * (rivals - texts), 0))", "sum(texts)").first()
+            if not pairs:
+                break
+            if pairs <= _FEW_PARTNERS * entries or pairs > pairs_before / 2:
+                members = self.merged(members, self.remaining_pairs(members, contests))
+                break
+            members = self.stored(self.merged(members, self.leader_pairs(members, F.xxhash64("node", F.lit(attempt)))))
+            pairs_before = pairs
+        return members.select("digest", "label")
+
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """Write a step in as many files as the nodes call for; they are usually a small part of the corpus."""
+        return materialize(rows.repartition(self.files))
+
+    def members(self) -> DataFrame:
+        """The nodes that have a shared shingle in their prefix, each with a label of its own."""
+        words = self.rule.words
+        sets = F.arrow_udf(lambda texts: _as_lists(*shingle_sets(texts, words)), "array<long>")("text")
+        entries = self.nodes.select("node", F.explode_outer(sets).alias("shingle"))
+        frequencies = self.stored(entries.groupBy("shingle").count().where("count > 1"))
+        by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles")
+        ordered = entries.join(frequencies, "shingle").groupBy("node").agg(by_rarity, F.count("*").alias("shared"))
+        length = self.rule.prefix_length(F.col("size")) - (F.col("size") - F.col("shared"))
+        return (
+            ordered.join(self.nodes.drop("text"), "node")
+            .where(length > 0)
+            .withColumn("prefix", F.slice("shingles", 1, length.cast("int")))
+            .withColumns({"group": F.xxhash64("size", "shared", "prefix"), "label": F.col("node")})
+            .drop("shingles")
+        )
+
+    def leader_pairs(self, members: DataFrame, rank: Column) -> DataFrame:
+        """Pair each member with the leaders of its prefix shingles, which are their members of the lowest ``rank``."""
+        head = F.min(F.struct(rank.alias("rank"), "node", "label")).alias("head")
+        entries = _entries(members.groupBy("group", "size", "shared", "prefix").agg(head))
+        entries = entries.select("shingle", "group", F.struct("head", "size", "rest").alias("entry"))
+        leaders = entries.groupBy("shingle").agg(F.min("entry").alias("leader"))
+        passed = splittable_lookup(entries, leaders, ["shingle"]).where(self.rule.may_link("entry", "leader"))
+        group_pairs = passed.selectExpr("group", "leader.head.node AS b", "leader.head.label AS label_b").distinct()
+        expanded = members.selectExpr("group", "node AS a", "label AS label_a").join(group_pairs, "group")
+        return expanded.where("label_a != label_b").drop("group")
+
+    def contests(self, members: DataFrame) -> DataFrame:
+        """For each prefix shingle that several classes have, each class's most favourable ``size`` and ``rest``.
+
+        The smaller of two linked sets has their first common shingle ``early``: so early that it could link with a
+        set of its own size. ``texts`` counts the class's texts with that shingle, and ``rivals`` those of all classes.
+        """
+        classes = _entries(members).groupBy("shingle", "label")
+        classes = classes.agg(*map(F.expr, ["min(size) AS size", "max(rest) AS rest", "double(count(*)) AS texts"]))
+        totals = classes.groupBy("shingle").agg(F.count("*").alias("classes"), F.sum("texts").alias("rivals"))
+        contests = splittable_lookup(classes, totals.where("classes > 1"), ["shingle"])
+        return contests.withColumn("early", self.rule.suffices(F.col("rest"), F.col("size"), F.col("size")))
+
+    def remaining_pairs(self, members: DataFrame, contests: DataFrame) -> DataFrame:
+        """All pairs of members of different classes that pass the filter: by classes, by groups, and then expanded."""
+        tiles, bounds = F.ceil(F.col("classes") / _CLASSES_PER_TILE), F.struct("label", "size", "rest")
+        early = contests.where("early").select("shingle", F.pmod(F.xxhash64("label"), tiles), bounds)
+        others = contests.select("shingle", F.explode(F.sequence(F.lit(0), tiles - 1)), bounds)
+        pairs = (
+            early.toDF("shingle", "tile", "x")
+            .join(others.toDF("shingle", "tile", "y"), ["shingle", "tile"])
+            .where(F.expr("x.label != y.label") & self.rule.may_link("x", "y"))
+            .selectExpr("shingle", "least(x.label, y.label) AS label_a", "greatest(x.label, y.label) AS label_b")
+        )
+        groups = _entries(members.select("group", "label", "size", "shared", "prefix").distinct())
+        entries = groups.select("shingle", "label", "group", F.struct("size", "rest"))
+        for side in "ab":
+            keys = ["shingle", f"label_{side}"]
+            pairs = pairs.join(entries.toDF(*keys, f"group_{side}", side), keys)
+        pairs = pairs.where(self.rule.may_link("a", "b")).select("group_a", "label_a", "group_b", "label_b").distinct()
+        for side in "ab":
+            keys = [f"group_{side}", f"label_{side}"]
+            pairs = pairs.join(members.select("group", "label", "node").toDF(*keys, side), keys)
+        return pairs.drop("group_a", "group_b")
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """The labels ``a`` and ``b`` of those pairs whose whole sets link."""
+        for side in "ab":
+            sets = self.nodes.selectExpr(f"node AS {side}", f"size AS size_{side}", f"text AS text_{side}")
+            pairs = pairs.join(sets, side)
+        words = self.rule.words
+        overlap = F.arrow_udf(lambda a, b: _overlaps(a, b, words), "long")("text_a", "text_b")
+        links = pairs.where(self.rule.suffices(overlap, F.col("size_a"), F.col("size_b")))
+        return links.selectExpr("label_a AS a", "label_b AS b")
+
+    def merged(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Give one label to all classes that links among the pairs connect."""
+        return _relabelled(members, connected_components(self.verified(pairs).repartition(self.files)))
 
 
 def _entries(groups: DataFrame) -> DataFrame:
@@ -211,83 +291,18 @@ def _entries(groups: DataFrame) -> DataFrame:
     return exploded.withColumn("rest", F.col("shared") - F.col("position")).drop("prefix", "position", "shared")
 
 
-def _leader_pairs(members: DataFrame, rule: _Rule, attempt: int) -> DataFrame:
-    """Pair each member with the leaders of its prefix shingles: first the least private texts, then random ones."""
-    rank = F.xxhash64("node", F.lit(attempt)) if attempt else F.col("size") - F.col("shared")
-    head = F.min(F.struct(rank.alias("rank"), "node", "label")).alias("head")
-    entries = _entries(members.groupBy("group", "size", "shared", "prefix").agg(head))
-    entries = entries.select("shingle", "group", F.struct("head", "size", "rest").alias("entry"))
-    leaders = materialize(entries.groupBy("shingle").agg(F.min("entry").alias("leader")))
-    passed = entries.join(leaders, "shingle").where(rule.may_link("entry", "leader"))
-    group_pairs = passed.selectExpr("group", "leader.head.node AS b", "leader.head.label AS label_b").distinct()
-    expanded = members.selectExpr("group", "node AS a", "label AS label_a").join(group_pairs, "group")
-    return expanded.where("label_a != label_b").drop("group")
+def _relabelled(members: DataFrame, new_labels: DataFrame) -> DataFrame:
+    joined = members.join(new_labels.toDF("label", "new_label"), "label", "left")
+    return joined.withColumn("label", F.coalesce("new_label", "label")).drop("new_label")
 
 
-def _class_entries(members: DataFrame) -> DataFrame:
-    """The prefix entries of each group's part in each class, with that part's number of ``texts``."""
-    return _entries(members.groupBy("group", "label", "size", "shared", "prefix").agg(F.count("*").alias("texts")))
-
-
-def _contests(members: DataFrame, rule: _Rule) -> DataFrame:
-    """For each prefix shingle that several classes have, each class's most favourable ``size`` and ``rest``.
-
-    The smaller of two linked sets has their first common shingle ``early``: it could link with a set of its own size.
-    """
-    classes = _class_entries(members).groupBy("shingle", "label")
-    classes = classes.agg(*map(F.expr, ["min(size) AS size", "max(rest) AS rest", "double(sum(texts)) AS texts"]))
-    totals = classes.groupBy("shingle").agg(F.count("*").alias("classes"), F.sum("texts").alias("rivals"))
-    contests = classes.join(totals.where("classes > 1"), "shingle")
-    return contests.withColumn("early", rule.suffices(F.col("rest"), F.col("size"), F.col("size")))
-
-
-def _remaining_pairs(members: DataFrame, contests: DataFrame, rule: _Rule) -> DataFrame:
-    """All pairs of members of different classes that pass the filter: by classes, then by groups, then expanded."""
-    tiles = F.ceil(F.col("classes") / _CLASSES_PER_TILE)
-    bounds = F.struct("label", "size", "rest")
-    early = contests.where("early").select("shingle", F.pmod(F.xxhash64("label"), tiles).alias("tile"), bounds.alias("x"))
-    others = contests.select("shingle", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), bounds.alias("y"))
-    classes = early.join(others, ["shingle", "tile"]).where(F.expr("x.label != y.label") & rule.may_link("x", "y"))
-    pairs = classes.selectExpr("shingle", "least(x.label, y.label) AS label_a", "greatest(x.label, y.label) AS label_b")
-
-    entries = _class_entries(members).select("shingle", "label", "group", F.struct("size", "rest"))
-    for side in "ab":
-        pairs = pairs.join(entries.toDF("shingle", f"label_{side}", f"group_{side}", side), ["shingle", f"label_{side}"])
-    pairs = pairs.where(rule.may_link("a", "b")).select("group_a", "label_a", "group_b", "label_b").distinct()
-    for side in "ab":
-        keys = [f"group_{side}", f"label_{side}"]
-        pairs = pairs.join(members.select("group", "label", "node").toDF(*keys, side), keys)
-    return pairs.drop("group_a", "group_b")
-
-
-def _verified(pairs: DataFrame, nodes: DataFrame, rule: _Rule) -> DataFrame:
-    """The labels ``a`` and ``b`` of those pairs whose whole sets link."""
-    for side in "ab":
-        pairs = pairs.join(nodes.selectExpr(f"node AS {side}", f"size AS size_{side}", f"text AS text_{side}"), side)
-    overlap = F.arrow_udf(lambda a, b: _overlaps(a, b, rule.words), "long")("text_a", "text_b")
-    links = pairs.where(rule.suffices(overlap, F.col("size_a"), F.col("size_b")))
-    return materialize(links.selectExpr("label_a AS a", "label_b AS b"))
+def _as_lists(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), hashes)
 
 
 def _overlaps(left: pa.Array, right: pa.Array, words: int) -> pa.Array:
     overlaps = []
     for slab in slabs(left):
-        sets = [np.split(found, ends[1:-1]) for found, ends in (shingle_sets(t[slab], words) for t in (left, right))]
-        overlaps.extend(len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sets))
+        for a, b in zip(*(_as_lists(*shingle_sets(texts[slab], words)) for texts in (left, right))):
+            overlaps.append(len(np.intersect1d(a.values, b.values, assume_unique=True)))
     return pa.array(overlaps, pa.int64())
-
-
-def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Give linked classes one label. Each first joins a class it links to, which alone settles a star."""
-    if links.isEmpty():
-        return members
-    hooks = materialize(links.groupBy("a").agg(F.min("b").alias("b")))
-    components = connected_components(_renamed(_renamed(links, "a", hooks), "b", hooks))
-    merged = materialize(_renamed(_renamed(members, "label", hooks), "label", components))
-    release(members, links, hooks, components)
-    return merged
-
-
-def _renamed(rows: DataFrame, column: str, new_names: DataFrame) -> DataFrame:
-    joined = rows.join(new_names.toDF(column, "new_name"), column, "left")
-    return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
