@@ -18,11 +18,6 @@ def lower_triangle(names: Sequence[str], entry: Callable[[str, str], Column]) ->
     return F.array(*[F.array(*[entry(a, b) for b in names[: row + 1]]) for row, a in enumerate(names)])
 
 
-def euclidean_distance(a: Column, b: Column) -> Column:
-    """The distance between two vectors of one length."""
-    return F.sqrt(array_sum(F.zip_with(a, b, lambda p, q: (p - q) * (p - q))))
-
-
 def _dot(a: Column, b: Column) -> Column:
     """The dot product, in which missing entries count as 0."""
     return array_sum(F.zip_with(a, b, lambda p, q: F.coalesce(p * q, F.lit(0.0))))

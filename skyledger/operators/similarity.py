@@ -1,26 +1,26 @@
 """Locations with a similar yearly course of temperature, found without comparing all of them.
 
-Profiles are split around randomly chosen pivots, again and again, until every bucket is small enough to
-be searched exactly. A profile joins the buckets of its few nearest pivots, so a neighbour just across a
-border is rarely missed. Reported distances are always exact.
+Each profile belongs to the *cell* of its nearest pivot, and first searches there (Lu et al., 2012). The last distance
+found then tells which other cells it must search too: only those whose border is nearer than that. The result is
+exact at every size; how few cells it takes depends on how few independent ways climates vary in.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.linalg import euclidean_distance
 from skyledger.functions.values import is_finite, rows_having
 from skyledger.operators.ranking import top_rows
-from skyledger.session import materialize
+from skyledger.session import materialize, share_code, step_scope
 
-_BUCKETS_JOINED = 3
-_MOST_PIVOTS = 256
+# The distances that a task computes at once.
+_AT_ONCE = 2**21
 
 
 def monthly_profiles(daily: DataFrame) -> DataFrame:
@@ -35,76 +35,87 @@ def monthly_profiles(daily: DataFrame) -> DataFrame:
     )
 
 
-def nearest_profiles(profiles: DataFrame, count: int = 5, bucket_rows: int = 200) -> DataFrame:
-    """For each location, the ``count`` others with the nearest profiles, numbered in ``place``."""
-    if not count < min(bucket_rows, _MOST_PIVOTS) or bucket_rows < 4 * _BUCKETS_JOINED:
-        raise ValueError("Buckets are too small for that many neighbours.")
-    members = materialize(profiles.withColumn("bucket", F.lit(0).cast("long")))
-    small_buckets, candidates = [], []
-    while True:
-        crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > bucket_rows))
-        small_buckets.append(members.join(crowded, "bucket", "left_anti"))
-        if crowded.isEmpty():
-            break
-        split = materialize(_with_nearest_pivots(members.join(crowded, "bucket"), count, bucket_rows))
-        # The pivots are candidates too, so that a location in a tiny bucket still finds enough others.
-        candidates.append(split.selectExpr("location_name", "inline(pivots)").drop("draw"))
-        members = split.selectExpr(
-            "location_name",
-            "profile",
-            f"explode(transform(slice(pivots, 1, {_BUCKETS_JOINED}), p -> xxhash64(bucket, p.similar_name))) AS bucket",
-        )
-
-    searched = _search_buckets(reduce(DataFrame.unionByName, small_buckets), count)
-    distinct = (
-        reduce(DataFrame.unionByName, candidates, searched)
-        .where("location_name != similar_name")
-        .repartition("location_name")
-        .groupBy("location_name", "similar_name")
-        .agg(F.min("distance").alias("distance"))
-    )
-    nearest = top_rows(distinct, ["location_name"], ["distance", "similar_name"], count)
+def nearest_profiles(profiles: DataFrame, count: int = 5, bucket_rows: int = 20_000) -> DataFrame:
+    """For each location, the ``count`` others with the nearest profiles, numbered in ``place``; ties go by name.
+
+    There are as many pivots as the square root of the profiles. A cell of more than ``bucket_rows`` profiles is
+    searched in several buckets, all of them, so that setting never changes the result.
+    """
+    spark = profiles.sparkSession
+    share_code(spark)
+    with step_scope(spark) as keep:
+        profiles = materialize(profiles)
+        drawn = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"))
+        pivots = spark.sparkContext.broadcast(np.array(drawn.take(math.isqrt(profiles.count()) + 1)))
+
+        @F.pandas_udf("array<int>")
+        def cells(points: pd.Series, reach: pd.Series) -> pd.Series:
+            return pd.Series(_cells_in_reach(np.stack(points), reach.to_numpy(), pivots.value[:, 0]))
+
+        homed = materialize(profiles.withColumn("cell", cells("profile", F.lit(0.0))[0]))
+        # Of many equal profiles, only the first few by name can be among anyone's nearest.
+        offered = materialize(top_rows(homed, ["profile"], ["location_name"], count + 1).drop("place"))
+        at_home = materialize(_nearest(_search(homed, offered, count, bucket_rows), count))
+
+        last = at_home.where(F.col("place") == count).select("location_name", "distance")
+        in_reach = cells("profile", F.coalesce("distance", F.lit(math.inf)))
+        visits = homed.join(last, "location_name", "left").withColumn("other", F.explode_outer(in_reach))
+        visits = materialize(visits.where("other != cell").selectExpr("location_name", "profile", "other AS cell"))
+        return keep(_nearest(at_home.drop("place").union(_search(visits, offered, count, bucket_rows)), count))
+
+
+def _nearest(pairs: DataFrame, count: int) -> DataFrame:
+    nearest = top_rows(pairs, ["location_name"], ["distance", "similar_name"], count)
     return nearest.select("location_name", "place", "similar_name", "distance")
 
 
-def _with_nearest_pivots(members: DataFrame, count: int, bucket_rows: int) -> DataFrame:
-    """Add each member's nearest ``pivots``. Ties are drawn by lot, which spreads equal profiles evenly."""
-    wanted = F.greatest(F.ceil(F.col("count") * 3 * _BUCKETS_JOINED / bucket_rows), F.lit(count + 1))
-    pivots = materialize(
-        top_rows(members, ["bucket"], [F.xxhash64("bucket", "location_name")], _MOST_PIVOTS)
-        .where(F.col("place") <= wanted)
-        .groupBy("bucket")
-        .agg(F.collect_list(F.struct("location_name", "profile")).alias("choices"))
-    )
+def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return sum((mine[:, None] - theirs) ** 2 for mine, theirs in zip(points.T, others.T))
+
 
-    def measured(pivot: Column) -> Column:
-        return F.struct(
-            euclidean_distance(F.col("profile"), pivot["profile"]).alias("distance"),
-            F.xxhash64("location_name", pivot["location_name"]).alias("draw"),
-            pivot["location_name"].alias("similar_name"),
-        )
-
-    nearest = F.slice(F.sort_array(F.transform("choices", measured)), 1, max(count + 1, _BUCKETS_JOINED))
-    return members.join(pivots, "bucket").select("location_name", "profile", "bucket", nearest.alias("pivots"))
-
-
-def _search_buckets(members: DataFrame, count: int) -> DataFrame:
-    """The nearest others of each member within its own bucket."""
-
-    def search(bucket: pd.DataFrame) -> pd.DataFrame:
-        bucket = bucket.sort_values("location_name")
-        names = bucket["location_name"].to_numpy()
-        squares = sum((month[:, None] - month) ** 2 for month in np.stack(bucket["profile"].to_list()).T)
-        np.fill_diagonal(squares, np.inf)
-        nearest = np.argsort(squares, axis=1, kind="stable")[:, : min(count, len(names) - 1)]
-        return pd.DataFrame(
-            {
-                "location_name": names.repeat(nearest.shape[1]),
-                "similar_name": names[nearest.ravel()],
-                "distance": np.sqrt(np.take_along_axis(squares, nearest, axis=1)).ravel(),
+def _chunks(rows: int, columns: int) -> list[np.ndarray]:
+    return np.array_split(np.arange(rows), 1 + rows * columns // _AT_ONCE)
+
+
+def _cells_in_reach(points: np.ndarray, reach: np.ndarray, pivots: np.ndarray) -> Iterator[list[int]]:
+    """Each point's own cell, then those whose border with it, halfway between their pivots, is within its reach."""
+    for chunk in _chunks(len(points), len(pivots)):
+        squares = _squared_distances(points[chunk], pivots)
+        homes = squares.argmin(axis=1)
+        apart = np.sqrt(_squared_distances(pivots[homes], pivots)) + 1e-12
+        borders = (squares * (1 - 1e-9) - squares.min(axis=1, keepdims=True)) / (2 * apart)
+        for home, beyond in zip(homes.tolist(), borders > reach[chunk, None]):
+            yield [home, *(cell for cell in np.flatnonzero(~beyond).tolist() if cell != home)]
+
+
+def _search(askers: DataFrame, offered: DataFrame, count: int, bucket_rows: int) -> DataFrame:
+    """Each asker's nearest others in each bucket of its ``cell``. Many askers of one cell are split up likewise."""
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / bucket_rows).alias(f"{name}s"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.join(sizes, "cell").withColumn(own, F.pmod(F.xxhash64("location_name"), f"{own}s"))
+        copied = placed.withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
+        return copied.select(*(F.col(name).alias(name) for name in ["location_name", "profile", *keys]))
+
+    def search(asking: pd.DataFrame, bucket: pd.DataFrame) -> pd.DataFrame:
+        if asking.empty or bucket.empty:
+            return pd.DataFrame()
+        bucket, found = bucket.sort_values("location_name"), []
+        points, others = np.stack(asking["profile"]), np.stack(bucket["profile"])
+        for chunk in _chunks(len(points), len(others)):
+            distances = np.sqrt(_squared_distances(points[chunk], others))
+            nearest = distances.argsort(axis=1, kind="stable")[:, : count + 1]
+            pairs = {
+                "location_name": asking["location_name"].to_numpy()[chunk].repeat(nearest.shape[1]),
+                "similar_name": bucket["location_name"].to_numpy()[nearest.ravel()],
+                "distance": np.take_along_axis(distances, nearest, axis=1).ravel(),
             }
-        )
+            found.append(pd.DataFrame(pairs))
+        return pd.concat(found)
 
-    return members.groupBy("bucket").applyInPandas(
-        search, "location_name string, similar_name string, distance double"
-    )
+    keys, sizes = ["cell", "batch", "bucket"], parts(askers, "batch").join(parts(offered, "bucket"), "cell")
+    sides = dealt(askers, "batch", "bucket").groupBy(keys).cogroup(dealt(offered, "bucket", "batch").groupBy(keys))
+    pairs = sides.applyInPandas(search, "location_name string, similar_name string, distance double")
+    return pairs.where("location_name != similar_name")
