@@ -1,112 +1,61 @@
 """A summary of each point's temperatures after sigma clipping.
 
-A pass removes the values too far from the mean of those still kept; passes repeat until one removes
-nothing. Sensors report few distinct values, so most points shrink to a short histogram that is clipped
-within one row. Points with more distinct values than fit in a row take one Spark aggregation per pass.
+A pass removes the values too far from the mean of those still kept; passes repeat until one removes nothing.
+Sensors report few distinct values, so the readings are first reduced to a histogram, and each pass reads only
+what is left of the histograms of the points that have not settled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.values import array_sum, is_finite, let, with_pinned_column
+from skyledger.functions.values import is_finite
 from skyledger.schemas import POINT
-from skyledger.session import materialize
+from skyledger.session import materialize, read_together, release, step_scope
 
 # Keeps rounding error from removing values of a series that is practically constant.
 _SLACK = 1e-6
 
 
-def clipped_summary(hourly: DataFrame, sigmas: float = 3.0, row_limit: int = 20_000) -> DataFrame:
+def clipped_summary(hourly: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """The count, mean and extremes of each point's temperatures once no outlier is left."""
     values = hourly.select(*POINT, "temp_c").where(is_finite("temp_c") & is_finite("lat") & is_finite("lon"))
-    histograms = materialize(values.groupBy(*POINT, "temp_c").agg(F.count("*").alias("copies")))
-    large = histograms.groupBy(*POINT).count().where(F.col("count") > row_limit)
-
-    clipped = _clip_in_rows(histograms.join(large, POINT, "left_anti"), sigmas)
-    if not large.isEmpty():
-        clipped = clipped.unionByName(_clip_in_passes(values.join(large, POINT, "left_semi"), sigmas))
-    return clipped.selectExpr(
-        *POINT, "kept", "readings - kept AS removed", "passes AS rounds", "avg_temp", "min_temp", "max_temp"
-    )
-
-
-def _mean(bars: Column, of: Callable[[Column], Column] = lambda temp: temp) -> Column:
-    """The mean of a histogram's temperatures, or of a function of them."""
-    return array_sum(F.transform(bars, lambda bar: of(bar["temp_c"]) * bar["copies"])) / array_sum(bars["copies"])
-
-
-def _one_pass(bars: Column, sigmas: float) -> Column:
-    """The bars of a histogram that are near enough to its mean."""
-
-    def around(mean: Column) -> Column:
-        reach = sigmas * F.sqrt(_mean(bars, lambda temp: (temp - mean) ** 2)) + _SLACK
-        return let(reach, lambda limit: F.filter(bars, lambda bar: F.abs(bar["temp_c"] - mean) <= limit))
-
-    return let(_mean(bars), around)
-
-
-def _clip_histogram(histogram: Column, sigmas: float) -> Column:
-    """The ``bars`` that are left after clipping, and the number of ``passes`` that removed any."""
-
-    def state(bars: Column, passes: Column, settled: Column) -> Column:
-        return F.named_struct(F.lit("bars"), bars, F.lit("passes"), passes, F.lit("settled"), settled)
-
-    def take_turn(before: Column, _: Column) -> Column:
-        def after(bars: Column) -> Column:
-            removed_any = F.size(bars) < F.size(before["bars"])
-            return state(bars, before["passes"] + removed_any.cast("int"), ~removed_any)
-
-        return F.when(before["settled"], before).otherwise(let(_one_pass(before["bars"], sigmas), after))
-
-    # Each pass but the last removes a bar, so one turn per bar is enough.
-    return F.aggregate(histogram, state(histogram, F.lit(0), F.lit(False)), take_turn)
-
-
-def _clip_in_rows(histograms: DataFrame, sigmas: float) -> DataFrame:
-    points = histograms.groupBy(*POINT).agg(
-        F.sum("copies").alias("readings"),
-        F.sort_array(F.collect_list(F.struct("temp_c", "copies"))).alias("histogram"),
-    )
-    clipped = with_pinned_column(points, "clipped", _clip_histogram(F.col("histogram"), sigmas))
-    bars = F.col("clipped.bars")
-    return clipped.select(
-        *POINT,
-        "readings",
-        "clipped.passes",
-        array_sum(bars["copies"]).cast("long").alias("kept"),
-        _mean(bars).alias("avg_temp"),
-        F.array_min(bars["temp_c"]).alias("min_temp"),
-        F.array_max(bars["temp_c"]).alias("max_temp"),
-    )
-
-
-def _clip_in_passes(values: DataFrame, sigmas: float) -> DataFrame:
-    """The kept values of a point always form a range, so only its two ends are carried from pass to pass."""
-    values = materialize(values)
-    remaining = values.withColumn("readings", F.lit(None).cast("long"))
-    settled = F.expr("greatest(max_temp - avg_temp, avg_temp - min_temp) <= reach")
-    results: list[DataFrame] = []
-    while True:
-        summary = materialize(
-            remaining.groupBy(*POINT).agg(
-                F.coalesce(F.max("readings"), F.count("*")).alias("readings"),
-                F.lit(len(results)).alias("passes"),
-                F.count("*").alias("kept"),
-                F.avg("temp_c").alias("avg_temp"),
-                F.min("temp_c").alias("min_temp"),
-                F.max("temp_c").alias("max_temp"),
-                (F.stddev_pop("temp_c") * sigmas + _SLACK).alias("reach"),
+    with step_scope(hourly.sparkSession) as keep:
+        bars = materialize(values.groupBy(*POINT, "temp_c").agg(F.count("*").alias("copies")))
+        summaries = []
+        while True:
+            summaries.append(materialize(_summary(bars, sigmas)))
+            unsettled = summaries[-1].where("greatest(max_temp - avg_temp, avg_temp - min_temp) > reach")
+            if unsettled.isEmpty():
+                break
+            near = bars.join(unsettled, POINT).where("abs(temp_c - avg_temp) <= reach")
+            bars, spent = materialize(near.select(bars.columns)), bars
+            release(spent)
+
+        passes = read_together(summaries).groupBy(*POINT)
+        last = F.min(F.struct("kept", "avg_temp", "min_temp", "max_temp"))
+        return keep(
+            passes.agg(
+                last["kept"].alias("kept"),
+                (F.max("kept") - last["kept"]).alias("removed"),
+                (F.count("*") - 1).cast("int").alias("rounds"),
+                *(last[name].alias(name) for name in ("avg_temp", "min_temp", "max_temp")),
             )
         )
-        results.append(summary.where(settled).drop("reach"))
-        unsettled = summary.where(~settled)
-        if unsettled.isEmpty():
-            return reduce(DataFrame.union, results)
-        remaining = values.join(unsettled, POINT).where(
-            "temp_c BETWEEN min_temp AND max_temp AND abs(temp_c - avg_temp) <= reach"
+
+
+def _summary(bars: DataFrame, sigmas: float) -> DataFrame:
+    """Each point's figures, and the ``reach`` around its mean within which a value survives the next pass."""
+    means = bars.groupBy(*POINT).agg(F.expr("sum(temp_c * copies) / sum(copies) AS avg_temp"))
+    deviation = F.expr("sqrt(sum(copies * pow(temp_c - avg_temp, 2)) / sum(copies))")
+    return (
+        bars.join(means, POINT)
+        .groupBy(*POINT, "avg_temp")
+        .agg(
+            F.sum("copies").alias("kept"),
+            F.min("temp_c").alias("min_temp"),
+            F.max("temp_c").alias("max_temp"),
+            (deviation * sigmas + _SLACK).alias("reach"),
         )
+    )

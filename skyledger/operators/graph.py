@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.session import materialize, release, step_scope
 
+_EDGES_PER_FILE = 2**21
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` that occurs in the undirected edges from ``a`` to ``b``.
@@ -16,12 +18,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     average, so even a long chain needs only a logarithmic number of passes over ever fewer edges.
     """
     with step_scope(edges.sparkSession) as keep:
-        edges = materialize(edges.where("a != b").select("a", "b").distinct())
-        merges = []
-        while not edges.isEmpty():
-            merges.append(materialize(_leaders(edges, seed=len(merges))))
-            edges, spent = materialize(_contract(edges, merges[-1])), edges
+        edges, merges = materialize(edges.where("a != b").select("a", "b")), []
+        count = edges.count()
+        files = 1 + count // _EDGES_PER_FILE
+        while count:
+            merges.append(materialize(_leaders(edges, seed=len(merges)).repartition(files)))
+            edges, spent = materialize(_contract(edges, merges[-1]).repartition(files)), edges
             release(spent)
+            count = edges.count()
 
         components = edges.selectExpr("a AS node", "b AS component").limit(0)
         for leaders in reversed(merges):

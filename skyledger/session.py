@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -30,13 +31,11 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # A task that writes no more partitions than this need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Listing the folders of a few months on the spot is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # One daily run generates more classes than the default cache holds, and a stream's session should share them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -90,6 +89,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return owned[path]
 
 
+def read_together(steps: Sequence[DataFrame]) -> DataFrame:
+    """The rows of step tables with equal columns in one scan, where a union would have a branch for each."""
+    folders = {file.rpartition("/")[0] for step in steps for file in map(unquote, step.inputFiles())}
+    return steps[0].sparkSession.read.schema(steps[0].schema).parquet(*sorted(folders))
+
+
 def release(*steps: DataFrame) -> None:
     """Remove step tables of the innermost scope ahead of its end. Any other DataFrame is left alone."""
     owned = _OWNED_STEPS.get({})
@@ -136,14 +141,15 @@ def share_code(spark: SparkSession) -> None:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
+def cached(frame: DataFrame, for_joins: bool = True) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of a block. Lineage stays, so lost blocks are computed again.
 
-    The cache is filled at once, so that joins with it are planned from its true size.
+    ``for_joins`` fills the cache at once, so that joins with it are planned from its true size.
     """
     frame.persist()
     try:
-        frame.count()
+        if for_joins:
+            frame.count()
         yield frame
     finally:
         frame.unpersist()

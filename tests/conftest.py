@@ -12,7 +12,7 @@ from tests.odd_data import odd_tables, write_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        os.environ.get("TEST_MASTER", "local[*]"),
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             # Summer time begins there within the sample data; no result may depend on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -1,10 +1,11 @@
 """Where intermediate results go, and how independent actions run."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from skyledger.session import cached, materialize, shared_folder, side_by_side
+from skyledger.session import cached, materialize, release, shared_folder, side_by_side, step_scope
 
 
 def session_on(master, settings):
@@ -43,3 +44,19 @@ def test_a_failed_side_action_fails_the_block_after_the_others_have_finished(spa
         start(divmod, 1, 0)
         start(lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def stored(step):
+    return Path(step.inputFiles()[0].removeprefix("file://")).exists()
+
+
+def test_a_scope_removes_its_own_step_tables_and_nothing_else(spark):
+    foreign = materialize(spark.range(1))
+    with pytest.raises(KeyError), step_scope(spark):
+        with step_scope(spark) as keep:
+            early, late, result = materialize(spark.range(2)), materialize(spark.range(3)), keep(spark.range(4))
+            release(early, foreign)
+            assert [stored(early), stored(late)] == [False, True]
+        assert [stored(late), stored(result)] == [False, True]
+        raise KeyError
+    assert [stored(result), stored(foreign)] == [False, True]

@@ -38,12 +38,11 @@ def test_clipping_agrees_with_a_plain_loop(spark, folder):
     assert_clipped(clipped_point_summary(spark, folder), input_frame(folder, "hourly_obs"))
 
 
-@pytest.mark.parametrize("row_limit", [1, 50, 10_000])
-def test_points_too_large_for_a_row_are_clipped_alike(spark, row_limit):
+def test_heavy_tails_spikes_and_odd_values_are_clipped(spark):
     heavy_tailed = [obs(temp_c=temp) for temp in np.random.default_rng(0).standard_t(2, 300).tolist()]
     spiked = [obs(temp_c=temp, lat=5.0) for temp in [0.1] * 40 + [0.2, 1e9, NAN, None, float("inf")]]
     hours = [*heavy_tailed, *spiked, obs(lat=6.0), obs(lat=NAN)]
-    assert_clipped(clipping.clipped_summary(frame(spark, hours), row_limit=row_limit), pd.DataFrame(hours))
+    assert_clipped(clipping.clipped_summary(frame(spark, hours)), pd.DataFrame(hours))
 
 
 def exact_day_effects(hours):
@@ -128,7 +127,7 @@ def test_copies_of_a_row_each_have_their_own_chance_of_being_drawn(spark):
     assert values(sample) == values(dashboards.preview_sample(frame(spark, hours[::-1]).repartition(5)))
 
 
-def assert_mostly_nearest(found, profiles):
+def assert_nearest(found, profiles):
     vectors = profiles.to_numpy()
     true = pd.DataFrame([np.linalg.norm(vectors - one, axis=1) for one in vectors], profiles.index, profiles.index)
     wanted, hits = min(5, len(profiles) - 1), 0
@@ -138,17 +137,17 @@ def assert_mostly_nearest(found, profiles):
         assert len(set(rows.similar_name) - {name}) == wanted
         assert rows.distance.tolist() == pytest.approx(true[name][rows.similar_name].tolist())
         hits += (rows.distance <= np.sort(true[name])[wanted] + 1e-9).sum()
-    assert hits / len(found) >= 0.95
+    assert hits == len(found)
 
 
 def test_similar_locations_in_the_sample_data(spark, data_dir):
     days = input_frame(data_dir, "daily_archive")
     profiles = days.groupby(["location_name", pd.to_datetime(days.obs_date).dt.month]).temp_mean.mean().unstack()
-    assert_mostly_nearest(similar_climate_locations(spark, data_dir).toPandas(), profiles.dropna())
+    assert_nearest(similar_climate_locations(spark, data_dir).toPandas(), profiles.dropna())
 
 
 @pytest.mark.parametrize("size", [3, 3000])
-def test_similar_profiles_are_found_through_several_splits_and_among_many_equal_ones(spark, size):
+def test_similar_profiles_are_found_in_several_buckets_and_among_many_equal_ones(spark, size):
     random = np.random.default_rng(2)
     seasons = np.outer(random.normal(0, 6, size), np.cos(np.arange(12) * np.pi / 6))
     vectors = random.normal(10, 8, (size, 1)) + seasons + random.normal(0, 1, (size, 12))
@@ -156,4 +155,11 @@ def test_similar_profiles_are_found_through_several_splits_and_among_many_equal_
     names = [f"place {number}" for number in range(size)]
     profiles = spark.createDataFrame(pa.table({"location_name": names, "profile": vectors.tolist()}))
     found = similarity.nearest_profiles(profiles, bucket_rows=60).toPandas()
-    assert_mostly_nearest(found, pd.DataFrame(vectors, names))
+    assert_nearest(found, pd.DataFrame(vectors, names))
+
+
+def test_profiles_without_any_structure_are_searched_exactly_too(spark):
+    vectors, names = np.random.default_rng(5).normal(size=(5000, 12)), [f"place {number}" for number in range(5000)]
+    profiles = spark.createDataFrame(pa.table({"location_name": names, "profile": vectors.tolist()}))
+    assert_nearest(similarity.nearest_profiles(profiles).toPandas(), pd.DataFrame(vectors, names))
+    assert similarity.nearest_profiles(profiles.limit(0)).isEmpty()
