@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skyledger.functions.values import is_finite, rows_having, total
-from skyledger.operators.skew import per_location
 from skyledger.schemas import INT, REAL, columns
 from skyledger.session import materialize, small_frame
 from skyledger.sources.tables import Table
@@ -27,7 +26,6 @@ MODEL = Table(
 _CONSTANT_BELOW = 1e-9
 
 
-@per_location
 def climates(daily: DataFrame, min_days: int = 180) -> DataFrame:
     """The features of each location that has values on enough dates."""
     return (

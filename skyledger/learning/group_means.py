@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import all_present
+from skyledger.session import materialize
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,8 @@ class GroupMeans:
         """Add the narrowest estimate that the model has for each row, or else the default."""
         is_narrow = all_present(*self.narrow)
         narrow = model.where(is_narrow).selectExpr(*self.broad, *self.narrow, "estimate AS narrow_estimate")
-        broad = model.where(~is_narrow).selectExpr(*self.broad, "estimate AS broad_estimate")
+        # Stored apart, the few broad rows show their own size, so Spark broadcasts them however large the model is.
+        broad = materialize(model.where(~is_narrow).selectExpr(*self.broad, "estimate AS broad_estimate"))
         estimate = F.coalesce("narrow_estimate", "broad_estimate", F.lit(self.default))
         return (
             rows.join(narrow, [*self.broad, *self.narrow], "left")

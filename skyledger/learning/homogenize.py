@@ -1,15 +1,16 @@
 """Finding and removing lasting level shifts, such as a moved or replaced sensor leaves in a series.
 
 Weather is shared within a region but a shift is not, so it stands out as a step in the difference between a
-location and the mean of its neighbours. Each series is cut into *segments* with a level each. A pass
+location and the median of its region. Each series is cut into *segments* with a level each. A pass
 
-1. forms the regional mean from all series with their current levels removed,
+1. forms the regional median from all series with their current levels removed,
 2. looks for the most significant step in each segment's differences, and
-3. cuts there, unless a neighbour shows a stronger step at about that time, of which this may be the echo.
+3. cuts every segment that has one.
 
-Passes repeat, in the regions where a step was seen, until one cuts nothing. Regions are grid cells with a
-margin, summed once and with the own value taken out again, so the work grows with the rows and not with the
-pairs of neighbours.
+A few shifts hardly move a median, so all of a region's series are cut in the same pass, and the number of passes
+depends only on the shifts within one series. Passes repeat, in the regions where a step was seen, until one cuts
+nothing. A cut that was only the echo of a neighbour's shift has by then lost its step, and is undone. Regions are grid
+cells with a margin, so the work grows with the rows and not with the pairs of neighbours.
 """
 
 from __future__ import annotations
@@ -50,32 +51,36 @@ def daily_series(daily: DataFrame) -> DataFrame:
 
 
 def fit(series: DataFrame, sites: DataFrame, test: ShiftTest = ShiftTest()) -> DataFrame:
-    """The segments of every location that has enough neighbours to be compared with."""
+    """The segments of every location that has enough days with enough neighbours to be tested."""
     regions = with_position(sites.where(on_globe())).select(
         "location_name", grid_cell(test.region_km).alias("region"), surrounding_cells(test.region_km).alias("reach")
     )
-    regions = materialize(regions)
-    segments = small_frame(series.sparkSession, [], MODEL.schema)
-    # Until levels are known, a warm neighbour joining would look like a step, so the first pass only sets them.
-    differences = _differences(series, regions, segments, test)
-    segments = materialize(differences.groupBy("location_name", "start_date").agg(F.avg("gap").alias("level")))
-    unsettled = regions
-    while True:
-        steps = materialize(_best_steps(_differences(series, unsettled, segments, test), test))
-        untested = join_null_safe(segments, steps, ["location_name", "start_date"], "left_anti")
-        if steps.where("significant").isEmpty():
-            return untested.union(steps.select(MODEL.schema.names))
-        segments = materialize(untested.union(_cut(steps, regions, test)))
-        unsettled = materialize(_around(steps.where("significant"), regions))
+    with step_scope(series.sparkSession) as keep:
+        unsettled = regions = materialize(regions)
+        # Until levels are known, a warm neighbour joining would look like a step, so the first pass only sets them.
+        no_segments = small_frame(series.sparkSession, [], MODEL.schema)
+        segments = materialize(_levels(_differences(series, regions, no_segments, test), test))
+        while True:
+            steps = materialize(_best_steps(_differences(series, unsettled, segments, test), test))
+            others = join_null_safe(segments, steps, ["location_name", "start_date"], "left_anti")
+            segments, spent = materialize(others.union(_cut(steps))), segments
+            if steps.where("significant").isEmpty():
+                return keep(_levels(_differences(series, regions, _without_echoes(segments, test), test), test))
+            unsettled = materialize(_around(steps.where("significant"), regions))
+            release(steps, spent)
 
 
 def predict(series: DataFrame, segments: DataFrame) -> DataFrame:
-    """Raise or lower each earlier segment to its location's latest level; other series stay as they are."""
+    """Raise or lower each earlier segment to its location's latest level.
+
+    A series without segments could not be ``tested``. It stays as it is, which says nothing about its soundness.
+    """
     latest_level = F.try_element_at("segments", F.lit(-1))["level"]
     adjustment = F.coalesce(latest_level - F.col("level"), F.lit(0.0))
     return _with_segment(series, segments).select(
         *DATE_KEY,
         "temp_mean",
+        F.col("segments").isNotNull().alias("tested"),
         F.col("start_date").alias("last_shift_date"),
         adjustment.alias("adjustment"),
         (F.col("temp_mean") + adjustment).alias("adjusted_temp_mean"),
@@ -89,7 +94,7 @@ def train(warehouse: Warehouse, daily: DataFrame, sites: DataFrame) -> DataFrame
 
 
 def _around(locations: DataFrame, regions: DataFrame) -> DataFrame:
-    """``regions`` cut down to those whose mean one of the locations enters."""
+    """``regions`` cut down to those whose median one of the locations enters."""
     members = regions.select("location_name", "region", F.explode("reach").alias("entered"))
     touched = members.join(locations, "location_name", "left_semi").select("entered").distinct()
     reach = F.sort_array(F.collect_list("entered")).alias("reach")
@@ -105,24 +110,30 @@ def _with_segment(series: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def _differences(series: DataFrame, regions: DataFrame, segments: DataFrame, test: ShiftTest) -> DataFrame:
-    """The ``gap`` between each daily mean and that of the other locations in its region."""
+    """The ``gap`` between each daily mean and the median of its region."""
     levelled = _with_segment(series.join(regions, "location_name"), segments).withColumn(
         "weather", F.expr("temp_mean - nvl(level, 0)")
     )
-    # Close locations enter the same regions, so they are added up before they are handed to each of those.
+    # The two middle values, which are one and the same for an odd count.
+    middle = F.percentile_approx("weather", [0.5, 0.5 + 1e-9], 10_000)
     regional = (
-        levelled.groupBy("reach", "obs_date")
-        .agg(F.sum("weather").alias("summed"), F.count("*").alias("locations"))
-        .withColumn("region", F.explode("reach"))
+        levelled.withColumn("region", F.explode("reach"))
         .groupBy("region", "obs_date")
-        .agg(F.sum("summed").alias("summed"), (F.sum("locations") - 1).alias("neighbours"))
-        .where(F.col("neighbours") >= test.min_neighbours)
+        .agg(middle.alias("middle"), F.count("*").alias("locations"))
+        .where(F.col("locations") > test.min_neighbours)
     )
     return levelled.join(regional, ["region", "obs_date"]).selectExpr(
-        *DATE_KEY, "start_date", "temp_mean - (summed - weather) / neighbours AS gap"
+        *DATE_KEY, "start_date", "temp_mean - (middle[0] + middle[1]) / 2 AS gap"
     )
 
 
+def _levels(differences: DataFrame, test: ShiftTest) -> DataFrame:
+    """The level of each segment of the series that are long enough to hold a step."""
+    levels = differences.groupBy("location_name", "start_date").agg(F.avg("gap").alias("level"), F.count("*").alias("n"))
+    days = F.sum("n").over(Window.partitionBy("location_name"))
+    return levels.withColumn("days", days).where(F.col("days") >= 2 * test.min_days).select(MODEL.schema.names)
+
+
 def _best_steps(differences: DataFrame, test: ShiftTest) -> DataFrame:
     """Each segment's level, and the date at which the means before and after differ most clearly."""
     in_order = Window.partitionBy("location_name", "start_date").orderBy("obs_date")
@@ -154,25 +165,15 @@ def _best_steps(differences: DataFrame, test: ShiftTest) -> DataFrame:
     )
 
 
-def _cut(steps: DataFrame, regions: DataFrame, test: ShiftTest) -> DataFrame:
-    """The segments after cutting at each significant step that is the strongest in its place and time."""
-
-    def slot(shift: float) -> Column:
-        return F.floor(F.unix_date("obs_date") / (3 * test.min_days) + shift)
-
-    placed = steps.join(regions, "location_name")
-    strongest = (
-        placed.where("significant")
-        .withColumn("region", F.explode("reach"))
-        .withColumn("slot", F.explode(F.array(slot(-0.5), slot(0.5))))
-        .groupBy("region", "slot")
-        .agg(F.max("score").alias("strongest"))
-    )
-    pieces = """IF(significant AND score >= strongest,
+def _cut(steps: DataFrame) -> DataFrame:
+    """The segments after cutting at each significant step."""
+    pieces = """IF(significant,
         array(struct(start_date, before AS level), struct(obs_date AS start_date, after AS level)),
         array(struct(start_date, level)))"""
-    return (
-        placed.withColumn("slot", slot(0))
-        .join(strongest, ["region", "slot"], "left")
-        .selectExpr("location_name", f"inline({pieces})")
-    )
+    return steps.selectExpr("location_name", f"inline({pieces})")
+
+
+def _without_echoes(segments: DataFrame, test: ShiftTest) -> DataFrame:
+    shift = F.col("level") - F.lag("level").over(Window.partitionBy("location_name").orderBy("start_date"))
+    real = F.col("start_date").isNull() | (F.abs("shift") >= test.min_shift_c)
+    return segments.withColumn("shift", shift).where(real).drop("shift")

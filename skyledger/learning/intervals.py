@@ -20,33 +20,32 @@ OFFSETS = Table("interval_offsets", correction.MODEL.schema)
 BANDS = Table("interval_bands", columns(model_name=TEXT, lead_day=INT, below=REAL, above=REAL))
 
 _BAND_KEY = ["model_name", "lead_day"]
-_FEWEST_EXAMPLES = 100
-_MEASURED_SHARE = 0.35
 
 
-def fit(examples: DataFrame, coverage: float = 0.8) -> DataFrame:
+def fit(examples: DataFrame, coverage: float = 0.8, measured_share: float = 0.35, prior_rows: int = 30) -> DataFrame:
     """The quantiles of the remaining error per model and day of lead, and overall in a row with null keys.
 
-    Offsets flatter the examples that they were fitted on. So the errors are measured on the latest examples,
-    corrected by offsets from the earlier ones alone, just as future forecasts will be.
+    Offsets flatter the examples that they were fitted on. So the errors are measured on the latest
+    ``measured_share`` of them, corrected by offsets from the earlier ones alone, just as future forecasts will be.
+    A group's band is pulled towards the overall one; with ``prior_rows`` examples it lies halfway between the two.
     """
     target = step_number("forecast_ts_utc", HOUR)
-    is_late = target >= examples.select(F.percentile_approx(target, 1 - _MEASURED_SHARE, 100)).first()[0]
+    is_late = target >= examples.select(F.percentile_approx(target, 1 - measured_share, 100)).first()[0]
     early_offsets = materialize(correction.fit(examples.where(~is_late)))
     remaining = correction.predict(examples.where(is_late), early_offsets).select(
         "model_name", lead_day(), (F.col("temp_c") - F.col("corrected_temp_c")).alias("error")
     )
     ends = F.percentile_approx("error", [(1 - coverage) / 2, (1 + coverage) / 2], 1000)
-    return (
-        remaining.groupingSets([_BAND_KEY, []], *_BAND_KEY)
-        .agg(ends.alias("ends"), F.count("*").alias("examples"))
-        .where((F.col("examples") >= _FEWEST_EXAMPLES) | F.col("lead_day").isNull())
-        .selectExpr(*_BAND_KEY, "ends[0] AS below", "ends[1] AS above")
-    )
+    trust = F.count("*") / (F.count("*") + prior_rows)
+    groups = remaining.groupingSets([_BAND_KEY, []], *_BAND_KEY)
+    bands = materialize(groups.agg(ends.alias("ends"), trust.alias("trust")))
+    overall = bands.where(F.col("lead_day").isNull()).select("ends").scalar()
+    pulled = F.zip_with("ends", "overall", lambda own, wide: wide + F.col("trust") * (own - wide))
+    return bands.withColumn("overall", overall).select(*_BAND_KEY, pulled[0].alias("below"), pulled[1].alias("above"))
 
 
 def predict(forecasts: DataFrame, offsets: DataFrame, bands: DataFrame) -> DataFrame:
-    """Add ``low_temp_c`` and ``high_temp_c``. A rare or new model or lead gets the overall band."""
+    """Add ``low_temp_c`` and ``high_temp_c``. A new model or lead gets the overall band."""
     overall = bands.where(F.col("lead_day").isNull()).select(F.struct("below", "above")).scalar()
     ends = {
         name: F.col("corrected_temp_c") + F.coalesce(end, overall[end], F.lit(0.0))

@@ -43,8 +43,6 @@ IMPOSSIBLE_SCORE = 10.0
 _LARGEST_JUMP = 8
 _PRIOR_REPEAT_SHARE = 0.1
 _PRIOR_HOURS = 24
-# Runs are followed this far beyond a block; one that is longer has long been recognised.
-_RUN_MARGIN_HOURS = 12
 
 
 def _jump(name: str) -> Column:
@@ -54,9 +52,28 @@ def _jump(name: str) -> Column:
     return F.when(outside, F.signum(rise) * F.least(F.abs(rise), F.abs(fall))).otherwise(0.0).alias(f"{name}_jump")
 
 
-@per_location
 def features(hourly: DataFrame) -> DataFrame:
-    """The hours after corrections, each with its ``<measure>_jump`` columns and its ``run_length``."""
+    """The hours after corrections, each with its ``<measure>_jump`` columns and its ``run_length``.
+
+    A run that crosses the edges of weekly blocks is put together from one row for each of its pieces.
+    """
+    piece = ["location_name", "block", "run"]
+    hours = materialize(_features_by_block(hourly))
+    pieces = hours.where("at_edge").select(*piece, "run_length").distinct()
+    whole_run = F.count_if(F.col("run") > 0).over(Window.partitionBy("location_name").orderBy("block", "run"))
+    whole_length = F.sum("run_length").over(Window.partitionBy("location_name", "whole_run"))
+    joined = pieces.withColumn("whole_run", whole_run).withColumn("whole_length", whole_length)
+    crossing = materialize(joined.where("whole_length > run_length").select(*piece, "whole_length"))
+    return (
+        hours.join(crossing, piece, "left")
+        .withColumn("run_length", F.coalesce("whole_length", "run_length"))
+        .drop("block", "run", "at_edge", "whole_length")
+    )
+
+
+@per_location
+def _features_by_block(hourly: DataFrame) -> DataFrame:
+    """Runs are numbered within their block; number 0 carries on the last one of the block before."""
     block = ["location_name", "block"]
     in_order = Window.partitionBy(*block).orderBy("micros")
     neighbours = {
@@ -66,13 +83,14 @@ def features(hourly: DataFrame) -> DataFrame:
     }
     readings = current_hours(hourly.select(*HOUR_KEY, *MEASURES, "load_ts_utc"))
     return (
-        in_overlapping_blocks(readings, _RUN_MARGIN_HOURS)
+        in_overlapping_blocks(readings, margin_hours=1)
         .withColumns(neighbours)
+        .where("at_home")
         .withColumn("repeats", F.col("temp_c") == F.col("temp_c_before"))
         .withColumn("run", F.count_if(~F.col("repeats").eqNullSafe(True)).over(in_order))
         .withColumn("run_length", F.count("*").over(Window.partitionBy(*block, "run")))
-        .where("at_home")
-        .select(*HOUR_KEY, *MEASURES, "repeats", "run_length", *map(_jump, MEASURES))
+        .withColumn("at_edge", F.col("run").isin(0, F.max("run").over(Window.partitionBy(*block))))
+        .select(*HOUR_KEY, *MEASURES, "block", "run", "at_edge", "repeats", "run_length", *map(_jump, MEASURES))
     )
 
 
@@ -137,7 +155,7 @@ def predict(hours: DataFrame, model: DataFrame) -> DataFrame:
 
 def train(warehouse: Warehouse, hourly: DataFrame, min_score: float = 5.0) -> DataFrame:
     """Fit and store the model, and return every suspicious hour, ranked within its location by ``place``."""
-    hours = materialize(features(hourly))
+    hours = features(hourly)
     suspicious = predict(hours, warehouse.replace(MODEL, fit(hours))).where(F.col("score") >= min_score)
     worst_first = Window.partitionBy("location_name").orderBy(F.desc("score"), "obs_ts_utc")
     return suspicious.withColumn("place", F.row_number().over(worst_first))

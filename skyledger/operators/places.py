@@ -6,8 +6,6 @@ A crowd of distinct points is searched from a few stand-ins, so its points are n
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from skyledger.operators.marts import DAY_KEY
 from skyledger.operators.ordered import GroupOrder
 from skyledger.operators.skew import busy_keys
 from skyledger.schemas import POINT
-from skyledger.session import materialize
+from skyledger.session import materialize, read_together, step_scope
 
 _POINT_DATE = [*POINT, "obs_date"]
 
@@ -139,21 +137,21 @@ def _spread(point_days: DataFrame, links: DataFrame) -> DataFrame:
     A point reached in one step can only border on those reached in the two steps before, so each step
     reads and writes just its own front.
     """
-    routes = materialize(
-        point_days.where("empty_sites > 0").select(*_POINT_DATE, "empty_sites").join(links, POINT)
-    )
-    front = point_days.where("weight > 0").select(*_POINT_DATE, "value", "weight")
-    fronts: list[DataFrame] = []
-    while not fronts or not front.isEmpty():
-        offers = routes.join(_as_neighbour(front), ["near_lat", "near_lon", "obs_date"])
-        for reached in fronts[-2:]:
-            offers = offers.join(reached, _POINT_DATE, "left_anti")
-        front = materialize(
-            offers.groupBy(*_POINT_DATE).agg(
+    with step_scope(links.sparkSession) as keep:
+        links = materialize(links)
+        empty = materialize(point_days.where("empty_sites > 0").select(*_POINT_DATE, "empty_sites"))
+        # Most values are known, so the first step looks out from the empty points, and the later ones from the front.
+        known = _as_neighbour(point_days.where("weight > 0").select(*_POINT_DATE, "value", "weight"))
+        offers = empty.join(links, POINT).join(known, ["near_lat", "near_lon", "obs_date"])
+        fronts: list[DataFrame] = []
+        while not fronts or not fronts[-1].isEmpty():
+            for reached in fronts[-2:]:
+                offers = offers.join(reached, _POINT_DATE, "left_anti")
+            front = offers.groupBy(*_POINT_DATE).agg(
                 F.expr("sum(value * weight) / sum(weight) AS value"),
                 F.max("empty_sites").alias("weight"),
                 F.lit(len(fronts) + 1).alias("step"),
             )
-        )
-        fronts.append(front)
-    return reduce(DataFrame.union, fronts).drop("weight")
+            fronts.append(materialize(front))
+            offers = _as_neighbour(fronts[-1]).join(links, ["near_lat", "near_lon"]).join(empty, _POINT_DATE)
+        return keep(read_together(fronts).drop("weight"))

@@ -23,6 +23,7 @@ from skyledger.learning.quality import stored_quality
 from skyledger.queries import models
 from skyledger.queries.common_sql import ACTUALS, ARCHIVE, OBS, newest
 from skyledger.queries.models_sql import LATER_ISSUES, LATER_VOTES, NEXT_DAY_CASES, RAIN_DAYS
+from skyledger.session import materialize
 from skyledger.sources.inputs import read_input, read_inputs
 from skyledger.sources.tables import FORECAST
 from tests.compare import assert_same_rows, input_frame, run_sql
@@ -229,6 +230,7 @@ def test_planted_shifts_are_removed_from_the_series_that_has_them(spark, warehou
     adjusted = homogenize.train(warehouse, frame(spark, days + days[:40]), frame(spark, sites)).toPandas()
     assert len(adjusted) == len(days)
     assert set(adjusted[adjusted.adjustment != 0].location_name) == {"0", "1"}
+    assert set(adjusted[~adjusted.tested].location_name) == {"Remote", "Unlisted"}
     for name in "01":
         series = adjusted[adjusted.location_name == name].sort_values("obs_date")
         steps = -np.diff(series.adjustment)
@@ -240,3 +242,41 @@ def test_planted_shifts_are_removed_from_the_series_that_has_them(spark, warehou
 def test_homogenizing_keeps_every_daily_mean_of_dirty_data(spark, odd_dir):
     expected = run_sql(f"WITH {ARCHIVE} {newest('archive', 'temp_mean', 'location_name', 'obs_date')}", odd_dir)
     assert_same_rows(models.homogenize_daily_series(spark, odd_dir).toArrow().select(expected.column_names), expected)
+
+
+def test_many_shifts_in_a_region_take_no_more_passes_than_two(spark, monkeypatch):
+    random, passes, best_steps = np.random.default_rng(6), [], homogenize._best_steps
+    monkeypatch.setattr(homogenize, "_best_steps", lambda *given: passes.append(count) or best_steps(*given))
+    sites = frame(spark, [site(str(number), 40 + number / 1000, 9.0) for number in range(60)])
+    for count in (2, 50):
+        temps = random.normal(0, 3, 300) + random.normal(0, 0.5, (60, 300))
+        for number in range(count):
+            temps[number, 50 + 4 * number :] += 2 * (-1) ** number
+        days = [archived(day(d), temp, location_name=str(n)) for (n, d), temp in np.ndenumerate(temps)]
+        segments = homogenize.fit(materialize(homogenize.daily_series(frame(spark, days))), sites)
+        cuts = values(segments.dropna().selectExpr("int(location_name)", "datediff(start_date, '2026-03-01')"))
+        assert cuts == [(number, pytest.approx(50 + 4 * number, abs=2)) for number in range(count)]
+    assert passes.count(50) <= passes.count(2) + 1
+
+
+def test_a_stuck_run_scores_the_same_wherever_it_starts(spark):
+    hours = [
+        obs(at(hour), 5.0 if first <= hour < first + length else hour / 1000, location_name=f"{length} from {first}")
+        for length in (60, 400)
+        for first in range(1, 169, 24)
+        for hour in range(600)
+    ]
+    found = sensor_anomalies.features(frame(spark, hours))
+    scored = sensor_anomalies.predict(found, sensor_anomalies.fit(found)).where("temp_c = 5")
+    assert set(values(found.where("temp_c = 5"), "run_length")) == {60, 400}
+    assert len(set(values(scored, "score"))) == 2
+
+
+def test_a_small_group_gets_a_band_between_its_own_and_the_overall_one(spark):
+    sizes = {"steady": 3000, "a": 3, "b": 30, "c": 90, "d": 105}
+    examples = [
+        forecast(at(), 10.0 if name == "steady" else 6.0, model_name=name) for name in sizes for _ in range(sizes[name])
+    ]
+    bands = intervals.fit(frame(spark, examples).selectExpr("*", "10D AS temp_c"))
+    expected = {None: 0, "steady": 0, **{name: 4 * sizes[name] / (sizes[name] + 30) for name in "abcd"}}
+    assert dict(values(bands, "model_name", "above")) == pytest.approx(expected)
