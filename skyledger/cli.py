@@ -15,10 +15,12 @@ from skyledger.learning.catalog import TRAINERS
 from skyledger.operators.validation import row_counts
 from skyledger.plans.catalog import MAINTENANCE_JOBS
 from skyledger.plans.daily_run import HOUR_SOURCES, PROGRESS, STEPS, run_daily
+from skyledger.plans.dashboards import serve
 from skyledger.plans.quarantine import quarantine_summary
 from skyledger.plans.setup import adopt_table, create_tables, list_columns, publish_views
 from skyledger.queries.catalog import QUERIES
-from skyledger.session import build_session
+from skyledger.schemas import DASHBOARD_FILTERS
+from skyledger.session import build_session, step_scope
 from skyledger.sources.landing import LANDING_FORMATS, attach_bodies, read_landed
 from skyledger.sources.provider import fetch_responses
 from skyledger.sources.tables import DAILY, FORECAST, HISTORY, HOURLY, RAW, SITES
@@ -73,13 +75,15 @@ def run(options: Namespace) -> None:
 
 def maintain(options: Namespace) -> None:
     """Run a job that tidies or extends the stored tables."""
-    MAINTENANCE_JOBS[options.job](_warehouse(options), options.run_time)
+    with step_scope(build_session()):
+        MAINTENANCE_JOBS[options.job](_warehouse(options), options.run_time)
 
 
 def train(options: Namespace) -> None:
     """Fit a model on the stored tables, store it there, and deliver the rows that it scored."""
     cutoff = options.run_time - timedelta(days=options.held_out_days)
-    _deliver(TRAINERS[options.model](_warehouse(options), cutoff, options.run_time), options)
+    with step_scope(build_session()):
+        _deliver(TRAINERS[options.model](_warehouse(options), cutoff, options.run_time), options)
 
 
 def stream(options: Namespace) -> None:
@@ -102,10 +106,10 @@ def status(options: Namespace) -> None:
         quarantine_summary(warehouse).orderBy("load_id", ascending=False).show(truncate=False)
 
 
-def unused(options: Namespace) -> None:
-    """List the folders that no table uses any more. They may be removed while no job is running."""
-    for folder in _warehouse(options).unused_folders():
-        print(folder)
+def dashboards(options: Namespace) -> None:
+    """Answer dashboard filters from the stored marts: a row for each date, and a headline row without one."""
+    warehouse = _warehouse(options)
+    _deliver(serve(warehouse, warehouse.spark.read.schema(DASHBOARD_FILTERS).parquet(options.filters)), options)
 
 
 def sql(options: Namespace) -> None:
@@ -117,7 +121,8 @@ def sql(options: Namespace) -> None:
 
 def query(options: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    _deliver(QUERIES[options.name](build_session(), options.data_dir), options)
+    with step_scope(build_session()):
+        _deliver(QUERIES[options.name](build_session(), options.data_dir), options)
 
 
 def queries(_: Namespace) -> None:
@@ -175,7 +180,7 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("--every", help="keep running, with batches this far apart, such as '5 minutes'")
 
     command(status, stored)
-    command(unused, stored)
+    command(dashboards, stored, shown).add_argument("filters", help="a Parquet file or folder")
     command(sql, stored, shown).add_argument("statement")
 
     querying = command(query, shown)

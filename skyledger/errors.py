@@ -13,9 +13,5 @@ class UnsoundPayloadError(LoadError):
     """A load was refused because its only payload is unsound."""
 
 
-class ConcurrentWriteError(LoadError):
-    """Another job changed the same table first."""
-
-
 class ValidationError(RuntimeError):
     """Stored data failed a check. The message names each failed check."""

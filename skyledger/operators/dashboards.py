@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import on_globe
@@ -16,6 +17,10 @@ from skyledger.operators.ranking import top_rows
 from skyledger.operators.records import in_date_range
 from skyledger.operators.skew import by_key, grouping
 from skyledger.schemas import POINT
+from skyledger.session import materialize
+
+_QUESTION = [*POINT, "start_date", "end_date"]
+_RANGES_PER_LANE = 256
 
 
 def _temperature() -> Column:
@@ -65,9 +70,19 @@ def summary_kpis(staged: DataFrame, start: date | None, end: date | None) -> Dat
 
 
 def sliding_kpis(records: DataFrame, length: str = "24 hours", slide: str = "6 hours") -> DataFrame:
-    """The headline figures per point over sliding windows. ``records`` may be a stream."""
+    """The headline figures per point over sliding windows, with the ``temp_sum`` and ``temp_count`` of each mean."""
     totals = marts.record_totals(records, [*POINT, F.window("event_ts_utc", length, slide)])
-    return _kpis(totals, *POINT, "window.start AS window_start", "window.end AS window_end")
+    return _kpis(totals, *POINT, "window.start AS window_start", "window.end AS window_end", "temp_sum", "temp_count")
+
+
+def add_sliding_kpis(parts: DataFrame) -> DataFrame:
+    """Combine rows of ``sliding_kpis`` that cover different records of the same point and window."""
+    return parts.groupBy(*POINT, "window_start", "window_end").agg(
+        *(F.sum(name).alias(name) for name in ("temp_sum", "temp_count", "obs_count")),
+        F.try_divide(F.sum("temp_sum"), F.sum("temp_count")).alias("avg_temp"),
+        F.min("min_temp").alias("min_temp"),
+        F.max("max_temp").alias("max_temp"),
+    )
 
 
 def filter_answers(filters: DataFrame, totals: DataFrame) -> DataFrame:
@@ -76,24 +91,70 @@ def filter_answers(filters: DataFrame, totals: DataFrame) -> DataFrame:
     The daily totals are rolled up for each way of leaving coordinates open, and equal filters are answered
     once. A filter thus meets at most one row per date, also if it asks for all points.
     """
-    scopes = F.expr(
-        """inline(array_distinct(array(
-            named_struct('lat', lat, 'lon', lon), named_struct('lat', lat, 'lon', NULL),
-            named_struct('lat', NULL, 'lon', lon), named_struct('lat', NULL, 'lon', NULL))))"""
+    filters = nan_to_null(filters)
+    matches = matching_days(filters, marts.add_totals(_in_every_scope(totals)))
+    answers = _kpis(marts.add_totals(matches.groupBy(*_QUESTION)), *_QUESTION)
+    return join_null_safe(filters, answers, _QUESTION, "left").selectExpr(
+        "filter_id", "coalesce(obs_count, 0) AS obs_count", "avg_temp", "min_temp", "max_temp"
     )
-    dated = totals.where(F.col("event_date").isNotNull())
-    scoped = dated.select(scopes, *[name for name in totals.columns if name not in POINT])
-    days = marts.add_totals(scoped.groupBy(*marts.DAY_KEY))
 
-    question = [*POINT, "start_date", "end_date"]
+
+def filter_series(filters: DataFrame, summary: DataFrame, trends: DataFrame, staged: DataFrame) -> DataFrame:
+    """For every filter, a row for each date that it matches in the marts, and a headline row without a date.
+
+    A date's means weigh its points equally. The headline weighs observations equally, and as the marts do not say
+    how many of them had a temperature, that mean comes from the staged records.
+    """
+    observed = staged.where("temp_c IS NOT NULL").groupBy(*marts.DAY_KEY)
+    parts = [
+        summary.drop("avg_forecast_temp", "forecast_count"),
+        trends.select(*marts.DAY_KEY, "moving_avg_7d_actual"),
+        observed.agg(F.sum("temp_c").alias("temp_sum"), F.count("*").alias("temp_count")),
+    ]
+    extremes_and_count = [
+        F.min("min_actual_temp").alias("min_actual_temp"),
+        F.max("max_actual_temp").alias("max_actual_temp"),
+        F.sum("obs_count").alias("obs_count"),
+    ]
+    days = _in_every_scope(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)).agg(
+        *(F.avg(name).alias(name) for name in ("avg_actual_temp", "moving_avg_7d_actual")),
+        *(F.sum(name).alias(name) for name in ("temp_sum", "temp_count")),
+        *extremes_and_count,
+    )
     filters = nan_to_null(filters)
-    matches = join_null_safe(filters.select(question).distinct(), days, POINT).where(
+    matches = materialize(matching_days(filters, days))
+    headlines = matches.groupBy(*_QUESTION).agg(
+        F.expr("sum(temp_sum) / sum(temp_count) AS avg_actual_temp"), *extremes_and_count
+    )
+    headlines = join_null_safe(filters, headlines, _QUESTION, "left").fillna(0, "obs_count")
+    rows = join_null_safe(filters, matches, _QUESTION).unionByName(headlines, allowMissingColumns=True)
+    temperatures = ["avg_actual_temp", "moving_avg_7d_actual", "min_actual_temp", "max_actual_temp"]
+    return rows.select("filter_id", "event_date", *temperatures, "obs_count")
+
+
+def matching_days(filters: DataFrame, days: DataFrame) -> DataFrame:
+    """Each distinct filter with the ``days`` of its coordinates that lie in its range.
+
+    Coordinates with many different ranges, such as none at all, are dealt into several ``lane``s of the join.
+    """
+    questions = filters.select(_QUESTION).distinct()
+    lanes = questions.groupBy(*POINT).agg(F.ceil(F.count("*") / _RANGES_PER_LANE).alias("lanes"))
+    asked = join_null_safe(questions, lanes, POINT).withColumn("lane", F.pmod(F.xxhash64(*_QUESTION), "lanes"))
+    offered = join_null_safe(days, lanes, POINT).withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    return join_null_safe(asked.drop("lanes"), offered.drop("lanes"), [*POINT, "lane"]).where(
         "event_date BETWEEN coalesce(start_date, event_date) AND coalesce(end_date, event_date)"
     )
-    answers = _kpis(marts.add_totals(matches.groupBy(*question)), *question)
-    return join_null_safe(filters, answers, question, "left").selectExpr(
-        "filter_id", "coalesce(obs_count, 0) AS obs_count", "avg_temp", "min_temp", "max_temp"
+
+
+def _in_every_scope(rows: DataFrame) -> GroupedData:
+    """Group dated rows by date and by each way of leaving their coordinates open."""
+    scopes = F.expr(
+        """inline(array_distinct(array(
+            named_struct('lat', lat, 'lon', lon), named_struct('lat', lat, 'lon', NULL),
+            named_struct('lat', NULL, 'lon', lon), named_struct('lat', NULL, 'lon', NULL))))"""
     )
+    dated = rows.where(F.col("event_date").isNotNull())
+    return dated.select(scopes, *[name for name in rows.columns if name not in POINT]).groupBy(*marts.DAY_KEY)
 
 
 def temp_distribution(records: DataFrame, bin_width: float = 2.0) -> DataFrame:

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger import schemas
@@ -20,6 +21,7 @@ from skyledger.operators.ranking import greatest_row
 from skyledger.operators.records import OBSERVED
 from skyledger.operators.skew import by_key, grouping
 from skyledger.schemas import POINT
+from skyledger.session import materialize
 
 KEY = ["event_ts_utc", *POINT, "record_type"]
 VALUES = ["temp_c", "pred_temp_c"]
@@ -64,9 +66,70 @@ def screen_rows(final: DataFrame) -> DataFrame:
     return distinct.select(*schemas.FINAL.names, first_match(reasons).alias("reason"))
 
 
-def resolve_collisions(records: DataFrame) -> DataFrame:
-    """One stacked record per complete key: the latest issue, then the latest load, then the warmest."""
-    return greatest_row(records.where(all_present(*KEY)), KEY, ["issued_ts_utc", "load_ts_utc", *VALUES])
+def snapshot(
+    history: DataFrame, rows: DataFrame, run_ts: datetime, checked: Sequence[str], changes_only: bool = False
+) -> DataFrame:
+    """The history after a run that saw ``rows``, and the rows that it rejects, which alone have a ``reason``.
+
+    Final rows are screened as by ``screen_rows``. With ``changes_only`` the rows are stacked records: for each complete
+    key the latest issue wins, then the latest load, then the warmest, and vanished keys are closed. The rest is as in
+    ``apply_snapshot``.
+
+    The rows and the open versions are shuffled together, once, and each key is decided where it lands. Only a busy
+    key takes those separate steps, which reduce its rows before they meet.
+    """
+    if changes_only:
+        ranked = rows.where(all_present(*KEY)).withColumn("variant", F.struct("issued_ts_utc", "load_ts_utc", *VALUES))
+        ranked = ranked.withColumn("load_ts_utc", moment(run_ts))
+    else:
+        ranked = rows.withColumn("variant", F.struct(*VALUES_AND_LOAD_TIME))
+    arrived = ranked.select(*schemas.FINAL.names, "variant")
+    both = history.where(_is_open()).unionByName(arrived, allowMissingColumns=True)
+    options = {"run_ts": run_ts, "checked": checked, "changes_only": changes_only}
+    decided = by_key(both, KEY, partial(_decide_in_place, **options), partial(_decide_in_steps, **options))
+    return history.where(~_is_open()).unionByName(decided, allowMissingColumns=True)
+
+
+def _decide_in_place(both: DataFrame, run_ts: datetime, checked: Sequence[str], changes_only: bool) -> DataFrame:
+    """Within a key the open versions come first, as they have no ``variant``, and the row that counts comes last."""
+    now, values, variant = moment(run_ts), _compared(checked), F.col("variant")
+    arrived, accepted = variant.isNotNull(), F.col("reason").isNull()
+    in_order = Window.partitionBy(grouping(both, *KEY)).orderBy(variant)
+    key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    following = F.lead(variant).over(in_order)
+    if changes_only:
+        spare, disputed = following.isNotNull(), F.lit(False)
+    else:
+        spare = following.eqNullSafe(variant)
+        disputed = F.first(variant, ignorenulls=True).over(key) != F.last(variant).over(key)
+
+    marked = both.withColumns(
+        {
+            "spare": arrived & spare,
+            "reason": first_match({"null_key": ~all_present(*KEY), "conflict": disputed}),
+            "seen": F.last(F.when(arrived, values)).over(key),
+        }
+    )
+    outdated = F.coalesce(F.col("seen") != values, F.lit(changes_only))
+    stamps = {name: F.when(arrived & accepted, new).otherwise(F.col(name)) for name, new in _opening(now).items()}
+    return (
+        marked.where("NOT spare")
+        .withColumn("known", F.bool_or(~arrived & values.eqNullSafe(F.col("seen"))).over(key))
+        .where(~(arrived & accepted & F.col("known")))
+        .withColumns({**stamps, "valid_to": F.when(~arrived & accepted & outdated, now)})
+        .select(*schemas.HISTORY.names, "reason")
+    )
+
+
+def _decide_in_steps(both: DataFrame, run_ts: datetime, checked: Sequence[str], changes_only: bool) -> DataFrame:
+    arrived, versions = both.where("variant IS NOT NULL"), both.where("variant IS NULL").drop("variant")
+    if changes_only:
+        screened = greatest_row(arrived, KEY, ["variant"]).withColumn("reason", F.lit(None).cast("string"))
+    else:
+        screened = screen_rows(arrived.select(schemas.FINAL.names))
+    screened = materialize(screened.select(*schemas.FINAL.names, "reason"))
+    after = apply_snapshot(versions, screened.where("reason IS NULL").drop("reason"), run_ts, checked, changes_only)
+    return after.unionByName(screened.where("reason IS NOT NULL"), allowMissingColumns=True)
 
 
 def apply_snapshot(
@@ -82,31 +145,31 @@ def apply_snapshot(
     without an equal open version opens one. Keys missing from the source stay open unless
     ``close_vanished`` is set. Applying the same source again changes nothing.
     """
-    now = moment(run_ts)
-    checked = [name for name in checked if name not in KEY]
-    is_open = F.col("valid_to").isNull() & all_present(*KEY) & ~F.isnan("lat") & ~F.isnan("lon")
-    current = history.where(is_open)
-
-    def compared(name: str) -> Column:
-        return (F.nanvl(name, F.lit(None)) if name in VALUES else F.col(name)).alias(name)
-
-    values = F.struct(*map(compared, checked))
+    now, values, current = moment(run_ts), _compared(checked), history.where(_is_open())
     outdated = F.coalesce(F.col("seen") != values, F.lit(close_vanished))
     continued = (
         lookup(current, source.select(*KEY, values.alias("seen")), KEY, "left")
         .withColumn("valid_to", F.when(outdated, now))
         .drop("seen")
     )
+    known = current.select(*KEY, values.alias("seen")).distinct()
+    opened = join_null_safe(source.withColumn("seen", values), known, [*KEY, "seen"], "left_anti").drop("seen")
+    earlier = history.where(~_is_open()).unionByName(continued)
+    return earlier.unionByName(opened.withColumns(_opening(now)), allowMissingColumns=True)
 
-    known = nan_to_null(current.select(*KEY, *checked)).distinct()
-    opened = join_null_safe(source, known, [*KEY, *checked], "left_anti").withColumns(
-        {
-            "scd_id": F.md5(F.concat_ws("|", snapshot_key(), now.cast("string"))),
-            "updated_at": now,
-            "valid_from": now,
-        }
-    )
-    return history.where(~is_open).unionByName(continued).unionByName(opened, allowMissingColumns=True)
+
+def _is_open() -> Column:
+    return F.col("valid_to").isNull() & all_present(*KEY) & ~F.isnan("lat") & ~F.isnan("lon")
+
+
+def _compared(checked: Sequence[str]) -> Column:
+    """The checked columns as one value, in which NaN is null."""
+    return F.struct(*((F.nanvl(name, F.lit(None)) if name in VALUES else F.col(name)).alias(name) for name in checked))
+
+
+def _opening(now: Column) -> dict[str, Column]:
+    label = F.md5(F.concat_ws("|", snapshot_key(), now.cast("string")))
+    return {"scd_id": label, "updated_at": now, "valid_from": now}
 
 
 def _valid_at(at: datetime) -> Column:

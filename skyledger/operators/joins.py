@@ -18,6 +18,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def splittable_lookup(rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``lookup``, but leaves busy keys to adaptive execution, for ``rows`` that are too costly to sample first.
+
+    That splits a key only if both sides come straight from a shuffle. A side that was just made unique would skip
+    its shuffle in a plain join, but a null-safe join hashes the keys differently.
+    """
+    return join_null_safe(rows, unique.where(all_present(*keys)), keys, how)
+
+
 def lookup(
     rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "inner", busy: BusyKeys | None = None
 ) -> DataFrame:
@@ -32,9 +41,7 @@ def lookup(
     if not busy:
         return rows.join(unique, keys, how)
     if not busy.are_few:
-        # Adaptive execution splits a busy key only if both sides come straight from a shuffle. A side that was just
-        # made unique would skip its shuffle in a plain join, but a null-safe join hashes the keys differently.
-        return join_null_safe(rows, unique.where(all_present(*keys)), keys, how)
+        return splittable_lookup(rows, unique, keys, how)
     ordinary, crowded = busy.split(rows)
     _, partners = busy.split(unique)
     return ordinary.join(unique, keys, how).unionByName(crowded.join(F.broadcast(partners), keys, how))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.times import periods_of
 from skyledger.functions.values import all_present
+from skyledger.operators.counting import BLOCK_ROWS, first_steps, later_steps
 from skyledger.operators.joins import join_null_safe
 from skyledger.operators.records import FORECAST, OBSERVED
 from skyledger.schemas import POINT
@@ -111,25 +112,29 @@ def mart_overview(summary: DataFrame, trends: DataFrame, locations: DataFrame) -
 
 def calendar_trends(totals: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFrame:
     """Moving averages over calendar days, with a row for every date that a point's observations span."""
+    if max(spans) > BLOCK_ROWS:
+        raise ValueError(f"A moving average may span {BLOCK_ROWS} days at most.")
     by_date = Window.partitionBy(*POINT).orderBy("event_date")
     observed = (
         with_means(totals)
         .where(all_present(*DAY_KEY, "avg_actual_temp"))
-        .withColumn("days_to_next", F.datediff(F.lead("event_date").over(by_date), "event_date"))
+        .withColumn("stride", F.coalesce(F.datediff(F.lead("event_date").over(by_date), "event_date"), F.lit(1)))
     )
-    every_date = observed.withColumn(
-        "days_after", F.explode(F.sequence(F.lit(0), F.coalesce("days_to_next", F.lit(1)) - 1))
-    ).select(
+    columns = [
         F.date_add("event_date", "days_after").alias("event_date"),
         *POINT,
         F.when(F.col("days_after") == 0, F.col("avg_actual_temp")).alias("avg_actual_temp"),
-    )
-    moving = {}
+    ]
+    moving, empty = {}, {}
     for days in spans:
         window = by_date.rowsBetween(1 - days, 0)
         moving[f"moving_avg_{days}d"] = F.avg("avg_actual_temp").over(window)
         moving[f"days_{days}d"] = F.count("avg_actual_temp").over(window)
-    return every_date.withColumns(moving)
+        empty[f"days_{days}d"] = F.lit(0)
+    # A gap's first block already empties every window, so its later dates need none.
+    near = first_steps(observed, "days_after", F.col("stride")).select(columns).withColumns(moving)
+    far = later_steps(observed, "days_after", F.col("stride")).select(columns).withColumns(empty)
+    return near.unionByName(far, allowMissingColumns=True)
 
 
 def period_summary(totals: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from skyledger.operators.ingest import RAW_KEY
 from skyledger.operators.ranking import greatest_row
 from skyledger.schemas import POINT
 from skyledger.session import materialize
+from skyledger.sources.tables import RAW
 
 _TIE_BREAK = ["response_json", "lat", "lon", "ingest_id", "api_url"]
 
@@ -32,11 +33,12 @@ def newest_payload(raw: DataFrame) -> DataFrame:
 def newest_payload_per_location(raw: DataFrame) -> DataFrame:
     """The raw row that was ingested last for each named location.
 
-    The latest times come from the two key columns alone, so only the texts ingested then are compared. They
+    The latest times come from the two key columns alone, so only the texts of their days are read. They
     are stored, because Spark would otherwise take them to be about as large as the texts and shuffle those.
     """
     latest = materialize(raw.groupBy("location_name").agg(F.max("ingest_ts_utc").alias("ingest_ts_utc")))
-    return greatest_row(raw.join(latest, RAW_KEY, "left_semi"), ["location_name"], _TIE_BREAK)
+    on_those_days = raw.where(RAW.in_partitions(RAW.partitions_of(latest.dropna())))
+    return greatest_row(on_those_days.join(latest, RAW_KEY, "left_semi"), ["location_name"], _TIE_BREAK)
 
 
 def duplicate_keys(raw: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, MICROSECOND, interval, step_number, step_start
 from skyledger.functions.values import first_match, rows_having
+from skyledger.operators.counting import first_steps, later_steps
 from skyledger.operators.hourly import HOUR_KEY
 from skyledger.operators.ranking import newest_value, newest_values
 from skyledger.operators.skew import per_location
@@ -38,7 +39,6 @@ def _with_hour_number(hourly: DataFrame) -> DataFrame:
     return hourly.withColumn("hour", step_number("obs_ts_utc", HOUR))
 
 
-@per_location
 def gaps(hourly: DataFrame) -> DataFrame:
     """The runs of hours without a temperature between two hours that have one."""
     covered = _with_hour_number(rows_having(hourly, *HOUR_KEY, "temp_c")).select("location_name", "hour")
@@ -61,16 +61,13 @@ def fill_gaps(hourly: DataFrame, longest_gap: int = 6) -> DataFrame:
     """Temperatures on a complete hourly grid; gaps of up to ``longest_gap`` hours are interpolated."""
     in_order = Window.partitionBy("location_name").orderBy("hour")
     temp, offset, stride = F.col("temp_c"), F.col("offset"), F.col("stride")
-    grid = (
-        newest_value(_with_hour_number(hourly), ["location_name", "hour"], "temp_c")
-        .withColumns(
-            {
-                "stride": F.coalesce(F.lead("hour").over(in_order) - F.col("hour"), F.lit(1)),
-                "rise": F.lead("temp_c").over(in_order) - temp,
-            }
-        )
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), stride - 1)))
+    known = newest_value(_with_hour_number(hourly), ["location_name", "hour"], "temp_c").withColumns(
+        {
+            "stride": F.coalesce(F.lead("hour").over(in_order) - F.col("hour"), F.lit(1)),
+            "rise": F.lead("temp_c").over(in_order) - temp,
+        }
     )
+    grid = first_steps(known, "offset", stride).unionByName(later_steps(known, "offset", stride))
     observed, bridged = offset == 0, stride <= longest_gap + 1
     return grid.select(
         "location_name",

@@ -43,9 +43,13 @@ def load_report(raw: DataFrame, hourly: DataFrame, daily: DataFrame, final: Data
 
 
 def not_null(model_name: str, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Count the nulls in each of the columns, in one pass over the rows that have any."""
+    """Count the nulls in each of the columns, in one pass over the rows that have any.
+
+    If the rows have a column ``copies``, each stands for that many.
+    """
+    copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
     nulls = rows.where(~all_present(*names)).agg(
-        *[F.count_if(F.col(name).isNull()).alias(name) for name in names]
+        *[F.zeroifnull(F.sum(F.when(F.col(name).isNull(), copies))).alias(name) for name in names]
     )
     return nulls.unpivot([], list(names), "column_name", "failing_rows").select(
         F.lit(model_name).alias("model_name"), "*", (F.col("failing_rows") == 0).alias("passed")

@@ -12,7 +12,7 @@ from skyledger.functions.values import rows_having
 from skyledger.operators.as_of import values_as_of
 from skyledger.operators.forecasts import TARGET_KEY, actuals, day_ahead_consensus, issued_ahead, lead_day, with_actual
 from skyledger.operators.hourly import HOUR_KEY
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import lookup, splittable_lookup
 from skyledger.operators.places import match_forecast_points
 from skyledger.operators.ranking import newest_value
 from skyledger.operators.skew import busy_keys
@@ -124,7 +124,7 @@ def accuracy_at_nearest_site(forecasts: DataFrame, hourly: DataFrame, sites: Dat
     rings = materialize(nearest.select(*POINT, "location_name", ring))
     at_sites = lookup(issued_ahead(forecasts), rings, POINT).withColumnRenamed("forecast_ts_utc", "obs_ts_utc")
     return (
-        lookup(at_sites, newest_value(hourly, HOUR_KEY, "temp_c").hint("merge"), HOUR_KEY)
+        splittable_lookup(at_sites, newest_value(hourly, HOUR_KEY, "temp_c").hint("merge"), HOUR_KEY)
         .groupBy("model_name", "distance_from_km")
         .agg(F.count("*").alias("pairs"), F.avg(_error()).alias("bias"), F.avg(F.abs(_error())).alias("mae"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from skyledger.plans import history, incremental, ingest, transform
+from skyledger.plans import archive, history, incremental, ingest, names, transform
 from skyledger.plans.marts import stored_records
 from skyledger.plans.quarantine import clear_quarantines, run_id
 from skyledger.sources.warehouse import Warehouse
@@ -17,8 +17,10 @@ MAINTENANCE_JOBS: dict[str, Callable[[Warehouse, datetime], object]] = {
     "deduplicate_hourly": lambda store, _: transform.deduplicate_hourly(store),
     "extend_daily": transform.extend_daily,
     "add_provider_forecasts": transform.add_provider_forecasts,
-    "refresh_summary": lambda store, _: incremental.refresh_summary(store, stored_records(store)),
+    "refresh_summary": lambda store, _: incremental.refresh_summary(store),
     "snapshot_changes": lambda store, run_ts: history.snapshot_changes(store, stored_records(store), run_ts),
     "compact_history": lambda store, _: history.compact_history(store),
+    "archive_expired": lambda store, run_ts: archive.archive_expired(store, run_ts - archive.KEPT_LIVE),
+    "unify_names": lambda store, _: names.unify_names(store),
     "clear_quarantines": lambda store, _: clear_quarantines(store),
 }

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from skyledger.operators.validation import enforce
 from skyledger.plans import history, ingest, marts, transform
 from skyledger.plans.quarantine import run_id
+from skyledger.session import step_scope
 from skyledger.sources.tables import FINAL, HOURLY, RAW_STAGE
 from skyledger.sources.warehouse import Warehouse
 
@@ -67,7 +68,7 @@ def run_daily(
     to_do = [step for step in STEPS[: STEPS.index(last_step) + 1] if step not in done]
     for step in to_do:
         log.info("%s: starting step %s", run_id(run_ts), step)
-        with warehouse.transaction():
+        with step_scope(warehouse.spark), warehouse.transaction():
             actions[step]()
             warehouse.set_mark(PROGRESS, [run_id(run_ts), STEPS[: STEPS.index(step) + 1]])
     return to_do

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.operators import dashboards, records
 from skyledger.sources.tables import DAILY_SUMMARY, FINAL, TEMP_TRENDS, Table
@@ -22,8 +23,12 @@ def datasets(warehouse: Warehouse, start: date, end: date) -> dict[str, DataFram
     }
 
 
+def serve(warehouse: Warehouse, filters: DataFrame) -> DataFrame:
+    """The series and the headline for each of the users' filters; see ``operators.dashboards.filter_series``."""
+    summary, trends, final = map(warehouse.read, (DAILY_SUMMARY, TEMP_TRENDS, FINAL))
+    return dashboards.filter_series(filters, summary, trends, records.stage(final))
+
+
 def _read_dates(warehouse: Warehouse, table: Table, start: date, end: date) -> DataFrame:
-    """A partition is named for its first date, so of those that begin before ``start`` only the last counts."""
-    begun = [name for name in warehouse.partitions(table) if name <= end.isoformat()]
-    earlier = [name for name in begun if name <= start.isoformat()]
-    return warehouse.read(table, earlier[-1:] + begun[len(earlier) :])
+    first = F.trunc(F.lit(start), table.partition_by.grain)
+    return warehouse.read_partitioned(table).where(F.col("part").between(first, end)).drop("part")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.times import as_utc
 from skyledger.operators import history
-from skyledger.operators.records import restamp
 from skyledger.plans.quarantine import quarantining, run_id
 from skyledger.session import cached
 from skyledger.sources.tables import DEFAULT_PARTITION, HISTORY, REJECTED_VERSIONS
@@ -27,17 +26,20 @@ def snapshot_final(
     Equal rows count once. Those with an incomplete key, or that disagree with another row of their key, are
     quarantined and leave that key's history untouched. Keys that have vanished stay open.
     """
-    with cached(history.screen_rows(final)) as screened:
-        with quarantining(warehouse, REJECTED_VERSIONS, screened.where("reason IS NOT NULL"), run_id(run_ts)):
-            _apply(warehouse, screened.where("reason IS NULL").drop("reason"), run_ts, checked, close_vanished=False)
+    partitions = _changing_partitions(run_ts)
+    decided = history.snapshot(warehouse.read(HISTORY, partitions), final, run_ts, checked)
+    with cached(decided, for_joins=False):
+        with quarantining(warehouse, REJECTED_VERSIONS, decided.where("reason IS NOT NULL"), run_id(run_ts)):
+            warehouse.replace(HISTORY, decided.where("reason IS NULL").drop("reason"), partitions)
 
 
 def snapshot_changes(
     warehouse: Warehouse, records: DataFrame, run_ts: datetime, checked: Sequence[str] = history.VALUES
 ) -> None:
     """Record only real changes: the newest of colliding records counts, and vanished keys are closed."""
-    with cached(restamp(history.resolve_collisions(records), run_ts)) as source, warehouse.transaction():
-        _apply(warehouse, source, run_ts, checked, close_vanished=True)
+    partitions = _changing_partitions(run_ts)
+    decided = history.snapshot(warehouse.read(HISTORY, partitions), records, run_ts, checked, changes_only=True)
+    warehouse.replace(HISTORY, decided.drop("reason"), partitions)
 
 
 def compact_history(warehouse: Warehouse) -> DataFrame:
@@ -46,10 +48,6 @@ def compact_history(warehouse: Warehouse) -> DataFrame:
         return warehouse.replace(HISTORY, history.compact(warehouse.read(HISTORY)))
 
 
-def _apply(
-    warehouse: Warehouse, source: DataFrame, run_ts: datetime, checked: Sequence[str], close_vanished: bool
-) -> None:
-    """Rewrite the open versions and those closed on the day of the run; older ones are not even read."""
-    partitions = [DEFAULT_PARTITION, as_utc(run_ts).date().isoformat()]
-    versions = warehouse.read(HISTORY, partitions)
-    warehouse.replace(HISTORY, history.apply_snapshot(versions, source, run_ts, checked, close_vanished), partitions)
+def _changing_partitions(run_ts: datetime) -> list[str]:
+    """The open versions and those closed on the day of the run. A snapshot skips all older ones."""
+    return [DEFAULT_PARTITION, as_utc(run_ts).date().isoformat()]

@@ -1,72 +1,94 @@
 """Keeping the daily summary mart current without reading old records again.
 
-Beside the mart lie the totals it was computed from, and a mark of the load time they reach up to. A refresh
-adds the totals of the records loaded since. Records without a load time cannot be told from those already
-counted, so their totals are kept apart and are counted afresh each time rather than added.
+Beside the mart lie the totals it was computed from, each with the ``origin`` of its records: a partition of a stored
+table, or a delivery. A mark notes which writes and deliveries have been counted. So a record counts exactly once,
+whatever its load time says and however late it comes.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from skyledger import schemas
-from skyledger.functions.times import MICROSECOND, moment
-from skyledger.functions.values import first_match
+from skyledger.functions.times import date_of
 from skyledger.operators import marts
-from skyledger.operators.records import stage
-from skyledger.session import cached
-from skyledger.sources.tables import DAILY_SUMMARY, Table, partition_name
+from skyledger.operators.joins import join_null_safe
+from skyledger.operators.records import OBSERVED, stack_records
+from skyledger.session import materialize, step_scope
+from skyledger.sources.tables import DAILY_SUMMARY, DEFAULT_PARTITION, FORECAST, HOURLY, Table
 from skyledger.sources.warehouse import Warehouse
 
 SUMMARY_TOTALS = Table(
-    "summary_totals", schemas.columns(schemas.DAILY_TOTALS, has_load_time=BooleanType()), DAILY_SUMMARY.partition_by
+    "summary_totals", schemas.columns(schemas.DAILY_TOTALS, origin=schemas.TEXT), DAILY_SUMMARY.partition_by
 )
-LOADED_BEFORE = "daily_summary.loaded_before"
+COUNTED_DELIVERIES = "daily_summary.deliveries"
 
 
-def refresh_summary(warehouse: Warehouse, records: DataFrame, before: datetime | None = None) -> None:
-    """Fold the records loaded since the last refresh into the months of the mart that they touch.
+def refresh_summary(warehouse: Warehouse) -> None:
+    """Fold in what has been written to the hourly and forecast tables since the last refresh.
 
-    With ``before``, take only records known to be loaded before then. Each written row says in ``action``
-    whether it was 'inserted', 'updated' or 'kept'.
+    Appended rows are added. Where a partition has been rewritten, its earlier totals give way to new ones.
     """
-    load_time = F.col("load_ts_utc")
-    with warehouse.transaction():
-        reached = warehouse.mark(LOADED_BEFORE)
-        if reached:
-            records = records.where(load_time.isNull() | (load_time >= moment(datetime.fromisoformat(reached))))
-        if before:
-            records = records.where(load_time < moment(before))
-
-        keys = [*marts.DAY_KEY, load_time.isNotNull().alias("has_load_time")]
-        newest_load = F.max(load_time).alias("load_ts_utc")
-        with cached(marts.record_totals(stage(records), keys, newest_load)) as arrived:
-            months = arrived.groupBy(DAILY_SUMMARY.partition).agg(F.max(load_time).cast("string")).collect()
-            touched = [partition_name(month) for month, _ in months]
-            totals = warehouse.upsert(SUMMARY_TOTALS, arrived.drop("load_ts_utc"), _add_arrivals, touched)
-        warehouse.replace(DAILY_SUMMARY, _summary_with_actions(totals), touched)
-
-        if loads := [datetime.fromisoformat(load) for _, load in months if load]:
-            warehouse.set_mark(LOADED_BEFORE, (max(loads) + MICROSECOND).isoformat())
-
-
-def _add_arrivals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    still_valid = stored.where("has_load_time")
-    counted_afresh = stored.where("NOT has_load_time").select(*marts.DAY_KEY, "has_load_time")
-    earlier = still_valid.unionByName(counted_afresh, allowMissingColumns=True)
-    both = earlier.withColumn("arrived", F.lit(False)).unionByName(arrived.withColumn("arrived", F.lit(True)))
-    return marts.add_totals(
-        both.groupBy(*marts.DAY_KEY, "has_load_time"),
-        F.bool_or("arrived").alias("any_arrived"),
-        F.bool_and("arrived").alias("all_arrived"),
-    )
-
-
-def _summary_with_actions(totals: DataFrame) -> DataFrame:
-    action = first_match({"inserted": F.bool_and("all_arrived"), "updated": F.bool_or("any_arrived")}, "kept")
-    days = marts.add_totals(totals.groupBy(*marts.DAY_KEY), action.alias("action"))
-    return marts.with_means(days).select(*DAILY_SUMMARY.schema.names, "action")
+    with step_scope(warehouse.spark), warehouse.transaction():
+        hourly, forecast = warehouse.as_stored(HOURLY), warehouse.as_stored(FORECAST)
+        hours, void_hours = _take_changes(warehouse, hourly)
+        issues, void_issues = _take_changes(warehouse, forecast)
+        origin = F.when(F.col("record_type") == OBSERVED, _origin(hourly)).otherwise(_origin(forecast))
+        records = stack_records(hours, issues).withColumn("obs_ts_utc", F.col("event_ts_utc"))
+        _fold(warehouse, records, origin, void_hours | void_issues)
+
+
+def add_delivery(warehouse: Warehouse, records: DataFrame, label: str) -> None:
+    """Fold in records that no stored table holds, unless a delivery with that label has been counted already."""
+    with step_scope(warehouse.spark), warehouse.transaction():
+        counted = warehouse.mark(COUNTED_DELIVERIES, [])
+        if label not in counted:
+            _fold(warehouse, records, F.lit("delivered"), F.lit(False))
+            warehouse.set_mark(COUNTED_DELIVERIES, [*counted, label])
+
+
+def _origin(table: Table) -> Column:
+    return F.concat(F.lit(f"{table.name}/"), F.coalesce(table.partition.cast("string"), F.lit(DEFAULT_PARTITION)))
+
+
+def _take_changes(warehouse: Warehouse, table: Table) -> tuple[DataFrame, Column]:
+    """The table's rows that have yet to be counted, and which stored totals they make void. Moves the mark on."""
+    mark, files = f"daily_summary.{table.name}", warehouse.files(table)
+    adopted, counted = warehouse.mark(mark, [None, {}])
+    warehouse.set_mark(mark, [files.adopted, files.folders])
+    if adopted != files.adopted:
+        return warehouse.read(table), F.col("origin").startswith(f"{table.name}/")
+
+    intact = [name for name, now in files.folders.items() if name in counted and set(counted[name]) <= set(now)]
+    rewritten = sorted({*counted, *files.folders} - set(intact))
+    appended = [folder for name in intact for folder in files.folders[name] if folder not in counted[name]]
+    rows = warehouse.read(table, rewritten).union(warehouse.read_folders(table, appended))
+    return rows, F.col("origin").isin([f"{table.name}/{name}" for name in rewritten])
+
+
+def _fold(warehouse: Warehouse, records: DataFrame, origin: Column, void: Column) -> None:
+    """Compute again just the mart rows that arriving or void totals touch.
+
+    The other rows of their weeks are copied as they are, and other weeks are left alone. Each written row says in
+    ``action`` whether it was 'inserted', 'updated' or 'kept'.
+    """
+    dated = records.withColumn("event_date", date_of("event_ts_utc"))
+    arrived = materialize(marts.record_totals(dated, [*marts.DAY_KEY, origin.alias("origin")]))
+    changed = arrived.select(marts.DAY_KEY).union(warehouse.read(SUMMARY_TOTALS).where(void).select(marts.DAY_KEY))
+    touched = materialize(changed.distinct())
+    weeks = DAILY_SUMMARY.partitions_of(touched)
+
+    def split(rows: DataFrame) -> list[DataFrame]:
+        return [join_null_safe(rows, touched, marts.DAY_KEY, how) for how in ("left_semi", "left_anti")]
+
+    earlier_totals, other_totals = split(warehouse.read(SUMMARY_TOTALS, weeks).where(~void))
+    totals = materialize(marts.add_totals(earlier_totals.unionByName(arrived).groupBy(*marts.DAY_KEY, "origin")))
+    warehouse.replace(SUMMARY_TOTALS, other_totals.unionByName(totals), weeks, clustered=True)
+
+    earlier_rows, other_rows = split(warehouse.read(DAILY_SUMMARY, weeks))
+    fresh = marts.daily_summary(marts.add_totals(totals.groupBy(*marts.DAY_KEY)))
+    updated = earlier_rows.select(*marts.DAY_KEY, F.lit("updated").alias("action"))
+    upserted = join_null_safe(fresh, updated, marts.DAY_KEY, "left").fillna("inserted", "action")
+    kept = other_rows.withColumn("action", F.lit("kept"))
+    warehouse.replace(DAILY_SUMMARY, kept.unionByName(upserted), weeks, clustered=True)

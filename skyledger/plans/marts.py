@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.values import all_present
 from skyledger.operators import marts, records, validation
 from skyledger.plans.quarantine import quarantining, run_id
 from skyledger.schemas import POINT
-from skyledger.session import cached, side_by_side
+from skyledger.session import cached, materialize, side_by_side
 from skyledger.sources.tables import (
     DAILY,
     DAILY_SUMMARY,
@@ -56,7 +57,7 @@ def rebuild_marts(warehouse: Warehouse, final: DataFrame) -> None:
     """Publish the staging view over ``final`` and replace the three marts together, reading it once."""
     staged = records.stage(final)
     staged.createOrReplaceTempView(STAGING_VIEW)
-    with cached(marts.record_totals(staged)) as totals, warehouse.transaction():
+    with cached(marts.record_totals(staged), for_joins=False) as totals, warehouse.transaction():
         with side_by_side(warehouse.spark) as start:
             for table, build in MARTS:
                 start(warehouse.replace, table, build(totals))
@@ -67,9 +68,21 @@ def load_report(warehouse: Warehouse) -> DataFrame:
     return validation.load_report(*[warehouse.read(table) for table in (RAW, HOURLY, DAILY, FINAL)])
 
 
+def trial_not_null_report(staged: DataFrame) -> DataFrame:
+    """Run the not-null tests on staged records and the marts that they would give, reading them once."""
+    # A time is null exactly if its date is, so any time of a group stands for all of them.
+    standing_in = [F.max("event_ts_utc").alias("event_ts_utc"), F.count("*").alias("copies")]
+    groups = materialize(marts.record_totals(_incomplete(staged), [*marts.DAY_KEY, "record_type"], *standing_in))
+    totals = marts.add_totals(groups.groupBy(*marts.DAY_KEY))
+    return validation.not_null_report({STAGING_VIEW: groups, **{table.name: build(totals) for table, build in MARTS}})
+
+
 def not_null_report(warehouse: Warehouse) -> DataFrame:
     """Run the not-null tests on the staging view and the stored marts."""
-    # The view's date is null only if its time is. Asking for stored nulls lets Parquet skip the files without any.
-    incomplete = warehouse.read(FINAL).where(~all_present("event_ts_utc", *POINT, "record_type"))
     stored_marts = {table.name: warehouse.read(table) for table, _ in MARTS}
-    return validation.not_null_report({STAGING_VIEW: records.stage(incomplete), **stored_marts})
+    return validation.not_null_report({STAGING_VIEW: records.stage(_incomplete(warehouse.read(FINAL))), **stored_marts})
+
+
+def _incomplete(final: DataFrame) -> DataFrame:
+    """The only records that can fail a test, in staging or a mart. Parquet skips the files without such nulls."""
+    return final.where(~all_present("event_ts_utc", *POINT, "record_type"))

@@ -45,7 +45,11 @@ def list_columns(warehouse: Warehouse) -> DataFrame:
 
 
 def publish_views(warehouse: Warehouse) -> None:
-    """Let the session's SQL see each table as it is now, under its own name, and the staging view."""
+    """Let the session's SQL see each table as it is now, under its own name, and the staging view.
+
+    A table that is partitioned by time also has the column ``part``, the first date of each row's partition.
+    """
     for table in warehouse.tables():
-        warehouse.read(table).createOrReplaceTempView(table.name)
+        rows = warehouse.read_partitioned(table) if table.partition_by.grain else warehouse.read(table)
+        rows.createOrReplaceTempView(table.name)
     stage(warehouse.read(FINAL)).createOrReplaceTempView(STAGING_VIEW)

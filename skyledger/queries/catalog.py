@@ -12,6 +12,7 @@ from skyledger.queries import (
     dashboards,
     forecasts,
     history,
+    maintenance,
     marts,
     models,
     observations,
@@ -21,7 +22,8 @@ from skyledger.queries import (
     streams,
 )
 
-TOPICS = [runs, payloads, observations, marts, dashboards, history, forecasts, climate, places, streams, models]
+TOPICS = [runs, maintenance, payloads, observations, marts, dashboards, history]
+TOPICS += [forecasts, climate, places, streams, models]
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

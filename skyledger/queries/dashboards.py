@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import dashboards, marts
 from skyledger.operators.records import in_date_range
-from skyledger.queries.common import staged_observations, staged_records
+from skyledger.plans.dashboards import serve
+from skyledger.plans.marts import rebuild_final, rebuild_marts
+from skyledger.queries.common import RUN_TS, staged_observations, staged_records, trial_warehouse
 from skyledger.sources.inputs import read_input
+from skyledger.sources.tables import FINAL, FORECAST, HOURLY
 
 # The range that the dashboards open with.
 START, END = date(2026, 3, 1), date(2026, 3, 28)
@@ -38,6 +41,14 @@ def dashboard_summary_kpis(spark: SparkSession, data_dir: str, start: date = STA
     return dashboards.summary_kpis(staged_observations(spark, data_dir), start, end)
 
 
+def dashboards_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the final table and the marts, and serve every saved filter's series and headline from them."""
+    warehouse = trial_warehouse(spark, data_dir, HOURLY, FORECAST)
+    rebuild_final(warehouse, RUN_TS)
+    rebuild_marts(warehouse, warehouse.read(FINAL))
+    return serve(warehouse.reopen(), read_input(spark, data_dir, "dashboard_filters"))
+
+
 def dashboard_filter_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for every filter that dashboard users asked for."""
     totals = marts.record_totals(staged_observations(spark, data_dir))

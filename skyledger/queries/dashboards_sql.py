@@ -61,3 +61,22 @@ DASHBOARD_TEMPERATURE_MAP = f"""
         sum(mean * area) / sum(area) AS avg_temp
     FROM (SELECT *, sin(radians(y + 1)) - sin(radians(y)) AS area, unnest([1, 5, 30]) AS tile_degrees FROM cells)
     GROUP BY ALL"""
+
+DASHBOARDS_FROM_MARTS = f"""
+    WITH {RECORDS}, filters AS ({without_nan("dashboard_filters", "lat", "lon")}),
+    marts AS (
+        SELECT event_date, lat, lon, avg(temp_c) AS mean, sum(temp_c) AS summed, count(temp_c) AS valued,
+            min(temp_c) AS lowest, max(temp_c) AS highest, count(*) FILTER (record_type = 'OBS') AS observed,
+            avg(avg(temp_c)) OVER (PARTITION BY lat, lon ORDER BY event_date ROWS 6 PRECEDING) AS moving
+        FROM records WHERE event_date IS NOT NULL GROUP BY event_date, lat, lon),
+    matches AS (
+        SELECT filter_id, m.* FROM filters f, marts m
+        WHERE (f.lat IS NULL OR f.lat = m.lat) AND (f.lon IS NULL OR f.lon = m.lon)
+            AND event_date BETWEEN coalesce(start_date, event_date) AND coalesce(end_date, event_date))
+    SELECT filter_id, event_date, avg(mean) AS avg_actual_temp, avg(moving) AS moving_avg_7d_actual,
+        min(lowest) AS min_actual_temp, max(highest) AS max_actual_temp, sum(observed)::BIGINT AS obs_count
+    FROM matches GROUP BY ALL
+    UNION ALL
+    SELECT filter_id, NULL, sum(summed) / sum(valued), NULL, min(lowest), max(highest),
+        coalesce(sum(observed), 0)::BIGINT
+    FROM filters LEFT JOIN matches USING (filter_id) GROUP BY filter_id"""

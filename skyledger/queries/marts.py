@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.functions.times import moment
 from skyledger.operators import marts, records, validation
-from skyledger.plans.incremental import refresh_summary
-from skyledger.plans.marts import MARTS, STAGING_VIEW, rebuild_final, rebuild_marts
+from skyledger.plans.incremental import add_delivery
+from skyledger.plans.marts import MARTS, rebuild_final, rebuild_marts, trial_not_null_report
 from skyledger.queries.common import (
     RUN_TS,
     daily_totals,
@@ -44,9 +46,7 @@ def build_marts(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -
 
 def models_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 not-null tests on staging and the marts. ``validation.enforce`` turns a failure into an error."""
-    staged = staged_records(spark, data_dir)
-    totals = marts.record_totals(staged)
-    return validation.not_null_report({STAGING_VIEW: staged, **{table.name: build(totals) for table, build in MARTS}})
+    return trial_not_null_report(staged_records(spark, data_dir))
 
 
 def daily_summary_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +75,9 @@ def summary_incremental_refresh(
 ) -> DataFrame:
     """Build the daily summary as of ``first_build``, fold in all other records, and return it with actions."""
     warehouse, all_records = trial_warehouse(spark, data_dir), stacked_records(spark, data_dir)
-    refresh_summary(warehouse, all_records, before=first_build)
-    refresh_summary(warehouse, all_records)
+    early = (F.col("load_ts_utc") < moment(first_build)).eqNullSafe(True)
+    add_delivery(warehouse, all_records.where(early), f"loaded before {first_build}")
+    add_delivery(warehouse, all_records.where(~early), f"loaded from {first_build} on")
     return warehouse.read_with_actions(DAILY_SUMMARY)
 
 

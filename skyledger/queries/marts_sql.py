@@ -2,7 +2,7 @@
 
 from skyledger.queries.common_sql import OBS, PLACED, RECORDS, RUN_TS, present, trends_of
 
-_SUMMARY = """avg(temp_c) AS avg_actual_temp, avg(pred_temp_c) AS avg_forecast_temp,
+SUMMARY = """avg(temp_c) AS avg_actual_temp, avg(pred_temp_c) AS avg_forecast_temp,
     min(temp_c) AS min_actual_temp, max(temp_c) AS max_actual_temp,
     count(*) FILTER (record_type = 'OBS') AS obs_count, count(*) FILTER (record_type = 'FCST') AS forecast_count"""
 
@@ -43,7 +43,7 @@ MODELS_NOT_NULL = f"""
     SELECT *, failing_rows = 0 AS passed
     FROM nulls UNPIVOT (failing_rows FOR column_name IN (event_ts_utc, event_date, lat, lon, record_type))"""
 
-DAILY_SUMMARY_MART = f"WITH {RECORDS} SELECT event_date, lat, lon, {_SUMMARY} FROM records GROUP BY ALL"
+DAILY_SUMMARY_MART = f"WITH {RECORDS} SELECT event_date, lat, lon, {SUMMARY} FROM records GROUP BY ALL"
 
 TEMP_TRENDS_MART = f"WITH {RECORDS} {trends_of('records')}"
 
@@ -54,11 +54,11 @@ LOCATION_SUMMARY_MART = f"""
     SELECT lat, lon, obs_count + forecast_count AS total_records, avg_actual_temp AS overall_actual_temp,
         avg_forecast_temp AS overall_forecast_temp, min_actual_temp, max_actual_temp,
         obs_count AS total_obs_records, forecast_count AS total_forecast_records
-    FROM (SELECT lat, lon, {_SUMMARY} FROM records GROUP BY ALL)"""
+    FROM (SELECT lat, lon, {SUMMARY} FROM records GROUP BY ALL)"""
 
 SUMMARY_INCREMENTAL_REFRESH = f"""
     WITH {RECORDS}
-    SELECT event_date, lat, lon, {_SUMMARY},
+    SELECT event_date, lat, lon, {SUMMARY},
         CASE count(*) FILTER (load_ts_utc < '2026-03-28')
             WHEN count(*) THEN 'kept' WHEN 0 THEN 'inserted' ELSE 'updated' END AS action
     FROM records GROUP BY event_date, lat, lon"""
@@ -84,5 +84,5 @@ PERIOD_SUMMARY = f"""
     periods AS (
         SELECT *, date_trunc(grain, event_date)::DATE AS period_start
         FROM (SELECT *, unnest(['week', 'month']) AS grain FROM placed))
-    SELECT grain, period_start, 'point' AS scope, lat, lon, {_SUMMARY} FROM periods GROUP BY ALL
-    UNION ALL SELECT grain, period_start, 'all', NULL, NULL, {_SUMMARY} FROM periods GROUP BY ALL"""
+    SELECT grain, period_start, 'point' AS scope, lat, lon, {SUMMARY} FROM periods GROUP BY ALL
+    UNION ALL SELECT grain, period_start, 'all', NULL, NULL, {SUMMARY} FROM periods GROUP BY ALL"""

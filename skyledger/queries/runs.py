@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import logging
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.errors import EmptyLoadError, UnsoundPayloadError, ValidationError
+from skyledger.functions.times import moment
 from skyledger.operators.validation import row_counts
 from skyledger.plans import setup
 from skyledger.plans.daily_run import run_daily
@@ -26,6 +30,8 @@ from skyledger.sources.tables import (
 )
 from skyledger.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def setup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the inputs against the declared schemas, create the tables afresh over them, and list their columns."""
@@ -47,6 +53,34 @@ def daily_run(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) ->
     return _after_daily_run(spark, data_dir, run_ts).read(TEMP_TRENDS)
 
 
+def daily_run_newest_payload(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Run the daily job on the one newest payload and return its daily summary; a failed run is logged and has none."""
+    warehouse = trial_warehouse(spark, data_dir, RAW, FORECAST, HISTORY)
+    _run_or_report(warehouse, read_landed(spark, input_path(data_dir, "landed_payloads")), run_ts, "newest_payload")
+    return warehouse.read(DAILY_SUMMARY)
+
+
+def daily_run_next_day(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Run the daily job on what had arrived a day earlier, then on the rest, and return the history of both runs."""
+    warehouse, first_run = trial_warehouse(spark, data_dir, RAW, FORECAST), run_ts - timedelta(days=1)
+    landed = read_landed(spark, input_path(data_dir, "landed_payloads"))
+    fetched_early = F.col("fetched_ts_utc") < moment(first_run)
+    warehouse.replace(FORECAST, warehouse.read(FORECAST).where(F.col("load_ts_utc") < moment(first_run)))
+    _run_or_report(warehouse, landed.where(fetched_early), first_run)
+
+    next_day = warehouse.reopen()
+    next_day.adopt(FORECAST, input_path(data_dir, "forecasts"))
+    _run_or_report(next_day, landed.where(~fetched_early), run_ts)
+    return next_day.read(HISTORY)
+
+
+def _run_or_report(warehouse: Warehouse, landed: DataFrame, run_ts: datetime, hours: str = "each_location") -> None:
+    try:
+        run_daily(warehouse, landed, run_ts, hours=hours)
+    except (EmptyLoadError, UnsoundPayloadError, ValidationError) as error:
+        log.error("The run at %s failed: %s", run_ts, error)
+
+
 def daily_run_rejects(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Run the whole daily job and count the rows that it set aside, by quarantine table and reason."""
     return quarantine_summary(_after_daily_run(spark, data_dir, run_ts)).drop("load_id")

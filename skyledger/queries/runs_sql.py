@@ -1,15 +1,43 @@
 """The results of ``runs`` as DuckDB SQL."""
 
-from skyledger.queries.common_sql import FCST, PLACED, RUN_TS, STACKED, present, trends_of, without_nan
-from skyledger.queries.marts_sql import BUILD_FINAL_TABLE
+from skyledger.queries.common_sql import FCST, PLACED, RUN_TS, STACKED, greatest_per, present, trends_of, without_nan
+from skyledger.queries.marts_sql import BUILD_FINAL_TABLE, SUMMARY
 from skyledger.queries.payloads_sql import DECIMAL, MERGED_RAW, newest_per_location, unpacked
 
-_RUN = f"""{MERGED_RAW}, {newest_per_location("merged")}, {unpacked("newest")},
+_FROM_NEWEST = f"""{unpacked("newest")},
     obs AS (SELECT *, {RUN_TS} AS load_ts_utc FROM ({without_nan("hours", "lat", "lon")})),
     {FCST}, {STACKED}, {PLACED}"""
+_RUN = f"{MERGED_RAW}, {newest_per_location('merged')}, {_FROM_NEWEST}"
+_SUCCEEDS = f"EXISTS (FROM accepted) AND EXISTS (FROM obs WHERE {present('location_name', 'lat', 'lon')})"
 
 DAILY_RUN = f"WITH {_RUN} {trends_of('placed')}"
 
+DAILY_RUN_NEWEST_PAYLOAD = f"""
+    WITH {MERGED_RAW},
+    newest AS (FROM merged {greatest_per("true", "ingest_ts_utc", "location_name", "response_json", "lat", "lon")}),
+    {_FROM_NEWEST}
+    SELECT event_date, lat, lon, {SUMMARY} FROM placed WHERE {_SUCCEEDS} GROUP BY ALL"""
+
+_FIRST_RUN_TS = f"{RUN_TS} - INTERVAL 1 DAY"
+_KEY = "event_ts_utc, lat, lon, record_type"
+
+
+def _versioned(run_ts: str, landed: str, loaded: str) -> str:
+    return f"""(
+    WITH landed_payloads AS (FROM main.landed_payloads WHERE {landed}),
+    forecasts AS (FROM main.forecasts WHERE {loaded}), {_RUN}
+    SELECT *, {run_ts} AS load_ts_utc
+    FROM (SELECT DISTINCT event_ts_utc, lat, lon, temp_c, pred_temp_c, record_type FROM placed WHERE {_SUCCEEDS})
+    QUALIFY count(*) OVER (PARTITION BY {_KEY}) = 1)"""
+
+
+DAILY_RUN_NEXT_DAY = f"""
+    SELECT *, md5(concat_ws('-', {_KEY}) || '|' || load_ts_utc) AS scd_id,
+        load_ts_utc AS updated_at, load_ts_utc AS valid_from,
+        lead(load_ts_utc) OVER (PARTITION BY {_KEY} ORDER BY load_ts_utc) AS valid_to
+    FROM ({_versioned(_FIRST_RUN_TS, f"fetched_ts_utc < {_FIRST_RUN_TS}", f"load_ts_utc < {_FIRST_RUN_TS}")}
+        UNION ALL {_versioned(RUN_TS, f"fetched_ts_utc >= {_FIRST_RUN_TS}", "true")})"""
+
 DAILY_RUN_RESTART = f"""
     WITH {_RUN}
     SELECT 'raw' AS table_name, count(*) AS row_count FROM merged

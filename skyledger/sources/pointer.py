@@ -1,4 +1,4 @@
-"""The numbered JSON files that say which folders make up each table of a warehouse."""
+"""The JSON file that says which folders hold each table's rows, and how far each job has got."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from skyledger.errors import ConcurrentWriteError
 from skyledger.sources.folders import Folder
 
 # HDFS refuses to rename onto an existing file but a local disk does not, so threads take turns.
@@ -25,7 +24,7 @@ class TableFiles:
     """
 
     schema: dict
-    partition_by: str
+    partition_by: list
     folders: dict[str, list[str]] = field(default_factory=dict)
     adopted: str | None = None
     latest: list[str] = field(default_factory=list)
@@ -54,16 +53,16 @@ class State:
         return State(self.tables | changes.tables, self.marks | changes.marks)
 
 
-class Commits:
-    """Each file holds a whole state, so only the last one is ever read."""
+class Pointer:
+    """Not every file system can replace a file in one step, so a new pointer gets the next number."""
 
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
         self._last_read = (0, State())
 
-    def latest(self) -> tuple[int, State]:
-        """The number of the last commit and the state that it left. Only the first call lists the folder."""
-        number = self._last_read[0] or self._folder.count("_commits")
+    def read(self) -> tuple[int, State]:
+        """The pointer's number and content. Only the first call lists the folder."""
+        number = self._last_read[0] or self._folder.count("_pointer")
         while self._folder.exists(_file_name(number + 1)):
             number += 1
         if number != self._last_read[0]:
@@ -72,20 +71,16 @@ class Commits:
             self._last_read = (number, State(tables, stored["marks"]))
         return self._last_read
 
-    def commit(self, base: State, changes: State) -> None:
-        """Publish changes made to ``base``, unless another job has changed the same entries since."""
+    def switch(self, changes: State) -> None:
+        """Point to the changed tables and marks, and leave all others as they are."""
         with _PUBLISHING:
             while True:
-                number, latest = self.latest()
-                clashes = [name for name in changes.tables if latest.tables.get(name) != base.tables.get(name)]
-                clashes += [name for name in changes.marks if latest.marks.get(name) != base.marks.get(name)]
-                if clashes:
-                    raise ConcurrentWriteError(f"Another job changed {', '.join(clashes)} first; run this one again.")
+                number, current = self.read()
                 draft = f"_drafts/{uuid.uuid4().hex}.json"
-                self._folder.write_text(draft, json.dumps(asdict(latest.updated(changes))))
+                self._folder.write_text(draft, json.dumps(asdict(current.updated(changes))))
                 if self._folder.publish(draft, _file_name(number + 1)):
                     return
 
 
 def _file_name(number: int) -> str:
-    return f"_commits/{number:08d}.json"
+    return f"_pointer/{number:08d}.json"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,18 @@ from skyledger.schemas import TEXT, columns
 
 # Spark's name for the partition of rows whose partition expression is null.
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-UNPARTITIONED = "'all'"
+
+_LONGEST_DAYS = {"day": 1, "week": 7, "month": 31}
+
+
+class Partitioning(NamedTuple):
+    """By the day, week or month of a time column, or by an expression's few values if there is no ``grain``."""
+
+    column: str
+    grain: str | None = None
+
+
+UNPARTITIONED = Partitioning("'all'")
 
 
 def partition_name(value: date | str | None) -> str:
@@ -26,16 +38,19 @@ def partition_name(value: date | str | None) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``partition_by`` is an SQL expression with few values, such as the week of a time."""
+    """A stored table. A partition by time is named for its first date."""
 
     name: str
     schema: StructType
-    partition_by: str = UNPARTITIONED
+    partition_by: Partitioning = UNPARTITIONED
 
     @property
     def partition(self) -> Column:
         """A row's value of the partition expression."""
-        return F.expr(self.partition_by)
+        column, grain = self.partition_by
+        if grain is None:
+            return F.expr(column)
+        return F.to_date(column) if grain == "day" else F.trunc(F.to_date(column), grain)
 
     def check_columns(self, rows: DataFrame) -> None:
         """Raise ``LoadError`` unless ``rows`` has all of the table's columns, with their types."""
@@ -44,28 +59,51 @@ class Table:
             raise LoadError(f"Columns of table {self.name} are missing or of another type: {wrong}.")
 
     def in_partitions(self, names: Collection[str]) -> Column:
-        """Whether a row belongs in one of the named partitions. Never null."""
-        named = self.partition.isin(sorted(set(names) - {DEFAULT_PARTITION}))
-        return F.when(self.partition.isNull(), DEFAULT_PARTITION in names).otherwise(named)
+        """Whether a row belongs in one of the named partitions. Never null, and plain enough to reach Parquet."""
+        column, grain = self.partition_by
+        named = sorted(set(names) - {DEFAULT_PARTITION})
+        if grain is None:
+            inside = F.expr(column).isin(named)
+        else:
+            kind = self.schema[column].dataType.simpleString()
+            spans = [
+                f"{column} >= CAST(DATE '{first}' AS {kind}) "
+                f"AND {column} < CAST(DATE '{last}' + INTERVAL 1 {grain} AS {kind})"
+                for first, last in _unbroken(named, _LONGEST_DAYS[grain])
+            ]
+            inside = F.expr(" OR ".join(spans) or "false")
+        missing = F.expr(column).isNull()
+        return missing | inside if DEFAULT_PARTITION in names else ~missing & inside
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in. Their number is bounded by the calendar."""
         return sorted(partition_name(value) for (value,) in rows.select(self.partition).distinct().collect())
 
 
-def by_day(time: str) -> str:
+def _unbroken(names: list[str], longest_step: int) -> list[list[date]]:
+    """The first and last of each run of sorted partitions that follow each other directly."""
+    runs = []
+    for start in map(date.fromisoformat, names):
+        if runs and (start - runs[-1][1]).days <= longest_step:
+            runs[-1][1] = start
+        else:
+            runs.append([start, start])
+    return runs
+
+
+def by_day(time: str) -> Partitioning:
     """Partition by the date of a column."""
-    return f"CAST({time} AS DATE)"
+    return Partitioning(time, "day")
 
 
-def by_week(time: str) -> str:
+def by_week(time: str) -> Partitioning:
     """Partition by the week of a column."""
-    return f"trunc({by_day(time)}, 'week')"
+    return Partitioning(time, "week")
 
 
-def by_month(time: str) -> str:
+def by_month(time: str) -> Partitioning:
     """Partition by the month of a column."""
-    return f"trunc({by_day(time)}, 'month')"
+    return Partitioning(time, "month")
 
 
 def _quarantine(name: str, schema: StructType) -> Table:
@@ -77,16 +115,19 @@ RAW = Table("raw", schemas.RAW, by_day("ingest_ts_utc"))
 RAW_STAGE = Table("raw_stage", schemas.RAW)
 HOURLY = Table("hourly", schemas.HOURLY, by_week("obs_ts_utc"))
 DAILY = Table("daily", schemas.DAILY, by_month("obs_date"))
-FORECAST = Table("forecast", schemas.FORECAST, by_week("issued_ts_utc"))
+FORECAST = Table("forecast", schemas.FORECAST, by_day("issued_ts_utc"))
 FINAL = Table("final", schemas.FINAL, by_week("event_ts_utc"))
 
-DAILY_SUMMARY = Table("daily_summary", schemas.DAILY_SUMMARY, by_month("event_date"))
+DAILY_SUMMARY = Table("daily_summary", schemas.DAILY_SUMMARY, by_week("event_date"))
 TEMP_TRENDS = Table("temp_trends", schemas.TEMP_TRENDS, by_month("event_date"))
 LOCATION_SUMMARY = Table("location_summary", schemas.LOCATION_SUMMARY)
 
 # Open versions lie in the default partition; versions closed by earlier runs are never written again.
 HISTORY = Table("final_history", schemas.HISTORY, by_day("valid_to"))
 
+RAW_ARCHIVE = Table("raw_archive", RAW.schema, RAW.partition_by)
+HISTORY_ARCHIVE = Table("history_archive", HISTORY.schema, HISTORY.partition_by)
+
 REJECTED_RESPONSES = _quarantine("rejected_responses", schemas.LANDED)
 REJECTED_PAYLOADS = _quarantine("rejected_payloads", schemas.RAW)
 REJECTED_FORECASTS = _quarantine("rejected_forecasts", schemas.FORECAST)

@@ -1,13 +1,13 @@
 """All-or-nothing writes to plain Parquet tables.
 
-Parquet has no transactions, and Spark cannot overwrite what it is reading. So every write goes to a new
-folder, and a small numbered JSON file then says which folders make up each table::
+Spark cannot overwrite what it is reading, and a failed job must leave its tables as they were. So a job writes new
+folders, and then switches a pointer to them and notes its progress, in one small file::
 
-    <root>/_commits/00000007.json
-    <root>/hourly/<write id>/part=2026-03-30/*.parquet
+    <root>/_pointer/00000007.json
+    <root>/hourly/write=<id>/part=2026-03-30/*.parquet
 
-Publishing that file is the only step that readers can see. Nothing is overwritten or deleted, so a
-failed job leaves every table as it was and a running reader keeps the rows it started with.
+Nothing is overwritten or deleted, so a running reader keeps the rows it started with. Jobs may overlap, but only
+one at a time may write to any one table.
 """
 
 from __future__ import annotations
@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.errors import EmptyLoadError, LoadError
-from skyledger.schemas import TEXT, columns
+from skyledger.schemas import DATE, TEXT, columns
 from skyledger.session import small_frame
-from skyledger.sources.commits import Commits, State, TableFiles
 from skyledger.sources.folders import Folder
-from skyledger.sources.tables import UNPARTITIONED, Table
+from skyledger.sources.pointer import Pointer, State, TableFiles
+from skyledger.sources.tables import UNPARTITIONED, Partitioning, Table
 
 # Each task writes a file per partition. Beyond this many, a shuffle is cheaper than all those small files.
 _FEW_PARTITIONS = 12
@@ -41,7 +41,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._commits = Commits(self.folder)
+        self._pointer = Pointer(self.folder)
         self._base: State | None = None
         self._changes = State()
 
@@ -59,18 +59,27 @@ class Warehouse:
         try:
             yield
             if self._changes != State():
-                self._commits.commit(self._base, self._changes)
+                self._pointer.switch(self._changes)
         finally:
             self._base, self._changes = None, State()
 
     def version(self) -> int:
-        """The number of commits so far."""
-        return self._commits.latest()[0]
+        """How often the pointer has been switched."""
+        return self._pointer.read()[0]
 
     def tables(self) -> list[Table]:
         """The tables that exist, as they were declared when they were created."""
         stored = sorted(self._state().tables.items())
-        return [Table(name, StructType.fromJson(files.schema), files.partition_by) for name, files in stored]
+        return [Table(name, StructType.fromJson(at.schema), Partitioning(*at.partition_by)) for name, at in stored]
+
+    def files(self, table: Table) -> TableFiles:
+        """Where the table's rows lie."""
+        return self._state().tables.get(table.name) or _no_files(table)
+
+    def as_stored(self, table: Table) -> Table:
+        """The table, partitioned as its written rows are; as given while there are none."""
+        files = self.files(table)
+        return dataclasses.replace(table, partition_by=Partitioning(*files.partition_by)) if files.folders else table
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created, adopted or written."""
@@ -82,11 +91,11 @@ class Warehouse:
 
     def last_written(self, table: Table) -> list[str]:
         """The partitions that the table's latest write had rows for."""
-        return sorted(self._files(table).latest)
+        return sorted(self.files(table).latest)
 
     def write_counts(self, table: Table) -> dict[str, int]:
         """For each written partition, how many writes its rows are spread over."""
-        return {name: len(folders) for name, folders in self._files(table).folders.items() if folders}
+        return {name: len(folders) for name, folders in self.files(table).folders.items() if folders}
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A note of progress that a job committed together with its rows."""
@@ -107,7 +116,7 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. A table that does not exist yet is empty."""
-        files = self._files(table)
+        files = self.files(table)
         wanted = [name for name in files.folders if partitions is None or name in partitions]
         folders = [folder for name in wanted for folder in files.folders[name]]
         if not files.adopted:
@@ -119,6 +128,25 @@ class Warehouse:
             adopted = adopted.where(~table.in_partitions(files.folders))
         return adopted.union(self._scan(table.schema, folders)) if folders else adopted
 
+    def read_partitioned(self, table: Table) -> DataFrame:
+        """The table's rows with their partition as ``part``, so that a filter on it skips the other folders."""
+        files = self.files(table)
+        written = [folder for folders in files.folders.values() for folder in folders]
+        table = self.as_stored(table)
+        if not written:
+            return self.read(table).withColumn("part", table.partition)
+        schema = columns(table.schema, write=TEXT, part=DATE if table.partition_by.grain else TEXT)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path(table.name))
+        rows = reader.parquet(*map(self.folder.path, written))
+        if not files.adopted:
+            return rows.drop("write")
+        adopted = self.spark.read.schema(table.schema).parquet(files.adopted).where(~table.in_partitions(files.folders))
+        return rows.drop("write").union(adopted.withColumn("part", table.partition))
+
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the folders that ``files`` lists."""
+        return self._scan(table.schema, folders)
+
     def read_with_actions(self, table: Table) -> DataFrame:
         """The table's rows with the ``action`` that its latest upsert gave them; 'kept' outside its reach."""
         rows = self.read(dataclasses.replace(table, schema=columns(table.schema, action=TEXT)))
@@ -143,7 +171,7 @@ class Warehouse:
             written = self._write(table, rows, partitions, clustered)
             if not written and not allow_empty:
                 raise EmptyLoadError(f"No rows for table {table.name}; it keeps its old rows.")
-            files = _no_files(table) if partitions is None else self._files(table).emptied(partitions)
+            files = _no_files(table) if partitions is None else self.files(table).emptied(partitions)
             self._set_files(table, files.extended(written))
         extras = {field.name: field.dataType for field in rows.schema if field.name not in table.schema.names}
         return self._scan(columns(table.schema, **extras), written.values())
@@ -151,10 +179,10 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
         """Add rows to the given partitions, without reading or rewriting what is there."""
         with self.transaction():
-            if self._files(table).adopted:
+            if self.files(table).adopted:
                 raise LoadError(f"Table {table.name} still reads adopted files; replace it before appending to it.")
             written = self._write(table, rows, partitions, clustered=False)
-            self._set_files(table, self._files(table).extended(written))
+            self._set_files(table, self.files(table).extended(written))
 
     def upsert(
         self,
@@ -172,38 +200,25 @@ class Warehouse:
         with self.transaction():
             return self.replace(table, merge(self.read(table, partitions), incoming), partitions)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that no table uses any more, for a retention job to remove while nothing else is running."""
-        unused = []
-        for table, files in self._state().tables.items():
-            in_use = {folder for folders in files.folders.values() for folder in folders}
-            for write in self.folder.names(table):
-                folders = set(self._partitions_in(f"{table}/{write}").values())
-                unused += sorted(folders - in_use) if folders & in_use else [f"{table}/{write}"]
-        return [self.folder.path(name) for name in unused]
-
     def _state(self) -> State:
-        return self._commits.latest()[1] if self._base is None else self._base.updated(self._changes)
-
-    def _files(self, table: Table) -> TableFiles:
-        return self._state().tables.get(table.name) or _no_files(table)
+        return self._pointer.read()[1] if self._base is None else self._base.updated(self._changes)
 
     def _set_files(self, table: Table, files: TableFiles) -> None:
         with self.transaction():
-            self._changes.tables[table.name] = files
+            self._changes.tables[table.name] = dataclasses.replace(files, partition_by=list(table.partition_by))
 
     def _write(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None, clustered: bool
     ) -> dict[str, str]:
         """Write rows where no reader sees them yet, and return the folder of each of their partitions."""
         table.check_columns(rows)
-        if partitions is not None and (stored_by := self._files(table).partition_by) != table.partition_by:
+        if partitions is not None and (stored_by := self.as_stored(table).partition_by) != table.partition_by:
             raise LoadError(f"Table {table.name} is partitioned by {stored_by}; replace it as a whole.")
         rows = rows.withColumn("part", table.partition)
         few = table.partition_by == UNPARTITIONED or (partitions is not None and len(partitions) <= _FEW_PARTITIONS)
         if not (few or clustered):
             rows = rows.hint("rebalance", "part")
-        write = f"{table.name}/{uuid.uuid4().hex}"
+        write = f"{table.name}/write={uuid.uuid4().hex}"
         try:
             rows.write.partitionBy("part").parquet(self.folder.path(write))
         except (PySparkException, Py4JJavaError) as error:
@@ -224,4 +239,4 @@ class Warehouse:
 
 
 def _no_files(table: Table) -> TableFiles:
-    return TableFiles(table.schema.jsonValue(), table.partition_by)
+    return TableFiles(table.schema.jsonValue(), list(table.partition_by))

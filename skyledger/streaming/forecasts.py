@@ -22,7 +22,7 @@ from skyledger.operators.forecasts import (
 from skyledger.operators.ranking import greatest_row
 from skyledger.plans.quarantine import quarantining
 from skyledger.schemas import POINT, REAL, TEXT, TIME, columns
-from skyledger.sources.tables import FORECAST, REJECTED_FORECASTS, Table, by_week
+from skyledger.sources.tables import FORECAST, REJECTED_FORECASTS, Table, by_day
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.sink import once_per_batch
 from skyledger.streaming.touched import TouchedDays
@@ -30,7 +30,7 @@ from skyledger.streaming.touched import TouchedDays
 _ISSUE = columns(lat=REAL, lon=REAL, forecast_ts_utc=TIME, model_name=TEXT, issued_ts_utc=TIME)
 
 # The values delivered for forecast issues, and the observed ones as rows without model and issue time.
-SCORING_LOG = Table("scoring_log", columns(_ISSUE, value=REAL, load_ts_utc=TIME), by_week("forecast_ts_utc"))
+SCORING_LOG = Table("scoring_log", columns(_ISSUE, value=REAL, load_ts_utc=TIME), by_day("forecast_ts_utc"))
 FORECAST_ERRORS = Table(
     "forecast_errors", columns(_ISSUE, pred_temp_c=REAL, temp_c=REAL, forecast_error=REAL), SCORING_LOG.partition_by
 )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,7 +16,7 @@ from skyledger.operators.ranking import top_rows
 from skyledger.plans.quarantine import quarantining
 from skyledger.schemas import INT, LONG, POINT, REAL, TIME, columns
 from skyledger.session import cached
-from skyledger.sources.tables import REJECTED_RECORDS, TEMP_TRENDS, Table, by_week
+from skyledger.sources.tables import REJECTED_RECORDS, TEMP_TRENDS, Table, by_day
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.sink import once_per_batch
 from skyledger.streaming.touched import TouchedDays
@@ -24,15 +26,15 @@ _OBSERVATION = columns(lat=REAL, lon=REAL, obs_ts_utc=TIME)
 READING_LOG = Table(
     "reading_log",
     columns(**{name: schemas.HOURLY[name].dataType for name in daily.READING_COLUMNS}),
-    by_week("obs_ts_utc"),
+    by_day("obs_ts_utc"),
 )
-LIVE_DAILY = Table("live_daily", columns(schemas.DAILY_WEATHER, readings=LONG), by_week("obs_date"))
+LIVE_DAILY = Table("live_daily", columns(schemas.DAILY_WEATHER, readings=LONG), by_day("obs_date"))
 
-LOAD_LOG = Table("load_log", columns(_OBSERVATION, load_ts_utc=TIME, temp_c=REAL), by_week("obs_ts_utc"))
+LOAD_LOG = Table("load_log", columns(_OBSERVATION, load_ts_utc=TIME, temp_c=REAL), by_day("obs_ts_utc"))
 OBSERVATION_HISTORY = Table(
     "observation_history",
     columns(_OBSERVATION, version=INT, temp_c=REAL, valid_from=TIME, valid_to=TIME),
-    by_week("obs_ts_utc"),
+    by_day("obs_ts_utc"),
 )
 
 SLIDING_KPIS = Table(
@@ -47,8 +49,10 @@ SLIDING_KPIS = Table(
         min_temp=REAL,
         max_temp=REAL,
     ),
-    by_week("window_start"),
+    by_day("window_start"),
 )
+# The same table with the two further columns that let later rows be added to a mean.
+_SLIDING_TOTALS = replace(SLIDING_KPIS, schema=columns(SLIDING_KPIS.schema, temp_sum=REAL, temp_count=LONG))
 
 TREND_TOTALS = Table("trend_totals", schemas.DAILY_TOTALS, TEMP_TRENDS.partition_by)
 
@@ -85,18 +89,14 @@ def track_observations(hourly: DataFrame, warehouse: Warehouse) -> DataStreamWri
 def publish_sliding_kpis(hourly: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each point's figures over sliding 24-hour windows.
 
-    Spark's state store holds the running totals and hands on only the windows that a batch has changed.
+    Each batch's totals are added to the stored ones of the days that it touches, so the stream itself has no state.
     """
 
-    def changed(stored: DataFrame, windows: DataFrame) -> DataFrame:
-        return stored.join(windows, [*POINT, "window_start"], "left_anti").unionByName(windows)
-
-    def apply(store: Warehouse, windows: DataFrame, _: str) -> None:
-        with cached(windows):
-            store.upsert(SLIDING_KPIS, windows, changed)
+    def apply(store: Warehouse, batch: DataFrame, _: str) -> None:
+        with cached(dashboards.sliding_kpis(batch), for_joins=False) as arrived:
+            TouchedDays(store, _SLIDING_TOTALS, arrived, POINT, "window_start").merge(dashboards.add_sliding_kpis)
 
-    kpis = dashboards.sliding_kpis(records.placed(records.observation_records(hourly)))
-    return once_per_batch(kpis, warehouse, "publish_sliding_kpis", apply)
+    return once_per_batch(records.placed(records.observation_records(hourly)), warehouse, "publish_sliding_kpis", apply)
 
 
 def update_trends(hourly: DataFrame, forecasts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

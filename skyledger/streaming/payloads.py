@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from skyledger.operators.hourly import current_hours
 from skyledger.plans.quarantine import quarantining
 from skyledger.schemas import LONG, TEXT, TIME, columns
 from skyledger.session import cached, materialize, spread
-from skyledger.sources.tables import HOURLY, RAW, REJECTED_PAYLOADS, REJECTED_RESPONSES, Table
+from skyledger.sources.tables import HOURLY, RAW, REJECTED_PAYLOADS, REJECTED_RESPONSES, Table, by_day
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.sink import once_per_batch
 from skyledger.streaming.touched import TouchedDays
@@ -22,6 +23,8 @@ from skyledger.streaming.touched import TouchedDays
 RAW_FILES = Table(
     "raw_files", columns(location_name=TEXT, ingest_ts_utc=TIME, nameless_id=LONG, file_id=LONG), RAW.partition_by
 )
+# A stream rewrites its partitions far more often than the daily job does, so it starts the table with finer ones.
+_HOURLY_BY_DAY = replace(HOURLY, partition_by=by_day("obs_ts_utc"))
 INGEST_SPANS = Table("ingest_spans", columns(location_name=TEXT, first_seen=TIME, last_seen=TIME))
 SILENCES = Table("silences", columns(location_name=TEXT, last_seen=TIME, resumed_at=TIME, silent_seconds=LONG))
 
@@ -51,7 +54,8 @@ def unpack_payloads(raw_rows: DataFrame, warehouse: Warehouse) -> DataStreamWrit
         with cached(payloads.screen_payloads(spread(batch))) as screened:
             with quarantining(store, REJECTED_PAYLOADS, screened.where("reason IS NOT NULL"), load_id):
                 hours = payloads.hourly_rows(screened.where("reason IS NULL"))
-                TouchedDays(store, HOURLY, hours, ["location_name"], "obs_ts_utc").merge(current_hours)
+                table = store.as_stored(_HOURLY_BY_DAY)
+                TouchedDays(store, table, hours, ["location_name"], "obs_ts_utc").merge(current_hours)
 
     return once_per_batch(raw_rows, warehouse, "unpack_payloads", apply)
 

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.session import step_scope
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,24 +21,18 @@ def once_per_batch(
 
     The batch's number is committed with its rows. If the job dies before Spark has noted the batch as
     done, the restart delivers it again, and it is recognised and skipped. The stream's checkpoint lies in
-    the warehouse, since neither makes sense without the other.
+    the warehouse, since neither makes sense without the other. A batch's step tables end with it.
     """
     own = warehouse.reopen()
     last_batch = f"{job}.last_batch"
 
     def handle(batch: DataFrame, number: int) -> None:
-        with own.transaction():
+        with step_scope(own.spark), own.transaction():
             if number > own.mark(last_batch, -1):
                 log.info("%s: applying batch %d", job, number)
                 apply(own, batch, f"{job}-{number}")
                 own.set_mark(last_batch, number)
             else:
                 log.info("%s: batch %d has been applied before", job, number)
-                # A stateful stream stores its state only if the batch is computed.
-                batch.count()
-
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", warehouse.folder.path(f"_streams/{job}"))
-        .foreachBatch(handle)
-    )
+
+    return stream.writeStream.option("checkpointLocation", own.folder.path(f"_streams/{job}")).foreachBatch(handle)

@@ -41,3 +41,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def input_frame(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(input_path(data_dir, name))
+
+
+def files_read(rows) -> int:
+    """How many files the one scan of a plan without shuffles opens."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()

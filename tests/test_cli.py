@@ -28,8 +28,12 @@ def test_set_up_stream_run_and_query_a_warehouse(spark, tmp_path, capsys):
 
     assert main(["status", warehouse]) == 0
     assert "run-20260401T000000; finished steps: ingest" in capsys.readouterr().out
-    assert main(["setup", warehouse]) == main(["unused", warehouse]) == 0
-    assert f"{warehouse}/hourly/" in capsys.readouterr().out
+
+    everything = dict(filter_id=1, asked_ts_utc=None, lat=None, lon=None, start_date=None, end_date=None)
+    filters = write_folder({"dashboard_filters": [everything]}, tmp_path / "asked") + "/dashboard_filters.parquet"
+    assert main(["dashboards", warehouse, filters, "--output", f"{result}-charts"]) == 0
+    assert values(spark.read.parquet(f"{result}-charts"), "avg_actual_temp", "obs_count") == [(15, 2), (15, 2)]
+    assert main(["setup", warehouse]) == 0
 
 
 def test_a_stream_carries_on_from_a_replay_of_the_past(warehouse, tmp_path):

@@ -6,13 +6,13 @@ from skyledger import ValidationError
 from skyledger.operators import marts, records
 from skyledger.operators.validation import enforce
 from skyledger.plans import dashboards
-from skyledger.plans.incremental import refresh_summary
-from skyledger.plans.marts import load_report, not_null_report, rebuild_final, rebuild_marts
+from skyledger.plans.incremental import add_delivery, refresh_summary
+from skyledger.plans.marts import load_report, not_null_report, rebuild_final, rebuild_marts, stored_records
 from skyledger.queries import dashboards_sql
 from skyledger.queries.common import trial_warehouse
 from skyledger.queries.dashboards import END, START
 from skyledger.sources.tables import DAILY_SUMMARY, FINAL, FORECAST, HOURLY, RAW, REJECTED_RECORDS
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, files_read, run_sql
 from tests.rows import NAN, RUN, at, day, final, forecast, frame, obs, raw, values
 
 
@@ -66,21 +66,42 @@ def test_unplaced_records_fail_the_not_null_tests_unless_they_are_quarantined(sp
     assert values(spark.table("staging"), "event_date") == [day(0)]
 
 
-def test_incremental_refreshes_equal_a_rebuild_also_when_repeated(spark, warehouse):
-    arrivals = [
-        [obs(at(), 1.0), obs(at(days=40), 2.0), obs(None, 3.0), obs(at(1), 4.0, load_ts_utc=None)],
-        [],
-        [obs(at(2), 5.0, load_ts_utc=at(7)), obs(at(24), 6.0, load_ts_utc=None), obs(at(3), 7.0, load_ts_utc=None)],
-        [],
-    ]
-    so_far, april_files = [], []
-    for hours in arrivals:
-        so_far += hours
-        refresh_summary(warehouse, stacked(spark, so_far))
-        rebuilt = marts.daily_summary(marts.record_totals(records.stage(stacked(spark, so_far))))
-        assert values(warehouse.read(DAILY_SUMMARY)) == values(rebuilt)
-        april_files.append(warehouse.read(DAILY_SUMMARY, ["2026-04-01"]).inputFiles())
-    assert april_files[0] == april_files[-1]
+def refreshed(warehouse):
+    """Refresh the summary, see that it equals a rebuild, and give the action of each date."""
+    refresh_summary(warehouse)
+    rebuilt = marts.daily_summary(marts.record_totals(records.stage(stored_records(warehouse))))
+    assert values(warehouse.read(DAILY_SUMMARY)) == values(rebuilt)
+    return dict(values(warehouse.read_with_actions(DAILY_SUMMARY), "event_date", "action"))
+
+
+def test_a_refresh_counts_each_late_row_once_whatever_its_load_time(spark, warehouse):
+    warehouse.replace(HOURLY, frame(spark, [obs(at(), 1.0), obs(at(-24)), obs(at(days=40), 2.0), obs(None, 3.0)]))
+    warehouse.replace(FORECAST, frame(spark, [forecast(load_ts_utc=at(10))]))
+    assert set(refreshed(warehouse).values()) == {"inserted"}
+    april_files = warehouse.read(DAILY_SUMMARY, ["2026-04-06"]).inputFiles()
+
+    late = [obs(at(2), 5.0, load_ts_utc=at(7)), obs(at(3), load_ts_utc=at(10)), obs(at(24), 6.0, load_ts_utc=None)]
+    warehouse.append(HOURLY, frame(spark, late), ["2026-02-23", "2026-03-02"])
+    untouched = dict.fromkeys([None, day(-1), day(40)], "kept")
+    assert refreshed(warehouse) == {**untouched, day(0): "updated", day(1): "inserted"}
+    assert set(refreshed(warehouse).values()) == {"kept"}
+    assert warehouse.read(DAILY_SUMMARY, ["2026-04-06"]).inputFiles() == april_files != []
+
+
+def test_a_refresh_follows_rewritten_partitions_and_adopted_files(spark, warehouse, tmp_path):
+    frame(spark, [obs(at(), 1.0), obs(at(-24)), obs(at(days=40), 2.0)]).write.parquet(f"{tmp_path}/outside")
+    warehouse.adopt(HOURLY, f"{tmp_path}/outside")
+    refreshed(warehouse)
+    warehouse.replace(HOURLY, frame(spark, [obs(at(), 8.0)]), ["2026-02-23"])
+    assert refreshed(warehouse) == {day(0): "updated", day(40): "kept"}
+    warehouse.create(HOURLY)
+    assert refreshed(warehouse) == {}
+
+
+def test_a_delivery_counts_once(spark, warehouse):
+    for label in ("first", "second", "second"):
+        add_delivery(warehouse, stacked(spark, [obs()]), label)
+    assert values(warehouse.read(DAILY_SUMMARY), "obs_count") == [2]
 
 
 def test_dashboards_served_from_stored_marts_match_the_sql_and_skip_other_weeks(spark, odd_dir):
@@ -94,4 +115,4 @@ def test_dashboards_served_from_stored_marts_match_the_sql_and_skip_other_weeks(
 
     one_week = dashboards.datasets(warehouse, day(8), day(14))["records"]
     assert_same_rows(one_week.toArrow(), run_sql(dashboards_sql.STAGED_RECORDS_IN_RANGE, odd_dir))
-    assert all("part=2026-03-09" in file for file in one_week.inputFiles())
+    assert files_read(one_week) == len(warehouse.read(FINAL, ["2026-03-09"]).inputFiles())

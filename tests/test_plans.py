@@ -5,11 +5,27 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.learning import correction
-from skyledger.operators import daily, history, hourly, ingest, raw, skew, verification
+from skyledger.learning import climate_groups, correction
+from skyledger.operators import (
+    daily,
+    dashboards,
+    history,
+    hourly,
+    ingest,
+    marts,
+    raw,
+    records,
+    series,
+    skew,
+    verification,
+)
+from skyledger.plans.setup import publish_views
 from skyledger.queries.catalog import QUERIES
 from skyledger.session import cached, materialize
+from skyledger.sources.inputs import input_path
+from skyledger.sources.tables import DEFAULT_PARTITION, HISTORY, HOURLY, RAW
 from tests import rows
+from tests.compare import files_read
 from tests.rows import RUN, at, day, frame
 
 # Thresholds so low that a few thousand rows count as too many to broadcast or to leave to one task.
@@ -52,11 +68,9 @@ def test_a_payload_is_parsed_once(spark, data_dir, capsys, name):
         ("staged_records_in_range", 0),
         ("dashboard_range_series", 1),
         ("snapshot_as_of", 1),
-        ("calendar_trends", 2),
         ("broken_records", 1),
         ("day_ahead_consensus", 1),
         ("degree_days", 1),
-        ("hourly_fill_gaps", 1),
         ("hourly_quality_flags", 1),
         ("latest_forecasts", 1),
         ("local_day_rollup", 1),
@@ -136,3 +150,88 @@ def test_a_busy_key_is_reduced_before_the_snapshot_and_split_within_it(spark, cr
 
 def test_the_snapshot_screens_its_rows_in_one_shuffle(spark, capsys):
     assert count("Exchange", plan_of(history.screen_rows(frame(spark, [rows.final(), rows.final()])), capsys)) == 1
+
+
+@pytest.mark.parametrize("changes_only", [False, True])
+def test_a_whole_snapshot_takes_one_shuffle(spark, settings, capsys, changes_only):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    source = records.stack_records(frame(spark, [rows.obs()]), frame(spark, [rows.forecast()]))
+    after = history.snapshot(frame(spark, [rows.version(at())]), source, RUN, history.VALUES, changes_only)
+    assert count("Exchange", plan_of(after, capsys)) == 1
+
+
+@pytest.mark.parametrize(
+    ("table", "source", "column", "end"),
+    [
+        (RAW, "raw_payloads", "ingest_ts_utc", "03-24"),
+        (HOURLY, "hourly_obs", "obs_ts_utc", "03-30"),
+        (HISTORY, "final_history", "valid_to", "03-24"),
+    ],
+)
+def test_partitions_of_adopted_files_reach_parquet_as_time_ranges(warehouse, data_dir, capsys, table, source, column, end):
+    warehouse.adopt(table, input_path(data_dir, source))
+    in_range = f"And(GreaterThanOrEqual({column},2026-03-23T00:00),LessThan({column},2026-{end}T00:00))"
+    plan = plan_of(warehouse.read(table, ["2026-03-23", DEFAULT_PARTITION]), capsys)
+    assert f"PushedFilters: [Or(IsNull({column}),{in_range})]" in plan
+
+
+def test_sql_on_a_written_table_opens_only_the_partitions_asked_for(spark, warehouse):
+    warehouse.replace(HOURLY, frame(spark, [rows.obs(at(days=number)) for number in (0, 7, 14)] + [rows.obs(None)]))
+    warehouse.append(HOURLY, frame(spark, [rows.obs(at(days=21))]), ["2026-03-16"])
+    publish_views(warehouse)
+    assert files_read(spark.sql("SELECT * FROM hourly")) == 5
+    assert files_read(spark.sql("SELECT * FROM hourly WHERE part >= '2026-03-09'")) == 2
+
+
+def test_the_search_for_the_newest_payloads_skips_days_without_one(spark, capsys):
+    stored = materialize(frame(spark, [rows.raw(ingest_ts_utc=at(days=number)) for number in range(4)]))
+    plan = plan_of(raw.newest_payload_per_location(stored), capsys)
+    assert "GreaterThanOrEqual(ingest_ts_utc,2026-03-04T00:00), LessThan(ingest_ts_utc,2026-03-05T00:00)" in plan
+
+
+def test_the_not_null_tests_take_all_their_counts_from_one_pass(spark, data_dir):
+    assert not any(data_dir in file for file in QUERIES["models_not_null"](spark, data_dir).inputFiles())
+
+
+def test_plain_aggregations_start_no_job_while_they_are_planned(spark):
+    def unreadable(row):
+        return frame(spark, [row]).repartition(1).where(F.raise_error("read too early").isNull())
+
+    climate_groups.climates(unreadable(rows.archived(day(0))))
+    series.gaps(unreadable(rows.obs()))
+
+
+def test_the_broad_level_of_a_large_model_is_broadcast(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "20000"})
+    points = spark.range(50_000).selectExpr("'gale' AS model_name", "IF(id = 0, NULL, sin(id)) AS lat", "lat AS lon")
+    model = materialize(points.withColumn("estimate", F.lit(1.0)))
+    forecasts = spark.range(10**6).selectExpr("string(id % 4) AS model_name", "0D AS lat", "id / 7 AS lon", "1D AS pred_temp_c")
+    plan = plan_of(correction.predict(forecasts, model), capsys)
+    assert count("BroadcastHashJoin", plan) and not re.search(r"hashpartitioning\(model_name#\d+, \d+\)", plan)
+
+
+def test_many_ranges_without_coordinates_take_several_join_keys(spark):
+    ranges = [dict(start_date=day(-first), end_date=day(last)) for first in range(40) for last in range(40)]
+    filters = frame(spark, [dict(filter_id=0, asked_ts_utc=at(), lat=None, lon=None, **one) for one in ranges])
+    days = spark.createDataFrame([(day(0), None, None)], "event_date date, lat double, lon double")
+    sizes = rows.values(dashboards.matching_days(filters, days).groupBy("lane").count(), "count")
+    assert sum(sizes) == 1600 and max(sizes) < 400
+
+
+@pytest.mark.parametrize("daily_steps", [False, True])
+def test_the_gap_after_a_stray_ancient_time_is_filled_by_many_tasks(spark, daily_steps):
+    hours = frame(spark, [rows.obs(at(days=-20_000)), rows.obs()])
+    filled = series.fill_gaps(hours)
+    if daily_steps:
+        filled = marts.calendar_trends(marts.record_totals(records.stage(records.observation_records(hours))))
+    sizes = rows.values(filled.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == filled.distinct().count() == 1 + 20_000 * (1 if daily_steps else 24)
+    assert max(sizes) <= 0.6 * sum(sizes)
+
+
+@pytest.mark.parametrize(("name", "shuffles"), [("calendar_trends", 2), ("hourly_fill_gaps", 1)])
+def test_filling_long_gaps_apart_shuffles_the_input_no_more_often(spark, data_dir, name, shuffles):
+    result = QUERIES[name](spark, data_dir)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) == shuffles

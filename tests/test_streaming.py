@@ -5,9 +5,10 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skyledger import session
 from skyledger.queries import streams_sql
-from skyledger.sources.commits import Commits
-from skyledger.sources.inputs import input_path
+from skyledger.sources.inputs import input_path, stream_input
+from skyledger.sources.pointer import Pointer
 from skyledger.sources.tables import (
     FORECAST,
     HOURLY,
@@ -22,7 +23,7 @@ from skyledger.streaming import forecasts, observations, payloads, touched
 from skyledger.streaming.catalog import JOB_INPUTS, JOBS, on_inbox
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_data import write_input
-from tests.rows import at, forecast, frame, landed, obs, raw, values
+from tests.rows import at, day, forecast, frame, landed, obs, payload, raw, values
 
 RESULTS = {
     "merge_responses": (RAW, streams_sql.STREAM_INGEST_MERGE),
@@ -58,16 +59,16 @@ def test_shuffled_arrival_and_a_crash_after_a_commit_give_the_batch_result(
     shuffled = {source: random.Random(5).sample(odd_rows[source], len(odd_rows[source])) for source in JOB_INPUTS[job]}
     first, second, third = [{source: rows[part::3] for source, rows in shuffled.items()} for part in range(3)]
     warehouse.adopt(RAW, input_path(odd_dir, "raw_payloads"))
-    commit = Commits.commit
+    switch = Pointer.switch
 
-    def commit_and_crash(self, base, changes):
-        commit(self, base, changes)
+    def commit_and_crash(self, changes):
+        switch(self, changes)
         if changes.marks:
             raise RuntimeError("crash before Spark notes the batch as done")
 
     deliver(job, **first)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash before"):
-        patch.setattr(Commits, "commit", commit_and_crash)
+        patch.setattr(Pointer, "switch", commit_and_crash)
         deliver(job, **second)
     deliver(job, **third)
     assert_same_rows(warehouse.read(table).toArrow(), run_sql(statement, odd_dir).rename_columns(table.schema.names))
@@ -122,3 +123,32 @@ def test_a_batch_meets_only_the_stored_rows_of_its_own_places_and_dates(spark, w
     days = touched.TouchedDays(warehouse, HOURLY, frame(spark, [obs(at(5), 6.0)]), ["location_name"], "obs_ts_utc")
     days.merge(lambda met: met.withColumn("temp_c", -met.temp_c))
     assert values(warehouse.read(HOURLY), "temp_c") == [-6, -1, 2, 3, 4, 5]
+
+
+def arrivals_on(*days):
+    """Rows for each input whose times, and whose windows, all fall on those days."""
+    return {
+        "raw_payloads": [raw(payload(first=at(20, day))) for day in days],
+        "hourly_obs": [obs(at(20, day)) for day in days],
+        "forecasts": [forecast(at(20, day)) for day in days],
+    }
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - {"merge_responses", "alert_silences", "update_trends"}))
+def test_a_one_row_batch_leaves_the_files_of_other_days_alone(warehouse, deliver, tmp_path, name):
+    deliver(JOBS[name], **arrivals_on(2, 3, 4))
+    before = set(warehouse.read(RESULTS[name][0]).inputFiles())
+    deliver(JOBS[name], **arrivals_on(3))
+    replaced = before - set(warehouse.read(RESULTS[name][0]).inputFiles())
+    assert set() < replaced == {file for file in before if f"part={day(3)}" in file} < before
+    assert not list(tmp_path.glob("warehouse/_streams/*/state"))
+
+
+def test_many_batches_leave_no_step_tables_behind(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path / "shared"))
+    for number in range(20):
+        write_input("forecasts", [forecast(at(number))], tmp_path / "inbox" / f"{number}.parquet")
+    stream = stream_input(spark, str(tmp_path / "inbox"), "forecasts", batch_bytes=1)
+    forecasts.take_in_forecasts(stream, warehouse).trigger(availableNow=True).start().awaitTermination()
+    assert (warehouse.mark("take_in_forecasts.last_batch"), warehouse.read(FORECAST).count()) == (19, 20)
+    assert list((tmp_path / "shared").iterdir()) == []

@@ -5,7 +5,7 @@ import dataclasses
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger import ConcurrentWriteError, EmptyLoadError, LoadError
+from skyledger import EmptyLoadError, LoadError
 from skyledger.plans.setup import create_tables, list_columns
 from skyledger.sources.tables import DEFAULT_PARTITION, HOURLY, RAW, RAW_STAGE, by_day
 from tests.rows import at, frame, obs, raw, values
@@ -66,8 +66,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse, thr
     before = set(warehouse.replace(HOURLY, three_weeks).inputFiles())
     warehouse.upsert(HOURLY, frame(spark, [obs(at(days=2), 4.0)]), lambda stored, new: stored.union(new))
     (replaced,) = before - set(warehouse.read(HOURLY).inputFiles())
-    (unused,) = warehouse.unused_folders()
-    assert f"part={WEEK_TWO}" in replaced and unused.endswith(f"part={WEEK_TWO}")
+    assert f"part={WEEK_TWO}" in replaced
     assert temps(warehouse) == [1, 2, 3, 4]
     assert temps(warehouse, [WEEK_ONE, DEFAULT_PARTITION]) == [1, 3]
 
@@ -83,18 +82,13 @@ def test_adopted_files_show_through_until_their_partition_is_replaced(spark, war
     assert values(spark.read.parquet(path), "temp_c") == [1, 2, 3]
 
 
-def test_jobs_may_overlap_unless_they_change_the_same_table(warehouse, three_weeks):
+def test_jobs_on_different_tables_may_overlap(warehouse, three_weeks):
     other = warehouse.reopen()
     with warehouse.transaction():
         warehouse.replace(HOURLY, three_weeks)
         other.create(RAW)
     assert [table.name for table in other.tables()] == ["hourly", "raw"]
 
-    with pytest.raises(ConcurrentWriteError, match="hourly"), warehouse.transaction():
-        warehouse.create(HOURLY)
-        other.replace(HOURLY, three_weeks.where("temp_c = 1"))
-    assert temps(warehouse) == [1]
-
 
 def test_setup_again_empties_the_main_tables_but_not_the_stage(spark, warehouse):
     create_tables(warehouse)
@@ -111,7 +105,6 @@ def test_appending_adds_rows_and_leaves_the_stored_files_alone(spark, warehouse,
     warehouse.append(HOURLY, frame(spark, [obs(at(), 4.0)]), [WEEK_ONE])
     assert before < set(warehouse.read(HOURLY).inputFiles())
     assert (temps(warehouse, [WEEK_ONE]), warehouse.write_counts(HOURLY)[WEEK_ONE]) == ([1, 4], 2)
-    assert warehouse.unused_folders() == []
 
     warehouse.adopt(HOURLY, str(tmp_path / "outside"))
     with pytest.raises(LoadError, match="adopted"):
