@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import REAL, TEXT, columns
 from skyledger.session import small_frame
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import Partitioning, Table
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-MODEL_QUALITY = Table("model_quality", columns(model=TEXT, metric=TEXT, value=REAL), "model")
+MODEL_QUALITY = Table("model_quality", columns(model=TEXT, metric=TEXT, value=REAL), Partitioning("model"))
 
 
 def report_quality(warehouse: Warehouse, model: str, held_out: DataFrame, **metrics: str) -> None:

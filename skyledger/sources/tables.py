@@ -107,7 +107,7 @@ def by_month(time: str) -> Partitioning:
 
 
 def _quarantine(name: str, schema: StructType) -> Table:
-    return Table(name, columns(schema, reason=TEXT, load_id=TEXT), "load_id")
+    return Table(name, columns(schema, reason=TEXT, load_id=TEXT), Partitioning("load_id"))
 
 
 SITES = Table("sites", schemas.SITES)

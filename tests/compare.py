@@ -45,5 +45,6 @@ def input_frame(data_dir: str, name: str) -> pd.DataFrame:
 
 def files_read(rows) -> int:
     """How many files the one scan of a plan without shuffles opens."""
+    rows = rows.select("*")
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
