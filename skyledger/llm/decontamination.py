@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -87,10 +87,10 @@ class HammingIndex:
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
         self.fingerprints, self.radius = fingerprints, radius
-        flips = [sum(1 << bit for bit in bits) for n in range(radius // _BLOCKS + 1) for bits in combinations(range(16), n)]
+        flips = np.flatnonzero(np.bitwise_count(np.arange(2**16)) <= radius // _BLOCKS).astype(np.uint16)
         self.tables = []
         for block in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T:
-            keys = (block[:, None] ^ np.array(flips, np.uint16)).ravel()
+            keys = (block[:, None] ^ flips).ravel()
             counts = np.bincount(keys, minlength=2**16)
             listed = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
             self.tables.append((counts > 0, offsets_of(counts).astype(np.int32), listed))
@@ -177,7 +177,8 @@ class _Items:
             alone = (starts >= firsts[rows] - gap) & (starts + width <= firsts[rows + 1])
             found = np.array([rows, numbers[entries], starts - shifts[entries]])[:, alone]
             for row, number, start in np.unique(found, axis=1).T.tolist():
-                window = slice(*np.clip([start, start + self.bags[number][1].sum()], firsts[row], firsts[row + 1] - gap))
+                end = start + self.bags[number][1].sum()
+                window = slice(max(start, firsts[row]), min(end, firsts[row + 1] - gap))
                 similarity = self._similarity(number, hashes[window], weights[window])
                 yield row, number, window.start - firsts[row], similarity
 
@@ -204,7 +205,7 @@ class _Benchmark:
         best = [{} for _ in range(len(texts))]
         for slab in slabs(texts, 2**19):
             words = split_words(plain(texts[slab]))
-            for row, number, first_word, similarity in (found for kind in self.kinds for found in kind.candidates(words)):
+            for row, number, first_word, similarity in chain(*(kind.candidates(words) for kind in self.kinds)):
                 of_text = best[slab.start + row]
                 if similarity >= threshold and (number not in of_text or similarity > of_text[number][1]):
                     of_text[number] = (self.ids[number], similarity, first_word)

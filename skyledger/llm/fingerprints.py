@@ -38,7 +38,8 @@ def fingerprint(text: Column, k: int = 8, picks: int = PICKS, tuples: int = 128)
     share_code(SparkSession.active())
 
     def sketch(texts: pa.Array) -> pa.Array:
-        return pa.array([signature(content or b"", k, picks, tuples).hex() for content in texts.to_pylist()], pa.string())
+        signatures = (signature(content or b"", k, picks, tuples) for content in texts.to_pylist())
+        return pa.array(map(bytes.hex, signatures), pa.string())
 
     return F.arrow_udf(sketch, "string")(text.cast("binary"))
 
@@ -71,7 +72,7 @@ def signature(content: bytes, k: int, picks: int, tuples: int) -> bytes:
 
 
 def _smallest(pairs: np.ndarray, picks: int, tuples: int) -> np.ndarray:
-    """The first ``picks`` pairs of each ordering. ``pairs`` is sorted, with a hash above and a position below bit 32."""
+    """The first ``picks`` pairs of each ordering. A pair is a hash above bit 32 and a position below."""
     homes = np.append(np.searchsorted(pairs, np.arange(tuples, dtype=np.uint64) * 2**32 // tuples << 32), len(pairs))
     chosen = pairs.take(homes[:-1, None] + np.arange(picks), mode="clip")
     short = np.flatnonzero(np.diff(homes) < picks)[:, None]

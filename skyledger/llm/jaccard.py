@@ -13,7 +13,7 @@ Shingles are compared by 64-bit hashes, texts by 128-bit digests.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count, pairwise
@@ -73,7 +73,28 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, threshold: float = 0
     least ``threshold``. A text that is null or has no words links with nothing. A null id is never the smallest, so
     only a class without any id has a null ``component_id``.
     """
-    return _classified(docs, words, threshold).selectExpr("doc_id", "size AS n_shingles", "first.doc_id AS component_id")
+    classified = _classified(docs, words, threshold)
+    return classified.selectExpr("doc_id", "size AS n_shingles", "first.doc_id AS component_id")
+
+
+def similar_pairs(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Every link between different texts, as ``doc_a``, ``doc_b`` and their ``jaccard`` similarity.
+
+    A text stands under its smallest id, null if it has none, and each further id with that very text is paired with
+    that one alone. Unlike ``near_duplicate_classes``, this result grows with the square of a crowd of near copies.
+    """
+    with step_scope(docs.sparkSession) as keep:
+        rows, join = _prepare(docs, words, threshold, materialize)
+        members = join.stored(join.members())
+        links = join.verified(join.remaining_pairs(members, join.stored(join.contests(members))))
+        smallest = rows.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("smallest"))
+        ids = members.join(smallest, "digest").select("node", "smallest")
+        for side in "ab":
+            links = links.join(ids.toDF(side, f"id_{side}"), side)
+        ordered = F.array_sort(F.array("id_a", "id_b"))
+        copies = splittable_lookup(rows, smallest, ["digest"]).where("doc_id > smallest")
+        pairs = links.select(ordered[0].alias("doc_a"), ordered[1].alias("doc_b"), "jaccard")
+        return keep(pairs.union(copies.select("smallest", "doc_id", F.lit(1.0)).distinct()))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -111,33 +132,38 @@ def _digest() -> Column:
     return F.unhex(F.md5(text()))
 
 
-def _classified(docs: DataFrame, words: int, threshold: float) -> DataFrame:
-    """For each row ``doc_id``, ``digest``, ``size``, and the id and digest of the ``first`` row of its class."""
+def _prepare(
+    docs: DataFrame, words: int, threshold: float, store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, _PrefixJoin]:
+    """Store each row's ``doc_id``, ``digest`` and set ``size``, and set up the join among the texts that may link."""
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1.")
     rule = _Rule(words, Fraction(threshold).limit_denominator(10**6))
     share_code(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), _digest().alias("digest"), text().alias("text"))
     set_size = F.arrow_udf(lambda batch: pa.array(np.diff(shingle_sets(batch, words)[1])), "long")
-    with step_scope(docs.sparkSession) as keep:
-        rows = keep(texts.select("doc_id", "digest", set_size("text").alias("size")))
-        documents, total = rows.selectExpr("count(*)", "nvl(sum(size), 0)").first()
-        files = bucket_count(docs.sparkSession, documents, _ENTRIES_PER_TASK)
-        wanted = materialize(_possible_partners(texts, rows, rule, total).repartition(files))
-        labels = _PrefixJoin(texts, wanted, rule).labels()
+    rows = store(texts.select("doc_id", "digest", set_size("text").alias("size")))
+    return rows, _PrefixJoin(texts, _possible_partners(texts, rows, rule), rule)
+
 
+def _classified(docs: DataFrame, words: int, threshold: float) -> DataFrame:
+    """For each row ``doc_id``, ``digest``, ``size``, and the id and digest of the ``first`` row of its class."""
+    with step_scope(docs.sparkSession) as keep:
+        rows, join = _prepare(docs, words, threshold, keep)
+        labels = join.labels()
         rank = F.struct(F.col("doc_id").isNull(), F.struct("doc_id", "digest").alias("first"))
         of_text = rows.where("size > 0").groupBy("digest").agg(F.min(rank).alias("rank"), F.count("*").alias("rows"))
         of_class = of_text.join(labels, "digest").groupBy("label").agg(F.min("rank").alias("class_rank"))
         ranked = of_text.join(labels.join(of_class, "label"), "digest", "left").where("rows > 1 OR class_rank < rank")
-        firsts = keep(ranked.selectExpr("digest", "nvl(class_rank, rank).first AS first").repartition(files))
+        firsts = keep(ranked.selectExpr("digest", "nvl(class_rank, rank).first AS first").repartition(join.files))
     joined = rows.join(broadcast_if_few(firsts), "digest", "left")
     return joined.withColumn("first", F.coalesce("first", F.struct("doc_id", "digest")))
 
 
-def _possible_partners(texts: DataFrame, rows: DataFrame, rule: _Rule, total_shingles: int) -> DataFrame:
+def _possible_partners(texts: DataFrame, rows: DataFrame, rule: _Rule) -> DataFrame:
     """The ``digest`` and ``size`` of each distinct text whose prefix is not made up of its own private shingles."""
     owner = F.xxhash64("digest").bitwiseOR(1).alias("owner")
+    documents, total_shingles = rows.selectExpr("count(*)", "nvl(sum(size), 0)").first()
     buckets = bucket_count(texts.sparkSession, total_shingles, _ENTRIES_PER_TASK)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +186,8 @@ def _possible_partners(texts: DataFrame, rows: DataFrame, rule: _Rule, total_shi
     wanted = owners.join(sum_entries(counted), "owner", "left").where(
         (F.size("texts") > 1) | (F.coalesce("private", F.lit(0)) < rule.prefix_length(F.col("texts")[0]["size"]))
     )
-    return wanted.select(F.inline("texts"))
+    files = bucket_count(texts.sparkSession, documents, _ENTRIES_PER_TASK)
+    return materialize(wanted.select(F.inline("texts")).repartition(files))
 
 
 def _sole_owners(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -271,14 +298,16 @@ class _PrefixJoin:
         return pairs.drop("group_a", "group_b")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """The labels ``a`` and ``b`` of those pairs whose whole sets link."""
+        """The labels ``a`` and ``b`` of those pairs whose whole sets link, and their ``jaccard``."""
         for side in "ab":
             sets = self.nodes.selectExpr(f"node AS {side}", f"size AS size_{side}", f"text AS text_{side}")
             pairs = pairs.join(sets, side)
         words = self.rule.words
-        overlap = F.arrow_udf(lambda a, b: _overlaps(a, b, words), "long")("text_a", "text_b")
-        links = pairs.where(self.rule.suffices(overlap, F.col("size_a"), F.col("size_b")))
-        return links.selectExpr("label_a AS a", "label_b AS b")
+        overlap = F.arrow_udf(lambda a, b: _overlaps(a, b, words), "long")
+        # Marked as nondeterministic only so that Spark does not compute it again for the filter.
+        measured = pairs.withColumn("overlap", overlap.asNondeterministic()("text_a", "text_b"))
+        links = measured.where(self.rule.suffices(F.col("overlap"), F.col("size_a"), F.col("size_b")))
+        return links.selectExpr("label_a AS a", "label_b AS b", "overlap / (size_a + size_b - overlap) AS jaccard")
 
     def merged(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
         """Give one label to all classes that links among the pairs connect."""

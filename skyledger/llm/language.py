@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
+from heapq import nsmallest
 from itertools import combinations, cycle, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -79,7 +82,7 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["lang_pred", "score"])
 
     def _tournament(self, family: str | None, names: list[str], features: _Sparse) -> tuple[np.ndarray, np.ndarray]:
-        """Who wins most duels, on a tie by the best closest duel and then by name, and how sure that closest duel is."""
+        """Who wins most duels, and how sure its closest duel is. That, and then the name, breaks a tie."""
         wins = np.zeros((len(names), len(features.lengths)))
         closest = np.ones(wins.shape)
         for machine, weights in zip(self.machines, self.weights):
@@ -120,9 +123,11 @@ def train(
 
     weights = np.zeros((len(machines), 2**_FEATURE_BITS), np.float32)
     if machines:
-        passages = _sample(usable, rows_per_language).mapInArrow(_passages, "lang string, text string")
+        cut = partial(_passages, most=examples_per_side)
+        passages = _sample(usable, rows_per_language).mapInArrow(cut, "lang string, hash long, text string")
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))
         roles = _roles(spark, machines, members, examples_per_side)
-        examples = _lowest_hashes(passages, examples_per_side).join(roles, "lang").where("rank <= quota")
+        examples = passages.distinct().withColumn("rank", rank).join(roles, "lang").where("rank <= quota")
         fitted = examples.groupBy("machine").applyInArrow(lambda rows: _fit(rows, cost), "machine int, weights binary")
         for row in fitted.collect():
             weights[row.machine] = np.frombuffer(row.weights, np.float32)
@@ -199,28 +204,29 @@ def _features(texts: pa.Array) -> _Sparse:
 
 
 def _sample(usable: DataFrame, rows: int) -> DataFrame:
-    """The distinct texts with the lowest hashes in each language. Only the chosen ones are shuffled."""
+    """The distinct texts with the lowest hashes in each language. Only those few hashes are broadcast."""
     keyed = usable.withColumn("hash", F.xxhash64("text"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
     chosen = keyed.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= rows)
     return keyed.join(F.broadcast(chosen), ["lang", "hash"], "left_semi").select("lang", "text").distinct()
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut whole texts into passages of several lengths, so that the machines also learn to judge a few words."""
+def _passages(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Cut whole texts into passages of several lengths, so that the machines also learn to judge a few words.
+
+    A task hands on only its ``most`` passages with the lowest hashes in each language.
+    """
+    lowest = {}
     for batch in batches:
         for language, content in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
             words, cuts, lengths = content.split(), [0], cycle(_PASSAGE_WORDS)
             while cuts[-1] < len(words):
                 cuts.append(cuts[-1] + next(lengths))
-            passages = [" ".join(words[first:end]) for first, end in pairwise(cuts)]
-            yield pa.record_batch({"lang": [language] * len(passages), "text": passages})
-
-
-def _lowest_hashes(passages: DataFrame, most: int) -> DataFrame:
-    """Rank each language's passages by hash. Every task drops all but its own first ``most`` before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    return passages.withColumn("rank", rank).where(F.col("rank") <= most)
+            passages = (" ".join(words[first:end]) for first, end in pairwise(cuts))
+            lowest.setdefault(language, set()).update((xxhash.xxh32_intdigest(one.encode()), one) for one in passages)
+        lowest = {language: set(nsmallest(most, found)) for language, found in lowest.items()}
+    for language, found in lowest.items():
+        yield pa.record_batch([[language] * len(found), *map(list, zip(*found))], ["lang", "hash", "text"])
 
 
 def _roles(spark: SparkSession, machines: list[Machine], members: dict[str, list[str]], per_side: int) -> DataFrame:

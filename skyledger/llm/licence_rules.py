@@ -78,7 +78,7 @@ _PHRASES = {
     "unencumbered": "this is free and unencumbered software released into the public domain",
     "mit-permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "the above copyright notice and this permission notice shall be included",
-    "isc-permission": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
+    "isc-permission": "permission to use copy modify and (?:or )?distribute this software for any purpose",
     "bsd-permission": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-source": "redistributions of source code must retain the above copyright notice",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
@@ -107,8 +107,8 @@ KEYWORDS = "licen|copyright|serv|vorbehalten|version|domain|permi|software|prohi
 
 # In order of precedence. A rule uses up the sentences that it matches, so that no later rule sees them.
 RULES = [
-    Rule("BSD-4-Clause", "permissive", "bsd-permission;bsd-source;bsd-binary;bsd-advertising;(?:other;)?bsd-endorsement;"),
-    Rule("BSD-3-Clause", "permissive", "bsd-permission;bsd-source;bsd-binary;(?:other;)?bsd-endorsement;"),
+    Rule("BSD-4-Clause", "permissive", "bsd-permission;bsd-source;bsd-binary;bsd-advertising;bsd-endorsement;"),
+    Rule("BSD-3-Clause", "permissive", "bsd-permission;bsd-source;bsd-binary;bsd-endorsement;"),
     Rule("BSD-2-Clause", "permissive", "bsd-permission;bsd-source;bsd-binary;"),
     Rule("MIT", "permissive", "mit-permission;mit-notice;"),
     Rule("MIT-0", "permissive", "mit-permission;no-warranty;"),

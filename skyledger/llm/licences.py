@@ -7,8 +7,6 @@ missing, are another licence or none. It all happens within the row: there is no
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +27,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     """
     lowered = docs.select("doc_id", F.lower(valid_text()).alias("text"))
     sequence = F.array_join(F.transform(F.split("text", _SENTENCE_END), _identifiers), "")
-    sequences = lowered.select("doc_id", F.when(F.col("text").rlike(KEYWORDS), sequence).otherwise("").alias("sequence"))
+    sequences = lowered.withColumn("sequence", F.when(F.col("text").rlike(KEYWORDS), sequence).otherwise(""))
     named = sequences.select(
         "doc_id",
         F.array_distinct(F.regexp_extract_all(_apply_rules(F.col("sequence")), F.lit("<(.+?)>"))).alias("licences"),
@@ -53,7 +51,9 @@ def _identifier(phrase: Column) -> Column:
 def _apply_rules(sequence: Column) -> Column:
     """Replace what each rule matches, in turn, by the name of its licence in angle brackets."""
     heading = "(?:copyright;(?:other;)?rights-reserved;)?"
-    return reduce(lambda left, rule: F.regexp_replace(left, heading + rule.pattern, f"<{rule.licence}>"), RULES, sequence)
+    for rule in RULES:
+        sequence = F.regexp_replace(sequence, heading + rule.pattern, f"<{rule.licence}>")
+    return sequence
 
 
 def _strictest(licences: Column) -> Column:

@@ -57,7 +57,8 @@ def mix(
     seed: int = 0,
 ) -> DataFrame:
     """Each row of ``docs``, with all its columns, as many times as ``mixture_rates`` gives it ``copies``."""
-    changed = _drawn(docs, model, targets, total_tokens, max_rate, seed).select("document", "copies").where("copies != 1")
+    rates = _drawn(docs, model, targets, total_tokens, max_rate, seed)
+    changed = rates.select("document", "copies").where("copies != 1")
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
     rows = rows.join(broadcast_if_few(changed), "document", "left")
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))).select("row.*")

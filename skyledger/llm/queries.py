@@ -97,8 +97,8 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir), _in_fold(2, of=7)
     model = suffix_tree.train(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    scores = suffix_tree.score(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = suffix_tree.score(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

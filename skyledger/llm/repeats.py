@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import gram_hashes, offsets_of, opens_run, ranges, runs
+from skyledger.llm.arrays import gram_hashes, opens_run, ranges, runs
 from skyledger.llm.documents import broadcast_if_few, document_key, text
 from skyledger.llm.induced_sort import MAX_LIMIT, sorted_suffixes
 from skyledger.llm.parcels import bucket_count

@@ -87,7 +87,8 @@ def _level(sizes: DataFrame, bits: int, max_bytes: int) -> DataFrame:
     fits = F.sum("bytes").over(below) <= max_bytes
     settled = fits | (F.min("lowest").over(below) == F.max("highest").over(below))
     bucket = F.struct("depth", (~fits & (F.sum("rows").over(below) > 1)).alias("overflows"))
-    return paths.select("entry", F.when(settled, bucket).alias("bucket")).groupBy("entry").agg(F.min("bucket").alias("bucket"))
+    buckets = paths.select("entry", F.when(settled, bucket).alias("bucket"))
+    return buckets.groupBy("entry").agg(F.min("bucket").alias("bucket"))
 
 
 def _prefix(column: str, bits: int, depth: int | str) -> Column:

@@ -162,7 +162,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _contexts(tokens: np.ndarray, offsets: np.ndarray, depth: int) -> Iterator[np.ndarray]:
-    """The hash of the one, two and more tokens ahead of each token. Ahead of a text's start there are only end marks."""
+    """The hash of the one, two and more tokens ahead of each token. Ahead of a text there are only end marks."""
     contexts = np.zeros(len(tokens), np.uint64)
     for _ in range(depth):
         tokens = np.roll(tokens, 1)
@@ -296,7 +296,8 @@ def _bucket_scores(tree: Tree, asked: pa.Table, offered: pa.Table) -> list[np.nd
     width, inner = len(tree.context), states > 0
     vocabulary, pairs = pd.Index(distinct), pd.Index(codes[inner] * width + states[inner])
     # What is not found has index -1, and so gets the 0 at the end.
-    word_counts, pair_counts = np.bincount(codes[~inner], counts[~inner], len(distinct) + 1), np.append(counts[inner], 0)
+    word_counts = np.bincount(codes[~inner], counts[~inner], len(distinct) + 1)
+    pair_counts = np.append(counts[inner], 0)
     trust = tree.smoothing * tree.kinds
     own_weight = 1 / np.maximum(tree.total + trust, 1)
 

@@ -33,7 +33,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slabs(texts: pa.Array, size: int = 2**20) -> Iterator[slice]:
-    """Cut texts into even stretches of about ``size`` bytes at most. No text is cut, so a long one makes a long slab."""
+    """Cut texts into even stretches of about ``size`` bytes at most. A longer text stays whole."""
     offsets = text_bytes(texts)[1]
     cuts = np.searchsorted(offsets, np.linspace(0, offsets[-1], offsets[-1] // size + 2)[:-1])
     return (slice(*bounds) for bounds in pairwise(sorted({*cuts.tolist(), len(texts)})))
