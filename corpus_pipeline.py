@@ -20,7 +20,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of texts that share 80% of their five-word shingles, and one of repeated rows."""
+    """Keep one row, that with the smallest id, of each class of texts that share 80% of their five-word shingles."""
     return drop_near_duplicates(docs, words=5, threshold=0.8)
 
 
