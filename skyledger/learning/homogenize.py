@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import grid_cell, on_globe, surrounding_cells, with_position
@@ -26,7 +26,7 @@ from skyledger.operators.daily import DATE_KEY
 from skyledger.operators.joins import join_null_safe
 from skyledger.operators.ranking import newest_value
 from skyledger.schemas import DATE, REAL, TEXT, columns
-from skyledger.session import materialize, small_frame
+from skyledger.session import materialize, release, small_frame, step_scope
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -129,8 +129,9 @@ def _differences(series: DataFrame, regions: DataFrame, segments: DataFrame, tes
 
 def _levels(differences: DataFrame, test: ShiftTest) -> DataFrame:
     """The level of each segment of the series that are long enough to hold a step."""
-    levels = differences.groupBy("location_name", "start_date").agg(F.avg("gap").alias("level"), F.count("*").alias("n"))
-    days = F.sum("n").over(Window.partitionBy("location_name"))
+    segments = differences.groupBy("location_name", "start_date")
+    levels = segments.agg(F.avg("gap").alias("level"), F.count("*").alias("days"))
+    days = F.sum("days").over(Window.partitionBy("location_name"))
     return levels.withColumn("days", days).where(F.col("days") >= 2 * test.min_days).select(MODEL.schema.names)
 
 

@@ -168,7 +168,7 @@ def test_a_whole_snapshot_takes_one_shuffle(spark, settings, capsys, changes_onl
         (HISTORY, "final_history", "valid_to", "03-24"),
     ],
 )
-def test_partitions_of_adopted_files_reach_parquet_as_time_ranges(warehouse, data_dir, capsys, table, source, column, end):
+def test_adopted_partitions_reach_parquet_as_time_ranges(warehouse, data_dir, capsys, table, source, column, end):
     warehouse.adopt(table, input_path(data_dir, source))
     in_range = f"And(GreaterThanOrEqual({column},2026-03-23T00:00),LessThan({column},2026-{end}T00:00))"
     plan = plan_of(warehouse.read(table, ["2026-03-23", DEFAULT_PARTITION]), capsys)
@@ -205,8 +205,8 @@ def test_the_broad_level_of_a_large_model_is_broadcast(spark, settings, capsys):
     settings({"spark.sql.autoBroadcastJoinThreshold": "20000"})
     points = spark.range(50_000).selectExpr("'gale' AS model_name", "IF(id = 0, NULL, sin(id)) AS lat", "lat AS lon")
     model = materialize(points.withColumn("estimate", F.lit(1.0)))
-    forecasts = spark.range(10**6).selectExpr("string(id % 4) AS model_name", "0D AS lat", "id / 7 AS lon", "1D AS pred_temp_c")
-    plan = plan_of(correction.predict(forecasts, model), capsys)
+    forecasts = spark.range(10**6).selectExpr("string(id % 4) AS model_name", "0D AS lat", "id / 7 AS lon")
+    plan = plan_of(correction.predict(forecasts.withColumn("pred_temp_c", F.lit(1.0)), model), capsys)
     assert count("BroadcastHashJoin", plan) and not re.search(r"hashpartitioning\(model_name#\d+, \d+\)", plan)
 
 
