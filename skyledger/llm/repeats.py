@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import gram_hashes, opens_run, ranges, runs
-from skyledger.llm.documents import broadcast_if_few, document_key, text
+from skyledger.llm.documents import document_key, text
 from skyledger.llm.induced_sort import MAX_LIMIT, sorted_suffixes
 from skyledger.llm.parcels import bucket_count
 from skyledger.llm.spill import Spill
 from skyledger.llm.words import text_bytes
+from skyledger.operators.joins import splittable_lookup
 from skyledger.session import materialize, release, share_code, shared_folder, step_scope
 
 _PIECES = (
@@ -57,7 +58,7 @@ def remove_repeats(
     """
     spans = repeated_spans(docs, length, shard_bytes, crowd_bytes, memory_items)
     listed = spans.groupBy("document").agg(F.expr("sort_array(collect_list(struct(start, end))) AS spans"))
-    rows = _as_bytes(docs).join(broadcast_if_few(listed, spans.count()), "document", "left")
+    rows = _as_bytes(docs).join(listed, "document", "left")
     rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
     kept = F.arrow_udf(_without_spans, "binary")("bytes", "spans")
     return rows.select("document.doc_id", F.length("bytes").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
@@ -78,8 +79,8 @@ def repeated_spans(docs: DataFrame, length: int, shard_bytes: int, crowd_bytes:
             )
         )
         loads = distinct.groupBy("anchor").agg(F.sum("size").alias("load"), F.min("place").alias("origin"))
-        routed = distinct.join(loads, "anchor").select("digest", "size", "copies", "place.*", _route(crowd_bytes))
-        excerpts = materialize(_excerpts(routed))
+        loaded = splittable_lookup(distinct, loads, ["anchor"])
+        excerpts = materialize(_excerpts(loaded.select("digest", "size", "copies", "place.*", _route(crowd_bytes))))
         dealt, total_bytes = _split_crowds(_with_bytes(excerpts, texts), excerpts, length, crowd_bytes)
         search = partial(_search_shard, length=length, folder=shared_folder(spark), memory_items=memory_items)
         shards = dealt.repartition(bucket_count(spark, total_bytes, shard_bytes), "route")
@@ -148,7 +149,7 @@ def _contested(pieces: DataFrame) -> DataFrame:
     """The pieces whose anchor occurs more than once. No window of any other piece can be repeated."""
     anchors = pieces.groupBy("anchor").agg(F.expr("count(*) > 1 OR any(periodic) AS recurs"))
     recurring = materialize(anchors.where("recurs").select("anchor"))
-    contested = materialize(pieces.drop("periodic").join(broadcast_if_few(recurring), "anchor", "left_semi"))
+    contested = materialize(pieces.drop("periodic").join(recurring, "anchor", "left_semi"))
     release(pieces, recurring)
     return contested
 
@@ -169,7 +170,7 @@ def _excerpts(routed: DataFrame) -> DataFrame:
 def _with_bytes(excerpts: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``route``, ``start``, ``pieces`` and ``bytes`` of each excerpt."""
     wanted = excerpts.groupBy("document").agg(F.expr("collect_list(struct(route, start, end, pieces)) AS wanted"))
-    found = texts.join(broadcast_if_few(wanted, excerpts.agg(F.sum(F.size("pieces"))).first()[0] or 0), "document")
+    found = texts.join(wanted, "document")
     cut = found.withColumn("bytes", F.arrow_udf(_slices, "array<binary>")("bytes", "wanted.start", "wanted.end"))
     apart = cut.select(F.inline(F.arrays_zip("wanted", "bytes")))
     return apart.select("wanted.route", "wanted.start", "wanted.pieces", "bytes")
@@ -203,7 +204,7 @@ def _split_crowds(filled: DataFrame, excerpts: DataFrame, length: int, crowd_byt
     )
     counted = windows.groupBy("window").agg(F.sum("copies").alias("total"), F.count("*").alias("places"))
     common = materialize(counted.where(F.col("places") * length > crowd_bytes))
-    windows = windows.join(broadcast_if_few(common), "window", "left").selectExpr(
+    windows = windows.join(common, "window", "left").selectExpr(
         "IF(total IS NULL, xxhash64(window), xxhash64(digest, shift)) AS route",
         "0L AS start",
         f"array(struct(digest, coalesce(total, copies) AS copies, 0L AS start, {length}L AS size, shift)) AS pieces",
