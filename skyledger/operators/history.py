@@ -117,7 +117,7 @@ def _decide_in_place(both: DataFrame, run_ts: datetime, checked: Sequence[str],
         .withColumn("known", F.bool_or(~arrived & values.eqNullSafe(F.col("seen"))).over(key))
         .where(~(arrived & accepted & F.col("known")))
         .withColumns({**stamps, "valid_to": F.when(~arrived & accepted & outdated, now)})
-        .select(*schemas.HISTORY.names, "reason")
+        .select(*schemas.HISTORY.names, F.when(arrived, F.col("reason")).alias("reason"))
     )
 
 

@@ -22,12 +22,14 @@ _FIRST_RUN_TS = f"{RUN_TS} - INTERVAL 1 DAY"
 _KEY = "event_ts_utc, lat, lon, record_type"
 
 
-def _versioned(run_ts: str, landed: str, loaded: str) -> str:
+def _versioned(run_ts: str, arrived: str, own: str) -> str:
+    """The rows that one run versions, if the times of fetches and loads have ``arrived`` and some are its ``own``."""
     return f"""(
-    WITH landed_payloads AS (FROM main.landed_payloads WHERE {landed}),
-    forecasts AS (FROM main.forecasts WHERE {loaded}), {_RUN}
+    WITH landed_payloads AS (FROM main.landed_payloads WHERE {arrived.format("fetched_ts_utc")}),
+    forecasts AS (FROM main.forecasts WHERE {arrived.format("load_ts_utc")}), {_RUN}
     SELECT *, {run_ts} AS load_ts_utc
-    FROM (SELECT DISTINCT event_ts_utc, lat, lon, temp_c, pred_temp_c, record_type FROM placed WHERE {_SUCCEEDS})
+    FROM (SELECT DISTINCT event_ts_utc, lat, lon, temp_c, pred_temp_c, record_type FROM placed)
+    WHERE {_SUCCEEDS} AND EXISTS (FROM accepted WHERE {own})
     QUALIFY count(*) OVER (PARTITION BY {_KEY}) = 1)"""
 
 
@@ -35,8 +37,8 @@ DAILY_RUN_NEXT_DAY = f"""
     SELECT *, md5(concat_ws('-', {_KEY}) || '|' || load_ts_utc) AS scd_id,
         load_ts_utc AS updated_at, load_ts_utc AS valid_from,
         lead(load_ts_utc) OVER (PARTITION BY {_KEY} ORDER BY load_ts_utc) AS valid_to
-    FROM ({_versioned(_FIRST_RUN_TS, f"fetched_ts_utc < {_FIRST_RUN_TS}", f"load_ts_utc < {_FIRST_RUN_TS}")}
-        UNION ALL {_versioned(RUN_TS, f"fetched_ts_utc >= {_FIRST_RUN_TS}", "true")})"""
+    FROM ({_versioned(_FIRST_RUN_TS, "{} < " + _FIRST_RUN_TS, "true")}
+        UNION ALL {_versioned(RUN_TS, "true", f"ingest_ts_utc >= {_FIRST_RUN_TS}")})"""
 
 DAILY_RUN_RESTART = f"""
     WITH {_RUN}
