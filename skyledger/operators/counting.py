@@ -1,4 +1,4 @@
-"""Making a row for each step of a gap, however long the gap is."""
+"""Repeating a row very often, as for each step of a long gap, without leaving it all to one task."""
 
 from __future__ import annotations
 
@@ -14,8 +14,8 @@ def first_steps(rows: DataFrame, name: str, count: Column) -> DataFrame:
 
 
 def later_steps(rows: DataFrame, name: str, count: Column) -> DataFrame:
-    """The rest of ``first_steps``. Blocks are spread over all tasks, since one stray time makes a gap of decades."""
-    starts = F.sequence(F.lit(BLOCK_ROWS), count - 1, F.lit(BLOCK_ROWS))
-    blocks = rows.where(count > BLOCK_ROWS).withColumn(name, F.explode(starts))
+    """The rest of ``first_steps``. Its blocks are spread over all tasks before they are expanded."""
+    starts = F.sequence(F.lit(0), count - 1, F.lit(BLOCK_ROWS))
+    blocks = rows.where(count > BLOCK_ROWS).withColumn(name, F.explode(starts)).where(F.col(name) > 0)
     spread = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     return spread.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + BLOCK_ROWS, count) - 1)))

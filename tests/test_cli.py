@@ -75,6 +75,9 @@ def test_fetched_responses_and_bodies_kept_apart_can_be_run(warehouse, tmp_path)
 )
 def test_maintenance_and_training_write_to_the_warehouse(spark, odd_dir, command, name):
     warehouse = trial_warehouse(spark, odd_dir, SITES, RAW, HOURLY, DAILY, FORECAST, HISTORY)
+    if name == "unify_names":
+        # The sites list every spelling that occurs, which would leave nothing to rename.
+        warehouse.create(SITES)
     version = warehouse.version()
     assert main([command, warehouse.folder.root, name, "--run-time", "2026-04-01"]) == 0
     assert warehouse.version() > version
