@@ -12,19 +12,19 @@ that width within an item is indexed, so a copy of the item always has a window
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import offsets_of, ranges
-from skyledger.llm.documents import valid_text
+from skyledger.llm.documents import broadcast_if_few, document_key, valid_text
 from skyledger.llm.words import Words, plain, shingles, slabs, split_words
-from skyledger.session import share_code
+from skyledger.session import materialize, read_together, share_code
 
 _MATCH = pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int64())])
 _MATCHES = "array<struct<item_id: long, similarity: double, first_word: long>>"
@@ -39,7 +39,7 @@ def find_leaks(
     threshold: float = 0.8,
     radius: int = 11,
     shingle_words: int = 2,
-    block_bytes: int = 2**22,
+    block_bytes: int = 2**20,
 ) -> DataFrame:
     """For each row ``doc_id``, whether it is ``contaminated``, and its ``matches``, one for each item that it holds.
 
@@ -47,35 +47,53 @@ def find_leaks(
     ``first_word``; the earliest wins a tie. Texts and items that are null or have no words match nothing, repeated
     items count once, and an item shorter than a shingle matches as a whole.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, each with its own shingle weights.
+    The corpus is read once for each ``block_bytes`` of the benchmark, and only that block, with its own shingle
+    weights, is broadcast meanwhile. A wide ``radius`` finds more edited copies, at a cost for every item.
     """
-    matches = leaks(benchmark, threshold, radius, shingle_words, block_bytes)
-    found = docs.select("doc_id", matches.alias("matches"))
-    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+    found = _with_matches(docs, benchmark, threshold, radius, shingle_words, block_bytes)
+    return found.select("row.doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, radius: int = 11) -> DataFrame:
+def drop_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    threshold: float = 0.8,
+    radius: int = 11,
+    shingle_words: int = 2,
+    block_bytes: int = 2**20,
+) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    return docs.where(F.size(leaks(benchmark, threshold, radius)) == 0)
+    found = _with_matches(docs, benchmark, threshold, radius, shingle_words, block_bytes)
+    return found.where(F.size("matches") == 0).select("row.*")
 
 
-def leaks(
-    benchmark: DataFrame, threshold: float, radius: int, shingle_words: int = 2, block_bytes: int = 2**22
-) -> Column:
-    """The ``matches`` of ``find_leaks`` as an expression on the column ``text``."""
-    spark = benchmark.sparkSession
+def _with_matches(
+    docs: DataFrame, benchmark: DataFrame, threshold: float, radius: int, shingle_words: int, block_bytes: int
+) -> DataFrame:
+    """Each ``row`` with its ``matches``. Those of all blocks but the first are stored, and joined on at the end."""
+    spark = docs.sparkSession
     share_code(spark)
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
     blocks = 1 + (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes
 
-    def search(block: int) -> Column:
+    def index(block: int) -> Broadcast:
         found = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).distinct().toArrow()
-        found = found.sort_by([("item_id", "ascending"), ("text", "ascending")])
-        index = _Benchmark(found["item_id"].to_pylist(), found["text"].combine_chunks(), shingle_words, radius)
-        shared = spark.sparkContext.broadcast(index)
+        ids, texts = found["item_id"].to_pylist(), found["text"].combine_chunks()
+        return spark.sparkContext.broadcast(_Benchmark(ids, texts, shingle_words, radius))
+
+    def search(shared: Broadcast) -> Column:
         return F.arrow_udf(lambda texts: shared.value.matches(texts, threshold), _MATCHES)(valid_text())
 
-    return reduce(F.concat, map(search, range(blocks)))
+    key, stored = document_key().alias("document"), []
+    for shared in map(index, range(1, blocks)):
+        stored.append(materialize(docs.select(key, F.explode_outer(search(shared)).alias("match")).dropna()))
+        shared.destroy()
+    rows = docs.select(F.struct("*").alias("row"), key, search(index(0)).alias("matches"))
+    if stored:
+        further = read_together(stored).groupBy("document").agg(F.collect_set("match").alias("further"))
+        rows = rows.join(broadcast_if_few(materialize(further)), "document", "left")
+        rows = rows.withColumn("matches", F.concat("matches", F.coalesce("further", F.array())))
+    return rows.select("row", F.sort_array("matches").alias("matches"))
 
 
 class HammingIndex:
@@ -201,7 +219,7 @@ class _Benchmark:
         self.kinds = [_Items(np.flatnonzero(sizes == size), words, size, radius) for size in set(sizes.tolist()) - {0}]
 
     def matches(self, texts: pa.Array, threshold: float) -> pa.Array:
-        """The matches of each text, in the items' order."""
+        """The matches of each text."""
         best = [{} for _ in range(len(texts))]
         for slab in slabs(texts, 2**19):
             words = split_words(plain(texts[slab]))
@@ -209,4 +227,4 @@ class _Benchmark:
                 of_text = best[slab.start + row]
                 if similarity >= threshold and (number not in of_text or similarity > of_text[number][1]):
                     of_text[number] = (self.ids[number], similarity, first_word)
-        return pa.array([[of_text[number] for number in sorted(of_text)] for of_text in best], pa.list_(_MATCH))
+        return pa.array([list(of_text.values()) for of_text in best], pa.list_(_MATCH))

@@ -154,7 +154,8 @@ def _classified(docs: DataFrame, words: int, threshold: float) -> DataFrame:
         rank = F.struct(F.col("doc_id").isNull(), F.struct("doc_id", "digest").alias("first"))
         of_text = rows.where("size > 0").groupBy("digest").agg(F.min(rank).alias("rank"), F.count("*").alias("rows"))
         of_class = of_text.join(labels, "digest").groupBy("label").agg(F.min("rank").alias("class_rank"))
-        ranked = of_text.join(labels.join(of_class, "label"), "digest", "left").where("rows > 1 OR class_rank < rank")
+        class_ranks = splittable_lookup(labels, of_class, ["label"])
+        ranked = of_text.join(class_ranks, "digest", "left").where("rows > 1 OR class_rank < rank")
         firsts = keep(ranked.selectExpr("digest", "nvl(class_rank, rank).first AS first").repartition(join.files))
     joined = rows.join(broadcast_if_few(firsts), "digest", "left")
     return joined.withColumn("first", F.coalesce("first", F.struct("doc_id", "digest")))
@@ -209,7 +210,8 @@ class _PrefixJoin:
     def __init__(self, texts: DataFrame, wanted: DataFrame, rule: _Rule) -> None:
         found, total_shingles = wanted.selectExpr("count(*)", "nvl(sum(size), 0)").first()
         self.rule, self.files = rule, bucket_count(texts.sparkSession, total_shingles, _ENTRIES_PER_TASK)
-        distinct = texts.drop("doc_id").join(broadcast_if_few(wanted, found), "digest").dropDuplicates(["digest"])
+        copies = splittable_lookup(texts.drop("doc_id"), broadcast_if_few(wanted, found), ["digest"])
+        distinct = copies.dropDuplicates(["digest"])
         self.nodes = materialize(distinct.repartition(self.files).withColumn("node", F.monotonically_increasing_id()))
 
     def labels(self) -> DataFrame:

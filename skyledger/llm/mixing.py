@@ -44,7 +44,7 @@ def mixture_rates(
     """
     rates = _drawn(docs, model, targets, total_tokens, max_rate, seed)
     by_domain = F.map_from_arrays(F.array(*map(F.lit, model.domains)).cast("array<string>"), "posterior")
-    rows = docs.select("doc_id", document_key().alias("document")).join(broadcast_if_few(rates), "document")
+    rows = docs.select("doc_id", document_key().alias("document")).join(rates, "document")
     return rows.select("doc_id", "n_tokens", by_domain.alias("posterior"), "rate", "copies")
 
 

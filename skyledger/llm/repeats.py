@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from skyledger.llm.spill import Spill
 from skyledger.llm.words import text_bytes
 from skyledger.operators.joins import splittable_lookup
 from skyledger.session import materialize, release, share_code, shared_folder, step_scope
+from skyledger.sources.folders import Folder
 
 _PIECES = (
     "document struct<doc_id: long, text_hash: long>, start long, size long, "
@@ -82,7 +84,8 @@ def repeated_spans(docs: DataFrame, length: int, shard_bytes: int, crowd_bytes:
         loaded = splittable_lookup(distinct, loads, ["anchor"])
         excerpts = materialize(_excerpts(loaded.select("digest", "size", "copies", "place.*", _route(crowd_bytes))))
         dealt, total_bytes = _split_crowds(_with_bytes(excerpts, texts), excerpts, length, crowd_bytes)
-        search = partial(_search_shard, length=length, folder=shared_folder(spark), memory_items=memory_items)
+        folder = quote(Folder(spark, shared_folder(spark)).root, safe=":/@")
+        search = partial(_search_shard, length=length, folder=folder, memory_items=memory_items)
         shards = dealt.repartition(bucket_count(spark, total_bytes, shard_bytes), "route")
         matches = materialize(shards.mapInArrow(search, "digest binary, first long, end long"))
         covered = pieces.join(matches, "digest").selectExpr("document", "start + first AS start", "start + end AS end")

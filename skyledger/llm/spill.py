@@ -24,7 +24,8 @@ class Spill:
 
     def __init__(self, shared_folder: str, memory_items: int) -> None:
         self.memory_items = memory_items
-        self._address = f"{shared_folder}/spill-{uuid.uuid4().hex}"
+        # Arrow knows Hadoop's ``s3a`` as ``s3``.
+        self._address = f"{shared_folder.replace('s3a://', 's3://', 1)}/spill-{uuid.uuid4().hex}"
         self._names = count()
 
     def __enter__(self) -> Spill:

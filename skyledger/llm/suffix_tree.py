@@ -25,6 +25,7 @@ from skyledger.llm.arrays import mix, offsets_of, ranges, runs, sum_by
 from skyledger.llm.documents import document_key, text
 from skyledger.llm.parcels import bucket_count, bucket_of, pack, sum_entries, unpack
 from skyledger.llm.words import slabs, split_words
+from skyledger.operators.counting import first_steps, later_steps
 from skyledger.session import materialize, share_code, step_scope
 
 _END = 1
@@ -133,10 +134,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, states, counts = _flat(batch)
-            words = batch["word"].to_numpy()
-            copies = shared.value.spread(words, buckets)[row] * shared.value.kept[states]
-            words, states, counts = (np.repeat(column, copies) for column in (words[row], states, counts))
-            yield pack(shared.value.route(words, ranges(0, copies), buckets), word=words, state=states, count=counts)
+            kept = shared.value.kept[states]
+            words, salts = (batch[name].to_numpy()[row[kept]] for name in ("word", "salt"))
+            yield pack(shared.value.route(words, salts, buckets), word=words, state=states[kept], count=counts[kept])
 
     def answer(asked: pa.Table, offered: pa.Table) -> pa.Table:
         keys, *sums = _bucket_scores(shared.value, asked, offered)
@@ -144,7 +144,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         return pa.table(pack(bucket_of(keys, buckets), key=keys, **dict(zip(names, sums))))
 
     asked = rows.drop("doc_id").mapInArrow(ask, "bucket int, word array<long>, state array<int>, key array<long>")
-    offered = model.counts.mapInArrow(offer, _COUNT_PARCELS)
+    offered = _with_every_salt(model, buckets).mapInArrow(offer, _COUNT_PARCELS)
     sums = sum_entries(asked.groupBy("bucket").cogroup(offered.groupBy("bucket")).applyInArrow(answer, _SCORE_PARCELS))
     return rows.drop("text").join(sums, "key").selectExpr(
         "doc_id",
@@ -155,6 +155,15 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def _with_every_salt(model: Model, buckets: int) -> DataFrame:
+    """Each word's counts, once for every bucket that its tokens are spread over. Only states can be busy words."""
+    words = model.tree.context[model.tree.depth == 1]
+    spread = model.tree.spread(words, buckets)
+    busy = model.counts.sparkSession.createDataFrame(pa.table({"word": words, "spread": spread}).filter(spread > 1))
+    rows, salts = model.counts.join(F.broadcast(busy), "word", "left"), F.coalesce("spread", F.lit(1))
+    return first_steps(rows, "salt", salts).unionByName(later_steps(rows, "salt", salts))
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of some texts, and each text's offsets among them."""
     words = split_words(pc.ascii_lower(texts))

@@ -44,9 +44,9 @@ def test_rates_away_from_their_bounds_are_the_least_change_that_meets_the_target
 
 def test_rates_stay_within_their_bounds_and_still_meet_the_targets(spark):
     members, supply = soft_members(spark)
-    rates = fitted_rates(members, [3, 3, 4], 20_000, 3.0)
+    rates = fitted_rates(members, [2, 3, 5], 12_000, 3.0)
     assert rates.min() == 0 and rates.max() <= 3
-    assert supply @ rates == pytest.approx([6000, 6000, 8000], abs=20)
+    assert supply @ rates == pytest.approx([2400, 3600, 6000], abs=12)
 
 
 def test_targets_out_of_reach_are_approached_and_reported(spark, caplog):

@@ -60,7 +60,9 @@ def assert_close(found, expected):
 
 
 @pytest.mark.parametrize("depth, min_share", [(3, 1e-3), (1, 2e-5), (0, 0.5)])
-def test_scores_equal_brute_force(spark, depth, min_share):
+def test_scores_equal_brute_force(spark, monkeypatch, depth, min_share):
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_BUCKET", 1000)
+    monkeypatch.setattr("skyledger.operators.counting.BLOCK_ROWS", 3)
     training = [(number, patterned(number)) for number in range(120)] + odd_rows()
     rows = training[100:] + [(200, patterned(200)), (201, "never seen before")]
     model = suffix_tree.train(as_docs(spark, training), depth, min_share)
