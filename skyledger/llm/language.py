@@ -7,18 +7,17 @@ three bytes, as square roots of their shares, so that texts of any length have n
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
 from heapq import nsmallest
-from itertools import combinations, cycle, pairwise
+from itertools import chain, combinations, cycle, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -104,17 +103,18 @@ def train(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of those rows that have a language and a letter.
 
-    The sample is bounded: the ``rows_per_language`` distinct texts with the lowest hashes are cut into passages of 1 to
-    48 words, and each machine is fitted in a task of its own on at most ``examples_per_side`` passages for each side.
+    The sample is bounded: up to ``rows_per_language`` distinct texts, drawn by hash, are cut into passages of 1 to 48
+    words, and each machine is fitted in a task of its own on about ``examples_per_side`` passages for each side.
     ``cost`` weighs errors against the width of the margin.
     """
     spark = labelled.sparkSession
     share_code(spark)
     usable = labelled.select("lang", valid_text().alias("text")).where(F.col("text").rlike(_LETTER)).dropna()
-    languages = sorted(row.lang for row in usable.select("lang").distinct().limit(MAX_MACHINES + 2).collect())
+    counted = usable.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+    distinct_texts = dict(sorted(counted.limit(MAX_MACHINES + 2).collect()))
     family_of = {language: f"{family} languages" for family, members in families.items() for language in members}
     members = {}
-    for language in languages:
+    for language in distinct_texts:
         members.setdefault(family_of.get(language, language), []).append(language)
     machines = [Machine(None, *pair) for pair in combinations(members, 2)]
     machines += [Machine(family, *pair) for family, names in members.items() for pair in combinations(names, 2)]
@@ -123,11 +123,8 @@ def train(
 
     weights = np.zeros((len(machines), 2**_FEATURE_BITS), np.float32)
     if machines:
-        cut = partial(_passages, most=examples_per_side)
-        passages = _sample(usable, rows_per_language).mapInArrow(cut, "lang string, hash long, text string")
-        rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))
-        roles = _roles(spark, machines, members, examples_per_side)
-        examples = passages.distinct().withColumn("rank", rank).join(roles, "lang").where("rank <= quota")
+        passages = _sampled_passages(usable, distinct_texts, rows_per_language, examples_per_side)
+        examples = passages.join(_roles(spark, machines, members, examples_per_side), "lang").where("rank < quota")
         fitted = examples.groupBy("machine").applyInArrow(lambda rows: _fit(rows, cost), "machine int, weights binary")
         for row in fitted.collect():
             weights[row.machine] = np.frombuffer(row.weights, np.float32)
@@ -203,30 +200,28 @@ def _features(texts: pa.Array) -> _Sparse:
     return _Sparse(np.bincount(rows, minlength=len(texts)), columns, np.sqrt(shares, dtype=np.float32))
 
 
-def _sample(usable: DataFrame, rows: int) -> DataFrame:
-    """The distinct texts with the lowest hashes in each language. Only those few hashes are broadcast."""
-    keyed = usable.withColumn("hash", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    chosen = keyed.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= rows)
-    return keyed.join(F.broadcast(chosen), ["lang", "hash"], "left_semi").select("lang", "text").distinct()
+def _sampled_passages(usable: DataFrame, distinct_texts: dict[str, int], rows: int, most: int) -> DataFrame:
+    """Up to ``most`` passages of each language, with a random ``rank``. Only about ``rows`` texts are shuffled."""
+    population = F.map_from_arrays(F.lit(list(distinct_texts)), F.lit(list(distinct_texts.values())))[F.col("lang")]
+    drawn = usable.where(F.pmod(F.xxhash64("text"), population) < rows).distinct()
 
+    def lowest(count: int, texts: Iterable[str]) -> list[str]:
+        return nsmallest(count, set(texts), key=lambda text: xxhash.xxh64_intdigest(text.encode()))
 
-def _passages(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Cut whole texts into passages of several lengths, so that the machines also learn to judge a few words.
+    def cut(group: pa.Table) -> pa.Table:
+        passages = lowest(most, chain.from_iterable(map(_passages, lowest(rows, group["text"].to_pylist()))))
+        language = pa.repeat(group["lang"][0], len(passages))
+        return pa.table({"lang": language, "rank": np.arange(len(passages)), "text": passages})
 
-    A task hands on only its ``most`` passages with the lowest hashes in each language.
-    """
-    lowest = {}
-    for batch in batches:
-        for language, content in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            words, cuts, lengths = content.split(), [0], cycle(_PASSAGE_WORDS)
-            while cuts[-1] < len(words):
-                cuts.append(cuts[-1] + next(lengths))
-            passages = (" ".join(words[first:end]) for first, end in pairwise(cuts))
-            lowest.setdefault(language, set()).update((xxhash.xxh32_intdigest(one.encode()), one) for one in passages)
-        lowest = {language: set(nsmallest(most, found)) for language, found in lowest.items()}
-    for language, found in lowest.items():
-        yield pa.record_batch([[language] * len(found), *map(list, zip(*found))], ["lang", "hash", "text"])
+    return drawn.groupBy("lang").applyInArrow(cut, "lang string, rank long, text string")
+
+
+def _passages(content: str) -> list[str]:
+    """Cut a whole text into passages of several lengths, so that the machines also learn to judge a few words."""
+    words, cuts, lengths = content.split(), [0], cycle(_PASSAGE_WORDS)
+    while cuts[-1] < len(words):
+        cuts.append(cuts[-1] + next(lengths))
+    return [" ".join(words[first:end]) for first, end in pairwise(cuts)]
 
 
 def _roles(spark: SparkSession, machines: list[Machine], members: dict[str, list[str]], per_side: int) -> DataFrame:
