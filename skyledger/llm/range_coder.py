@@ -160,7 +160,8 @@ def decode_block(block: bytes) -> np.ndarray:
         raise CorruptBlockError("The bytes of a token block do not match its checksum.")
     count, vocabulary, lanes, checksum = _HEADER.unpack_from(body)
     cursor = offsets_of(np.frombuffer(body, "<u2", lanes, _HEADER.size).astype(np.int64))[:-1] + 2
-    words = np.frombuffer(body, "<u4", offset=_HEADER.size + 2 * lanes)
+    # Copied because the words may be unaligned, in which case NumPy would copy them all at every step.
+    words = np.frombuffer(body, "<u4", offset=_HEADER.size + 2 * lanes).copy()
 
     model = _Model(vocabulary, lanes)
     points = words[cursor - 2].astype(np.uint64) << 32 | words[cursor - 1]
