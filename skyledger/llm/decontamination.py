@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import offsets_of, ranges
-from skyledger.llm.documents import broadcast_if_few, document_key, valid_text
+from skyledger.llm.documents import broadcast_if_few, document_key, prepare_workers, valid_text
 from skyledger.llm.words import Words, plain, shingles, slabs, split_words
-from skyledger.session import materialize, read_together, share_code
+from skyledger.session import materialize, read_together
 
 _MATCH = pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int64())])
 _MATCHES = "array<struct<item_id: long, similarity: double, first_word: long>>"
@@ -72,7 +72,7 @@ def _with_matches(
 ) -> DataFrame:
     """Each ``row`` with its ``matches``. Those of all blocks but the first are stored, and joined on at the end."""
     spark = docs.sparkSession
-    share_code(spark)
+    prepare_workers(spark)
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
     blocks = 1 + (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes
 

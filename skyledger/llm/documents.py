@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.session import share_code
+
 BROADCAST_ROWS = 500_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers find this package, and send them small batches unless the session has chosen their size.
+
+    An executor holds several copies of each batch outside its heap, and batches of texts reach any limit.
+    """
+    share_code(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "15m")
+
 
 def text() -> Column:
     """The document's text, empty where it is null."""

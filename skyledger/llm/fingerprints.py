@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import GOLDEN, gram_hashes, mix, ranges, runs
-from skyledger.session import share_code
+from skyledger.llm.documents import prepare_workers
 
 PICKS = 2
 
@@ -35,7 +35,7 @@ def fingerprint(text: Column, k: int = 8, picks: int = PICKS, tuples: int = 128)
     Equal texts have equal fingerprints, and a null text has that of the empty one. A text shorter than ``k`` is one
     k-mer, and one with fewer k-mers than ``picks`` has them all in each tuple.
     """
-    share_code(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def sketch(texts: pa.Array) -> pa.Array:
         signatures = (signature(content or b"", k, picks, tuples) for content in texts.to_pylist())

@@ -26,12 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import offsets_of, opens_run, sum_by
-from skyledger.llm.documents import broadcast_if_few, text
+from skyledger.llm.documents import broadcast_if_few, prepare_workers, text
 from skyledger.llm.parcels import bucket_count, bucket_of, pack, sum_entries, unpack
 from skyledger.llm.words import shingles, slabs, split_words
 from skyledger.operators.graph import connected_components
 from skyledger.operators.joins import splittable_lookup
-from skyledger.session import materialize, share_code, step_scope
+from skyledger.session import materialize, step_scope
 
 _ENTRIES_PER_TASK = 2**21
 _SHARED = 0
@@ -139,7 +139,7 @@ def _prepare(
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1.")
     rule = _Rule(words, Fraction(threshold).limit_denominator(10**6))
-    share_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), _digest().alias("digest"), text().alias("text"))
     set_size = F.arrow_udf(lambda batch: pa.array(np.diff(shingle_sets(batch, words)[1])), "long")
     rows = store(texts.select("doc_id", "digest", set_size("text").alias("size")))

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.llm.arrays import runs
-from skyledger.llm.documents import broadcast_if_few, valid_text
+from skyledger.llm.documents import broadcast_if_few, prepare_workers, valid_text
 from skyledger.llm.words import plain, slabs, split_words, text_bytes
-from skyledger.session import share_code, small_frame
+from skyledger.session import small_frame
 
 UNDETERMINED = "und"
 
@@ -108,7 +108,7 @@ def train(
     ``cost`` weighs errors against the width of the margin.
     """
     spark = labelled.sparkSession
-    share_code(spark)
+    prepare_workers(spark)
     usable = labelled.select("lang", valid_text().alias("text")).where(F.col("text").rlike(_LETTER)).dropna()
     counted = usable.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
     distinct_texts = dict(sorted(counted.limit(MAX_MACHINES + 2).collect()))
@@ -152,7 +152,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
-    share_code(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
     return F.arrow_udf(lambda texts: shared.value.predict(texts), "lang_pred string, score double")(valid_text())
 

@@ -24,13 +24,13 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import gram_hashes, opens_run, ranges, runs
-from skyledger.llm.documents import document_key, text
+from skyledger.llm.documents import document_key, prepare_workers, text
 from skyledger.llm.induced_sort import MAX_LIMIT, sorted_suffixes
 from skyledger.llm.parcels import bucket_count
 from skyledger.llm.spill import Spill
 from skyledger.llm.words import text_bytes
 from skyledger.operators.joins import splittable_lookup
-from skyledger.session import materialize, release, share_code, shared_folder, step_scope
+from skyledger.session import materialize, release, shared_folder, step_scope
 from skyledger.sources.folders import Folder
 
 _PIECES = (
@@ -71,7 +71,7 @@ def repeated_spans(docs: DataFrame, length: int, shard_bytes: int, crowd_bytes:
     if not 1 <= length <= MAX_LIMIT:
         raise ValueError(f"length must lie between 1 and {MAX_LIMIT}.")
     spark = docs.sparkSession
-    share_code(spark)
+    prepare_workers(spark)
     texts = _as_bytes(docs).where(F.length("bytes") >= length)
     with step_scope(spark) as keep:
         pieces = _contested(materialize(texts.mapInArrow(partial(_cut_pieces, length=length), _PIECES)))

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import mix, offsets_of, ranges, runs, sum_by
-from skyledger.llm.documents import document_key, text
+from skyledger.llm.documents import document_key, prepare_workers, text
 from skyledger.llm.parcels import bucket_count, bucket_of, pack, sum_entries, unpack
 from skyledger.llm.words import slabs, split_words
 from skyledger.operators.counting import first_steps, later_steps
-from skyledger.session import materialize, share_code, step_scope
+from skyledger.session import materialize, step_scope
 
 _END = 1
 _SLAB_BYTES = 2**23
@@ -96,7 +96,7 @@ def train(
     ``2 * depth / min_share`` entries.
     """
     spark = docs.sparkSession
-    share_code(spark)
+    prepare_workers(spark)
     texts = docs.select(text().alias("text"))
     with step_scope(spark) as keep:
         tree = _candidate_tree(texts, depth, min_share)
@@ -117,7 +117,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     empty text is one end mark.
     """
     spark = docs.sparkSession
-    share_code(spark)
+    prepare_workers(spark)
     rows = docs.select("doc_id", F.xxhash64(document_key()).alias("key"), text().alias("text"))
     expected = (rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_TOKEN)).first()[0] or 0) // _BYTES_PER_TOKEN
     buckets = bucket_count(spark, max(expected, int(model.tree.kinds.sum())), _TOKENS_PER_BUCKET)

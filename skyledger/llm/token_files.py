@@ -22,11 +22,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import offsets_of
-from skyledger.llm.documents import broadcast_if_few, valid_text
+from skyledger.llm.documents import broadcast_if_few, prepare_workers, valid_text
 from skyledger.llm.range_coder import decode_block, encode_block
 from skyledger.llm.tokenizing import Encoder, job_encoder
 from skyledger.llm.words import slabs
-from skyledger.session import share_code
 
 _BLOCKS = "part int, offset long, doc_ids array<long>, lengths array<long>, payload binary"
 _PARTS = "part int, part_start long"
@@ -45,7 +44,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
     their text. A block is closed once it has ``block_ids`` ids; it holds whole documents, however long.
     """
     spark = docs.sparkSession
-    share_code(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +78,7 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
     Gives for each document ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``, ``ids_crc32``
     (of its ids as little-endian unsigned 32-bit integers) and, if asked for, the ``ids``.
     """
-    share_code(spark)
+    prepare_workers(spark)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
