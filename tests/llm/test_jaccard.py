@@ -3,10 +3,12 @@
 import re
 from itertools import combinations
 
+import duckdb
 import pytest
 
 from skyledger.llm import jaccard, queries
-from tests.llm.corpus import as_docs, as_folder, edited, in_order, odd_rows, prose, stored_rows
+from skyledger.llm.queries_sql import NEAR_DUPLICATES
+from tests.llm.corpus import as_docs, as_folder, edited, in_order, odd_rows, prose
 
 
 def shingle_set(text, size):
@@ -86,9 +88,11 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert in_order(kept.select("doc_id")) == in_order(zip(expected))
 
 
-def test_the_query_equals_brute_force(spark, data_root):
-    folder = data_root / "sf0.001"
-    assert in_order(queries.near_duplicates(spark, folder)) == brute_force(stored_rows(folder), 3, 90)
+def test_the_query_matches_its_sql(spark, data_dir):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        expected = connection.sql(NEAR_DUPLICATES).fetchall()
+    assert in_order(queries.near_duplicates(spark, data_dir)) == in_order(expected)
 
 
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
