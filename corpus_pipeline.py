@@ -1,4 +1,8 @@
-"""From raw documents to training shards in five stages, each of which works on all that the one before it kept."""
+"""From raw documents to training shards in five stages, each of which works on all that the one before it kept.
+
+Every stage judges whole texts, takes a null text as an empty one, and turns an empty table into an empty one. Rows keep
+all their columns, whatever their names; only sharding adds some, in place of any that are named like its own.
+"""
 
 from __future__ import annotations
 
