@@ -7,6 +7,7 @@ learns how much of today's departure from the usual carries over into tomorrow.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,7 @@ from skyledger.functions.times import DAY, date_of, interval, moment
 from skyledger.functions.values import clamp, is_finite, total
 from skyledger.learning.quality import report_quality
 from skyledger.operators.forecasts import last_observed, observed_temps
+from skyledger.operators.joins import with_group_totals
 from skyledger.operators.skew import by_key, grouping
 from skyledger.plans.transform import add_forecasts
 from skyledger.schemas import POINT, REAL, TEXT, columns
@@ -42,10 +44,11 @@ _LARGEST_DEPARTURE_C = 10.0
 
 def cases(hourly: DataFrame) -> DataFrame:
     """One case per actual: the time a day later, what was known by the midnight between, and the outcome."""
-    return by_key(observed_temps(hourly), POINT, lambda temps: _cases_of(last_observed(temps)))
+    return by_key(observed_temps(hourly), POINT, _cases_of, partial(_cases_of, busy=True))
 
 
-def _cases_of(actuals: DataFrame) -> DataFrame:
+def _cases_of(temps: DataFrame, busy: bool = False) -> DataFrame:
+    actuals = last_observed(temps)
     point = grouping(actuals, *POINT)
     temp = F.when(is_finite("temp_c"), F.col("temp_c"))
     time_of_day = F.col("obs_ts_utc") - F.col("date").cast("timestamp_ntz")
@@ -64,17 +67,21 @@ def _cases_of(actuals: DataFrame) -> DataFrame:
         .withColumn("usual", F.expr("nvl(IF(days > 3, (summed - extremes) / (days - 2), summed / days), 0)"))
         .withColumn("departure", clamp(F.col("temp_c") - F.col("usual"), _LARGEST_DEPARTURE_C))
     )
-    day = Window.partitionBy(*point, "date")
     lateness = F.exp(F.hour("obs_ts_utc") / 1.5)
-    return hours.select(
+    of_day = {
+        "day_departure": F.avg("departure"),
+        "late_departures": F.sum(lateness * F.col("departure")),
+        "lateness": F.sum(lateness),
+    }
+    return with_group_totals(hours, [*POINT, "date"], of_day, busy).select(
         (F.col("obs_ts_utc") + interval(DAY)).alias("forecast_ts_utc"),
         F.date_add("date", 1).cast("timestamp_ntz").alias("issued_ts_utc"),
         *POINT,
         F.col("temp_c").alias("baseline_temp_c"),
         "usual",
         "departure",
-        F.avg("departure").over(day).alias("day_departure"),
-        (F.sum(lateness * F.col("departure")).over(day) / F.sum(lateness).over(day)).alias("evening_departure"),
+        "day_departure",
+        F.expr("late_departures / lateness AS evening_departure"),
         "outcome",
     )
 

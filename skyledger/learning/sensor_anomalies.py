@@ -43,6 +43,7 @@ IMPOSSIBLE_SCORE = 10.0
 _LARGEST_JUMP = 8
 _PRIOR_REPEAT_SHARE = 0.1
 _PRIOR_HOURS = 24
+_SERIES = ["location_name", "past_the_hour"]
 
 
 def _jump(name: str) -> Column:
@@ -55,26 +56,27 @@ def _jump(name: str) -> Column:
 def features(hourly: DataFrame) -> DataFrame:
     """The hours after corrections, each with its ``<measure>_jump`` columns and its ``run_length``.
 
+    Only readings whole hours apart are compared, so a window holds one week of hours however often a location reports.
     A run that crosses the edges of weekly blocks is put together from one row for each of its pieces.
     """
-    piece = ["location_name", "block", "run"]
+    piece = [*_SERIES, "block", "run"]
     hours = materialize(_features_by_block(hourly))
     pieces = hours.where("at_edge").select(*piece, "run_length").distinct()
-    whole_run = F.count_if(F.col("run") > 0).over(Window.partitionBy("location_name").orderBy("block", "run"))
-    whole_length = F.sum("run_length").over(Window.partitionBy("location_name", "whole_run"))
+    whole_run = F.count_if(F.col("run") > 0).over(Window.partitionBy(*_SERIES).orderBy("block", "run"))
+    whole_length = F.sum("run_length").over(Window.partitionBy(*_SERIES, "whole_run"))
     joined = pieces.withColumn("whole_run", whole_run).withColumn("whole_length", whole_length)
     crossing = materialize(joined.where("whole_length > run_length").select(*piece, "whole_length"))
     return (
         hours.join(crossing, piece, "left")
         .withColumn("run_length", F.coalesce("whole_length", "run_length"))
-        .drop("block", "run", "at_edge", "whole_length")
+        .drop("past_the_hour", "block", "run", "at_edge", "whole_length")
     )
 
 
 @per_location
 def _features_by_block(hourly: DataFrame) -> DataFrame:
     """Runs are numbered within their block; number 0 carries on the last one of the block before."""
-    block = ["location_name", "block"]
+    block = [*_SERIES, "block"]
     in_order = Window.partitionBy(*block).orderBy("micros")
     neighbours = {
         f"{name}_{side}": F.max(name).over(in_order.rangeBetween(offset, offset))
@@ -84,13 +86,14 @@ def _features_by_block(hourly: DataFrame) -> DataFrame:
     readings = current_hours(hourly.select(*HOUR_KEY, *MEASURES, "load_ts_utc"))
     return (
         in_overlapping_blocks(readings, margin_hours=1)
+        .withColumn("past_the_hour", F.pmod("micros", HOUR_MICROS))
         .withColumns(neighbours)
         .where("at_home")
         .withColumn("repeats", F.col("temp_c") == F.col("temp_c_before"))
         .withColumn("run", F.count_if(~F.col("repeats").eqNullSafe(True)).over(in_order))
         .withColumn("run_length", F.count("*").over(Window.partitionBy(*block, "run")))
         .withColumn("at_edge", F.col("run").isin(0, F.max("run").over(Window.partitionBy(*block))))
-        .select(*HOUR_KEY, *MEASURES, "block", "run", "at_edge", "repeats", "run_length", *map(_jump, MEASURES))
+        .select(*block, "obs_ts_utc", *MEASURES, "run", "at_edge", "repeats", "run_length", *map(_jump, MEASURES))
     )
 
 

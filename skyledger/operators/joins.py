@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.values import all_present
-from skyledger.operators.skew import BusyKeys, busy_keys
+from skyledger.operators.skew import BusyKeys, busy_keys, grouping
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,6 +27,15 @@ def splittable_lookup(rows: DataFrame, unique: DataFrame, keys: Sequence[str], h
     return join_null_safe(rows, unique.where(all_present(*keys)), keys, how)
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], busy: bool) -> DataFrame:
+    """Add aggregates over all rows with the same complete key: by a window, or by a join if groups may be ``busy``."""
+    if busy:
+        groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+        return splittable_lookup(rows, groups, keys)
+    group = Window.partitionBy(grouping(rows, *keys))
+    return rows.withColumns({name: total.over(group) for name, total in totals.items()})
+
+
 def lookup(
     rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "inner", busy: BusyKeys | None = None
 ) -> DataFrame:

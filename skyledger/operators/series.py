@@ -7,6 +7,7 @@ calendar, not with how often a busy location is loaded again.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from skyledger.functions.times import HOUR, MICROSECOND, interval, step_number,
 from skyledger.functions.values import first_match, rows_having
 from skyledger.operators.counting import first_steps, later_steps
 from skyledger.operators.hourly import HOUR_KEY
+from skyledger.operators.joins import with_group_totals
 from skyledger.operators.ranking import newest_value, newest_values
-from skyledger.operators.skew import per_location
+from skyledger.operators.skew import by_key, per_location
 from skyledger.schemas import MEASURES
 
 # The lowest and highest value that each measure can really have.
@@ -92,7 +94,6 @@ def in_overlapping_blocks(readings: DataFrame, margin_hours: int, block_hours: i
     )
 
 
-@per_location
 def quality_flags(hourly: DataFrame, spike_c: float = 10.05, stuck_hours: int = 6) -> DataFrame:
     """One row for each reading and each flag that it earns.
 
@@ -100,16 +101,26 @@ def quality_flags(hourly: DataFrame, spike_c: float = 10.05, stuck_hours: int =
     - ``spike``: a temperature more than ``spike_c`` above, or below, both of those an hour before and after.
     - ``stuck``: one of ``stuck_hours`` or more equal temperatures in direct succession, an hour apart.
     """
-    temp, micros = F.col("temp_c"), F.col("micros")
-    block = ["location_name", "block", "has_temp"]
+    flags = partial(_quality_flags, spike_c=spike_c, stuck_hours=stuck_hours)
+    return by_key(hourly, ["location_name"], flags, partial(flags, busy=True))
+
+
+def _quality_flags(hourly: DataFrame, spike_c: float, stuck_hours: int, busy: bool = False) -> DataFrame:
+    """A window holds only readings whole hours apart. Whether others lie between two follows from their hours' ends."""
+    temp, time = F.col("temp_c"), F.col("obs_ts_utc")
+    block = ["location_name", "block", "past_the_hour"]
     in_order = Window.partitionBy(*block).orderBy("micros")
 
     def above(hours: int) -> Column:
         return temp - F.max(temp).over(in_order.rangeBetween(hours * HOUR_MICROS, hours * HOUR_MICROS))
 
-    repeats = (F.lag(temp).over(in_order) == temp) & (micros - F.lag(micros).over(in_order) == HOUR_MICROS)
+    ends = {"first": F.min(F.when(temp.isNotNull(), time)), "last": F.max(F.when(temp.isNotNull(), time))}
+    settled = _with_hour_number(newest_values(hourly, HOUR_KEY, MEASURES))
+    follows_directly = (time == F.col("first")) & (F.lag("last").over(in_order) == time - interval(HOUR))
+    repeats = follows_directly & (F.lag(temp).over(in_order) == temp)
     readings = (
-        in_overlapping_blocks(newest_values(hourly, HOUR_KEY, MEASURES), stuck_hours)
+        in_overlapping_blocks(with_group_totals(settled, ["location_name", "hour"], ends, busy), stuck_hours)
+        .withColumn("past_the_hour", F.pmod("micros", HOUR_MICROS))
         .withColumn("has_temp", temp.isNotNull())
         .withColumns({"rise": above(-1), "fall": above(1), "starts_run": ~repeats.eqNullSafe(True)})
         .withColumn("run", F.count_if("starts_run").over(in_order))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.queries.common import trial_warehouse
 from skyledger.session import new_shared_path
+from skyledger.sources.folders import Folder
 from skyledger.sources.tables import FORECAST, HOURLY, RAW, TEMP_TRENDS, Table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import forecasts, observations, payloads
@@ -15,7 +16,11 @@ from skyledger.streaming.replay import replay
 
 def _replayed(spark: SparkSession, data_dir: str, job: Job, *starting_tables: Table) -> Warehouse:
     warehouse = trial_warehouse(spark, data_dir, *starting_tables)
-    replay(job, warehouse, data_dir, new_shared_path(spark, "inbox"))
+    inbox = Folder(spark, new_shared_path(spark, "inbox"))
+    try:
+        replay(job, warehouse, data_dir, inbox.root)
+    finally:
+        inbox.remove()
     return warehouse
 
 

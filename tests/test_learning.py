@@ -20,6 +20,7 @@ from skyledger.learning import (
     sensor_anomalies,
 )
 from skyledger.learning.quality import stored_quality
+from skyledger.operators.skew import BUSY_KEY_ROWS
 from skyledger.queries import models
 from skyledger.queries.common_sql import ACTUALS, ARCHIVE, OBS, newest
 from skyledger.queries.models_sql import LATER_ISSUES, LATER_VOTES, NEXT_DAY_CASES, RAIN_DAYS
@@ -280,3 +281,15 @@ def test_a_small_group_gets_a_band_between_its_own_and_the_overall_one(spark):
     bands = intervals.fit(frame(spark, examples).selectExpr("*", "10D AS temp_c"))
     expected = {None: 0, "steady": 0, **{name: 4 * sizes[name] / (sizes[name] + 30) for name in "abcd"}}
     assert dict(values(bands, "model_name", "above")) == pytest.approx(expected)
+
+
+def test_readings_between_the_hours_do_not_break_a_stuck_run(spark):
+    hours = [obs(at(hour), 5.0) for hour in range(10)] + [obs(at(hour + 0.5), hour / 10) for hour in range(10)]
+    assert values(sensor_anomalies.features(frame(spark, hours)), "run_length") == [1] * 10 + [10] * 10
+
+
+def test_a_busy_point_gets_the_same_next_day_cases(spark, odd_dir, settings):
+    hourly = read_input(spark, odd_dir, "hourly_obs")
+    ordinary = next_day.cases(hourly).toArrow()
+    settings({BUSY_KEY_ROWS: "3"})
+    assert_same_rows(next_day.cases(hourly).toArrow(), ordinary)

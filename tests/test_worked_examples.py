@@ -173,7 +173,7 @@ example(
     ],
     hourly_obs=[obs(at(0), 0.0), obs(at(7), 99.0), obs(at(7.5), 14.0, load_ts_utc=at(9)), obs(at(15), 1.0)],
 )
-# Exactly 10.05 is no spike, five equal readings are not stuck, and the ends of a range are possible.
+# Exactly 10.05 is no spike, nor are five equal readings stuck, or six with another between. A range holds its ends.
 example(
     "hourly_quality_flags",
     "obs_ts_utc measure flag",
@@ -184,6 +184,7 @@ example(
     ],
     hourly_obs=[
         *(obs(at(hour), temp) for hour, temp in enumerate([0, 10.05, 0, 10.06, 0, *[1] * 5, *[2] * 6])),
+        *(obs(at(hour)) for hour in [20, 21, 22, 22.5, 23, 24, 25]),
         obs(at(30), 60.0, rel_humidity_pct=100.0),
         obs(at(31), None, rel_humidity_pct=100.1),
     ],
