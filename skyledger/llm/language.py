@@ -41,10 +41,13 @@ FAMILIES = {
     "uralic": ["et", "fi", "hu"],
 }
 
-# A model has at most this many machines of 256 KB each, which bounds its broadcast.
-MAX_MACHINES = 2000
+# A model has at most this many machines of 512 KB each, which bounds its broadcast.
+MAX_MACHINES = 1000
 
-_FEATURE_BITS = 16
+# Words and runs of three bytes are hashed into the lower half of the features; each pair of bytes has its own above.
+_FEATURE_BITS = 17
+_FIRST_PAIR = 2**16
+_FITTED = "machine int, weights binary, seen binary"
 _LETTER = r"\pL"
 _PASSAGE_WORDS = (1, 2, 4, 8, 16, 48)
 _MARGIN_TO_LOGIT = 4
@@ -60,11 +63,12 @@ class Machine(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages of each family, the machines, and one row of feature weights for each machine."""
+    """The languages of each family, the machines, each one's feature weights, and the features ``seen`` by any."""
 
     families: dict[str, list[str]]
     machines: list[Machine]
     weights: np.ndarray
+    seen: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The ``lang_pred`` and ``score`` of each text."""
@@ -72,6 +76,7 @@ class LanguageModel:
         for slab in slabs(texts) if self.families else []:
             features = _features(texts[slab])
             family_of, sureness = self._tournament(None, list(self.families), features)
+            sureness *= self._familiarity(features)
             for number, (family, members) in enumerate(self.families.items()):
                 rows = np.flatnonzero(family_of == number)
                 winners, within = self._tournament(family, members, features.of(family_of == number))
@@ -80,6 +85,11 @@ class LanguageModel:
         languages[letterless], scores[letterless] = UNDETERMINED, 0
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["lang_pred", "score"])
 
+    def _familiarity(self, features: _Sparse) -> np.ndarray:
+        """The share of each text's byte pairs that occurred in training. Margins say nothing about the others."""
+        shares, is_pair = features._replace(values=features.values**2), np.arange(len(self.seen)) >= _FIRST_PAIR
+        return shares.times(is_pair & self.seen) / np.maximum(shares.times(is_pair), 1e-9)
+
     def _tournament(self, family: str | None, names: list[str], features: _Sparse) -> tuple[np.ndarray, np.ndarray]:
         """Who wins most duels, and how sure its closest duel is. That, and then the name, breaks a tie."""
         wins = np.zeros((len(names), len(features.lengths)))
@@ -122,26 +132,29 @@ def train(
         raise ValueError(f"These languages need more than {MAX_MACHINES} machines; group more of them into families.")
 
     weights = np.zeros((len(machines), 2**_FEATURE_BITS), np.float32)
+    seen = np.full(2**_FEATURE_BITS, not machines)
     if machines:
         passages = _sampled_passages(usable, distinct_texts, rows_per_language, examples_per_side)
         examples = passages.join(_roles(spark, machines, members, examples_per_side), "lang").where("rank < quota")
-        fitted = examples.groupBy("machine").applyInArrow(lambda rows: _fit(rows, cost), "machine int, weights binary")
+        fitted = examples.groupBy("machine").applyInArrow(lambda rows: _fit(rows, cost), _FITTED)
         for row in fitted.collect():
             weights[row.machine] = np.frombuffer(row.weights, np.float32)
-    return LanguageModel(members, machines, weights)
+            seen |= np.frombuffer(row.seen, bool)
+    return LanguageModel(members, machines, weights, seen)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row ``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1, judged from its whole text alone.
 
-    The score is the product of how sure the two steps are, so two coin tosses give 0.25. A text that is null or has
-    no letter is ``und`` with score 0, as is every text if the model has learned no language.
+    The score is the product of how sure the two steps are and how familiar the text's spelling is. So a mix of known
+    languages scores about 0.25 or more, and an unknown script about 0. A text that is null or has no letter
+    is ``und`` with score 0, as is every text if the model has learned no language.
     """
     predicted = docs.select("doc_id", _prediction(docs.sparkSession, model).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.15) -> DataFrame:
     """The rows, with all their columns, that ``identify`` gives a language with a score above ``min_score``.
 
     A model without languages has no grounds to reject a text, unless that has no letter.
@@ -185,14 +198,14 @@ def _features(texts: pa.Array) -> _Sparse:
     space, nothing = (pa.scalar(filler, pa.large_string()) for filler in (" ", ""))
     padded = pc.binary_join_element_wise(space, plain(texts), space, nothing)
     data, offsets = text_bytes(padded)
-    row_keys = (np.arange(len(texts)) << _FEATURE_BITS).astype(np.uint32 if len(texts) < 2**16 else np.uint64)
+    row_keys = (np.arange(len(texts)) << _FEATURE_BITS).astype(np.uint32 if len(texts) < 2**15 else np.uint64)
     row_of_byte, wide, blank = np.repeat(row_keys, np.diff(offsets)), data.astype(np.uint32), data == 32
     # Runs with two spaces in a row say nothing, and they include all that span two texts.
     pairs, useful = wide[:-1] << 8 | wide[1:], ~(blank[:-1] & blank[1:])
     words = split_words(padded)
     keys = [np.repeat(row_keys, np.diff(words.offsets)) | words.hashes.astype(np.uint16)]
-    for grams, wanted in ((pairs, useful), (pairs[:-1] << 8 | wide[2:], useful[:-1] & useful[1:])):
-        keys.append((row_of_byte[: len(grams)] | grams * np.uint32(2654435761) >> 32 - _FEATURE_BITS)[wanted])
+    triples = (pairs[:-1] << 8 | wide[2:]) * np.uint32(2654435761) >> 16
+    keys += [(row_of_byte[:-1] | _FIRST_PAIR | pairs)[useful], (row_of_byte[:-2] | triples)[useful[:-1] & useful[1:]]]
     keys = np.sort(np.concatenate(keys))
     starts, counts = runs(keys)
     rows, columns = np.divmod(keys[starts].astype(np.int64), 2**_FEATURE_BITS)
@@ -256,7 +269,8 @@ def _fit(examples: pa.Table, cost: float) -> pa.Table:
         while loss(weights + step) > current:
             step /= 2
         weights += step
-    return pa.table({"machine": examples["machine"][:1], "weights": [weights.astype(np.float32).tobytes()]})
+    fitted = {"weights": weights.astype(np.float32), "seen": np.bincount(features.columns, minlength=len(weights)) > 0}
+    return pa.table({"machine": examples["machine"][:1], **{name: [value.tobytes()] for name, value in fitted.items()}})
 
 
 def _solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:

@@ -42,9 +42,10 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
 
 
 def test_letterless_and_foreign_texts_are_dropped(spark, model):
-    rows = [(1, prose(1, 30, "de")), (2, None), (3, "12 34"), (4, "Съешь же ещё этих мягких французских булок")]
-    kept = language.drop_unidentified(as_docs(spark, rows), model, min_score=0.6)
-    assert in_order(kept) == in_order(as_docs(spark, rows[:1]))
+    known = [(1, prose(1, 30, "de")), (2, " ".join(prose(2, 30, lang) for lang in SYLLABLES))]
+    others = [(3, None), (4, "12 34"), (5, "Съешь же ещё этих мягких французских булок"), (6, "日本語のテキスト")]
+    kept = language.drop_unidentified(as_docs(spark, known + others), model)
+    assert in_order(kept) == in_order(as_docs(spark, known))
 
 
 def test_a_family_of_three_holds_a_tournament(spark):
