@@ -16,7 +16,7 @@ from skyledger.session import materialize, new_shared_path, release, step_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or fit none of the languages that the rows' own ``lang`` teaches.
+    """Drop texts that are null, have no letter or are spelled like none of the languages that ``lang`` teaches.
 
     A row's own ``lang`` may be null. If all are, there is nothing to tell apart, and only texts without a letter go.
     """
