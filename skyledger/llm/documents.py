@@ -15,9 +15,11 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 def prepare_workers(spark: SparkSession) -> None:
     """Let Python workers find this package, and send them small batches unless the session has chosen their size.
 
-    An executor holds several copies of each batch outside its heap, and batches of texts reach any limit.
+    An executor holds several copies of each batch outside its heap, and batches of texts reach any limit. For the
+    same reason Arrow shares NumPy's allocator, as each allocator holds on to the most that it has ever needed.
     """
     share_code(spark)
+    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "15m")
 

@@ -169,7 +169,7 @@ def _possible_partners(texts: DataFrame, rows: DataFrame, rule: _Rule) -> DataFr
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for slab in slabs(batch["text"], 2**23):
+            for slab in slabs(batch["text"], 2**22):
                 hashes, offsets = shingle_sets(batch["text"][slab], rule.words)
                 hashes, owners = _sole_owners(hashes, np.repeat(batch["owner"][slab].to_numpy(), np.diff(offsets)))
                 yield pack(bucket_of(hashes, buckets), shingle=hashes, owner=owners)

@@ -6,6 +6,8 @@ all its entries for one bucket as a single row of arrays, a *parcel*, and Spark
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -40,6 +42,12 @@ def unpack(parcels: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [pc.list_flatten(parcels[name]).to_numpy() for name in names]
 
 
+def unpack_in_parts(parcels: pa.Table, *names: str, entries: int = 2**17) -> Iterator[list[np.ndarray]]:
+    """Like ``unpack``, a few parcels at a time, so that the bucket is not held twice."""
+    before = offsets_of(pc.list_value_length(parcels[names[0]]).to_numpy())[:-1]
+    return (unpack(parcels.slice(first, count), *names) for first, count in zip(*runs(before // entries)))
+
+
 def sum_entries(parcels: DataFrame) -> DataFrame:
     """One plain row for each key, which is the parcels' first array, with the sums of their other arrays."""
     fields = [StructField(field.name, field.dataType.elementType) for field in parcels.drop("bucket").schema]

@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import mix, offsets_of, ranges, runs, sum_by
 from skyledger.llm.documents import document_key, prepare_workers, text
-from skyledger.llm.parcels import bucket_count, bucket_of, pack, sum_entries, unpack
+from skyledger.llm.parcels import bucket_count, bucket_of, pack, sum_entries, unpack, unpack_in_parts
 from skyledger.llm.words import slabs, split_words
 from skyledger.operators.counting import first_steps, later_steps
 from skyledger.session import materialize, step_scope
 
 _END = 1
-_SLAB_BYTES = 2**23
+_SLAB_BYTES = 2**22
 _TOKENS_PER_BUCKET = 3 * 2**20
 _BYTES_PER_TOKEN = 6
 _COUNT_PARCELS = "bucket int, word array<long>, state array<int>, count array<long>"
@@ -311,9 +311,7 @@ def _bucket_scores(tree: Tree, asked: pa.Table, offered: pa.Table) -> list[np.nd
     own_weight = 1 / np.maximum(tree.total + trust, 1)
 
     parts = [[np.empty(0, np.int64)] * 4 + [np.empty(0)] * 2]
-    asking = unpack(asked, "word", "state", "key")
-    for first in range(0, len(asking[0]), 2**17):
-        words, states, keys = (column[first : first + 2**17] for column in asking)
+    for words, states, keys in unpack_in_parts(asked, "word", "state", "key"):
         codes = vocabulary.get_indexer(words)
         base = (word_counts[codes] + 1) / (tree.total[0] + tree.kinds[0] + 1)
         chances, left = np.zeros(len(words)), np.ones(len(words))
