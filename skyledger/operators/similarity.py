@@ -97,6 +97,7 @@ def _search(askers: DataFrame, offered: DataFrame, count: int, bucket_rows: int)
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = rows.join(sizes, "cell").withColumn(own, F.pmod(F.xxhash64("location_name"), f"{own}s"))
         copied = placed.withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
+        # Aliases make the columns of the two sides distinct, although both take some from ``sizes``.
         return copied.select(*(F.col(name).alias(name) for name in ["location_name", "profile", *keys]))
 
     def search(asking: pd.DataFrame, bucket: pd.DataFrame) -> pd.DataFrame:
