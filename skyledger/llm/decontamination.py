@@ -180,7 +180,7 @@ class _Items:
         return self.common_weights[self.common.get_indexer(hashes)]
 
     def candidates(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
-        """The text, item, first word and exact similarity of each item-sized window with a close fingerprint.
+        """Each text and item with close fingerprints, and the first word and exact similarity of their best window.
 
         Weightless shingles lie between the texts, so that a window may hang over a text's ends but sees no other text.
         """
@@ -193,12 +193,21 @@ class _Items:
             starts, entries = index.search(probes)
             rows = np.searchsorted(firsts[1:-1], starts + width // 2, "right")
             alone = (starts >= firsts[rows] - gap) & (starts + width <= firsts[rows + 1])
-            found = np.array([rows, numbers[entries], starts - shifts[entries]])[:, alone]
-            for row, number, start in np.unique(found, axis=1).T.tolist():
-                end = start + self.bags[number][1].sum()
-                window = slice(max(start, firsts[row]), min(end, firsts[row + 1] - gap))
-                similarity = self._similarity(number, hashes[window], weights[window])
-                yield row, number, window.start - firsts[row], similarity
+            in_text = starts - shifts[entries] - firsts[rows]
+            found = pd.DataFrame({"row": rows, "number": numbers[entries], "start": in_text})[alone]
+            for (row, number), places in found.drop_duplicates().groupby(["row", "number"])["start"]:
+                text = slice(firsts[row], firsts[row + 1] - gap)
+                yield row, number, *self._best_window(number, sorted(places), hashes[text], weights[text])
+
+    def _best_window(self, number: int, starts: list[int], text: np.ndarray, weights: np.ndarray) -> tuple[int, float]:
+        size, best = self.bags[number][1].sum(), (0, 0.0)
+        for start in starts:
+            window = slice(max(start, 0), max(start + size, 0))
+            if (similarity := self._similarity(number, text[window], weights[window])) > best[1]:
+                best = window.start, similarity
+            if similarity == 1:
+                break
+        return best
 
     def _similarity(self, number: int, window: np.ndarray, weights: np.ndarray) -> float:
         distinct, counts = self.bags[number]
@@ -220,11 +229,10 @@ class _Benchmark:
 
     def matches(self, texts: pa.Array, threshold: float) -> pa.Array:
         """The matches of each text."""
-        best = [{} for _ in range(len(texts))]
+        found = [[] for _ in range(len(texts))]
         for slab in slabs(texts, 2**19):
             words = split_words(plain(texts[slab]))
             for row, number, first_word, similarity in chain(*(kind.candidates(words) for kind in self.kinds)):
-                of_text = best[slab.start + row]
-                if similarity >= threshold and (number not in of_text or similarity > of_text[number][1]):
-                    of_text[number] = (self.ids[number], similarity, first_word)
-        return pa.array([list(of_text.values()) for of_text in best], pa.list_(_MATCH))
+                if similarity >= threshold:
+                    found[slab.start + row].append((self.ids[number], similarity, first_word))
+        return pa.array(found, pa.list_(_MATCH))

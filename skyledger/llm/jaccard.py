@@ -100,7 +100,7 @@ def similar_pairs(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> Da
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each class of ``near_duplicate_classes``: the smallest id, then the smallest text digest.
 
-    Of rows with the same id and the same text, one stays.
+    Of rows with the same id and the same text, one stays. Null and wordless texts link with nothing, so they stay.
     """
     identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _digest().alias("digest"))
     rows = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
