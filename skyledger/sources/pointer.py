@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Any
 
 from skyledger.sources.folders import Folder
@@ -43,14 +44,17 @@ class TableFiles:
 
 @dataclass(frozen=True)
 class State:
-    """Tables and progress marks by name: all those of a warehouse, or those that a transaction has changed."""
+    """The tables and progress marks of a warehouse, by name."""
 
     tables: dict[str, TableFiles] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
-    def updated(self, changes: State) -> State:
-        """This state with the changed entries in place of its own."""
-        return State(self.tables | changes.tables, self.marks | changes.marks)
+    def updated(self, changes: Sequence[Change]) -> State:
+        """This state after each of the changes in turn."""
+        return reduce(lambda state, change: change(state), changes, self)
+
+
+Change = Callable[[State], State]
 
 
 class Pointer:
@@ -71,8 +75,8 @@ class Pointer:
             self._last_read = (number, State(tables, stored["marks"]))
         return self._last_read
 
-    def switch(self, changes: State) -> None:
-        """Point to the changed tables and marks, and leave all others as they are."""
+    def switch(self, changes: Sequence[Change]) -> None:
+        """Apply the changes to the newest state, so that what other jobs have published meanwhile stays."""
         with _PUBLISHING:
             while True:
                 number, current = self.read()

@@ -7,7 +7,7 @@ folders, and then switches a pointer to them and notes its progress, in one smal
     <root>/hourly/write=<id>/part=2026-03-30/*.parquet
 
 Nothing is overwritten or deleted, so a running reader keeps the rows it started with. Jobs may overlap, but only
-one at a time may write to any one table.
+one at a time may replace any one partition.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from skyledger.errors import EmptyLoadError, LoadError
 from skyledger.schemas import DATE, TEXT, columns
 from skyledger.session import small_frame
 from skyledger.sources.folders import Folder
-from skyledger.sources.pointer import Pointer, State, TableFiles
+from skyledger.sources.pointer import Change, Pointer, State, TableFiles
 from skyledger.sources.tables import UNPARTITIONED, Partitioning, Table
 
 # Each task writes a file per partition. Beyond this many, a shuffle is cheaper than all those small files.
@@ -43,7 +43,7 @@ class Warehouse:
         self.folder = Folder(spark, root)
         self._pointer = Pointer(self.folder)
         self._base: State | None = None
-        self._changes = State()
+        self._changes: list[Change] = []
 
     def reopen(self) -> Warehouse:
         """Another instance on the same folder, outside any transaction of this one."""
@@ -58,10 +58,10 @@ class Warehouse:
         self._base = self._state()
         try:
             yield
-            if self._changes != State():
+            if self._changes:
                 self._pointer.switch(self._changes)
         finally:
-            self._base, self._changes = None, State()
+            self._base, self._changes = None, []
 
     def version(self) -> int:
         """How often the pointer has been switched."""
@@ -103,16 +103,16 @@ class Warehouse:
 
     def set_mark(self, name: str, value: Any) -> None:
         """Note a job's progress as any JSON value."""
-        with self.transaction():
-            self._changes.marks[name] = value
+        self._change(lambda state: State(state.tables, state.marks | {name: value}))
 
     def create(self, table: Table) -> None:
         """Create the table, or empty it if it exists."""
-        self._set_files(table, _no_files(table))
+        self._change_files(table, lambda _: _no_files(table))
 
     def adopt(self, table: Table, path: str) -> None:
         """Let the table start as existing Parquet data, which is neither copied nor ever changed."""
-        self._set_files(table, dataclasses.replace(_no_files(table), adopted=Folder(self.spark, path).root))
+        adopted = dataclasses.replace(_no_files(table), adopted=Folder(self.spark, path).root)
+        self._change_files(table, lambda _: adopted)
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. A table that does not exist yet is empty."""
@@ -171,8 +171,11 @@ class Warehouse:
             written = self._write(table, rows, partitions, clustered)
             if not written and not allow_empty:
                 raise EmptyLoadError(f"No rows for table {table.name}; it keeps its old rows.")
-            files = _no_files(table) if partitions is None else self.files(table).emptied(partitions)
-            self._set_files(table, files.extended(written))
+            if partitions is None:
+                self._change_files(table, lambda _: _no_files(table).extended(written))
+            else:
+                replaced = set(partitions)
+                self._change_files(table, lambda files: files.emptied(replaced).extended(written))
         extras = {field.name: field.dataType for field in rows.schema if field.name not in table.schema.names}
         return self._scan(columns(table.schema, **extras), written.values())
 
@@ -182,7 +185,7 @@ class Warehouse:
             if self.files(table).adopted:
                 raise LoadError(f"Table {table.name} still reads adopted files; replace it before appending to it.")
             written = self._write(table, rows, partitions, clustered=False)
-            self._set_files(table, self.files(table).extended(written))
+            self._change_files(table, lambda files: files.extended(written))
 
     def upsert(
         self,
@@ -203,9 +206,17 @@ class Warehouse:
     def _state(self) -> State:
         return self._pointer.read()[1] if self._base is None else self._base.updated(self._changes)
 
-    def _set_files(self, table: Table, files: TableFiles) -> None:
+    def _change(self, change: Change) -> None:
         with self.transaction():
-            self._changes.tables[table.name] = dataclasses.replace(files, partition_by=list(table.partition_by))
+            self._changes.append(change)
+
+    def _change_files(self, table: Table, edit: Callable[[TableFiles], TableFiles]) -> None:
+        def change(state: State) -> State:
+            files = edit(state.tables.get(table.name) or _no_files(table))
+            files = dataclasses.replace(files, partition_by=list(table.partition_by))
+            return State(state.tables | {table.name: files}, state.marks)
+
+        self._change(change)
 
     def _write(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None, clustered: bool

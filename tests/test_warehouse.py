@@ -90,6 +90,22 @@ def test_jobs_on_different_tables_may_overlap(warehouse, three_weeks):
     assert [table.name for table in other.tables()] == ["hourly", "raw"]
 
 
+def test_jobs_on_different_partitions_of_a_table_keep_each_others_rows(spark, warehouse, three_weeks):
+    warehouse.replace(HOURLY, three_weeks)
+    with warehouse.transaction():
+        warehouse.replace(HOURLY, frame(spark, [obs(at(), 10.0)]), [WEEK_ONE])
+        warehouse.reopen().replace(HOURLY, frame(spark, [obs(at(days=1), 20.0)]), [WEEK_TWO])
+        assert temps(warehouse) == [2, 3, 10]
+    assert temps(warehouse) == [3, 10, 20]
+
+
+def test_overlapping_appends_to_one_partition_both_count(spark, warehouse):
+    with warehouse.transaction():
+        warehouse.append(HOURLY, frame(spark, [obs(at(), 1.0)]), [WEEK_ONE])
+        warehouse.reopen().append(HOURLY, frame(spark, [obs(at(), 2.0)]), [WEEK_ONE])
+    assert temps(warehouse) == [1, 2]
+
+
 def test_setup_again_empties_the_main_tables_but_not_the_stage(spark, warehouse):
     create_tables(warehouse)
     listing = values(list_columns(warehouse))
