@@ -1,9 +1,9 @@
 """Finding benchmark items in a corpus by SimHash (Charikar, 2002) with a multi-index search (Norouzi et al., 2012).
 
-Words are runs of letters and digits in lower case, so case, punctuation and line breaks hide nothing. A shingle weighs
-the less the more items have it, so a template that items share counts little. A window the size of an item slides
-over every text, one word at a time. If its 64-bit SimHash lies within ``radius`` bits of the item's, their weighted
-Jaccard similarity is computed exactly.
+Words are runs of letters and digits in lower case, so case, punctuation and line breaks hide nothing. A window the size
+of an item slides over every text, one word at a time. If the 64-bit SimHash of its shingles lies within ``radius`` bits
+of the item's, their weighted Jaccard similarity is computed exactly. There an item's shingle weighs the less the more
+items of the whole benchmark have it, so a template that items share counts little.
 
 Items of nearly the same size share one window width, the size rounded down to three binary digits. Each window of
 that width within an item is indexed, so a copy of the item always has a window at distance 0.
@@ -13,18 +13,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import offsets_of, ranges
 from skyledger.llm.documents import broadcast_if_few, document_key, prepare_workers, valid_text
 from skyledger.llm.words import Words, plain, shingles, slabs, split_words
-from skyledger.session import materialize, read_together
+from skyledger.session import materialize, read_together, step_scope
 
 _MATCH = pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int64())])
 _MATCHES = "array<struct<item_id: long, similarity: double, first_word: long>>"
@@ -47,8 +48,8 @@ def find_leaks(
     ``first_word``; the earliest wins a tie. Texts and items that are null or have no words match nothing, repeated
     items count once, and an item shorter than a shingle matches as a whole.
 
-    The corpus is read once for each ``block_bytes`` of the benchmark, and only that block, with its own shingle
-    weights, is broadcast meanwhile. A wide ``radius`` finds more edited copies, at a cost for every item.
+    The corpus is read once for each ``block_bytes`` of the benchmark, and only that block is broadcast meanwhile; the
+    result is the same for any number of blocks. A wide ``radius`` finds more edited copies, at a cost for every item.
     """
     found = _with_matches(docs, benchmark, threshold, radius, shingle_words, block_bytes)
     return found.select("row.doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
@@ -75,27 +76,48 @@ def _with_matches(
     prepare_workers(spark)
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text"))
     blocks = 1 + (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes
-
-    def index(block: int) -> Broadcast:
-        found = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).distinct().toArrow()
-        ids, texts = found["item_id"].to_pylist(), found["text"].combine_chunks()
-        return spark.sparkContext.broadcast(_Benchmark(ids, texts, shingle_words, radius))
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), blocks)).distinct()
+    key, stored = document_key().alias("document"), []
 
     def search(shared: Broadcast) -> Column:
         return F.arrow_udf(lambda texts: shared.value.matches(texts, threshold), _MATCHES)(valid_text())
 
-    key, stored = document_key().alias("document"), []
-    for shared in map(index, range(1, blocks)):
-        stored.append(materialize(docs.select(key, F.explode_outer(search(shared)).alias("match")).dropna()))
-        shared.destroy()
-    rows = docs.select(F.struct("*").alias("row"), key, search(index(0)).alias("matches"))
-    if stored:
-        further = read_together(stored).groupBy("document").agg(F.collect_set("match").alias("further"))
-        rows = rows.join(broadcast_if_few(materialize(further)), "document", "left")
-        rows = rows.withColumn("matches", F.concat("matches", F.coalesce("further", F.array())))
+    with step_scope(spark) as keep:
+        common = materialize(_common_shingles(items, shingle_words))
+
+        def index(block: int) -> Broadcast:
+            tables = (rows.where(F.col("block") == block).toArrow() for rows in (items, common))
+            return spark.sparkContext.broadcast(_Benchmark(*tables, shingle_words, radius))
+
+        for shared in map(index, range(1, blocks)):
+            stored.append(materialize(docs.select(key, F.explode_outer(search(shared)).alias("match")).dropna()))
+            shared.destroy()
+        rows = docs.select(F.struct("*").alias("row"), key, search(index(0)).alias("matches"))
+        if stored:
+            further = read_together(stored).groupBy("document").agg(F.collect_set("match").alias("further"))
+            rows = rows.join(broadcast_if_few(keep(further)), "document", "left")
+            rows = rows.withColumn("matches", F.concat("matches", F.coalesce("further", F.array())))
     return rows.select("row", F.sort_array("matches").alias("matches"))
 
 
+def _common_shingles(items: DataFrame, size: int) -> DataFrame:
+    """For each ``block``, those of its shingles that several items of the whole benchmark have, with their ``weight``.
+
+    A shingle weighs one less for each doubling of the items that have it, and at least 1.
+    """
+
+    def hashed(texts: pa.Array) -> pa.Array:
+        hashes, offsets = shingles(split_words(plain(texts)), size)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))
+
+    distinct = F.array_distinct(F.arrow_udf(hashed, "array<long>")("text"))
+    counts = items.select("block", F.explode_outer(distinct).alias("shingle")).groupBy("block", "shingle").count()
+    # This window holds one row for each block at most.
+    holders = F.sum("count").over(Window.partitionBy("shingle"))
+    weight = _HEAVIEST - sum((holders >= 2**doublings).cast("int") for doublings in range(1, _HEAVIEST))
+    return counts.dropna().select("block", "shingle", weight.alias("weight")).where(F.col("weight") < _HEAVIEST)
+
+
 class HammingIndex:
     """Finds all stored 64-bit fingerprints within ``radius`` bits of a probe.
 
@@ -133,7 +155,7 @@ class HammingIndex:
 def window_simhashes(hashes: np.ndarray, weights: np.ndarray, widths: list[int]) -> list[np.ndarray]:
     """For each width, the SimHash of every run of that many shingles."""
     found = [np.empty(max(len(hashes) - width + 1, 0), np.uint64) for width in widths]
-    tile, dtype = max(_TILE, *widths), np.min_scalar_type(-_HEAVIEST * max(widths) - 1)
+    tile, dtype = max(_TILE, *widths), np.min_scalar_type(-int(weights.max(initial=1)) * max(widths) - 1)
     for first in range(0, len(hashes), tile):
         part = slice(first, first + tile + max(widths) - 1)
         signs = np.unpackbits(hashes[part].view(np.uint8)).view(np.int8) * np.int8(2) - np.int8(1)
@@ -152,43 +174,65 @@ def _window_sums(known: dict[int, np.ndarray], width: int) -> np.ndarray:
     return known[width]
 
 
+class _Bag(NamedTuple):
+    """An item's distinct shingles in ascending order, how often it has each, and their weights."""
+
+    shingles: np.ndarray
+    counts: np.ndarray
+    weights: np.ndarray
+
+    def similarity(self, window: np.ndarray) -> float:
+        """The weighted Jaccard similarity to a window, whose shingles that the item lacks all have the full weight."""
+        places = np.searchsorted(self.shingles[:-1], window)
+        in_window = np.bincount(places[self.shingles[places] == window], minlength=len(self.shingles))
+        union = self.weights @ np.maximum(self.counts, in_window) + _HEAVIEST * (len(window) - in_window.sum())
+        return self.weights @ np.minimum(self.counts, in_window) / union
+
+    def best_window(self, text: np.ndarray, starts: list[int]) -> tuple[int, float]:
+        """The first word and similarity of the earliest best of the item-sized windows at these ascending starts."""
+        size, best = self.counts.sum(), (0, 0.0)
+        for start in starts:
+            window = slice(max(start, 0), max(start + size, 0))
+            if (similarity := self.similarity(text[window])) > best[1]:
+                best = window.start, similarity
+            if similarity == 1:
+                break
+        return best
+
+
 class _Items:
     """The items whose shingles have ``size`` words, indexed for each window width."""
 
-    def __init__(self, numbers: np.ndarray, words: Words, size: int, radius: int) -> None:
-        self.size = size
+    def __init__(self, numbers: np.ndarray, words: Words, size: int, radius: int, common: pa.Table) -> None:
+        self.size, self.bags, self.indexes = size, {}, {}
         hashes, offsets = shingles(words, size)
-        texts = {number: hashes[offsets[number] : offsets[number + 1]] for number in numbers.tolist()}
-        self.bags = {number: np.unique(item, return_counts=True) for number, item in texts.items()}
-        known, holders = np.unique(np.concatenate([bag[0] for bag in self.bags.values()]), return_counts=True)
-        self.common = pd.Index(known[holders > 1])
-        self.common_weights = np.maximum(_HEAVIEST - np.log2(np.append(holders[holders > 1], 1)).astype(int), 1)
+        known = pd.Index(common["shingle"].to_numpy().view(np.uint64))
+        # What is not known has index -1, and so gets the full weight at the end.
+        weights = np.append(common["weight"].to_numpy(), _HEAVIEST)
 
         windows = {}
-        for number, item in texts.items():
+        for number in numbers.tolist():
+            item = hashes[offsets[number] : offsets[number + 1]]
+            distinct, counts = np.unique(item, return_counts=True)
+            self.bags[number] = _Bag(distinct, counts, weights[known.get_indexer(distinct)])
             dropped = max(len(item).bit_length() - 3, 0)
             width = len(item) >> dropped << dropped
-            (fingerprints,) = window_simhashes(item, self.weights(item), [width])
+            (fingerprints,) = window_simhashes(item, np.ones(len(item), np.int8), [width])
             windows.setdefault(width, []).extend((value, number, shift) for shift, value in enumerate(fingerprints))
-        self.indexes = {}
         for width, entries in windows.items():
             fingerprints, numbers, shifts = map(np.array, zip(*entries))
             self.indexes[width] = HammingIndex(fingerprints, radius), numbers, shifts
 
-    def weights(self, hashes: np.ndarray) -> np.ndarray:
-        """A shingle weighs one less for each doubling of the items that have it, and at least 1."""
-        return self.common_weights[self.common.get_indexer(hashes)]
-
     def candidates(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
         """Each text and item with close fingerprints, and the first word and exact similarity of their best window.
 
-        Weightless shingles lie between the texts, so that a window may hang over a text's ends but sees no other text.
+        Shingles without a vote lie between the texts, so that a window may hang over a text's ends but sees no other.
         """
         hashes, offsets = shingles(words, self.size)
         gap = max(self.indexes) // 4
-        weights, hashes = (np.insert(values, offsets.repeat(gap), 0) for values in (self.weights(hashes), hashes))
+        votes, hashes = (np.insert(row, offsets.repeat(gap), 0) for row in (np.ones(len(hashes), np.int8), hashes))
         firsts = offsets + gap * np.arange(1, len(offsets) + 1)
-        fingerprints = window_simhashes(hashes, weights, list(self.indexes))
+        fingerprints = window_simhashes(hashes, votes, list(self.indexes))
         for probes, (width, (index, numbers, shifts)) in zip(fingerprints, self.indexes.items()):
             starts, entries = index.search(probes)
             rows = np.searchsorted(firsts[1:-1], starts + width // 2, "right")
@@ -196,36 +240,20 @@ class _Items:
             in_text = starts - shifts[entries] - firsts[rows]
             found = pd.DataFrame({"row": rows, "number": numbers[entries], "start": in_text})[alone]
             for (row, number), places in found.drop_duplicates().groupby(["row", "number"])["start"]:
-                text = slice(firsts[row], firsts[row + 1] - gap)
-                yield row, number, *self._best_window(number, sorted(places), hashes[text], weights[text])
-
-    def _best_window(self, number: int, starts: list[int], text: np.ndarray, weights: np.ndarray) -> tuple[int, float]:
-        size, best = self.bags[number][1].sum(), (0, 0.0)
-        for start in starts:
-            window = slice(max(start, 0), max(start + size, 0))
-            if (similarity := self._similarity(number, text[window], weights[window])) > best[1]:
-                best = window.start, similarity
-            if similarity == 1:
-                break
-        return best
-
-    def _similarity(self, number: int, window: np.ndarray, weights: np.ndarray) -> float:
-        distinct, counts = self.bags[number]
-        places = np.searchsorted(distinct[:-1], window)
-        in_window = np.bincount(places[distinct[places] == window], minlength=len(distinct))
-        item_weights = self.weights(distinct)
-        shared = item_weights @ np.minimum(counts, in_window)
-        return shared / (item_weights @ counts + weights.sum() - shared)
+                text = hashes[firsts[row] : firsts[row + 1] - gap]
+                yield row, number, *self.bags[number].best_window(text, sorted(places))
 
 
 class _Benchmark:
-    """One block of items, ready to be searched for."""
+    """One block of items with its common shingles, ready to be searched for."""
 
-    def __init__(self, ids: list[int | None], texts: pa.Array, shingle_words: int, radius: int) -> None:
-        self.ids = ids
-        words = split_words(plain(texts))
+    def __init__(self, items: pa.Table, common: pa.Table, shingle_words: int, radius: int) -> None:
+        self.ids = items["item_id"].to_pylist()
+        words = split_words(plain(items["text"].combine_chunks()))
         sizes = np.minimum(np.diff(words.offsets), shingle_words)
-        self.kinds = [_Items(np.flatnonzero(sizes == size), words, size, radius) for size in set(sizes.tolist()) - {0}]
+        self.kinds = [
+            _Items(np.flatnonzero(sizes == size), words, size, radius, common) for size in set(sizes.tolist()) - {0}
+        ]
 
     def matches(self, texts: pa.Array, threshold: float) -> pa.Array:
         """The matches of each text."""

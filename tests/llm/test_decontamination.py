@@ -66,6 +66,14 @@ def test_similarity_is_the_weighted_jaccard_of_shingles(spark):
     assert found == {1: [(1, pytest.approx(232 / 239), 0)]}
 
 
+def test_cutting_the_benchmark_into_blocks_changes_no_similarity(spark):
+    items = [(number, f"choose the best answer to this question {text}") for number, text in ITEMS[8:]]
+    rows = [(number, f"{prose(number, 10)} {edited(text, number, 2)}") for number, text in items]
+    whole = matches_by_id(spark, rows, items)
+    assert len(whole) > len(rows) / 2
+    assert matches_by_id(spark, rows, items, block_bytes=2000) == whole
+
+
 def test_a_text_that_is_most_of_an_item_is_found(spark):
     words = [f"w{number}" for number in range(41)]
     found = matches_by_id(spark, [(1, " ".join(words[2:]))], [(7, " ".join(words))])
