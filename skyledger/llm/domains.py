@@ -84,7 +84,9 @@ def posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
 def _with_features(rows: DataFrame) -> DataFrame:
     """Add the number of words as ``n_tokens``, and the ``features``. Those of shape hold a space, unlike any word."""
     # Splitting at a single character needs no regular expression. Replacing line breaks first costs less than one.
-    spaced = F.replace(F.replace(F.lower("text"), F.lit("\n"), F.lit(" ")), F.lit("\t"), F.lit(" "))
+    spaced = F.lower("text")
+    for blank in "\n\r\t":
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
     bare = F.replace(F.replace(spaced, F.lit(".")), F.lit(","))
     words = rows.withColumn("words", F.array_remove(F.split(bare, " "), ""))
     words = words.withColumns({"n_tokens": F.size("words").cast("long"), "kinds": F.array_distinct("words")})

@@ -72,6 +72,11 @@ def test_odd_rows_each_get_a_posterior_and_a_rate(spark, model):
     assert all(0 <= row.rate <= 1 and abs(row.copies - row.rate) < 1 for row in found)
 
 
+def test_carriage_returns_part_words_and_are_none_themselves(spark, model):
+    (found,) = domains.posteriors(as_docs(spark, [(1, "one\r\n\r\ntwo\rthree\r\n\r\n")]), model).collect()
+    assert found.n_tokens == 3
+
+
 def test_scoring_runs_no_python(spark, model):
     assert not re.search("Python|Pandas|Arrow", plan_of(domains.posteriors(materialize(as_docs(spark, ROWS)), model)))
 
