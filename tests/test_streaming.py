@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from skyledger import session
 from skyledger.queries import streams_sql
 from skyledger.sources.inputs import input_path, stream_input
-from skyledger.sources.pointer import Pointer
+from skyledger.sources.pointer import Pointer, State
 from skyledger.sources.tables import (
     FORECAST,
     HOURLY,
@@ -63,7 +63,7 @@ def test_shuffled_arrival_and_a_crash_after_a_commit_give_the_batch_result(
 
     def commit_and_crash(self, changes):
         switch(self, changes)
-        if changes.marks:
+        if State().updated(changes).marks:
             raise RuntimeError("crash before Spark notes the batch as done")
 
     deliver(job, **first)
