@@ -5,22 +5,25 @@ is a context of up to ``depth`` tokens, and its parent is that context without i
 ``(c + 1) / (N + V + 1)`` for a token with count ``c`` among ``N`` training tokens of ``V`` kinds. Any other state mixes
 its own counts with its parent's prediction, trusting the parent more the more kinds of token have followed it.
 
-Every state covers a fixed share of the corpus, which bounds the tree, so it is broadcast. The counts of what follows
-each state grow with the corpus and stay a table; tokens travel to them by word. Words and contexts are 64-bit hashes.
+The states and their counts grow with the corpus, and are a table of *branches* keyed by context; tokens travel to them
+by a shuffle. Contexts too busy for one task form the *trunk*. Only their list is broadcast: their counts are a table
+too, split by the word that follows. Which contexts are busy changes no score. Words and contexts are 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm import branches
 from skyledger.llm.arrays import mix, offsets_of, ranges, runs, sum_by
 from skyledger.llm.documents import document_key, prepare_workers, text
 from skyledger.llm.parcels import bucket_count, bucket_of, pack, sum_entries, unpack, unpack_in_parts
@@ -32,7 +35,16 @@ _END = 1
 _SLAB_BYTES = 2**22
 _TOKENS_PER_BUCKET = 3 * 2**20
 _BYTES_PER_TOKEN = 6
+# A context is busy if its tokens would fill this much of a bucket.
+_BUSY_FILL = 1 / 4
+# Tokens with their contexts are several times the size of the stored texts, so they are shuffled in waves.
+_TRUNK_WAVES = 2
+_BRANCH_WAVES = 4
 _COUNT_PARCELS = "bucket int, word array<long>, state array<int>, count array<long>"
+_SLOT_PARCELS = "bucket int, word array<long>, state array<int>, sender array<int>, slot array<int>"
+_CHANCE_PARCELS = "bucket int, slot array<int>, chance array<double>, held_out array<double>"
+_LIFT_PARCELS = "bucket int, key array<long>, score array<double>"
+_SUMS = ["n_tokens", "n_known", "rows", "base_score", "score"]
 _SCORE_PARCELS = (
     "bucket int, key array<long>, n_tokens array<long>, n_known array<long>, rows array<long>, "
     "base_score array<double>, score array<double>"
@@ -41,7 +53,7 @@ _SCORE_PARCELS = (
 
 @dataclass(frozen=True)
 class Tree:
-    """The states, parents first, as parallel arrays. State 0 is the root, and a state of depth 1 is its word's hash."""
+    """The trunk, parents first, as parallel arrays. State 0 is the root, and a state of depth 1 is its word's hash."""
 
     context: np.ndarray
     parent: np.ndarray
@@ -51,16 +63,23 @@ class Tree:
     kinds: np.ndarray | None = None
     smoothing: float = 0
 
-    def states(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The longest kept state that ends just ahead of each token."""
-        states, matched = np.zeros(len(tokens), np.int32), np.arange(len(tokens))
-        for depth, contexts in enumerate(_contexts(tokens, offsets, self.depth[self.kept].max()), 1):
-            level = np.flatnonzero(self.kept & (self.depth == depth))
-            found = pd.Index(self.context[level]).get_indexer(contexts[matched])
+    def states(self, contexts: np.ndarray) -> np.ndarray:
+        """The longest busy context ahead of each token, kept or not."""
+        states, matched = np.zeros(contexts.shape[1], np.int32), np.arange(contexts.shape[1])
+        for depth, hashes in enumerate(contexts, 1):
+            level = np.flatnonzero(self.depth == depth)
+            found = pd.Index(self.context[level]).get_indexer(hashes[matched])
             matched = matched[found >= 0]
             states[matched] = level[found[found >= 0]]
         return states
 
+    def nearest_kept(self) -> np.ndarray:
+        """Each state if it is kept, or else its longest ancestor that is."""
+        states = np.arange(len(self.context), dtype=np.int32)
+        while (dropped := ~self.kept[states]).any():
+            states[dropped] = self.parent[states[dropped]]
+        return states
+
     def spread(self, words: np.ndarray, buckets: int) -> np.ndarray:
         """Over how many buckets to spread each word, so that it fills at most a quarter of any of them."""
         needed = np.minimum(np.ceil(4 * buckets * (self.total / max(self.total[0], 1))), buckets).astype(np.int64)
@@ -74,10 +93,15 @@ class Tree:
 
 @dataclass(frozen=True)
 class Model:
-    """A tree and its ``counts``: for each ``word``, how often (``count``) it followed each ``state``."""
+    """The trunk's ``tree`` and ``counts``, and the table of ``branches``, which holds all other states up to ``depth``.
+
+    ``counts`` has for each ``word`` how often (``count``) it followed each ``state`` of the trunk.
+    """
 
     tree: Tree
     counts: DataFrame
+    branches: DataFrame
+    depth: int
 
     @property
     def train_tokens(self) -> int:
@@ -85,29 +109,48 @@ class Model:
         return int(self.tree.total[0])
 
 
+@dataclass(frozen=True)
+class _Wave:
+    """One of ``count`` equal parts of the ``buckets``. Its shuffle files go before the next one starts."""
+
+    buckets: int
+    number: int = 0
+    count: int = 1
+
+    def has(self, bucket: np.ndarray | Column) -> np.ndarray | Column:
+        return bucket % self.count == self.number
+
+
 def train(
-    docs: DataFrame, depth: int = 3, min_share: float = 2e-5, min_divergence: float = 0.01, smoothing: float = 4.0
+    docs: DataFrame, depth: int = 3, min_count: int = 2, min_divergence: float = 0.01, smoothing: float = 4.0
 ) -> Model:
     """Learn from every token of ``docs``. An empty table gives a bare root, under which every text scores 0.
 
-    A context becomes a state if it precedes at least ``min_share`` of all tokens, and its smoothed predictions
-    diverge from its parent's by at least ``min_divergence`` nats a token, or a longer context's do. The divergence
-    leaves each token out of its own prediction, or else every sparse context would pass. The tree has at most
-    ``2 * depth / min_share`` entries.
+    A context becomes a state if it precedes at least ``min_count`` tokens, and its smoothed predictions diverge from
+    its parent's by at least ``min_divergence`` nats a token, or a longer context's do. The divergence leaves each
+    token out of its own prediction, or else every sparse context would pass. A context seen once thus has none, and
+    with the default ``min_count`` the divergence alone decides.
     """
-    spark = docs.sparkSession
+    if min_count < 1:
+        raise ValueError("min_count is a number of tokens, and must be at least 1.")
+    spark, rule = docs.sparkSession, branches.Rule(min_count, min_divergence, smoothing)
     prepare_workers(spark)
     texts = docs.select(text().alias("text"))
+    buckets = bucket_count(spark, _expected_tokens(texts), _TOKENS_PER_BUCKET // (depth + 1))
     with step_scope(spark) as keep:
-        tree = _candidate_tree(texts, depth, min_share)
+        tree = _busy_contexts(texts, depth, _BUSY_FILL / buckets)
         counts = keep(_successor_counts(texts, tree))
         total, kinds = _state_sums(counts, tree, _totals_and_kinds, ["total", "kinds"])
         tree = replace(tree, total=total, kinds=kinds, smoothing=smoothing)
         (gain,) = _state_sums(counts, tree, _held_out_gains, ["gain"])
-    kept = (total >= max(min_share * total[0], 1)) & (gain >= min_divergence * total) | (tree.depth == 0)
+        waves = _waves(spark, buckets, _BRANCH_WAVES)
+        grown = reduce(DataFrame.union, [keep(_grow(texts, tree, counts, depth, rule, wave)) for wave in waves])
+        bearing = grown.select("trunk").distinct().toArrow()["trunk"].to_numpy()
+    kept = rule.passes(total, gain) | (tree.depth == 0)
+    kept[bearing] = True
     for level in range(depth, 0, -1):
         kept[tree.parent[kept & (tree.depth == level)]] = True
-    return Model(replace(tree, kept=kept), counts)
+    return Model(replace(tree, kept=kept), counts, grown, depth)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -119,48 +162,168 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     spark = docs.sparkSession
     prepare_workers(spark)
     rows = docs.select("doc_id", F.xxhash64(document_key()).alias("key"), text().alias("text"))
-    expected = (rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_TOKEN)).first()[0] or 0) // _BYTES_PER_TOKEN
-    buckets = bucket_count(spark, max(expected, int(model.tree.kinds.sum())), _TOKENS_PER_BUCKET)
-    shared = spark.sparkContext.broadcast(model.tree)
+    texts, expected = rows.drop("doc_id"), _expected_tokens(rows)
+    by_word = bucket_count(spark, max(expected, int(model.tree.kinds.sum())), _TOKENS_PER_BUCKET)
+    by_branch = bucket_count(spark, max(expected, model.train_tokens), _TOKENS_PER_BUCKET // (model.depth + 1))
+    with step_scope(spark) as keep:
+        parts = [materialize(_trunk_scores(texts, model, wave)) for wave in _waves(spark, by_word, _TRUNK_WAVES)]
+        parts += [materialize(_branch_scores(texts, model, wave)) for wave in _waves(spark, by_branch, _BRANCH_WAVES)]
+        together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        sums = keep(together.groupBy("key").agg(*(F.sum(name).alias(name) for name in _SUMS)))
+    return rows.drop("text").join(sums, "key").selectExpr(
+        "doc_id",
+        "n_tokens DIV rows AS n_tokens",
+        "n_known DIV rows AS n_known",
+        "base_score / rows AS base_score",
+        "score / rows AS score",
+    )
+
+
+def _expected_tokens(texts: DataFrame) -> int:
+    return (texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_TOKEN)).first()[0] or 0) // _BYTES_PER_TOKEN
+
+
+def _waves(spark: SparkSession, buckets: int, most: int) -> list[_Wave]:
+    """Waves that cover all the buckets, each with enough of them for every core."""
+    count = max(min(most, buckets // spark.sparkContext.defaultParallelism), 1)
+    return [_Wave(buckets, number, count) for number in range(count)]
+
+
+def _grow(texts: DataFrame, tree: Tree, counts: DataFrame, depth: int, rule: branches.Rule, wave: _Wave) -> DataFrame:
+    """The branches of one wave. Each bucket first asks for the trunk's predictions, which its states must beat."""
+    spark = texts.sparkSession
+    shared, by_word = spark.sparkContext.broadcast(tree), bucket_count(spark, int(tree.total[0]), _TOKENS_PER_BUCKET)
+
+    def gather(parcels: pa.Table) -> list[np.ndarray]:
+        # The slots are sorted, so that asking and learning number them alike in whatever order the parcels come.
+        words, *earlier = unpack(parcels, *_gram_columns(depth))
+        contexts, width = _hashed(earlier, len(words)), len(shared.value.context)
+        codes, distinct = pd.factorize(words, sort=True)
+        slots, pairs = pd.factorize(codes * width + shared.value.states(contexts), sort=True)
+        return [contexts, slots, distinct[pairs // width], (pairs % width).astype(np.int32)]
+
+    def ask(parcels: pa.Table) -> pa.Table:
+        words, states = gather(parcels)[2:]
+        sender = np.full(len(words), parcels["bucket"][0].as_py(), np.int32)
+        bucket, slot = shared.value.route(words, sender, by_word), np.arange(len(words), dtype=np.int32)
+        return pa.table(pack(bucket, word=words, state=states, sender=sender, slot=slot))
+
+    def answer(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        words, states, senders, slots = unpack(asked, "word", "state", "sender", "slot")
+        known = _TrunkCounts(shared.value, offered)
+        codes = known.vocabulary.get_indexer(words)
+        chance, held_out = (known.chances(codes, states, left_out)[1] for left_out in (0, 1))
+        return pa.table(pack(senders, slot=slots, chance=chance, held_out=held_out))
+
+    def learn(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+        contexts, slots, words, states = gather(parcels)
+        answered, *values = unpack(answers, "slot", "chance", "held_out")
+        chances = np.empty((2, len(words)))
+        chances[:, answered] = values
+        trunk = branches.Predictions(words, states, *chances)
+        return branches.grow(contexts, shared.value.depth[states][slots], slots, trunk, rule)
+
+    grams = _grams_by_branch(texts, tree, depth, wave)
+    asked = grams.groupBy("bucket").applyInArrow(ask, _SLOT_PARCELS)
+    offered = _offers(tree, counts, _Wave(by_word))
+    answers = asked.groupBy("bucket").cogroup(offered.groupBy("bucket")).applyInArrow(answer, _CHANCE_PARCELS)
+    return grams.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(learn, branches.SCHEMA)
+
+
+def _trunk_scores(texts: DataFrame, model: Model, wave: _Wave) -> DataFrame:
+    """For each ``key``, the counts of its tokens in one wave and their scores under the trunk alone."""
+    shared = texts.sparkSession.sparkContext.broadcast(model.tree)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, nearest = shared.value, shared.value.nearest_kept()
         for batch in batches:
             for slab in slabs(batch["text"], _SLAB_BYTES):
                 tokens, offsets = _tokens(batch["text"][slab])
                 keys = np.repeat(batch["key"][slab].to_numpy(), np.diff(offsets))
-                bucket = shared.value.route(tokens, keys + ranges(0, np.diff(offsets)) // 1024, buckets)
-                yield pack(bucket, word=tokens, state=shared.value.states(tokens, offsets), key=keys)
-
-    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, states, counts = _flat(batch)
-            kept = shared.value.kept[states]
-            words, salts = (batch[name].to_numpy()[row[kept]] for name in ("word", "salt"))
-            yield pack(shared.value.route(words, salts, buckets), word=words, state=states[kept], count=counts[kept])
+                bucket = tree.route(tokens, keys + ranges(0, np.diff(offsets)) // 1024, wave.buckets)
+                sent = np.flatnonzero(wave.has(bucket))
+                earlier = [words[sent] for words in _earlier(tokens, offsets, tree.depth.max())]
+                states = nearest[tree.states(_hashed(earlier, len(sent)))]
+                yield pack(bucket[sent], word=tokens[sent], state=states, key=keys[sent])
 
     def answer(asked: pa.Table, offered: pa.Table) -> pa.Table:
         keys, *sums = _bucket_scores(shared.value, asked, offered)
-        names = ["n_tokens", "n_known", "rows", "base_score", "score"]
-        return pa.table(pack(bucket_of(keys, buckets), key=keys, **dict(zip(names, sums))))
+        return pa.table(pack(bucket_of(keys, wave.buckets), key=keys, **dict(zip(_SUMS, sums))))
 
-    asked = rows.drop("doc_id").mapInArrow(ask, "bucket int, word array<long>, state array<int>, key array<long>")
-    offered = _with_every_salt(model, buckets).mapInArrow(offer, _COUNT_PARCELS)
-    sums = sum_entries(asked.groupBy("bucket").cogroup(offered.groupBy("bucket")).applyInArrow(answer, _SCORE_PARCELS))
-    return rows.drop("text").join(sums, "key").selectExpr(
-        "doc_id",
-        "n_tokens DIV rows AS n_tokens",
-        "n_known DIV rows AS n_known",
-        "base_score / rows AS base_score",
-        "score / rows AS score",
-    )
+    asked = texts.mapInArrow(ask, "bucket int, word array<long>, state array<int>, key array<long>")
+    offered = _offers(model.tree, model.counts, wave)
+    return sum_entries(asked.groupBy("bucket").cogroup(offered.groupBy("bucket")).applyInArrow(answer, _SCORE_PARCELS))
+
+
+def _branch_scores(texts: DataFrame, model: Model, wave: _Wave) -> DataFrame:
+    """For each ``key``, what the branches of one wave add to its ``score`` under the trunk."""
+    names, smoothing = _gram_columns(model.depth), model.tree.smoothing
+
+    def answer(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        known, parts = branches.Lookup(offered, smoothing), [[np.empty(0, np.int64), np.empty(0)]]
+        for keys, words, *earlier in unpack_in_parts(asked, "key", *names):
+            parts.append(sum_by(keys, np.log10(known.lifts(words, _hashed(earlier, len(words))))))
+        keys, lifts = map(np.concatenate, zip(*parts))
+        return pa.table(pack(bucket_of(keys, wave.buckets // wave.count), key=keys, score=lifts))
 
+    asked = _grams_by_branch(texts, model.tree, model.depth, wave)
+    bucket = F.pmod("branch", F.lit(wave.buckets)).cast("int")
+    offered = model.branches.drop("trunk", "depth").withColumn("bucket", bucket).where(wave.has(F.col("bucket")))
+    return sum_entries(asked.groupBy("bucket").cogroup(offered.groupBy("bucket")).applyInArrow(answer, _LIFT_PARCELS))
 
-def _with_every_salt(model: Model, buckets: int) -> DataFrame:
-    """Each word's counts, once for every bucket that its tokens are spread over. Only states can be busy words."""
-    words = model.tree.context[model.tree.depth == 1]
-    spread = model.tree.spread(words, buckets)
-    busy = model.counts.sparkSession.createDataFrame(pa.table({"word": words, "spread": spread}).filter(spread > 1))
-    rows, salts = model.counts.join(F.broadcast(busy), "word", "left"), F.coalesce("spread", F.lit(1))
+
+def _gram_columns(depth: int) -> list[str]:
+    return ["word", *(f"back_{distance}" for distance in range(1, depth + 1))]
+
+
+def _grams_by_branch(texts: DataFrame, tree: Tree, depth: int, wave: _Wave) -> DataFrame:
+    """Parcels of the tokens that follow the branches of one wave, with the words ahead of them and any ``key``.
+
+    A token has no branch if all its contexts are busy, or if the longest busy one is not kept.
+    """
+    shared, carried = texts.sparkSession.sparkContext.broadcast(tree), texts.drop("text").columns
+    names = [*_gram_columns(depth), *carried]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trunk = shared.value
+        bears = trunk.kept & (trunk.depth < depth)
+        for batch in batches:
+            for slab in slabs(batch["text"], _SLAB_BYTES):
+                tokens, offsets = _tokens(batch["text"][slab])
+                earlier = list(_earlier(tokens, offsets, depth))
+                contexts = _hashed(earlier, len(tokens))
+                states = trunk.states(contexts)
+                places = np.flatnonzero(bears[states])
+                bucket = contexts[trunk.depth[states[places]], places] % wave.buckets
+                sent = np.flatnonzero(wave.has(bucket))
+                others = [np.repeat(batch[name][slab].to_numpy(), np.diff(offsets)) for name in carried]
+                places, columns = places[sent], zip(names, [tokens, *earlier, *others])
+                yield pack(bucket[sent], **{name: values[places] for name, values in columns})
+
+    return texts.mapInArrow(send, ", ".join(["bucket int", *(f"{name} array<long>" for name in names)]))
+
+
+def _offers(tree: Tree, counts: DataFrame, wave: _Wave) -> DataFrame:
+    """Parcels of the counts of the trunk's kept states, for the buckets of one wave."""
+    shared = counts.sparkSession.sparkContext.broadcast(tree)
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, states, successors = _flat(batch)
+            words, salts = (batch[name].to_numpy() for name in ("word", "salt"))
+            bucket = shared.value.route(words, salts, wave.buckets)
+            sent = shared.value.kept[states] & wave.has(bucket)[row]
+            yield pack(bucket[row[sent]], word=words[row[sent]], state=states[sent], count=successors[sent])
+
+    return _with_every_salt(tree, counts, wave.buckets).mapInArrow(offer, _COUNT_PARCELS)
+
+
+def _with_every_salt(tree: Tree, counts: DataFrame, buckets: int) -> DataFrame:
+    """Each word's counts, once for every bucket that its tokens are spread over. Only the trunk has busy words."""
+    words = tree.context[tree.depth == 1]
+    spread = tree.spread(words, buckets)
+    busy = counts.sparkSession.createDataFrame(pa.table({"word": words, "spread": spread}).filter(spread > 1))
+    rows, salts = counts.join(F.broadcast(busy), "word", "left"), F.coalesce("spread", F.lit(1))
     return first_steps(rows, "salt", salts).unionByName(later_steps(rows, "salt", salts))
 
 
@@ -170,18 +333,28 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes.view(np.int64), words.offsets[1:], _END), words.offsets + np.arange(len(texts) + 1)
 
 
-def _contexts(tokens: np.ndarray, offsets: np.ndarray, depth: int) -> Iterator[np.ndarray]:
-    """The hash of the one, two and more tokens ahead of each token. Ahead of a text there are only end marks."""
-    contexts = np.zeros(len(tokens), np.uint64)
+def _earlier(tokens: np.ndarray, offsets: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+    """The token one, two and more places ahead of each token. Ahead of a text there are only end marks."""
     for _ in range(depth):
         tokens = np.roll(tokens, 1)
         tokens[offsets[:-1]] = _END
-        contexts = mix(contexts) + tokens.view(np.uint64)
-        yield contexts.view(np.int64)
+        yield tokens
+
 
+def _hashed(earlier: Sequence[np.ndarray], tokens: int) -> np.ndarray:
+    """A row each for the hashes of the one, two and more ``earlier`` tokens, with a column for each token."""
+    contexts = np.empty((len(earlier), tokens), np.uint64)
+    for level, words in enumerate(earlier):
+        np.add(words.view(np.uint64), mix(contexts[level - 1]) if level else 0, out=contexts[level])
+    return contexts.view(np.int64)
 
-def _candidate_tree(texts: DataFrame, depth: int, min_share: float) -> Tree:
-    """A tree that holds every context with ``min_share`` of the tokens, and none with under half of that.
+
+def _contexts(tokens: np.ndarray, offsets: np.ndarray, depth: int) -> np.ndarray:
+    return _hashed(list(_earlier(tokens, offsets, depth)), len(tokens))
+
+
+def _busy_contexts(texts: DataFrame, depth: int, share: float) -> Tree:
+    """A trunk that holds every context with ``share`` of the tokens, and none with under half of that.
 
     Each slab reports the contexts with half that share of its own tokens. What goes unreported is less than half
     that share in total, so a frequent context is reported with at least the other half.
@@ -198,7 +371,7 @@ def _candidate_tree(texts: DataFrame, depth: int, min_share: float) -> Tree:
                     codes, distinct = pd.factorize(contexts[places])
                     totals, parent_of = np.bincount(codes), np.empty_like(distinct)
                     parent_of[codes] = parents[places]
-                    frequent = totals >= min_share / 2 * len(tokens)
+                    frequent = totals >= share / 2 * len(tokens)
                     columns = [np.full(len(distinct), level), distinct, parent_of, totals]
                     yield pa.record_batch([column[frequent] for column in columns], names)
                     places, parents = places[frequent[codes]], contexts
@@ -206,7 +379,7 @@ def _candidate_tree(texts: DataFrame, depth: int, min_share: float) -> Tree:
     reports = texts.mapInArrow(report, "depth long, context long, parent long, total long")
     totals = materialize(reports.groupBy("depth", "context", "parent").agg(F.sum("total").alias("total")))
     tokens = totals.where("depth = 0").agg(F.sum("total")).first()[0] or 0
-    found = totals.where((F.col("depth") > 0) & (F.col("total") >= min_share / 2 * tokens)).toArrow()
+    found = totals.where((F.col("depth") > 0) & (F.col("total") >= share / 2 * tokens)).toArrow()
     found = found.sort_by([("depth", "ascending"), ("context", "ascending")])
     levels, context, parent, total = (np.append(root, column) for root, column in zip([0, 0, 0, tokens], found.columns))
     return Tree(context, pd.Index(context).get_indexer(parent), levels, total, np.ones(len(context), bool))
@@ -226,7 +399,8 @@ def _successor_counts(texts: DataFrame, tree: Tree) -> DataFrame:
             for slab in slabs(batch["text"], _SLAB_BYTES):
                 tokens, offsets = _tokens(batch["text"][slab])
                 codes, distinct = pd.factorize(tokens)
-                pairs, counts = np.unique(codes * width + shared.value.states(tokens, offsets), return_counts=True)
+                states = shared.value.states(_contexts(tokens, offsets, shared.value.depth.max()))
+                pairs, counts = np.unique(codes * width + states, return_counts=True)
                 words, states = distinct[pairs // width], (pairs % width).astype(np.int32)
                 yield pack(shared.value.route(words, states, buckets), word=words, state=states, count=counts)
 
@@ -298,30 +472,41 @@ def _held_out_gains(tree: Tree, rows: np.ndarray, states: np.ndarray, counts: np
     return [counts * np.log(chances / chances[in_parent])]
 
 
-def _bucket_scores(tree: Tree, asked: pa.Table, offered: pa.Table) -> list[np.ndarray]:
-    """Each asking document's key, its tokens, known tokens and end marks in this bucket, and their two scores."""
-    words, states, counts = unpack(offered, "word", "state", "count")
-    codes, distinct = pd.factorize(words)
-    width, inner = len(tree.context), states > 0
-    vocabulary, pairs = pd.Index(distinct), pd.Index(codes[inner] * width + states[inner])
-    # What is not found has index -1, and so gets the 0 at the end.
-    word_counts = np.bincount(codes[~inner], counts[~inner], len(distinct) + 1)
-    pair_counts = np.append(counts[inner], 0)
-    trust = tree.smoothing * tree.kinds
-    own_weight = 1 / np.maximum(tree.total + trust, 1)
-
-    parts = [[np.empty(0, np.int64)] * 4 + [np.empty(0)] * 2]
-    for words, states, keys in unpack_in_parts(asked, "word", "state", "key"):
-        codes = vocabulary.get_indexer(words)
-        base = (word_counts[codes] + 1) / (tree.total[0] + tree.kinds[0] + 1)
-        chances, left = np.zeros(len(words)), np.ones(len(words))
+class _TrunkCounts:
+    """The counts offered to one bucket, indexed by word and state."""
+
+    def __init__(self, tree: Tree, offered: pa.Table) -> None:
+        words, states, counts = unpack(offered, "word", "state", "count")
+        codes, distinct = pd.factorize(words)
+        inner = states > 0
+        self.vocabulary, self._tree = pd.Index(distinct), tree
+        self._pairs = pd.Index(codes[inner] * len(tree.context) + states[inner])
+        # What is not found has index -1, and so gets the 0 at the end.
+        self._word_counts = np.bincount(codes[~inner], counts[~inner], len(distinct) + 1)
+        self._pair_counts = np.append(counts[inner], 0)
+
+    def chances(self, codes: np.ndarray, states: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The chance of each word under the root and under its state, with ``left_out`` such tokens not counted."""
+        tree = self._tree
+        trust = tree.smoothing * tree.kinds
+        base = (self._word_counts[codes] - left_out + 1) / (tree.total[0] - left_out + tree.kinds[0] + 1)
+        chances, left = np.zeros(len(codes)), np.ones(len(codes))
         places, states = np.flatnonzero(states), states[states > 0]
         while len(places):
-            weights = left[places] * own_weight[states]
-            chances[places] += weights * pair_counts[pairs.get_indexer(codes[places] * width + states)]
+            weights = left[places] / (tree.total - left_out + trust)[states]
+            pairs = self._pairs.get_indexer(codes[places] * len(tree.context) + states)
+            chances[places] += weights * (self._pair_counts[pairs] - left_out)
             left[places] = weights * trust[states]
             states = tree.parent[states]
             places, states = places[states > 0], states[states > 0]
+        return base, chances + left * base
+
+
+def _bucket_scores(tree: Tree, asked: pa.Table, offered: pa.Table) -> list[np.ndarray]:
+    """Each asking document's key, its tokens, known tokens and end marks in this bucket, and their two scores."""
+    known, parts = _TrunkCounts(tree, offered), [[np.empty(0, np.int64)] * 4 + [np.empty(0)] * 2]
+    for words, states, keys in unpack_in_parts(asked, "word", "state", "key"):
+        codes = known.vocabulary.get_indexer(words)
         flags = [flag.astype(np.int64) for flag in (np.ones(len(words)), codes >= 0, words == _END)]
-        parts.append(sum_by(keys, *flags, np.log10(base), np.log10(chances + left * base)))
+        parts.append(sum_by(keys, *flags, *map(np.log10, known.chances(codes, states))))
     return list(map(np.concatenate, zip(*parts)))

@@ -22,7 +22,7 @@ def contexts(text, depth):
     return [(tuple(padded[place - depth : place]), padded[place]) for place in range(depth, len(padded))]
 
 
-def brute_force(training, rows, depth, min_share, min_divergence=0.01, smoothing=4.0):
+def brute_force(training, rows, depth, min_count, min_divergence=0.01, smoothing=4.0):
     follows = defaultdict(Counter)
     for context, token in (pair for _, text in training for pair in contexts(text, depth)):
         for length in range(depth + 1):
@@ -37,7 +37,7 @@ def brute_force(training, rows, depth, min_share, min_divergence=0.01, smoothing
 
     def passes(state):
         gains = (n * math.log(chance(state, t, 1) / chance(state[1:], t, 1)) for t, n in follows[state].items())
-        return totals[state] >= min_share * totals[()] and sum(gains) >= min_divergence * totals[state]
+        return totals[state] >= min_count and sum(gains) >= min_divergence * totals[state]
 
     kept = {state[start:] for state in totals if not state or passes(state) for start in range(len(state) + 1)}
     for doc_id, text in rows:
@@ -53,6 +53,10 @@ def patterned(seed):
     return " ".join(draw.choice([*phrases, f"rare{draw.randrange(500)}"]) for _ in range(40))
 
 
+def state_depths(model):
+    return [*model.tree.depth[model.tree.kept], *(depth for row in model.branches.collect() for depth in row.depth)]
+
+
 def assert_close(found, expected):
     for ours, theirs in zip(in_order(found), in_order(expected), strict=True):
         assert ours[:3] == theirs[:3]
@@ -65,9 +69,27 @@ def test_scores_equal_brute_force(spark, monkeypatch, depth, min_share):
     monkeypatch.setattr("skyledger.operators.counting.BLOCK_ROWS", 3)
     training = [(number, patterned(number)) for number in range(120)] + odd_rows()
     rows = training[100:] + [(200, patterned(200)), (201, "never seen before")]
-    model = suffix_tree.train(as_docs(spark, training), depth, min_share)
-    assert model.tree.depth[model.tree.kept].max() == depth
-    assert_close(suffix_tree.score(as_docs(spark, rows), model), brute_force(training, rows, depth, min_share))
+    min_count = math.ceil(min_share * sum(len(tokens(text)) for _, text in training))
+    model = suffix_tree.train(as_docs(spark, training), depth, min_count)
+    assert max(state_depths(model)) == depth
+    assert_close(suffix_tree.score(as_docs(spark, rows), model), brute_force(training, rows, depth, min_count))
+
+
+def test_a_rare_context_counts_however_much_other_text_there_is(spark):
+    rows = [(1, "north wind blows cold"), (2, "north wind blows cold"), (3, "south wind blows warm")]
+    training = rows + [(number, "tick tock " * 5000) for number in range(10, 40)]
+    model = suffix_tree.train(as_docs(spark, training))
+    assert_close(suffix_tree.score(as_docs(spark, rows), model), brute_force(training, rows, 3, 1))
+
+
+@pytest.mark.parametrize("busy_fill", [1e-9, 0.02, 1e9])
+def test_which_contexts_are_busy_changes_no_score(spark, monkeypatch, busy_fill):
+    monkeypatch.setattr(suffix_tree, "_BUSY_FILL", busy_fill)
+    training = [(number, patterned(number)) for number in range(60)]
+    rows = training[50:] + [(200, patterned(200)), (201, "never seen before")]
+    model = suffix_tree.train(as_docs(spark, training))
+    assert (model.branches.isEmpty(), len(model.tree.context) == 1) == (busy_fill == 1e-9, busy_fill == 1e9)
+    assert_close(suffix_tree.score(as_docs(spark, rows), model), brute_force(training, rows, 3, 1))
 
 
 def test_the_query_counts_exactly_and_beats_its_base_on_held_out_texts(spark, data_dir):
