@@ -97,3 +97,18 @@ def test_the_query_matches_its_sql(spark, data_dir):
 
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     assert queries.near_duplicates(spark, as_folder(tmp_path, [])).collect() == []
+
+
+def test_exploded_shingles_are_not_broadcast_on_an_estimate(spark, monkeypatch):
+    plans, members = [], jaccard._PrefixJoin.members
+
+    def recording(join):
+        found = members(join)
+        plans.append(found._jdf.queryExecution().sparkPlan().toString())
+        return found
+
+    monkeypatch.setattr(jaccard._PrefixJoin, "members", recording)
+    rows = [(1, prose(1, 200)), (2, edited(prose(1, 200), 1, 1))]
+    assert in_order(jaccard.near_duplicate_classes(as_docs(spark, rows))) == brute_force(rows, 5, 80)
+    assert plans and not any("Broadcast" in plan for plan in plans)
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None
