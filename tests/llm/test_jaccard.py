@@ -112,3 +112,17 @@ def test_exploded_shingles_are_not_broadcast_on_an_estimate(spark, monkeypatch):
     assert in_order(jaccard.near_duplicate_classes(as_docs(spark, rows))) == brute_force(rows, 5, 80)
     assert plans and not any("Broadcast" in plan for plan in plans)
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None
+
+
+def test_texts_meet_once_for_a_shared_passage_and_not_for_each_of_its_shingles(spark, monkeypatch):
+    entries, remaining = [], jaccard._PrefixJoin.remaining_pairs
+
+    def counting(join, members, contests):
+        entries.append(contests.count())
+        return remaining(join, members, contests)
+
+    monkeypatch.setattr(jaccard._PrefixJoin, "remaining_pairs", counting)
+    rows = [(number, f"{prose(1, 200)} ending{number}") for number in range(12)]
+    found = jaccard.similar_pairs(as_docs(spark, rows)).select("doc_a", "doc_b")
+    assert in_order(found) == in_order(combinations(range(12), 2))
+    assert entries == [len(rows)]
