@@ -10,12 +10,14 @@ location and the median of its region. Each series is cut into *segments* with a
 A few shifts hardly move a median, so all of a region's series are cut in the same pass, and the number of passes
 depends only on the shifts within one series. Passes repeat, in the regions where a step was seen, until one cuts
 nothing. A cut that was only the echo of a neighbour's shift has by then lost its step, and is undone. Regions are grid
-cells with a margin, so the work grows with the rows and not with the pairs of neighbours.
+cells with a margin, so the work grows with the rows and not with the pairs of neighbours. A series enters several
+regions in every pass, so it travels in *blocks*: one row for some weeks of dates and means.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +25,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import grid_cell, on_globe, surrounding_cells, with_position
 from skyledger.functions.values import is_finite
 from skyledger.operators.daily import DATE_KEY
-from skyledger.operators.joins import join_null_safe
+from skyledger.operators.joins import join_null_safe, with_group_totals
 from skyledger.operators.ranking import newest_value
+from skyledger.operators.skew import BusyKeys, busy_keys, by_key, per_location
 from skyledger.schemas import DATE, REAL, TEXT, columns
 from skyledger.session import materialize, release, small_frame, step_scope
 from skyledger.sources.tables import Table
@@ -33,6 +36,8 @@ from skyledger.sources.warehouse import Warehouse
 # A location's first segment has no ``start_date``. Only differences between its levels have a meaning.
 MODEL = Table("series_segments", columns(location_name=TEXT, start_date=DATE, level=REAL))
 
+_BLOCK_DAYS = 32
+
 
 @dataclass(frozen=True)
 class ShiftTest:
@@ -45,6 +50,7 @@ class ShiftTest:
     min_score: float = 8.0
 
 
+@per_location
 def daily_series(daily: DataFrame) -> DataFrame:
     """One finite ``temp_mean`` per location and date."""
     return newest_value(daily, DATE_KEY, "temp_mean").where(is_finite("temp_mean"))
@@ -56,16 +62,18 @@ def fit(series: DataFrame, sites: DataFrame, test: ShiftTest = ShiftTest()) -> D
         "location_name", grid_cell(test.region_km).alias("region"), surrounding_cells(test.region_km).alias("reach")
     )
     with step_scope(series.sparkSession) as keep:
-        unsettled = regions = materialize(regions)
+        unsettled = regions = materialize(_inhabited(regions))
+        blocks = materialize(_in_blocks(series))
+        differences = partial(_differences, blocks, busy=_busy_regions(series, regions), test=test)
         # Until levels are known, a warm neighbour joining would look like a step, so the first pass only sets them.
         no_segments = small_frame(series.sparkSession, [], MODEL.schema)
-        segments = materialize(_levels(_differences(series, regions, no_segments, test), test))
+        segments = materialize(_levels(differences(regions, no_segments), test))
         while True:
-            steps = materialize(_best_steps(_differences(series, unsettled, segments, test), test))
+            steps = materialize(_best_steps(differences(unsettled, segments), test))
             others = join_null_safe(segments, steps, ["location_name", "start_date"], "left_anti")
             segments, spent = materialize(others.union(_cut(steps))), segments
             if steps.where("significant").isEmpty():
-                return keep(_levels(_differences(series, regions, _without_echoes(segments, test), test), test))
+                return keep(_levels(differences(regions, _without_echoes(segments, test)), test))
             unsettled = materialize(_around(steps.where("significant"), regions))
             release(steps, spent)
 
@@ -77,7 +85,7 @@ def predict(series: DataFrame, segments: DataFrame) -> DataFrame:
     """
     latest_level = F.try_element_at("segments", F.lit(-1))["level"]
     adjustment = F.coalesce(latest_level - F.col("level"), F.lit(0.0))
-    return _with_segment(series, segments).select(
+    return _with_current_segment(_with_segments(series, segments)).select(
         *DATE_KEY,
         "temp_mean",
         F.col("segments").isNotNull().alias("tested"),
@@ -101,29 +109,64 @@ def _around(locations: DataFrame, regions: DataFrame) -> DataFrame:
     return members.join(touched, "entered").groupBy("location_name", "region").agg(reach)
 
 
-def _with_segment(series: DataFrame, segments: DataFrame) -> DataFrame:
+def _inhabited(regions: DataFrame) -> DataFrame:
+    """``regions`` with each ``reach`` cut down to the cells that a location lies in; no other median is used."""
+    entered = regions.select("region", F.explode("reach").alias("entered"))
+    used = entered.join(regions.selectExpr("region AS entered").distinct(), "entered", "left_semi")
+    cells = used.groupBy("region").agg(F.collect_set("entered").alias("cells"))
+    return regions.join(cells, "region").withColumn("reach", F.array_intersect("reach", "cells")).drop("cells")
+
+
+def _busy_regions(series: DataFrame, regions: DataFrame) -> BusyKeys:
+    """The regions with too many locations for one task, and about how many daily means enter all regions."""
+    busy = busy_keys(regions.select(F.explode("reach").alias("region")), ["region"])
+    reach = regions.agg(F.avg(F.size("reach"))).first()[0] or 0
+    return replace(busy, total_rows=round(series.count() * reach))
+
+
+def _in_blocks(series: DataFrame) -> DataFrame:
+    block = F.floor(F.unix_date("obs_date") / _BLOCK_DAYS).alias("block")
+    days = F.sort_array(F.collect_list(F.struct("obs_date", "temp_mean"))).alias("days")
+    blocks = series.groupBy("location_name", block).agg(days)
+    return blocks.select("location_name", "block", "days.obs_date", "days.temp_mean")
+
+
+def _with_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:
     listed = segments.groupBy("location_name").agg(
         F.sort_array(F.collect_list(F.struct("start_date", "level"))).alias("segments")
     )
+    return rows.join(listed, "location_name", "left")
+
+
+def _with_current_segment(series: DataFrame) -> DataFrame:
     current = F.expr("array_max(filter(segments, segment -> nvl(segment.start_date <= obs_date, true)))")
-    return series.join(listed, "location_name", "left").select("*", F.inline_outer(F.array(current)))
+    return series.select("*", F.inline_outer(F.array(current)))
 
 
-def _differences(series: DataFrame, regions: DataFrame, segments: DataFrame, test: ShiftTest) -> DataFrame:
+def _differences(
+    blocks: DataFrame, regions: DataFrame, segments: DataFrame, busy: BusyKeys, test: ShiftTest
+) -> DataFrame:
     """The ``gap`` between each daily mean and the median of its region."""
-    levelled = _with_segment(series.join(regions, "location_name"), segments).withColumn(
-        "weather", F.expr("temp_mean - nvl(level, 0)")
+    sent = (
+        _with_segments(blocks.join(regions, "location_name"), segments)
+        .select("*", F.posexplode("reach").alias("place", "entered"))
+        .withColumn("at_home", F.expr("place + 1 = array_position(reach, region)"))
+        .selectExpr(*blocks.columns, "segments", "at_home", "entered AS region")
     )
+    gaps = partial(_gaps, test=test)
+    return by_key(sent, ["region", "block"], gaps, partial(gaps, busy=True), busy)
+
+
+def _gaps(sent: DataFrame, test: ShiftTest, busy: bool = False) -> DataFrame:
+    carried = ["location_name", "region", "block", "segments", "at_home"]
+    days = _with_current_segment(sent.select(*carried, F.inline(F.arrays_zip("obs_date", "temp_mean"))))
+    levelled = days.withColumn("weather", F.expr("temp_mean - nvl(level, 0)"))
     # The two middle values, which are one and the same for an odd count.
-    middle = F.percentile_approx("weather", [0.5, 0.5 + 1e-9], 10_000)
-    regional = (
-        levelled.withColumn("region", F.explode("reach"))
-        .groupBy("region", "obs_date")
-        .agg(middle.alias("middle"), F.count("*").alias("locations"))
-        .where(F.col("locations") > test.min_neighbours)
-    )
-    return levelled.join(regional, ["region", "obs_date"]).selectExpr(
-        *DATE_KEY, "start_date", "temp_mean - (middle[0] + middle[1]) / 2 AS gap"
+    regional = {"middle": F.percentile_approx("weather", [0.5, 0.5 + 1e-9], 10_000), "locations": F.count("*")}
+    return (
+        with_group_totals(levelled, ["region", "block", "obs_date"], regional, busy)
+        .where(F.col("at_home") & (F.col("locations") > test.min_neighbours))
+        .selectExpr(*DATE_KEY, "start_date", "temp_mean - (middle[0] + middle[1]) / 2 AS gap")
     )
 
 
@@ -149,8 +192,10 @@ def _best_steps(differences: DataFrame, test: ShiftTest) -> DataFrame:
     long_enough = F.expr("least(days_before, days - days_before)") >= test.min_days
     step = F.struct(F.sqrt(explained / unexplained).alias("score"), "obs_date", "before", "after")
     significant = (F.col("score") >= test.min_score) & (F.expr("abs(after - before)") >= test.min_shift_c)
+    # Rows in the order of their series compress far better in the shuffle.
     return (
-        differences.withColumns(
+        differences.sortWithinPartitions(*DATE_KEY)
+        .withColumns(
             {
                 "days": days,
                 "days_before": days_before,

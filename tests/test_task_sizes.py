@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.learning import homogenize
 from skyledger.operators import dashboards, skew
 
 PLACES, HOURS, TASK_ROWS = 400, 48, 400
@@ -45,3 +46,24 @@ def test_a_preview_is_drawn_in_small_tasks(hourly, small_tasks, monkeypatch):
     monkeypatch.setattr(dashboards, "top_rows", measuring)
     assert dashboards.preview_sample(hourly).count() == PLACES * HOURS
     assert max(sizes) < 3 * TASK_ROWS
+
+
+@pytest.mark.parametrize("busy_rows", ["1", "1000000"])
+def test_series_travel_to_their_regions_in_blocks(spark, settings, monkeypatch, busy_rows):
+    settings({skew.BUSY_KEY_ROWS: busy_rows})
+    sent = []
+
+    def counting(rows, *arguments):
+        sent.append(rows.count())
+        return skew.by_key(rows, *arguments)
+
+    monkeypatch.setattr(homogenize, "by_key", counting)
+    sites = spark.range(5).selectExpr("STRING(id) AS location_name", "10D AS lat", "20D AS lon")
+    means = spark.range(1000).selectExpr(
+        "STRING(id % 5) AS location_name",
+        "date_add(DATE '2025-01-01', INT(id DIV 5)) AS obs_date",
+        "sin(id DIV 5) + IF(id % 5 = 0 AND id >= 500, 3, 0) AS temp_mean",
+    )
+    shifts = homogenize.fit(means, sites).dropna().selectExpr("location_name", "STRING(start_date)")
+    assert shifts.collect() == [("0", "2025-04-11")]
+    assert max(sent) <= 40
