@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.learning import homogenize
-from skyledger.operators import dashboards, skew
+from skyledger.operators import dashboards, series, skew
 
 PLACES, HOURS, TASK_ROWS = 400, 48, 400
 
@@ -67,3 +67,7 @@ def test_series_travel_to_their_regions_in_blocks(spark, settings, monkeypatch,
     shifts = homogenize.fit(means, sites).dropna().selectExpr("location_name", "STRING(start_date)")
     assert shifts.collect() == [("0", "2025-04-11")]
     assert max(sent) <= 40
+
+
+def test_readings_are_flagged_in_small_tasks(hourly, small_tasks):
+    assert largest_task(series.quality_flags(hourly)) < 3 * TASK_ROWS
