@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.learning import homogenize
+from skyledger.learning import homogenize, next_day
 from skyledger.operators import dashboards, series, skew
 
 PLACES, HOURS, TASK_ROWS = 400, 48, 400
@@ -71,3 +71,7 @@ def test_series_travel_to_their_regions_in_blocks(spark, settings, monkeypatch,
 
 def test_readings_are_flagged_in_small_tasks(hourly, small_tasks):
     assert largest_task(series.quality_flags(hourly)) < 3 * TASK_ROWS
+
+
+def test_next_day_cases_are_built_in_small_tasks(hourly, small_tasks):
+    assert largest_task(next_day.cases(hourly)) < 3 * TASK_ROWS
