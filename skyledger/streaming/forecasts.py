@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.times import DAY
 from skyledger.operators.forecasts import (
     ISSUE_KEY,
+    TARGET_KEY,
     issue_values,
     issued_ahead,
     last_deliveries,
@@ -20,6 +21,7 @@ from skyledger.operators.forecasts import (
     with_actual,
 )
 from skyledger.operators.ranking import greatest_row
+from skyledger.operators.skew import by_key, day_key, grouping
 from skyledger.plans.quarantine import quarantining
 from skyledger.schemas import POINT, REAL, TEXT, TIME, columns
 from skyledger.sources.tables import FORECAST, REJECTED_FORECASTS, Table, by_day
@@ -70,8 +72,20 @@ def score_forecasts(
 
 
 def _errors(logged: DataFrame) -> DataFrame:
+    pairs = by_key(logged, day_key(POINT, "forecast_ts_utc"), _pair_in_place, _pair_in_steps)
+    return pairs.withColumn("forecast_error", F.expr("pred_temp_c - temp_c")).select(FORECAST_ERRORS.schema.names)
+
+
+def _pair_in_place(logged: DataFrame) -> DataFrame:
+    """A target's forecasts and observations already lie together, so a window finds the actual without a shuffle."""
+    observed = F.when(F.col("model_name").isNull(), F.struct("load_ts_utc", "value"))
+    actual = F.max(observed).over(Window.partitionBy(grouping(logged, *TARGET_KEY)))["value"]
+    pairs = logged.withColumn("temp_c", actual).where("model_name IS NOT NULL AND temp_c IS NOT NULL")
+    return issue_values(pairs.withColumnRenamed("value", "pred_temp_c"))
+
+
+def _pair_in_steps(logged: DataFrame) -> DataFrame:
     is_observed = F.col("model_name").isNull()
     predicted = logged.where(~is_observed).withColumnRenamed("value", "pred_temp_c")
     observed = logged.where(is_observed).withColumnsRenamed({"forecast_ts_utc": "obs_ts_utc", "value": "temp_c"})
-    pairs = issue_values(with_actual(predicted, last_observed(observed)))
-    return pairs.withColumn("forecast_error", F.expr("pred_temp_c - temp_c")).select(FORECAST_ERRORS.schema.names)
+    return issue_values(with_actual(predicted, last_observed(observed)))

@@ -2,15 +2,21 @@
 
 Only the stored rows of those *touched days* are shuffled and computed again. The other rows of their partitions are
 copied, because Parquet files cannot be changed in place, and all other partitions are not even read.
+
+That takes a broadcast of the touched days. If there are too many, a join would shuffle every stored row just to tell
+the two kinds apart, so the partitions are taken whole instead. The tables end up the same either way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.times import date_of
+from skyledger.operators.joins import with_group_totals
 from skyledger.operators.skew import Operator
 from skyledger.session import materialize
 from skyledger.sources.tables import Table
@@ -18,6 +24,7 @@ from skyledger.sources.warehouse import Warehouse
 
 # A partition of a log is written afresh, without the rows that no longer count, after this many batches.
 MOST_APPENDS = 24
+MOST_BROADCAST_DAYS = 500_000
 
 
 class TouchedDays:
@@ -25,17 +32,20 @@ class TouchedDays:
 
     def __init__(self, warehouse: Warehouse, table: Table, batch: DataFrame, place: Sequence[str], time: str) -> None:
         self._warehouse, self._table, self._batch = warehouse, table, batch
-        self._keys, self._time = [*place, "touched_date"], time
-        # Stored, so that Spark knows their true size: it broadcasts few days, and splits a busy one of many.
+        self._place, self._time = place, time
         self._days = materialize(batch.select(*place, date_of(time).alias("touched_date")).distinct())
         self._partitions = table.partitions_of(self._days.withColumnRenamed("touched_date", time))
+        self._whole = self._days.count() > MOST_BROADCAST_DAYS
 
     def merge(self, settle: Operator) -> None:
         """Upsert the batch. ``settle`` picks the rows that count from the stored and the arriving ones together."""
-        self.rewrite(self._table, settle(self._stored(self._table, self._time, "left_semi").unionByName(self._batch)))
+        stored = self._stored(self._table, self._time, "left_semi").withColumn("arrived", F.lit(False))
+        both = stored.unionByName(self._batch.withColumn("arrived", F.lit(True)))
+        settled = partial(self._settle_touched, settle=settle)
+        self.rewrite(self._table, settled(both, busy=True))
 
     def log(self, settle: Operator) -> DataFrame:
-        """Append the batch as it is, and return everything that has been logged for the touched days.
+        """Append the batch as it is, and return all that has been logged for the days that ``rewrite`` replaces.
 
         ``settle`` drops the rows that no later batch can make count again.
         """
@@ -52,4 +62,15 @@ class TouchedDays:
 
     def _stored(self, table: Table, time: str, how: str) -> DataFrame:
         rows = self._warehouse.read(table, self._partitions)
-        return rows.withColumn("touched_date", date_of(time)).join(self._days, self._keys, how).select(rows.columns)
+        if self._whole:
+            return rows.where(F.lit(how == "left_semi"))
+        dated = rows.withColumn("touched_date", date_of(time))
+        return dated.join(F.broadcast(self._days), [*self._place, "touched_date"], how).select(rows.columns)
+
+    def _settle_touched(self, rows: DataFrame, settle: Operator, busy: bool = False) -> DataFrame:
+        """Settle the days for which a row has ``arrived``, and pass the others on as they are."""
+        if not self._whole:
+            return settle(rows.drop("arrived"))
+        days = rows.withColumn("day", F.struct(*self._place, date_of(self._time)))
+        days = with_group_totals(days, ["day"], {"touched": F.bool_or("arrived")}, busy).drop("day", "arrived")
+        return settle(days.where("touched").drop("touched")).unionByName(days.where("NOT touched").drop("touched"))

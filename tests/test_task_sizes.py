@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.learning import homogenize, next_day
 from skyledger.operators import dashboards, series, skew
+from skyledger.streaming import forecasts, touched
 
 PLACES, HOURS, TASK_ROWS = 400, 48, 400
 
@@ -75,3 +76,28 @@ def test_readings_are_flagged_in_small_tasks(hourly, small_tasks):
 
 def test_next_day_cases_are_built_in_small_tasks(hourly, small_tasks):
     assert largest_task(next_day.cases(hourly)) < 3 * TASK_ROWS
+
+
+def split_days(rows, time) -> int:
+    """How many days of a point lie in more than one task."""
+    days = rows.withColumn("task", F.spark_partition_id()).groupBy("lat", F.to_date(time))
+    return days.agg(F.count_distinct("task").alias("tasks")).where("tasks > 1").count()
+
+
+def plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_logged_forecasts_are_scored_in_one_shuffle_also_if_the_days_are_many(hourly, warehouse, monkeypatch):
+    monkeypatch.setattr(touched, "MOST_BROADCAST_DAYS", 0)
+    observed = hourly.selectExpr("lat", "lon", "obs_ts_utc AS forecast_ts_utc", "temp_c AS value", "load_ts_utc")
+    issue = {"model_name": F.lit("model"), "issued_ts_utc": F.expr("forecast_ts_utc - INTERVAL 1 HOUR")}
+    both = observed.withColumns(issue).unionByName(observed, allowMissingColumns=True)
+    corrected = both.where("lat = 0 AND model_name IS NULL").withColumn("value", F.col("value") + 1)
+    for batch in (both, corrected):
+        days = touched.TouchedDays(warehouse, forecasts.SCORING_LOG, batch, schemas.POINT, "forecast_ts_utc")
+        errors = forecasts._errors(days.log(lambda rows: rows))
+        assert plan(errors).count("Exchange") == 1
+        days.rewrite(forecasts.FORECAST_ERRORS, errors)
+    counts = warehouse.read(forecasts.FORECAST_ERRORS).groupBy("forecast_error").count()
+    assert dict(counts.collect()) == {-1: HOURS, 0: (PLACES - 1) * HOURS}
