@@ -19,7 +19,7 @@ from skyledger.operators.joins import join_null_safe, lookup
 from skyledger.operators.ordered import GroupOrder
 from skyledger.operators.ranking import greatest_row
 from skyledger.operators.records import OBSERVED
-from skyledger.operators.skew import by_key, grouping
+from skyledger.operators.skew import Operator, by_key, day_key, grouping
 from skyledger.schemas import POINT
 from skyledger.session import materialize
 
@@ -75,18 +75,26 @@ def snapshot(
     key the latest issue wins, then the latest load, then the warmest, and vanished keys are closed. The rest is as in
     ``apply_snapshot``.
 
-    The rows and the open versions are shuffled together, once, and each key is decided where it lands. Only a busy
-    key takes those separate steps, which reduce its rows before they meet.
+    The rows and the open versions are shuffled together, once, by point and day, and each key is decided where it
+    lands. Only a busy day takes those separate steps, which reduce its rows before they meet.
     """
+    ranking = ["issued_ts_utc", "load_ts_utc", *VALUES] if changes_only else VALUES_AND_LOAD_TIME
+
+    def decide(part: DataFrame, route: Operator) -> DataFrame:
+        # The variant repeats other columns, so it is put together only after the shuffle.
+        ranked = part.withColumn("variant", F.when(F.col("arrived"), F.struct(*ranking)))
+        if changes_only:
+            loaded = F.when(F.col("arrived"), moment(run_ts)).otherwise(F.col("load_ts_utc"))
+            ranked = ranked.withColumn("load_ts_utc", loaded)
+        return route(ranked.drop("arrived", "issued_ts_utc"), run_ts, checked, changes_only)
+
     if changes_only:
-        ranked = rows.where(all_present(*KEY)).withColumn("variant", F.struct("issued_ts_utc", "load_ts_utc", *VALUES))
-        ranked = ranked.withColumn("load_ts_utc", moment(run_ts))
+        arrived = rows.where(all_present(*KEY)).selectExpr(*schemas.FINAL.names, "issued_ts_utc", "true AS arrived")
     else:
-        ranked = rows.withColumn("variant", F.struct(*VALUES_AND_LOAD_TIME))
-    arrived = ranked.select(*schemas.FINAL.names, "variant")
+        arrived = rows.selectExpr(*schemas.FINAL.names, "true AS arrived")
     both = history.where(_is_open()).unionByName(arrived, allowMissingColumns=True)
-    options = {"run_ts": run_ts, "checked": checked, "changes_only": changes_only}
-    decided = by_key(both, KEY, partial(_decide_in_place, **options), partial(_decide_in_steps, **options))
+    routes = [partial(decide, route=route) for route in (_decide_in_place, _decide_in_steps)]
+    decided = by_key(both, day_key(POINT, "event_ts_utc"), *routes)
     return history.where(~_is_open()).unionByName(decided, allowMissingColumns=True)
 
 

@@ -1,11 +1,14 @@
 """More rows make more tasks rather than larger ones, and series stay together on their way through a shuffle."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.learning import homogenize, next_day
-from skyledger.operators import dashboards, series, skew
+from skyledger.operators import dashboards, history, records, series, skew
+from skyledger.session import materialize, small_frame
 from skyledger.streaming import forecasts, touched
 
 PLACES, HOURS, TASK_ROWS = 400, 48, 400
@@ -101,3 +104,12 @@ def test_logged_forecasts_are_scored_in_one_shuffle_also_if_the_days_are_many(ho
         days.rewrite(forecasts.FORECAST_ERRORS, errors)
     counts = warehouse.read(forecasts.FORECAST_ERRORS).groupBy("forecast_error").count()
     assert dict(counts.collect()) == {-1: HOURS, 0: (PLACES - 1) * HOURS}
+
+
+def test_a_second_snapshot_keeps_a_points_day_together(spark, hourly, small_tasks):
+    versions = small_frame(spark, [], schemas.HISTORY)
+    for run_ts in (datetime(2026, 3, 31), datetime(2026, 4, 1)):
+        final = records.restamp(records.observation_records(hourly), run_ts)
+        versions = history.snapshot(materialize(versions), final, run_ts, history.VALUES_AND_LOAD_TIME).drop("reason")
+    assert versions.count() == 2 * PLACES * HOURS
+    assert split_days(versions, "event_ts_utc") == 0
