@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.learning import homogenize, next_day
+from skyledger.learning import homogenize, next_day, sensor_anomalies
 from skyledger.operators import dashboards, history, records, series, skew
 from skyledger.session import materialize, small_frame
 from skyledger.streaming import forecasts, touched
@@ -113,3 +113,7 @@ def test_a_second_snapshot_keeps_a_points_day_together(spark, hourly, small_task
         versions = history.snapshot(materialize(versions), final, run_ts, history.VALUES_AND_LOAD_TIME).drop("reason")
     assert versions.count() == 2 * PLACES * HOURS
     assert split_days(versions, "event_ts_utc") == 0
+
+
+def test_sensor_features_are_built_in_small_tasks(hourly, small_tasks):
+    assert largest_task(sensor_anomalies._features_by_block(hourly)) < 3 * TASK_ROWS
