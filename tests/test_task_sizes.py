@@ -5,10 +5,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger import schemas
+from skyledger import Warehouse, schemas
 from skyledger.learning import homogenize, next_day, sensor_anomalies
 from skyledger.operators import dashboards, history, records, series, skew
-from skyledger.session import materialize, small_frame
+from skyledger.session import TASK_SIZES, materialize, small_frame
+from skyledger.sources.inputs import input_path, read_input
+from skyledger.sources.tables import HOURLY
 from skyledger.streaming import forecasts, touched
 
 PLACES, HOURS, TASK_ROWS = 400, 48, 400
@@ -117,3 +119,25 @@ def test_a_second_snapshot_keeps_a_points_day_together(spark, hourly, small_task
 
 def test_sensor_features_are_built_in_small_tasks(hourly, small_tasks):
     assert largest_task(sensor_anomalies._features_by_block(hourly)) < 3 * TASK_ROWS
+
+
+@pytest.fixture
+def plain_session(spark):
+    """A session with Spark's own task sizes."""
+    session = spark.newSession()
+    for name in TASK_SIZES:
+        session.conf.unset(name)
+    return session
+
+
+def test_reading_an_input_sizes_the_tasks_unless_the_session_has_chosen(plain_session, hourly, tmp_path):
+    hourly.write.parquet(input_path(tmp_path, "hourly_obs"))
+    chosen = {"spark.sql.files.openCostInBytes": "2m"}
+    plain_session.conf.set(*chosen, *chosen.values())
+    assert read_input(plain_session, tmp_path, "hourly_obs").count() == PLACES * HOURS
+    assert {name: plain_session.conf.get(name) for name in TASK_SIZES} == TASK_SIZES | chosen
+
+
+def test_a_warehouse_sizes_the_tasks_of_a_session_built_elsewhere(plain_session, tmp_path):
+    assert Warehouse(plain_session, str(tmp_path)).read(HOURLY).isEmpty()
+    assert {name: plain_session.conf.get(name) for name in TASK_SIZES} == TASK_SIZES
