@@ -141,3 +141,16 @@ def test_reading_an_input_sizes_the_tasks_unless_the_session_has_chosen(plain_se
 def test_a_warehouse_sizes_the_tasks_of_a_session_built_elsewhere(plain_session, tmp_path):
     assert Warehouse(plain_session, str(tmp_path)).read(HOURLY).isEmpty()
     assert {name: plain_session.conf.get(name) for name in TASK_SIZES} == TASK_SIZES
+
+
+def test_tables_are_stored_with_zstd_unless_the_session_has_chosen(hourly, warehouse, settings):
+    assert all(file.endswith(".zstd.parquet") for file in warehouse.replace(HOURLY, hourly).inputFiles())
+    settings({"spark.sql.parquet.compression.codec": "snappy"})
+    assert all(file.endswith(".snappy.parquet") for file in warehouse.replace(HOURLY, hourly).inputFiles())
+
+
+def test_a_snapshot_of_changes_keeps_a_points_day_together(spark, hourly, small_tasks):
+    stacked = records.stack_records(hourly, small_frame(spark, [], schemas.FORECAST))
+    nothing = small_frame(spark, [], schemas.HISTORY)
+    versions = history.snapshot(nothing, stacked, datetime(2026, 4, 1), history.VALUES, changes_only=True)
+    assert split_days(versions, "event_ts_utc") == 0
