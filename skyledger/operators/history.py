@@ -289,7 +289,7 @@ def observation_loads(observations: DataFrame) -> DataFrame:
 
 def observation_versions(hourly: DataFrame) -> DataFrame:
     """Type-2 history of each point and time: a load opens a version if it changes the temperature."""
-    order = GroupOrder(OBSERVATION_KEY, ["load_ts_utc"])
+    order = GroupOrder(OBSERVATION_KEY, ["load_ts_utc"], within=day_key(POINT, "obs_ts_utc"))
     reading = F.struct("temp_c")
 
     def versions(loads: DataFrame) -> DataFrame:

@@ -19,10 +19,14 @@ from skyledger.session import materialize
 
 @dataclass(frozen=True)
 class GroupOrder:
-    """Rows grouped by ``keys`` and ordered upwards ``by`` other columns. Null is a key like any other."""
+    """Rows grouped by ``keys`` and ordered upwards ``by`` other columns. Null is a key like any other.
+
+    ``within`` may give coarser keys to shuffle by, which must follow from ``keys``.
+    """
 
     keys: Sequence[str]
     by: Sequence[str]
+    within: Sequence[str] = ()
 
     def scan(self, rows: DataFrame, settle: Operator, operator: Operator, busy: BusyKeys | None = None) -> DataFrame:
         """``operator(settle(rows))``, for an operator that takes its windows from the methods below.
@@ -31,7 +35,7 @@ class GroupOrder:
         """
         return by_key(
             rows,
-            self.keys,
+            self.within or self.keys,
             lambda ordinary: operator(settle(ordinary)),
             lambda crowded: operator(self._sliced(settle(crowded))).drop("slice"),
             busy,

@@ -154,3 +154,7 @@ def test_a_snapshot_of_changes_keeps_a_points_day_together(spark, hourly, small_
     nothing = small_frame(spark, [], schemas.HISTORY)
     versions = history.snapshot(nothing, stacked, datetime(2026, 4, 1), history.VALUES, changes_only=True)
     assert split_days(versions, "event_ts_utc") == 0
+
+
+def test_observation_versions_keep_a_points_day_together(hourly, small_tasks):
+    assert split_days(history.observation_versions(hourly), "obs_ts_utc") == 0
