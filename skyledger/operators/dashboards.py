@@ -77,7 +77,7 @@ def sliding_kpis(records: DataFrame, length: str = "24 hours", slide: str = "6 h
 
 def add_sliding_kpis(parts: DataFrame) -> DataFrame:
     """Combine rows of ``sliding_kpis`` that cover different records of the same point and window."""
-    return parts.groupBy(*POINT, "window_start", "window_end").agg(
+    return parts.groupBy(grouping(parts, *POINT, "window_start", "window_end")).agg(
         *(F.sum(name).alias(name) for name in ("temp_sum", "temp_count", "obs_count")),
         F.try_divide(F.sum("temp_sum"), F.sum("temp_count")).alias("avg_temp"),
         F.min("min_temp").alias("min_temp"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import date_of
 from skyledger.operators.joins import with_group_totals
-from skyledger.operators.skew import Operator
+from skyledger.operators.skew import Operator, by_key, day_key
 from skyledger.session import materialize
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
@@ -42,7 +42,7 @@ class TouchedDays:
         stored = self._stored(self._table, self._time, "left_semi").withColumn("arrived", F.lit(False))
         both = stored.unionByName(self._batch.withColumn("arrived", F.lit(True)))
         settled = partial(self._settle_touched, settle=settle)
-        self.rewrite(self._table, settled(both, busy=True))
+        self.rewrite(self._table, by_key(both, day_key(self._place, self._time), settled, partial(settled, busy=True)))
 
     def log(self, settle: Operator) -> DataFrame:
         """Append the batch as it is, and return all that has been logged for the days that ``rewrite`` replaces.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger import Warehouse, schemas
 from skyledger.learning import homogenize, next_day, sensor_anomalies
 from skyledger.operators import dashboards, history, records, series, skew
+from skyledger.operators.hourly import current_hours
 from skyledger.session import TASK_SIZES, materialize, small_frame
 from skyledger.sources.inputs import input_path, read_input
 from skyledger.sources.tables import HOURLY
@@ -158,3 +159,28 @@ def test_a_snapshot_of_changes_keeps_a_points_day_together(spark, hourly, small_
 
 def test_observation_versions_keep_a_points_day_together(hourly, small_tasks):
     assert split_days(history.observation_versions(hourly), "obs_ts_utc") == 0
+
+
+@pytest.mark.parametrize("most_days, busy_rows", [(1000, "1000"), (0, "1000"), (0, "1")])
+def test_a_merge_settles_only_the_touched_days_on_any_route(
+    hourly, warehouse, settings, monkeypatch, most_days, busy_rows
+):
+    settings({skew.BUSY_KEY_ROWS: busy_rows})
+    monkeypatch.setattr(touched, "MOST_BROADCAST_DAYS", most_days)
+    stored = hourly.where("lat < 0.25").replace("place 2", None)
+    warehouse.replace(HOURLY, stored.union(stored))
+    batch = hourly.where("lat = 0 AND day(obs_ts_utc) = 2").withColumn("temp_c", F.lit(30.0))
+    touched.TouchedDays(warehouse, HOURLY, batch, ["location_name"], "obs_ts_utc").merge(current_hours)
+    counts = warehouse.read(HOURLY).groupBy("location_name").agg(F.count("*"), F.expr("count_if(temp_c = 30)"))
+    assert set(counts.collect()) == {("place 0", 72, 24), ("place 1", 96, 0), (None, 96, 0)}
+
+
+def test_a_merge_of_many_days_shuffles_its_rows_once(hourly, warehouse, small_tasks, monkeypatch):
+    monkeypatch.setattr(touched, "MOST_BROADCAST_DAYS", 0)
+    warehouse.replace(HOURLY, hourly)
+    written = []
+    monkeypatch.setattr(warehouse, "replace", lambda table, rows, partitions: written.append(rows))
+    touched.TouchedDays(warehouse, HOURLY, hourly, ["location_name"], "obs_ts_utc").merge(current_hours)
+    assert len(written[0].collect()) == PLACES * HOURS
+    assert "ReusedExchange" in plan(written[0]) and "Join" not in plan(written[0])
+    assert split_days(written[0], "obs_ts_utc") == 0
