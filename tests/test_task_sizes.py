@@ -184,3 +184,10 @@ def test_a_merge_of_many_days_shuffles_its_rows_once(hourly, warehouse, small_ta
     assert len(written[0].collect()) == PLACES * HOURS
     assert "ReusedExchange" in plan(written[0]) and "Join" not in plan(written[0])
     assert split_days(written[0], "obs_ts_utc") == 0
+
+
+def test_a_snapshot_shuffles_each_value_once(spark, hourly):
+    nothing, final = small_frame(spark, [], schemas.HISTORY), records.observation_records(hourly)
+    versions = history.snapshot(nothing, final, datetime(2026, 4, 1), history.VALUES_AND_LOAD_TIME)
+    _, shuffled = plan(versions).split("Exchange")
+    assert "struct(" not in shuffled
