@@ -6,6 +6,7 @@ real times written ``yyyy-MM-ddTHH:mm[:ss]``, and four measures made of numbers
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,6 +51,8 @@ _PAYLOAD = columns(
 )
 # Any JSON value can be read as text, so this shows the arrays' shapes whatever they hold.
 _UNTYPED = columns(hourly=columns(**dict.fromkeys(_ARRAY_KEYS, ArrayType(TEXT))))
+# About how much of a payload's text one time and its four measures take.
+_BYTES_PER_HOUR = 36
 _TIME_LIST = r"\A(?:(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d)?+(?:,|\z))++\z"
 
 
@@ -198,8 +201,10 @@ def temperature_revisions(raw: DataFrame) -> DataFrame:
         )
 
     hours = rows_having(payload_hours(parse_payloads(raw)), "location_name", "temp_c")
+    text_bytes = raw.agg(F.sum(F.octet_length("response_json"))).first()[0] or 0
     # Only a location with very many payloads can have a busy hour, and that shows without parsing any.
-    return order.scan(hours, deliveries, courses, busy_keys(raw, ["location_name"])).where(F.col("changes") > 0)
+    busy = replace(busy_keys(raw, ["location_name"]), total_rows=text_bytes // _BYTES_PER_HOUR)
+    return order.scan(hours, deliveries, courses, busy).where(F.col("changes") > 0)
 
 
 def _field_paths(text: str) -> Column:

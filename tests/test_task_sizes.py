@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger import Warehouse, schemas
 from skyledger.learning import homogenize, next_day, sensor_anomalies
-from skyledger.operators import dashboards, history, records, series, skew
+from skyledger.operators import dashboards, history, payloads, records, series, skew
 from skyledger.operators.hourly import current_hours
 from skyledger.session import TASK_SIZES, materialize, small_frame
 from skyledger.sources.inputs import input_path, read_input
@@ -191,3 +191,12 @@ def test_a_snapshot_shuffles_each_value_once(spark, hourly):
     versions = history.snapshot(nothing, final, datetime(2026, 4, 1), history.VALUES_AND_LOAD_TIME)
     _, shuffled = plan(versions).split("Exchange")
     assert "struct(" not in shuffled
+
+
+def test_revisions_are_sized_by_the_hours_and_not_by_the_payloads(hourly, small_tasks):
+    times = F.lit([f"2026-03-{2 + hour // 24:02}T{hour % 24:02}:00" for hour in range(HOURS)])
+    measures = [F.array_repeat("temp_c", HOURS).alias(key) for key in payloads.MEASURE_KEYS.values()]
+    text = F.to_json(F.struct(F.struct(times.alias("time"), *measures).alias("hourly")))
+    fetches = hourly.where("hour(obs_ts_utc) = 0").withColumnRenamed("obs_ts_utc", "ingest_ts_utc")
+    raw = fetches.select("location_name", "ingest_ts_utc", *schemas.POINT, text.alias("response_json"))
+    assert largest_task(payloads.temperature_revisions(raw)) < TASK_ROWS
