@@ -103,9 +103,13 @@ def unsound_payloads(parsed: DataFrame) -> DataFrame:
 
 
 def screen_payloads(raw: DataFrame) -> DataFrame:
-    """Parse raw rows and add the ``reason`` why one gives no location's hours: its verdict, or 'no_name'."""
+    """Parse raw rows and add the ``reason`` why one gives no location's hours: its verdict, or 'no_name'.
+
+    Only rows with a reason keep their text, for the quarantine. The others need nothing but their ``payload``.
+    """
     reason = F.expr("CASE WHEN verdict != 'ok' THEN verdict WHEN location_name IS NULL THEN 'no_name' END")
-    return with_verdict(parse_payloads(raw)).withColumn("reason", reason)
+    screened = with_verdict(parse_payloads(raw)).withColumn("reason", reason)
+    return screened.withColumn("response_json", F.when(F.col("reason").isNotNull(), F.col("response_json")))
 
 
 def without_sound_texts(parsed: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """More rows make more tasks rather than larger ones, and series stay together on their way through a shuffle."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -200,3 +201,11 @@ def test_revisions_are_sized_by_the_hours_and_not_by_the_payloads(hourly, small_
     fetches = hourly.where("hour(obs_ts_utc) = 0").withColumnRenamed("obs_ts_utc", "ingest_ts_utc")
     raw = fetches.select("location_name", "ingest_ts_utc", *schemas.POINT, text.alias("response_json"))
     assert largest_task(payloads.temperature_revisions(raw)) < TASK_ROWS
+
+
+def test_only_rejected_payloads_carry_their_text_on(spark):
+    sound = json.dumps({"hourly": {"time": ["2026-03-02T00:00"], **dict.fromkeys(payloads.MEASURE_KEYS.values(), [1])}})
+    rows = [("a", sound), (None, sound), ("b", "{}")]
+    raw = small_frame(spark, rows, schemas.columns(location_name=schemas.TEXT, response_json=schemas.TEXT))
+    texts = payloads.screen_payloads(raw).select("reason", "response_json")
+    assert dict(texts.collect()) == {None: None, "no_name": sound, "no_hourly": "{}"}
