@@ -10,6 +10,7 @@ from skyledger import Warehouse, schemas
 from skyledger.learning import homogenize, next_day, sensor_anomalies
 from skyledger.operators import dashboards, history, payloads, records, series, skew
 from skyledger.operators.hourly import current_hours
+from skyledger.plans import transform
 from skyledger.session import TASK_SIZES, materialize, small_frame
 from skyledger.sources.inputs import input_path, read_input
 from skyledger.sources.tables import HOURLY
@@ -209,3 +210,13 @@ def test_only_rejected_payloads_carry_their_text_on(spark):
     raw = small_frame(spark, rows, schemas.columns(location_name=schemas.TEXT, response_json=schemas.TEXT))
     texts = payloads.screen_payloads(raw).select("reason", "response_json")
     assert dict(texts.collect()) == {None: None, "no_name": sound, "no_hourly": "{}"}
+
+
+def test_deduplication_keeps_a_series_together(hourly, warehouse, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    warehouse.replace(HOURLY, hourly.union(hourly))
+    written = []
+    monkeypatch.setattr(transform, "refresh_hourly", lambda _, rows: written.append(rows))
+    transform.deduplicate_hourly(warehouse)
+    assert written[0].count() == PLACES * HOURS
+    assert split_days(written[0], "obs_ts_utc") == 0
