@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from skyledger.llm import queries, suffix_tree
@@ -108,3 +109,10 @@ def test_empty_tables(spark, tmp_path):
     assert queries.text_likelihoods(spark, as_folder(tmp_path, [])).collect() == []
     bare = suffix_tree.train(as_docs(spark, []))
     assert in_order(suffix_tree.score(as_docs(spark, [(1, "a b")]), bare)) == [(1, 3, 0, 0.0, 0.0)]
+
+
+def test_only_busy_words_come_out_of_the_join_that_salts_them(spark):
+    tree = suffix_tree.Tree(*map(np.array, ([0, 7], [0, 0], [0, 1], [100, 50], [True, True])))
+    salted = suffix_tree._with_every_salt(tree, spark.range(10).toDF("word"), buckets=3)
+    assert in_order(salted.select("word", "salt")) == in_order([(word, 0) for word in range(10)] + [(7, 1), (7, 2)])
+    assert "LeftOuter" not in salted._jdf.queryExecution().executedPlan().toString()
