@@ -9,11 +9,11 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, MICROSECOND, interval, step_number, step_start
-from skyledger.functions.values import first_match, rows_having
+from skyledger.functions.values import first_match, next_present, rows_having
 from skyledger.operators.counting import first_steps, later_steps
 from skyledger.operators.hourly import HOUR_KEY
 from skyledger.operators.joins import with_group_totals
@@ -105,26 +105,45 @@ def quality_flags(hourly: DataFrame, spike_c: float = 10.05, stuck_hours: int =
     return by_key(hourly, ["location_name"], flags, partial(flags, busy=True))
 
 
+def _whole_series(settled: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    """The readings with the time of the temperature ``before`` each, and a window in the order that they have."""
+    in_order = Window.partitionBy("location_name").orderBy("micros")
+    timed = F.when(F.col("temp_c").isNotNull(), F.col("micros"))
+    before = F.max(timed).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return settled.withColumns({"before": before, "at_home": F.lit(True)}), in_order
+
+
+def _series_in_blocks(settled: DataFrame, margin_hours: int) -> tuple[DataFrame, WindowSpec]:
+    """Like ``_whole_series`` for busy locations, where ``before`` is known only if it lies whole hours back.
+
+    A window holds only readings whole hours apart. Whether others lie between two follows from their hours' ends.
+    """
+    in_order = Window.partitionBy("location_name", "block", "past_the_hour").orderBy("micros")
+    timed = F.when(F.col("temp_c").isNotNull(), F.col("micros"))
+    ends = {"first": F.min(timed), "last": F.max(timed)}
+    hours = with_group_totals(_with_hour_number(settled), ["location_name", "hour"], ends, busy=True)
+    readings = in_overlapping_blocks(hours, margin_hours).withColumn("past_the_hour", F.pmod("micros", HOUR_MICROS))
+    return readings.withColumn("before", F.when(timed == F.col("first"), F.lag("last").over(in_order))), in_order
+
+
 def _quality_flags(hourly: DataFrame, spike_c: float, stuck_hours: int, busy: bool = False) -> DataFrame:
-    """A window holds only readings whole hours apart. Whether others lie between two follows from their hours' ends."""
-    temp, time = F.col("temp_c"), F.col("obs_ts_utc")
-    block = ["location_name", "block", "past_the_hour"]
-    in_order = Window.partitionBy(*block).orderBy("micros")
-
-    def above(hours: int) -> Column:
-        return temp - F.max(temp).over(in_order.rangeBetween(hours * HOUR_MICROS, hours * HOUR_MICROS))
-
-    ends = {"first": F.min(F.when(temp.isNotNull(), time)), "last": F.max(F.when(temp.isNotNull(), time))}
-    settled = _with_hour_number(newest_values(hourly, HOUR_KEY, MEASURES))
-    follows_directly = (time == F.col("first")) & (F.lag("last").over(in_order) == time - interval(HOUR))
-    repeats = follows_directly & (F.lag(temp).over(in_order) == temp)
+    """All steps share one order, since each further sort would hold another copy of a task's rows."""
+    temp, micros = F.col("temp_c"), F.col("micros")
+    numbered = hourly.withColumn("micros", step_number("obs_ts_utc", MICROSECOND))
+    settled = newest_values(numbered, ["location_name", "micros", "obs_ts_utc"], MEASURES)
+    series, in_order = _series_in_blocks(settled, stuck_hours) if busy else _whole_series(settled)
+
+    def an_hour_away(direction: int) -> Column:
+        return F.max(temp).over(in_order.rangeBetween(direction * HOUR_MICROS, direction * HOUR_MICROS))
+
+    span = max(stuck_hours - 1, 0) * HOUR_MICROS
+    repeats = (F.col("before") == micros - HOUR_MICROS) & (an_hour_away(-1) == temp)
     readings = (
-        in_overlapping_blocks(with_group_totals(settled, ["location_name", "hour"], ends, busy), stuck_hours)
-        .withColumn("past_the_hour", F.pmod("micros", HOUR_MICROS))
-        .withColumn("has_temp", temp.isNotNull())
-        .withColumns({"rise": above(-1), "fall": above(1), "starts_run": ~repeats.eqNullSafe(True)})
-        .withColumn("run", F.count_if("starts_run").over(in_order))
-        .withColumn("run_length", F.count("*").over(Window.partitionBy(*block, "run")))
+        series.withColumns({"rise": temp - an_hour_away(-1), "fall": temp - an_hour_away(1), "repeats": repeats})
+        .withColumn("timed", F.when(temp.isNotNull(), micros))
+        .withColumn("run_start", F.max(F.when(~F.col("repeats").eqNullSafe(True), F.col("timed"))).over(in_order))
+        .withColumn("stuck_at", F.when(micros - F.col("run_start") >= span, F.col("timed")))
+        .withColumn("stuck", F.coalesce("stuck_at", next_present("stuck_at", in_order)) - F.col("timed") <= span)
         .where("at_home")
     )
 
@@ -132,7 +151,7 @@ def _quality_flags(hourly: DataFrame, spike_c: float, stuck_hours: int, busy: bo
     rules = [
         *[(name, "out_of_range", is_impossible(name)) for name in MEASURES],
         ("temp_c", "spike", spike),
-        ("temp_c", "stuck", F.col("has_temp") & (F.col("run_length") >= stuck_hours)),
+        ("temp_c", "stuck", F.col("stuck")),
     ]
     cells = [cell for name, flag, earned in rules for cell in (F.lit(name), F.lit(flag), F.col(name), earned)]
     return (

@@ -220,3 +220,25 @@ def test_deduplication_keeps_a_series_together(hourly, warehouse, settings, monk
     transform.deduplicate_hourly(warehouse)
     assert written[0].count() == PLACES * HOURS
     assert split_days(written[0], "obs_ts_utc") == 0
+
+
+def sorts(rows) -> int:
+    """How many sorts the plan has. Each holds a copy of its task's rows."""
+    return plan(rows).count("- Sort [")
+
+
+def test_readings_are_flagged_in_one_sort(hourly):
+    assert sorts(series.quality_flags(hourly)) == 1
+
+
+@pytest.mark.parametrize("busy_rows", ["1", "1000000"])
+def test_a_run_is_broken_by_a_gap_or_a_temperature_in_between_but_not_by_other_readings(hourly, settings, busy_rows):
+    settings({skew.BUSY_KEY_ROWS: busy_rows})
+    level = hourly.where("lat = 0 AND day(obs_ts_utc) = 2 AND hour(obs_ts_utc) != 6").withColumn("temp_c", F.lit(5.0))
+    half_past = {
+        "obs_ts_utc": F.expr("obs_ts_utc + INTERVAL 30 MINUTES"),
+        "temp_c": F.expr("IF(hour(obs_ts_utc) = 11, temp_c, NULL)"),
+    }
+    flags = series.quality_flags(level.union(level.where("hour(obs_ts_utc) IN (2, 11)").withColumns(half_past)))
+    stuck = [row.obs_ts_utc.hour for row in flags.where("flag = 'stuck'").collect()]
+    assert sorted(stuck) == [*range(6), *range(12, 24)]
