@@ -48,14 +48,14 @@ def cases(hourly: DataFrame) -> DataFrame:
 
 
 def _cases_of(temps: DataFrame, busy: bool = False) -> DataFrame:
-    actuals = last_observed(temps)
-    point = grouping(actuals, *POINT)
+    date = date_of("obs_ts_utc")
+    parts = {"time_of_day": F.col("obs_ts_utc") - date.cast("timestamp_ntz"), "day": F.unix_date(date)}
+    actuals = last_observed(temps.withColumns(parts), list(parts))
     temp = F.when(is_finite("temp_c"), F.col("temp_c"))
-    time_of_day = F.col("obs_ts_utc") - F.col("date").cast("timestamp_ntz")
-    same_time = Window.partitionBy(*point, time_of_day).orderBy(F.unix_date("date"))
+    same_time = Window.partitionBy(grouping(actuals, *POINT, "time_of_day")).orderBy("day")
     recent = same_time.rangeBetween(1 - _USUAL_DAYS, 0)
     hours = (
-        actuals.withColumn("date", date_of("obs_ts_utc"))
+        actuals.withColumn("date", date)
         .withColumns(
             {
                 "days": F.count(temp).over(recent),

@@ -6,6 +6,7 @@ per key, so repeated observations never multiply forecasts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -66,9 +67,12 @@ def observed_temps(hourly: DataFrame) -> DataFrame:
     return rows_having(hourly.select(*needed, "load_ts_utc"), *needed)
 
 
-def last_observed(temps: DataFrame) -> DataFrame:
-    """Of rows from ``observed_temps``, one per point and time: the one loaded last."""
-    return greatest_row(temps, [*POINT, "obs_ts_utc"], ["load_ts_utc", "temp_c"])
+def last_observed(temps: DataFrame, time: Sequence[str] = ("obs_ts_utc",)) -> DataFrame:
+    """Of rows from ``observed_temps``, one per point and time: the one loaded last.
+
+    ``time`` may name parts of the time instead, so that a later window in their order needs no sort of its own.
+    """
+    return greatest_row(temps, [*POINT, *time], ["load_ts_utc", "temp_c"])
 
 
 def actuals(hourly: DataFrame) -> DataFrame:

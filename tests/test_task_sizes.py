@@ -242,3 +242,7 @@ def test_a_run_is_broken_by_a_gap_or_a_temperature_in_between_but_not_by_other_r
     flags = series.quality_flags(level.union(level.where("hour(obs_ts_utc) IN (2, 11)").withColumns(half_past)))
     stuck = [row.obs_ts_utc.hour for row in flags.where("flag = 'stuck'").collect()]
     assert sorted(stuck) == [*range(6), *range(12, 24)]
+
+
+def test_next_day_cases_are_sorted_once_by_time_of_day_and_once_by_date(hourly):
+    assert sorts(next_day.cases(hourly)) == 2
