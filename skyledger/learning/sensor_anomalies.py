@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skyledger.functions.linalg import lower_triangle, whitening
-from skyledger.functions.values import clamp, first_match, is_finite, total
+from skyledger.functions.values import clamp, first_match, is_finite, next_present, total
 from skyledger.operators.hourly import HOUR_KEY, current_hours
 from skyledger.operators.series import HOUR_MICROS, in_overlapping_blocks, is_impossible
 from skyledger.operators.skew import per_location
@@ -75,7 +75,10 @@ def features(hourly: DataFrame) -> DataFrame:
 
 @per_location
 def _features_by_block(hourly: DataFrame) -> DataFrame:
-    """Runs are numbered within their block; number 0 carries on the last one of the block before."""
+    """Runs are numbered within their block; number 0 carries on the last one of the block before.
+
+    All steps share one order, since each further sort would hold another copy of a task's rows.
+    """
     block = [*_SERIES, "block"]
     in_order = Window.partitionBy(*block).orderBy("micros")
     neighbours = {
@@ -83,16 +86,24 @@ def _features_by_block(hourly: DataFrame) -> DataFrame:
         for side, offset in {"before": -HOUR_MICROS, "after": HOUR_MICROS}.items()
         for name in MEASURES
     }
-    readings = current_hours(hourly.select(*HOUR_KEY, *MEASURES, "load_ts_utc"))
+    loads = in_overlapping_blocks(hourly.select(*HOUR_KEY, *MEASURES, "load_ts_utc"), margin_hours=1)
+    loads = loads.withColumn("past_the_hour", F.pmod("micros", HOUR_MICROS))
+    whole_block = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bounds = {
+        "run": F.count("start").over(in_order),
+        "run_start": F.coalesce(F.max("start").over(in_order), F.lit(1)),
+        "next_start": next_present("start", in_order),
+        "block_end": F.count("*").over(whole_block) + 1,
+    }
     return (
-        in_overlapping_blocks(readings, margin_hours=1)
-        .withColumn("past_the_hour", F.pmod("micros", HOUR_MICROS))
+        current_hours(loads, ["past_the_hour", "block", "micros"])
         .withColumns(neighbours)
         .where("at_home")
         .withColumn("repeats", F.col("temp_c") == F.col("temp_c_before"))
-        .withColumn("run", F.count_if(~F.col("repeats").eqNullSafe(True)).over(in_order))
-        .withColumn("run_length", F.count("*").over(Window.partitionBy(*block, "run")))
-        .withColumn("at_edge", F.col("run").isin(0, F.max("run").over(Window.partitionBy(*block))))
+        .withColumn("start", F.when(~F.col("repeats").eqNullSafe(True), F.row_number().over(in_order)))
+        .withColumns(bounds)
+        .withColumn("run_length", F.coalesce("next_start", "block_end") - F.col("run_start"))
+        .withColumn("at_edge", (F.col("run") == 0) | F.col("next_start").isNull())
         .select(*block, "obs_ts_utc", *MEASURES, "run", "at_edge", "repeats", "run_length", *map(_jump, MEASURES))
     )
 

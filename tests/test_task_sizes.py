@@ -246,3 +246,12 @@ def test_a_run_is_broken_by_a_gap_or_a_temperature_in_between_but_not_by_other_r
 
 def test_next_day_cases_are_sorted_once_by_time_of_day_and_once_by_date(hourly):
     assert sorts(next_day.cases(hourly)) == 2
+
+
+def test_sensor_features_are_built_in_one_sort(hourly):
+    assert sorts(sensor_anomalies._features_by_block(hourly)) == 1
+
+
+def test_the_missing_hours_after_a_run_add_nothing_to_its_length(hourly):
+    level = hourly.where("lat = 0 AND hour(obs_ts_utc) < 3").withColumn("temp_c", F.lit(5.0))
+    assert [row.run_length for row in sensor_anomalies.features(level).collect()] == [3] * 6
