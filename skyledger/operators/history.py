@@ -30,6 +30,8 @@ VALUES_AND_LOAD_TIME = [*VALUES, "load_ts_utc"]
 OBSERVATION_KEY = [*POINT, "obs_ts_utc"]
 
 _NEVER = 2**63 - 1
+# What differs within a point's day. Side by side, these leave the rest of a shuffled row one repeat of the row before.
+_VARYING = ["temp_c", "event_ts_utc", "pred_temp_c"]
 
 
 def snapshot_key() -> Column:
@@ -93,6 +95,7 @@ def snapshot(
     else:
         arrived = rows.selectExpr(*schemas.FINAL.names, "true AS arrived")
     both = history.where(_is_open()).unionByName(arrived, allowMissingColumns=True)
+    both = both.select(*both.drop(*_VARYING).columns, *_VARYING)
     routes = [partial(decide, route=route) for route in (_decide_in_place, _decide_in_steps)]
     decided = by_key(both, day_key(POINT, "event_ts_utc"), *routes)
     return history.where(~_is_open()).unionByName(decided, allowMissingColumns=True)

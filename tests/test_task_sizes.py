@@ -255,3 +255,17 @@ def test_sensor_features_are_built_in_one_sort(hourly):
 def test_the_missing_hours_after_a_run_add_nothing_to_its_length(hourly):
     level = hourly.where("lat = 0 AND hour(obs_ts_utc) < 3").withColumn("temp_c", F.lit(5.0))
     assert [row.run_length for row in sensor_anomalies.features(level).collect()] == [3] * 6
+
+
+def test_what_varies_within_a_day_lies_side_by_side_in_the_shuffle_of_a_snapshot(spark, hourly, monkeypatch):
+    shuffled = []
+
+    def noting(rows, *arguments):
+        shuffled.append(rows)
+        return skew.by_key(rows, *arguments)
+
+    monkeypatch.setattr(history, "by_key", noting)
+    nothing, final = small_frame(spark, [], schemas.HISTORY), records.observation_records(hourly)
+    history.snapshot(nothing, final, datetime(2026, 4, 1), history.VALUES_AND_LOAD_TIME)
+    first, last = (place for place, (one, other) in enumerate(zip(*shuffled[0].take(2))) if one != other)
+    assert last == first + 1
