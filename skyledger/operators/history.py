@@ -5,7 +5,7 @@ A version is valid from ``valid_from`` up to but not including ``valid_to``; it
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -19,7 +19,7 @@ from skyledger.operators.joins import join_null_safe, lookup
 from skyledger.operators.ordered import GroupOrder
 from skyledger.operators.ranking import greatest_row
 from skyledger.operators.records import OBSERVED
-from skyledger.operators.skew import Operator, by_key, day_key, grouping
+from skyledger.operators.skew import by_key, day_key, grouping
 from skyledger.schemas import POINT
 from skyledger.session import materialize
 
@@ -80,62 +80,53 @@ def snapshot(
     The rows and the open versions are shuffled together, once, by point and day, and each key is decided where it
     lands. Only a busy day takes those separate steps, which reduce its rows before they meet.
     """
-    ranking = ["issued_ts_utc", "load_ts_utc", *VALUES] if changes_only else VALUES_AND_LOAD_TIME
-
-    def decide(part: DataFrame, route: Operator) -> DataFrame:
-        # The variant repeats other columns, so it is put together only after the shuffle.
-        ranked = part.withColumn("variant", F.when(F.col("arrived"), F.struct(*ranking)))
-        if changes_only:
-            loaded = F.when(F.col("arrived"), moment(run_ts)).otherwise(F.col("load_ts_utc"))
-            ranked = ranked.withColumn("load_ts_utc", loaded)
-        return route(ranked.drop("arrived", "issued_ts_utc"), run_ts, checked, changes_only)
-
     if changes_only:
-        arrived = rows.where(all_present(*KEY)).selectExpr(*schemas.FINAL.names, "issued_ts_utc", "true AS arrived")
+        ranking = ["issued_ts_utc", "own_load_ts_utc", *VALUES]
+        loads = {"own_load_ts_utc": F.col("load_ts_utc"), "load_ts_utc": moment(run_ts)}
+        arrived = rows.where(all_present(*KEY)).select(*schemas.FINAL.names, "issued_ts_utc").withColumns(loads)
     else:
-        arrived = rows.selectExpr(*schemas.FINAL.names, "true AS arrived")
-    both = history.where(_is_open()).unionByName(arrived, allowMissingColumns=True)
+        ranking, arrived = VALUES_AND_LOAD_TIME, rows.select(schemas.FINAL.names)
+    both = history.where(_is_open()).unionByName(arrived.withColumn("arrived", F.lit(True)), allowMissingColumns=True)
     both = both.select(*both.drop(*_VARYING).columns, *_VARYING)
-    routes = [partial(decide, route=route) for route in (_decide_in_place, _decide_in_steps)]
+    rules = {"run_ts": run_ts, "ranking": ranking, "checked": checked, "changes_only": changes_only}
+    routes = [partial(route, **rules) for route in (_decide_in_place, _decide_in_steps)]
     decided = by_key(both, day_key(POINT, "event_ts_utc"), *routes)
     return history.where(~_is_open()).unionByName(decided, allowMissingColumns=True)
 
 
-def _decide_in_place(both: DataFrame, run_ts: datetime, checked: Sequence[str], changes_only: bool) -> DataFrame:
-    """Within a key the open versions come first, as they have no ``variant``, and the row that counts comes last."""
-    now, values, variant = moment(run_ts), _compared(checked), F.col("variant")
-    arrived, accepted = variant.isNotNull(), F.col("reason").isNull()
-    in_order = Window.partitionBy(grouping(both, *KEY)).orderBy(variant)
+def _decide_in_place(
+    both: DataFrame, run_ts: datetime, ranking: Sequence[str], checked: Sequence[str], changes_only: bool
+) -> DataFrame:
+    """Within a key the open versions come first, as they have not ``arrived``, and the row that counts comes last."""
+    now, values = moment(run_ts), _compared(checked)
+    arrived, accepted = F.col("arrived").isNotNull(), F.col("reason").isNull()
+    in_order = Window.partitionBy(grouping(both, *KEY)).orderBy("arrived", *ranking)
     key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    following = F.lead(variant).over(in_order)
-    if changes_only:
-        spare, disputed = following.isNotNull(), F.lit(False)
-    else:
-        spare = following.eqNullSafe(variant)
-        disputed = F.first(variant, ignorenulls=True).over(key) != F.last(variant).over(key)
-
-    marked = both.withColumns(
-        {
-            "spare": arrived & spare,
-            "reason": first_match({"null_key": ~all_present(*KEY), "conflict": disputed}),
-            "seen": F.last(F.when(arrived, values)).over(key),
-        }
-    )
+    spare = arrived & F.lead("arrived").over(in_order).isNotNull()
+    for name in [] if changes_only else ranking:
+        spare &= F.lead(name).over(in_order).eqNullSafe(F.col(name))
+
+    # The first windows read plain columns only. Spark would build any struct ahead of the sort, which doubles a row.
+    seen = F.when(F.last("arrived").over(key), _compared(checked, lambda name: F.last(name).over(key)))
+    marked = both.withColumns({"spare": spare, "seen": seen})
+    reason = first_match({"null_key": ~all_present(*KEY), "conflict": F.count("arrived").over(key) > 1})
     outdated = F.coalesce(F.col("seen") != values, F.lit(changes_only))
     stamps = {name: F.when(arrived & accepted, new).otherwise(F.col(name)) for name, new in _opening(now).items()}
     return (
         marked.where("NOT spare")
-        .withColumn("known", F.bool_or(~arrived & values.eqNullSafe(F.col("seen"))).over(key))
+        .withColumns({"reason": reason, "known": F.bool_or(~arrived & values.eqNullSafe(F.col("seen"))).over(key)})
         .where(~(arrived & accepted & F.col("known")))
         .withColumns({**stamps, "valid_to": F.when(~arrived & accepted & outdated, now)})
         .select(*schemas.HISTORY.names, F.when(arrived, F.col("reason")).alias("reason"))
     )
 
 
-def _decide_in_steps(both: DataFrame, run_ts: datetime, checked: Sequence[str], changes_only: bool) -> DataFrame:
-    arrived, versions = both.where("variant IS NOT NULL"), both.where("variant IS NULL").drop("variant")
+def _decide_in_steps(
+    both: DataFrame, run_ts: datetime, ranking: Sequence[str], checked: Sequence[str], changes_only: bool
+) -> DataFrame:
+    arrived, versions = both.where("arrived"), both.where("arrived IS NULL").select(schemas.HISTORY.names)
     if changes_only:
-        screened = greatest_row(arrived, KEY, ["variant"]).withColumn("reason", F.lit(None).cast("string"))
+        screened = greatest_row(arrived, KEY, ranking).withColumn("reason", F.lit(None).cast("string"))
     else:
         screened = screen_rows(arrived.select(schemas.FINAL.names))
     screened = materialize(screened.select(*schemas.FINAL.names, "reason"))
@@ -173,9 +164,10 @@ def _is_open() -> Column:
     return F.col("valid_to").isNull() & all_present(*KEY) & ~F.isnan("lat") & ~F.isnan("lon")
 
 
-def _compared(checked: Sequence[str]) -> Column:
+def _compared(checked: Sequence[str], read: Callable[[str], Column] = F.col) -> Column:
     """The checked columns as one value, in which NaN is null."""
-    return F.struct(*((F.nanvl(name, F.lit(None)) if name in VALUES else F.col(name)).alias(name) for name in checked))
+    fields = {name: F.nanvl(read(name), F.lit(None)) if name in VALUES else read(name) for name in checked}
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
 def _opening(now: Column) -> dict[str, Column]:

@@ -269,3 +269,12 @@ def test_what_varies_within_a_day_lies_side_by_side_in_the_shuffle_of_a_snapshot
     history.snapshot(nothing, final, datetime(2026, 4, 1), history.VALUES_AND_LOAD_TIME)
     first, last = (place for place, (one, other) in enumerate(zip(*shuffled[0].take(2))) if one != other)
     assert last == first + 1
+
+
+@pytest.mark.parametrize("changes_only", [False, True])
+def test_a_snapshot_sorts_each_value_once(spark, hourly, changes_only):
+    stacked = records.stack_records(hourly, small_frame(spark, [], schemas.FORECAST))
+    nothing = small_frame(spark, [], schemas.HISTORY)
+    versions = history.snapshot(nothing, stacked, datetime(2026, 4, 1), history.VALUES, changes_only)
+    _, ahead_of_the_sort = plan(versions).split("- Sort [")
+    assert "struct(" not in ahead_of_the_sort
