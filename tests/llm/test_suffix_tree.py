@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from skyledger.llm import queries, suffix_tree
+from skyledger.llm import arrays, queries, suffix_tree
 from tests.llm.corpus import as_docs, as_folder, in_order, odd_rows, stored_rows
 
 
@@ -116,3 +116,24 @@ def test_only_busy_words_come_out_of_the_join_that_salts_them(spark):
     salted = suffix_tree._with_every_salt(tree, spark.range(10).toDF("word"), buckets=3)
     assert in_order(salted.select("word", "salt")) == in_order([(word, 0) for word in range(10)] + [(7, 1), (7, 2)])
     assert "LeftOuter" not in salted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tokens_travel_as_bytes_and_branches_are_stored_with_zstd(spark):
+    docs = as_docs(spark, [(number, patterned(number)) for number in range(20)])
+    model = suffix_tree.train(docs)
+    parcels = suffix_tree._grams_by_branch(docs.select("text"), model.tree, model.depth, suffix_tree._Wave(4))
+    assert {kind for _, kind in parcels.drop("bucket").dtypes} == {"binary"}
+    assert {file.split(".")[-2] for file in model.branches.inputFiles()} == {"zstd"}
+
+
+@pytest.mark.parametrize("known", [[], [0], [5, -7, 5 + 2**40, 5 - 2**50]])
+def test_hashes_are_found_also_if_their_last_bits_agree(known):
+    hashes = [0, 5, -7, 5 + 2**40, 5 - 2**50, 5 + 2**41, 2**40]
+    found = arrays.positions(np.array(known, np.int64), np.array(hashes))
+    assert found.tolist() == [known.index(value) if value in known else -1 for value in hashes]
+
+
+@pytest.mark.parametrize("values", [[], [7, 0, 7, 3], [2**60 - 1, 1, 2**60 - 1, 0], [2**60, 1, 2**63 - 1, 1]])
+def test_numbers_of_any_size_are_ranked(values):
+    ranks, distinct = arrays.ranked(np.array(values, np.int64))
+    assert (distinct.tolist(), distinct[ranks].tolist()) == (sorted(set(values)), values)
