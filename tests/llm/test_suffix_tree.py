@@ -7,9 +7,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from skyledger.llm import arrays, queries, suffix_tree
+from skyledger.llm import arrays, queries, suffix_tree, words
 from tests.llm.corpus import as_docs, as_folder, in_order, odd_rows, stored_rows
 
 
@@ -137,3 +138,44 @@ def test_hashes_are_found_also_if_their_last_bits_agree(known):
 def test_numbers_of_any_size_are_ranked(values):
     ranks, distinct = arrays.ranked(np.array(values, np.int64))
     assert (distinct.tolist(), distinct[ranks].tolist()) == (sorted(set(values)), values)
+
+
+def test_only_tokens_that_are_new_to_their_branch_travel_on_to_the_trunk(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_BUSY_FILL", 1e9)
+    sent, trunk_scores = [], suffix_tree._trunk_scores
+
+    def noting(left, *arguments):
+        sent.extend(word for parcel in left.collect() for word in np.frombuffer(parcel.word, np.int64))
+        return trunk_scores(left, *arguments)
+
+    monkeypatch.setattr(suffix_tree, "_trunk_scores", noting)
+    training = [(number, patterned(number % 3)) for number in range(9)]
+    rows = [*training, (200, "never seen before")]
+    model = suffix_tree.train(as_docs(spark, training))
+    assert_close(suffix_tree.score(as_docs(spark, rows), model), brute_force(training, rows, 3, 1))
+    assert len([word for word in sent if word != suffix_tree._END]) == 3
+
+
+def test_a_small_model_scores_a_far_larger_corpus(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_BUCKET", 1000)
+    monkeypatch.setattr("skyledger.operators.counting.BLOCK_ROWS", 3)
+    rows = [(number, patterned(number)) for number in range(150)] + [(200, "tick tock " * 3000)]
+    model = suffix_tree.train(as_docs(spark, rows[:8]))
+    assert_close(suffix_tree.score(as_docs(spark, rows), model), brute_force(rows[:8], rows, 3, 1))
+
+
+def test_a_bucket_of_branches_may_span_several_rows(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "bucket_count", lambda *_: 1)
+    rows = [(number, " ".join(f"word{place}" for place in range(number, 12000))) for number in range(3)]
+    model = suffix_tree.train(as_docs(spark, rows[1:]))
+    assert 1 < model.branches.count() < 10
+    assert_close(suffix_tree.score(as_docs(spark, rows), model), brute_force(rows[1:], rows, 3, 1))
+
+
+def test_words_end_with_their_text_and_differ_in_any_byte():
+    long = ["x" * size + last for size in (7, 8, 15, 16, 24, 40) for last in "aba"]
+    texts = ["", "a", "", "", "b c", " d\t", "e", *long, ""]
+    found, expected = words.split_words(pa.array(texts)), [word for text in texts for word in text.split()]
+    assert np.diff(found.offsets).tolist() == [len(text.split()) for text in texts]
+    assert ["".join(texts)[start : start + size] for start, size in zip(found.starts, found.lengths)] == expected
+    assert len(set(zip(expected, found.hashes))) == len(set(expected)) == len(set(found.hashes))
