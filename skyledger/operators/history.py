Stop rescanning the final table for counts in daily_run_next_day

Symptom: Each daily run scanned the whole final table five times, three of them only to count rows, nulls and busy days.
Evidence: On 0.06 GB, daily_run_next_day read 156,465,138 rows. Six scans of 9.5 to 9.8 million rows each came from validation, the not-null tests and the search for busy days.
Fix: Take those counts from what the run already has: the totals that the marts need, Parquet's null counts with the partition of undated rows, and the daily summary.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3348 -> 3487 s, shuffle 7.40 -> 7.44 GB, spill 0.00 -> 0.00 GB, read 38.01 -> 15.36 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 15749 -> 15130 s, shuffle 43.63 -> 43.69 GB, spill 0.00 -> 0.00 GB, read 200.24 -> 94.61 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 235 MB; with hot keys, at 1 GB of input CPU 3176 -> 2858 s, shuffle 7.37 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 37.97 -> 15.34 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -19,7 +19,7 @@ from skyledger.operators.joins import join_null_safe, lookup
 from skyledger.operators.ordered import GroupOrder
 from skyledger.operators.ranking import greatest_row
 from skyledger.operators.records import OBSERVED
-from skyledger.operators.skew import by_key, day_key, grouping
+from skyledger.operators.skew import busy_keys, by_key, day_key, grouping
 from skyledger.schemas import POINT
 from skyledger.session import materialize
 
@@ -69,7 +69,12 @@ def screen_rows(final: DataFrame) -> DataFrame:
 
 
 def snapshot(
-    history: DataFrame, rows: DataFrame, run_ts: datetime, checked: Sequence[str], changes_only: bool = False
+    history: DataFrame,
+    rows: DataFrame,
+    run_ts: datetime,
+    checked: Sequence[str],
+    changes_only: bool = False,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """The history after a run that saw ``rows``, and the rows that it rejects, which alone have a ``reason``.
 
@@ -78,7 +83,8 @@ def snapshot(
     ``apply_snapshot``.
 
     The rows and the open versions are shuffled together, once, by point and day, and each key is decided where it
-    lands. Only a busy day takes those separate steps, which reduce its rows before they meet.
+    lands. Only a busy day takes those separate steps, which reduce its rows before they meet. The daily ``summary`` of
+    ``rows`` saves reading them once more to find those days; it has no bearing on the result.
     """
     if changes_only:
         ranking = ["issued_ts_utc", "own_load_ts_utc", *VALUES]
@@ -90,7 +96,11 @@ def snapshot(
     both = both.select(*both.drop(*_VARYING).columns, *_VARYING)
     rules = {"run_ts": run_ts, "ranking": ranking, "checked": checked, "changes_only": changes_only}
     routes = [partial(route, **rules) for route in (_decide_in_place, _decide_in_steps)]
-    decided = by_key(both, day_key(POINT, "event_ts_utc"), *routes)
+    day, busy = day_key(POINT, "event_ts_utc"), None
+    if summary is not None:
+        counted = summary.selectExpr(*POINT, "event_date AS event_ts_utc", "obs_count + forecast_count AS copies")
+        busy = busy_keys(history.where(_is_open()), day, counted)
+    decided = by_key(both, day, *routes, busy)
     return history.where(~_is_open()).unionByName(decided, allowMissingColumns=True)
 
 

@@ -58,11 +58,19 @@ class BusyKeys:
         return rows.where(~is_busy), rows.where(is_busy)
 
 
-def busy_keys(rows: DataFrame, keys: Sequence[str]) -> BusyKeys:
-    """Find the busy keys: those that turn up again and again in a thin sample. This reads the key columns once."""
+def busy_keys(rows: DataFrame, keys: Sequence[str], counted: DataFrame | None = None) -> BusyKeys:
+    """Find the busy keys: those that turn up again and again in a thin sample. This reads the key columns once.
+
+    ``counted`` stands for further rows that need not be read. It has their key columns and the ``copies`` of each.
+    """
     busy_rows = int(rows.sparkSession.conf.get(BUSY_KEY_ROWS, _DEFAULT_BUSY_KEY_ROWS))
     sightings = min(_SIGHTINGS, busy_rows)
-    sample = rows.sample(sightings / busy_rows, seed=0).select(F.xxhash64(*map(F.expr, keys)).alias(_KEY_HASH))
+    share, key = sightings / busy_rows, F.xxhash64(*map(F.expr, keys))
+    sample = rows.sample(share, seed=0).select(key.alias(_KEY_HASH))
+    if counted is not None:
+        # Rounding at random lets the many small keys add up to their share of the total.
+        draws = (F.col("copies") * share + F.rand(seed=0)).cast("int")
+        sample = sample.union(counted.select(F.explode(F.array_repeat(key, draws))))
     counts = sample.rollup(_KEY_HASH).count()
     found = dict(counts.where(F.col("count") >= sightings).orderBy(F.desc("count")).take(_MOST_LISTED + 2))
     sampled = found.pop(None, 0)

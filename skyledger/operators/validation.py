@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.errors import ValidationError
@@ -25,9 +25,13 @@ REQUIRED_COLUMNS = {
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``row_count`` of each ``table_name``."""
+    """The ``row_count`` of each ``table_name``. If the rows have a column ``copies``, each stands for that many."""
+
+    def row_count(rows: DataFrame) -> Column:
+        return F.zeroifnull(F.sum("copies")) if "copies" in rows.columns else F.count("*")
+
     counts = [
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        rows.agg(F.lit(name).alias("table_name"), row_count(rows).alias("row_count"))
         for name, rows in tables.items()
     ]
     return reduce(DataFrame.union, counts)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from contextlib import ExitStack
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +14,7 @@ from skyledger.operators.validation import enforce
 from skyledger.plans import history, ingest, marts, transform
 from skyledger.plans.quarantine import run_id
 from skyledger.session import step_scope
-from skyledger.sources.tables import FINAL, HOURLY, RAW_STAGE
+from skyledger.sources.tables import DAILY_SUMMARY, FINAL, HOURLY, RAW_STAGE
 from skyledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,23 +56,27 @@ def run_daily(
     """
     if hours not in HOUR_SOURCES:
         raise ValueError(f"hours must be one of {HOUR_SOURCES}.")
+    # The final table is summed up by the first step that needs its totals, and they last until the run ends.
+    shared = ExitStack()
+    totals = cache(lambda: shared.enter_context(marts.cached_totals(warehouse.read(FINAL))))
     actions: dict[str, Callable[[], object]] = {
         "ingest": lambda: ingest.ingest_responses(warehouse, landed, run_id(run_ts)),
         "hourly": lambda: _load_hours(warehouse, run_ts, hours),
         "daily": lambda: _load_days(warehouse, run_ts, hours),
         "final": lambda: marts.rebuild_final(warehouse, run_ts, quarantine_unplaced=True),
-        "validate": lambda: enforce(marts.load_report(warehouse)),
-        "marts": lambda: marts.rebuild_marts(warehouse, warehouse.read(FINAL)),
+        "validate": lambda: enforce(marts.load_report(warehouse, totals())),
+        "marts": lambda: marts.rebuild_marts(warehouse, warehouse.read(FINAL), totals()),
         "not_null": lambda: enforce(marts.not_null_report(warehouse)),
         "history": lambda: _record_history(warehouse, run_ts, changes_only),
     }
     done = finished_steps(warehouse, run_ts)
     to_do = [step for step in STEPS[: STEPS.index(last_step) + 1] if step not in done]
-    for step in to_do:
-        log.info("%s: starting step %s", run_id(run_ts), step)
-        with step_scope(warehouse.spark), warehouse.transaction():
-            actions[step]()
-            warehouse.set_mark(PROGRESS, [run_id(run_ts), STEPS[: STEPS.index(step) + 1]])
+    with shared:
+        for step in to_do:
+            log.info("%s: starting step %s", run_id(run_ts), step)
+            with step_scope(warehouse.spark), warehouse.transaction():
+                actions[step]()
+                warehouse.set_mark(PROGRESS, [run_id(run_ts), STEPS[: STEPS.index(step) + 1]])
     return to_do
 
 
@@ -94,4 +100,4 @@ def _record_history(warehouse: Warehouse, run_ts: datetime, changes_only: bool)
     if changes_only:
         history.snapshot_changes(warehouse, marts.stored_records(warehouse), run_ts)
     else:
-        history.snapshot_final(warehouse, warehouse.read(FINAL), run_ts)
+        history.snapshot_final(warehouse, warehouse.read(FINAL), run_ts, summary=warehouse.read(DAILY_SUMMARY))

@@ -20,14 +20,16 @@ def snapshot_final(
     final: DataFrame,
     run_ts: datetime,
     checked: Sequence[str] = history.VALUES_AND_LOAD_TIME,
+    summary: DataFrame | None = None,
 ) -> None:
     """Record the final table in the history, which a first run creates.
 
     Equal rows count once. Those with an incomplete key, or that disagree with another row of their key, are
     quarantined and leave that key's history untouched. Keys that have vanished stay open.
+    Passing the daily ``summary`` of ``final`` saves a pass over it.
     """
     partitions = _changing_partitions(run_ts)
-    decided = history.snapshot(warehouse.read(HISTORY, partitions), final, run_ts, checked)
+    decided = history.snapshot(warehouse.read(HISTORY, partitions), final, run_ts, checked, summary=summary)
     with cached(decided, for_joins=False):
         with quarantining(warehouse, REJECTED_VERSIONS, decided.where("reason IS NOT NULL"), run_id(run_ts)):
             warehouse.replace(HISTORY, decided.where("reason IS NULL").drop("reason"), partitions)

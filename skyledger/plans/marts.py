@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,6 +17,7 @@ from skyledger.session import cached, materialize, side_by_side
 from skyledger.sources.tables import (
     DAILY,
     DAILY_SUMMARY,
+    DEFAULT_PARTITION,
     FINAL,
     FORECAST,
     HOURLY,
@@ -53,19 +56,31 @@ def rebuild_final(warehouse: Warehouse, run_ts: datetime, *, quarantine_unplaced
         warehouse.replace(FINAL, rows, clustered=True)
 
 
-def rebuild_marts(warehouse: Warehouse, final: DataFrame) -> None:
-    """Publish the staging view over ``final`` and replace the three marts together, reading it once."""
-    staged = records.stage(final)
-    staged.createOrReplaceTempView(STAGING_VIEW)
-    with cached(marts.record_totals(staged), for_joins=False) as totals, warehouse.transaction():
+def cached_totals(final: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The totals of ``final`` per date and point, computed once for the length of a block."""
+    return cached(marts.record_totals(records.stage(final)), for_joins=False)
+
+
+def rebuild_marts(warehouse: Warehouse, final: DataFrame, totals: DataFrame | None = None) -> None:
+    """Publish the staging view over ``final`` and replace the three marts together.
+
+    That reads it once, or not at all if the caller has its ``totals`` from ``cached_totals``.
+    """
+    records.stage(final).createOrReplaceTempView(STAGING_VIEW)
+    source = cached_totals(final) if totals is None else nullcontext(totals)
+    with source as totals, warehouse.transaction():
         with side_by_side(warehouse.spark) as start:
             for table, build in MARTS:
                 start(warehouse.replace, table, build(totals))
 
 
-def load_report(warehouse: Warehouse) -> DataFrame:
-    """Check that the raw, hourly, daily and final tables have rows, and count repeated raw keys."""
-    return validation.load_report(*[warehouse.read(table) for table in (RAW, HOURLY, DAILY, FINAL)])
+def load_report(warehouse: Warehouse, totals: DataFrame | None = None) -> DataFrame:
+    """Check that the raw, hourly, daily and final tables have rows, and count repeated raw keys.
+
+    The final table is not read again if the caller has its ``totals``.
+    """
+    final = warehouse.read(FINAL) if totals is None else totals.selectExpr("obs_count + forecast_count AS copies")
+    return validation.load_report(*[warehouse.read(table) for table in (RAW, HOURLY, DAILY)], final)
 
 
 def trial_not_null_report(staged: DataFrame) -> DataFrame:
@@ -80,9 +95,14 @@ def trial_not_null_report(staged: DataFrame) -> DataFrame:
 def not_null_report(warehouse: Warehouse) -> DataFrame:
     """Run the not-null tests on the staging view and the stored marts."""
     stored_marts = {table.name: warehouse.read(table) for table, _ in MARTS}
-    return validation.not_null_report({STAGING_VIEW: records.stage(_incomplete(warehouse.read(FINAL))), **stored_marts})
+    # Parquet skips the files without nulls, but Spark hands it no condition that involves a time without a zone.
+    # The records that lack a time are therefore taken from their own partition.
+    undated = warehouse.read(FINAL, [DEFAULT_PARTITION])
+    dated = warehouse.read(FINAL).where(all_present("event_ts_utc"))
+    incomplete = undated.union(_incomplete(dated, [*POINT, "record_type"]))
+    return validation.not_null_report({STAGING_VIEW: records.stage(incomplete), **stored_marts})
 
 
-def _incomplete(final: DataFrame) -> DataFrame:
-    """The only records that can fail a test, in staging or a mart. Parquet skips the files without such nulls."""
-    return final.where(~all_present("event_ts_utc", *POINT, "record_type"))
+def _incomplete(final: DataFrame, required: Sequence[str] = ("event_ts_utc", *POINT, "record_type")) -> DataFrame:
+    """The only records that can fail a test, in staging or a mart: those with a null in a ``required`` column."""
+    return final.where(~all_present(*required))
