Write versions and rejects of snapshot_final_table in one pass

Symptom: A snapshot cached its whole result for two writers, which raced to compute it, and scanned the stored versions three times.
Evidence: On 0.06 GB, snapshot_final_table ran its sort stage twice (276 MB of shuffle read for 253 MB written) and then read a 937 MB cache twice. It took 8 stages, 43,110,965 rows and 2,314 CPU s/GB.
Fix: One write sends each row to its history partition or to the quarantine, and both tables are published from it. Only the stored versions (24 MB) stay cached. If that write fails, the rejects are not kept either.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1817 -> 1575 s, shuffle 2.51 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 28.41 -> 4.24 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 9561 -> 7613 s, shuffle 14.88 -> 14.86 GB, spill 0.00 -> 0.00 GB, read 137.81 -> 27.26 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 134 -> 117 MB; with hot keys, at 1 GB of input CPU 2045 -> 1596 s, shuffle 2.51 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 28.16 -> 4.24 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.times import as_utc
 from skyledger.operators import history
-from skyledger.plans.quarantine import quarantining, run_id
-from skyledger.session import cached
+from skyledger.plans.quarantine import quarantining, run_id, write_screened
+from skyledger.session import cached, uncoalesced_shuffles
 from skyledger.sources.tables import DEFAULT_PARTITION, HISTORY, REJECTED_VERSIONS
 from skyledger.sources.warehouse import Warehouse
 
@@ -28,11 +28,13 @@ def snapshot_final(
     quarantined and leave that key's history untouched. Keys that have vanished stay open.
     Passing the daily ``summary`` of ``final`` saves a pass over it.
     """
-    partitions = _changing_partitions(run_ts)
-    decided = history.snapshot(warehouse.read(HISTORY, partitions), final, run_ts, checked, summary=summary)
-    with cached(decided, for_joins=False):
-        with quarantining(warehouse, REJECTED_VERSIONS, decided.where("reason IS NOT NULL"), run_id(run_ts)):
-            warehouse.replace(HISTORY, decided.where("reason IS NULL").drop("reason"), partitions)
+    partitions, load_id = _changing_partitions(run_ts), run_id(run_ts)
+    with cached(warehouse.read(HISTORY, partitions), for_joins=False) as versions:
+        decided = history.snapshot(versions, final, run_ts, checked, summary=summary)
+        with uncoalesced_shuffles(warehouse.spark):
+            accepted, rejected = write_screened(warehouse, HISTORY, decided, load_id)
+    with quarantining(warehouse, REJECTED_VERSIONS, rejected, load_id):
+        warehouse.replace(HISTORY, accepted, partitions)
 
 
 def snapshot_changes(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import as_utc
 from skyledger.session import side_by_side
 from skyledger.sources.tables import QUARANTINES, Table
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.warehouse import Draft, Warehouse
 
 
 def run_id(run_ts: datetime, job: str = "run") -> str:
@@ -21,17 +21,24 @@ def run_id(run_ts: datetime, job: str = "run") -> str:
     return f"{job}-{as_utc(run_ts):%Y%m%dT%H%M%S}"
 
 
-def quarantine(warehouse: Warehouse, table: Table, rejected: DataFrame, load_id: str) -> None:
+def write_screened(warehouse: Warehouse, table: Table, screened: DataFrame, load_id: str) -> tuple[Draft, Draft]:
+    """Write, in one pass, the rows that are fit for ``table`` and those that have a ``reason`` to be quarantined."""
+    labelled = screened.withColumn("load_id", F.when(F.col("reason").isNotNull(), load_id))
+    return warehouse.draft(table, labelled, F.coalesce("load_id", table.partition.cast("string"))).split(load_id)
+
+
+def quarantine(warehouse: Warehouse, table: Table, rejected: DataFrame | Draft, load_id: str) -> None:
     """Keep rows and their ``reason`` under a load's label. Repeating the load replaces only its own rows.
 
     They are committed on their own, so they are there to explain a load that goes on to fail.
     """
-    rows = rejected.withColumn("load_id", F.lit(load_id)).select(table.schema.names)
-    warehouse.reopen().replace(table, rows, [load_id])
+    if not isinstance(rejected, Draft):
+        rejected = rejected.withColumn("load_id", F.lit(load_id)).select(table.schema.names)
+    warehouse.reopen().replace(table, rejected, [load_id])
 
 
 @contextmanager
-def quarantining(warehouse: Warehouse, table: Table, rejected: DataFrame, load_id: str) -> Iterator[None]:
+def quarantining(warehouse: Warehouse, table: Table, rejected: DataFrame | Draft, load_id: str) -> Iterator[None]:
     """A transaction during which ``rejected`` is quarantined. It commits only once those rows are safe."""
     with warehouse.transaction(), side_by_side(warehouse.spark) as start:
         start(quarantine, warehouse, table, rejected, load_id)

@@ -47,6 +47,7 @@ SETTINGS = {
 }
 
 _DROP_USED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COALESCE_SHUFFLES = "spark.sql.adaptive.coalescePartitions.enabled"
 _ESTIMATED_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 _MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
@@ -164,6 +165,17 @@ def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def uncoalesced_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, Spark does not merge shuffle partitions, which may be small on disk but large in a sort."""
+    setting = spark.conf.get(_COALESCE_SHUFFLES)
+    spark.conf.set(_COALESCE_SHUFFLES, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_COALESCE_SHUFFLES, setting)
+
+
 def share_code(spark: SparkSession) -> None:
     """Let Python workers look for this package where this process found it.
 

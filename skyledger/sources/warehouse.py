@@ -20,7 +20,7 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +35,25 @@ from skyledger.sources.tables import UNPARTITIONED, Partitioning, Table
 _FEW_PARTITIONS = 12
 
 
+@dataclasses.dataclass(frozen=True)
+class Draft:
+    """Rows that have been written but are part of no table yet, with the folder of each of their partitions."""
+
+    schema: StructType
+    folders: dict[str, str]
+
+    @property
+    def dtypes(self) -> list[tuple[str, str]]:
+        """The names and types of the columns, as a DataFrame gives them."""
+        return [(field.name, field.dataType.simpleString()) for field in self.schema]
+
+    def split(self, partition: str) -> tuple[Draft, Draft]:
+        """The rows outside a partition, and those in it."""
+        outside = {name: folder for name, folder in self.folders.items() if name != partition}
+        inside = {name: folder for name, folder in self.folders.items() if name == partition}
+        return Draft(self.schema, outside), Draft(self.schema, inside)
+
+
 class Warehouse:
     """The tables below one root folder. Jobs that run at the same time each open their own instance."""
 
@@ -154,10 +173,17 @@ class Warehouse:
         rewritten = table.in_partitions(self.last_written(table))
         return rows.withColumn("action", F.when(rewritten, F.col("action")).otherwise("kept"))
 
+    def draft(self, table: Table, rows: DataFrame, partition: Column) -> Draft:
+        """Write rows, without a shuffle, to the partitions that ``partition`` names. No reader sees them yet.
+
+        ``replace`` takes a draft or a part of it, also for another table, so that one pass can fill several tables.
+        """
+        return Draft(rows.schema, self._write_parts(table, rows.withColumn("part", partition)))
+
     def replace(
         self,
         table: Table,
-        rows: DataFrame,
+        rows: DataFrame | Draft,
         partitions: Collection[str] | None = None,
         *,
         allow_empty: bool = True,
@@ -220,16 +246,23 @@ class Warehouse:
         self._change(change)
 
     def _write(
-        self, table: Table, rows: DataFrame, partitions: Collection[str] | None, clustered: bool
+        self, table: Table, rows: DataFrame | Draft, partitions: Collection[str] | None, clustered: bool
     ) -> dict[str, str]:
         """Write rows where no reader sees them yet, and return the folder of each of their partitions."""
         table.check_columns(rows)
         if partitions is not None and (stored_by := self.as_stored(table).partition_by) != table.partition_by:
             raise LoadError(f"Table {table.name} is partitioned by {stored_by}; replace it as a whole.")
-        rows = rows.withColumn("part", table.partition)
-        few = table.partition_by == UNPARTITIONED or (partitions is not None and len(partitions) <= _FEW_PARTITIONS)
-        if not (few or clustered):
-            rows = rows.hint("rebalance", "part")
+        if isinstance(rows, Draft):
+            written = {name: self._claim(table, folder) for name, folder in rows.folders.items()}
+        else:
+            rows = rows.withColumn("part", table.partition)
+            few = table.partition_by == UNPARTITIONED or (partitions is not None and len(partitions) <= _FEW_PARTITIONS)
+            written = self._write_parts(table, rows if few or clustered else rows.hint("rebalance", "part"))
+        if partitions is not None and (strays := sorted(set(written) - set(partitions))):
+            raise LoadError(f"Rows for table {table.name} fall outside the given partitions: {strays}.")
+        return written
+
+    def _write_parts(self, table: Table, rows: DataFrame) -> dict[str, str]:
         write = f"{table.name}/write={uuid.uuid4().hex}"
         # Most of a history's bytes are its hexadecimal ids, which Spark's usual codec cannot shrink at all.
         codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
@@ -237,10 +270,17 @@ class Warehouse:
             rows.write.partitionBy("part").parquet(self.folder.path(write), compression=codec)
         except (PySparkException, Py4JJavaError) as error:
             raise LoadError(f"Writing table {table.name} failed; it keeps its old rows.") from error
-        written = self._partitions_in(write)
-        if partitions is not None and (strays := sorted(set(written) - set(partitions))):
-            raise LoadError(f"Rows for table {table.name} fall outside the given partitions: {strays}.")
-        return written
+        return self._partitions_in(write)
+
+    def _claim(self, table: Table, folder: str) -> str:
+        """Move a folder of a draft below the table's own, unless it was written there."""
+        claimed = f"{table.name}/{folder.partition('/')[2]}"
+        if claimed != folder:
+            try:
+                self.folder.publish(folder, claimed)
+            except (OSError, Py4JJavaError) as error:
+                raise LoadError(f"Writing table {table.name} failed; it keeps its old rows.") from error
+        return claimed
 
     def _partitions_in(self, write: str) -> dict[str, str]:
         names = [name for name in self.folder.names(write) if name.startswith("part=")]

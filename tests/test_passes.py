@@ -6,10 +6,12 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger import LoadError
 from skyledger.operators import history, skew
 from skyledger.plans import marts
 from skyledger.plans.daily_run import run_daily
 from skyledger.plans.history import snapshot_final
+from skyledger.plans.quarantine import run_id
 from skyledger.sources.tables import DAILY_SUMMARY, FINAL, FORECAST, HISTORY, REJECTED_VERSIONS
 from tests.rows import RUN, at, final, forecast, frame, landed, values, version
 
@@ -110,3 +112,44 @@ def test_a_summary_shows_the_busy_days_of_a_snapshot_and_changes_no_row(spark, w
         results.append([values(warehouse.read(table)) for table in (HISTORY, REJECTED_VERSIONS)])
     assert busy_points == [[7, 9], [7, 9], [7]]
     assert results[0] == results[1] == results[2]
+
+
+def test_a_snapshot_decides_and_writes_its_rows_in_one_stage_and_reads_the_versions_once(spark, warehouse):
+    warehouse.replace(HISTORY, frame(spark, [version(at(), event_ts_utc=at(hour)) for hour in range(ROWS)]))
+    with finished_stages(spark) as stages:
+        snapshot_final(warehouse, frame(spark, [final(temp_c=1.0), final(None)]), RUN)
+    (writing,) = [stage for stage in stages if stage.outputRecords()]
+    assert writing.shuffleReadRecords() == writing.outputRecords() == ROWS + 2
+    assert writing.numTasks() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows_read(stages) // ROWS == 1
+
+
+@pytest.mark.parametrize("busy_rows", ["1", "1000000"])
+def test_odd_versions_stay_in_the_history_and_odd_rows_go_to_the_quarantine(spark, warehouse, settings, busy_rows):
+    settings({skew.BUSY_KEY_ROWS: busy_rows})
+    stored = [version(at()), version(at()), version(at(), lat=None), version(at(), RUN, lat=2.0)]
+    warehouse.replace(HISTORY, frame(spark, stored))
+    rows = frame(spark, [final(temp_c=1.0), final(lat=None), final(lat=3.0), final(temp_c=None, lat=3.0)] * 2)
+    for _ in range(2):
+        snapshot_final(warehouse, rows, RUN)
+        periods = values(warehouse.read(HISTORY), "lat", "valid_to")
+        assert periods == [(None, None), (1.5, None), (1.5, RUN), (1.5, RUN), (2, RUN)]
+        rejected = values(warehouse.read_partitioned(REJECTED_VERSIONS), "lat", "reason", "load_id")
+        assert rejected == [(None, "null_key", run_id(RUN)), *[(3, "conflict", run_id(RUN))] * 2]
+
+    snapshot_final(warehouse, rows.limit(0), RUN)
+    assert values(warehouse.read(HISTORY), "lat", "valid_to") == periods
+    assert warehouse.read(REJECTED_VERSIONS).isEmpty()
+
+
+def test_a_first_snapshot_without_rows_creates_empty_tables(spark, warehouse):
+    snapshot_final(warehouse, frame(spark, [final()]).limit(0), RUN)
+    assert all(warehouse.exists(table) and warehouse.read(table).isEmpty() for table in (HISTORY, REJECTED_VERSIONS))
+
+
+def test_the_history_keeps_its_rows_if_the_rejects_cannot_be_stored(spark, warehouse):
+    warehouse.replace(HISTORY, frame(spark, [version(at())]))
+    warehouse.folder.write_text(REJECTED_VERSIONS.name, "A file in place of the table's folder.")
+    with pytest.raises(LoadError, match=REJECTED_VERSIONS.name):
+        snapshot_final(warehouse, frame(spark, [final(temp_c=1.0), final(None)]), RUN)
+    assert values(warehouse.read(HISTORY), "temp_c", "valid_to") == [(10, None)]
