Stop the quarantines of daily_run from repeating their steps' work

Symptom: Setting bad rows aside repeated each load's work: hours and forecasts were scanned twice, and responses and payloads were parsed by two racing stages.
Evidence: On 0.07 GB, daily_run read 42,622,370 rows in 58 stages. It scanned 9,798,864 of them a second time to find 8,410 records without a time or place.
Fix: Feed each quarantine from its step's one pass. The write of the final table gathers unplaced records in one small partition, and rejected responses and payloads are written before their load reads the shared cache. If that write of the final table fails, its unplaced records are kept only once the step is run again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2110 -> 1550 s, shuffle 2.88 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 17.78 -> 5.03 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8126 -> 7166 s, shuffle 16.69 -> 16.68 GB, spill 0.00 -> 0.00 GB, read 91.15 -> 31.34 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1852 -> 1858 s, shuffle 2.86 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 17.80 -> 5.02 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
@@ -48,15 +48,20 @@ def restamp(records: DataFrame, run_ts: datetime) -> DataFrame:
     return records.withColumn("load_ts_utc", moment(run_ts)).select(schemas.FINAL.names)
 
 
+def has_place() -> Column:
+    """Whether a record has a time and both coordinates."""
+    return all_present(*_PLACE)
+
+
 def placed(records: DataFrame) -> DataFrame:
     """The records that have a time and both coordinates."""
-    return records.where(all_present(*_PLACE))
+    return records.where(has_place())
 
 
 def unplaced(records: DataFrame) -> DataFrame:
     """The records that ``placed`` leaves out, with the ``reason``."""
     reason = first_match({"no_time": F.col("event_ts_utc").isNull()}, "no_coordinates")
-    return records.where(~all_present(*_PLACE)).select(*schemas.FINAL.names, reason.alias("reason"))
+    return records.where(~has_place()).select(*schemas.FINAL.names, reason.alias("reason"))
 
 
 def stage(records: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def ingest_responses(warehouse: Warehouse, landed: DataFrame, load_id: str) -> N
     Raises ``EmptyLoadError`` if none is usable. On any failure both tables keep their old rows.
     """
     with cached(screen_responses(landed), for_joins=False) as screened:
-        with quarantining(warehouse, REJECTED_RESPONSES, screened.where("reason IS NOT NULL"), load_id):
+        with quarantining(warehouse, REJECTED_RESPONSES, screened.where("reason IS NOT NULL"), load_id, first=True):
             staged = winning_responses(screened).select(schemas.RAW.names)
             warehouse.upsert(RAW, warehouse.replace(RAW_STAGE, staged, allow_empty=False), merge_raw)
 

@@ -50,8 +50,12 @@ def rebuild_final(warehouse: Warehouse, run_ts: datetime, *, quarantine_unplaced
     rows = records.restamp(stored_records(warehouse), run_ts)
     # Both sources are stored in order of time, so the largest table of all is written without a shuffle.
     if quarantine_unplaced:
-        with quarantining(warehouse, REJECTED_RECORDS, records.unplaced(rows), run_id(run_ts)):
-            warehouse.replace(FINAL, records.placed(rows), clustered=True)
+        with warehouse.transaction():
+            # The unplaced records are gathered in the partition without a week, so only that is read again.
+            warehouse.replace(FINAL, warehouse.draft(FINAL, rows, F.when(records.has_place(), FINAL.partition)))
+            gathered = warehouse.read(FINAL, [DEFAULT_PARTITION])
+            with quarantining(warehouse, REJECTED_RECORDS, records.unplaced(gathered), run_id(run_ts)):
+                warehouse.replace(FINAL, records.placed(gathered), [DEFAULT_PARTITION])
     else:
         warehouse.replace(FINAL, rows, clustered=True)
 

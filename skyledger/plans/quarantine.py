@@ -38,10 +38,18 @@ def quarantine(warehouse: Warehouse, table: Table, rejected: DataFrame | Draft,
 
 
 @contextmanager
-def quarantining(warehouse: Warehouse, table: Table, rejected: DataFrame | Draft, load_id: str) -> Iterator[None]:
-    """A transaction during which ``rejected`` is quarantined. It commits only once those rows are safe."""
+def quarantining(
+    warehouse: Warehouse, table: Table, rejected: DataFrame | Draft, load_id: str, *, first: bool = False
+) -> Iterator[None]:
+    """A transaction during which ``rejected`` is quarantined. It commits only once those rows are safe.
+
+    They should be written ``first`` if the block shares a cache with them that is still empty, or both would fill it.
+    """
     with warehouse.transaction(), side_by_side(warehouse.spark) as start:
-        start(quarantine, warehouse, table, rejected, load_id)
+        if first:
+            quarantine(warehouse, table, rejected, load_id)
+        else:
+            start(quarantine, warehouse, table, rejected, load_id)
         yield
 
 

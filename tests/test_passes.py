@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 
 from skyledger import LoadError
 from skyledger.operators import history, skew
-from skyledger.plans import marts
+from skyledger.plans import ingest, marts, transform
 from skyledger.plans.daily_run import run_daily
 from skyledger.plans.history import snapshot_final
 from skyledger.plans.quarantine import run_id
-from skyledger.sources.tables import DAILY_SUMMARY, FINAL, FORECAST, HISTORY, REJECTED_VERSIONS
-from tests.rows import RUN, at, final, forecast, frame, landed, values, version
+from skyledger.sources.tables import (
+    DAILY_SUMMARY,
+    FINAL,
+    FORECAST,
+    HISTORY,
+    HOURLY,
+    REJECTED_PAYLOADS,
+    REJECTED_RECORDS,
+    REJECTED_RESPONSES,
+    REJECTED_VERSIONS,
+)
+from tests.rows import NAN, RUN, at, final, forecast, frame, landed, obs, raw, values, version
 
 ROWS = 6000
 
@@ -153,3 +163,39 @@ def test_the_history_keeps_its_rows_if_the_rejects_cannot_be_stored(spark, wareh
     with pytest.raises(LoadError, match=REJECTED_VERSIONS.name):
         snapshot_final(warehouse, frame(spark, [final(temp_c=1.0), final(None)]), RUN)
     assert values(warehouse.read(HISTORY), "temp_c", "valid_to") == [(10, None)]
+
+
+def test_the_final_table_and_its_quarantine_take_one_pass_over_the_forecasts(spark, warehouse, forecasts):
+    warehouse.replace(FORECAST, forecasts.union(frame(spark, [forecast(lat=None)])))
+    with finished_stages(spark) as stages:
+        marts.rebuild_final(warehouse, RUN, quarantine_unplaced=True)
+    assert rows_read(stages) // ROWS == 1
+    assert [warehouse.read(table).count() for table in (FINAL, REJECTED_RECORDS)] == [ROWS, 1]
+
+
+def test_every_unplaced_record_leaves_the_final_table_and_repeats_stay(spark, warehouse):
+    warehouse.replace(HOURLY, frame(spark, [obs(), obs(None), obs(lat=NAN)] * 2))
+    warehouse.replace(FORECAST, frame(spark, [forecast(pred_temp_c=None), forecast(at(days=14), lon=None)]))
+    marts.rebuild_final(warehouse, RUN, quarantine_unplaced=True)
+    assert values(warehouse.read(FINAL), "record_type") == ["FCST", "OBS", "OBS"]
+    assert warehouse.partitions(FINAL) == ["2026-02-23"]
+    assert values(warehouse.read(REJECTED_RECORDS), "reason") == ["no_coordinates"] * 3 + ["no_time"] * 2
+
+    for table in (HOURLY, FORECAST):
+        warehouse.create(table)
+    marts.rebuild_final(warehouse, RUN, quarantine_unplaced=True)
+    assert all(warehouse.read(table).isEmpty() for table in (FINAL, REJECTED_RECORDS))
+
+
+def test_a_load_starts_once_its_quarantine_has_filled_the_cache(spark, warehouse, monkeypatch):
+    ready, winning = [], ingest.winning_responses
+
+    def noting(screened):
+        ready.append(warehouse.reopen().exists(REJECTED_RESPONSES))
+        return winning(screened)
+
+    monkeypatch.setattr(ingest, "winning_responses", noting)
+    ingest.ingest_responses(warehouse, frame(spark, [landed(1)]), "load")
+    with transform.parsed_payloads(warehouse, frame(spark, [raw()]), "load"):
+        ready.append(warehouse.reopen().exists(REJECTED_PAYLOADS))
+    assert ready == [True, True]
